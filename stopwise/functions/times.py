@@ -70,7 +70,6 @@ def iso_text(instant: ColumnOrName) -> Column:
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     whole = F.timestamp_add("SECOND", F.unix_seconds(instant), epoch).cast("string")
     micros = F.pmod(F.unix_micros(instant), MICROS_PER_SECOND)
-    fraction = F.when(micros != 0, F.lpad(micros.cast("string"), 6, "0"))
-    return F.concat(
-        F.concat_ws(".", F.replace(whole, F.lit(" "), F.lit("T")), fraction), F.lit("+00:00")
-    )
+    digits = F.lpad(micros.cast("string"), 6, "0")
+    fraction = F.when(micros == 0, "").otherwise(F.concat(F.lit("."), digits))
+    return F.concat(F.replace(whole, F.lit(" "), F.lit("T")), fraction, F.lit("+00:00"))

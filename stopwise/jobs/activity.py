@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
@@ -46,8 +46,15 @@ def distinct_activity(
         summaries = summaries.where(F.col("fetch_date") <= last_day)
     estimates = [
         F.zeroifnull(F.sum("row_count")).alias("row_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("runs")).alias("approx_runs"),
-        F.hll_sketch_estimate(F.hll_union_agg("stops")).alias("approx_stops"),
+        _estimate("runs").alias("approx_runs"),
+        _estimate("stops").alias("approx_stops"),
     ]
     daily = summaries.groupBy("fetch_date").agg(*estimates)
     return daily.unionByName(summaries.agg(*estimates), allowMissingColumns=True)
+
+
+def _estimate(sketches: str) -> Column:
+    # A sketch that was never merged estimates from the order in which it met its values. Merging
+    # it with itself leaves only its registers to go by, which no order or repetition can change.
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
