@@ -1,7 +1,5 @@
 """Where a traveller can get to by the timetable, changing trips at stops but never walking."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,37 +17,42 @@ def search(calls: DataFrame, starts: DataFrame) -> DataFrame:
     longest journey and stops are never paired up within trips. This follows RAPTOR (Delling,
     Pajor and Werneck, 2012).
     """
-    departures = calls.select("stop_id", "trip_id", F.struct("number", "departure").alias("call"))
-    can_alight = F.expr("exists(boardings, b -> b.number < number AND b.departure <= arrival)")
-    best = starts.selectExpr("traveller", "stop_id", "bigint(time) AS time", "0L AS rides")
-    for rides in count(1):
-        aboard = (
-            best.where(F.col("rides") == rides - 1)
-            .join(departures, "stop_id")
-            .where("time <= call.departure")
-            .groupBy("traveller", "trip_id")
-            .agg(F.collect_list("call").alias("boardings"))
-        )
-        arrivals = (
-            aboard.join(calls, "trip_id")
-            .where(can_alight)
-            .selectExpr("traveller", "stop_id", "arrival", "NULL")
-        )
-        # An arrival has no ride count yet. It only gets one by beating the time already known.
-        still_best = "min(time) = min(time) FILTER (WHERE rides IS NOT NULL)"
-        merged = (
-            best.union(arrivals)
-            .groupBy("traveller", "stop_id")
-            .agg(
-                F.min("time").alias("time"),
-                F.expr(f"if({still_best}, min(rides), {rides})").alias("rides"),
+    # Kept partitioned by trip, the calls needn't be shuffled again in every pass.
+    calls = calls.repartition("trip_id").sortWithinPartitions("trip_id").persist()
+    best = starts.selectExpr("traveller", "stop_id", "bigint(time) time", "0L rides", "true improved")
+    try:
+        while True:
+            best, gains = materialize_and_measure(
+                _one_more_ride(calls, best), "arrivals", stops=F.count_if("improved")
             )
+            if not gains["stops"]:
+                return best.drop("improved")
+    finally:
+        calls.unpersist()
+
+
+def _one_more_ride(calls: DataFrame, best: DataFrame) -> DataFrame:
+    aboard = (
+        calls.join(best.where("improved"), "stop_id")
+        .where("time <= departure")
+        .groupBy("trip_id", "traveller", "rides")
+        .agg(F.expr("collect_list((number, departure)) AS boardings"))
+    )
+    arrivals = (
+        aboard.join(calls.hint("merge"), "trip_id")
+        .where("exists(boardings, on -> on.number < number AND on.departure <= arrival)")
+        .selectExpr("traveller", "stop_id", "arrival AS time", "rides + 1 AS rides", "NULL AS known")
+    )
+    improved = "min(time) IS DISTINCT FROM min(known)"
+    return (
+        arrivals.union(best.select("traveller", "stop_id", "time", "rides", "time"))
+        .groupBy("traveller", "stop_id")
+        .agg(
+            F.expr("min(time) AS time"),
+            F.expr(f"if({improved}, max(rides), min(rides)) AS rides"),
+            F.expr(f"{improved} AS improved"),
         )
-        best, gains = materialize_and_measure(
-            merged, "arrivals", stops=F.count_if(F.col("rides") == rides)
-        )
-        if not gains["stops"]:
-            return best
+    )
 
 
 def fewest_rides(stop_times: DataFrame, origin: str) -> DataFrame:

@@ -15,7 +15,7 @@ def network_components(stop_times: DataFrame) -> DataFrame:
     # Tying each stop to one stop of its trip connects as much as pairing them all would.
     anchors = calls.groupBy("trip_id").agg(F.min("stop_id").alias("a"))
     links = look_up(calls, anchors, ["trip_id"], "inner").selectExpr("a", "stop_id AS b")
-    members = materialize(component_leaders(links.distinct()), "islands")
+    members = component_leaders(materialize(links.distinct(), "links"))
     islands = members.groupBy("leader").agg(
         F.min("node").alias("component_id"), F.count("*").alias("component_size")
     )

@@ -40,7 +40,8 @@ def observed_calls(trip_updates: DataFrame) -> DataFrame:
 def vehicle_reports(positions: DataFrame) -> DataFrame:
     """The first row fetched for each vehicle and positive timestamp."""
     timed = positions.select(*VEHICLE_POSITIONS.names).where("timestamp > 0")
-    return least_per_key(timed, REPORT_KEY, ["fetched_at"])
+    # Sorting is quicker with the number first, as ids tend to share their first bytes.
+    return least_per_key(timed, ["timestamp", "vehicle_id"], ["fetched_at"])
 
 
 def vehicle_fixes(positions: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from stopwise.operators.joins import look_up, with_least
 from stopwise.operators.lookups import latest_cycle
 from stopwise.operators.ordered import Series, with_stretches
 from stopwise.operators.picks import first_per_key, greatest_per_key, top_per_key
+from stopwise.operators.quantiles import nearest_rank, ranked_values
 
 _PREDICTED = ["stop_id", "arrival_time", "arrival_delay", "departure_time", "schedule_relationship"]
 
@@ -46,11 +47,15 @@ def departure_boards(
 
 
 def prediction_revisions(trip_updates: DataFrame) -> DataFrame:
-    """One row for each stretch of polls in which the prediction for a stop stayed the same."""
+    """One row for each stretch of polls in which the prediction for a stop stayed the same.
+
+    Repeated and conflicting rows are settled before the shuffle, so however hot a trip is, the
+    series of one of its stops has no more rows than there were polls.
+    """
     polls = greatest_per_key(trip_updates.where("trip_id != ''"), [*CALL_KEY, "fetched_at"], [])
     revisions = with_stretches(
         polls.select(*CALL_KEY, "fetched_at", F.struct(*_PREDICTED).alias("says")),
-        Series.by_time(CALL_KEY, "fetched_at"),
+        Series(CALL_KEY, ["fetched_at"]),
         lambda before, poll: before["says"] == poll["says"],
     )
     return (
@@ -90,17 +95,22 @@ def prediction_accuracy(trip_updates: DataFrame, horizon_minutes: int = 15) -> D
     )
 
 
+def delay_readings(delays: DataFrame) -> DataFrame:
+    """Each run's reading in each poll: the greatest ``arrival_delay`` predicted for it."""
+    return delays.groupBy(*RUN_KEY, "fetched_at").agg(F.max("arrival_delay").alias("arrival_delay"))
+
+
 def delay_incidents(
     delays: DataFrame, opens_above: int = LATE_SECONDS, closes_at: int = 240
 ) -> DataFrame:
     """Spells from a run's delay rising above ``opens_above`` until it is down to ``closes_at``.
 
-    A run's reading in a poll is its greatest predicted delay. Readings are cut into stretches that
-    each end with a recovered one, so a stretch holds at most one incident.
+    The :func:`delay_readings`, one per poll, are cut into stretches that each end with a recovered
+    one, so a stretch holds at most one incident.
     """
-    readings = delays.groupBy(*RUN_KEY, "fetched_at").agg(F.max("arrival_delay").alias("delay"))
+    readings = delay_readings(delays).withColumnRenamed("arrival_delay", "delay")
     stretches = with_stretches(
-        readings, Series.by_time(RUN_KEY, "fetched_at"), lambda before, _: before["delay"] > closes_at
+        readings, Series(RUN_KEY, ["fetched_at"]), lambda before, _: before["delay"] > closes_at
     )
     bad, recovered = F.col("delay") > opens_above, F.col("delay") <= closes_at
     row_no, fetched_at = F.col("row_no"), F.col("fetched_at")
@@ -117,17 +127,22 @@ def delay_incidents(
     )
 
 
-def approx_delay_quantiles(trip_updates: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Estimated delay percentiles per route, and for the whole network under a null route.
+def delay_percentiles(trip_updates: DataFrame) -> DataFrame:
+    """Percentiles of the predicted delays per route, and of all routes under a null one.
 
-    Each is a delay that occurred, at most ``1 / accuracy`` of the rows away from the true rank.
+    Each is a delay that occurred. Delays are whole seconds and repeat a great deal, so counting
+    them is several times cheaper than feeding every row to a sketch, and it leaves no rank error.
     """
-    estimates = (
-        trip_updates.where(IS_ARRIVAL)
-        .rollup("route_id")
-        .agg(
-            F.count("*").alias("predictions"),
-            F.percentile_approx("arrival_delay", [0.5, 0.9, 0.99], accuracy).alias("p"),
-        )
+    counts = trip_updates.where(IS_ARRIVAL).groupBy("route_id", "arrival_delay").count()
+    scope = ["is_route", "route_id"]
+    twice = counts.selectExpr(
+        "stack(2, true, route_id, false, '') AS (is_route, route_id)", "arrival_delay", "count"
+    )
+    percentiles = [nearest_rank("arrival_delay", p / 100).alias(f"p{p}") for p in (50, 90, 99)]
+    return (
+        ranked_values(twice, scope, "arrival_delay", weight="count")
+        .groupBy(*scope)
+        .agg(F.sum("n").alias("predictions"), *percentiles)
+        .withColumn("route_id", F.when(F.col("is_route"), F.col("route_id")))
+        .drop("is_route")
     )
-    return estimates.selectExpr("route_id", "predictions", "p[0] p50", "p[1] p90", "p[2] p99")

@@ -17,8 +17,7 @@ from stopwise.operators.joins import look_up
 from stopwise.operators.ordered import with_row_numbers
 from stopwise.operators.picks import first_per_key, least_per_key
 from stopwise.operators.spatial import pairs_within
-
-WEEKDAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
+from stopwise.schemas import WEEKDAYS
 
 
 def planned_calls(stop_times: DataFrame) -> DataFrame:

@@ -191,9 +191,8 @@ def positions_with_delay(
     )
 
 
-def vehicle_sessions(positions: DataFrame) -> DataFrame:
-    """Each vehicle's spells of activity, with their numbers of distinct reports and trips."""
-    reports = positions.where("timestamp > 0").select(*REPORT_KEY, "trip_id").distinct()
+def vehicle_sessions(reports: DataFrame) -> DataFrame:
+    """Each vehicle's spells of activity, from distinct rows of vehicle, timestamp and trip."""
     stretches = with_stretches(
         reports,
         Series.by_number(["vehicle_id"], "timestamp", "trip_id"),
@@ -211,27 +210,22 @@ def vehicle_sessions(positions: DataFrame) -> DataFrame:
     )
 
 
-def trips_with_vehicles(trip_updates: DataFrame, positions: DataFrame) -> DataFrame:
+def trips_with_vehicles(polls: DataFrame, positions: DataFrame) -> DataFrame:
     """Each poll of each predicted trip with the vehicles reported on it just after, or with nulls.
 
+    Both inputs are distinct rows of ``trip_id`` and ``fetched_at``, the second with ``vehicle_id``.
     The join is on the trip and a span of time, so a trip's polls are never all paired up.
     """
     reach = POLL_SECONDS * MICROS_PER_SECOND
     span = F.floor(F.unix_seconds("fetched_at") / POLL_SECONDS)
-    sightings = (
-        trip_updates.where("trip_id != ''")
-        .select("trip_id", F.col("fetched_at").alias("update_fetched_at"), span.alias("span"))
-        .distinct()
-    )
-    vehicles = (
-        positions.select("trip_id", "vehicle_id", "fetched_at")
-        .distinct()
-        .select(
-            F.col("trip_id").alias("vehicle_trip"),
-            "vehicle_id",
-            F.col("fetched_at").alias("position_fetched_at"),
-            F.explode(F.array(span - 1, span)).alias("vehicle_span"),
-        )
+    sightings = polls.select(
+        "trip_id", F.col("fetched_at").alias("update_fetched_at"), span.alias("span")
+    )
+    vehicles = positions.select(
+        F.col("trip_id").alias("vehicle_trip"),
+        "vehicle_id",
+        F.col("fetched_at").alias("position_fetched_at"),
+        F.explode(F.array(span - 1, span)).alias("vehicle_span"),
     )
     lag = F.unix_micros("position_fetched_at") - F.unix_micros("update_fetched_at")
     same_poll = F.expr("trip_id = vehicle_trip AND span = vehicle_span") & lag.between(0, reach - 1)

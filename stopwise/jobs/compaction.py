@@ -8,6 +8,8 @@ from stopwise.storage.table import Part, Table
 
 ROWS_PER_FILE = 10_000_000
 
+_FEW_FILES = 4
+
 
 class CompactionError(RuntimeError):
     """The rewritten files don't hold as many rows as the old ones, which stay in use."""
@@ -32,9 +34,11 @@ def compact(table: Table, last_day: date | None = None, rows_per_file: int = ROW
     if not chosen:
         return 0
 
-    files = sum(math.ceil(count / rows_per_file) for count in expected.values())
+    # Smaller files are accepted where cores would otherwise stand idle.
+    busy_cores = min(table.spark.sparkContext.defaultParallelism, _FEW_FILES * len(expected))
+    files = max(math.ceil(expected.total() / rows_per_file), busy_cores, 1)
     rows = table.scan(chosen, with_day=True)
-    staged = table.stage(rows.repartitionByRange(max(files, 1), *table.day, *table.sort_by))
+    staged = table.stage(rows.repartitionByRange(files, *table.day, *table.sort_by))
     if _rows_per_day(table, staged) != expected:
         raise CompactionError(table.folder.uri)
     table.commit(staged, chosen)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.times import epoch_to_timestamp, iso_text
-from stopwise.operators.subset import Timetable, split_by_agency
+from stopwise.operators.subset import ID_COLUMNS, Timetable, split_by_agency
 from stopwise.session import concurrently, save
 
 _COUNT_NAMES = {
@@ -27,14 +27,13 @@ def export_agency_timetables(timetable: Timetable, path: str) -> DataFrame:
     """Write ``<path>/<table>/agency=<id>`` for every agency, and count the rows that each got."""
     spark = timetable["routes"].sparkSession
     split = split_by_agency(timetable)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def write(name: str) -> DataFrame:
-        # Rebalancing gives a small agency a single file and spreads a large one over many tasks.
-        split[name].hint("rebalance", "agency").write.partitionBy("agency").parquet(f"{path}/{name}")
-        written = spark.read.schema(split[name].schema).parquet(f"{path}/{name}")
-        # Spark files an empty id under its folder for nulls.
-        agency_id = F.coalesce("agency", F.lit("")).alias("agency_id")
-        return written.select(agency_id, F.lit(name).alias("table_name"))
+        # Ranges give a small agency a single file, and spread a large one over many tasks.
+        ranged = split[name].repartitionByRange(tasks, "agency", F.xxhash64(*ID_COLUMNS[name]))
+        ranged.write.partitionBy("agency").parquet(f"{path}/{name}")
+        return split[name].select(F.col("agency").alias("agency_id"), F.lit(name).alias("table_name"))
 
     rows = reduce(DataFrame.union, concurrently(spark, write, split).values())
     return rows.groupBy("agency_id").agg(

@@ -1,30 +1,37 @@
 """Connected components and PageRank as loops of joins over tables in the shared folder."""
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.operators.joins import look_up
-from stopwise.session import materialize_and_measure
+from stopwise.session import materialize, materialize_and_measure
 
 
-def component_leaders(edges: DataFrame) -> DataFrame:
-    """Map each ``node`` of the undirected edges ``(a, b)`` to one ``leader`` per component.
+def component_leaders(edges: DataFrame, batches_at_once: int = 100) -> DataFrame:
+    """Map each ``node`` of the undirected text edges ``(a, b)`` to one ``leader`` per component.
 
-    In each pass every node merges into the neighbour, or stays itself, whose hash is least, and
-    the edges are rewritten between the merged nodes. A constant share of the nodes goes each time,
-    so even a long chain takes only logarithmically many passes over a shrinking table (Bögeholz,
-    Brand and Todor, "In-database connected component analysis", 2020).
+    In each pass a task finds what is connected within a bounded number of its Arrow batches. Each
+    node then merges into the node of least hash that it was found to be connected to, and the
+    edges are rewritten between the merged nodes. Going by direct neighbours alone would remove a
+    constant share of the nodes (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020), so even a long chain takes at most logarithmically many passes.
     """
     levels = []
-    remaining, size = materialize_and_measure(edges, "edges", edges=F.count("*"))
-    while size["edges"] or not levels:
-        leaders = _least_neighbours(remaining, seed=len(levels))
+    while True:
+        leaders = materialize(_merged_into(edges, len(levels), batches_at_once), "leaders")
         levels.append(leaders)
         for end in ("a", "b"):
-            remaining = look_up(remaining, leaders.withColumnRenamed("node", end), [end], "inner")
-            remaining = remaining.withColumn(end, F.col("leader")).drop("leader")
-        merged = remaining.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        remaining, size = materialize_and_measure(merged.distinct(), "edges", edges=F.count("*"))
+            edges = edges.join(leaders.withColumnRenamed("node", end), end)
+            edges = edges.withColumn(end, F.col("leader")).drop("leader")
+        merged = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        edges, left = materialize_and_measure(merged.distinct(), "edges", edges=F.count("*"))
+        if not left["edges"]:
+            break
 
     final = levels.pop()
     for leaders in reversed(levels):
@@ -35,14 +42,27 @@ def component_leaders(edges: DataFrame) -> DataFrame:
     return final
 
 
-def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    a_wins = F.xxhash64(F.lit(seed), "a") <= F.xxhash64(F.lit(seed), "b")
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"),
-        F.when(a_wins, F.col("a")).otherwise(F.col("b")).alias("leader"),
-    )
-    best = F.min(F.struct(F.xxhash64(F.lit(seed), "leader"), "leader"))
-    return offers.groupBy("node").agg(best["leader"].alias("leader"))
+def _merged_into(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame:
+    def offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for links in map(pd.concat, batched(batches, batches_at_once)):
+            ends, nodes = pd.factorize(np.concatenate([links["a"], links["b"]]))
+            hashes = pd.util.hash_array(nodes, hash_key=f"{seed:016}").view(np.int64)
+            by_hash = np.argsort(hashes)
+            least = by_hash[_least_connected(np.argsort(by_hash)[ends].reshape(2, -1), len(nodes))]
+            yield pd.DataFrame({"node": nodes[by_hash], "hash": hashes[least], "leader": nodes[least]})
+
+    offered = edges.mapInPandas(offers, "node string, hash long, leader string")
+    return offered.groupBy("node").agg(F.expr("min((hash, leader)).leader").alias("leader"))
+
+
+def _least_connected(ends: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` numbered nodes, the least that the 2 x n ``ends`` connect it to."""
+    least = np.arange(count)
+    while ((roots := least[ends])[0] != roots[1]).any():
+        np.minimum.at(least, roots.max(axis=0), roots.min(axis=0))
+        while (least != least[least]).any():
+            least = least[least]
+    return least
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -63,18 +83,15 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     nodes = max(size["nodes"], 1)
     scores = links.where("is_sink IS NOT NULL").select("node", F.lit(1 / nodes).alias("score"))
     sunk = size["sinks"] / nodes
+    passed_on = [F.expr("sum(score * share) AS received"), F.expr("max(is_sink) AS is_sink")]
     for _ in range(iterations):
-        base = (1 - damping + damping * sunk) / nodes
-        received = (
-            links.join(scores.select("node", "score"), "node")
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                (F.expr("sum(score * share)") * damping + base).alias("score"),
-                F.max("is_sink").alias("is_sink"),
-            )
+        received, by = materialize_and_measure(
+            links.join(scores, "node").groupBy("target").agg(*passed_on),
+            "scores",
+            sinks=F.expr("sum(if(is_sink, received, 0))"),
         )
-        scores, held = materialize_and_measure(
-            received, "scores", by_sinks=F.expr("sum(if(is_sink, score, 0))")
-        )
-        sunk = held["by_sinks"] or 0.0
-    return scores.select("node", "score")
+        # Adding the changing base only now lets every pass reuse the join's generated code.
+        base = (1 - damping + damping * sunk) / nodes
+        scores = received.selectExpr("target AS node", f"{base}D + {damping}D * received AS score")
+        sunk = size["sinks"] * base + damping * (by["sinks"] or 0.0)
+    return scores

@@ -24,12 +24,13 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 class Series:
     """The rows of each of the non-null ``keys``, in ``order``, which must leave no ties.
 
-    ``slice`` is a non-null value that never decreases along the order.
+    ``slice`` is a value that never decreases along the order. Leave it out only where no key can
+    have many rows, as when each has at most one per poll of a single run.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice: Column
+    slice: Column | None = None
 
     @classmethod
     def by_number(cls, keys: Sequence[str], number: str, *ties: str) -> "Series":
@@ -44,7 +45,7 @@ class Series:
     @property
     def slice_keys(self) -> list[str]:
         """The columns that identify a slice."""
-        return [*self.keys, "_slice"]
+        return [*self.keys] if self.slice is None else [*self.keys, "_slice"]
 
     @property
     def within_slice(self) -> WindowSpec:
@@ -59,7 +60,8 @@ class Series:
 
 def slice_of(number: ColumnOrName) -> Column:
     """The slice of :data:`SLICE_WIDTH` consecutive integers that holds ``number``."""
-    return F.shiftright(number, _SLICE_BITS)
+    # Were this nullable, a join on it would add a filter to just one of a shuffle's two readers.
+    return F.coalesce(F.shiftright(number, _SLICE_BITS), F.lit(0))
 
 
 def with_previous(rows: DataFrame, series: Series) -> DataFrame:
@@ -92,6 +94,9 @@ def with_stretches(
             series.within_slice.rowsBetween(*_SO_FAR)
         ),
     )
+    if series.slice is None:
+        numbered = linked.withColumnsRenamed({"_place": "row_no", "_piece": "stretch_no"})
+        return _unpacked(numbered, rows, series, "row_no", "stretch_no")
     summaries = (
         linked.where("_place = 1 OR _is_last")
         .withColumn("_head", F.coalesce(F.lag("_row").over(series.within_slice), "_row"))
@@ -116,7 +121,7 @@ def with_stretches(
 
 def with_running_totals(rows: DataFrame, series: Series, amounts: Sequence[str]) -> DataFrame:
     """Add ``<amount>_so_far``, the sum up to and including each row, and ``<amount>_total``."""
-    sliced = rows.withColumn("_slice", series.slice).repartition(*series.slice_keys)
+    sliced = _sliced(rows, series).repartition(*series.slice_keys)
     sums = sliced.groupBy(*series.slice_keys).agg(*(F.sum(name).alias(name) for name in amounts))
     earlier = series.across_slices.rowsBetween(Window.unboundedPreceding, -1)
     whole = series.across_slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -179,6 +184,10 @@ def with_recent(
     )
 
 
+def _sliced(rows: DataFrame, series: Series) -> DataFrame:
+    return rows.withColumn("_slice", F.lit(0) if series.slice is None else series.slice)
+
+
 def _linked(rows: DataFrame, series: Series) -> DataFrame:
     """Rows with their place in their slice and the row before them in it.
 
@@ -186,8 +195,8 @@ def _linked(rows: DataFrame, series: Series) -> DataFrame:
     then runs only once.
     """
     values = [name for name in rows.columns if name not in series.keys]
-    packed = rows.select(
-        *series.keys, *series.order, series.slice.alias("_slice"), F.struct(*values).alias("_row")
+    packed = _sliced(rows, series).select(
+        *series.keys, *series.order, "_slice", F.struct(*values).alias("_row")
     )
     window = series.within_slice
     return packed.withColumns(

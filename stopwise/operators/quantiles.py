@@ -15,27 +15,36 @@ from stopwise.operators.ordered import Series, with_running_totals
 
 
 def ranked_values(
-    rows: DataFrame, keys: Sequence[str], value: str, sums: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    sums: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """One row per key and distinct non-null ``value``, with its count ``n`` and its ranks.
 
-    Each column of ``sums`` is added up over the key as ``<column>_total``.
+    A row counts ``weight`` times, and each of ``sums`` is added up per key as ``<column>_total``.
     """
     counts = rows.groupBy(*keys, value).agg(
-        F.count("*").alias("n"), *(F.sum(name).alias(name) for name in sums)
+        (F.sum(weight) if weight else F.count("*")).alias("n"),
+        *(F.sum(name).alias(name) for name in sums),
     )
     return with_running_totals(counts, Series.by_number(keys, value), ["n", *sums])
 
 
 def quantile(value: str, fraction: float) -> Column:
     """Aggregate :func:`ranked_values` to the exact, linearly interpolated quantile."""
-    position = (F.col("n_total") - 1) * fraction
+    position = f"(n_total - 1) * {fraction}D"
+    below, above = (
+        F.expr(f"double(min(`{value}`) FILTER (WHERE n_so_far > {whole}({position})))")
+        for whole in ("floor", "ceil")
+    )
+    return below + (above - below) * F.expr(f"max({position} % 1)")
 
-    def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("n_so_far") > rank, F.col(value))).cast("double")
 
-    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-    return below + (above - below) * F.max(position - F.floor(position))
+def nearest_rank(value: str, fraction: float) -> Column:
+    """Aggregate :func:`ranked_values` to the least value that ``fraction`` of the rows reach."""
+    return F.expr(f"min(`{value}`) FILTER (WHERE n_so_far >= n_total * {fraction}D)")
 
 
 def count_where(condition: Column) -> Column:

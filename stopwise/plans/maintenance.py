@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopwise.jobs import activity, exports, final_calls
 from stopwise.jobs.compaction import compact
-from stopwise.plans.fragments import CALLS, moment, utc_date
+from stopwise.plans.fragments import CALLS, moment
 from stopwise.session import concurrently, scratch_path
 from stopwise.sources.tables import Tables
 from stopwise.storage.realtime import LOG_KEYS
@@ -22,22 +22,28 @@ def compact_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     def rewrite(name: str) -> DataFrame:
         table = store.tables[name]
         compact(table)
-        return table.scan(table.parts(), with_day=True).select(
-            F.lit(name).alias("table_name"),
-            "fetch_date",
-            "fetched_at",
-            "trip_id",
-            F.col(_SEQUENCE[name]).alias("sequence"),
-            F.input_file_name().alias("file"),
-        )
+        rows = table.scan(table.parts(), with_day=True).withColumn("table_name", F.lit(name))
+        return _control_totals(rows, _SEQUENCE[name])
+
+    return reduce(DataFrame.union, concurrently(spark, rewrite, LOG_KEYS).values())
+
 
-    rewritten = reduce(DataFrame.union, concurrently(spark, rewrite, LOG_KEYS).values())
-    return rewritten.groupBy("table_name", "fetch_date").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("fetched_at").alias("cycles"),
-        F.count_distinct("trip_id").alias("trips"),
-        F.sum("sequence").alias("sequence_sum"),
-        F.count_distinct("file").alias("files"),
+def _control_totals(log: DataFrame, sequence: str) -> DataFrame:
+    day = ["table_name", "fetch_date"]
+    cycles = log.select(*day, "fetched_at").distinct()
+    trips = log.groupBy(*day, "trip_id", F.input_file_name().alias("file")).agg(
+        F.count("*").alias("rows"), F.sum(sequence).alias("sequences")
+    )
+    return (
+        trips.unionByName(cycles, allowMissingColumns=True)
+        .groupBy(*day)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count("fetched_at").alias("cycles"),
+            F.count_distinct("trip_id").alias("trips"),
+            F.sum("sequences").alias("sequence_sum"),
+            F.count_distinct("file").alias("files"),
+        )
     )
 
 

@@ -80,5 +80,5 @@ FROM errors GROUP BY ALL
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated delay percentiles of each route and of the whole network."""
-    return predictions.approx_delay_quantiles(Tables(spark, data_dir)["trip_updates"])
+    """Delay percentiles of each route and of the whole network, over the entire log."""
+    return predictions.delay_percentiles(Tables(spark, data_dir)["trip_updates"])

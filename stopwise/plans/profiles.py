@@ -40,7 +40,7 @@ SELECT fetched_at, {_profile_of("timestamp")} FROM vehicle_positions GROUP BY fe
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of the seven stored tables, per polling cycle where they have one."""
     tables = Tables(spark, data_dir)
-    return profiling.table_shapes({**tables.realtime(), **tables.timetable()})
+    return profiling.table_shapes({**tables.realtime(), **tables.timetable(all_columns=True)})
 
 
 TABLE_SHAPES_SQL = " UNION ALL ".join(

@@ -60,7 +60,7 @@ def filter_routes_by_agency(
     spark: SparkSession, data_dir: str, agency_id: str = DEFAULT_AGENCY
 ) -> DataFrame:
     """One agency's routes, with all their columns."""
-    return subset.filter_routes_by_agency(Tables(spark, data_dir)["routes"], agency_id)
+    return _cut(spark, data_dir, agency_id)["routes"]
 
 
 FILTER_ROUTES_BY_AGENCY_SQL = f"{_CUT} SELECT * FROM kept_routes"
@@ -128,7 +128,7 @@ def split_schedule_by_agency(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write a timetable for every agency in one job, and count the rows of its four tables."""
-    timetable = Tables(spark, data_dir).timetable()
+    timetable = Tables(spark, data_dir).timetable(all_columns=True)
     return export_agency_timetables(timetable, out_dir or scratch_path(spark, "agencies"))
 
 
@@ -203,4 +203,4 @@ UNMATCHED_REALTIME_IDS_SQL = " UNION ALL ".join(
 
 
 def _cut(spark: SparkSession, data_dir: str, agency_id: str) -> dict[str, DataFrame]:
-    return subset.subset_schedule(Tables(spark, data_dir).timetable(), agency_id)
+    return subset.subset_schedule(Tables(spark, data_dir).timetable(all_columns=True), agency_id)

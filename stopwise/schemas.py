@@ -99,5 +99,14 @@ TIMETABLE_TABLES = {
     "stops": _text_columns("stop_id stop_name stop_lat stop_lon location_type parent_station"),
 }
 
+WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
+
+SERVICE_TABLES = {
+    "service_calendars": _text_columns(f"service_id {' '.join(WEEKDAYS)} start_date end_date"),
+    "service_exceptions": _text_columns("service_id service_date exception_type"),
+}
+
+ALL_TABLES = {**CAPTURE_TABLES, **REALTIME_TABLES, **TIMETABLE_TABLES, **SERVICE_TABLES}
+
 # Holds the other columns of a CSV, so that differing layouts fit into one table.
 EXTRA_COLUMNS = schema_of(extra_columns=MapType(TEXT, TEXT))

@@ -4,13 +4,14 @@ The protobuf runtime parses each payload inside its task. Defaults, enum names a
 left to Spark expressions, so a null here always means that the field wasn't sent.
 """
 
-from collections.abc import Iterator, Sequence
+import random
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain, compress
-from operator import attrgetter, methodcaller
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -99,6 +100,14 @@ _SCALARS = {
     "float": pa.float32(),
 }
 
+# How twin classes hold numbers. Text and nested messages are held as bytes.
+_RAW_NUMBERS = {
+    "int32": "TYPE_INT64",
+    "uint32": "TYPE_INT64",
+    "int64": "TYPE_INT64",
+    "float": "TYPE_FIXED32",
+}
+
 # Parsed messages take many times the space of their payloads, so few are held at once.
 _SLICE_BYTES = 1 << 20
 
@@ -112,20 +121,17 @@ def decode_feeds(
     inside a Python task, so ask only for what is needed. The whole payload is parsed either way,
     and one that doesn't parse gets null fields and a text in the added ``error`` column.
     """
-    root = _choose(Field("", 0, "FeedMessage"), [path.split(".") for path in fields])
+    root = choose_fields(fields)
     kept = [name for name in snapshots.columns if keep_content or name != "content"]
     schema = schema_of(
         snapshots.select(*kept).schema, from_arrow_type(_arrow_type(root)), error=TEXT
     )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        message_class = feed_message_class()
+        classes = message_classes()
         for batch in chain.from_iterable(map(_slices, batches)):
-            messages, errors = _parse(message_class, batch["content"].to_pylist())
-            parsed = [error is None for error in errors]
-            decoded = [_scatter(_column(messages, field), parsed) for field in root.children]
-            columns = [*batch.select(kept).columns, *decoded, pa.array(errors, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns, schema.names)
+            decoded = decode_payloads(batch["content"].to_pylist(), root, classes)
+            yield pa.RecordBatch.from_arrays([*batch.select(kept).columns, *decoded], schema.names)
 
     return snapshots.mapInArrow(decode, schema)
 
@@ -136,27 +142,61 @@ def decode_feed(snapshots: DataFrame, feed: str, fields: Sequence[str]) -> DataF
     return decoded.where(F.col("error").isNull())
 
 
-def feed_message_class() -> type:
-    """The protobuf class of a whole payload, built from :data:`MESSAGES`."""
+def choose_fields(paths: Sequence[str]) -> Field:
+    """A whole payload, with just the fields at the dotted ``paths`` as its descendants."""
+    return _choose(Field("", 0, "FeedMessage"), [path.split(".") for path in paths])
+
+
+def message_classes() -> Mapping[str, type]:
+    """The protobuf class of each of :data:`MESSAGES`, and its twin ``<name>Columns``.
+
+    In a twin, every field is repeated and left as raw integers or bytes.
+    """
     try:
-        from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+        from google.protobuf import descriptor_pb2, message_factory
     except ImportError as missing:
         raise ImportError("decoding feeds needs the protobuf package on executors") from missing
 
-    spec = descriptor_pb2.FieldDescriptorProto
     file = descriptor_pb2.FileDescriptorProto(name="feed.proto", syntax="proto2")
     for name, fields in MESSAGES.items():
-        message = file.message_type.add(name=name)
+        proper, twin = (file.message_type.add(name=each) for each in (name, f"{name}Columns"))
         for field in fields:
-            label = spec.LABEL_REPEATED if field.repeated else spec.LABEL_OPTIONAL
-            added = message.field.add(name=field.name, number=field.number, label=label)
-            if field.kind in MESSAGES:
-                added.type, added.type_name = spec.TYPE_MESSAGE, f".{field.kind}"
-            else:
-                added.type = spec.Type.Value(f"TYPE_{field.kind.upper()}")
-    pool = descriptor_pool.DescriptorPool()
-    pool.Add(file)
-    return message_factory.GetMessageClass(pool.FindMessageTypeByName("FeedMessage"))
+            nested = field.kind in MESSAGES
+            proper.field.add(
+                name=field.name,
+                number=field.number,
+                label="LABEL_REPEATED" if field.repeated else "LABEL_OPTIONAL",
+                type="TYPE_MESSAGE" if nested else f"TYPE_{field.kind.upper()}",
+                type_name=f".{field.kind}" if nested else None,
+            )
+            raw = _RAW_NUMBERS.get(field.kind, "TYPE_BYTES")
+            twin.field.add(name=field.name, number=field.number, label="LABEL_REPEATED", type=raw)
+    return message_factory.GetMessages([file])
+
+
+def decode_payloads(
+    payloads: Sequence[bytes | None], root: Field, classes: Mapping[str, type]
+) -> list[pa.Array]:
+    """A column for each child of ``root``, and a last one with each payload's error, if any."""
+    from google.protobuf.message import DecodeError
+
+    unwanted = {"header", "entity"} - {child.name for child in root.children}
+    tidied, errors = [], []
+    for payload in payloads:
+        try:
+            message = classes[root.kind].FromString(payload or b"")
+        except DecodeError as error:
+            errors.append(str(error))
+            continue
+        # Written out again, a message holds only known fields, and no single one twice.
+        for name in unwanted:
+            message.ClearField(name)
+        message.DiscardUnknownFields()
+        tidied.append(message.SerializeToString())
+        errors.append(None)
+    parsed = np.array([error is None for error in errors], dtype=bool)
+    columns = [_scatter(column, parsed) for column in _columns(tidied, root, classes)]
+    return [*columns, pa.array(errors, pa.string())]
 
 
 def _choose(field: Field, paths: list[list[str]]) -> Field:
@@ -186,45 +226,56 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch.slice(start, step) for start in range(0, len(batch), step))
 
 
-def _parse(message_class: type, payloads: list[bytes | None]) -> tuple[list, list[str | None]]:
-    """The messages of the payloads that parse, and an error or None for every payload."""
-    from google.protobuf.message import DecodeError
+def _columns(messages: list[bytes], parent: Field, classes: Mapping[str, type]) -> list[pa.Array]:
+    """The chosen fields of many encoded messages of one kind, each as a column.
 
-    messages, errors = [], []
-    for payload in payloads:
-        try:
-            messages.append(message_class.FromString(payload or b""))
-            errors.append(None)
-        except DecodeError as error:
-            errors.append(str(error))
-    return messages, errors
-
-
-def _column(parents: list, field: Field) -> pa.Array:
-    """One field of many messages. Working by column keeps the loops out of the interpreter."""
-    read = attrgetter(field.name)
-    if field.repeated:
-        lists = list(map(read, parents))
-        offsets = np.cumsum([0, *map(len, lists)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, _array(list(chain.from_iterable(lists)), field))
-    sent = list(map(methodcaller("HasField", field.name), parents))
-    return _scatter(_array(list(map(read, compress(parents, sent))), field), sent)
-
-
-def _array(values: list, field: Field) -> pa.Array:
-    if field.children:
-        columns = [_column(values, child) for child in field.children]
-        return pa.StructArray.from_arrays(columns, [child.name for child in field.children])
+    Reading parsed messages one by one in Python takes twenty times as long as parsing them. But
+    encoded messages that are joined together parse as one, with their repeated fields appended.
+    So they are parsed as the twin class, which yields whole columns. A marker value, put into
+    every field after each message, shows which values belong to which message.
+    """
+    twin = classes[f"{parent.kind}Columns"]
+    token = random.getrandbits(32)
+    markers = {
+        child.name: [token if child.kind in _RAW_NUMBERS else token.to_bytes(4)]
+        for child in parent.children
+    }
+    joined = twin.FromString(twin(**markers).SerializeToString().join([*messages, b""]))
+    columns = []
+    for child in parent.children:
+        raw = getattr(joined, child.name)
+        raw = np.asarray(raw, np.int64) if child.kind in _RAW_NUMBERS else raw[:]
+        marked = pa.array(raw, pa.int64() if child.kind in _RAW_NUMBERS else pa.binary())
+        is_value = np.asarray(pc.not_equal(marked, *markers[child.name]))
+        ends = np.flatnonzero(~is_value)
+        if len(ends) != len(messages):
+            # A value happens to equal the marker, so draw another.
+            return _columns(messages, parent, classes)
+        if child.children:
+            nested = _columns(list(compress(raw, is_value.tobytes())), child, classes)
+            values = pa.StructArray.from_arrays(nested, [each.name for each in child.children])
+        else:
+            values = _scalars(marked.filter(is_value), child.kind)
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        if child.repeated:
+            columns.append(pa.ListArray.from_arrays(offsets, values))
+        else:
+            columns.append(_scatter(values, np.diff(offsets) > 0))
+    return columns
+
+
+def _scalars(raw: pa.Array, kind: str) -> pa.Array:
+    if kind == "float":
+        return raw.cast(pa.uint32()).view(pa.float32())
     try:
-        return pa.array(values, _SCALARS[field.kind])
+        return raw.cast(_SCALARS[kind])
     except pa.ArrowInvalid:
-        # proto2 doesn't check UTF-8, and hands text that isn't over as bytes.
-        return pa.array([v.decode(errors="replace") if type(v) is bytes else v for v in values])
+        # proto2 doesn't insist that text is UTF-8.
+        return pa.array([text.decode(errors="replace") for text in raw.to_pylist()])
 
 
-def _scatter(values: pa.Array, present: list[bool]) -> pa.Array:
+def _scatter(values: pa.Array, present: np.ndarray) -> pa.Array:
     """Lay ``values`` out over the true places of ``present``, with nulls in the others."""
     if len(values) == len(present):
         return values
-    places = np.array(present, dtype=bool)
-    return values.take(pa.array(np.cumsum(places) - 1, mask=~places))
+    return values.take(pa.array(np.cumsum(present) - 1, mask=~present))

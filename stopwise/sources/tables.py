@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.times import as_utc, utc_date
 from stopwise.operators.alerts import NullKeys
-from stopwise.schemas import CAPTURE_TABLES, REALTIME_TABLES, TIMETABLE_TABLES
-from stopwise.session import scratch_path
+from stopwise.schemas import ALL_TABLES, REALTIME_TABLES, TIMETABLE_TABLES
+from stopwise.session import concurrently, scratch_path
 from stopwise.storage.files import Folder
 from stopwise.storage.realtime import LOG_KEYS, RealtimeStore
 from stopwise.storage.schedule import ScheduleStore
 
-_DECLARED = {**CAPTURE_TABLES, **REALTIME_TABLES}
-
 
 class Tables:
     """The tables in a folder.
@@ -31,16 +29,18 @@ class Tables:
         if self._is_stored(name):
             store = RealtimeStore if name in REALTIME_TABLES else ScheduleStore
             return store(self.spark, self.folder.uri).read(name)
-        if name in _DECLARED:
-            return self.spark.read.schema(_DECLARED[name]).parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(ALL_TABLES[name]).parquet(self.path(name))
 
     def path(self, name: str) -> str:
         """Where the plain Parquet table ``name`` lies."""
         return f"{self.folder.uri}/{name}.parquet"
 
-    def timetable(self) -> dict[str, DataFrame]:
-        """Routes, trips, stop times and stops, by name."""
+    def timetable(self, all_columns: bool = False) -> dict[str, DataFrame]:
+        """Routes, trips, stop times and stops by name, if asked with non-standard columns too."""
+        if all_columns and not self._is_stored("routes"):
+            return concurrently(
+                self.spark, lambda name: self.spark.read.parquet(self.path(name)), TIMETABLE_TABLES
+            )
         return {name: self[name] for name in TIMETABLE_TABLES}
 
     def realtime(self) -> dict[str, DataFrame]:
@@ -77,7 +77,7 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """A plain Parquet table as a stream that also picks up files added to it later."""
-        reader = self.spark.readStream.schema(_DECLARED[name])
+        reader = self.spark.readStream.schema(ALL_TABLES[name])
         reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         # As a glob, the path may be a single file. Otherwise the source insists on a folder.
         return reader.parquet(f"{self.folder.uri}/{{{name}.parquet}}")

@@ -121,11 +121,11 @@ class Table:
         columns = dated.names if with_day else self.schema.names
         return reduce(DataFrame.union, [frame.select(*columns) for frame in frames])
 
-    def stage(self, rows: DataFrame) -> list[Part]:
+    def stage(self, rows: DataFrame, sort: bool = True) -> list[Part]:
         """Write ``rows`` to a new folder, which readers ignore until it is committed."""
         write = f"write=w{uuid.uuid4().hex}"
         rows = rows.select(*self.schema.names).withColumns(self.day)
-        if self.sort_by:
+        if sort and self.sort_by:
             rows = rows.sortWithinPartitions(*self.day, *self.sort_by)
         rows.write.partitionBy(*self.day).parquet(f"{self.folder.uri}/data/{write}")
         if not self.day:
@@ -159,9 +159,12 @@ class Table:
             self.commit([Part(Folder(self.spark, adopt).uri, adopted=True)] if adopt else [])
 
     def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
-        """Add ``rows``, unless ``marks`` show that they were added before."""
+        """Add ``rows``, unless ``marks`` show that they were added before.
+
+        Sorting is left to compaction, which sees a whole day at once.
+        """
         if not self.has_applied(marks):
-            self.commit(self.stage(rows), marks=marks)
+            self.commit(self.stage(rows, sort=False), marks=marks)
 
     def replace(
         self,

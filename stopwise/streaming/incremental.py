@@ -62,9 +62,11 @@ def maintain_with_history(
     derive: Callable[[DataFrame], DataFrame],
     revise: Callable[[News], tuple[DataFrame, Sequence[Part]]],
     interval_seconds: int | None,
+    condense: Callable[[DataFrame], DataFrame] = DataFrame.distinct,
 ) -> Monitor:
-    """Keep ``table`` equal to ``derive`` of all distinct ``facts``, which gather in ``history``.
+    """Keep ``table`` equal to ``derive`` of all ``facts``, which gather in ``history``.
 
+    ``condense`` reduces a batch to distinct rows that say all that ``derive`` needs to know.
     Once there is a history, ``revise(news)`` gives the rows that replace some parts of ``table``.
     History is committed last, so a batch replayed after a failure finds the same rows to be news.
     """
@@ -72,7 +74,7 @@ def maintain_with_history(
     def update(rows: DataFrame, marks: Mapping[str, int]) -> None:
         if history.has_applied(marks):
             return
-        staged = stage_unseen(history, rows)
+        staged = stage_unseen(history, condense(rows))
         if staged and not table.has_applied(marks):
             news = News(history.scan(staged), {part.day for part in staged})
             revised, stale = revise(news) if history.parts() else (derive(news.rows), [])
@@ -83,8 +85,8 @@ def maintain_with_history(
 
 
 def stage_unseen(table: Table, rows: DataFrame) -> list[Part]:
-    """Stage the distinct ``rows`` that ``table`` lacks. Equal rows share a day, so few are read."""
-    staged = table.stage(rows.distinct())
+    """Stage those of the distinct ``rows`` that ``table`` lacks, reading only their days of it."""
+    staged = table.stage(rows)
     stored = table.parts()
     shared = {part.day for part in staged} & {part.day for part in stored}
     if not shared:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stopwise.analytics.alerts import ALERT_IDENTITY, alert_changes, alert_sightings
 from stopwise.analytics.observations import IS_ARRIVAL, IS_DATED_RUN, LATE_SECONDS, RUN_KEY
-from stopwise.analytics.predictions import delay_incidents
+from stopwise.analytics.predictions import delay_incidents, delay_readings
 from stopwise.analytics.vehicles import (
     POLL_SECONDS,
     SESSION_GAP_SECONDS,
@@ -139,7 +139,7 @@ def watch_distinct_reports(
 
     def update(rows: DataFrame, marks: Mapping[str, int]) -> None:
         if not table.has_applied(marks):
-            table.commit(stage_unseen(table, rows), marks=marks)
+            table.commit(stage_unseen(table, rows.distinct()), marks=marks)
 
     return maintain(reports, table, update, interval_seconds)
 
@@ -220,7 +220,9 @@ def watch_delay_incidents(
         kept = look_up(table.scan(stale), runs, RUN_KEY, "left_anti")
         return kept.unionByName(delay_incidents(affected.union(news.rows))), stale
 
-    return maintain_with_history(facts, history, table, delay_incidents, revise, interval_seconds)
+    return maintain_with_history(
+        facts, history, table, delay_incidents, revise, interval_seconds, condense=delay_readings
+    )
 
 
 def watch_alert_changes(

@@ -16,22 +16,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from stopwise.analytics.timetable import WEEKDAYS
 from stopwise.functions.feed import OCCUPANCY
 from stopwise.operators.ordered import SLICE_WIDTH
-from stopwise.schemas import CAPTURE_TABLES, REALTIME_TABLES, TEXT, TIMETABLE_TABLES, schema_of
+from stopwise.schemas import ALL_TABLES, REALTIME_TABLES, TIMETABLE_TABLES
 from tests.wire import encode
 
-SCHEMAS = {
-    **CAPTURE_TABLES,
-    **REALTIME_TABLES,
-    **TIMETABLE_TABLES,
-    "service_calendars": schema_of(
-        **dict.fromkeys(["service_id", *WEEKDAYS, "start_date", "end_date"], TEXT)
-    ),
-    "service_exceptions": schema_of(service_id=TEXT, service_date=TEXT, exception_type=TEXT),
-}
-
 MIDNIGHT = 1_741_564_800
 ERROR_PAGE = b"<html><body>502 Bad Gateway</body></html>"
 
@@ -51,14 +40,14 @@ def at(seconds: float) -> datetime:
 
 def arrow_table(name: str, rows: list) -> pa.Table:
     """Rows, as tuples or as dictionaries that may leave columns out, with a table's schema."""
-    schema = to_arrow_schema(SCHEMAS[name])
+    schema = to_arrow_schema(ALL_TABLES[name])
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(named, schema)
 
 
 def frame(spark, name: str, rows: list):
     """Like :func:`arrow_table`, as a DataFrame."""
-    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+    return spark.createDataFrame(arrow_table(name, rows), ALL_TABLES[name])
 
 
 def write_tables(folder: Path, tables: dict[str, list]) -> str:
@@ -78,13 +67,13 @@ def read_table(data_dir: str, name: str) -> list[dict]:
 def update(**values) -> dict:
     """A ``trip_updates`` row."""
     usual = ("e", "T1", "R1", "20250310", 1, "S1", MIDNIGHT, 0, MIDNIGHT, "SCHEDULED", at(MIDNIGHT))
-    return {**dict(zip(SCHEMAS["trip_updates"].names, usual)), **values}
+    return {**dict(zip(ALL_TABLES["trip_updates"].names, usual)), **values}
 
 
 def position(**values) -> dict:
     """A ``vehicle_positions`` row."""
     usual = ("e", "T1", "R1", "V1", "", 1.0, 1.0, 0.0, 0.0, 1, "IN_TRANSIT_TO", MIDNIGHT, None)
-    names = SCHEMAS["vehicle_positions"].names
+    names = ALL_TABLES["vehicle_positions"].names
     return {**dict(zip(names, (*usual, at(MIDNIGHT)))), **values}
 
 

@@ -1,4 +1,6 @@
 import json
+import random
+from itertools import cycle
 
 import pytest
 
@@ -6,7 +8,7 @@ from stopwise.analytics.payloads import first_entity, inspect_feeds
 from stopwise.operators.flatten import flatten_feed, stamp_fetched_at
 from stopwise.plans.catalog import all_jobs
 from stopwise.plans.ingestion import quarantine_bad_payloads
-from stopwise.sources.protobuf import decode_feeds
+from stopwise.sources.protobuf import choose_fields, decode_feeds, decode_payloads, message_classes
 from tests import plain_feeds
 from tests.compare import assert_same_rows, records
 from tests.made_up import ERROR_PAGE, MIDNIGHT, at, frame, read_table
@@ -54,6 +56,25 @@ def test_text_that_is_not_utf8_is_kept_with_replacement_characters(spark):
     assert row["entity"] == [{"id": "caf\ufffd"}, {"id": "café"}]
 
 
+def test_values_that_equal_a_marker_are_still_decoded(monkeypatch):
+    tokens = cycle([int.from_bytes(b"same"), 7, 0x3F800000, 99])
+    monkeypatch.setattr(random, "getrandbits", lambda _: next(tokens))
+    vehicle = {"position": {"speed": 1.0}, "timestamp": 7}
+    root = choose_fields(["entity.id", "entity.vehicle.position.speed", "entity.vehicle.timestamp"])
+    entities = [{"id": "same", "vehicle": vehicle}, {"id": None, "vehicle": None}]
+    decoded, _ = decode_payloads([encode({"entity": entities})], root, message_classes())
+    assert decoded.to_pylist() == [entities]
+
+
+def test_fields_sent_twice_are_merged_and_those_of_a_wrong_type_skipped():
+    first = encode({"header": {"gtfs_realtime_version": "2.0", "timestamp": 1}})
+    incrementality_as_text = bytes.fromhex("0a03 120141")
+    payload = first + encode({"header": {"timestamp": 2}}) + incrementality_as_text
+    headers, _ = decode_payloads([payload, ERROR_PAGE], choose_fields(["header"]), message_classes())
+    merged = {"gtfs_realtime_version": "2.0", "incrementality": None, "timestamp": 2}
+    assert headers.to_pylist() == [merged, None]
+
+
 def test_large_payloads_keep_their_rows_in_step(spark):
     payloads = [encode({"entity": [{"id": str(number) * 700_000}]}) for number in range(5)]
     decoded = decode_feeds(captured(spark, "alerts", *payloads, ERROR_PAGE), ["entity.id"])
