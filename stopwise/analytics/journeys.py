@@ -1,6 +1,6 @@
 """Where a traveller can get to by the timetable, changing trips at stops but never walking."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.analytics.timetable import planned_calls, running_trips
@@ -18,29 +18,42 @@ def search(calls: DataFrame, starts: DataFrame) -> DataFrame:
     Pajor and Werneck, 2012).
     """
     # Kept partitioned by trip, the calls needn't be shuffled again in every pass.
-    calls = calls.repartition("trip_id").sortWithinPartitions("trip_id").persist()
+    calls = _with_sections(calls).persist()
     best = starts.selectExpr("traveller", "stop_id", "bigint(time) time", "0L rides", "true improved")
     try:
         while True:
-            best, gains = materialize_and_measure(
-                _one_more_ride(calls, best), "arrivals", stops=F.count_if("improved")
-            )
+            further = _one_more_ride(calls, best)
+            best, gains = materialize_and_measure(further, "arrivals", stops=F.count_if("improved"))
             if not gains["stops"]:
                 return best.drop("improved")
     finally:
         calls.unpersist()
 
 
+def _with_sections(calls: DataFrame) -> DataFrame:
+    """Cut each trip wherever its departure clock runs backward, which a sound one never does.
+
+    Within a section, boarding at the first possible call is at least as good as at any later one.
+    """
+    along_trip = Window.partitionBy("trip_id").orderBy("number")
+    before = F.last("departure", ignorenulls=True).over(
+        along_trip.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    marked = calls.withColumn("section", F.col("departure") < before)
+    return marked.withColumn("section", F.count_if("section").over(along_trip))
+
+
 def _one_more_ride(calls: DataFrame, best: DataFrame) -> DataFrame:
     aboard = (
         calls.join(best.where("improved"), "stop_id")
         .where("time <= departure")
-        .groupBy("trip_id", "traveller", "rides")
-        .agg(F.expr("collect_list((number, departure)) AS boardings"))
+        .groupBy("trip_id", "section", "traveller", "rides")
+        .agg(F.expr("min(number) AS boarded"), F.expr("min(departure) AS departed"))
     )
+    # The calls are already sorted by trip, so a merge join has nothing to build.
     arrivals = (
         aboard.join(calls.hint("merge"), "trip_id")
-        .where("exists(boardings, on -> on.number < number AND on.departure <= arrival)")
+        .where("boarded < number AND departed <= arrival")
         .selectExpr("traveller", "stop_id", "arrival AS time", "rides + 1 AS rides", "NULL AS known")
     )
     improved = "min(time) IS DISTINCT FROM min(known)"
@@ -80,7 +93,7 @@ def stop_accessibility(
     services: DataFrame,
     start_seconds: int,
     budget_seconds: int,
-    hub_departures: int = 64,
+    hub_departures: int = 256,
 ) -> DataFrame:
     """How many other stops can be reached from each stop in the time allowed, and how quickly.
 

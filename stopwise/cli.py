@@ -17,7 +17,7 @@ from stopwise.plans.catalog import Job, all_jobs
 from stopwise.session import build_session
 from stopwise.sources.landing import scan_schedule_archives, stream_feed_snapshots
 from stopwise.sources.tables import Tables
-from stopwise.storage.realtime import LOG_KEYS, RealtimeStore
+from stopwise.storage.realtime import RealtimeStore
 from stopwise.storage.schedule import ScheduleStore
 from stopwise.streaming import monitors
 from stopwise.streaming.ingest import Payloads, ingest_once, ingest_stream
@@ -76,10 +76,9 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the small files of a store's logs, and print the folders that it no longer uses."""
+    """Merge the small files of a store's tables, and print the folders that it no longer uses."""
     for name, table in RealtimeStore(spark, options.store).tables.items():
-        if name in LOG_KEYS:
-            log.info("%s: rewrote %d days", name, compact(table))
+        log.info("%s: rewrote %d days", name, compact(table))
         for folder in table.superseded():
             print(folder)
 

@@ -1,0 +1,19 @@
+"""Store a fixed batch of payloads, such as a backfill, without a stream to keep track of them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stopwise.operators.flatten import flatten_feed
+from stopwise.storage.realtime import RealtimeStore
+
+
+def store_payloads(snapshots: DataFrame, feed: str, store: RealtimeStore) -> None:
+    """Flatten the payloads of ``feed`` and append or merge them, all or nothing.
+
+    The batch is known by the captures in it, so applying it again adds nothing. A different
+    batch is stored whole, even if it overlaps. A table that keeps growing needs streaming ingestion.
+    """
+    captures = snapshots.where(F.col("feed") == feed)
+    fingerprint = F.bit_xor(F.xxhash64("snapshot_id", "publisher", "fetched_at"))
+    count, mixed = captures.agg(F.count("*"), fingerprint).first()
+    store.write(feed, flatten_feed(captures, feed), {f"batch {count} {mixed}": 0})

@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter
-from datetime import date
 
 from stopwise.storage.table import Part, Table
 
@@ -15,17 +14,17 @@ class CompactionError(RuntimeError):
     """The rewritten files don't hold as many rows as the old ones, which stay in use."""
 
 
-def compact(table: Table, last_day: date | None = None, rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Rewrite adopted files, and every day up to ``last_day`` that was written to repeatedly.
+def compact(table: Table, min_appends: int = 1, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Rewrite adopted files, and every day appended to ``min_appends`` times since it was sorted.
 
     Rows are range-partitioned by day and the table's sort columns. A key then lies in few files,
     whose statistics let a lookup skip the others, and a busy day or key is still split over as
     many tasks as it needs. The old files are replaced in one step after their row counts have
     been compared day by day. Returns the number of days rewritten.
     """
-    parts = table.parts(last_day=last_day)
-    writes = Counter(part.day for part in parts if not part.adopted)
-    chosen = [part for part in parts if part.adopted or writes[part.day] > 1]
+    parts = table.parts()
+    appends = Counter(part.day for part in parts if part.kind == "appended")
+    chosen = [part for part in parts if part.kind == "adopted" or appends[part.day] >= min_appends]
     expected = _rows_per_day(table, chosen)
     # A day that adopted files also hold would otherwise end up in two parts again.
     alongside = [part for part in parts if part not in chosen and part.day in expected]

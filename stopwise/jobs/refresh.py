@@ -62,9 +62,9 @@ def refresh_schedule(
 
 
 def _not_superseded(archives: DataFrame, store: ScheduleStore, agency_id: str) -> DataFrame:
-    """Leave unopened the archives older than the one already published for their publisher."""
+    """Leave unopened the archives that are no newer than their publisher's published one."""
     age = F.struct("fetched_at", "archive_id")
     editions = store.editions.read().where(F.col("agency_id") == agency_id)
     published = editions.groupBy("publisher").agg(F.max(age).alias("published"))
     dated = look_up(archives.select(*_ARCHIVE, "content"), published, ["publisher"])
-    return dated.where(F.col("published").isNull() | (age >= F.col("published"))).drop("published")
+    return dated.where(F.col("published").isNull() | (age > F.col("published"))).drop("published")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.functions.times import utc_date
+from stopwise.jobs.backfill import store_payloads
 from stopwise.operators.alerts import merge_actions
 from stopwise.operators.flatten import flatten_feed
 from stopwise.operators.quarantine import triage_payloads
@@ -95,7 +96,7 @@ def upsert_alerts_one_per_key(
     tables = Tables(spark, data_dir)
     store = tables.realtime_store(out_dir, null_keys="equal")
     before = store.tables["alerts"].read()
-    store.write("alerts", flatten_feed(tables["feed_snapshots"], "alerts"))
+    store_payloads(tables["feed_snapshots"], "alerts", store)
     return merge_actions(before, store.tables["alerts"].read())
 
 
@@ -140,8 +141,6 @@ def scan_feed_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _write_feed(tables: Tables, feed: str, out_dir: str | None) -> DataFrame:
-    store, snapshots = tables.realtime_store(out_dir), tables["feed_snapshots"]
-    # The same files are the same batch, so running again after a failure adds nothing.
-    batch = {ingest.digest(*sorted(snapshots.inputFiles())): 0}
-    store.write(feed, flatten_feed(snapshots, feed), batch)
+    store = tables.realtime_store(out_dir)
+    store_payloads(tables["feed_snapshots"], feed, store)
     return store.read(feed)

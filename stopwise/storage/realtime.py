@@ -72,7 +72,7 @@ class RealtimeStore:
     def _upsert_alerts(self, incoming: DataFrame, marks: Mapping[str, int] | None) -> None:
         """Rewrite the rows that have a key, and only add to the history of those without."""
         table = self.tables["alerts"]
-        staged = table.stage(incoming)
+        staged = table.stage(incoming, "appended")
         replaced = [part for part in table.parts() if not part.day]
         rivals = table.scan(replaced + [part for part in staged if not part.day])
         merged = table.stage(merge_alerts(rivals, self.null_keys))

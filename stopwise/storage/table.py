@@ -17,7 +17,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
@@ -29,10 +29,15 @@ _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Part(NamedTuple):
-    """One day of one write, or files elsewhere that were adopted and may hold any day."""
+    """One day of one write, or adopted files that lie elsewhere and may hold any day."""
 
     path: str
-    adopted: bool = False
+    kind: Literal["sorted", "appended", "adopted"]
+
+    @property
+    def adopted(self) -> bool:
+        """Whether the part lies outside the table's own folder."""
+        return self.kind == "adopted"
 
     @property
     def day(self) -> date | None:
@@ -47,6 +52,7 @@ class Version(NamedTuple):
     number: int
     parts: list[Part]
     marks: dict[str, int]
+    columns: str
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -83,9 +89,10 @@ class Table:
             range(1, bound), True, key=lambda each: not self.folder.exists(_version_file(each))
         )
         if number == 0:
-            return Version(0, [], {})
+            return Version(0, [], {}, "")
         state = json.loads(self.folder.read_text(_version_file(number)))
-        return Version(number, [Part(*part) for part in state["parts"]], state["marks"])
+        parts = [Part(*part) for part in state["parts"]]
+        return Version(number, parts, state["marks"], state["columns"])
 
     def parts(self, first_day: date | None = None, last_day: date | None = None) -> list[Part]:
         """The current parts, leaving out those known to lie outside a range of days."""
@@ -121,17 +128,20 @@ class Table:
         columns = dated.names if with_day else self.schema.names
         return reduce(DataFrame.union, [frame.select(*columns) for frame in frames])
 
-    def stage(self, rows: DataFrame, sort: bool = True) -> list[Part]:
-        """Write ``rows`` to a new folder, which readers ignore until it is committed."""
+    def stage(self, rows: DataFrame, kind: Literal["sorted", "appended"] = "sorted") -> list[Part]:
+        """Write ``rows`` to a new folder, which readers ignore until it is committed.
+
+        Appended rows are left for compaction to sort, since that sees a whole day at once.
+        """
         write = f"write=w{uuid.uuid4().hex}"
         rows = rows.select(*self.schema.names).withColumns(self.day)
-        if sort and self.sort_by:
+        if kind == "sorted" and self.sort_by:
             rows = rows.sortWithinPartitions(*self.day, *self.sort_by)
         rows.write.partitionBy(*self.day).parquet(f"{self.folder.uri}/data/{write}")
         if not self.day:
-            return [Part(write)]
+            return [Part(write, kind)]
         days = [name for name in self.folder.children(f"data/{write}") if "=" in name]
-        return [Part(f"{write}/{name}") for name in days]
+        return [Part(f"{write}/{name}", kind) for name in days]
 
     def commit(
         self,
@@ -144,7 +154,7 @@ class Table:
         state = {
             "parts": [*(part for part in current.parts if part not in drop), *add],
             "marks": {**current.marks, **(marks or {})},
-            "schema": self.schema.simpleString(),
+            "columns": self.schema.simpleString(),
         }
         name = _version_file(current.number + 1)
         if not (drop <= set(current.parts) and self.folder.publish_text(name, json.dumps(state))):
@@ -156,15 +166,12 @@ class Table:
         Adopted files are read where they lie and are never changed.
         """
         if self.version().number == 0:
-            self.commit([Part(Folder(self.spark, adopt).uri, adopted=True)] if adopt else [])
+            self.commit([Part(Folder(self.spark, adopt).uri, "adopted")] if adopt else [])
 
     def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
-        """Add ``rows``, unless ``marks`` show that they were added before.
-
-        Sorting is left to compaction, which sees a whole day at once.
-        """
+        """Add ``rows``, unless ``marks`` show that they were added before."""
         if not self.has_applied(marks):
-            self.commit(self.stage(rows, sort=False), marks=marks)
+            self.commit(self.stage(rows, "appended"), marks=marks)
 
     def replace(
         self,
@@ -210,5 +217,13 @@ class Table:
         return [f"{self.folder.uri}/data/{write}" for write in unused]
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any :class:`Table`, for readers that don't know how it was declared."""
+    version = Table(spark, path, StructType()).version()
+    if version.number == 0:
+        raise FileNotFoundError(f"there is no table at {path}")
+    return Table(spark, path, StructType.fromDDL(version.columns)).scan(version.parts)
+
+
 def _version_file(number: int) -> str:
     return f"versions/{number:012d}.json"

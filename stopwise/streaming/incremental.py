@@ -11,9 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from stopwise.jobs.compaction import compact
 from stopwise.storage.table import Part, Table
 from stopwise.streaming.runner import await_all, start_batches
 
+# A day is compacted after this many batches have added to it, since every batch reads it.
+APPENDS_PER_COMPACTION = 30
+
 
 class Monitor(NamedTuple):
     """A running query and the table that it keeps current."""
@@ -79,18 +83,24 @@ def maintain_with_history(
             news = News(history.scan(staged), {part.day for part in staged})
             revised, stale = revise(news) if history.parts() else (derive(news.rows), [])
             table.replace(revised, stale, marks)
-        history.commit(staged, marks=marks)
+        commit_and_tidy(history, staged, marks)
 
     return maintain(facts, table, update, interval_seconds)
 
 
 def stage_unseen(table: Table, rows: DataFrame) -> list[Part]:
     """Stage those of the distinct ``rows`` that ``table`` lacks, reading only their days of it."""
-    staged = table.stage(rows)
+    staged = table.stage(rows, "appended")
     stored = table.parts()
     shared = {part.day for part in staged} & {part.day for part in stored}
     if not shared:
         return staged
     offered, known = ([part for part in parts if part.day in shared] for parts in (staged, stored))
-    unseen = table.stage(table.scan(offered).subtract(table.scan(known)))
+    unseen = table.stage(table.scan(offered).subtract(table.scan(known)), "appended")
     return [part for part in staged if part.day not in shared] + unseen
+
+
+def commit_and_tidy(table: Table, staged: Sequence[Part], marks: Mapping[str, int]) -> None:
+    """Commit a batch's appended parts, and compact any day that has gathered many."""
+    table.commit(staged, marks=marks)
+    compact(table, APPENDS_PER_COMPACTION)

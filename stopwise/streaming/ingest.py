@@ -62,11 +62,6 @@ class BatchReport(NamedTuple):
     rows_decoded: int
 
 
-def digest(*locations: str) -> str:
-    """A short name under which a table records its progress through some input."""
-    return hashlib.sha256("\n".join(locations).encode()).hexdigest()[:16]
-
-
 def start_ingestion(
     payloads: Payloads,
     store: RealtimeStore,
@@ -80,7 +75,7 @@ def start_ingestion(
     ``strict``, fail their feed before anything of their batch is stored.
     """
     store.create_tables()
-    source = digest(payloads.location)
+    source = hashlib.sha256(payloads.location.encode()).hexdigest()[:16]
 
     def apply(feed: str, batch: DataFrame, batch_id: int) -> None:
         marks = {source: batch_id}

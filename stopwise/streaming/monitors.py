@@ -7,7 +7,7 @@ table doesn't depend on batch boundaries, arrival order or restarts.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.analytics.alerts import ALERT_IDENTITY, alert_changes, alert_sightings
@@ -30,6 +30,7 @@ from stopwise.storage.table import Part, Table
 from stopwise.streaming.incremental import (
     Monitor,
     News,
+    commit_and_tidy,
     maintain,
     maintain_with_history,
     stage_unseen,
@@ -135,11 +136,11 @@ def watch_distinct_reports(
     """Each vehicle report once, however often and however far apart the feed serves it."""
     reports = positions.select(*VEHICLE_POSITIONS.names).drop("fetched_at").where("timestamp > 0")
     day = ("report_date", epoch_date("timestamp"))
-    table = Table(positions.sparkSession, path, reports.schema, day)
+    table = Table(positions.sparkSession, path, reports.schema, day, sort_by=["timestamp"])
 
     def update(rows: DataFrame, marks: Mapping[str, int]) -> None:
         if not table.has_applied(marks):
-            table.commit(stage_unseen(table, rows.distinct()), marks=marks)
+            commit_and_tidy(table, stage_unseen(table, rows.distinct()), marks)
 
     return maintain(reports, table, update, interval_seconds)
 
@@ -150,7 +151,7 @@ def watch_vehicle_sessions(
     """The :func:`vehicle_sessions` so far. A late report may unite two of them."""
     spark, vehicle = positions.sparkSession, ["vehicle_id"]
     facts = positions.where("timestamp > 0").select("vehicle_id", "timestamp", "trip_id")
-    history = Table(spark, f"{path}/history", facts.schema, ("day", epoch_date("timestamp")))
+    history = _history(facts, path, epoch_date("timestamp"), "timestamp")
     table = Table(spark, path, SESSIONS, ("end_date", epoch_date("last_timestamp")))
 
     def revise(news: News) -> Revision:
@@ -182,7 +183,7 @@ def watch_trips_with_vehicles(
         .unionByName(trip_updates.select("trip_id", "fetched_at"), allowMissingColumns=True)
         .where("trip_id != ''")
     )
-    history = Table(spark, f"{path}/history", facts.schema, ("day", utc_date("fetched_at")))
+    history = _history(facts, path, utc_date("fetched_at"), "fetched_at")
     table = Table(spark, path, MATCHES, ("fetch_date", utc_date("update_fetched_at")))
 
     def derive(rows: DataFrame) -> DataFrame:
@@ -205,12 +206,11 @@ def watch_delay_incidents(
     trip_updates: DataFrame, path: str, interval_seconds: int | None = None
 ) -> Monitor:
     """The :func:`delay_incidents` so far. A run with new readings is gone through again."""
-    spark, day = trip_updates.sparkSession, ("service_date", calendar_date("start_date"))
     facts = trip_updates.where(f"{IS_DATED_RUN} AND arrival_time > 0").select(
         *RUN_KEY, "fetched_at", "arrival_delay"
     )
-    history = Table(spark, f"{path}/history", facts.schema, day)
-    table = Table(spark, path, INCIDENTS, day)
+    history = _history(facts, path, calendar_date("start_date"), "fetched_at")
+    table = Table(facts.sparkSession, path, INCIDENTS, ("service_date", calendar_date("start_date")))
 
     def revise(news: News) -> Revision:
         stale = [part for part in table.parts() if part.day in news.days]
@@ -229,10 +229,9 @@ def watch_alert_changes(
     snapshots: DataFrame, path: str, interval_seconds: int | None = None
 ) -> Monitor:
     """The :func:`alert_changes` so far. A late payload may move a change to an earlier poll."""
-    spark, day = snapshots.sparkSession, ("fetch_date", utc_date("fetched_at"))
     facts = alert_sightings(snapshots)
-    history = Table(spark, f"{path}/history", facts.schema, day)
-    table = Table(spark, path, ALERT_CHANGES, day)
+    history = _history(facts, path, utc_date("fetched_at"), "fetched_at")
+    table = Table(facts.sparkSession, path, ALERT_CHANGES, ("fetch_date", utc_date("fetched_at")))
 
     def revise(news: News) -> Revision:
         stale = table.parts(first_day=news.eve)
@@ -249,3 +248,7 @@ def watch_alert_changes(
         return kept.unionByName(scoped(alert_changes(sightings), "fetched_at >= since")), stale
 
     return maintain_with_history(facts, history, table, alert_changes, revise, interval_seconds)
+
+
+def _history(facts: DataFrame, path: str, day: Column, time: str) -> Table:
+    return Table(facts.sparkSession, f"{path}/history", facts.schema, ("day", day), sort_by=[time])

@@ -1,7 +1,9 @@
 """Compare results as multisets of rows, allowing only for floating-point noise."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -32,6 +34,19 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan as it stands."""
+    with redirect_stdout(io.StringIO()) as shown:
+        rows.explain()
+    return shown.getvalue().partition("== Initial Plan ==")[0]
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan that adaptive execution ends up running."""
+    rows.toArrow()
+    return plan_text(rows)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the Parquet tables of a folder."""
     with duckdb.connect() as database:

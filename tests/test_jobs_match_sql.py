@@ -1,7 +1,9 @@
+import re
+
 import pytest
 
 from stopwise.plans.catalog import all_jobs, sql_of
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, plan_text, run_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
 
@@ -13,3 +15,4 @@ def test_job_returns_what_its_sql_states(spark, data_dir, name):
     assert actual.columns == expected.column_names
     assert len(expected) > 0
     assert_same_rows(actual, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_text(actual))

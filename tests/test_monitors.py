@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from stopwise.plans import monitors
 from stopwise.plans.catalog import sql_of
 from stopwise.storage.table import Table
+from stopwise.streaming import incremental
 from tests import plain_feeds
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import MIDNIGHT, at, position, read_table, update, write_tables
@@ -54,7 +55,9 @@ def test_late_rows_restarts_and_a_crash_do_not_change_the_result(
     assert_same_rows(job(spark, inbox, out_dir), expected)
 
 
-def test_a_late_report_unites_two_sessions_across_midnight(spark, tmp_path):
+def test_a_late_report_unites_two_sessions_across_midnight(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "APPENDS_PER_COMPACTION", 1)
+
     def arrive(*offsets: int):
         rows = [position(timestamp=MIDNIGHT + offset, trip_id=f"T{offset > 0}") for offset in offsets]
         folder = write_tables(tmp_path, {"vehicle_positions": rows})
