@@ -188,5 +188,5 @@ def _calls_running(calls: DataFrame, trips: DataFrame, services: DataFrame) -> D
 
 
 def _single_start(calls: DataFrame, origin: str, time: int) -> DataFrame:
-    start = {"traveller": F.lit(0), "stop_id": F.lit(origin), "time": F.lit(time)}
-    return calls.sparkSession.range(1, numPartitions=1).withColumns(start)
+    start = "SELECT * FROM VALUES (0, :origin, :time) AS start (traveller, stop_id, time)"
+    return calls.sparkSession.sql(start, args={"origin": origin, "time": time})

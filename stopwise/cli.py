@@ -3,7 +3,6 @@
 import argparse
 import inspect
 import logging
-import signal
 import typing
 from collections.abc import Sequence
 
@@ -21,7 +20,11 @@ from stopwise.storage.realtime import RealtimeStore
 from stopwise.storage.schedule import ScheduleStore
 from stopwise.streaming import monitors
 from stopwise.streaming.ingest import Payloads, ingest_once, ingest_stream
-from stopwise.streaming.runner import DEFAULT_INTERVAL_SECONDS, MIN_INTERVAL_SECONDS
+from stopwise.streaming.runner import (
+    DEFAULT_INTERVAL_SECONDS,
+    MIN_INTERVAL_SECONDS,
+    stop_streams_on_signal,
+)
 
 log = logging.getLogger(__name__)
 
@@ -47,8 +50,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("stopwise").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(options.master)
-    for stop_signal in (signal.SIGINT, signal.SIGTERM):
-        signal.signal(stop_signal, signal.default_int_handler)
+    if getattr(options, "follow", None) is not None:
+        stop_streams_on_signal(spark)
     result = options.command(spark, options)
     if result is None:
         return
@@ -83,7 +86,7 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
             print(folder)
 
 
-def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Keep the table <store>/live/<monitor> current from a landing folder."""
 
     def source(name: str) -> DataFrame:
@@ -94,11 +97,8 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None
         return flatten_feed(stream_feed_snapshots(spark, options.landing, name), name)
 
     watch, *inputs = _MONITORS[options.monitor]
-    monitor = watch(*map(source, inputs), f"{options.store}/live/{options.monitor}", options.follow)
-    try:
-        return monitor.result()
-    except KeyboardInterrupt:
-        return log.info("%s stopped", options.monitor)
+    path = f"{options.store}/live/{options.monitor}"
+    return watch(*map(source, inputs), path, options.follow).result()
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

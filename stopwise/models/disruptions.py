@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stopwise.analytics.observations import HAS_PLAUSIBLE_DELAY, observed_calls
 from stopwise.analytics.performance import with_headways
-from stopwise.functions.times import epoch_hour, epoch_to_timestamp
+from stopwise.functions.times import SECONDS_PER_DAY, epoch_hour, epoch_to_timestamp
 from stopwise.operators.joins import look_up
 from stopwise.operators.ordered import Series, with_stretches
 from stopwise.session import materialize
@@ -13,14 +13,17 @@ from stopwise.session import materialize
 SLOT_SECONDS = 900
 
 # Each measure, and by how many seconds it must exceed the usual for a passenger to mind.
-_NOTICEABLE = {"delay": 180, "headway": 300}
+_NOTICEABLE = {"delay": 180, "headway": 600}
 
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_SPAN = 1.349
 
 
 def route_slots(trip_updates: DataFrame, min_calls: int = 3) -> DataFrame:
-    """The mean ``delay`` and ``headway`` of each route's quarter hours that have enough calls."""
+    """The mean ``delay`` and ``headway`` of each route's quarter hours that have enough calls.
+
+    Gaps are weighted by their length, as passengers meet them, so short ones don't hide a hole.
+    """
     calls = observed_calls(trip_updates).where(HAS_PLAUSIBLE_DELAY)
     arrivals = calls.groupBy("route_id", "stop_id", "start_date", "arrival_time").agg(
         F.count("*").alias("calls"), F.sum("arrival_delay").alias("total_delay")
@@ -32,36 +35,45 @@ def route_slots(trip_updates: DataFrame, min_calls: int = 3) -> DataFrame:
             F.min(epoch_hour("arrival_time")).alias("hour"),
             F.sum("calls").alias("calls"),
             (F.sum("total_delay") / F.sum("calls")).alias("delay"),
-            F.avg("gap").alias("headway"),
+            F.expr("try_divide(sum(gap * gap), sum(gap))").alias("headway"),
         )
         .where((F.col("calls") >= min_calls) & F.col("hour").isNotNull())
+        .withColumn("slot_of_day", F.pmod("slot", SECONDS_PER_DAY // SLOT_SECONDS))
     )
 
 
 def with_norms(slots: DataFrame, deviations: float = 3.0, min_slots: int = 6) -> DataFrame:
-    """Add ``usual_<measure>``, the median, and ``high_<measure>``, whether the slot is far above.
+    """Add ``usual_<measure>`` and ``high_<measure>``, whether the slot lies far above that.
 
-    Norms are the route's for that hour of day or, given fewer than ``min_slots`` observations, its
-    norms over the whole day. Quartiles keep the disruptions themselves out of what counts as usual.
+    The usual value is the route's median for that hour of day or, with fewer than ``min_slots``
+    observations, for the whole day. Quartiles keep the disruptions themselves out of the norm.
+    It is raised to the mean of the same quarter hour on the other days, as a gap that recurs daily
+    is in the timetable.
     """
 
-    def quartiles(suffix: str) -> list[Column]:
-        return [
-            F.when(F.count(name) >= min_slots, F.percentile_approx(name, [0.25, 0.5, 0.75])).alias(
-                f"{name}_{suffix}"
-            )
-            for name in _NOTICEABLE
-        ]
+    def quartiles(name: str) -> Column:
+        return F.when(F.count(name) >= min_slots, F.percentile_approx(name, [0.25, 0.5, 0.75]))
+
+    def totals(name: str) -> Column:
+        return F.struct(F.sum(name).alias("sum"), F.count(name).alias("count"))
 
     judged = slots
-    for suffix, keys in {"hourly": ["route_id", "hour"], "daily": ["route_id"]}.items():
-        judged = look_up(judged, slots.groupBy(keys).agg(*quartiles(suffix)), keys)
+    for suffix, keys, summary in [
+        ("daily", ["route_id"], quartiles),
+        ("hourly", ["route_id", "hour"], quartiles),
+        ("alike", ["route_id", "slot_of_day"], totals),
+    ]:
+        summaries = [summary(name).alias(f"{name}_{suffix}") for name in _NOTICEABLE]
+        judged = look_up(judged, slots.groupBy(keys).agg(*summaries), keys)
+
     verdicts = []
     for name, noticeable in _NOTICEABLE.items():
         norm = F.coalesce(f"{name}_hourly", f"{name}_daily")
+        other_days = F.expr(f"try_divide({name}_alike.sum - {name}, {name}_alike.count - 1)")
+        usual = F.when(norm.isNotNull(), F.greatest(norm[1], other_days))
         margin = F.greatest((norm[2] - norm[0]) * (deviations / _QUARTILE_SPAN), F.lit(noticeable))
-        is_high = (F.col(name) > norm[1] + margin).eqNullSafe(True)
-        verdicts += [norm[1].alias(f"usual_{name}"), is_high.alias(f"high_{name}")]
+        is_high = (F.col(name) > usual + margin).eqNullSafe(True)
+        verdicts += [usual.alias(f"usual_{name}"), is_high.alias(f"high_{name}")]
     return judged.select(*slots.columns, *verdicts)
 
 

@@ -21,6 +21,9 @@ _LEG = ["from_stop_id", "stop_id"]
 # However long a leg is, it is traced by at most this many points.
 _MAX_POINTS_PER_LEG = 200
 
+# A median of fewer fixes than this can't outvote a wild one.
+_FIXES_PER_POINT = 3
+
 _METRES_PER_DEGREE = math.radians(EARTH_RADIUS_METRES)
 
 
@@ -30,12 +33,13 @@ def infer_route_shapes(
     stop_times: DataFrame,
     stops: DataFrame,
     spacing_metres: float = 100,
-    min_fixes: int = 3,
+    noise_metres: float = 10,
 ) -> DataFrame:
     """The points of each route pattern in order, about ``spacing_metres`` apart where observed.
 
-    A point is a stop, with its ``stop_id``, or the median of as many ``fixes``. A leg that nobody
-    was seen on is a straight line. ``metres`` is the distance along the path so far.
+    A point is a stop, with its ``stop_id``, or the median of as many ``fixes``. A leg stays straight
+    unless its fixes leave that line by more than a position error of ``noise_metres`` explains.
+    ``metres`` is the distance along the path so far.
     """
     along_trip = Window.partitionBy("trip_id").orderBy("number")
     approaches = planned_calls(stop_times).select(
@@ -49,7 +53,7 @@ def infer_route_shapes(
     ).selectExpr(*_LEG, "lat", "lon", "current_status = 'STOPPED_AT' AS is_standing")
     fixes = materialize(fixes, "fixes-on-legs")
     places = materialize(_stop_places(stops, fixes.where("is_standing")), "stop-places")
-    traces = _leg_traces(fixes.where("NOT is_standing"), places, spacing_metres, min_fixes)
+    traces = _leg_traces(fixes.where("NOT is_standing"), places, spacing_metres, noise_metres)
 
     pattern = ["route_id", "pattern_rank"]
     calls = (
@@ -79,47 +83,64 @@ def _stop_places(stops: DataFrame, standing: DataFrame) -> DataFrame:
     """Where each stop is by the timetable or, failing that, by where vehicles stand at it."""
     listed = platforms(stops)
     unlisted = look_up(standing, listed.select("stop_id"), ["stop_id"], "left_anti")
-    medians = [_median(F.col(axis)).alias(axis) for axis in ("lat", "lon")]
+    medians = [_median(axis).alias(axis) for axis in ("lat", "lon")]
     return listed.unionByName(unlisted.groupBy("stop_id").agg(*medians))
 
 
-def _leg_traces(moving: DataFrame, places: DataFrame, spacing: float, min_fixes: int) -> DataFrame:
-    """The median ``lat`` and ``lon`` in each ``bin`` along each leg."""
-    origins = places.selectExpr("stop_id AS from_stop_id", "lat AS from_lat", "lon AS from_lon")
-    targets = places.selectExpr("stop_id", "lat AS to_lat", "lon AS to_lon")
-
-    def east(lon: str) -> Column:
-        degrees = _wrapped(F.col(lon) - F.col("from_lon"))
-        return degrees * F.cos(F.radians("from_lat")) * _METRES_PER_DEGREE
-
-    def north(lat: str) -> Column:
-        return (F.col(lat) - F.col("from_lat")) * _METRES_PER_DEGREE
-
-    local = (
-        moving.join(origins, "from_stop_id")
-        .join(targets, "stop_id")
-        .withColumns(
-            {"x": east("lon"), "y": north("lat"), "to_x": east("to_lon"), "to_y": north("to_lat")}
-        )
-        .withColumn("length", F.hypot("to_x", "to_y"))
-        .withColumn("share", F.expr("try_divide(x * to_x + y * to_y, length * length)"))
+def _leg_traces(moving: DataFrame, places: DataFrame, spacing: float, noise: float) -> DataFrame:
+    """A point, as ``lat`` and ``lon``, for each ``bin`` along each leg that has enough fixes."""
+    legs = materialize(_legs(moving, places, spacing), "legs")
+    x, y = _east_of_start("lon"), _north_of_start("lat")
+    to_x, to_y, square = F.col("to_x"), F.col("to_y"), F.pow("length", 2)
+    # Both are in lengths of the leg. No road strays further from its line than that line is long.
+    relative = {"along": (x * to_x + y * to_y) / square, "aside": (y * to_x - x * to_y) / square}
+    bins = (
+        moving.join(legs, _LEG)
+        .withColumns(relative)
+        .where("along > 0 AND along < 1 AND abs(aside) < 1")
+        .groupBy(*_LEG, F.expr("floor(along * bins) AS bin"))
+        .agg(*(_median(name).alias(name) for name in relative), F.count("*").alias("fixes"))
+        .where(F.col("fixes") >= _FIXES_PER_POINT)
+    )
+    is_real = F.expr("abs(aside) * length * sqrt(fixes)") > 3 * noise
+    along, aside = F.col("along"), F.when(is_real, F.col("aside")).otherwise(0)
+    north = (along * to_y + aside * to_x) / _METRES_PER_DEGREE
+    east = (along * to_x - aside * to_y) / _METRES_PER_DEGREE / F.cos(F.radians("from_lat"))
+    return bins.join(legs, _LEG).select(
+        *_LEG,
+        "bin",
+        (F.col("from_lat") + north).alias("lat"),
+        _wrapped(F.col("from_lon") + east).alias("lon"),
+        "fixes",
     )
-    # No road strays further from the straight line between two stops than that line is long.
-    on_leg = local.where("share > 0 AND share < 1 AND abs(x * to_y - y * to_x) < length * length")
-    bins = F.least(F.ceil(F.col("length") / spacing), F.lit(_MAX_POINTS_PER_LEG))
-    lon_offset = _median(_wrapped(F.col("lon") - F.col("from_lon")))
+
+
+def _legs(moving: DataFrame, places: DataFrame, spacing: float) -> DataFrame:
+    """Each observed leg's start, its end in metres from there, and how many ``bins`` it can fill."""
+    origins = places.selectExpr("stop_id AS from_stop_id", "lat AS from_lat", "lon AS from_lon")
+    fillable = F.ceil(F.col("count") / (3 * _FIXES_PER_POINT))
+    bins = F.least(F.ceil(F.col("length") / spacing), fillable, F.lit(_MAX_POINTS_PER_LEG))
     return (
-        on_leg.groupBy(*_LEG, F.floor(F.col("share") * bins).alias("bin"))
-        .agg(
-            _median(F.col("lat")).alias("lat"),
-            _wrapped(F.min("from_lon") + lon_offset).alias("lon"),
-            F.count("*").alias("fixes"),
-        )
-        .where(F.col("fixes") >= min_fixes)
+        moving.groupBy(*_LEG)
+        .count()
+        .join(origins, "from_stop_id")
+        .join(places, "stop_id")
+        .withColumns({"to_x": _east_of_start("lon"), "to_y": _north_of_start("lat")})
+        .withColumn("length", F.nullifzero(F.hypot("to_x", "to_y")))
+        .select(*_LEG, "from_lat", "from_lon", "to_x", "to_y", "length", bins.alias("bins"))
     )
 
 
-def _median(values: Column) -> Column:
+def _east_of_start(lon: str) -> Column:
+    degrees = _wrapped(F.col(lon) - F.col("from_lon"))
+    return degrees * F.cos(F.radians("from_lat")) * _METRES_PER_DEGREE
+
+
+def _north_of_start(lat: str) -> Column:
+    return (F.col(lat) - F.col("from_lat")) * _METRES_PER_DEGREE
+
+
+def _median(values: str) -> Column:
     return F.percentile_approx(values, 0.5, 1000)
 
 

@@ -73,7 +73,7 @@ class RealtimeStore:
         """Rewrite the rows that have a key, and only add to the history of those without."""
         table = self.tables["alerts"]
         staged = table.stage(incoming, "appended")
-        replaced = [part for part in table.parts() if not part.day]
+        replaced = [part for part in table.parts() if not part.day or self.null_keys == "equal"]
         rivals = table.scan(replaced + [part for part in staged if not part.day])
         merged = table.stage(merge_alerts(rivals, self.null_keys))
         table.commit([part for part in staged if part.day] + merged, replaced, marks)

@@ -26,6 +26,7 @@ from stopwise.schemas import schema_of
 from stopwise.storage.files import Folder
 
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
+_COMMIT_ATTEMPTS = 5
 
 
 class Part(NamedTuple):
@@ -145,20 +146,27 @@ class Table:
 
     def commit(
         self,
-        add: Iterable[Part] = (),
+        add: Sequence[Part] = (),
         drop: Iterable[Part] = (),
         marks: Mapping[str, int] | None = None,
     ) -> None:
-        """Add and drop parts and record ``marks``, all in one step."""
-        current, drop = self.version(), set(drop)
-        state = {
-            "parts": [*(part for part in current.parts if part not in drop), *add],
-            "marks": {**current.marks, **(marks or {})},
-            "columns": self.schema.simpleString(),
-        }
-        name = _version_file(current.number + 1)
-        if not (drop <= set(current.parts) and self.folder.publish_text(name, json.dumps(state))):
-            raise ConcurrentWriteError(self.folder.uri)
+        """Add and drop parts and record ``marks``, all in one step.
+
+        Losing the race for a version number only matters if the winner dropped the same parts.
+        """
+        drop = set(drop)
+        for _ in range(_COMMIT_ATTEMPTS):
+            current = self.version()
+            if not drop <= set(current.parts):
+                break
+            state = {
+                "parts": [*(part for part in current.parts if part not in drop), *add],
+                "marks": {**current.marks, **(marks or {})},
+                "columns": self.schema.simpleString(),
+            }
+            if self.folder.publish_text(_version_file(current.number + 1), json.dumps(state)):
+                return
+        raise ConcurrentWriteError(self.folder.uri)
 
     def create(self, adopt: str | None = None) -> None:
         """Create the table unless it exists: empty, or holding the Parquet files at ``adopt``.

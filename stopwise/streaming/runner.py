@@ -1,9 +1,11 @@
 """Start, wait for and stop streaming queries that apply each micro-batch to tables."""
 
+import signal
 from collections.abc import Callable, Iterable
+from threading import Thread
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 # Publishers renew their feeds about every 15 seconds, so a shorter interval finds nothing new.
@@ -39,8 +41,7 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
     try:
         for query in queries:
             try:
-                while not query.awaitTermination(1):
-                    pass
+                query.awaitTermination()
             except StreamingQueryException as failure:
                 failures.append(failure)
     finally:
@@ -49,3 +50,15 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
                 query.stop()
     if failures:
         raise failures[0]
+
+
+def stop_streams_on_signal(spark: SparkSession) -> None:
+    """Make Ctrl-C or a request to terminate stop the session's queries instead of the process."""
+
+    def stop_all() -> None:
+        for query in spark.streams.active:
+            query.stop()
+
+    # A handler interrupts a call into the JVM, so it can't make another on the same thread.
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: Thread(target=stop_all).start())

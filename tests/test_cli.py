@@ -1,4 +1,6 @@
 import signal
+import threading
+import time
 
 import pytest
 
@@ -11,9 +13,18 @@ from tests.compare import assert_same_rows
 from tests.made_up import read_table
 
 
-@pytest.fixture(autouse=True)
-def keep_signal_handlers(monkeypatch):
-    monkeypatch.setattr(signal, "signal", lambda *_: None)
+def test_a_signal_ends_a_following_ingestion(spark, tmp_path, monkeypatch):
+    handlers = {}
+    monkeypatch.setattr(signal, "signal", handlers.__setitem__)
+
+    def terminate_once_running():
+        while len(spark.streams.active) < 3:
+            time.sleep(0.1)
+        handlers[signal.SIGTERM]()
+
+    threading.Thread(target=terminate_once_running, daemon=True).start()
+    cli.main(["ingest", "--landing", f"{tmp_path}/in", "--store", f"{tmp_path}/store", "--follow"])
+    assert Tables(spark, f"{tmp_path}/store")["alerts"].isEmpty()
 
 
 def test_landed_files_become_a_store_that_jobs_can_read(spark, sample_dir, tmp_path, capsys):

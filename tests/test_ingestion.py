@@ -138,6 +138,14 @@ def test_writing_the_same_payloads_again_changes_nothing(spark, awkward_dir, tmp
     assert_same_rows(job(spark, awkward_dir, str(tmp_path)).drop("action"), first)
 
 
+def test_a_store_can_switch_to_one_row_per_alert_without_a_route(spark, tmp_path):
+    path, landing = str(tmp_path / "store"), tmp_path / "landing"
+    for number, null_keys, stored in [(1, "distinct", 1), (2, "distinct", 2), (3, "equal", 1)]:
+        store = RealtimeStore(spark, path, null_keys)
+        ingest_once(land(spark, landing, (number, "alerts", PAYLOAD)), store)
+        assert store.read("alerts").count() == stored
+
+
 def test_landed_payloads_are_read_back_as_they_were_captured(spark, awkward_dir, tmp_path):
     snapshots, landing = Tables(spark, awkward_dir)["feed_snapshots"], str(tmp_path / "in box")
     assert land_feed_snapshots(snapshots, landing) == snapshots.count()
