@@ -22,7 +22,10 @@ def alert_sightings(snapshots: DataFrame) -> DataFrame:
     """The wording of every entity that holds an alert, in a table or stream of payloads."""
     fields = ["entity.id", *(f"entity.alert.{name}" for name in _WORDING)]
     entities = decode_feed(snapshots, "alerts", fields).select(
-        "publisher", "fetched_at", "snapshot_id", F.posexplode("entity").alias("entity_pos", "entity")
+        "publisher",
+        "fetched_at",
+        "snapshot_id",
+        F.posexplode("entity").alias("entity_pos", "entity"),
     )
     return entities.where("entity.alert IS NOT NULL").select(
         "publisher",
@@ -58,7 +61,9 @@ def alert_episodes(snapshots: DataFrame) -> DataFrame:
 
     poll = ["publisher", "fetched_at"]
     successions = (
-        with_previous(payloads.select(*poll).distinct(), Series.by_time(["publisher"], "fetched_at"))
+        payloads.select(*poll)
+        .distinct()
+        .transform(with_previous, Series.by_time(["publisher"], "fetched_at"))
         .where("previous IS NOT NULL")
         .selectExpr("publisher", "fetched_at AS next_poll", "previous.fetched_at")
     )
@@ -113,7 +118,8 @@ def alert_affected_stops(
             F.bool_or(F.col("effect") == "NO_SERVICE").alias("no_service"),
         )
     )
-    alerted_trips = look_up(trips.select("route_id", "trip_id"), alerted_routes, ["route_id"], "inner")
+    routed = trips.select("route_id", "trip_id")
+    alerted_trips = look_up(routed, alerted_routes, ["route_id"], "inner")
     affected = (
         stop_times.where("stop_id IS NOT NULL")
         .join(alerted_trips.distinct(), "trip_id")

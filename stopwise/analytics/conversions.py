@@ -75,7 +75,7 @@ def vehicle_identities(snapshots: DataFrame) -> DataFrame:
 def occupancy_coverage(snapshots: DataFrame) -> DataFrame:
     """Vehicle entities by route and stored occupancy, where null means none that could be used."""
     return (
-        _entities(snapshots, "vehicle_positions", "vehicle.trip.route_id", "vehicle.occupancy_status")
+        _entities(snapshots, "vehicle_positions", "vehicle.trip", "vehicle.occupancy_status")
         .groupBy(
             "publisher",
             feed.field_or_default("vehicle.trip.route_id", "").alias("route_id"),
@@ -90,7 +90,8 @@ def translation_choices(snapshots: DataFrame) -> DataFrame:
     offered = F.zeroifnull(F.array_size("alert.header_text.translation")).cast("long")
     return (
         _entities(snapshots, "alerts", "alert.header_text")
-        .groupBy("publisher", "entity_id", feed.first_translation("alert.header_text").alias("text"))
+        .withColumn("header_text", feed.first_translation("alert.header_text"))
+        .groupBy("publisher", "entity_id", "header_text")
         .agg(F.count("*").alias("entities"), F.max(offered).alias("translations"))
     )
 

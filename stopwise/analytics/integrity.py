@@ -68,7 +68,10 @@ def _rules() -> dict[str, dict[str, Column]]:
 
 
 def offending_rows(timetable: Timetable) -> DataFrame:
-    """Each timetable row that breaks a rule: ``table_name``, its ``rules`` and the ``row`` as JSON."""
+    """Each timetable ``row`` that breaks any ``rules``, as JSON, with its ``table_name``.
+
+    A null id is never found in another table. A null clock or parent station is allowed.
+    """
 
     def check(name: str, rules: dict[str, Column]) -> DataFrame:
         rows = timetable[name].withColumn("_row", F.struct("*"))
@@ -111,7 +114,7 @@ def unmatched_realtime_ids(realtime: Mapping[str, DataFrame], timetable: Timetab
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
         )
-        ids = seen.unpivot(["row_count", "first_seen", "last_seen"], columns, "id_column", "id_value")
+        ids = seen.unpivot(seen.drop(*columns).columns, columns, "id_column", "id_value")
         return ids.withColumn("table_name", F.lit(name))
 
     named = reduce(DataFrame.union, [mentions(name, rows) for name, rows in realtime.items()])
@@ -147,14 +150,16 @@ def schedule_changes(archives: DataFrame) -> DataFrame:
         .selectExpr("stack(2, oldest, false, newest, true) AS (archive_id, is_newest)")
     )
     compared = archives.join(materialize(ends, "compared-archives"), "archive_id")
-    records = read_schedule_table(compared.drop("fetched_at"), "stop_times.txt", ["trip_id", *_CALL])
+    records = read_schedule_table(compared, "stop_times.txt", ["trip_id", *_CALL])
     calls = (
         records.where("trip_id IS NOT NULL")
         .groupBy("publisher", "trip_id", *_CALL)
         .agg(F.bool_or(~F.col("is_newest")).alias("was"), F.bool_or("is_newest").alias("is_now"))
     )
     change = (
-        F.when(~F.bool_or("was"), "added").when(~F.bool_or("is_now"), "removed").otherwise("changed")
+        F.when(~F.bool_or("was"), "added")
+        .when(~F.bool_or("is_now"), "removed")
+        .otherwise("changed")
     )
     return (
         calls.groupBy("publisher", "trip_id")

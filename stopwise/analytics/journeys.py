@@ -19,7 +19,7 @@ def search(calls: DataFrame, starts: DataFrame) -> DataFrame:
     """
     # Kept partitioned by trip, the calls needn't be shuffled again in every pass.
     calls = _with_sections(calls).persist()
-    best = starts.selectExpr("traveller", "stop_id", "bigint(time) time", "0L rides", "true improved")
+    best = starts.withColumns({"rides": F.lit(0).cast("long"), "improved": F.lit(True)})
     try:
         while True:
             further = _one_more_ride(calls, best)
@@ -54,7 +54,7 @@ def _one_more_ride(calls: DataFrame, best: DataFrame) -> DataFrame:
     arrivals = (
         aboard.join(calls.hint("merge"), "trip_id")
         .where("boarded < number AND departed <= arrival")
-        .selectExpr("traveller", "stop_id", "arrival AS time", "rides + 1 AS rides", "NULL AS known")
+        .selectExpr("traveller", "stop_id", "arrival time", "rides + 1 rides", "NULL known")
     )
     improved = "min(time) IS DISTINCT FROM min(known)"
     return (
@@ -69,7 +69,10 @@ def _one_more_ride(calls: DataFrame, best: DataFrame) -> DataFrame:
 
 
 def fewest_rides(stop_times: DataFrame, origin: str) -> DataFrame:
-    """The fewest rides from ``origin`` to each served stop, at any time; null if there is no way."""
+    """The fewest rides from ``origin`` to each served stop, ignoring clocks and service days.
+
+    Stops that can't be reached are listed with null.
+    """
     timeless = planned_calls(stop_times).withColumns({"arrival": F.lit(0), "departure": F.lit(0)})
     calls = materialize(timeless, "calls")
     reached = search(calls, _single_start(calls, origin, 0))
@@ -103,9 +106,9 @@ def stop_accessibility(
     then share one onward search. The threshold changes the cost, never the result.
     """
     planned = materialize(planned_calls(stop_times), "calls")
+    deadline = start_seconds + budget_seconds
     in_time = {
-        clock: F.when(F.col(clock).between(start_seconds, start_seconds + budget_seconds), F.col(clock))
-        - start_seconds
+        clock: F.when(F.col(clock).between(start_seconds, deadline), F.col(clock)) - start_seconds
         for clock in ("arrival", "departure")
     }
     calls = _calls_running(planned, trips, services).withColumns(in_time)

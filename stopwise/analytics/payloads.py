@@ -64,7 +64,7 @@ def inspect_feeds(snapshots: DataFrame) -> DataFrame:
         F.col("feed") == "vehicle_positions", F.col("entity.vehicle.timestamp")
     )
     times = F.transform(sent_times, lambda time: field_or_default(time, 0))
-    alert_rows = F.flatten(F.transform("entity.alert.informed_entity", lambda s: affected_routes(s)))
+    alert_rows = F.flatten(F.transform("entity.alert.informed_entity", affected_routes))
     totals = (
         decoded.withColumn("times", times)
         .groupBy("publisher", "feed")

@@ -191,7 +191,11 @@ def worst_stops_by_route(trip_updates: DataFrame, stops: DataFrame, count: int =
 
 
 def knock_on_delays(trip_updates: DataFrame, trips: DataFrame, threshold: int = 120) -> DataFrame:
-    """Runs that started late after their vehicle's previous run ended late, and where that began."""
+    """Runs that started late after their vehicle's previous run ended late.
+
+    A block is one vehicle's runs in a day, and late means by more than ``threshold`` seconds.
+    ``origin_trip_id`` is the run that such a chain began with, ``depth`` runs earlier.
+    """
     runs = (
         observed_calls(trip_updates)
         .groupBy(*RUN_KEY)

@@ -49,7 +49,8 @@ def date_range(spark: SparkSession, first_day: date | str, last_day: date | str)
     """Each ``service_date`` from ``first_day`` to ``last_day``."""
     first_day, last_day = as_utc(first_day).date(), as_utc(last_day).date()
     offsets = spark.range(0, (last_day - first_day).days + 1, numPartitions=1)
-    return offsets.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("service_date"))
+    day = F.date_add(F.lit(first_day), F.col("id").cast("int"))
+    return offsets.select(day.alias("service_date"))
 
 
 def active_services(calendars: DataFrame, exceptions: DataFrame, dates: DataFrame) -> DataFrame:

@@ -163,7 +163,7 @@ def positions_with_delay(
         trip_updates.where("trip_id != '' AND arrival_time > 0"),
         ["trip_id", "fetched_at"],
         ["stop_sequence", F.desc("arrival_delay"), "stop_id"],
-    ).select("trip_id", "fetched_at", F.struct("fetched_at", "stop_id", "arrival_delay").alias("news"))
+    ).selectExpr("trip_id", "fetched_at", "struct(fetched_at, stop_id, arrival_delay) AS news")
     reports = vehicle_reports(positions).select(*REPORT_KEY, "trip_id", "fetched_at")
     timeline = reports.unionByName(next_stops, allowMissingColumns=True).withColumns(
         {

@@ -44,8 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Ctrl-C or a termination signal stops a following one cleanly."""
     options = _parser().parse_args(arguments)
     if options.command is None:
-        for name, job in sorted(all_jobs().items()):
-            print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
+        print(_describe(options.job) if options.job else _overview())
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("stopwise").setLevel(logging.INFO)
@@ -61,6 +60,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.rows, truncate=60)
 
 
+def _overview() -> str:
+    jobs = sorted(all_jobs().items())
+    return "\n".join(f"{name:32} {inspect.getdoc(job).splitlines()[0]}" for name, job in jobs)
+
+
+def _describe(name: str) -> str:
+    job = all_jobs()[name]
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    defaults = " ".join(f"{each.name}={each.default!r}" for each in parameters)
+    return f"{inspect.getdoc(job)}\n\nParameters: {defaults or 'none'}"
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Store the realtime payloads that are waiting in a landing folder."""
     payloads = Payloads.from_landing(spark, options.landing)
@@ -128,7 +139,9 @@ def job_parameters(job: Job, assignments: Sequence[str]) -> dict[str, object]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("stopwise", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands.add_parser("jobs", help="List the ready-made jobs.").set_defaults(command=None)
+    jobs = commands.add_parser("jobs", help="List the ready-made jobs, or describe one.")
+    jobs.set_defaults(command=None)
+    jobs.add_argument("job", nargs="?", choices=sorted(all_jobs()), metavar="JOB")
 
     def add(command, *folders: str, follows: bool = False) -> argparse.ArgumentParser:
         name, text = command.__name__.lstrip("_"), command.__doc__

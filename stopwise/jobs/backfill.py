@@ -11,7 +11,7 @@ def store_payloads(snapshots: DataFrame, feed: str, store: RealtimeStore) -> Non
     """Flatten the payloads of ``feed`` and append or merge them, all or nothing.
 
     The batch is known by the captures in it, so applying it again adds nothing. A different
-    batch is stored whole, even if it overlaps. A table that keeps growing needs streaming ingestion.
+    batch is stored whole even if it overlaps, so use streaming ingestion for a growing table.
     """
     captures = snapshots.where(F.col("feed") == feed)
     fingerprint = F.bit_xor(F.xxhash64("snapshot_id", "publisher", "fetched_at"))

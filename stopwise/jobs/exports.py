@@ -18,8 +18,11 @@ _COUNT_NAMES = {
 
 
 def export_vehicle_log(positions: DataFrame, path: str) -> DataFrame:
-    """Write the log with ``fetched_at`` as ISO-8601 text and the vehicle's time as ``reported_at``."""
-    readable = {"fetched_at": iso_text("fetched_at"), "reported_at": epoch_to_timestamp("timestamp")}
+    """Write the log with ``fetched_at`` as ISO-8601 text, and ``timestamp`` as ``reported_at``."""
+    readable = {
+        "fetched_at": iso_text("fetched_at"),
+        "reported_at": epoch_to_timestamp("timestamp"),
+    }
     return save(positions.withColumns(readable), path)
 
 
@@ -33,7 +36,7 @@ def export_agency_timetables(timetable: Timetable, path: str) -> DataFrame:
         # Ranges give a small agency a single file, and spread a large one over many tasks.
         ranged = split[name].repartitionByRange(tasks, "agency", F.xxhash64(*ID_COLUMNS[name]))
         ranged.write.partitionBy("agency").parquet(f"{path}/{name}")
-        return split[name].select(F.col("agency").alias("agency_id"), F.lit(name).alias("table_name"))
+        return split[name].selectExpr("agency AS agency_id").withColumn("table_name", F.lit(name))
 
     rows = reduce(DataFrame.union, concurrently(spark, write, split).values())
     return rows.groupBy("agency_id").agg(

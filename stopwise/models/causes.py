@@ -43,7 +43,7 @@ def learn_cause_rules(alerts: DataFrame) -> DataFrame:
 
 
 def apply_cause_rules(alerts: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each alert's ``entity_id`` and ``cause`` with the ``predicted_cause`` of its strongest rule."""
+    """Each alert's id and stored cause, with the ``predicted_cause`` of its strongest rule."""
     terms = alerts.select("entity_id", "cause", F.explode(_terms()).alias("term"))
     strongest = first_per_key(
         look_up(terms, rules, ["term"]), ["entity_id"], [F.desc("strength"), "predicted_cause"]
@@ -52,7 +52,7 @@ def apply_cause_rules(alerts: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def classify_alert_cause(alerts: DataFrame, cutoff: datetime | str) -> Scored:
-    """Learn from alerts with a known cause last seen before ``cutoff``, and label all the others."""
+    """Learn from alerts with a known cause last seen before ``cutoff``, and label the others."""
     latest = greatest_per_key(alerts.select(*ALERTS.names), ["entity_id"], ["fetched_at"])
     is_known = F.col("cause") != CAUSE.default
     is_training = is_known & (F.col("fetched_at") < as_utc(cutoff))

@@ -44,5 +44,6 @@ def fit_group_effects(
         trust = F.count("*") / (F.count("*") + prior_examples)
         effect = centre(target - F.col("fitted")) * trust
         table = model.predict(examples, "fitted").groupBy(*keys).agg(effect.alias("effect"))
-        model = GroupEffects(model.intercept, [*model.effects, (keys, materialize(table, "effects"))])
+        learned = (keys, materialize(table, "effects"))
+        model = GroupEffects(model.intercept, [*model.effects, learned])
     return model

@@ -24,7 +24,7 @@ class Scored(NamedTuple):
         return self.predictions.agg(*named).first().asDict()
 
     def publish(self, path: str) -> DataFrame:
-        """Write ``<path>/predictions`` and ``<path>/scores.json``, and read the predictions back."""
+        """Write ``predictions`` and ``scores.json`` to ``path``, and read the predictions back."""
         predictions, scores = save_and_measure(
             self.predictions, f"{path}/predictions", **self.measures
         )

@@ -37,7 +37,7 @@ def infer_route_shapes(
 ) -> DataFrame:
     """The points of each route pattern in order, about ``spacing_metres`` apart where observed.
 
-    A point is a stop, with its ``stop_id``, or the median of as many ``fixes``. A leg stays straight
+    A point is a stop, with its ``stop_id``, or the median of as many ``fixes``. A leg is straight
     unless its fixes leave that line by more than a position error of ``noise_metres`` explains.
     ``metres`` is the distance along the path so far.
     """
@@ -116,7 +116,7 @@ def _leg_traces(moving: DataFrame, places: DataFrame, spacing: float, noise: flo
 
 
 def _legs(moving: DataFrame, places: DataFrame, spacing: float) -> DataFrame:
-    """Each observed leg's start, its end in metres from there, and how many ``bins`` it can fill."""
+    """Each observed leg's start, its end in metres from there, and the ``bins`` it can fill."""
     origins = places.selectExpr("stop_id AS from_stop_id", "lat AS from_lat", "lon AS from_lon")
     fillable = F.ceil(F.col("count") / (3 * _FIXES_PER_POINT))
     bins = F.least(F.ceil(F.col("length") / spacing), fillable, F.lit(_MAX_POINTS_PER_LEG))

@@ -120,6 +120,6 @@ FLATTENERS = {
 
 
 def flatten_feed(snapshots: DataFrame, feed: str) -> DataFrame:
-    """Decode and flatten the payloads of one feed, without a shuffle. Malformed ones give no rows."""
+    """Decode and flatten one feed's payloads, without a shuffle. Malformed ones give no rows."""
     fields, rows = FLATTENERS[feed]
     return rows(decode_feed(snapshots, feed, fields))

@@ -49,7 +49,8 @@ def _merged_into(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame
             hashes = pd.util.hash_array(nodes, hash_key=f"{seed:016}").view(np.int64)
             by_hash = np.argsort(hashes)
             least = by_hash[_least_connected(np.argsort(by_hash)[ends].reshape(2, -1), len(nodes))]
-            yield pd.DataFrame({"node": nodes[by_hash], "hash": hashes[least], "leader": nodes[least]})
+            offer = {"node": nodes[by_hash], "hash": hashes[least], "leader": nodes[least]}
+            yield pd.DataFrame(offer)
 
     offered = edges.mapInPandas(offers, "node string, hash long, leader string")
     return offered.groupBy("node").agg(F.expr("min((hash, leader)).leader").alias("leader"))

@@ -51,7 +51,7 @@ def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def preview_rows(rows: DataFrame, sort_by: Sequence[str], count: int) -> DataFrame:
-    """The first ``count`` rows by ``sort_by`` and then all other columns, numbered as ``row_no``."""
+    """The first ``count`` rows by ``sort_by`` and then all other columns, with their ``row_no``."""
     order = [*sort_by, *(name for name in rows.columns if name not in sort_by)]
     first = rows.orderBy(*order).limit(count)
     listed = first.select(F.sort_array(F.collect_list(F.struct(*order))).alias("rows"))

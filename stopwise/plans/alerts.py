@@ -8,12 +8,20 @@ from stopwise.sources.tables import Tables
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each alert appeared in its publisher's feed, and when it was cleared."""
+    """The periods during which each alert was being published.
+
+    Built from the payloads, as the stored table knows only when an alert was last seen.
+    ``cleared_at`` is the first poll without it, and one that comes back begins another period.
+    """
     return alerts.alert_episodes(Tables(spark, data_dir)["feed_snapshots"])
 
 
 def alert_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored alerts and their routes by cause and effect, with subtotals."""
+    """Distinct alerts and routes for every combination of cause and effect.
+
+    An overview of what disrupts the network and how. A null cause or effect marks the total over
+    that column.
+    """
     return alerts.alert_rollup(Tables(spark, data_dir)["alerts"])
 
 
@@ -27,7 +35,11 @@ FROM alerts GROUP BY CUBE (cause, effect) HAVING count(*) > 0
 
 
 def alert_affected_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stops served by routes with a current alert, for signs and notifications."""
+    """Where the alerts of the newest poll should be displayed.
+
+    Gives each stop on an alerted route with its numbers of such routes and notices, and whether any
+    of them suspends service.
+    """
     tables = Tables(spark, data_dir)
     return alerts.alert_affected_stops(
         tables["alerts"], tables["trips"], tables["stop_times"], tables["stops"]
@@ -45,7 +57,11 @@ GROUP BY stop_id, stop_name
 
 
 def alert_delay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A route's delays in the hour before each alert was last seen, and at other times."""
+    """Whether a route really ran worse while each of its alerts was up.
+
+    ``delay_during`` is the mean over the alert's final hour and ``delay_otherwise`` over the
+    route's other calls. Delays of more than an hour are taken for feed errors and left out.
+    """
     tables = Tables(spark, data_dir)
     return alerts.alert_delay_impact(tables["alerts"], tables["trip_updates"])
 

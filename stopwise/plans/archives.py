@@ -14,13 +14,21 @@ from stopwise.storage.schedule import ScheduleStore
 def refresh_schedule(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, agency_id: str = DEFAULT_AGENCY
 ) -> DataFrame:
-    """Store one agency's part of each publisher's newest usable archive, and report its size."""
+    """Store one agency's part of each publisher's newest usable archive, and report its size.
+
+    Timetables change rarely, so this is run apart from ingestion, about daily. If a publisher's
+    newest download is broken or has lost the agency, the one before it is used.
+    """
     store = ScheduleStore(spark, out_dir or scratch_path(spark, "store"))
     return refresh.refresh_schedule(Tables(spark, data_dir)["schedule_archives"], store, agency_id)
 
 
 def list_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of every archive, or a row of nulls for one that doesn't open."""
+    """The entries of every archive, or a row of nulls for one that doesn't open.
+
+    Only the ZIP directories are read, so this is a cheap first look when a refresh rejects a
+    download.
+    """
     return archives.list_archive_members(Tables(spark, data_dir)["schedule_archives"])
 
 
@@ -32,26 +40,35 @@ def extract_schedule_archives(
     The rejected archives are in the table ``<out_dir>/report`` with their problems.
     """
     downloads = Tables(spark, data_dir)["schedule_archives"]
-    files, _ = archives.extract_schedule_archives(downloads, out_dir or scratch_path(spark, "staging"))
+    staging_dir = out_dir or scratch_path(spark, "staging")
+    files, _ = archives.extract_schedule_archives(downloads, staging_dir)
     return files
 
 
 def read_schedule_table(
     spark: SparkSession, data_dir: str, member: str = "routes.txt", extra_columns: bool = False
 ) -> DataFrame:
-    """The records of one CSV member of every archive as text, with non-standard columns if asked."""
+    """The records of one CSV member of every archive as text, with extra columns if asked."""
     downloads = Tables(spark, data_dir)["schedule_archives"].select("archive_id", "content")
     records = timetable_csv.read_schedule_table(downloads, member)
     return records if extra_columns else records.drop("extra_columns")
 
 
 def union_stop_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the stop times of all publishers and editions as one table, and read it back."""
+    """Gather every archive's ``stop_times.txt`` into one Parquet table, and read it back.
+
+    Rows keep their archive and publisher, so timetables can be studied across editions without
+    unpacking again. An archive needs no other member to be included.
+    """
     downloads = Tables(spark, data_dir)["schedule_archives"].drop("fetched_at")
     records = timetable_csv.read_schedule_table(downloads, "stop_times.txt")
     return save(records, out_dir or scratch_path(spark, "stop-times")).drop("extra_columns")
 
 
 def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips added, removed or retimed between each publisher's oldest and newest archive."""
+    """How each publisher's trips differ between its first readable archive and its last.
+
+    Shows what a timetable change really touched. A trip is added, removed or changed, and a call
+    with a new time counts as one removed and one added.
+    """
     return integrity.schedule_changes(Tables(spark, data_dir)["schedule_archives"])

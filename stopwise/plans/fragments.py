@@ -11,7 +11,8 @@ def clock(text: str) -> str:
 
 def number(text: str, digits: str = "{1,9}") -> str:
     """Text of so many digits as a number."""
-    return f"CASE WHEN regexp_full_match({text}, '[0-9]{digits}') THEN TRY_CAST({text} AS BIGINT) END"
+    pattern = f"'[0-9]{digits}'"
+    return f"CASE WHEN regexp_full_match({text}, {pattern}) THEN TRY_CAST({text} AS BIGINT) END"
 
 
 def decimal(text: str) -> str:

@@ -38,7 +38,12 @@ def create_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def ingest_once(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Store every payload that is still waiting, and count payloads and rows for each table."""
+    """Store every payload that is still waiting, and count payloads and rows for each table.
+
+    This is the job to schedule when minutes of latency are fine. Malformed payloads go to the
+    store's quarantine unless ``strict`` is set. Run again on the same ``out_dir``, it takes only
+    files added since.
+    """
     tables = Tables(spark, data_dir)
     store = tables.realtime_store(out_dir)
     return ingest.ingest_once(ingest.Payloads.from_table(tables), store, strict)
@@ -58,7 +63,7 @@ def ingest_stream(
     store = tables.realtime_store(out_dir)
     ingest.ingest_stream(ingest.Payloads.from_table(tables), store, interval_seconds)
     stored = [
-        store.read(name).select(F.lit(name).alias("table_name"), "route_id", "entity_id", "fetched_at")
+        store.read(name).selectExpr(f"'{name}' table_name", "route_id", "entity_id", "fetched_at")
         for name in FEEDS
     ]
     return (
@@ -72,27 +77,45 @@ def ingest_stream(
     )
 
 
-def append_trip_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append a row for every predicted stop in the payloads, and read the whole log back."""
+def append_trip_updates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Append a row for every predicted stop in the payloads, and read the whole log back.
+
+    For backfilling the log from a fixed batch of captures. Each row is stamped with its payload's
+    capture time, and a payload captured twice is stored twice.
+    """
     return _write_feed(Tables(spark, data_dir), "trip_updates", out_dir)
 
 
 def append_vehicle_positions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Append a row for every entity in the vehicle payloads, and read the whole log back."""
+    """Append a row for every entity in the vehicle payloads, and read the whole log back.
+
+    For backfilling the log from a fixed batch of captures. A report is stored for every poll that
+    served it, which is what later shows a vehicle to have gone quiet.
+    """
     return _write_feed(Tables(spark, data_dir), "vehicle_positions", out_dir)
 
 
 def upsert_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the alert payloads in by alert and route, and read the whole table back."""
+    """Merge the alert payloads in by alert and route, and read the whole table back.
+
+    The row captured last wins whole, even if it has lost a text, and alerts that have ended stay. A
+    row without a route has no key to match on, so each poll adds another.
+    """
     return _write_feed(Tables(spark, data_dir), "alerts", out_dir)
 
 
 def upsert_alerts_one_per_key(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge alerts so that one without a route is stored once too, and say what became of each."""
+    """Merge alerts with a missing route counting as a key, and say what became of each key.
+
+    Network-wide notices then don't pile up with every poll. ``action`` is inserted for a new key,
+    updated where a payload displaced the stored row, and kept otherwise.
+    """
     tables = Tables(spark, data_dir)
     store = tables.realtime_store(out_dir, null_keys="equal")
     before = store.tables["alerts"].read()
@@ -111,7 +134,11 @@ def flatten_vehicle_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history that merging overwrites: one row per payload, alert and affected route."""
+    """Every alert of every payload, once for each route that it names.
+
+    The stored table has only an alert's last wording. This shows what passengers were told at any
+    earlier poll.
+    """
     return flatten_feed(Tables(spark, data_dir)["feed_snapshots"], "alerts")
 
 
@@ -131,7 +158,9 @@ def quarantine_bad_payloads(
     return written["quarantine"].drop("content")
 
 
-def scan_feed_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def scan_feed_snapshots(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Replay the captured payloads into a landing folder, and take stock of the files there."""
     out_dir = out_dir or scratch_path(spark, "landing")
     landing.land_feed_snapshots(Tables(spark, data_dir)["feed_snapshots"], out_dir)

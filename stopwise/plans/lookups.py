@@ -141,7 +141,10 @@ ROUTE_TRIPS_SQL = f"SELECT * FROM trips WHERE route_id = '{ROUTE}'"
 
 
 def trip_stop_times(spark: SparkSession, data_dir: str, trip_id: str = TRIP) -> DataFrame:
-    """The scheduled calls of one trip, numbered in travel order."""
+    """One trip's stop times, with ``call_order`` numbering them along the way.
+
+    Sequences are stored as text, in which 10 sorts before 9, so they are compared as numbers here.
+    """
     calls = Tables(spark, data_dir)["stop_times"].where(F.col("trip_id") == trip_id)
     return lookups.calls_in_travel_order(calls)
 

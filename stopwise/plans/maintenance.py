@@ -16,7 +16,11 @@ _SEQUENCE = {"trip_updates": "stop_sequence", "vehicle_positions": "current_stop
 
 
 def compact_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rewrite both logs into a few sorted files per day, and give control totals for each day."""
+    """Rewrite both logs into a few sorted files per day, and give control totals for each day.
+
+    Polling leaves thousands of small files a day. A store is compacted in place, and plain Parquet
+    logs are rewritten into a store at ``out_dir``.
+    """
     store = Tables(spark, data_dir).realtime_store(out_dir)
 
     def rewrite(name: str) -> DataFrame:
@@ -48,7 +52,11 @@ def _control_totals(log: DataFrame, sequence: str) -> DataFrame:
 
 
 def merge_final_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the log's new days into the table of each stop's last prediction, and read it back."""
+    """Merge the log's new days into the table of each stop's last prediction, and read it back.
+
+    The table is a small fraction of the log. Run daily on the same ``out_dir``, this merges one day
+    at a time, along with any older day that has gained rows.
+    """
     table = final_calls.final_calls_table(spark, out_dir or scratch_path(spark, "final-calls"))
     final_calls.merge_final_calls(Tables(spark, data_dir).log("trip_updates"), table)
     return table.read()
@@ -65,7 +73,11 @@ SELECT last_predictions.*, first_fetched_at FROM last_predictions JOIN (
 def approx_distinct_activity(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a sketch per day, and estimate from those the distinct runs and stops seen."""
+    """Store a sketch per day, and estimate from those the distinct runs and stops seen.
+
+    Daily distinct counts can't be added up, but their sketches can. The row without a date covers
+    all days, and comes from the sketches alone.
+    """
     table = activity.activity_table(spark, out_dir or scratch_path(spark, "activity"))
     activity.summarize_days(Tables(spark, data_dir).log("trip_updates"), table)
     return activity.distinct_activity(table.read())

@@ -16,7 +16,10 @@ from stopwise.sources.tables import Tables
 def forecast_arrival_delay(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime | str = CUTOFF
 ) -> DataFrame:
-    """Each run's delay three stops ahead, predicted for the calls from ``cutoff`` on."""
+    """Predicted and actual delays from ``cutoff`` on, given each run's delay three stops back.
+
+    The scores compare the model's mean absolute error with that of assuming the delay won't change.
+    """
     scored = forecasts.forecast_arrival_delay(Tables(spark, data_dir)["trip_updates"], cutoff)
     return scored.publish(out_dir or scratch_path(spark, "delay-forecast"))
 
@@ -24,7 +27,11 @@ def forecast_arrival_delay(
 def forecast_crowding(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime | str = CUTOFF
 ) -> DataFrame:
-    """How full each vehicle is, predicted for the reports from ``cutoff`` on."""
+    """A predicted occupancy from 0, empty, to 5, full, for every report from ``cutoff`` on.
+
+    It also covers vehicles without passenger counters. The scores compare the model's root mean
+    squared error with that of the earlier mean.
+    """
     scored = forecasts.forecast_crowding(Tables(spark, data_dir)["vehicle_positions"], cutoff)
     return scored.publish(out_dir or scratch_path(spark, "crowding-forecast"))
 
@@ -32,24 +39,38 @@ def forecast_crowding(
 def classify_alert_cause(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime | str = CUTOFF
 ) -> DataFrame:
-    """The cause that the wording suggests, for alerts that lack one or date from ``cutoff`` on."""
+    """The cause that the wording suggests, for alerts that lack one or date from ``cutoff`` on.
+
+    Many alerts give their cause only in the text. The accuracy is measured on the later alerts that
+    do state one.
+    """
     scored = causes.classify_alert_cause(Tables(spark, data_dir)["alerts"], cutoff)
     return scored.publish(out_dir or scratch_path(spark, "alert-causes"))
 
 
 def cluster_stop_delays(spark: SparkSession, data_dir: str, kinds: int = 4) -> DataFrame:
-    """Stops grouped into kinds by their typical delays, to target timetable fixes."""
+    """Each stop's 10th, 50th and 90th percentile of delay, and its k-means cluster by those.
+
+    Stops that are always a little late need retiming, unlike those that are now and then very late.
+    """
     return clusters.cluster_stop_delays(Tables(spark, data_dir)["trip_updates"], kinds)
 
 
 def detect_unannounced_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spells of delays or gaps that are abnormal for a route and that no alert covers."""
+    """Spells in which a route's delays or gaps were far above its usual, with no alert up.
+
+    Each is a time when passengers should have been told something. Rows give the spell's figures
+    beside the usual ones.
+    """
     tables = Tables(spark, data_dir)
     return disruptions.detect_unannounced_disruptions(tables["trip_updates"], tables["alerts"])
 
 
 def infer_route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The path of each route pattern, traced from vehicle positions."""
+    """A line on the map for each route pattern, traced from where its vehicles were seen.
+
+    Rows are the points of each line in order, with the metres so far, like a GTFS ``shapes.txt``.
+    """
     tables = Tables(spark, data_dir)
     return shapes.infer_route_shapes(
         tables["vehicle_positions"], tables["trips"], tables["stop_times"], tables["stops"]

@@ -14,7 +14,11 @@ from stopwise.streaming import monitors
 def stream_route_delay_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Each route's predicted delays over sliding quarter hours."""
+    """Count, mean and worst of each route's predicted delays in overlapping 15-minute windows.
+
+    A new window starts every five minutes, for a control-room dashboard. No window is ever closed
+    to late rows.
+    """
     tables, path = Tables(spark, data_dir), out_dir or scratch_path(spark, "delay-windows")
     monitor = monitors.watch_route_delays(tables.stream("trip_updates"), tables["routes"], path)
     return monitor.result().drop("total_delay")
@@ -35,7 +39,11 @@ GROUP BY ALL
 def stream_latest_vehicle_state(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The current position of every vehicle, for a live map."""
+    """One row per vehicle: its newest report that has a usable position.
+
+    Newest goes by the vehicle's own clock, so a marker on a map never jumps back when the feed
+    serves an old report.
+    """
     positions = Tables(spark, data_dir).stream("vehicle_positions")
     return monitors.watch_vehicle_state(positions, out_dir or scratch_path(spark, "fleet")).result()
 
@@ -52,7 +60,10 @@ QUALIFY row_number() OVER (PARTITION BY vehicle_id
 def stream_distinct_vehicle_reports(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Each vehicle report once, though the feed serves it again in later polls."""
+    """The vehicle log without the copies that polling makes of an unchanged report.
+
+    Two rows are copies if they differ only in ``fetched_at``, however far apart that is.
+    """
     positions = Tables(spark, data_dir).stream("vehicle_positions")
     path = out_dir or scratch_path(spark, "reports")
     return monitors.watch_distinct_reports(positions, path).result()
@@ -66,7 +77,10 @@ SELECT DISTINCT * EXCLUDE (fetched_at) FROM vehicle_positions WHERE timestamp >
 def stream_vehicle_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Each vehicle's spells of activity, separated by ten minutes or more of silence."""
+    """The periods in which each vehicle kept reporting, ended by ten minutes without a report.
+
+    They approximate its time in service, with the number of trips that it worked in each.
+    """
     positions = Tables(spark, data_dir).stream("vehicle_positions")
     path = out_dir or scratch_path(spark, "sessions")
     return monitors.watch_vehicle_sessions(positions, path).result()
@@ -90,7 +104,10 @@ FROM labelled GROUP BY ALL
 def stream_trips_with_vehicles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The two realtime streams matched poll by poll, exposing trips that no vehicle reports."""
+    """For every poll of a predicted trip, the vehicles on it in the same poll's positions.
+
+    A row without a vehicle is a trip shown to passengers that nothing is known to be running.
+    """
     tables, path = Tables(spark, data_dir), out_dir or scratch_path(spark, "matches")
     streams = tables.stream("trip_updates"), tables.stream("vehicle_positions")
     return monitors.watch_trips_with_vehicles(*streams, path).result()
@@ -108,7 +125,11 @@ LEFT JOIN (SELECT DISTINCT trip_id, vehicle_id, fetched_at FROM vehicle_position
 def stream_delay_incidents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The incidents opened when a run became badly late, and closed when it recovered."""
+    """The periods from a run being over five minutes late until it is back within four.
+
+    The gap between the two thresholds keeps a run that hovers around five minutes from raising an
+    incident at every poll.
+    """
     updates = Tables(spark, data_dir).stream("trip_updates")
     path = out_dir or scratch_path(spark, "incidents")
     return monitors.watch_delay_incidents(updates, path).result()
@@ -131,8 +152,13 @@ FROM states WHERE is_open GROUP BY ALL
 """
 
 
-def stream_alert_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each alert when it is new or reworded, though every poll repeats it."""
+def stream_alert_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The polls at which an alert first appeared, or its cause, effect or texts changed.
+
+    These are the moments worth a notification.
+    """
     snapshots = Tables(spark, data_dir).stream("feed_snapshots")
     path = out_dir or scratch_path(spark, "alert-changes")
     return monitors.watch_alert_changes(snapshots, path).result()

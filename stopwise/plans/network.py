@@ -11,17 +11,28 @@ from stopwise.sources.tables import Tables
 
 
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The islands of the network, between which no sequence of trips leads."""
+    """Which stops are connected by trips at all, whatever their direction and time.
+
+    A small component is a separate service such as a ferry, or comes of a stop that was given two
+    ids.
+    """
     return network.network_components(Tables(spark, data_dir)["stop_times"])
 
 
 def stop_importance(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
-    """Each stop's importance in the network of scheduled movements."""
+    """PageRank of the stops, with a link for every scheduled movement from one to the next.
+
+    High scores mark where vehicles converge, and so where a disruption reaches furthest.
+    """
     return network.stop_importance(Tables(spark, data_dir)["stop_times"], iterations)
 
 
 def fewest_rides(spark: SparkSession, data_dir: str, origin: str = HUB) -> DataFrame:
-    """The fewest rides that it takes to reach each stop from ``origin``."""
+    """How many vehicles a traveller from ``origin`` must board to get to each stop.
+
+    A measure of how direct the network is. Times and service days are ignored, and null means that
+    there is no way.
+    """
     return journeys.fewest_rides(Tables(spark, data_dir)["stop_times"], origin)
 
 
@@ -32,7 +43,11 @@ def earliest_arrival(
     day: date | str = TRAVEL_DAY,
     start: str = "05:00:00",
 ) -> DataFrame:
-    """The earliest timetabled arrival at every stop for a traveller setting out from ``origin``."""
+    """How soon a traveller who is at ``origin`` at ``start`` on ``day`` can be at each stop.
+
+    The basis of a travel-time map. Changes at a stop take no time, and stops out of reach that day
+    are left out.
+    """
     tables = Tables(spark, data_dir)
     services = services_between(tables, day, day)
     return journeys.earliest_arrival(
@@ -47,7 +62,10 @@ def stop_accessibility(
     start: str = "17:15:00",
     budget_seconds: int = 2700,
 ) -> DataFrame:
-    """Every stop scored by how many others can be reached from it in the time allowed."""
+    """From each stop, how many others lie within ``budget_seconds``, and their mean travel time.
+
+    Compares how well places are served, by default in the evening peak. Waiting counts as travel.
+    """
     tables = Tables(spark, data_dir)
     services = services_between(tables, day, day)
     return journeys.stop_accessibility(

@@ -20,20 +20,36 @@ def first_entity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarize_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, header and entity count of every payload."""
+    """One line on each payload: its bytes, whether it parses, its header and its entity count.
+
+    Unlike the stored tables, this also shows the polls that gave no rows.
+    """
     return payloads.summarize_feeds(Tables(spark, data_dir)["feed_snapshots"])
 
 
 def inspect_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sizes, flattened shape and range of event times of each publisher's feeds."""
+    """Sizes, flattened shape and range of event times of each publisher's feeds.
+
+    A dry run of ingestion for a new publisher. An earliest time in 1970 means that some events were
+    sent without one.
+    """
     return payloads.inspect_feeds(Tables(spark, data_dir)["feed_snapshots"])
 
 
 def feed_health(spark: SparkSession, data_dir: str, outage_seconds: int = 60) -> DataFrame:
-    """Outages, frozen content, bad responses and stale headers of each publisher's feeds."""
+    """How dependable each publisher's feeds were from one poll to the next.
+
+    Counts responses that didn't parse, that were byte for byte the one before, and that came after
+    a pause of over ``outage_seconds``. ``max_header_age`` is the most seconds by which a payload
+    was already old when fetched.
+    """
     return payloads.feed_health(Tables(spark, data_dir)["feed_snapshots"], outage_seconds)
 
 
 def feed_field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each publisher's stored zeros really were absent fields."""
+    """For each numeric column of the logs, how often it was left out, sent as 0 or not 0.
+
+    The logs store the first two alike, so check here before reading a publisher's zero delays as
+    punctuality.
+    """
     return payloads.feed_field_presence(Tables(spark, data_dir)["feed_snapshots"])

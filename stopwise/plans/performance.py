@@ -17,7 +17,11 @@ from stopwise.sources.tables import Tables
 
 
 def route_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On-time performance of each route and service day."""
+    """The share of each route's calls that were on time, for every service day.
+
+    On time means from one minute early to five minutes late, by the feed's last word on each call.
+    Mean and 90th-percentile delay show how bad the rest were.
+    """
     tables = Tables(spark, data_dir)
     return performance.route_punctuality(tables["trip_updates"], tables["routes"])
 
@@ -35,7 +39,11 @@ GROUP BY route_id, start_date, agency_id
 
 
 def schedule_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Observed arrivals against the timetable, as a check on the delay that the feed reports."""
+    """Each call's lateness worked out from the timetable, beside the delay that the feed gave.
+
+    Where ``delay_agrees`` is often false, the publisher is measuring against another timetable than
+    the stored one.
+    """
     tables = Tables(spark, data_dir)
     return performance.schedule_deviation(tables["trip_updates"], tables["stop_times"])
 
@@ -53,7 +61,11 @@ FROM calls c LEFT JOIN clocks k ON c.trip_id = k.trip_id AND stop_sequence = num
 
 
 def trip_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips planned for each monitored route and day, against those that the feed showed."""
+    """How many of the trips due on a route and day ever appeared in the feed.
+
+    ``unseen`` trips were cancelled, untracked or not yet due when the log ended. ``unplanned`` ones
+    ran without being in that day's timetable.
+    """
     tables = Tables(spark, data_dir)
     return performance.trip_delivery(
         tables["trip_updates"],
@@ -91,7 +103,12 @@ LEFT JOIN (SELECT route_id, start_date, count(*) AS n FROM extra GROUP BY ALL) e
 
 
 def observed_headways(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gaps between vehicles, bunching and the expected wait at each stop of each route."""
+    """How evenly a route's vehicles arrived at each stop, day by day.
+
+    On frequent services passengers don't go by the timetable, so regularity matters more than
+    punctuality. Gaps under two minutes count as bunched, and those over an hour as breaks in
+    service.
+    """
     return performance.observed_headways(Tables(spark, data_dir)["trip_updates"])
 
 
@@ -109,7 +126,10 @@ FROM spaced WHERE gap <= 3600 GROUP BY ALL
 
 
 def segment_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running times between consecutive stops and where delay is gained, to guide retiming."""
+    """Median and 90th-percentile time from leaving one stop to reaching the next.
+
+    A segment whose ``mean_delay_gain`` is well above zero has too little time in the timetable.
+    """
     return performance.segment_run_times(Tables(spark, data_dir)["trip_updates"])
 
 
@@ -117,7 +137,8 @@ SEGMENT_RUN_TIMES_SQL = f"""
 WITH {CALLS},
 pairs AS (
     SELECT route_id, lag(stop_id) OVER run AS from_stop_id, stop_id AS to_stop_id, arrival_time,
-        lag(departure_time) OVER run AS departed, arrival_delay - lag(arrival_delay) OVER run AS gain
+        lag(departure_time) OVER run AS departed,
+        arrival_delay - lag(arrival_delay) OVER run AS gain
     FROM calls WINDOW run AS (PARTITION BY trip_id, start_date ORDER BY stop_sequence))
 SELECT route_id, from_stop_id, to_stop_id, count(*) AS passages,
     quantile_cont(arrival_time - departed, 0.5) AS median_seconds,
@@ -129,7 +150,10 @@ GROUP BY ALL
 
 
 def worst_stops_by_route(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """Each route's stops that are most often skipped or served late."""
+    """The ``count`` stops of each route with the most skipped and late calls together.
+
+    A short list of where to look first on a route with poor punctuality.
+    """
     tables = Tables(spark, data_dir)
     return performance.worst_stops_by_route(tables["trip_updates"], tables["stops"], count)
 
@@ -150,7 +174,11 @@ WHERE skipped + late > 0 QUALIFY stop_rank <= 3
 
 
 def knock_on_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Late starts, traced back along a vehicle's trips to the one where the delay began."""
+    """Runs that began over two minutes late after their vehicle's previous run ended so.
+
+    Each names the run that its chain of delays started with. A trip that starts many chains needs
+    more recovery time after it.
+    """
     tables = Tables(spark, data_dir)
     return performance.knock_on_delays(tables["trip_updates"], tables["trips"])
 
@@ -165,7 +193,8 @@ runs AS (
 chained AS (
     SELECT *, row_number() OVER duty AS place,
         coalesce(start_delay > 120 AND lag(end_delay) OVER duty > 120, false) AS inherited
-    FROM runs JOIN (SELECT trip_id, min(block_id) AS block_id FROM trips GROUP BY ALL) USING (trip_id)
+    FROM runs
+    JOIN (SELECT trip_id, min(block_id) AS block_id FROM trips GROUP BY ALL) USING (trip_id)
     WHERE block_id IS NOT NULL
     WINDOW duty AS (PARTITION BY block_id, start_date ORDER BY started, trip_id))
 SELECT trip_id, start_date, block_id, start_delay, end_delay,

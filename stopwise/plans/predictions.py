@@ -8,7 +8,10 @@ from stopwise.sources.tables import Tables
 
 
 def departure_boards(spark: SparkSession, data_dir: str, slots: int = 3) -> DataFrame:
-    """The live board of every stop, with names from the timetable."""
+    """What each stop's display should show now: its next departures and their headsigns.
+
+    Now is the newest stored poll, from which ``seconds_to_go`` counts down.
+    """
     tables = Tables(spark, data_dir)
     return predictions.departure_boards(
         tables.recent("trip_updates"), tables["trips"], tables["stops"], slots
@@ -33,7 +36,11 @@ QUALIFY slot <= 3
 
 
 def prediction_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prediction log shrunk to a history of changes."""
+    """The prediction log with every series of identical polls folded into one row.
+
+    It still tells what was predicted when, in fewer rows, and ``revision`` counts how often the
+    feed changed its mind.
+    """
     return predictions.prediction_revisions(Tables(spark, data_dir)["trip_updates"])
 
 
@@ -59,7 +66,11 @@ FROM numbered GROUP BY ALL
 
 
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far predictions were off, by route and by how far ahead they were made."""
+    """How far predictions were off, by route and by the minutes of notice that they gave.
+
+    The last prediction for a call stands for the truth. A negative ``mean_error`` means that
+    vehicles came later than promised.
+    """
     return predictions.prediction_accuracy(Tables(spark, data_dir)["trip_updates"])
 
 
@@ -80,5 +91,9 @@ FROM errors GROUP BY ALL
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delay percentiles of each route and of the whole network, over the entire log."""
+    """The 50th, 90th and 99th percentile of all delays ever predicted, per route and overall.
+
+    Every poll counts, so this describes what passengers were shown rather than what happened. The
+    overall row has a null route.
+    """
     return predictions.delay_percentiles(Tables(spark, data_dir)["trip_updates"])

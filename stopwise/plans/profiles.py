@@ -19,7 +19,11 @@ def _profile_of(column: str) -> str:
 
 
 def profile_arrival_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of all stored arrival times, to catch bad or missing ones."""
+    """Count, extremes, mean and exact quartiles of ``arrival_time`` over the whole log.
+
+    A healthy log spans just the days it was polled on. Absent times pull the minimum back to 1970,
+    and milliseconds push the maximum off the calendar.
+    """
     return profiling.profile_epochs(Tables(spark, data_dir)["trip_updates"], "arrival_time")
 
 
@@ -27,7 +31,11 @@ PROFILE_ARRIVAL_TIMES_SQL = f"SELECT {_profile_of('arrival_time')} FROM trip_upd
 
 
 def profile_vehicle_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of the vehicles' own times in each polling cycle, as a freshness check."""
+    """Count, extremes, mean and exact quartiles of the vehicles' clocks, poll by poll.
+
+    In a fresh feed the quartiles lie a few seconds before ``fetched_at``. In a frozen one they fall
+    further behind with every poll.
+    """
     positions = Tables(spark, data_dir)["vehicle_positions"]
     return profiling.profile_epochs(positions, "timestamp", by=["fetched_at"])
 
@@ -38,7 +46,11 @@ SELECT fetched_at, {_profile_of("timestamp")} FROM vehicle_positions GROUP BY fe
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and column counts of the seven stored tables, per polling cycle where they have one."""
+    """How many rows and columns each realtime and timetable table has.
+
+    Realtime tables are counted for each ``fetched_at``, which makes a poll that stored too little
+    stand out.
+    """
     tables = Tables(spark, data_dir)
     return profiling.table_shapes({**tables.realtime(), **tables.timetable(all_columns=True)})
 
@@ -77,5 +89,9 @@ FROM trip_updates QUALIFY row_no <= 20
 
 
 def sample_runs(spark: SparkSession, data_dir: str, share: float = 0.1, seed: int = 0) -> DataFrame:
-    """A repeatable share of all runs, each with its whole history, for exploring the log."""
+    """Every logged row of about ``share`` of the runs, for exploring the log at less cost.
+
+    Sampling rows would tear the histories of predictions apart. A hash of trip and date decides
+    instead, so a run stays in the sample as the log grows.
+    """
     return profiling.sample_groups(Tables(spark, data_dir)["trip_updates"], RUN_KEY, share, seed)

@@ -32,15 +32,22 @@ kept_stops AS (
 """
 
 
-def subset_schedule(spark: SparkSession, data_dir: str, agency_id: str = DEFAULT_AGENCY) -> DataFrame:
-    """List every row of one agency's timetable by its table, its ids and a describing value."""
+def subset_schedule(
+    spark: SparkSession, data_dir: str, agency_id: str = DEFAULT_AGENCY
+) -> DataFrame:
+    """List every row of one agency's timetable by its table, its ids and a describing value.
+
+    A region publishes one timetable for all its operators, while a realtime feed covers just one.
+    The four cut tables themselves come from :func:`stopwise.operators.subset.subset_schedule`.
+    """
 
     def listing(name: str, rows: DataFrame) -> DataFrame:
         ids = [
             column if column in rows.columns else F.lit(None).cast("string").alias(column)
             for column in ("route_id", "trip_id", "stop_id", "stop_sequence")
         ]
-        return rows.select(F.lit(name).alias("table_name"), *ids, F.col(_DETAIL[name]).alias("detail"))
+        detail = F.col(_DETAIL[name]).alias("detail")
+        return rows.select(F.lit(name).alias("table_name"), *ids, detail)
 
     cut = _cut(spark, data_dir, agency_id)
     return reduce(DataFrame.union, [listing(name, rows) for name, rows in cut.items()])
@@ -66,7 +73,9 @@ def filter_routes_by_agency(
 FILTER_ROUTES_BY_AGENCY_SQL = f"{_CUT} SELECT * FROM kept_routes"
 
 
-def trips_of_routes(spark: SparkSession, data_dir: str, agency_id: str = DEFAULT_AGENCY) -> DataFrame:
+def trips_of_routes(
+    spark: SparkSession, data_dir: str, agency_id: str = DEFAULT_AGENCY
+) -> DataFrame:
     """The trips on one agency's routes, with all their columns."""
     return _cut(spark, data_dir, agency_id)["trips"]
 
@@ -127,7 +136,11 @@ REPLACE_SCHEDULE_SQL = _CUT + " UNION ALL ".join(
 def split_schedule_by_agency(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write a timetable for every agency in one job, and count the rows of its four tables."""
+    """Write a timetable for every agency in one job, and count the rows of its four tables.
+
+    Each operator can then read ``<out_dir>/<table>/agency=<id>``. A stop that several agencies
+    serve is written for each of them.
+    """
     timetable = Tables(spark, data_dir).timetable(all_columns=True)
     return export_agency_timetables(timetable, out_dir or scratch_path(spark, "agencies"))
 
@@ -146,7 +159,11 @@ FROM r GROUP BY agency_id
 
 
 def validate_schedule(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the timetable rows with broken ids, links, clocks or positions, and count them by rule."""
+    """Write the rows with broken ids, links, clocks or positions, and count them by rule.
+
+    Reports quietly leave such rows out, so run this on a new timetable to learn how much they will
+    miss. Every rule is listed, even if nothing breaks it.
+    """
     offenders = integrity.offending_rows(Tables(spark, data_dir).timetable())
     return integrity.count_violations(save(offenders, out_dir or scratch_path(spark, "offenders")))
 
@@ -182,7 +199,11 @@ UNION ALL SELECT 'stop_times', 'departs_before_arrival', count(*) FROM c WHERE d
 
 
 def unmatched_realtime_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids that the feeds use but the timetable lacks, a sign that it needs refreshing."""
+    """Trip, route and stop ids of the realtime tables that no timetable row has.
+
+    Each comes with its row count and when it was first and last fetched. Many that begin on the
+    same day mean that the stored timetable is out of date.
+    """
     tables = Tables(spark, data_dir)
     return integrity.unmatched_realtime_ids(tables.realtime(), tables.timetable())
 

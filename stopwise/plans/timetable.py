@@ -17,11 +17,15 @@ _WEEK = active(
 def services_between(tables: Tables, first_day: date | str, last_day: date | str) -> DataFrame:
     """The services of a data folder that are active on each day of a range."""
     days = timetable.date_range(tables.spark, first_day, last_day)
-    return timetable.active_services(tables["service_calendars"], tables["service_exceptions"], days)
+    calendars, exceptions = tables["service_calendars"], tables["service_exceptions"]
+    return timetable.active_services(calendars, exceptions, days)
 
 
 def route_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct stopping patterns of each route, and how many trips follow each."""
+    """Each different sequence of stops that a route's trips follow, the commonest ranked first.
+
+    This tells a route's two directions, short workings and express trips apart.
+    """
     tables = Tables(spark, data_dir)
     return timetable.route_patterns(timetable.trip_patterns(tables["trips"], tables["stop_times"]))
 
@@ -44,7 +48,11 @@ def stop_frequency(
     first_day: date | str = FIRST_DAY,
     last_day: date | str = LAST_DAY,
 ) -> DataFrame:
-    """Each stop's departures, span of service and longest wait on every day of a range."""
+    """Each stop's departures, span of service and longest wait on every day of a range.
+
+    The level of service on paper. Calls without boarding don't count, and times are seconds from
+    the service day's midnight.
+    """
     tables = Tables(spark, data_dir)
     services = services_between(tables, first_day, last_day)
     return timetable.stop_frequency(tables["trips"], tables["stop_times"], services)
@@ -58,7 +66,8 @@ leaving AS (
     WHERE stop_id IS NOT NULL AND leaves IS NOT NULL AND pickup_type IS DISTINCT FROM '1')
 SELECT stop_id, service_date, count(*) AS departures, min(leaves) AS first_departure,
     max(leaves) AS last_departure, max(gap) AS longest_gap
-FROM (SELECT *, leaves - lag(leaves) OVER (PARTITION BY stop_id, service_date ORDER BY leaves) AS gap
+FROM (
+    SELECT *, leaves - lag(leaves) OVER (PARTITION BY stop_id, service_date ORDER BY leaves) AS gap
     FROM leaving)
 GROUP BY ALL
 """
@@ -70,7 +79,11 @@ def peak_vehicles(
     first_day: date | str = FIRST_DAY,
     last_day: date | str = LAST_DAY,
 ) -> DataFrame:
-    """Each route's planned service time and most trips under way at once, day by day."""
+    """The fewest vehicles that could run each route's timetable, and the seconds of service.
+
+    ``peak_trips`` is the most trips that overlap on a day, first at the second ``peak_at``.
+    Layovers aren't allowed for.
+    """
     tables = Tables(spark, data_dir)
     services = services_between(tables, first_day, last_day)
     return timetable.peak_vehicles(tables["trips"], tables["stop_times"], services)
@@ -85,18 +98,23 @@ spans AS (
     GROUP BY trip_id HAVING begins < ends),
 running AS (
     SELECT DISTINCT route_id, service_date, trip_id, begins, ends
-    FROM trips JOIN active USING (service_id) JOIN spans USING (trip_id) WHERE route_id IS NOT NULL),
+    FROM trips JOIN active USING (service_id) JOIN spans USING (trip_id)
+    WHERE route_id IS NOT NULL),
 counted AS (
     SELECT a.*, count(*) AS under_way FROM running a JOIN running b USING (route_id, service_date)
     WHERE b.begins <= a.begins AND a.begins < b.ends GROUP BY ALL)
-SELECT route_id, service_date, count(*) AS trip_count, sum(ends - begins)::BIGINT AS service_seconds,
+SELECT route_id, service_date, count(*) AS trip_count,
+    sum(ends - begins)::BIGINT AS service_seconds,
     max(under_way) AS peak_trips, first(begins ORDER BY under_way DESC, begins) AS peak_at
 FROM counted GROUP BY ALL
 """
 
 
 def walking_transfers(spark: SparkSession, data_dir: str, max_metres: float = 250.0) -> DataFrame:
-    """Pairs of platforms close enough for a transfer on foot."""
+    """Every two platforms within ``max_metres`` of each other as the crow flies.
+
+    These are the candidates for transfer links, whichever agencies or stations they belong to.
+    """
     return timetable.walking_transfers(Tables(spark, data_dir)["stops"], max_metres)
 
 

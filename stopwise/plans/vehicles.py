@@ -27,7 +27,11 @@ legs AS (
 
 
 def vehicle_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicles whose reports are stale, lack a time or run ahead of the clock, day by day."""
+    """How old each vehicle's reports were on being fetched, per UTC day.
+
+    Points to faulty on-board units. A report is stale after 90 seconds, and ahead if it is dated
+    later than its own fetch.
+    """
     return vehicles.vehicle_freshness(Tables(spark, data_dir)["vehicle_positions"])
 
 
@@ -44,7 +48,11 @@ GROUP BY ALL
 
 
 def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Position reports that imply an impossible speed."""
+    """Fixes that a vehicle would have had to exceed 60 metres per second to reach.
+
+    These are positioning errors, or two vehicles sharing an id. One stray fix usually gives two
+    rows, out and back.
+    """
     return vehicles.position_jumps(Tables(spark, data_dir)["vehicle_positions"])
 
 
@@ -56,7 +64,10 @@ FROM legs WHERE metres / duration > 60
 
 
 def vehicle_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distance and time that each vehicle travelled per day."""
+    """Metres covered and seconds tracked per vehicle and UTC day, as for maintenance planning.
+
+    Steps across a silence of over five minutes or a position jump are left out.
+    """
     return vehicles.vehicle_daily_distance(Tables(spark, data_dir)["vehicle_positions"])
 
 
@@ -69,7 +80,11 @@ FROM legs WHERE duration <= 300 AND metres / duration <= 60 GROUP BY ALL
 
 
 def vehicle_stop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Position reports turned into stop visits with dwell times."""
+    """Each time that a vehicle stood at a stop, and for how long at least.
+
+    The dwell runs from the first report at the stop to the last, so a visit seen only once has a
+    dwell of 0.
+    """
     tables = Tables(spark, data_dir)
     return vehicles.vehicle_stop_visits(tables["vehicle_positions"], tables["stop_times"])
 
@@ -96,7 +111,10 @@ GROUP BY vehicle_id, first_timestamp, trip_id, current_stop_sequence, stop_id
 
 
 def nearest_stop(spark: SparkSession, data_dir: str, max_metres: float = 100.0) -> DataFrame:
-    """Every vehicle position matched to the nearest platform in range."""
+    """For each fix, the closest platform within ``max_metres``, or nulls.
+
+    This places vehicles without trusting the trip or stop sequence that they report.
+    """
     tables = Tables(spark, data_dir)
     return vehicles.nearest_stop(tables["vehicle_positions"], tables["stops"], max_metres)
 
@@ -108,12 +126,17 @@ near AS (
     FROM fixes f JOIN platforms p ON p.lat BETWEEN f.lat - 0.001 AND f.lat + 0.001
     WHERE metres <= 100
     QUALIFY row_number() OVER (PARTITION BY vehicle_id, timestamp ORDER BY metres, stop_id) = 1)
-SELECT vehicle_id, timestamp, stop_id, metres FROM fixes LEFT JOIN near USING (vehicle_id, timestamp)
+SELECT vehicle_id, timestamp, stop_id, metres
+FROM fixes LEFT JOIN near USING (vehicle_id, timestamp)
 """
 
 
 def speed_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where and when vehicles run slowly between stops."""
+    """Mean speed and share of crawling, for each hour of day and map cell of about a kilometre.
+
+    Vehicles standing at a stop are left out, so slow cells point to congestion or signals. Crawling
+    is under 8 metres per second.
+    """
     return vehicles.speed_grid(Tables(spark, data_dir)["vehicle_positions"])
 
 
@@ -128,7 +151,11 @@ FROM fixes WHERE current_status <> 'STOPPED_AT' AND speed BETWEEN 0 AND 60 GROUP
 
 
 def route_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How full each route's vehicles are by hour of day."""
+    """Reports with seats free against those with standing room or less, per route and hour.
+
+    Shows where capacity is short. Reports that give no occupancy are counted apart and don't lower
+    ``crowded_share``.
+    """
     return vehicles.route_crowding(Tables(spark, data_dir)["vehicle_positions"])
 
 
@@ -137,7 +164,8 @@ WITH {REPORTS}
 SELECT route_id, hour({moment("timestamp")}) AS hour_of_day, count(*) AS reports,
     count(*) FILTER (occupancy_status IN ('EMPTY', 'MANY_SEATS_AVAILABLE', 'FEW_SEATS_AVAILABLE'))
         AS seated,
-    count(*) FILTER (occupancy_status IN ('STANDING_ROOM_ONLY', 'CRUSHED_STANDING_ROOM_ONLY', 'FULL'))
+    count(*) FILTER (
+        occupancy_status IN ('STANDING_ROOM_ONLY', 'CRUSHED_STANDING_ROOM_ONLY', 'FULL'))
         AS crowded,
     count(*) FILTER (occupancy_status IS NULL) AS unreported,
     count(*) - seated - crowded - unreported AS other_status,
@@ -147,7 +175,11 @@ FROM reports GROUP BY route_id, hour_of_day
 
 
 def positions_with_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle report with the delay and next stop known for its trip at that moment."""
+    """Vehicle reports joined to the newest prediction for their trip, to draw delays on a map.
+
+    Only predictions fetched in the two minutes up to the report count, so nothing is used that
+    wasn't yet known.
+    """
     tables = Tables(spark, data_dir)
     return vehicles.positions_with_delay(tables["vehicle_positions"], tables["trip_updates"])
 

@@ -41,7 +41,9 @@ class Payloads(NamedTuple):
     @classmethod
     def from_landing(cls, spark: SparkSession, landing_dir: str, **options) -> "Payloads":
         """The ``.pb`` files of a landing folder."""
-        streams = {feed: stream_feed_snapshots(spark, landing_dir, feed, **options) for feed in FEEDS}
+        streams = {
+            feed: stream_feed_snapshots(spark, landing_dir, feed, **options) for feed in FEEDS
+        }
         return cls(Folder(spark, landing_dir).uri, streams)
 
     @classmethod
@@ -82,7 +84,8 @@ def start_ingestion(
         try:
             replayed = store.tables[feed].has_applied(marks)
             if not replayed:
-                report = BatchReport(feed, batch_id, **_store_rows(batch, feed, store, marks, strict))
+                counts = _store_rows(batch, feed, store, marks, strict)
+                report = BatchReport(feed, batch_id, **counts)
                 log.info("%s", report)
                 on_batch(report)
             if replayed or report.rejected:

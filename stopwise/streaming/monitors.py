@@ -210,7 +210,8 @@ def watch_delay_incidents(
         *RUN_KEY, "fetched_at", "arrival_delay"
     )
     history = _history(facts, path, calendar_date("start_date"), "fetched_at")
-    table = Table(facts.sparkSession, path, INCIDENTS, ("service_date", calendar_date("start_date")))
+    day = ("service_date", calendar_date("start_date"))
+    table = Table(facts.sparkSession, path, INCIDENTS, day)
 
     def revise(news: News) -> Revision:
         stale = [part for part in table.parts() if part.day in news.days]

@@ -26,7 +26,7 @@ def start_batches(
     apply: Callable[[DataFrame, int], None],
     interval_seconds: int | None,
 ) -> StreamingQuery:
-    """Call ``apply(rows, batch_id)`` per micro-batch. After a failure it gets the same one again."""
+    """Call ``apply(rows, batch_id)`` per micro-batch, and again for one that didn't finish."""
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**trigger_for(interval_seconds)).start()
 

@@ -198,7 +198,8 @@ def _timetable(rng: random.Random) -> dict[str, list]:
 
     def stop(stop_id: str | None) -> tuple:
         proper = tuple(f"{value:.6f}" for value in _near(rng, pick(_PLACES)))
-        wrong = [(None, "1"), ("0", "0.0"), ("-33,5", "151,25"), ("1e1", "2"), ("91", "0"), (".5", "1")]
+        wrong = [(None, "1"), ("0", "0.0"), ("-33,5", "151,25")]
+        wrong += [("1e1", "2"), ("91", "0"), (".5", "1")]
         place = pick([*wrong, *[("-33.5", "151.25")] * 3, *[proper] * 25])
         kind, parent = pick([None, "0", "0", "0", "1"]), pick([None, None, "S1", "nowhere"])
         return stop_id, pick([None, "Mill", 'The "Cross", east', "Årby"]), *place, kind, parent
@@ -282,7 +283,9 @@ def _entity(rng: random.Random, feed: str) -> dict:
         "informed_entity": rng.choices([*selectors, {"route_id": "R1"}], k=pick([0, 1, 3])),
         "cause": pick([None, 0, 1, 1, 1, 12, 13]),
         "effect": pick([None, None, 8, 8, 1, 12]),
-        "header_text": pick([None, texts(), texts(), texts(None, "second"), texts(pick(_TEXTS), "b")]),
+        "header_text": pick(
+            [None, texts(), texts(), texts(None, "second"), texts(pick(_TEXTS), "b")]
+        ),
         "description_text": pick([None, None, None, texts(""), texts(pick(_TEXTS))]),
     }
     kinds = {
@@ -324,12 +327,16 @@ def _csv(rng: random.Random, name: str, rows: list[tuple]) -> str:
         record = [values[column] or rng.choice(["", "NULL", "n/a"]) for column in header]
         writer.writerow(record[:-2] if ragged and rng.random() < 0.1 else record)
         text.write(line_end * (rng.random() < 0.05))
-    return rng.choice(["", "\ufeff", line_end]) + text.getvalue().removesuffix(rng.choice(["", line_end]))
+    start = rng.choice(["", "\ufeff", line_end])
+    return start + text.getvalue().removesuffix(rng.choice(["", line_end]))
 
 
 def _archives(rng: random.Random) -> list[tuple]:
     def members(timetable: dict[str, list], agency: str = "SMNW") -> list[tuple[str, str]]:
-        routes = [(row[0], agency if row[1] == "SMNW" else row[1], *row[2:]) for row in timetable["routes"]]
+        routes = [
+            (route, agency if owner == "SMNW" else owner, *rest)
+            for route, owner, *rest in timetable["routes"]
+        ]
         routes.append(("MX1", agency, None, None, None, None))
         tables = {**timetable, "routes": routes}
         return [(f"{name}.txt", _csv(rng, name, rows)) for name, rows in tables.items()]

@@ -94,7 +94,8 @@ def schedule_changes(data_dir):
     def calls(archive: dict) -> dict[str, set]:
         names = ("stop_sequence", "stop_id", "arrival_time", "departure_time")
         trips = grouped(parse(archive["files"]["stop_times.txt"])[1], lambda r: r.get("trip_id"))
-        return {trip: {tuple(map(r.get, names)) for r in rows} for trip, rows in trips.items() if trip}
+        trips.pop(None, None)
+        return {trip: {tuple(map(r.get, names)) for r in rows} for trip, rows in trips.items()}
 
     editions = grouped(readable(data_dir, "stop_times.txt"), lambda archive: archive["publisher"])
     for publisher, archives in editions.items():

@@ -180,7 +180,8 @@ def feed_field_presence(data_dir):
 
 
 def alert_episodes(data_dir):
-    answered = [s for s in snapshots(data_dir, "alerts") if s["content"] and s["message"] is not None]
+    parsed = [each for each in snapshots(data_dir, "alerts") if each["message"] is not None]
+    answered = [each for each in parsed if each["content"]]
     for publisher, group in grouped(answered, lambda each: each["publisher"]).items():
         present = {
             poll: {e.get("id", "") for each in payloads for e in each["entities"] if "alert" in e}
@@ -190,7 +191,8 @@ def alert_episodes(data_dir):
         for entity_id in set().union(*present.values()):
             for is_present, polls in groupby(present, lambda poll: entity_id in present[poll]):
                 if is_present and (polls := list(polls)):
-                    yield publisher, entity_id, polls[0], polls[-1], len(polls), following.get(polls[-1])
+                    cleared_at = following.get(polls[-1])
+                    yield publisher, entity_id, polls[0], polls[-1], len(polls), cleared_at
 
 
 def stream_alert_changes(data_dir):
@@ -272,7 +274,7 @@ def first_translation(data_dir):
 
 def affected_routes(data_dir):
     sent = [
-        (each["publisher"], row[2], row[7], get(each["entities"][row[1]], "alert.informed_entity", []))
+        (each["publisher"], row[2], row[7], _selectors(each["entities"][row[1]]))
         for each in snapshots(data_dir, "alerts")
         for row in _alert_rows(each)
     ]
@@ -306,7 +308,8 @@ def _stored(data_dir: str, name: str) -> list[tuple]:
 def _alert_writes(data_dir: str) -> list[tuple[tuple, bool]]:
     """Stored and incoming alerts, in an order in which the last write of a key is its winner."""
     stored = sorted(_stored(data_dir, "alerts"), key=lambda row: [(v is not None, v) for v in row])
-    writes = [(row, False) for row in stored] + [(row[2:], True) for row in flatten_alerts(data_dir)]
+    writes = [(row, False) for row in stored]
+    writes += [(row[2:], True) for row in flatten_alerts(data_dir)]
     return sorted(writes, key=lambda write: write[0][-1])
 
 
@@ -363,7 +366,8 @@ def _vehicle_rows(snapshot: dict) -> list[tuple]:
 
 
 def _wording(entity: dict) -> tuple:
-    translations = [get(entity, f"alert.{name}_text.translation") for name in ("header", "description")]
+    texts = ("header_text", "description_text")
+    translations = [get(entity, f"alert.{text}.translation") for text in texts]
     return (
         dict(enumerate(CAUSE.names, 1)).get(get(entity, "alert.cause"), "UNKNOWN_CAUSE"),
         dict(enumerate(EFFECT.names, 1)).get(get(entity, "alert.effect"), "UNKNOWN_EFFECT"),
@@ -371,10 +375,15 @@ def _wording(entity: dict) -> tuple:
     )
 
 
+def _selectors(entity: dict) -> list[dict]:
+    return get(entity, "alert.informed_entity", [])
+
+
 def _alert_rows(snapshot: dict) -> list[tuple]:
     rows = []
     for place, entity in enumerate(snapshot["entities"]):
         start = (snapshot["snapshot_id"], place, entity.get("id", ""), *_wording(entity))
-        named = (selector.get("route_id") for selector in get(entity, "alert.informed_entity", []))
-        rows += [(*start, route, snapshot["fetched_at"]) for route in [*filter(None, named)] or [None]]
+        named = (selector.get("route_id") for selector in _selectors(entity))
+        routes = [*filter(None, named)] or [None]
+        rows += [(*start, route, snapshot["fetched_at"]) for route in routes]
     return rows

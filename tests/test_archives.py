@@ -22,12 +22,12 @@ from stopwise.sources.timetable_csv import (
 from stopwise.storage.schedule import ScheduleStore
 from tests import plain_archives
 from tests.compare import assert_same_rows, records
-from tests.made_up import ERROR_PAGE, at, frame, read_table, zipped
+from tests.made_up import ERROR_PAGE, at, frame, zipped
 
 JOBS = {name: job for name, job in all_jobs().items() if hasattr(plain_archives, name)}
 
 
-def timetable(agency: str = "SMNW", stops: str = "stop_id,stop_name\nS1,Mill\nS2,Unused\n") -> bytes:
+def timetable(agency="SMNW", stops="stop_id,stop_name\nS1,Mill\nS2,Unused\n") -> bytes:
     return zipped(
         ("routes.txt", f"route_id,agency_id\nR1,{agency}\nR2,OTHER\n"),
         ("trips.txt", "route_id,trip_id\nR1,T1\nR2,T2\n"),
@@ -43,7 +43,8 @@ def downloads(spark, *archives: tuple[int, str, bytes]):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_plain_python(spark, data_dir, name):
-    assert_same_rows(JOBS[name](spark, data_dir).drop("path"), getattr(plain_archives, name)(data_dir))
+    actual = JOBS[name](spark, data_dir).drop("path")
+    assert_same_rows(actual, getattr(plain_archives, name)(data_dir))
 
 
 @settings(max_examples=500, deadline=None, database=None)
@@ -69,7 +70,8 @@ def test_a_large_member_is_parsed_in_many_blocks(spark):
 def test_values_stay_text_and_extra_columns_are_delivered(spark):
     # The last record's broken encoding is made up for the test.
     text = b'stop_id,zone,zone,stop_name\n007,NA,"", 12" pipe \n  \n"NULL",a\n1,2,3,caf\xe9,surplus'
-    stops = read_schedule_table(downloads(spark, (1, "p", zipped(("stops.txt", text)))), "stops.txt")
+    archives = downloads(spark, (1, "p", zipped(("stops.txt", text))))
+    stops = read_schedule_table(archives, "stops.txt")
     assert [(r["stop_id"], r["stop_name"], dict(r["extra_columns"])) for r in records(stops)] == [
         ("007", ' 12" pipe ', {"zone": None, "zone.1": None}),
         (None, None, {"zone": "a", "zone.1": None}),
@@ -94,7 +96,8 @@ def test_extraction_reports_rejections_and_can_be_repeated(spark, tmp_path):
 
 
 def test_refresh_stores_every_kept_row_and_column_from_archive_files(spark, awkward_dir, tmp_path):
-    landing.land_schedule_archives(Tables(spark, awkward_dir)["schedule_archives"], str(tmp_path / "in"))
+    archives = Tables(spark, awkward_dir)["schedule_archives"]
+    landing.land_schedule_archives(archives, str(tmp_path / "in"))
     store = ScheduleStore(spark, str(tmp_path / "store"))
     refresh_schedule(landing.scan_schedule_archives(spark, str(tmp_path / "in")), store)
     for publisher, archive in plain_archives.newest_usable(awkward_dir).items():
@@ -104,7 +107,7 @@ def test_refresh_stores_every_kept_row_and_column_from_archive_files(spark, awkw
             assert_same_rows(stored, [tuple(map(record.get, header)) for record in kept])
     complete = plain_archives.readable(awkward_dir, *plain_archives.MEMBERS)
     usable = {each["archive_id"] for each in complete if plain_archives.cut(each)}
-    landed = {row["archive_id"] for row in read_table(awkward_dir, "schedule_archives") if row["content"]}
+    landed = {row["archive_id"] for row in records(archives) if row["content"]}
     assert {row["archive_id"] for row in records(store.rejections.read())} == landed - usable
 
 
@@ -127,7 +130,8 @@ def test_a_failed_write_leaves_all_four_previous_tables(spark, awkward_dir, tmp_
     tables["routes"] = tables["routes"].drop("route_desc").withColumn("a.b", F.lit("kept"))
     store.replace_publisher("p", tables)
     failing = {name: rows.limit(1) for name, rows in tables.items()}
-    failing["stop_times"] = tables["stop_times"].withColumn("stop_id", F.raise_error("disk full").cast("string"))
+    failure = F.raise_error("disk full").cast("string")
+    failing["stop_times"] = tables["stop_times"].withColumn("stop_id", failure)
     with pytest.raises(Exception, match="disk full"):
         store.replace_publisher("p", failing)
     for name, rows in tables.items():

@@ -65,3 +65,5 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     cli.main(["jobs"])
     lines = capsys.readouterr().out.splitlines()
     assert len(lines) > 100 and all(line.endswith(".") for line in lines)
+    cli.main(["jobs", "fewest_rides"])
+    assert "origin='000000001'" in capsys.readouterr().out

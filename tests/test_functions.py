@@ -83,5 +83,6 @@ def test_positions_are_valid_only_in_range_and_away_from_the_origin(spark):
 
 def test_distances_hold_at_the_antipodes_and_across_the_date_line(spark):
     pairs = [(10.0, 20.0, -10.0, -160.0), (0.0, 179.5, 0.0, -179.5), (5.0, 5.0, 5.0, 5.0)]
-    measured = spark.createDataFrame(pairs, list("abcd")).select(geo.metres_between(*"abcd").alias("m"))
+    distance = geo.metres_between(*"abcd").alias("m")
+    measured = spark.createDataFrame(pairs, list("abcd")).select(distance)
     assert [row["m"] for row in records(measured)] == pytest.approx([20_015_086.8, 111_194.93, 0])

@@ -23,7 +23,7 @@ PAYLOAD = encode({"entity": [{"id": "a", "trip_update": {"stop_time_update": [{}
 
 
 def land(spark, folder, *captures: tuple[int, str, bytes]) -> Payloads:
-    rows = [(number, "p", feed, at(MIDNIGHT + number), content) for number, feed, content in captures]
+    rows = [(n, "p", feed, at(MIDNIGHT + n), content) for n, feed, content in captures]
     land_feed_snapshots(frame(spark, "feed_snapshots", rows), str(folder))
     return Payloads.from_landing(spark, str(folder))
 
@@ -99,7 +99,12 @@ def test_a_following_stream_reports_batches_and_resumes_after_a_stop(spark, tmp_
     store, landing = RealtimeStore(spark, str(tmp_path / "store")), tmp_path / "landing"
     payloads = land(spark, landing, (1, "vehicle_positions", PAYLOAD))
     reports, reported = [], threading.Event()
-    queries = start_ingestion(payloads, store, on_batch=lambda r: (reports.append(r), reported.set()))
+
+    def on_batch(report):
+        reports.append(report)
+        reported.set()
+
+    queries = start_ingestion(payloads, store, on_batch=on_batch)
     try:
         assert reported.wait(120)
         assert all(query.isActive for query in queries)
@@ -131,7 +136,11 @@ def test_missing_tables_are_created_and_existing_ones_left_alone(spark, awkward_
 
 @pytest.mark.parametrize(
     "job",
-    [ingestion.append_vehicle_positions, ingestion.upsert_alerts, ingestion.upsert_alerts_one_per_key],
+    [
+        ingestion.append_vehicle_positions,
+        ingestion.upsert_alerts,
+        ingestion.upsert_alerts_one_per_key,
+    ],
 )
 def test_writing_the_same_payloads_again_changes_nothing(spark, awkward_dir, tmp_path, job):
     first = records(job(spark, awkward_dir, str(tmp_path)).drop("action"))

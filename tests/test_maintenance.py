@@ -31,7 +31,8 @@ def fragmented_log(spark, awkward_dir, path) -> tuple[Table, list[dict]]:
 def test_compacted_logs_have_the_totals_and_rows_of_the_input(spark, data_dir, tmp_path):
     report = maintenance.compact_logs(spark, data_dir, str(tmp_path))
     expected = []
-    for name, column in [("trip_updates", "stop_sequence"), ("vehicle_positions", "current_stop_sequence")]:
+    sequences = {"trip_updates": "stop_sequence", "vehicle_positions": "current_stop_sequence"}
+    for name, column in sequences.items():
         log = read_table(data_dir, name)
         assert_same_rows(Tables(spark, str(tmp_path))[name], log)
         for day, rows in grouped(log, fetch_date).items():
@@ -114,7 +115,8 @@ def test_large_sketches_are_close_and_ignore_repeats_and_order(spark, tmp_path):
     for name, rows in {"once": log.coalesce(1), "twice": log.union(log).repartition(5)}.items():
         table = activity.activity_table(spark, str(tmp_path / name))
         activity.summarize_days(rows, table)
-        results.append(records(activity.distinct_activity(table.read(), date(1970, 1, 2)).drop("row_count")))
+        estimates = activity.distinct_activity(table.read(), first_day=date(1970, 1, 2))
+        results.append(records(estimates.drop("row_count")))
     assert_same_rows(*results)
     (overall,) = (row for row in results[0] if row["fetch_date"] is None)
     assert overall["approx_runs"] == pytest.approx(200_000, rel=0.05)
@@ -132,7 +134,8 @@ def test_cutting_twice_changes_nothing_and_an_unknown_agency_is_empty(spark, awk
 
 def test_an_agency_can_read_its_own_folder(spark, awkward_dir, tmp_path):
     schedule.split_schedule_by_agency(spark, awkward_dir, str(tmp_path))
-    own = "SELECT * FROM trips WHERE route_id IN (SELECT route_id FROM routes WHERE agency_id = 'SMNW')"
+    own = """SELECT * FROM trips
+        WHERE route_id IN (SELECT route_id FROM routes WHERE agency_id = 'SMNW')"""
     assert_same_rows(spark.read.parquet(f"{tmp_path}/trips/agency=SMNW"), run_sql(own, awkward_dir))
 
 

@@ -23,7 +23,8 @@ DELAY_EXAMPLES = f"""WITH {CALLS}
 SELECT trip_id, start_date, stop_sequence,
     lag(arrival_delay, 3) OVER (PARTITION BY trip_id, start_date ORDER BY stop_sequence) AS earlier,
     arrival_delay
-FROM calls QUALIFY abs(earlier) <= 3600 AND abs(arrival_delay) <= 3600 AND arrival_time >= {MIDNIGHT}
+FROM calls
+QUALIFY abs(earlier) <= 3600 AND abs(arrival_delay) <= 3600 AND arrival_time >= {MIDNIGHT}
 """
 
 LEVELS = f"""WITH {REPORTS}
@@ -34,7 +35,8 @@ FROM reports WHERE trip_id <> ''
 
 LATEST_ALERTS = f"""
 SELECT entity_id, cause, cause <> 'UNKNOWN_CAUSE' AND epoch(fetched_at) < {MIDNIGHT} AS trains
-FROM alerts QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY fetched_at DESC, cause DESC) = 1
+FROM alerts
+QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY fetched_at DESC, cause DESC) = 1
 """
 
 PROFILES = f"""WITH {CALLS}
@@ -61,7 +63,9 @@ def test_the_delay_forecast_beats_keeping_the_known_delay(spark, larger_sample_d
 def test_the_delay_forecast_does_not_look_ahead(spark):
     def forecast(last_delay: int) -> list[float]:
         rows = [
-            update(start_date=day, stop_sequence=stop, arrival_time=start + stop, arrival_delay=stop)
+            update(
+                start_date=day, stop_sequence=stop, arrival_time=start + stop, arrival_delay=stop
+            )
             for day, start in [("20250309", MIDNIGHT - 9000), ("20250310", MIDNIGHT)]
             for stop in range(4)
         ]
@@ -114,7 +118,10 @@ def test_a_cause_is_found_anywhere_in_the_text_and_in_any_case(spark):
 
     taught = [alert(f"w{n}", "WEATHER", "closed by a storm") for n in range(4)]
     taught += [alert(f"s{n}", "STRIKE", "closed by a walkout") for n in range(5)]
-    asked = [alert("long", "UNKNOWN_CAUSE", "closed " * 9000 + "STORM"), alert("bare", "UNKNOWN_CAUSE", None)]
+    asked = [
+        alert("long", "UNKNOWN_CAUSE", "closed " * 9000 + "STORM"),
+        alert("bare", "UNKNOWN_CAUSE", None),
+    ]
     for rows, expected in [(taught + asked, ["WEATHER", "STRIKE"]), (asked, [None, None])]:
         scored = classify_alert_cause(frame(spark, "alerts", rows), CUTOFF)
         assert_same_rows(scored.predictions.drop("cause"), zip(["long", "bare"], expected))
@@ -144,7 +151,13 @@ def test_only_abnormal_spells_without_an_alert_are_flagged(spark):
                 delay = rng.randint(0, 60) + 900 * (troubled and route in ("late", "announced"))
                 run = {"trip_id": f"{route}{due}", "route_id": route, "start_date": str(day)}
                 rows += [
-                    update(**run, stop_sequence=n, stop_id=f"S{n}", arrival_time=due + n, arrival_delay=delay)
+                    update(
+                        **run,
+                        stop_sequence=n,
+                        stop_id=f"S{n}",
+                        arrival_time=due + n,
+                        arrival_delay=delay,
+                    )
                     for n in range(3)
                     if not (troubled and route == "thinned")
                 ]

@@ -59,14 +59,17 @@ def test_a_late_report_unites_two_sessions_across_midnight(spark, tmp_path, monk
     monkeypatch.setattr(incremental, "APPENDS_PER_COMPACTION", 1)
 
     def arrive(*offsets: int):
-        rows = [position(timestamp=MIDNIGHT + offset, trip_id=f"T{offset > 0}") for offset in offsets]
+        rows = [position(timestamp=MIDNIGHT + each, trip_id=f"T{each > 0}") for each in offsets]
         folder = write_tables(tmp_path, {"vehicle_positions": rows})
         return monitors.stream_vehicle_sessions(spark, folder, str(tmp_path / "out"))
 
     assert arrive(-2000, -700, -300, 300).count() == 3
     assert_same_rows(
         arrive(0, 300),
-        [("V1", MIDNIGHT - 2000, MIDNIGHT - 2000, 1, 1), ("V1", MIDNIGHT - 700, MIDNIGHT + 300, 4, 2)],
+        [
+            ("V1", MIDNIGHT - 2000, MIDNIGHT - 2000, 1, 1),
+            ("V1", MIDNIGHT - 700, MIDNIGHT + 300, 4, 2),
+        ],
     )
 
 

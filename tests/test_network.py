@@ -54,7 +54,8 @@ def accessibility(data_dir: str) -> list[tuple]:
 
 
 def test_components_match_merged_sets(spark, data_dir):
-    calls = [r for r in read_table(data_dir, "stop_times") if None not in (r["trip_id"], r["stop_id"])]
+    rows = read_table(data_dir, "stop_times")
+    calls = [row for row in rows if None not in (row["trip_id"], row["stop_id"])]
     islands = []
     for trip in grouped(calls, lambda call: call["trip_id"]).values():
         stops = {call["stop_id"] for call in trip}

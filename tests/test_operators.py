@@ -23,7 +23,8 @@ def series():
     rng, span = random.Random(0), 6 * ordered.SLICE_WIDTH
     sizes = {"hot": 900, "sparse": 7, "single": 1}
     times = {key: sorted(rng.sample(range(-span, span), size)) for key, size in sizes.items()}
-    steps = {key: [(time, rng.choice([None, *[1] * 9, 2])) for time in each] for key, each in times.items()}
+    values = [None, *[1] * 9, 2]
+    steps = {key: [(time, rng.choice(values)) for time in each] for key, each in times.items()}
     return {**steps, "steady": [(time, 1) for time in times["hot"]]}
 
 
@@ -38,7 +39,8 @@ def by_time() -> ordered.Series:
 
 
 def test_the_previous_row_is_found_across_slices(rows, series):
-    actual = ordered.with_previous(rows, by_time()).selectExpr("key", "time", "previous.time AS before")
+    linked = ordered.with_previous(rows, by_time())
+    actual = linked.selectExpr("key", "time", "previous.time AS before")
     expected = [
         (key, step[0], before[0])
         for key, steps in series.items()
@@ -71,7 +73,12 @@ def test_a_recent_value_is_found_within_reach_only(rows, series, reach):
     found = F.when(F.col("value") == 1, F.col("time"))
     actual = ordered.with_recent(rows, ["key"], ["time"], reach, found, "recent")
     expected = [
-        (key, time, value, max((t for t, v in steps if v == 1 and 0 < time - t <= reach), default=None))
+        (
+            key,
+            time,
+            value,
+            max((t for t, v in steps if v == 1 and 0 < time - t <= reach), default=None),
+        )
         for key, steps in series.items()
         for time, value in steps
     ]
@@ -88,9 +95,10 @@ def test_rows_are_numbered_across_sampled_ranges(spark, rows, series, settings):
 def test_quantiles_are_exact_across_slices(rows, series):
     fractions = [0.0, 0.1, 0.5, 0.9, 1.0]
     ranked = ranked_values(rows.union(rows.where("time > 0")), ["key"], "time")
-    actual = ranked.groupBy("key").agg(*(quantile("time", f).alias(f"q{f * 10:.0f}") for f in fractions))
+    quantiles = [quantile("time", each).alias(f"q{n}") for n, each in enumerate(fractions)]
+    actual = ranked.groupBy("key").agg(*quantiles)
     expected = [
-        (key, *map(float, np.quantile([t for t, _ in steps for _ in range(1 + (t > 0))], fractions)))
+        (key, *np.quantile([t for t, _ in steps for _ in range(1 + (t > 0))], fractions).tolist())
         for key, steps in series.items()
     ]
     assert_same_rows(actual, expected)
@@ -98,7 +106,8 @@ def test_quantiles_are_exact_across_slices(rows, series):
 
 def test_a_profile_includes_zeros_and_exists_without_rows(spark):
     epochs = spark.createDataFrame([(0,), (100,), (200,), (400,)], "t long")
-    assert_same_rows(profile_epochs(epochs, "t"), [(4, 1, at(0), at(400), 175.0, 75.0, 150.0, 250.0)])
+    expected = (4, 1, at(0), at(400), 175.0, 75.0, 150.0, 250.0)
+    assert_same_rows(profile_epochs(epochs, "t"), [expected])
     assert_same_rows(profile_epochs(epochs.where("t < 0"), "t"), [(0, 0, *[None] * 6)])
 
 
@@ -130,7 +139,8 @@ def test_the_nearest_site_is_exact_where_cells_are_subdivided(spark):
         radius=100,
         crowded_above=20,
     )
-    found, located = {row["point"]: row for row in records(actual)}, {site[0]: site for site in sites}
+    found = {row["point"]: row for row in records(actual)}
+    located = {site[0]: site for site in sites}
     assert len(found) == actual.count() == len(points)
     for point in points:
         least, row = min(metres(point, site) for site in sites), found[point[0]]
@@ -143,7 +153,8 @@ def test_the_nearest_site_is_exact_where_cells_are_subdivided(spark):
 
 def test_salting_dense_cells_misses_and_repeats_no_pair(spark):
     sites = scattered(3, 300, [0.00001, 0.003])
-    actual = pairs_within(spark.createDataFrame(sites, "id long, lat double, lon double"), "id", 250, 7)
+    rows = spark.createDataFrame(sites, "id long, lat double, lon double")
+    actual = pairs_within(rows, "id", radius=250, sites_per_task=7)
     expected = [(a[0], b[0]) for a, b in combinations(sites, 2) if metres(a, b) <= 250]
     assert_same_rows(actual.drop("metres"), expected)
 
@@ -161,7 +172,8 @@ def test_estimated_quantiles_lie_within_one_percent_of_their_ranks(spark, data_d
         delays = sorted(row["arrival_delay"] for row in groups[estimate["route_id"]])
         assert estimate["predictions"] == len(delays)
         for percent in (50, 90, 99):
-            first, last = (find(delays, estimate[f"p{percent}"]) for find in (bisect_left, bisect_right))
+            value = estimate[f"p{percent}"]
+            first, last = bisect_left(delays, value), bisect_right(delays, value)
             assert first < last
             assert first <= (percent + 1) / 100 * len(delays)
             assert last >= (percent - 1) / 100 * len(delays) - 1
@@ -179,14 +191,14 @@ def test_a_sample_holds_whole_runs(spark, larger_sample_dir):
 
 
 def test_other_groups_do_not_affect_a_group_being_sampled(spark):
-    few, many = (sample_groups(spark.range(size).repartition(3), ["id"], 0.1) for size in (500, 5000))
+    few, many = (sample_groups(spark.range(n).repartition(3), ["id"], 0.1) for n in (500, 5000))
     assert_same_rows(many.where("id < 500"), few)
 
 
 def test_histories_come_in_fetch_order_within_their_bounds(spark, awkward_dir):
     log = [row for row in read_table(awkward_dir, "trip_updates") if row["trip_id"] == "T1"]
     _, since, *_, until, _ = sorted({row["fetched_at"] for row in log})
-    history = records(lookups.trip_update_history(spark, awkward_dir, "T1", since, until.isoformat()))
+    history = records(lookups.trip_update_history(spark, awkward_dir, "T1", since, str(until)))
     assert_same_rows(history, [row for row in log if since <= row["fetched_at"] < until])
     assert history == sorted(history, key=lambda row: (row["fetched_at"], row["stop_sequence"]))
     assert lookups.vehicle_track(spark, awkward_dir, "unknown").isEmpty()

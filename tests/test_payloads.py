@@ -40,7 +40,8 @@ def test_literal_bytes_decode_to_the_expected_row(spark):
 
 
 def test_floats_are_widened_exactly_and_a_foreign_entity_gives_defaults(spark):
-    entities = [{"id": "v", "vehicle": {"position": {"latitude": -33.8688}}}, {"id": "x", "alert": {}}]
+    vehicle = {"position": {"latitude": -33.8688}}
+    entities = [{"id": "v", "vehicle": vehicle}, {"id": "x", "alert": {}}]
     snapshots = captured(spark, "vehicle_positions", encode({"entity": entities}))
     rest = (0.0, 0.0, 0.0, 0, "IN_TRANSIT_TO", 0, None, at(MIDNIGHT))
     assert_same_rows(
@@ -70,7 +71,8 @@ def test_fields_sent_twice_are_merged_and_those_of_a_wrong_type_skipped():
     first = encode({"header": {"gtfs_realtime_version": "2.0", "timestamp": 1}})
     incrementality_as_text = bytes.fromhex("0a03 120141")
     payload = first + encode({"header": {"timestamp": 2}}) + incrementality_as_text
-    headers, _ = decode_payloads([payload, ERROR_PAGE], choose_fields(["header"]), message_classes())
+    root = choose_fields(["header"])
+    headers, _ = decode_payloads([payload, ERROR_PAGE], root, message_classes())
     merged = {"gtfs_realtime_version": "2.0", "incrementality": None, "timestamp": 2}
     assert headers.to_pylist() == [merged, None]
 
@@ -92,7 +94,8 @@ def test_only_the_fields_asked_for_are_decoded(spark):
 def test_first_entity_is_null_without_entities(spark):
     payload = encode({"entity": [{"id": "a", "alert": {"cause": 4}}, {"id": "b"}]})
     rows = records(first_entity(captured(spark, "alerts", payload, b"", ERROR_PAGE)))
-    assert json.loads(rows[0]["entity"]) == {"id": "a", "alert": {"informed_entity": [], "cause": 4}}
+    alert = {"informed_entity": [], "cause": 4}
+    assert json.loads(rows[0]["entity"]) == {"id": "a", "alert": alert}
     assert [row["entity"] for row in rows[1:]] == [None, None]
 
 
@@ -114,7 +117,7 @@ def test_an_event_time_outside_the_calendar_has_no_timestamp(spark):
     assert (row["earliest"], row["latest"]) == (at(5), None)
 
 
-def test_every_payload_is_either_accepted_or_quarantined_with_its_bytes(spark, awkward_dir, tmp_path):
+def test_every_payload_is_accepted_or_quarantined_with_its_bytes(spark, awkward_dir, tmp_path):
     quarantine_bad_payloads(spark, awkward_dir, str(tmp_path))
     quarantined = read_table(tmp_path, "quarantine")
     assert all(row["error"] for row in quarantined)

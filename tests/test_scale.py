@@ -7,14 +7,14 @@ from stopwise import session
 from stopwise.operators.joins import look_up
 from stopwise.plans import lookups, maintenance
 from stopwise.plans.catalog import all_jobs
-from stopwise.schemas import ALL_TABLES
+from stopwise.schemas import ALL_TABLES, FEEDS
 from tests.compare import final_plan
 from tests.made_up import write_tables
 
 JOBS = all_jobs()
 
 
-@pytest.mark.parametrize("name", ["flatten_trip_updates", "flatten_vehicle_positions", "flatten_alerts"])
+@pytest.mark.parametrize("name", [f"flatten_{feed}" for feed in FEEDS])
 def test_flattening_selects_its_feed_in_the_scan_and_never_shuffles(spark, sample_dir, name):
     plan = final_plan(JOBS[name](spark, sample_dir))
     assert "EqualTo(feed," in plan and "Exchange" not in plan
@@ -58,14 +58,21 @@ def test_a_hot_key_is_split_when_its_lookup_table_is_too_large_to_broadcast(spar
 
 def test_a_lookup_in_a_store_reads_only_its_days(spark, sample_dir, tmp_path):
     maintenance.compact_logs(spark, sample_dir, str(tmp_path))
-    track = lookups.vehicle_track(spark, str(tmp_path), since="2025-03-08", until="2025-03-08T12:00")
+    morning = {"since": "2025-03-08", "until": "2025-03-08T12:00"}
+    track = lookups.vehicle_track(spark, str(tmp_path), **morning)
     assert {path.split("/")[-2] for path in track.inputFiles()} == {"fetch_date=2025-03-08"}
     assert "EqualTo(vehicle_id," in final_plan(track)
 
 
 @pytest.mark.parametrize(
     "name",
-    ["ingest_once", "refresh_schedule", "compact_logs", "network_components", "cluster_stop_delays"],
+    [
+        "ingest_once",
+        "refresh_schedule",
+        "compact_logs",
+        "network_components",
+        "cluster_stop_delays",
+    ],
 )
 def test_jobs_with_several_steps_accept_empty_tables(spark, tmp_path, name):
     result = JOBS[name](spark, write_tables(tmp_path, dict.fromkeys(ALL_TABLES, [])))

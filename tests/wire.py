@@ -41,7 +41,11 @@ _ENTITY = {
     4: ("vehicle", _VEHICLE),
     5: ("alert", _ALERT),
 }
-_HEADER = {1: ("gtfs_realtime_version", "text"), 2: ("incrementality", "int"), 3: ("timestamp", "int")}
+_HEADER = {
+    1: ("gtfs_realtime_version", "text"),
+    2: ("incrementality", "int"),
+    3: ("timestamp", "int"),
+}
 _MESSAGE = {1: ("header", _HEADER), 2: ("entity", [_ENTITY])}
 
 
