@@ -76,9 +76,8 @@ def fewest_rides(stop_times: DataFrame, origin: str) -> DataFrame:
     timeless = planned_calls(stop_times).withColumns({"arrival": F.lit(0), "departure": F.lit(0)})
     calls = materialize(timeless, "calls")
     reached = search(calls, _single_start(calls, origin, 0))
-    return calls.select("stop_id").distinct().join(reached, "stop_id", "left").select(
-        "stop_id", "rides"
-    )
+    served = calls.select("stop_id").distinct()
+    return served.join(reached, "stop_id", "left").select("stop_id", "rides")
 
 
 def earliest_arrival(

@@ -1,19 +1,25 @@
 """Fetch everything about one trip, route, vehicle or stop, or about the newest polling cycle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.functions.timetable import sequence_number
 from stopwise.operators.joins import look_up
 from stopwise.operators.ordered import Series, with_running_totals
+from stopwise.session import materialize_and_measure
 
 # Sorts after every sequence number, which has at most nine digits.
 _UNNUMBERED = 10**9
 
+# What a key and its timestamp take in a hash table, besides the key's own bytes.
+_ROW_OVERHEAD_BYTES = 96
+
 
 def history(log: DataFrame, key: str, value: str, *then_by: str) -> DataFrame:
     """The rows of a log whose ``key`` is exactly ``value``, in the order they were fetched."""
-    return log.where(F.col(key) == value).drop("fetch_date").orderBy("fetched_at", *then_by)
+    matches = log.where(F.col(key) == value).drop("fetch_date")
+    # A sort samples its input first. With a shuffle in between, that isn't a second scan.
+    return matches.hint("rebalance", "fetched_at").orderBy("fetched_at", *then_by)
 
 
 def latest_cycle(rows: DataFrame) -> DataFrame:
@@ -24,13 +30,28 @@ def latest_cycle(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("fetched_at") == rows.agg(F.max("fetched_at")).scalar())
 
 
-def latest_cycle_per_key(rows: DataFrame, key: str) -> DataFrame:
+def latest_cycle_per_key(rows: DataFrame, key: str, broadcast_bytes: int = 32 << 20) -> DataFrame:
     """For each value of ``key``, all rows of the newest cycle that holds it.
 
-    The join is on key and cycle together, so a hot key is spread over its cycles.
+    The log is never shuffled whole. If the keys measure at most ``broadcast_bytes`` they go to it.
+    Otherwise each input split passes on only its own newest rows of each key. Those are joined on
+    key and cycle together, so a hot key is spread over its cycles.
     """
-    newest = rows.groupBy(key).agg(F.max("fetched_at").alias("fetched_at"))
-    return look_up(rows, newest, [key, "fetched_at"], "left_semi")
+    newest, size = materialize_and_measure(
+        rows.groupBy(key).agg(F.max("fetched_at").alias("fetched_at")),
+        "newest-cycles",
+        bytes=F.zeroifnull(F.sum(F.octet_length(key) + _ROW_OVERHEAD_BYTES)),
+    )
+    if size["bytes"] <= broadcast_bytes:
+        return look_up(rows, F.broadcast(newest), [key, "fetched_at"], "left_semi")
+    in_split = Window.partitionBy("_split", key).orderBy(F.desc("fetched_at"))
+    contenders = (
+        rows.withColumn("_split", F.spark_partition_id())
+        .withColumn("_rank", F.rank().over(in_split))
+        .where("_rank = 1")
+        .select(*rows.columns)
+    )
+    return look_up(contenders, newest, [key, "fetched_at"], "left_semi")
 
 
 def calls_in_travel_order(stop_times: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from stopwise.functions import ColumnOrName
 from stopwise.session import materialize
 
-_SLICE_BITS = 14
-SLICE_WIDTH = 1 << _SLICE_BITS
+# A slice spans 2^14 integers, or 2^9 seconds of timestamps, since many of those fit in a second.
+_NUMBER_BITS = 14
+_TIME_BITS = 9
+SLICE_WIDTH = 1 << _NUMBER_BITS
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
@@ -24,8 +26,8 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 class Series:
     """The rows of each of the non-null ``keys``, in ``order``, which must leave no ties.
 
-    ``slice`` is a value that never decreases along the order. Leave it out only where no key can
-    have many rows, as when each has at most one per poll of a single run.
+    ``slice`` is a value that never decreases along the order. :func:`with_stretches` can do without
+    it where no key has many rows, as when each has at most one per poll of a single run.
     """
 
     keys: Sequence[str]
@@ -34,13 +36,13 @@ class Series:
 
     @classmethod
     def by_number(cls, keys: Sequence[str], number: str, *ties: str) -> "Series":
-        """Ordered by an integer such as epoch seconds, whose slices last four and a half hours."""
-        return cls(keys, [number, *ties], slice_of(number))
+        """Ordered by an integer such as epoch seconds, and then by ``ties``."""
+        return cls(keys, [number, *ties], _slice_of(number, _NUMBER_BITS))
 
     @classmethod
     def by_time(cls, keys: Sequence[str], instant: str, *ties: str) -> "Series":
-        """Ordered by a timestamp."""
-        return cls(keys, [instant, *ties], slice_of(F.unix_seconds(instant)))
+        """Ordered by a timestamp, and then by ``ties``."""
+        return cls(keys, [instant, *ties], _slice_of(F.unix_seconds(instant), _TIME_BITS))
 
     @property
     def slice_keys(self) -> list[str]:
@@ -58,12 +60,6 @@ class Series:
         return Window.partitionBy(*self.keys).orderBy("_slice")
 
 
-def slice_of(number: ColumnOrName) -> Column:
-    """The slice of :data:`SLICE_WIDTH` consecutive integers that holds ``number``."""
-    # Were this nullable, a join on it would add a filter to just one of a shuffle's two readers.
-    return F.coalesce(F.shiftright(number, _SLICE_BITS), F.lit(0))
-
-
 def with_previous(rows: DataFrame, series: Series) -> DataFrame:
     """Add ``previous``: the row just before as a struct without the keys, null for the first."""
     linked = _linked(rows, series)
@@ -184,6 +180,11 @@ def with_recent(
     )
 
 
+def _slice_of(number: ColumnOrName, bits: int) -> Column:
+    # Were this nullable, a join on it would add a filter to just one of a shuffle's two readers.
+    return F.coalesce(F.shiftright(number, bits), F.lit(0))
+
+
 def _sliced(rows: DataFrame, series: Series) -> DataFrame:
     return rows.withColumn("_slice", F.lit(0) if series.slice is None else series.slice)
 

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from stopwise import session
 from stopwise.operators.joins import look_up
+from stopwise.operators.lookups import latest_cycle_per_key
 from stopwise.plans import lookups, maintenance
 from stopwise.plans.catalog import all_jobs
 from stopwise.schemas import ALL_TABLES, FEEDS
-from tests.compare import final_plan
+from stopwise.sources.tables import Tables
+from tests.compare import assert_same_rows, final_plan, run_sql
 from tests.made_up import write_tables
 
 JOBS = all_jobs()
@@ -30,6 +32,7 @@ def test_the_log_is_reduced_before_it_is_shuffled(spark, sample_dir):
 @pytest.mark.parametrize(
     "name, tables",
     [
+        ("route_update_history", 1),
         ("position_jumps", 1),
         ("feed_health", 1),
         ("profile_arrival_times", 1),
@@ -56,6 +59,13 @@ def test_a_hot_key_is_split_when_its_lookup_table_is_too_large_to_broadcast(spar
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.expr("sum(id * count)")))
 
 
+def test_too_many_keys_to_broadcast_give_the_same_newest_cycles(spark, awkward_dir):
+    log = Tables(spark, awkward_dir)["trip_updates"].repartition(3)
+    newest = latest_cycle_per_key(log, "trip_id", broadcast_bytes=0)
+    assert_same_rows(newest, run_sql(lookups.LATEST_CYCLE_PER_TRIP_SQL, awkward_dir))
+    assert "1, Partial" in final_plan(newest)
+
+
 def test_a_lookup_in_a_store_reads_only_its_days(spark, sample_dir, tmp_path):
     maintenance.compact_logs(spark, sample_dir, str(tmp_path))
     morning = {"since": "2025-03-08", "until": "2025-03-08T12:00"}
