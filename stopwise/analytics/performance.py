@@ -3,7 +3,9 @@
 Windows over a run come after :func:`observed_calls`, so they hold one row per stop of one trip.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.analytics.observations import (
@@ -48,16 +50,20 @@ def route_punctuality(trip_updates: DataFrame, routes: DataFrame) -> DataFrame:
     )
 
 
+def with_scheduled_times(calls: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """Add ``scheduled_time``, the epoch second of each call's timetabled arrival, or null."""
+    planned = stop_times.groupBy("trip_id", whole_number("stop_sequence").alias("stop_sequence"))
+    clocks = planned.agg(F.min(clock_seconds("arrival_time")).alias("scheduled_time"))
+    return look_up(calls, clocks, ["trip_id", "stop_sequence"]).withColumn(
+        "scheduled_time", midnight_epoch(calendar_date("start_date")) + F.col("scheduled_time")
+    )
+
+
 def schedule_deviation(trip_updates: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Each call against its timetabled arrival, and whether the feed's own delay agrees."""
-    planned = stop_times.groupBy("trip_id", whole_number("stop_sequence").alias("stop_sequence"))
-    clocks = planned.agg(F.min(clock_seconds("arrival_time")).alias("clock"))
-    scheduled = midnight_epoch(calendar_date("start_date")) + F.col("clock")
     return (
-        look_up(observed_calls(trip_updates), clocks, ["trip_id", "stop_sequence"])
-        .select(
-            *CALL_KEY, "stop_id", "arrival_time", "arrival_delay", scheduled.alias("scheduled_time")
-        )
+        with_scheduled_times(observed_calls(trip_updates), stop_times)
+        .select(*CALL_KEY, "stop_id", "arrival_time", "arrival_delay", "scheduled_time")
         .withColumn("deviation", F.try_subtract("arrival_time", "scheduled_time"))
         .withColumn("delay_agrees", F.col("deviation") == F.col("arrival_delay"))
     )
@@ -100,14 +106,17 @@ def trip_delivery(
     )
 
 
-def with_headways(calls: DataFrame, break_seconds: int = 3600) -> DataFrame:
+def with_headways(
+    calls: DataFrame, break_seconds: int = 3600, apart: Sequence[str] = ()
+) -> DataFrame:
     """Add ``gap``, the seconds since the route's previous call at the stop on that service day.
 
     It is null for the first call, and after a break in service of more than ``break_seconds``.
+    Calls that differ in a column of ``apart`` don't follow each other.
     """
     linked = with_recent(
         calls.where("route_id != '' AND stop_id != ''"),
-        keys=["route_id", "stop_id", "start_date"],
+        keys=["route_id", "stop_id", "start_date", *apart],
         order=["arrival_time"],
         reach=break_seconds,
         value=F.col("arrival_time"),
@@ -140,6 +149,33 @@ def observed_headways(trip_updates: DataFrame, bunched_below: int = 120) -> Data
     )
 
 
+def excess_wait_times(trip_updates: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """The expected wait on each route and day, as it was and as it would have been on time.
+
+    Both are over the same calls, those with a timetabled arrival, and pool the gaps of all stops.
+    """
+    place = ["route_id", "stop_id", "start_date"]
+    arrivals = (
+        with_scheduled_times(observed_calls(trip_updates), stop_times)
+        .where("scheduled_time IS NOT NULL")
+        .selectExpr(*place, "stack(2, false, arrival_time, true, scheduled_time)")
+        .toDF(*place, "on_time", "arrival_time")
+        .distinct()
+    )
+
+    def wait(condition: str) -> Column:
+        gap = F.when(F.expr(condition), F.col("gap"))
+        return F.try_divide(F.sum(gap * gap), F.sum(gap) * 2)
+
+    return (
+        with_headways(arrivals, apart=["on_time"])
+        .groupBy("route_id", "start_date")
+        .agg(wait("on_time").alias("scheduled_wait"), wait("NOT on_time").alias("actual_wait"))
+        .withColumn("excess_wait", F.expr("actual_wait - scheduled_wait"))
+        .dropna()
+    )
+
+
 def segment_run_times(trip_updates: DataFrame) -> DataFrame:
     """Running times between consecutive stops of each route, and the delay gained on the way."""
     along_run = Window.partitionBy(*RUN_KEY).orderBy("stop_sequence")

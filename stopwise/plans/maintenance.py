@@ -1,10 +1,11 @@
-"""Jobs that rewrite the logs, or keep tables derived from them."""
+"""Jobs that check or rewrite the logs, or keep tables derived from them."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopwise.analytics import coverage
 from stopwise.jobs import activity, exports, final_calls
 from stopwise.jobs.compaction import compact
 from stopwise.plans.fragments import CALLS, moment
@@ -15,6 +16,35 @@ from stopwise.storage.realtime import LOG_KEYS
 _SEQUENCE = {"trip_updates": "stop_sequence", "vehicle_positions": "current_stop_sequence"}
 
 
+def audit_ingestion(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Whether each captured cycle is missing from the logs, partial, complete or in surplus.
+
+    Run this before discarding old payloads. It checks the logs in ``store_dir``, or else the data
+    folder's own. A surplus means that a batch was stored twice.
+    """
+    store = Tables(spark, store_dir or data_dir)
+    logs = {name: store[name] for name in LOG_KEYS}
+    return coverage.audit_ingestion(Tables(spark, data_dir)["feed_snapshots"], logs)
+
+
+def polling_gaps(spark: SparkSession, data_dir: str, longer_than_seconds: int = 60) -> DataFrame:
+    """The periods for which a log has no cycle at all, and in which every report is blind.
+
+    Many rows on both sides of a gap mean an outage of the collector, and few a pause in service.
+    """
+    tables = Tables(spark, data_dir)
+    return coverage.polling_gaps({name: tables[name] for name in LOG_KEYS}, longer_than_seconds)
+
+
+POLLING_GAPS_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS table_name, lag(fetched_at) OVER in_turn AS stopped_at,
+        fetched_at AS resumed_at, (epoch_us(fetched_at) - epoch_us(stopped_at)) / 1e6 AS seconds,
+        lag(count(*)) OVER in_turn AS rows_before, count(*) AS rows_after
+    FROM {name} GROUP BY fetched_at WINDOW in_turn AS (ORDER BY fetched_at) QUALIFY seconds > 60"""
+    for name in LOG_KEYS
+)
+
+
 def compact_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite both logs into a few sorted files per day, and give control totals for each day.
 

@@ -125,6 +125,37 @@ FROM spaced WHERE gap <= 3600 GROUP BY ALL
 """
 
 
+def excess_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seconds that uneven running added to a passenger's wait, per route and day.
+
+    This is the usual measure for frequent services: if every vehicle is equally late, nobody waits
+    longer. Trips that never ran aren't included, and are counted by ``trip_delivery``.
+    """
+    tables = Tables(spark, data_dir)
+    return performance.excess_wait_times(tables["trip_updates"], tables["stop_times"])
+
+
+EXCESS_WAIT_TIMES_SQL = f"""
+WITH {CALLS},
+timed AS (
+    SELECT calls.*, scheduled_time
+    FROM calls JOIN ({SCHEDULE_DEVIATION_SQL}) USING (trip_id, start_date, stop_sequence)),
+spaced AS (
+    SELECT route_id, start_date,
+        arrival_time - lag(arrival_time) OVER (place ORDER BY arrival_time) AS ran,
+        scheduled_time - lag(scheduled_time) OVER (place ORDER BY scheduled_time) AS due
+    FROM timed WHERE route_id <> '' AND stop_id <> '' AND scheduled_time IS NOT NULL
+    WINDOW place AS (PARTITION BY route_id, stop_id, start_date))
+SELECT route_id, start_date,
+    sum(pow(due, 2)) FILTER (due <= 3600) / nullif(2 * sum(due) FILTER (due <= 3600), 0)
+        AS scheduled_wait,
+    sum(pow(ran, 2)) FILTER (ran <= 3600) / nullif(2 * sum(ran) FILTER (ran <= 3600), 0)
+        AS actual_wait,
+    actual_wait - scheduled_wait AS excess_wait
+FROM spaced GROUP BY route_id, start_date HAVING excess_wait IS NOT NULL
+"""
+
+
 def segment_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th-percentile time from leaving one stop to reaching the next.
 

@@ -73,7 +73,7 @@ def unpack_blocks(
             yield from ({"member": name, "header": header, "block": block} for block in blocks)
 
     added = schema_of(member=TEXT, header=ArrayType(TEXT), block=BYTES)
-    return expand_archives(archives, added, unpack).hint("rebalance")
+    return expand_archives(archives, added, unpack).hint("rebalance", "archive_id", "block")
 
 
 def parse_blocks(
@@ -113,17 +113,24 @@ def _blocks(file: BinaryIO, block_bytes: int) -> Iterator[bytes]:
     pending = file.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
     while chunk := file.read(max(block_bytes, len(pending))):
         pending += chunk
-        if b'"' in pending:
-            end = _WHOLE_RECORDS.match(pending).end()
-        else:
-            end = max(pending.rfind(b"\n"), pending.rfind(b"\r")) + 1
-        if end:
+        if end := _end_of_whole_records(pending):
             yield pending[:end]
             pending = pending[end:]
     if pending:
         yield pending
 
 
+def _end_of_whole_records(text: bytes) -> int:
+    """Where the last line end outside quotes lies, in text that begins with a record."""
+    codes = np.frombuffer(b"\n" + text, np.uint8)
+    quotes = np.flatnonzero(codes == ord('"'))
+    if codes[quotes[::2] - 1].tobytes().translate(None, b',"\r\n'):
+        # A stray quote inside an unquoted value upsets counting, which is otherwise much faster.
+        return _WHOLE_RECORDS.match(text).end()
+    line_ends = np.flatnonzero((codes == ord("\n")) | (codes == ord("\r")))
+    return next(int(end) for end in line_ends[::-1] if quotes.searchsorted(end) % 2 == 0)
+
+
 def _distinct_names(header: list[str]) -> list[str]:
     """Keep the first of equal column names, and number the others ``name.1``, ``name.2``."""
     names: list[str] = []

@@ -48,7 +48,7 @@ def test_job_matches_plain_python(spark, data_dir, name):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.text('ab,"\n\r é', max_size=60), st.integers(1, 12))
+@given(st.text('ab,"\n\r é', max_size=60) | st.text(',"\n', max_size=60), st.integers(1, 12))
 def test_blocks_end_between_records(body, block_bytes):
     def rows(text: str) -> list[list[str]]:
         return [row for row in csv.reader(io.StringIO(text, newline="")) if row]

@@ -12,8 +12,9 @@ from stopwise.sources.tables import Tables
 from stopwise.storage.realtime import RealtimeStore
 from stopwise.storage.table import Table
 from tests.compare import assert_same_rows, records, run_sql
-from tests.made_up import frame, read_table, write_tables
+from tests.made_up import at, frame, position, read_table, update, write_tables
 from tests.plain_feeds import grouped
+from tests.wire import encode
 
 
 def fetch_date(row: dict) -> date:
@@ -28,6 +29,20 @@ def fragmented_log(spark, awkward_dir, path) -> tuple[Table, list[dict]]:
     return table, rows
 
 
+def test_an_audit_tells_how_much_of_each_cycle_is_stored(spark, tmp_path):
+    payload = encode({"entity": [{"id": "a"}, {"id": "b"}]})
+    tables = {
+        "feed_snapshots": [(n, "p", "vehicle_positions", at(n), payload) for n in range(4)],
+        "vehicle_positions": [position(fetched_at=at(n)) for n in range(5) for _ in range(n)],
+        "trip_updates": [update(fetched_at=at(0))],
+    }
+    statuses = enumerate(["missing", "partial", "complete", "surplus"])
+    assert_same_rows(
+        maintenance.audit_ingestion(spark, write_tables(tmp_path, tables)),
+        [("vehicle_positions", at(n), 2, n, status) for n, status in statuses],
+    )
+
+
 def test_compacted_logs_have_the_totals_and_rows_of_the_input(spark, data_dir, tmp_path):
     report = maintenance.compact_logs(spark, data_dir, str(tmp_path))
     expected = []

@@ -65,7 +65,8 @@ def test_components_match_merged_sets(spark, data_dir):
     assert_same_rows(network.network_components(spark, data_dir), expected)
 
 
-def test_a_long_chain_is_one_component(spark):
+def test_a_long_chain_scattered_over_many_tasks_is_one_component(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     stops = [f"{number:04}" for number in random.Random(0).sample(range(600), 600)]
     calls = [
         {"trip_id": str(trip), "stop_id": stop}
