@@ -1,6 +1,6 @@
 """Instants and epoch seconds. Everything is UTC, whatever the session's time zone."""
 
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,12 @@ def as_utc(moment: datetime | date | str) -> datetime:
     return moment.astimezone(timezone.utc)
 
 
+def nearest_date(seconds: int) -> date:
+    """The date of an epoch second or, outside the years 1 to 9999, the first or last there is."""
+    first, last = _CALENDAR_RANGE
+    return date(1970, 1, 1) + timedelta(days=min(max(seconds, first), last) // SECONDS_PER_DAY)
+
+
 def _in_calendar(seconds: ColumnOrName) -> Column:
     seconds = as_column(seconds)
     return F.when(seconds.between(*_CALENDAR_RANGE), seconds)

@@ -77,6 +77,8 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """A plain Parquet table as a stream that also picks up files added to it later."""
+        if not self._is_plain(name):
+            raise FileNotFoundError(f"{self.path(name)} is missing, and a store can't be streamed")
         reader = self.spark.readStream.schema(ALL_TABLES[name])
         reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         # As a glob, the path may be a single file. Otherwise the source insists on a folder.

@@ -20,6 +20,7 @@ from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from stopwise.schemas import schema_of
@@ -225,6 +226,12 @@ class Table:
         return [f"{self.folder.uri}/data/{write}" for write in unused]
 
 
+def with_part(scanned: DataFrame) -> DataFrame:
+    """Add to rows straight from :meth:`Table.scan` the path of the ``part`` that each lies in."""
+    path = F.regexp_extract(F.input_file_name(), r".*/data/(write=.*)/", 1)
+    return scanned.withColumn("part", path)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any :class:`Table`, for readers that don't know how it was declared."""
     version = Table(spark, path, StructType()).version()

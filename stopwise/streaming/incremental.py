@@ -1,21 +1,25 @@
 """Keep a result table exact under a stream whose rows may come in any order, however late.
 
 A watermark would drop late rows, and without one Spark's state store would grow for ever. So the
-state lives in tables filed by day, and a batch reads and rewrites only the days it can affect.
+state lives in tables filed by day. A batch reads only as far back as its rows reach, and rewrites
+only the parts of a table in which a row has changed.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stopwise.functions.times import nearest_date
 from stopwise.jobs.compaction import compact
+from stopwise.session import materialize_and_measure
 from stopwise.storage.table import Part, Table
 from stopwise.streaming.runner import await_all, start_batches
 
-# A day is compacted after this many batches have added to it, since every batch reads it.
+# A day is compacted after this many batches have added to it, since every batch reads from it.
 APPENDS_PER_COMPACTION = 30
 
 
@@ -37,11 +41,16 @@ class News(NamedTuple):
     rows: DataFrame
     days: set[date | None]
 
-    @property
-    def eve(self) -> date:
-        """The day before the earliest, as far back as a short look-back can reach."""
-        earliest = min((day for day in self.days if day), default=date.max)
-        return earliest - timedelta(days=1) if earliest > date.min else earliest
+    def first_second(self, time: str) -> int:
+        """The epoch second in which the earliest value of the column ``time`` lies."""
+        return self.rows.agg(F.min(time).cast("long")).first()[0]
+
+
+class Revision(NamedTuple):
+    """The result rows that some news may affect: as ``stored``, with their ``part``, and as due."""
+
+    stored: DataFrame
+    due: DataFrame
 
 
 def maintain(
@@ -55,6 +64,7 @@ def maintain(
     def apply(rows: DataFrame, batch_id: int) -> None:
         update(rows, {"batch": batch_id})
 
+    table.create()
     checkpoint_dir = f"{table.folder.uri}/checkpoint"
     return Monitor(start_batches(stream, checkpoint_dir, apply, interval_seconds), table)
 
@@ -64,14 +74,14 @@ def maintain_with_history(
     history: Table,
     table: Table,
     derive: Callable[[DataFrame], DataFrame],
-    revise: Callable[[News], tuple[DataFrame, Sequence[Part]]],
+    revise: Callable[[News], Revision],
     interval_seconds: int | None,
     condense: Callable[[DataFrame], DataFrame] = DataFrame.distinct,
 ) -> Monitor:
     """Keep ``table`` equal to ``derive`` of all ``facts``, which gather in ``history``.
 
     ``condense`` reduces a batch to distinct rows that say all that ``derive`` needs to know.
-    Once there is a history, ``revise(news)`` gives the rows that replace some parts of ``table``.
+    Once there is a history, ``revise`` derives again just what a batch's news can affect.
     History is committed last, so a batch replayed after a failure finds the same rows to be news.
     """
 
@@ -81,13 +91,21 @@ def maintain_with_history(
         staged = stage_unseen(history, condense(rows))
         if staged and not table.has_applied(marks):
             news = News(history.scan(staged), {part.day for part in staged})
-            revised, stale = revise(news) if history.parts() else (derive(news.rows), [])
-            table.replace(revised, stale, marks)
+            if history.parts():
+                _apply_revision(table, revise(news), marks)
+            else:
+                table.append(derive(news.rows), marks)
         commit_and_tidy(history, staged, marks)
 
     return maintain(facts, table, update, interval_seconds)
 
 
+def rows_since(table: Table, time: str, second: int) -> DataFrame:
+    """The rows of a table filed by the column ``time`` in which that is ``second`` or later."""
+    bound = F.lit(second).cast(table.schema[time].dataType)
+    return table.scan(table.parts(first_day=nearest_date(second))).where(F.col(time) >= bound)
+
+
 def stage_unseen(table: Table, rows: DataFrame) -> list[Part]:
     """Stage those of the distinct ``rows`` that ``table`` lacks, reading only their days of it."""
     staged = table.stage(rows, "appended")
@@ -95,12 +113,35 @@ def stage_unseen(table: Table, rows: DataFrame) -> list[Part]:
     shared = {part.day for part in staged} & {part.day for part in stored}
     if not shared:
         return staged
-    offered, known = ([part for part in parts if part.day in shared] for parts in (staged, stored))
-    unseen = table.stage(table.scan(offered).subtract(table.scan(known)), "appended")
+    offered, known = (
+        table.scan([part for part in parts if part.day in shared]) for parts in (staged, stored)
+    )
+    # A batch is far smaller than its days, so this keeps most of them out of the shuffle.
+    known = known.join(offered.select(*table.sort_by), list(table.sort_by), "left_semi")
+    unseen = table.stage(offered.subtract(known.select(*offered.columns)), "appended")
     return [part for part in staged if part.day not in shared] + unseen
 
 
-def commit_and_tidy(table: Table, staged: Sequence[Part], marks: Mapping[str, int]) -> None:
+def commit_and_tidy(
+    table: Table, staged: Sequence[Part], marks: Mapping[str, int], drop: Sequence[Part] = ()
+) -> None:
     """Commit a batch's appended parts, and compact any day that has gathered many."""
-    table.commit(staged, marks=marks)
+    table.commit(staged, drop, marks)
     compact(table, APPENDS_PER_COMPACTION)
+
+
+def _apply_revision(table: Table, revision: Revision, marks: Mapping[str, int]) -> None:
+    """Add the due rows that aren't stored, and rewrite the parts with rows no longer due."""
+    differing = (
+        revision.stored.select(*table.schema.names, "part")
+        .unionByName(revision.due, allowMissingColumns=True)
+        .groupBy(*table.schema.names)
+        .agg(F.max("part").alias("part"), F.count("*").alias("sides"))
+        .where("sides = 1")
+        .drop("sides")
+    )
+    changes, outdated = materialize_and_measure(differing, "changes", parts=F.collect_set("part"))
+    stale = [part for part in table.parts() if part.path in outdated["parts"]]
+    kept = table.scan(stale).subtract(changes.where("part IS NOT NULL").drop("part"))
+    rows = kept.union(changes.where("part IS NULL").drop("part"))
+    commit_and_tidy(table, table.stage(rows, "appended"), marks, drop=stale)

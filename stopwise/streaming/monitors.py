@@ -26,18 +26,18 @@ from stopwise.operators.joins import look_up, with_least
 from stopwise.operators.picks import greatest_per_key
 from stopwise.schemas import DOUBLE, INSTANT, LONG, TEXT, VEHICLE_POSITIONS, schema_of
 from stopwise.session import materialize_and_measure
-from stopwise.storage.table import Part, Table
+from stopwise.storage.table import Table, with_part
 from stopwise.streaming.incremental import (
     Monitor,
     News,
+    Revision,
     commit_and_tidy,
     maintain,
     maintain_with_history,
+    rows_since,
     stage_unseen,
 )
 
-Revision = tuple[DataFrame, list[Part]]
-
 DELAY_WINDOWS = schema_of(
     route_id=TEXT,
     window_start=INSTANT,
@@ -149,26 +149,27 @@ def watch_vehicle_sessions(
     positions: DataFrame, path: str, interval_seconds: int | None = None
 ) -> Monitor:
     """The :func:`vehicle_sessions` so far. A late report may unite two of them."""
-    spark, vehicle = positions.sparkSession, ["vehicle_id"]
+    vehicle = ["vehicle_id"]
     facts = positions.where("timestamp > 0").select("vehicle_id", "timestamp", "trip_id")
     history = _history(facts, path, epoch_date("timestamp"), "timestamp")
-    table = Table(spark, path, SESSIONS, ("end_date", epoch_date("last_timestamp")))
+    table = Table(facts.sparkSession, path, SESSIONS, ("end_date", epoch_date("last_timestamp")))
 
     def revise(news: News) -> Revision:
-        stale = table.parts(first_day=news.eve)
         earliest = news.rows.groupBy(vehicle).agg(F.min("timestamp").alias("since"))
-        stored = look_up(table.scan(stale), earliest, vehicle)
-        reopened = (F.expr("since - last_timestamp") < SESSION_GAP_SECONDS).eqNullSafe(True)
-        starts = earliest.union(stored.where(reopened).select("vehicle_id", "first_timestamp"))
+        reach = news.first_second("timestamp") - SESSION_GAP_SECONDS
+        recent = with_part(rows_since(table, "last_timestamp", reach))
+        reopened = look_up(recent, earliest, vehicle, "inner").where(
+            F.expr("since - last_timestamp") < SESSION_GAP_SECONDS
+        )
+        starts = earliest.union(reopened.select("vehicle_id", "first_timestamp"))
         scope, first = materialize_and_measure(
             starts.groupBy(vehicle).agg(F.min("since").alias("since")),
             "reopened-sessions",
-            day=epoch_date(F.min("since")),
+            second=F.min("since"),
         )
-        known = history.scan(history.parts(first_day=first["day"]))
-        affected = look_up(known, scope, vehicle, "inner").where("timestamp >= since").drop("since")
-        kept = stored.where(~reopened).drop("since")
-        return kept.unionByName(vehicle_sessions(affected.union(news.rows))), stale
+        known = look_up(rows_since(history, "timestamp", first["second"]), scope, vehicle, "inner")
+        affected = known.where("timestamp >= since").drop("since")
+        return Revision(reopened, vehicle_sessions(affected.union(news.rows)))
 
     return maintain_with_history(facts, history, table, vehicle_sessions, revise, interval_seconds)
 
@@ -177,27 +178,23 @@ def watch_trips_with_vehicles(
     trip_updates: DataFrame, positions: DataFrame, path: str, interval_seconds: int | None = None
 ) -> Monitor:
     """The :func:`trips_with_vehicles` so far. A late position replaces its trip's unmatched row."""
-    spark, trip = positions.sparkSession, ["trip_id"]
     facts = (
         positions.select("trip_id", "fetched_at", "vehicle_id")
         .unionByName(trip_updates.select("trip_id", "fetched_at"), allowMissingColumns=True)
         .where("trip_id != ''")
     )
     history = _history(facts, path, utc_date("fetched_at"), "fetched_at")
-    table = Table(spark, path, MATCHES, ("fetch_date", utc_date("update_fetched_at")))
+    table = Table(facts.sparkSession, path, MATCHES, ("fetch_date", utc_date("update_fetched_at")))
 
     def derive(rows: DataFrame) -> DataFrame:
         return trips_with_vehicles(rows.where("vehicle_id IS NULL"), rows.dropna())
 
     def revise(news: News) -> Revision:
-        stale = table.parts(first_day=news.eve)
-        since = F.min("fetched_at") - F.expr(f"INTERVAL {POLL_SECONDS} SECONDS")
-        scope = news.rows.groupBy(trip).agg(since.alias("since"))
-        known = history.scan(history.parts(first_day=news.eve))
-        affected = look_up(known, scope, trip, "inner").where("fetched_at >= since").drop("since")
-        kept = look_up(table.scan(stale), scope, trip)
-        kept = kept.where("since IS NULL OR update_fetched_at < since").drop("since")
-        return kept.unionByName(derive(affected.union(news.rows))), stale
+        reach = news.first_second("fetched_at") - POLL_SECONDS
+        trips = news.rows.select("trip_id")
+        stored = with_part(rows_since(table, "update_fetched_at", reach))
+        known = rows_since(history, "fetched_at", reach).join(trips, "trip_id", "left_semi")
+        return Revision(stored.join(trips, "trip_id", "left_semi"), derive(known.union(news.rows)))
 
     return maintain_with_history(facts, history, table, derive, revise, interval_seconds)
 
@@ -214,12 +211,14 @@ def watch_delay_incidents(
     table = Table(facts.sparkSession, path, INCIDENTS, day)
 
     def revise(news: News) -> Revision:
-        stale = [part for part in table.parts() if part.day in news.days]
-        known = history.scan([part for part in history.parts() if part.day in news.days])
-        runs = news.rows.select(*RUN_KEY).distinct()
-        affected = look_up(known, runs, RUN_KEY, "left_semi")
-        kept = look_up(table.scan(stale), runs, RUN_KEY, "left_anti")
-        return kept.unionByName(delay_incidents(affected.union(news.rows))), stale
+        stored, known = (
+            each.scan([part for part in each.parts() if part.day in news.days])
+            for each in (table, history)
+        )
+        runs = news.rows.select(*RUN_KEY)
+        readings = known.join(runs, RUN_KEY, "left_semi").union(news.rows)
+        affected = with_part(stored).join(runs, RUN_KEY, "left_semi")
+        return Revision(affected, delay_incidents(readings))
 
     return maintain_with_history(
         facts, history, table, delay_incidents, revise, interval_seconds, condense=delay_readings
@@ -235,18 +234,18 @@ def watch_alert_changes(
     table = Table(facts.sparkSession, path, ALERT_CHANGES, ("fetch_date", utc_date("fetched_at")))
 
     def revise(news: News) -> Revision:
-        stale = table.parts(first_day=news.eve)
-        scope = news.rows.groupBy(ALERT_IDENTITY).agg(F.min("fetched_at").alias("since"))
+        reach = news.first_second("fetched_at")
+        is_recent = F.col("fetched_at") >= F.timestamp_seconds(F.lit(reach))
 
-        def scoped(rows: DataFrame, condition: str) -> DataFrame:
-            return look_up(rows, scope, ALERT_IDENTITY).where(condition).drop("since")
+        def mentioned(rows: DataFrame) -> DataFrame:
+            return rows.join(news.rows.select(*ALERT_IDENTITY), ALERT_IDENTITY, "left_semi")
 
         # An alert's earlier changes stand in for all of its earlier sightings.
-        earlier = scoped(table.read(), "fetched_at < since").drop("change")
-        affected = scoped(history.scan(history.parts(first_day=news.eve)), "fetched_at >= since")
-        sightings = affected.union(news.rows).unionByName(earlier, allowMissingColumns=True)
-        kept = scoped(table.scan(stale), "since IS NULL OR fetched_at < since")
-        return kept.unionByName(scoped(alert_changes(sightings), "fetched_at >= since")), stale
+        earlier = table.read().where(~is_recent).drop("change")
+        known = rows_since(history, "fetched_at", reach)
+        sightings = mentioned(known.unionByName(earlier, allowMissingColumns=True))
+        due = alert_changes(sightings.unionByName(news.rows)).where(is_recent)
+        return Revision(mentioned(with_part(rows_since(table, "fetched_at", reach))), due)
 
     return maintain_with_history(facts, history, table, alert_changes, revise, interval_seconds)
 

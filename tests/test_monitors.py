@@ -73,11 +73,15 @@ def test_a_late_report_unites_two_sessions_across_midnight(spark, tmp_path, monk
     )
 
 
-def test_a_position_after_midnight_matches_a_poll_before_it(spark, tmp_path):
+def test_polls_match_across_midnight_and_unchanged_rows_stay_in_place(spark, tmp_path):
     def arrive(updates: list, positions: list):
         folder = write_tables(tmp_path, {"trip_updates": updates, "vehicle_positions": positions})
         return monitors.stream_trips_with_vehicles(spark, folder, str(tmp_path / "out"))
 
     polled, seen = at(MIDNIGHT - 1), at(MIDNIGHT + 1)
     assert_same_rows(arrive([update(fetched_at=polled)], []), [("T1", polled, None, None)])
-    assert_same_rows(arrive([], [position(fetched_at=seen)]), [("T1", polled, "V1", seen)])
+    matched = arrive([], [position(fetched_at=seen)])
+    assert_same_rows(matched, [("T1", polled, "V1", seen)])
+    added_to = arrive([update(fetched_at=at(MIDNIGHT - 2))], [])
+    assert added_to.count() == 2
+    assert set(matched.inputFiles()) < set(added_to.inputFiles())
