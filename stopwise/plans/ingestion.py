@@ -20,6 +20,8 @@ from stopwise.sources import landing
 from stopwise.sources.tables import Tables
 from stopwise.streaming import ingest
 
+_FILES_PER_TASK = 500
+
 
 def create_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Create whichever realtime tables the store lacks, and give each one's schema and size."""
@@ -163,8 +165,11 @@ def scan_feed_snapshots(
 ) -> DataFrame:
     """Replay the captured payloads into a landing folder, and take stock of the files there."""
     out_dir = out_dir or scratch_path(spark, "landing")
-    landing.land_feed_snapshots(Tables(spark, data_dir)["feed_snapshots"], out_dir)
-    return landing.scan_feed_snapshots(spark, out_dir).selectExpr(
+    files = landing.land_feed_snapshots(Tables(spark, data_dir)["feed_snapshots"], out_dir)
+    # Left to itself, Spark would start a task for every 32 of these small files.
+    tasks = max(spark.sparkContext.defaultParallelism, files // _FILES_PER_TASK)
+    scanned = landing.scan_feed_snapshots(spark, out_dir).coalesce(tasks)
+    return scanned.selectExpr(
         "snapshot_id", "feed", "fetched_at", "n_bytes", "sha2(content, 256) AS sha256", "path"
     )
 

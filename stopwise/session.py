@@ -16,9 +16,11 @@ Result = TypeVar("Result")
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where a join's partitions turn out to be this small, hash them instead of sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Polled feeds compress about twenty-fold, so even a small file is worth splitting.
+    # Polled feeds compress so well that even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
