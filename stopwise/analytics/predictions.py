@@ -16,7 +16,6 @@ from stopwise.operators.joins import look_up, with_least
 from stopwise.operators.lookups import latest_cycle
 from stopwise.operators.ordered import Series, with_stretches
 from stopwise.operators.picks import first_per_key, greatest_per_key, top_per_key
-from stopwise.operators.quantiles import nearest_rank, ranked_values
 
 _PREDICTED = ["stop_id", "arrival_time", "arrival_delay", "departure_time", "schedule_relationship"]
 
@@ -127,22 +126,18 @@ def delay_incidents(
     )
 
 
-def delay_percentiles(trip_updates: DataFrame) -> DataFrame:
-    """Percentiles of the predicted delays per route, and of all routes under a null one.
+def approx_delay_quantiles(trip_updates: DataFrame, accuracy: int = 400) -> DataFrame:
+    """Estimated delay percentiles per route, and of all routes under a null one.
 
-    Each is a delay that occurred. Delays are whole seconds and repeat a great deal, so counting
-    them is several times cheaper than feeding every row to a sketch, and it leaves no rank error.
+    Each is a delay that occurred, at most ``1 / accuracy`` of the rows away from its true rank.
+    Only small sketches are shuffled, however many rows a route has.
     """
-    counts = trip_updates.where(IS_ARRIVAL).groupBy("route_id", "arrival_delay").count()
-    scope = ["is_route", "route_id"]
-    twice = counts.selectExpr(
-        "stack(2, true, route_id, false, '') AS (is_route, route_id)", "arrival_delay", "count"
-    )
-    percentiles = [nearest_rank("arrival_delay", p / 100).alias(f"p{p}") for p in (50, 90, 99)]
-    return (
-        ranked_values(twice, scope, "arrival_delay", weight="count")
-        .groupBy(*scope)
-        .agg(F.sum("n").alias("predictions"), *percentiles)
-        .withColumn("route_id", F.when(F.col("is_route"), F.col("route_id")))
-        .drop("is_route")
+    estimates = (
+        trip_updates.where(IS_ARRIVAL)
+        .rollup("route_id")
+        .agg(
+            F.count("*").alias("predictions"),
+            F.percentile_approx("arrival_delay", [0.5, 0.9, 0.99], accuracy).alias("p"),
+        )
     )
+    return estimates.selectExpr("route_id", "predictions", "p[0] p50", "p[1] p90", "p[2] p99")

@@ -91,9 +91,9 @@ FROM errors GROUP BY ALL
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 50th, 90th and 99th percentile of all delays ever predicted, per route and overall.
+    """Estimated 50th, 90th and 99th percentiles of all predicted delays, by route and overall.
 
     Every poll counts, so this describes what passengers were shown rather than what happened. The
     overall row has a null route.
     """
-    return predictions.delay_percentiles(Tables(spark, data_dir)["trip_updates"])
+    return predictions.approx_delay_quantiles(Tables(spark, data_dir)["trip_updates"])

@@ -3,6 +3,7 @@ import random
 import threading
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from stopwise.plans import ingestion
@@ -95,6 +96,23 @@ def test_a_crash_just_after_a_commit_neither_loses_nor_repeats(spark, tmp_path,
     assert store.quarantine("alerts").read().count() == 1
 
 
+def test_retried_tasks_neither_repeat_rows_nor_count_them_twice(spark, awkward_dir, monkeypatch):
+    frame_class = type(spark.range(1))
+    map_in_arrow = frame_class.mapInArrow
+
+    def map_and_fail_once(rows, function, schema):
+        def run(batches):
+            yield from function(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("worker lost")
+
+        return map_in_arrow(rows, run, schema)
+
+    monkeypatch.setattr(frame_class, "mapInArrow", map_and_fail_once)
+    counts = ingestion.ingest_once(spark, awkward_dir)
+    assert_same_rows(counts, plain_feeds.ingest_once(awkward_dir))
+
+
 def test_a_following_stream_reports_batches_and_resumes_after_a_stop(spark, tmp_path):
     store, landing = RealtimeStore(spark, str(tmp_path / "store")), tmp_path / "landing"
     payloads = land(spark, landing, (1, "vehicle_positions", PAYLOAD))
