@@ -123,7 +123,6 @@ def job_parameters(job: Job, assignments: Sequence[str]) -> dict[str, object]:
     declared = typing.get_type_hints(job)
     readers = {
         int: int,
-        int | None: int,
         float: float,
         bool: lambda text: text.lower() == "true",
         Sequence[str] | None: lambda text: text.split(","),

@@ -22,7 +22,7 @@ def activity_table(spark: SparkSession, path: str) -> Table:
 
 
 def summarize_days(log: DataFrame, table: Table) -> None:
-    """Store a summary for each fetch date of the prediction ``log`` that has new rows."""
+    """Store a summary for each of the prediction ``log``'s :func:`pending_days`."""
     rows, marks = pending_days(log, table)
     if not marks:
         return

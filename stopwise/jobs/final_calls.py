@@ -21,8 +21,10 @@ def final_calls_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, FINAL_CALLS, service_date, sort_by=CALL_KEY)
 
 
-def merge_final_calls(log: DataFrame, table: Table, days: Sequence[date] | None = None) -> None:
-    """Merge fetch dates of the prediction ``log``: ``days``, or else all that have new rows.
+def merge_final_calls(
+    log: DataFrame, table: Table, days: Sequence[date | str] | None = None
+) -> None:
+    """Merge fetch dates of the prediction ``log``: ``days``, or else its :func:`pending_days`.
 
     Only those days of the log are read, and only the service dates that they touch are rewritten.
     Days may be merged in any order and more than once.

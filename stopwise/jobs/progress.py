@@ -1,35 +1,47 @@
 """Work out which days of an append-only log a derived table hasn't caught up with."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.times import as_utc
 from stopwise.storage.table import Table
 
+# How far behind the newest day a day that was taken in is still watched for late cycles.
+GRACE = timedelta(days=3)
+
 
 def pending_days(
-    log: DataFrame, table: Table, among: Sequence[date] | None = None
+    log: DataFrame, table: Table, among: Sequence[date | str] | None = None
 ) -> tuple[DataFrame, dict[str, int]]:
-    """The rows of the fetch dates that have grown, and the marks to commit along with them.
+    """The rows of the fetch dates that are new or have grown, and the marks to commit with them.
 
-    A mark is a day's row count. Counting a stored log reads only Parquet footers, and also
-    notices a cycle that was appended to an old day late.
+    A mark is a day's row count, which a stored log gives from its Parquet footers. Days taken in
+    longer ago than :data:`GRACE` aren't looked at again, unless they are named in ``among``.
     """
-    reached = table.version().marks
-    if among is not None:
-        log = _on_days(log, among)
+    reached = {date.fromisoformat(day): count for day, count in table.version().marks.items()}
+    if among is None:
+        newest = max(reached, default=None)
+        log = _select_days(log, [day for day in reached if newest - day > GRACE], keep=False)
+    else:
+        log = _select_days(log, [as_utc(day).date() for day in among])
     counts = log.groupBy("fetch_date").count().collect()
-    grown = {day: count for day, count in counts if count > reached.get(day.isoformat(), 0)}
-    return _on_days(log, list(grown)), {day.isoformat(): count for day, count in grown.items()}
+    grown = {day: count for day, count in counts if count > reached.get(day, 0)}
+    return _select_days(log, grown), {day.isoformat(): count for day, count in grown.items()}
+
+
+def _select_days(log: DataFrame, days: Iterable[date], keep: bool = True) -> DataFrame:
+    """Keep or drop days, both by date to prune folders and by time to skip row groups."""
+    days = sorted(days)
+    by_date, by_time = F.col("fetch_date").isin(days), F.lit(False)
+    for _, consecutive in groupby(enumerate(days), lambda each: each[1].toordinal() - each[0]):
+        by_time |= _fetched_on([day for _, day in consecutive])
+    return log.where(by_date & by_time if keep else ~by_date & ~by_time)
 
 
-def _on_days(log: DataFrame, days: Sequence[date]) -> DataFrame:
-    rows = log.where(F.col("fetch_date").isin(list(days)))
-    if not days:
-        return rows
-    # Where the log isn't filed by day, a range of times still lets the scan skip row groups.
-    end = as_utc(max(days)) + timedelta(days=1, microseconds=-1)
-    return rows.where(F.col("fetched_at").between(as_utc(min(days)), end))
+def _fetched_on(consecutive: Sequence[date]) -> Column:
+    end = as_utc(consecutive[-1]) + timedelta(days=1, microseconds=-1)
+    return F.col("fetched_at").between(as_utc(consecutive[0]), end)

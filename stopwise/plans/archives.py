@@ -6,21 +6,30 @@ from stopwise.analytics import integrity
 from stopwise.jobs import refresh
 from stopwise.operators.subset import DEFAULT_AGENCY
 from stopwise.session import save, scratch_path
-from stopwise.sources import archives, timetable_csv
+from stopwise.sources import archives, landing, timetable_csv
 from stopwise.sources.tables import Tables
 from stopwise.storage.schedule import ScheduleStore
 
 
 def refresh_schedule(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, agency_id: str = DEFAULT_AGENCY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    landing_dir: str | None = None,
+    agency_id: str = DEFAULT_AGENCY,
 ) -> DataFrame:
     """Store one agency's part of each publisher's newest usable archive, and report its size.
 
-    Timetables change rarely, so this is run apart from ingestion, about daily. If a publisher's
-    newest download is broken or has lost the agency, the one before it is used.
+    Timetables change rarely, so this is run apart from ingestion, about daily. Archives come from
+    ``landing_dir``, or else from the table ``schedule_archives``. If a publisher's newest is broken
+    or has lost the agency, the one before it is used.
     """
+    if landing_dir:
+        downloads = landing.scan_schedule_archives(spark, landing_dir)
+    else:
+        downloads = Tables(spark, data_dir)["schedule_archives"]
     store = ScheduleStore(spark, out_dir or scratch_path(spark, "store"))
-    return refresh.refresh_schedule(Tables(spark, data_dir)["schedule_archives"], store, agency_id)
+    return refresh.refresh_schedule(downloads, store, agency_id)
 
 
 def list_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from stopwise.session import concurrently, save, scratch_path
 from stopwise.sources import landing
 from stopwise.sources.tables import Tables
 from stopwise.streaming import ingest
+from stopwise.streaming.runner import DEFAULT_INTERVAL_SECONDS
 
 _FILES_PER_TASK = 500
 
@@ -38,32 +39,42 @@ def create_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def ingest_once(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    landing_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Store every payload that is still waiting, and count payloads and rows for each table.
 
-    This is the job to schedule when minutes of latency are fine. Malformed payloads go to the
-    store's quarantine unless ``strict`` is set. Run again on the same ``out_dir``, it takes only
-    files added since.
+    This is the job to schedule when minutes of latency are fine. Payloads come from
+    ``landing_dir``, or else from the table ``feed_snapshots``. Malformed ones go to the store's
+    quarantine unless ``strict`` is set. Run again on the same ``out_dir``, it takes only files
+    added since.
     """
     tables = Tables(spark, data_dir)
     store = tables.realtime_store(out_dir)
-    return ingest.ingest_once(ingest.Payloads.from_table(tables), store, strict)
+    return ingest.ingest_once(_payloads(tables, landing_dir), store, strict)
 
 
 def ingest_stream(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    interval_seconds: int | None = None,
+    landing_dir: str | None = None,
+    follow: bool = False,
+    interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
 ) -> DataFrame:
     """Stream payloads into the store, then summarise it by table, fetch date and route.
 
-    Given an interval, this runs until it is interrupted. Otherwise it ends once it has caught up.
+    With ``follow`` it looks for new payloads every ``interval_seconds``, but at most every 15,
+    until it is interrupted. Otherwise it ends once it has caught up. Each batch's row counts are
+    logged.
     """
     tables = Tables(spark, data_dir)
     store = tables.realtime_store(out_dir)
-    ingest.ingest_stream(ingest.Payloads.from_table(tables), store, interval_seconds)
+    payloads = _payloads(tables, landing_dir)
+    ingest.ingest_stream(payloads, store, interval_seconds if follow else None)
     stored = [
         store.read(name).selectExpr(f"'{name}' table_name", "route_id", "entity_id", "fetched_at")
         for name in FEEDS
@@ -174,6 +185,12 @@ def scan_feed_snapshots(
     )
 
 
+def _payloads(tables: Tables, landing_dir: str | None) -> ingest.Payloads:
+    if landing_dir:
+        return ingest.Payloads.from_landing(tables.spark, landing_dir)
+    return ingest.Payloads.from_table(tables)
+
+
 def _write_feed(tables: Tables, feed: str, out_dir: str | None) -> DataFrame:
     store = tables.realtime_store(out_dir)
     store_payloads(tables["feed_snapshots"], feed, store)

@@ -1,5 +1,6 @@
 """Jobs that check or rewrite the logs, or keep tables derived from them."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,14 +82,20 @@ def _control_totals(log: DataFrame, sequence: str) -> DataFrame:
     )
 
 
-def merge_final_calls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_final_calls(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: Sequence[str] | None = None,
+) -> DataFrame:
     """Merge the log's new days into the table of each stop's last prediction, and read it back.
 
     The table is a small fraction of the log. Run daily on the same ``out_dir``, this merges one day
-    at a time, along with any older day that has gained rows.
+    at a time, along with any recent day that has gained rows. Name ``days`` after backfilling older
+    ones.
     """
     table = final_calls.final_calls_table(spark, out_dir or scratch_path(spark, "final-calls"))
-    final_calls.merge_final_calls(Tables(spark, data_dir).log("trip_updates"), table)
+    final_calls.merge_final_calls(Tables(spark, data_dir).log("trip_updates"), table, days)
     return table.read()
 
 

@@ -8,7 +8,8 @@ lists the folders that make up the table::
     versions/<number>.json
 
 Nothing is ever deleted, so a reader is never disturbed. :meth:`Table.superseded` names the
-folders that an expiry policy may remove. A table takes one writer at a time, plus compaction.
+folders that an expiry policy may remove. A table takes one writer at a time. Compaction may run
+beside it where a rename never overwrites, as on HDFS.
 """
 
 import json

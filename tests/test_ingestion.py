@@ -67,6 +67,12 @@ def test_a_rerun_takes_only_new_files_however_old_they_are(spark, tmp_path):
     assert_same_rows(store.read("alerts").select("fetched_at"), [(at(1000),), (at(MIDNIGHT + 2),)])
 
 
+def test_a_landing_folder_gives_the_same_counts_as_the_captured_table(spark, awkward_dir, tmp_path):
+    land_feed_snapshots(Tables(spark, awkward_dir)["feed_snapshots"], str(tmp_path))
+    counts = ingestion.ingest_once(spark, awkward_dir, landing_dir=str(tmp_path))
+    assert_same_rows(counts, plain_feeds.ingest_once(awkward_dir))
+
+
 def test_a_strict_failure_stops_only_its_own_feed(spark, tmp_path):
     store = RealtimeStore(spark, str(tmp_path / "store"))
     captures = [(number, feed, PAYLOAD) for number, feed in enumerate(FEEDS)]

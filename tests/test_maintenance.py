@@ -104,6 +104,18 @@ def test_rows_appended_to_an_old_day_are_noticed(spark, awkward_dir, tmp_path):
     assert_same_rows(counted, maintenance.approx_distinct_activity(spark, folder))
 
 
+def test_days_merged_long_ago_are_only_read_again_on_request(spark, tmp_path):
+    def merge(arrived: list[tuple[int, int]], days=None) -> list[int]:
+        rows = [update(stop_sequence=n, fetched_at=at(day * 86_400)) for n, day in arrived]
+        folder = write_tables(tmp_path, {"trip_updates": rows})
+        merged = maintenance.merge_final_calls(spark, folder, str(tmp_path / "calls"), days)
+        return sorted(row["stop_sequence"] for row in records(merged))
+
+    assert merge([(1, 0), (2, 2), (3, 9)]) == [1, 2, 3]
+    assert merge([(4, 0), (5, 1), (6, 9)]) == [1, 2, 3, 5, 6]
+    assert merge([], days=["1970-01-01"]) == [1, 2, 3, 4, 5, 6]
+
+
 def test_activity_estimates_are_close(spark, data_dir):
     log = read_table(data_dir, "trip_updates")
     days = {**grouped(log, fetch_date), None: log}
