@@ -17,8 +17,10 @@ def search(calls: DataFrame, starts: DataFrame) -> DataFrame:
     longest journey and stops are never paired up within trips. This follows RAPTOR (Delling,
     Pajor and Werneck, 2012).
     """
-    # Kept partitioned by trip, the calls needn't be shuffled again in every pass.
-    calls = _with_sections(calls).persist()
+    # Kept partitioned by trip, the calls needn't be shuffled again in every pass. Cached partitions
+    # aren't coalesced, so their number follows the size of the table.
+    tasks = max(len(calls.inputFiles()), calls.sparkSession.sparkContext.defaultParallelism)
+    calls = _with_sections(calls.repartition(tasks, "trip_id")).persist()
     best = starts.withColumns({"rides": F.lit(0).cast("long"), "improved": F.lit(True)})
     try:
         while True:

@@ -123,7 +123,8 @@ NEAREST_STOP_SQL = f"""
 WITH {FIXES}, {PLATFORMS},
 near AS (
     SELECT vehicle_id, timestamp, stop_id, {metres("f.lat", "f.lon", "p.lat", "p.lon")} AS metres
-    FROM fixes f JOIN platforms p ON p.lat BETWEEN f.lat - 0.001 AND f.lat + 0.001
+    FROM fixes f JOIN (SELECT *, floor(lat * 1000) + unnest([-1, 0, 1]) AS band FROM platforms) p
+        ON floor(f.lat * 1000) = band
     WHERE metres <= 100
     QUALIFY row_number() OVER (PARTITION BY vehicle_id, timestamp ORDER BY metres, stop_id) = 1)
 SELECT vehicle_id, timestamp, stop_id, metres
