@@ -13,7 +13,7 @@ from stopwise.session import materialize, materialize_and_measure
 
 
 def component_leaders(edges: DataFrame, batches_at_once: int = 100) -> DataFrame:
-    """Map each ``node`` of the undirected text edges ``(a, b)`` to one ``leader`` per component.
+    """Map each ``node`` of the undirected edges ``(a, b)`` to one ``leader`` per component.
 
     In each pass a task finds what is connected within a bounded number of its Arrow batches. Each
     node then merges into the node of least hash that it was found to be connected to, and the
@@ -46,17 +46,18 @@ def _merged_into(edges: DataFrame, seed: int, batches_at_once: int) -> DataFrame
     def offers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for links in map(pd.concat, batched(batches, batches_at_once)):
             ends, nodes = pd.factorize(np.concatenate([links["a"], links["b"]]))
-            hashes = pd.util.hash_array(nodes, hash_key=f"{seed:016}").view(np.int64)
+            hashes = pd.util.hash_array(pd.util.hash_array(nodes) + seed).view(np.int64)
             by_hash = np.argsort(hashes)
-            least = by_hash[_least_connected(np.argsort(by_hash)[ends].reshape(2, -1), len(nodes))]
+            least = by_hash[least_connected(np.argsort(by_hash)[ends].reshape(2, -1), len(nodes))]
             offer = {"node": nodes[by_hash], "hash": hashes[least], "leader": nodes[least]}
             yield pd.DataFrame(offer)
 
-    offered = edges.mapInPandas(offers, "node string, hash long, leader string")
+    kind = edges.schema["a"].dataType.simpleString()
+    offered = edges.mapInPandas(offers, f"node {kind}, hash long, leader {kind}")
     return offered.groupBy("node").agg(F.expr("min((hash, leader)).leader").alias("leader"))
 
 
-def _least_connected(ends: np.ndarray, count: int) -> np.ndarray:
+def least_connected(ends: np.ndarray, count: int) -> np.ndarray:
     """For each of ``count`` numbered nodes, the least that the 2 x n ``ends`` connect it to."""
     least = np.arange(count)
     while ((roots := least[ends])[0] != roots[1]).any():
