@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.operators.joins import look_up
-from stopwise.session import materialize, materialize_and_measure
+from stopwise.session import keeping_only_result, materialize, materialize_and_measure
 
 
+@keeping_only_result
 def component_leaders(edges: DataFrame, batches_at_once: int = 100) -> DataFrame:
     """Map each ``node`` of the undirected edges ``(a, b)`` to one ``leader`` per component.
 
@@ -67,6 +68,7 @@ def least_connected(ends: np.ndarray, count: int) -> np.ndarray:
     return least
 
 
+@keeping_only_result
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``score`` of each ``node`` of the directed edges ``(source, target, weight)``.
 
@@ -86,14 +88,20 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     scores = links.where("is_sink IS NOT NULL").select("node", F.lit(1 / nodes).alias("score"))
     sunk = size["sinks"] / nodes
     passed_on = [F.expr("sum(score * share) AS received"), F.expr("max(is_sink) AS is_sink")]
-    for _ in range(iterations):
-        received, by = materialize_and_measure(
-            links.join(scores, "node").groupBy("target").agg(*passed_on),
-            "scores",
-            sinks=F.expr("sum(if(is_sink, received, 0))"),
-        )
-        # Adding the changing base only now lets every pass reuse the join's generated code.
-        base = (1 - damping + damping * sunk) / nodes
-        scores = received.selectExpr("target AS node", f"{base}D + {damping}D * received AS score")
-        sunk = size["sinks"] * base + damping * (by["sinks"] or 0.0)
+    # Kept partitioned and sorted by node, the links needn't be shuffled again in every pass.
+    tasks = max(len(links.inputFiles()), edges.sparkSession.sparkContext.defaultParallelism)
+    links = links.repartition(tasks, "node").sortWithinPartitions("node").persist()
+    try:
+        for _ in range(iterations):
+            received, by = materialize_and_measure(
+                links.join(scores, "node", "left").groupBy("target").agg(*passed_on),
+                "scores",
+                sinks=F.expr("sum(if(is_sink, received, 0))"),
+            )
+            # Adding the changing base only now lets every pass reuse the join's generated code.
+            base = (1 - damping + damping * sunk) / nodes
+            scores = received.selectExpr("target node", f"{base}D + {damping}D * received AS score")
+            sunk = size["sinks"] * base + damping * (by["sinks"] or 0.0)
+    finally:
+        links.unpersist()
     return scores

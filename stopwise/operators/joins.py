@@ -1,5 +1,6 @@
 """Joins against tables that hold one row per key."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     shuffle, and a plain join reuses the partitioning of the aggregate instead. Null-safe keys
     give ``table`` a shuffle of its own. If it is small, Spark still broadcasts it.
     """
-    renamed = {key: f"_{key}_wanted" for key in keys}
+    renamed = {key: f"{key}_{uuid.uuid4().hex[:8]}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 

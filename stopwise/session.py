@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from stopwise.storage.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -27,6 +32,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -53,12 +60,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/stopwise/{label}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch tables made inside the block into a new folder, and remove it at the end."""
+    with Folder(spark, _scratch_folder(spark)).temporary_subfolder() as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return _temporary_folder.get() or f"{shared_folder(spark)}/stopwise"
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
+def save(rows: DataFrame, path: str, **options: object) -> DataFrame:
     """Write ``rows`` to a new Parquet folder and read them back. An existing one is an error."""
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -87,6 +109,18 @@ def materialize_and_measure(
     return save_and_measure(rows, scratch_path(rows.sparkSession, label), **aggregates)
 
 
+def keeping_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator write its result to the shared folder, and remove its other tables there."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        path = scratch_path(rows.sparkSession, operator.__name__)
+        with temporary_tables(rows.sparkSession):
+            return save(operator(rows, *arguments, **options), path)
+
+    return run
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
@@ -96,6 +130,12 @@ def concurrently(
     """
     with ThreadPoolExecutor() as pool:
         futures = {
-            item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
         }
     return {item: future.result() for item, future in futures.items()}
+
+
+def side_by_side(spark: SparkSession, *calls: Callable[[], Any]) -> list:
+    """The results of a few independent calls, made :func:`concurrently`."""
+    return list(concurrently(spark, lambda call: call(), calls).values())

@@ -43,15 +43,29 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
-        """Create a file that is never seen half written. False if the name is already taken."""
-        draft = self._path(f"{posixpath.dirname(name)}/.{uuid.uuid4().hex}.tmp")
-        stream = self._files.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Create or overwrite a small UTF-8 file."""
+        stream = self._files.create(self._path(name), True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        return not self.exists(name) and self._files.rename(draft, self._path(name))
+
+    def publish_text(self, name: str, text: str) -> bool:
+        """Create a file that is never seen half written. False if the name is already taken."""
+        draft = f"{posixpath.dirname(name)}/.{uuid.uuid4().hex}.tmp"
+        self.write_text(draft, text)
+        return not self.exists(name) and self._files.rename(self._path(draft), self._path(name))
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder under a new name, give its URI, and remove just that one afterwards."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._path(name))
+        try:
+            yield f"{self.uri}/{name}"
+        finally:
+            self._files.delete(self._path(name), True)
 
     def _path(self, name: str):
         return self._path_class(f"{self.uri}/{name}")
