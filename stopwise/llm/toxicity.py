@@ -1,12 +1,14 @@
 """Learn toxicity from confirmed toxic documents and unlabelled ones, with no clean examples.
 
-The classifier is linear in the words and word beginnings that a text has. It minimises the
-non-negative risk of Kiryo et al., "Positive-unlabeled learning with non-negative risk estimator"
-(2017).
+The classifier is linear in a text's terms, which are words and their beginnings. A term's value is
+the number of the text's distinct words that have it, over the root of the number of all of them, so
+that a long text isn't condemned by chance words. Training minimises the risk of Kiryo et al.,
+"Positive-unlabeled learning with non-negative risk estimator" (2017).
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +23,24 @@ from stopwise.llm.words import ALPHANUMERIC, Words, split_words
 from stopwise.session import materialize_and_measure
 
 # Beginnings of these lengths let the model recognise inflections that it has never seen.
-STEM_LENGTHS = (3, 4, 5, 6)
+STEM_LENGTHS = range(3, 9)
 
 _MIN_EVIDENCE = 3.0
-_STEPS = 400
-_STEP_SIZE = 0.1
-_SPARSITY = 0.3
+_VOTES_PER_TEXT = 3
+_STEPS = 200
+_STEP_SIZE = 0.3
+
+
+class Features(NamedTuple):
+    """The entries of a sparse matrix that has a row for each text and a column for each term."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def times(self, weights: np.ndarray, count: int) -> np.ndarray:
+        """The weighted sum of each of ``count`` rows."""
+        return np.bincount(self.rows, weights[self.columns] * self.values, count)
 
 
 @dataclass(frozen=True)
@@ -50,7 +64,7 @@ def fit_toxicity(
 
     ``prior`` is the share of all documents that is toxic, confirmed or not. The samples hold at
     most ``max_confirmed`` and ``max_unlabelled`` documents. Their texts stay on the cluster: only
-    which of the ``max_terms`` most telling terms each one has is collected.
+    their values of the ``max_terms`` most telling terms are collected.
 
     Repeated ids count once, and ids that are null or name no document are ignored. If no document
     is confirmed, or the prior is 0 or 1, the model scores every text as the prior.
@@ -69,89 +83,86 @@ def fit_toxicity(
         return ToxicityModel([], np.zeros(0), _log_odds(prior))
 
     odds = sizes["confirmed"] / (sizes["all"] - sizes["confirmed"])
-    terms = _telling_terms(sample, odds, prior, max_terms)
-
-    def features(chunk: pa.RecordBatch) -> dict:
-        return {"terms": lists(*_known_terms(chunk["text"], terms), len(chunk))}
-
-    table = annotate(sample, features, "terms array<int>").drop("text").toArrow()
-    table = table.sort_by([("confirmed", "ascending"), ("doc_id", "ascending")])
-    present = table["terms"].combine_chunks()
-    rows, columns = pc.list_parent_indices(present).to_numpy(), present.flatten().to_numpy()
-    fitted = minimise_risk(rows, columns, table["confirmed"].to_numpy(), len(terms), prior)
+    evidence = _telling_terms(sample, odds, prior, max_terms)
+    terms = list(evidence)
+
+    def described(chunk: pa.RecordBatch) -> dict:
+        rows, columns, values = _features(chunk["text"], terms)
+        return {"terms": lists(rows, columns, len(chunk)), "sizes": lists(rows, values, len(chunk))}
+
+    table = annotate(sample, described, "terms array<int>, sizes array<double>").drop("text")
+    table = table.toArrow().sort_by([("confirmed", "ascending"), ("doc_id", "ascending")])
+    columns, values = table["terms"].combine_chunks(), table["sizes"].combine_chunks()
+    entries = pc.list_parent_indices(columns), columns.flatten(), values.flatten()
+    features, leeway = Features(*map(np.asarray, entries)), np.array(list(evidence.values()))
+    fitted = minimise_risk(features, table["confirmed"].to_numpy(), prior, leeway)
     return ToxicityModel(terms, *fitted)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, which is one half or more for texts that the model finds toxic.
 
-    A term counts the same wherever it stands and however long the text is. A null text is empty
-    and gets the model's base score. Every row is scored on its text alone, repeated rows and null
-    ids too, so equal texts tie and an empty table gives no rows. Other columns are kept, unless
-    one is named ``score``.
+    A term counts the same wherever in the text it stands. A null text is empty and gets the model's
+    base score. Every row is scored on its text alone, repeated rows and null ids too, so equal
+    texts tie and an empty table gives no rows. Other columns are kept, unless one is ``score``.
     """
 
     def predict(chunk: pa.RecordBatch) -> dict:
-        rows, columns = _known_terms(chunk["text"], model.terms)
-        sums = np.bincount(rows, model.weights[columns], len(chunk))
+        sums = _features(chunk["text"], model.terms).times(model.weights, len(chunk))
         return {"score": sigmoid(model.bias + sums)}
 
     return annotate(docs, predict, "score double")
 
 
 def minimise_risk(
-    rows: np.ndarray, columns: np.ndarray, confirmed: np.ndarray, width: int, prior: float
+    features: Features, confirmed: np.ndarray, prior: float, leeway: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """The weights and bias for a 0/1 matrix, given as the ``rows`` and ``columns`` of its ones.
+    """Non-negative weights and a bias, by Adam on the sigmoid loss.
 
     The risk on clean texts is estimated as the loss of calling the unlabelled texts clean, less
-    ``prior`` times that of calling the confirmed ones clean. It can only fall below zero by
-    overfitting, so whenever it does, the step raises it again instead of descending.
+    ``prior`` times that of calling the confirmed ones clean. Only overfitting can take that below
+    zero, so it is clipped there. A weight is pulled to zero the less, the greater its ``leeway``.
     """
     as_toxic = prior * confirmed / confirmed.sum()
     as_clean = ~confirmed / (~confirmed).sum() - as_toxic
-    penalty = _SPARSITY * prior / confirmed.sum()
-    parameters = np.append(np.zeros(width), _log_odds(prior))
-    momentum, energy = np.zeros((2, width + 1))
+    decay = prior / confirmed.sum() / leeway
+    parameters = np.append(np.zeros(len(leeway)), _log_odds(prior))
+    weights, (momentum, energy) = parameters[:-1], np.zeros((2, len(parameters)))
     for step in range(_STEPS):
-        margins = parameters[-1] + np.bincount(rows, parameters[columns], len(confirmed))
-        scores = sigmoid(margins)
-        direction = as_clean - as_toxic if as_clean @ scores >= 0 else -as_clean
-        slopes = direction * scores * (1 - scores)
-        gradient = np.append(np.bincount(columns, slopes[rows], width) + penalty, slopes.sum())
+        scores = sigmoid(parameters[-1] + features.times(weights, len(confirmed)))
+        slopes = (as_clean * (as_clean @ scores > 0) - as_toxic) * scores * (1 - scores)
+        pulls = np.bincount(features.columns, slopes[features.rows] * features.values, len(weights))
+        gradient = np.append(pulls + decay * weights, slopes.sum())
         momentum += 0.1 * (gradient - momentum)
         energy += (gradient**2 - energy) / min(step + 1, 100)
         parameters -= _STEP_SIZE * (1 - step / _STEPS) * momentum / (np.sqrt(energy) + 1e-12)
-        parameters[:-1].clip(0, out=parameters[:-1])
-    return parameters[:-1], float(parameters[-1])
+        weights.clip(0, out=weights)
+    return weights, float(parameters[-1])
 
 
-def _telling_terms(sample: DataFrame, odds: float, prior: float, count: int) -> list[str]:
-    """The terms that confirmed texts have most surely more often than unlabelled ones.
+def _telling_terms(sample: DataFrame, odds: float, prior: float, count: int) -> dict[str, float]:
+    """The terms that are most surely commoner in confirmed texts, with the evidence for that.
 
-    A term found in toxic texts alone is ``1 / prior`` times as common among the confirmed. Terms
-    must reach the square root of that, and are ranked by a Poisson likelihood ratio.
+    A term found in toxic texts alone is ``1 / prior`` times as common among the confirmed, and a
+    term must come a good part of that way. The evidence is a Poisson log-likelihood ratio.
     """
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words = split_words(chunk["text"], ALPHANUMERIC)
-            encoded = _terms(words).dictionary_encode()
-            rows, columns = _occurrences(words, encoded.indices)
+            terms = _terms(words).dictionary_encode()
+            rows, columns, counts = _term_counts(words, terms.indices)[0]
             cells = 2 * columns + chunk["confirmed"].to_numpy(zero_copy_only=False)[rows]
-            counts = np.bincount(cells, minlength=2 * len(encoded.dictionary))
-            yield pa.record_batch(
-                {"term": encoded.dictionary, "unlabelled": counts[::2], "confirmed": counts[1::2]}
-            )
+            votes = np.bincount(cells, counts.clip(0, _VOTES_PER_TEXT), 2 * len(terms.dictionary))
+            votes = votes.astype(np.int64).reshape(-1, 2).T
+            yield pa.record_batch([terms.dictionary, *votes], ["term", "unlabelled", "confirmed"])
 
     partial = sample.mapInArrow(frequencies, "term string, unlabelled long, confirmed long")
     found, expected = F.sum("confirmed"), (F.sum("unlabelled") + 1) * odds
-    terms = partial.groupBy("term").agg(
-        (found / expected).alias("lift"),
-        (found * F.log(found / expected) - found + expected).alias("evidence"),
-    )
-    telling = terms.where((F.col("lift") >= prior**-0.5) & (F.col("evidence") >= _MIN_EVIDENCE))
-    return [row.term for row in telling.orderBy(F.desc("evidence"), "term").take(count)]
+    evidence = (found * F.log(found / expected) - found + expected).alias("evidence")
+    terms = partial.groupBy("term").agg(evidence, (found / expected).alias("lift"))
+    telling = terms.where((F.col("lift") >= prior**-0.4) & (F.col("evidence") >= _MIN_EVIDENCE))
+    return dict(telling.orderBy(F.desc("evidence"), "term").drop("lift").take(count))
 
 
 def _terms(words: Words) -> pa.Array:
@@ -162,19 +173,25 @@ def _terms(words: Words) -> pa.Array:
     return pa.concat_arrays([whole, *(pc.if_else(*pair, None) for pair in zip(fits, stems))])
 
 
-def _known_terms(texts: pa.Array, terms: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def _features(texts: pa.Array, terms: list[str]) -> Features:
     words = split_words(texts, ALPHANUMERIC)
-    return _occurrences(words, pc.index_in(_terms(words), pa.array(terms, pa.string())))
+    counts, distinct = _term_counts(words, pc.index_in(_terms(words), pa.array(terms, pa.string())))
+    # In a text of ordinary length a word counts about 1, and in the shortest about 3.
+    return counts._replace(values=counts.values * np.sqrt(200 / (20 + distinct[counts.rows])))
 
 
-def _occurrences(words: Words, numbers: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a term, given a number or null for each of the terms."""
-    owners, pairs = words.owners(), []
+def _term_counts(words: Words, numbers: pa.Array) -> tuple[Features, np.ndarray]:
+    """How many distinct words of each text have each term, and how many it has in all.
+
+    ``numbers`` gives a column, or null, for each of the :func:`_terms`.
+    """
+    distinct, _ = tally(words.owners() << 32 | words.ids)
+    owners, ids, pairs = distinct >> 32, distinct.astype(np.int32), []
     for numbered in np.split(numbers.fill_null(-1).to_numpy(), 1 + len(STEM_LENGTHS)):
-        found = numbered[words.ids]
+        found = numbered[ids]
         pairs.append(owners[found >= 0] << 32 | found[found >= 0])
-    distinct, _ = tally(np.concatenate(pairs))
-    return distinct >> 32, distinct.astype(np.int32)
+    cells, counts = tally(np.concatenate(pairs))
+    return Features(cells >> 32, cells.astype(np.int32), counts), np.bincount(owners)
 
 
 def _log_odds(chance: float) -> float:
