@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stopwise.llm.columns import let, whole_text, words_of
 from stopwise.operators.joins import look_up
-from stopwise.session import materialize
+from stopwise.session import keeping_only_result, materialize
 
 # A token with a digit, an at sign or a slash is a number, date, address or path.
 _VARIABLE_MARK = r"[0-9@/]"
@@ -48,7 +48,17 @@ def drop_template_lines(
     same result. Null ids sort first. An empty table gives no rows. Other columns are kept, unless a
     new one has their name.
     """
-    lines = materialize(_parsed_lines(docs, depth, max(min_tokens, 1), max_fields), "lines")
+    lines = _parsed_lines(docs, depth, max(min_tokens, 1), max_fields)
+    dropped = _recurring(lines, min_documents, keep_first, similarity)
+    return _without_lines(docs.drop("n_lines", "n_dropped"), dropped)
+
+
+@keeping_only_result
+def _recurring(
+    lines: DataFrame, min_documents: int, keep_first: bool, similarity: float
+) -> DataFrame:
+    """The numbers of the lines to be ``dropped``, for each document that has any."""
+    lines = materialize(lines, "lines")
     busy = lines.groupBy("leaf").count().where(F.col("count") >= min_documents)
     lines = materialize(look_up(lines, busy, ["leaf"], "semi"), "lines")
     lines = lines.withColumn("shape", F.xxhash64("leaf", "fields"))
@@ -61,10 +71,9 @@ def drop_template_lines(
     dropped = look_up(places, spread.where(F.col("n") >= min_documents), ["template"], "inner")
     if keep_first:
         dropped = dropped.where(document != F.col("first"))
-    dropped = dropped.groupBy("doc_id", "text_hash").agg(
+    return dropped.groupBy("doc_id", "text_hash").agg(
         F.flatten(F.collect_list("lines")).alias("dropped")
     )
-    return _without_lines(docs.drop("n_lines", "n_dropped"), dropped)
 
 
 def _parsed_lines(docs: DataFrame, depth: int, min_tokens: int, max_fields: int) -> DataFrame:

@@ -24,12 +24,13 @@ from stopwise.llm.columns import unused_name, whole_text
 from stopwise.llm.minhash import CirculantMinHash, shingle_sets
 from stopwise.operators.graph import component_leaders, least_connected
 from stopwise.operators.joins import look_up
-from stopwise.session import materialize, materialize_and_measure
+from stopwise.session import keeping_only_result, materialize, materialize_and_measure
 
 _TEXTS_PER_BLOCK = 512
 _COLUMNS_AT_ONCE = 4096
 
 
+@keeping_only_result
 def find_near_duplicates(
     docs: DataFrame,
     threshold: float = 0.75,
@@ -138,7 +139,7 @@ def _links_to_pivots(members: DataFrame, sets: DataFrame, least: Fraction) -> Da
 
 
 def _groups(links: DataFrame) -> DataFrame:
-    return materialize(component_leaders(materialize(links, "links")), "groups")
+    return component_leaders(materialize(links, "links"))
 
 
 def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Slow and obvious versions of the operators, to compare them with."""
 
+import math
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -96,3 +97,24 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
             gaps.remove(tightest)
         gaps.append(tightest - length)
     return len(gaps)
+
+
+def line_templates(texts: dict[int, str]) -> dict[tuple[int, int], tuple]:
+    """The template of each document's numbered lines, for those of three or more tokens."""
+    lines = {}
+    for key, text in texts.items():
+        for number, tokens in enumerate(map(SPACED.findall, text.split("\n"))):
+            masked = ["<*>" if re.search("[0-9@/]", token) else token for token in tokens]
+            tokens = masked if 2 * masked.count("<*>") <= len(tokens) else tokens
+            size, width = len(tokens), min(len(tokens), 16)
+            if size >= 3:
+                runs = [tokens[size * k // width : size * (k + 1) // width] for k in range(width)]
+                lines[key, number] = tuple((size, *tokens[:2], k, *run) for k, run in enumerate(runs))
+    distinct = {(key, fields) for (key, _), fields in lines.items()}
+    support = Counter(field for _, fields in distinct for field in fields)
+
+    def template(fields: tuple) -> tuple:
+        level = sorted(map(support.get, fields), reverse=True)[math.ceil(len(fields) * 0.7) - 1]
+        return tuple(field for field in fields if 2 * support[field] > level)
+
+    return {place: template(fields) for place, fields in lines.items()}
