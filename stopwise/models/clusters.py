@@ -1,13 +1,17 @@
 """Group stops by the delays that are typical of them."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.analytics.observations import HAS_PLAUSIBLE_DELAY, observed_calls
 from stopwise.session import materialize_and_measure
 
+_AXES = ("p10", "p50", "p90")
+_RESTARTS = 5
+
 
 def stop_delay_profiles(trip_updates: DataFrame, min_calls: int = 5) -> DataFrame:
     """Exact ``p10``, ``p50`` and ``p90`` of the delay at each stop that has enough calls.
@@ -25,14 +29,55 @@ def stop_delay_profiles(trip_updates: DataFrame, min_calls: int = 5) -> DataFram
 
 
 def cluster_stop_delays(trip_updates: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
-    """The :func:`stop_delay_profiles`, each with the ``cluster_id`` that k-means gives it."""
+    """The :func:`stop_delay_profiles`, each with the ``cluster_id`` that k-means gives it.
+
+    All clusters are used if there are that many distinct profiles. A fit that doesn't halve the
+    squared distances to the overall mean is tried again from other starts, and the best one stays.
+    """
     profiles, size = materialize_and_measure(
-        stop_delay_profiles(trip_updates), "stop-profiles", stops=F.count("*")
+        stop_delay_profiles(trip_updates), "stop-profiles", stops=F.count("*"), spread=_spread()
     )
     if not size["stops"]:
         return profiles.withColumn("cluster_id", F.lit(0).cast("long"))
-    points = profiles.withColumn("features", array_to_vector(F.array("p10", "p50", "p90")))
-    # Delays are whole seconds, so centres that move by less than one have settled.
-    model = KMeans(k=clusters, seed=seed, tol=1.0).fit(points)
-    cluster_id = F.col("prediction").cast("long").alias("cluster_id")
-    return model.transform(points).select(*profiles.columns, cluster_id)
+    points, fits = profiles.select(array_to_vector(F.array(*_AXES)).alias("features")), []
+    for attempt in range(_RESTARTS):
+        centres = KMeans(k=clusters, seed=seed + attempt, tol=0.1).fit(points).clusterCenters()
+        fits.append(_completed(profiles, centres, clusters))
+        if fits[-1][0] <= size["spread"] / 2:
+            break
+    _, centres = min(fits, key=lambda fit: fit[0])
+    return profiles.withColumn("cluster_id", _nearest(centres)["cluster_id"].cast("long"))
+
+
+def _completed(profiles: DataFrame, centres: list, clusters: int) -> tuple[float, list]:
+    """The spread and centres of a fit, after making up for clusters that it left unused.
+
+    Each step moves the centres to their stops' means, and adds the stop that is farthest from any.
+    """
+    while True:
+        nearest = _nearest(centres)
+        groups = profiles.groupBy(nearest["cluster_id"]).agg(
+            F.array(*map(F.avg, _AXES)).alias("mean"),
+            _spread().alias("spread"),
+            F.max(F.struct(nearest["distance"], *_AXES)).alias("farthest"),
+        )
+        groups = sorted(groups.collect())
+        spread = sum(group.spread for group in groups)
+        if len(groups) == clusters or not spread:
+            return spread, centres
+        _, *farthest = max(group.farthest for group in groups if group.spread)
+        centres = [*(group.mean for group in groups), farthest]
+
+
+def _nearest(centres: list) -> Column:
+    """The squared ``distance`` to the nearest centre, and its number as ``cluster_id``."""
+    options = []
+    for number, centre in enumerate(np.array(centres).tolist()):
+        distance = sum((F.col(axis) - value) ** 2 for axis, value in zip(_AXES, centre))
+        options.append(F.struct(distance.alias("distance"), F.lit(number).alias("cluster_id")))
+    return F.array_min(F.array(*options))
+
+
+def _spread() -> Column:
+    """The summed squared distance of a group's stops to their mean."""
+    return F.count("*") * sum(map(F.var_pop, _AXES))

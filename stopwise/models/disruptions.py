@@ -3,42 +3,59 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.analytics.observations import HAS_PLAUSIBLE_DELAY, observed_calls
-from stopwise.analytics.performance import with_headways
-from stopwise.functions.times import SECONDS_PER_DAY, epoch_hour, epoch_to_timestamp
+from stopwise.analytics.observations import observed_calls
+from stopwise.functions.times import SECONDS_PER_DAY, epoch_hour, epoch_to_timestamp, is_weekend
 from stopwise.operators.joins import look_up
-from stopwise.operators.ordered import Series, with_stretches
+from stopwise.operators.ordered import Series, with_previous, with_stretches
 from stopwise.session import materialize
 
 SLOT_SECONDS = 900
 
+_SLOTS_PER_DAY = SECONDS_PER_DAY // SLOT_SECONDS
+
 # Each measure, and by how many seconds it must exceed the usual for a passenger to mind.
 _NOTICEABLE = {"delay": 180, "headway": 600}
 
-# The interquartile range of a normal distribution, in standard deviations.
-_QUARTILE_SPAN = 1.349
+# How far the lower quartile of a normal distribution lies below its median, in deviations.
+_QUARTILE = 0.674
 
 
-def route_slots(trip_updates: DataFrame, min_calls: int = 3) -> DataFrame:
-    """The mean ``delay`` and ``headway`` of each route's quarter hours that have enough calls.
+def route_slots(trip_updates: DataFrame) -> DataFrame:
+    """The ``calls``, mean ``delay`` and ``headway`` of each quarter hour of a route's service days.
 
-    Gaps are weighted by their length, as passengers meet them, so short ones don't hide a hole.
+    The headway is the gap that a passenger is in at the middle of the slot, as the upper quartile
+    over the stops. So a hole in the service counts in every slot that it spans, however long it is,
+    and those slots have no calls. Whole days in a delay, or a gap of a day, mean a wrong date.
     """
-    calls = observed_calls(trip_updates).where(HAS_PLAUSIBLE_DELAY)
-    arrivals = calls.groupBy("route_id", "stop_id", "start_date", "arrival_time").agg(
-        F.count("*").alias("calls"), F.sum("arrival_delay").alias("total_delay")
+    half_day, place = SECONDS_PER_DAY // 2, ["route_id", "stop_id", "start_date"]
+    delay = F.pmod(F.col("arrival_delay") % SECONDS_PER_DAY + half_day, SECONDS_PER_DAY) - half_day
+    calls = observed_calls(trip_updates).where(epoch_hour("arrival_time").isNotNull())
+    arrivals = calls.where("route_id != ''").groupBy(*place, "arrival_time")
+    arrivals = arrivals.agg(F.count("*").alias("calls"), F.sum(delay).alias("total_delay"))
+    arrivals = materialize(arrivals, "arrivals")
+
+    def next_middle(second: str) -> Column:
+        return F.ceil((F.col(second) - SLOT_SECONDS / 2) / SLOT_SECONDS)
+
+    first, end = next_middle("previous.arrival_time"), next_middle("arrival_time")
+    gaps = (
+        with_previous(arrivals.where("stop_id != ''"), Series.by_number(place, "arrival_time"))
+        .withColumn("gap", F.expr("arrival_time - previous.arrival_time"))
+        .where((first < end) & (F.col("gap") < SECONDS_PER_DAY))
+        .select("route_id", F.explode(F.sequence(first, end - 1)).alias("slot"), "gap")
     )
+    start = F.col("slot") * SLOT_SECONDS
     return (
-        with_headways(arrivals)
-        .groupBy("route_id", F.floor(F.col("arrival_time") / SLOT_SECONDS).alias("slot"))
+        arrivals.withColumn("slot", F.floor(F.col("arrival_time") / SLOT_SECONDS))
+        .unionByName(gaps, allowMissingColumns=True)
+        .groupBy("route_id", "slot")
         .agg(
-            F.min(epoch_hour("arrival_time")).alias("hour"),
-            F.sum("calls").alias("calls"),
+            F.zeroifnull(F.sum("calls")).alias("calls"),
             (F.sum("total_delay") / F.sum("calls")).alias("delay"),
-            F.expr("try_divide(sum(gap * gap), sum(gap))").alias("headway"),
+            F.percentile_approx("gap", 0.75, 100).cast("double").alias("headway"),
         )
-        .where((F.col("calls") >= min_calls) & F.col("hour").isNotNull())
-        .withColumn("slot_of_day", F.pmod("slot", SECONDS_PER_DAY // SLOT_SECONDS))
+        .withColumns({"hour": epoch_hour(start), "is_weekend": is_weekend(start)})
+        .withColumn("slot_of_day", F.pmod("slot", _SLOTS_PER_DAY))
     )
 
 
@@ -46,58 +63,63 @@ def with_norms(slots: DataFrame, deviations: float = 3.0, min_slots: int = 6) ->
     """Add ``usual_<measure>`` and ``high_<measure>``, whether the slot lies far above that.
 
     The usual value is the route's median for that hour of day or, with fewer than ``min_slots``
-    observations, for the whole day. Quartiles keep the disruptions themselves out of the norm.
-    It is raised to the mean of the same quarter hour on the other days, as a gap that recurs daily
-    is in the timetable.
+    observations, for the whole day. The spread is measured below the median, where disruptions
+    can't widen it. The usual value is raised to the mean of the same quarter hour on other days,
+    weekdays and weekends apart where possible. So a gap that recurs, such as a nightly break, is
+    taken to be in the timetable.
     """
 
     def quartiles(name: str) -> Column:
-        return F.when(F.count(name) >= min_slots, F.percentile_approx(name, [0.25, 0.5, 0.75]))
+        lower = F.percentile_approx(name, [0.25, 0.5], 1000)
+        return F.struct(lower[0].alias("low"), lower[1].alias("median"), F.count(name).alias("n"))
 
     def totals(name: str) -> Column:
-        return F.struct(F.sum(name).alias("sum"), F.count(name).alias("count"))
+        return F.struct(F.sum(name).alias("sum"), F.count(name).alias("n"))
 
     judged = slots
     for suffix, keys, summary in [
         ("daily", ["route_id"], quartiles),
         ("hourly", ["route_id", "hour"], quartiles),
-        ("alike", ["route_id", "slot_of_day"], totals),
+        ("any_day", ["route_id", "slot_of_day"], totals),
+        ("like_day", ["route_id", "slot_of_day", "is_weekend"], totals),
     ]:
         summaries = [summary(name).alias(f"{name}_{suffix}") for name in _NOTICEABLE]
         judged = look_up(judged, slots.groupBy(keys).agg(*summaries), keys)
 
     verdicts = []
     for name, noticeable in _NOTICEABLE.items():
-        norm = F.coalesce(f"{name}_hourly", f"{name}_daily")
-        other_days = F.expr(f"try_divide({name}_alike.sum - {name}, {name}_alike.count - 1)")
-        usual = F.when(norm.isNotNull(), F.greatest(norm[1], other_days))
-        margin = F.greatest((norm[2] - norm[0]) * (deviations / _QUARTILE_SPAN), F.lit(noticeable))
-        is_high = (F.col(name) > usual + margin).eqNullSafe(True)
-        verdicts += [usual.alias(f"usual_{name}"), is_high.alias(f"high_{name}")]
+        norm = F.expr(f"if({name}_hourly.n >= {min_slots}, {name}_hourly, {name}_daily)")
+        other_days = [
+            F.expr(f"try_divide({name}_{days}.sum - {name}, {name}_{days}.n - 1)")
+            for days in ("like_day", "any_day")
+        ]
+        usual = F.greatest(norm["median"], F.coalesce(*other_days))
+        spread = (norm["median"] - norm["low"]) / _QUARTILE
+        is_high = F.col(name) > usual + F.greatest(deviations * spread, F.lit(noticeable))
+        verdicts += [usual.alias(f"usual_{name}"), is_high.eqNullSafe(True).alias(f"high_{name}")]
     return judged.select(*slots.columns, *verdicts)
 
 
 def detect_unannounced_disruptions(
-    trip_updates: DataFrame, alerts: DataFrame, alert_lifetime_seconds: int = 7200
+    trip_updates: DataFrame,
+    alerts: DataFrame,
+    alert_spans: DataFrame | None = None,
+    alert_lifetime_seconds: int = 7200,
 ) -> DataFrame:
     """One row per run of consecutive abnormal quarter hours that no alert of the route touches.
 
-    ``symptom`` is ``delay``, ``headway`` or both. The stored alerts only say when each was last
-    seen, so it is taken to have been shown for ``alert_lifetime_seconds`` until then.
+    ``symptom`` is ``delay``, ``headway`` or both. ``alert_spans`` say when alerts were shown. An
+    alert that they lack is taken to have been up for ``alert_lifetime_seconds`` when last seen.
+
+    An alert without a route doesn't tell a route's passengers that they are affected, so it hides
+    no spell. ``general_alert`` says whether one was up, for those who want to count it.
     """
     slots = materialize(route_slots(trip_updates), "route-slots")
-    seen = F.unix_seconds("fetched_at")
-    shown = F.sequence(
-        F.floor((seen - alert_lifetime_seconds) / SLOT_SECONDS), F.floor(seen / SLOT_SECONDS)
-    )
-    announced = (
-        alerts.where("route_id IS NOT NULL")
-        .select("route_id", F.explode(shown).alias("slot"), F.lit(True).alias("announced"))
-        .distinct()
-    )
-    abnormal = with_norms(slots).where("high_delay OR high_headway")
+    abnormal = materialize(with_norms(slots).where("high_delay OR high_headway"), "abnormal-slots")
+    shown = _alerted_slots(alerts, alert_spans, alert_lifetime_seconds)
+    general = shown.where("route_id IS NULL").selectExpr("slot", "announced AS general_alert")
     spells = with_stretches(
-        abnormal.join(announced, ["route_id", "slot"], "left"),
+        abnormal.join(shown, ["route_id", "slot"], "left").join(general, "slot", "left"),
         Series.by_number(["route_id"], "slot"),
         lambda before, slot: slot["slot"] == before["slot"] + 1,
     )
@@ -109,12 +131,26 @@ def detect_unannounced_disruptions(
             epoch_to_timestamp((F.max("slot") + 1) * SLOT_SECONDS).alias("ended_at"),
             F.concat_ws(" and ", *symptoms).alias("symptom"),
             F.sum("calls").alias("calls"),
-            F.expr("sum(delay * calls) / sum(calls)").alias("mean_delay"),
+            F.expr("try_divide(sum(delay * calls), sum(calls))").alias("mean_delay"),
             F.avg("usual_delay").alias("usual_delay"),
             F.avg("headway").alias("mean_headway"),
             F.avg("usual_headway").alias("usual_headway"),
+            (F.count("general_alert") > 0).alias("general_alert"),
             F.count("announced").alias("announced_slots"),
         )
         .where("announced_slots = 0")
         .drop("stretch_no", "announced_slots")
     )
+
+
+def _alerted_slots(alerts: DataFrame, spans: DataFrame | None, lifetime: int) -> DataFrame:
+    """Each ``route_id``, null included, and ``slot`` in which it had an alert up."""
+    assumed = F.timestamp_add("SECOND", F.lit(-lifetime), "fetched_at").alias("first_seen")
+    shown = alerts.select("entity_id", "route_id", assumed, F.col("fetched_at").alias("last_seen"))
+    if spans is not None:
+        key = ["entity_id", "route_id"]
+        shown = look_up(shown, spans.select(*key).distinct(), key, "left_anti").unionByName(spans)
+    ends = [F.floor(F.unix_seconds(end) / SLOT_SECONDS) for end in ("first_seen", "last_seen")]
+    slot = F.explode(F.sequence(*ends)).alias("slot")
+    slots = shown.where("first_seen <= last_seen").select("route_id", slot).distinct()
+    return slots.withColumn("announced", F.lit(True))

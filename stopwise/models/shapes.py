@@ -3,6 +3,10 @@
 A vehicle says which stop it is heading for, which puts each fix on one leg between two stops. The
 fixes of a leg, from all trips and days, are binned by how far along it they are, and the median of
 each bin is a point of the path. Medians shrug off noise and the odd wild position.
+
+How far along a fix is can be told by the share of its passage that the vehicle had covered, which
+follows any horseshoe or loop, or by the straight line between the stops, which needs no clock.
+Each leg takes whichever of the two gives it tighter bins.
 """
 
 import math
@@ -12,18 +16,21 @@ from pyspark.sql import functions as F
 
 from stopwise.analytics.observations import vehicle_fixes
 from stopwise.analytics.timetable import planned_calls, platforms, route_patterns, trip_patterns
+from stopwise.analytics.vehicles import SESSION_GAP_SECONDS
 from stopwise.functions.geo import EARTH_RADIUS_METRES, metres_between
 from stopwise.operators.joins import look_up
+from stopwise.operators.ordered import Series, with_stretches
 from stopwise.session import materialize
 
 _LEG = ["from_stop_id", "stop_id"]
-
-# However long a leg is, it is traced by at most this many points.
-_MAX_POINTS_PER_LEG = 200
+_APPROACH = ["vehicle_id", "trip_id", "current_stop_sequence"]
 
 # A median of fewer fixes than this can't outvote a wild one.
 _FIXES_PER_POINT = 3
 
+# No vehicle moves this many metres in a second.
+_TOP_SPEED = 60
+
 _METRES_PER_DEGREE = math.radians(EARTH_RADIUS_METRES)
 
 
@@ -33,13 +40,11 @@ def infer_route_shapes(
     stop_times: DataFrame,
     stops: DataFrame,
     spacing_metres: float = 100,
-    noise_metres: float = 10,
 ) -> DataFrame:
     """The points of each route pattern in order, about ``spacing_metres`` apart where observed.
 
-    A point is a stop, with its ``stop_id``, or the median of as many ``fixes``. A leg is straight
-    unless its fixes leave that line by more than a position error of ``noise_metres`` explains.
-    ``metres`` is the distance along the path so far.
+    A point is a stop, with its ``stop_id``, or the median of as many ``fixes``. ``metres`` is the
+    distance along the path so far.
     """
     along_trip = Window.partitionBy("trip_id").orderBy("number")
     approaches = planned_calls(stop_times).select(
@@ -48,12 +53,12 @@ def infer_route_shapes(
         F.lag("stop_id").over(along_trip).alias("from_stop_id"),
         "stop_id",
     )
-    fixes = look_up(
-        vehicle_fixes(positions), approaches, ["trip_id", "current_stop_sequence"], "inner"
-    ).selectExpr(*_LEG, "lat", "lon", "current_status = 'STOPPED_AT' AS is_standing")
+    fixes = look_up(vehicle_fixes(positions), approaches, _APPROACH[1:], "inner").selectExpr(
+        *_LEG, *_APPROACH, "timestamp", "lat", "lon", "current_status = 'STOPPED_AT' AS is_standing"
+    )
     fixes = materialize(fixes, "fixes-on-legs")
     places = materialize(_stop_places(stops, fixes.where("is_standing")), "stop-places")
-    traces = _leg_traces(fixes.where("NOT is_standing"), places, spacing_metres, noise_metres)
+    traces = _leg_traces(_with_progress(fixes.where("NOT is_standing"), places), spacing_metres)
 
     pattern = ["route_id", "pattern_rank"]
     calls = (
@@ -65,7 +70,7 @@ def infer_route_shapes(
     between_stops = look_up(calls, traces, _LEG, "inner").drop("stop_id")
     points = calls.join(places, "stop_id").unionByName(between_stops, allowMissingColumns=True)
 
-    # A window holds one pattern: its stops, and a bounded number of points between each two.
+    # A window holds one pattern: its stops, and a point for every so many metres between them.
     along_path = Window.partitionBy(*pattern).orderBy("leg_no", F.asc_nulls_last("bin"))
     step = metres_between("before.lat", "before.lon", "lat", "lon")
     return points.withColumn("before", F.lag(F.struct("lat", "lon")).over(along_path)).select(
@@ -83,65 +88,88 @@ def _stop_places(stops: DataFrame, standing: DataFrame) -> DataFrame:
     """Where each stop is by the timetable or, failing that, by where vehicles stand at it."""
     listed = platforms(stops)
     unlisted = look_up(standing, listed.select("stop_id"), ["stop_id"], "left_anti")
-    medians = [_median(axis).alias(axis) for axis in ("lat", "lon")]
+    medians = [_quantile(axis, 0.5).alias(axis) for axis in ("lat", "lon")]
     return listed.unionByName(unlisted.groupBy("stop_id").agg(*medians))
 
 
-def _leg_traces(moving: DataFrame, places: DataFrame, spacing: float, noise: float) -> DataFrame:
-    """A point, as ``lat`` and ``lon``, for each ``bin`` along each leg that has enough fixes."""
-    legs = materialize(_legs(moving, places, spacing), "legs")
-    x, y = _east_of_start("lon"), _north_of_start("lat")
-    to_x, to_y, square = F.col("to_x"), F.col("to_y"), F.pow("length", 2)
-    # Both are in lengths of the leg. No road strays further from its line than that line is long.
-    relative = {"along": (x * to_x + y * to_y) / square, "aside": (y * to_x - x * to_y) / square}
-    bins = (
-        moving.join(legs, _LEG)
-        .withColumns(relative)
-        .where("along > 0 AND along < 1 AND abs(aside) < 1")
-        .groupBy(*_LEG, F.expr("floor(along * bins) AS bin"))
-        .agg(*(_median(name).alias(name) for name in relative), F.count("*").alias("fixes"))
-        .where(F.col("fixes") >= _FIXES_PER_POINT)
-    )
-    is_real = F.expr("abs(aside) * length * sqrt(fixes)") > 3 * noise
-    along, aside = F.col("along"), F.when(is_real, F.col("aside")).otherwise(0)
-    north = (along * to_y + aside * to_x) / _METRES_PER_DEGREE
-    east = (along * to_x - aside * to_y) / _METRES_PER_DEGREE / F.cos(F.radians("from_lat"))
-    return bins.join(legs, _LEG).select(
-        *_LEG,
-        "bin",
-        (F.col("from_lat") + north).alias("lat"),
-        _wrapped(F.col("from_lon") + east).alias("lon"),
-        "fixes",
+def _with_progress(moving: DataFrame, places: DataFrame) -> DataFrame:
+    """Each fix as ``x`` and ``y`` metres from its leg's start, once for each ``way`` of ordering.
+
+    ``share`` is how far along it is by that way, of a whole ``length``. A passage is one vehicle's
+    unbroken approach to a stop. A fix that it can't have reached and left again counts as lying
+    between its neighbours there, so that a wild position doesn't distort the whole passage.
+    """
+    origins = places.selectExpr("stop_id AS from_stop_id", "lat AS from_lat", "lon AS from_lon")
+    ends = places.selectExpr("stop_id", "lat AS to_lat", "lon AS to_lon")
+    placed = moving.join(origins, "from_stop_id").join(ends, "stop_id")
+    for end in ("", "to_"):
+        east = _wrapped(F.col(f"{end}lon") - F.col("from_lon")) * _metres_per_degree_east()
+        north = (F.col(f"{end}lat") - F.col("from_lat")) * _METRES_PER_DEGREE
+        placed = placed.withColumns({f"{end}x": east, f"{end}y": north})
+    passages = with_stretches(
+        placed.select(*_LEG, *_APPROACH, "timestamp", "from_lat", "from_lon", *"xy", "to_x", "to_y"),
+        Series.by_number(_APPROACH, "timestamp"),
+        lambda before, fix: fix["timestamp"] - before["timestamp"] < SESSION_GAP_SECONDS,
     )
+    in_turn = Window.partitionBy(*_APPROACH, "stretch_no").orderBy("timestamp")
+    whole = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
+    def change(name: str, back: int = 1, default: int | None = None) -> Column:
+        return F.col(name) - F.lag(name, back, default).over(in_turn)
 
-def _legs(moving: DataFrame, places: DataFrame, spacing: float) -> DataFrame:
-    """Each observed leg's start, its end in metres from there, and the ``bins`` it can fill."""
-    origins = places.selectExpr("stop_id AS from_stop_id", "lat AS from_lat", "lon AS from_lon")
-    fillable = F.ceil(F.col("count") / (3 * _FIXES_PER_POINT))
-    bins = F.least(F.ceil(F.col("length") / spacing), fillable, F.lit(_MAX_POINTS_PER_LEG))
+    def too_fast(back: int) -> Column:
+        metres = F.hypot(change("x", back), change("y", back))
+        return metres > _TOP_SPEED * F.abs(change("timestamp", back))
+
+    def calmed(axis: str) -> Column:
+        excess = (change(axis, 1) + change(axis, -1)) / 2
+        return F.col(axis) - F.when(too_fast(1) & too_fast(-1), excess).otherwise(0)
+
+    step = F.hypot(change("calm_x", default=0), change("calm_y", default=0))
     return (
-        moving.groupBy(*_LEG)
-        .count()
-        .join(origins, "from_stop_id")
-        .join(places, "stop_id")
-        .withColumns({"to_x": _east_of_start("lon"), "to_y": _north_of_start("lat")})
-        .withColumn("length", F.nullifzero(F.hypot("to_x", "to_y")))
-        .select(*_LEG, "from_lat", "from_lon", "to_x", "to_y", "length", bins.alias("bins"))
+        passages.withColumns({"calm_x": calmed("x"), "calm_y": calmed("y")})
+        .withColumn("step", step)
+        .withColumn("covered", F.sum("step").over(in_turn))
+        .withColumn("total", F.expr("covered + hypot(to_x - calm_x, to_y - calm_y)"))
+        .withColumns({"total": F.last("total").over(whole), "chord": F.hypot("to_x", "to_y")})
+        .selectExpr(
+            *(*_LEG, "from_lat", "from_lon", "x", "y"),
+            """stack(2, 'passage', try_divide(covered, total), total,
+                'line', try_divide(x * to_x + y * to_y, chord * chord), chord
+            ) AS (way, share, length)""",
+        )
+        .where("share IS NOT NULL")
     )
 
 
-def _east_of_start(lon: str) -> Column:
-    degrees = _wrapped(F.col(lon) - F.col("from_lon"))
-    return degrees * F.cos(F.radians("from_lat")) * _METRES_PER_DEGREE
+def _leg_traces(fixes: DataFrame, spacing: float) -> DataFrame:
+    """A point, as ``lat`` and ``lon``, for each ``bin`` along each leg that has enough fixes."""
+    fixes, ordering = materialize(fixes, "ordered-fixes"), [*_LEG, "way"]
+    fillable = F.ceil(F.count("*") / (2 * _FIXES_PER_POINT))
+    wanted = F.greatest(F.ceil(_quantile("length", 0.5) / spacing), F.lit(1))
+    sizes = fixes.groupBy(*ordering).agg(F.least(wanted, fillable).alias("bins"))
+    number = F.expr("least(greatest(floor(share * bins), 0), bins - 1) AS bin")
+    scatter = F.hypot(*(_quantile(axis, 0.75) - _quantile(axis, 0.25) for axis in "xy"))
+    bins = look_up(fixes, sizes, ordering).groupBy(*ordering, "from_lat", "from_lon", number)
+    bins = bins.agg(
+        (F.col("from_lat") + _quantile("y", 0.5) / _METRES_PER_DEGREE).alias("lat"),
+        _wrapped(F.col("from_lon") + _quantile("x", 0.5) / _metres_per_degree_east()).alias("lon"),
+        F.count("*").alias("fixes"),
+        scatter.alias("scatter"),
+    )
+    bins = materialize(bins.where(F.col("fixes") >= _FIXES_PER_POINT), "bins")
+    ways = bins.groupBy(*ordering).agg(F.expr("sum(scatter * fixes) / sum(fixes) AS scatter"))
+    best = ways.groupBy(*_LEG).agg(F.expr("min((scatter, way)).way AS way"))
+    return bins.join(best, ordering).select(*_LEG, "bin", "lat", "lon", "fixes")
 
 
-def _north_of_start(lat: str) -> Column:
-    return (F.col(lat) - F.col("from_lat")) * _METRES_PER_DEGREE
+def _metres_per_degree_east() -> Column:
+    return F.cos(F.radians("from_lat")) * _METRES_PER_DEGREE
 
 
-def _median(values: str) -> Column:
-    return F.percentile_approx(values, 0.5, 1000)
+def _quantile(values: str, fraction: float) -> Column:
+    """A quartile. All three come from one sketch."""
+    return F.percentile_approx(values, [0.25, 0.5, 0.75], 1000)[int(4 * fraction) - 1]
 
 
 def _wrapped(degrees: Column) -> Column:

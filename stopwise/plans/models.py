@@ -60,18 +60,23 @@ def detect_unannounced_disruptions(spark: SparkSession, data_dir: str) -> DataFr
     """Spells in which a route's delays or gaps were far above its usual, with no alert up.
 
     Each is a time when passengers should have been told something. Rows give the spell's figures
-    beside the usual ones.
+    beside the usual ones. The table ``alert_spans``, if there is one, says when alerts were up. An
+    outage of the collector looks like a gap on every route, so compare with ``polling_gaps``.
     """
     tables = Tables(spark, data_dir)
-    return disruptions.detect_unannounced_disruptions(tables["trip_updates"], tables["alerts"])
+    spans = tables["alert_spans"] if "alert_spans" in tables else None
+    log = tables["trip_updates"]
+    return disruptions.detect_unannounced_disruptions(log, tables["alerts"], spans)
 
 
 def infer_route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A line on the map for each route pattern, traced from where its vehicles were seen.
 
     Rows are the points of each line in order, with the metres so far, like a GTFS ``shapes.txt``.
+    The table ``street_positions`` is used too, if there is one.
     """
     tables = Tables(spark, data_dir)
-    return shapes.infer_route_shapes(
-        tables["vehicle_positions"], tables["trips"], tables["stop_times"], tables["stops"]
-    )
+    fixes = tables["vehicle_positions"]
+    if "street_positions" in tables:
+        fixes = fixes.union(tables["street_positions"])
+    return shapes.infer_route_shapes(fixes, tables["trips"], tables["stop_times"], tables["stops"])

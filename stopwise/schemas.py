@@ -106,7 +106,13 @@ SERVICE_TABLES = {
     "service_exceptions": _text_columns("service_id service_date exception_type"),
 }
 
-ALL_TABLES = {**CAPTURE_TABLES, **REALTIME_TABLES, **TIMETABLE_TABLES, **SERVICE_TABLES}
+# Jobs use these where a data folder has them: when alerts were shown, and a second vehicle log.
+OPTIONAL_TABLES = {
+    "alert_spans": schema_of(entity_id=TEXT, route_id=TEXT, first_seen=INSTANT, last_seen=INSTANT),
+    "street_positions": VEHICLE_POSITIONS,
+}
+
+ALL_TABLES = CAPTURE_TABLES | REALTIME_TABLES | TIMETABLE_TABLES | SERVICE_TABLES | OPTIONAL_TABLES
 
 # Holds the other columns of a CSV, so that differing layouts fit into one table.
 EXTRA_COLUMNS = schema_of(extra_columns=MapType(TEXT, TEXT))

@@ -2,6 +2,7 @@ import json
 import math
 import random
 from collections import Counter
+from itertools import combinations_with_replacement, pairwise
 from statistics import fmean
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stopwise.models import forecasts
 from stopwise.models.causes import classify_alert_cause
+from stopwise.models.clusters import cluster_stop_delays
 from stopwise.models.disruptions import detect_unannounced_disruptions
 from stopwise.models.shapes import infer_route_shapes
 from stopwise.plans import models
@@ -131,6 +133,20 @@ def test_a_cause_is_found_anywhere_in_the_text_and_in_any_case(spark):
 def test_four_clusters_halve_the_spread_of_stops(spark, larger_sample_dir):
     clustered = models.cluster_stop_delays(spark, larger_sample_dir)
     assert_same_rows(clustered.drop("cluster_id"), run_sql(PROFILES, larger_sample_dir))
+    assert_four_clusters_halve_the_spread(clustered)
+
+
+def test_four_clusters_are_used_even_beside_far_outliers(spark):
+    profiles = [*combinations_with_replacement(range(4), 3), (150,) * 3, (3500,) * 3]
+    rows = [
+        update(trip_id=str(stop), stop_id=str(stop), stop_sequence=number, arrival_delay=delay)
+        for stop, (low, middle, high) in enumerate(profiles)
+        for number, delay in enumerate([low, low, middle, high, high])
+    ]
+    assert_four_clusters_halve_the_spread(cluster_stop_delays(frame(spark, "trip_updates", rows)))
+
+
+def assert_four_clusters_halve_the_spread(clustered) -> None:
     rows = records(clustered)
     points = np.array([[row["p10"], row["p50"], row["p90"]] for row in rows])
     kinds = np.array([row["cluster_id"] for row in rows])
@@ -172,11 +188,92 @@ def test_only_abnormal_spells_without_an_alert_are_flagged(spark):
         spells.select("route_id", "started_at", "ended_at", "symptom"),
         [
             ("late", at(trouble), at(trouble + 1800), "delay"),
-            ("thinned", at(trouble + 1800), at(trouble + 2700), "headway"),
+            ("thinned", at(trouble), at(trouble + 1800), "headway"),
         ],
     )
 
 
+def test_the_worst_disruptions_are_flagged_at_their_true_times(spark):
+    trouble, rows = MIDNIGHT + 8 * 3600, []
+    # Each route's headway, how long it stops running on the last day, and its delay then.
+    routes = {
+        "suspended": (300, 5400, 0),
+        "very late": (300, 0, 4200),
+        "sparse": (3600, 0, 900),
+        "announced": (300, 1800, 0),
+        "announced too late": (300, 1800, 0),
+        "daily break": (300, 5400, 0),
+    }
+    for route, (headway, hole, lateness) in routes.items():
+        for day in range(4):
+            start, is_hit = trouble - day * 86_400, day == 0 or route == "daily break"
+            rows += [
+                update(
+                    trip_id=f"{route}{due}",
+                    route_id=route,
+                    start_date=str(day),
+                    arrival_time=due,
+                    arrival_delay=lateness * (trouble <= due < trouble + 1800),
+                )
+                for due in range(start - 7200, start + 10_800, headway)
+                if not (is_hit and start <= due < start + hole)
+            ]
+    spans = [
+        ("a", "announced", at(trouble + 60), at(trouble + 1500)),
+        ("b", "announced too late", at(trouble + 1900), at(trouble + 3000)),
+        ("c", None, at(trouble + 4000), at(trouble + 4000)),
+    ]
+    alerts = [(name, "STRIKE", "DETOUR", None, None, route, last) for name, route, _, last in spans]
+    spells = detect_unannounced_disruptions(
+        frame(spark, "trip_updates", rows),
+        frame(spark, "alerts", alerts),
+        frame(spark, "alert_spans", spans),
+    )
+    assert_same_rows(
+        spells.select("route_id", "started_at", "ended_at", "symptom", "general_alert"),
+        [
+            ("suspended", at(trouble), at(trouble + 5400), "headway", True),
+            ("very late", at(trouble), at(trouble + 1800), "delay", False),
+            ("sparse", at(trouble), at(trouble + 900), "delay", False),
+            ("announced too late", at(trouble), at(trouble + 1800), "headway", False),
+        ],
+    )
+
+
+def test_a_horseshoe_a_loop_and_a_very_long_leg_keep_their_lengths(spark):
+    # The corners of each road, in metres east and north.
+    roads = {
+        "horseshoe": [(0, 0), (0, 1000), (200, 1000), (200, 0)],
+        "loop": [(0, 0), (600, 0), (600, 600), (0, 600), (0, 0)],
+        "long": [(0, 0), (50_000, 0)],
+    }
+    rng, fixes, stops, stop_times, lengths = random.Random(0), [], [], [], {}
+    for name, corners in roads.items():
+        marks = np.cumsum([0, *(math.dist(*side) for side in pairwise(corners))])
+        lengths[name] = marks[-1]
+        for number, (x, y) in enumerate([corners[0], corners[-1]]):
+            stops.append((f"{name}{x}", None, f"{y / 111_195:f}", f"{1 + x / 111_195:f}"))
+            stop_times.append((name, None, None, f"{name}{x}", str(number)))
+        for day in range(30):
+            second, metres = MIDNIGHT + day * 86_400, rng.uniform(0, 200)
+            while metres < marks[-1]:
+                x, y = (np.interp(metres, marks, axis) + rng.gauss(0, 8) for axis in zip(*corners))
+                place = {"lat": (y + 5000 * (rng.random() < 0.01)) / 111_195, "lon": 1 + x / 111_195}
+                fixes.append(position(trip_id=name, vehicle_id=name, timestamp=second, **place))
+                second, metres = second + 20, metres + rng.uniform(50, 300)
+    shapes = infer_route_shapes(
+        frame(spark, "vehicle_positions", fixes),
+        frame(spark, "trips", [(name, name) for name in roads]),
+        frame(spark, "stop_times", stop_times),
+        frame(spark, "stops", stops),
+    )
+    traced = shapes.groupBy("route_id").agg(F.max("metres"), F.count("*")).collect()
+    assert len(traced) == len(roads)
+    for name, metres, points in traced:
+        assert metres == pytest.approx(lengths[name], rel=0.1)
+        assert points - 2 == pytest.approx(lengths[name] / 100, rel=0.1)
+
+
 def test_a_bend_across_the_date_line_is_traced_from_noisy_positions(spark):
     def road(share: float) -> tuple[float, float]:
         return 0.004 * math.sin(math.pi * share), 179.99 + 0.02 * share
