@@ -10,9 +10,8 @@ from stopwise.functions.geo import valid_position
 from stopwise.functions.timetable import clock_seconds, decimal_number, sequence_number
 from stopwise.operators.joins import look_up
 from stopwise.operators.subset import Timetable
-from stopwise.session import materialize
-from stopwise.sources.archives import check_archives
-from stopwise.sources.timetable_csv import read_schedule_table
+from stopwise.session import materialize, materialize_and_measure
+from stopwise.sources.timetable_csv import parse_blocks, screen_archives, unpack_blocks
 
 # The timetable table that defines each kind of id.
 _HOME_OF = {"route_id": "routes", "trip_id": "trips", "stop_id": "stops"}
@@ -138,19 +137,9 @@ def unmatched_realtime_ids(realtime: Mapping[str, DataFrame], timetable: Timetab
 def schedule_changes(archives: DataFrame) -> DataFrame:
     """The trips whose calls differ between each publisher's oldest and newest readable archive.
 
-    Calls are compared as sets of exact text. Archives in between are checked but never parsed.
+    Calls are compared as sets of exact text.
     """
-    age = F.struct("fetched_at", "archive_id")
-    ends = (
-        check_archives(archives, ["stop_times.txt"])
-        .where("problem IS NULL")
-        .groupBy("publisher")
-        .agg(F.min(age)["archive_id"].alias("oldest"), F.max(age)["archive_id"].alias("newest"))
-        .where("oldest != newest")
-        .selectExpr("stack(2, oldest, false, newest, true) AS (archive_id, is_newest)")
-    )
-    compared = archives.join(materialize(ends, "compared-archives"), "archive_id")
-    records = read_schedule_table(compared, "stop_times.txt", ["trip_id", *_CALL])
+    records = parse_blocks(_first_and_last_stop_times(archives), ["trip_id", *_CALL])
     calls = (
         records.where("trip_id IS NOT NULL")
         .groupBy("publisher", "trip_id", *_CALL)
@@ -170,3 +159,27 @@ def schedule_changes(archives: DataFrame) -> DataFrame:
         )
         .where("calls_added + calls_removed > 0")
     )
+
+
+def _first_and_last_stop_times(archives: DataFrame) -> DataFrame:
+    """The blocks of each publisher's oldest and newest readable archive, with ``is_newest``.
+
+    An archive in between is only unpacked if the one beyond it proves to be damaged.
+    """
+    member, age = {"stop_times.txt": ()}, F.struct("fetched_at", "archive_id")
+    listed = materialize(screen_archives(archives, member).where("problem IS NULL"), "screened")
+    unopened, unpacked = archives, []
+    while True:
+        ends = (
+            listed.groupBy("publisher")
+            .agg(F.min(age)["archive_id"].alias("oldest"), F.max(age)["archive_id"].alias("newest"))
+            .where("oldest != newest")
+            .selectExpr("stack(2, oldest, false, newest, true) AS (archive_id, is_newest)")
+        )
+        blocks = unpack_blocks(unopened.join(ends, "archive_id", "left_semi"), member)
+        blocks, found = materialize_and_measure(blocks, "blocks", damaged=F.count("problem"))
+        unpacked.append(blocks)
+        if not found["damaged"]:
+            return reduce(DataFrame.union, unpacked).join(ends, "archive_id")
+        unopened = unopened.join(blocks, "archive_id", "left_anti")
+        listed = listed.join(blocks.where("problem IS NOT NULL"), "archive_id", "left_anti")

@@ -18,6 +18,7 @@ from stopwise.sources.landing import scan_schedule_archives, stream_feed_snapsho
 from stopwise.sources.tables import Tables
 from stopwise.storage.realtime import RealtimeStore
 from stopwise.storage.schedule import ScheduleStore
+from stopwise.storage.views import Views
 from stopwise.streaming import monitors
 from stopwise.streaming.ingest import Payloads, ingest_once, ingest_stream
 from stopwise.streaming.runner import (
@@ -90,13 +91,18 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge the small files of a store's tables, and print the folders that it no longer uses."""
+    """Sort a store that nothing is writing to, and print the folders that it no longer uses."""
     for name, table in RealtimeStore(spark, options.store).tables.items():
         log.info("%s: rewrote %d days", name, compact(table))
         for folder in table.superseded():
             print(folder)
 
 
+def _register(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Name a store's tables in a database of the catalog, and keep them current from now on."""
+    return spark.sql(f"SHOW VIEWS IN {Views(spark, options.store).register(options.database)}")
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Keep the table <store>/live/<monitor> current from a landing folder."""
 
@@ -172,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add(_refresh, "landing", "store").add_argument("--agency", default=DEFAULT_AGENCY)
     add(_compact, "store")
+    add(_register, "store").add_argument("database")
     add(_watch, "landing", "store", follows=True).add_argument("monitor", choices=_MONITORS)
     run = add(_run, "data")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")

@@ -1,5 +1,6 @@
 """Daily sketches of the prediction log, which combine into distinct counts over any days."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,19 +22,22 @@ def activity_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, DAILY_ACTIVITY)
 
 
-def summarize_days(log: DataFrame, table: Table) -> None:
-    """Store a summary for each of the prediction ``log``'s :func:`pending_days`."""
-    rows, marks = pending_days(log, table)
-    if not marks:
-        return
+def summarize_days(files: Sequence[str], table: Table) -> None:
+    """Store a summary for each of the :func:`pending_days` of the prediction log in ``files``."""
+    rows, marks = pending_days(files, table)
+    if marks:
+        unchanged = table.read().where(~F.col("fetch_date").cast("string").isin(list(marks)))
+        table.replace(unchanged.unionByName(daily_summaries(rows)), marks)
+
+
+def daily_summaries(log: DataFrame) -> DataFrame:
+    """The rows of each ``fetch_date``, and sketches of its runs and stops."""
     run = F.when(F.col("trip_id") != "", F.xxhash64("trip_id", "start_date"))
-    fresh = rows.groupBy("fetch_date").agg(
+    return log.groupBy("fetch_date").agg(
         F.count("*").alias("row_count"),
         F.hll_sketch_agg(run, _REGISTER_BITS).alias("runs"),
         F.hll_sketch_agg(F.nullif("stop_id", F.lit("")), _REGISTER_BITS).alias("stops"),
     )
-    unchanged = table.read().where(~F.col("fetch_date").cast("string").isin(list(marks)))
-    table.replace(unchanged.unionByName(fresh), marks=marks)
 
 
 def distinct_activity(

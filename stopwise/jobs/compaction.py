@@ -1,11 +1,12 @@
-"""Rewrite the many small files of a polled log into a few sorted ones per day."""
+"""Rewrite the many small files of a polled table into a few sorted ones per day."""
 
 import math
 from collections import Counter
 
-from stopwise.storage.table import Part, Table
+from stopwise.storage.table import Kind, Part, Table
 
 ROWS_PER_FILE = 10_000_000
+WRITES_PER_MERGE = 30
 
 _FEW_FILES = 4
 
@@ -14,34 +15,48 @@ class CompactionError(RuntimeError):
     """The rewritten files don't hold as many rows as the old ones, which stay in use."""
 
 
-def compact(table: Table, min_appends: int = 1, rows_per_file: int = ROWS_PER_FILE) -> int:
-    """Rewrite adopted files, and every day appended to ``min_appends`` times since it was sorted.
-
-    Rows are range-partitioned by day and the table's sort columns. A key then lies in few files,
-    whose statistics let a lookup skip the others, and a busy day or key is still split over as
-    many tasks as it needs. The old files are replaced in one step after their row counts have
-    been compared day by day. Returns the number of days rewritten.
-    """
+def compact(table: Table) -> int:
+    """Leave every day in one sorted part, and return the number of days that had to be rewritten."""
     parts = table.parts()
-    appends = Counter(part.day for part in parts if part.kind == "appended")
-    chosen = [part for part in parts if part.kind == "adopted" or appends[part.day] >= min_appends]
+    per_day = Counter(part.day for part in parts)
+    chosen = [part for part in parts if part.kind != "sorted" or per_day[part.day] > 1]
     expected = _rows_per_day(table, chosen)
     # A day that adopted files also hold would otherwise end up in two parts again.
     alongside = [part for part in parts if part not in chosen and part.day in expected]
     expected += _rows_per_day(table, alongside)
-    chosen += alongside
-    if not chosen:
-        return 0
+    if chosen:
+        _rewrite(table, chosen + alongside, expected, "sorted")
+    return len(expected)
 
+
+def tidy(table: Table) -> None:
+    """Merge small writes once there are many. A table's writer calls this between its batches.
+
+    Appended writes are merged with each other, and merged ones likewise. So a row is rewritten
+    twice, and a day of polls leaves a handful of parts. The newest write is left alone, as the next
+    batch may replace its rows.
+    """
+    for kind, result in (("appended", "merged"), ("merged", "sorted")):
+        parts = [part for part in table.parts() if part.kind == kind]
+        older = [part for part in parts if part.write != parts[-1].write]
+        if len({part.write for part in older}) >= WRITES_PER_MERGE:
+            _rewrite(table, older, _rows_per_day(table, older), result)
+
+
+def _rewrite(table: Table, parts: list[Part], expected: Counter, kind: Kind) -> None:
+    """Replace ``parts`` in one step, after comparing the new row counts day by day.
+
+    Rows are range-partitioned by day and the table's sort columns. A key then lies in few files,
+    and a busy day or key is still split over as many tasks as it needs.
+    """
     # Smaller files are accepted where cores would otherwise stand idle.
     busy_cores = min(table.spark.sparkContext.defaultParallelism, _FEW_FILES * len(expected))
-    files = max(math.ceil(expected.total() / rows_per_file), busy_cores, 1)
-    rows = table.scan(chosen, with_day=True)
-    staged = table.stage(rows.repartitionByRange(files, *table.day, *table.sort_by))
+    files = max(math.ceil(expected.total() / ROWS_PER_FILE), busy_cores, 1)
+    rows = table.scan(parts, with_day=True)
+    staged = table.stage(rows.repartitionByRange(files, *table.day, *table.sort_by), kind)
     if _rows_per_day(table, staged) != expected:
         raise CompactionError(table.folder.uri)
-    table.commit(staged, chosen)
-    return len(expected)
+    table.commit(staged, parts)
 
 
 def _rows_per_day(table: Table, parts: list[Part]) -> Counter:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from stopwise.analytics.observations import CALL_KEY, IS_DATED_RUN
 from stopwise.functions.timetable import calendar_date
+from stopwise.jobs.compaction import tidy
 from stopwise.jobs.progress import pending_days
 from stopwise.schemas import INSTANT, TRIP_UPDATES, schema_of
 from stopwise.storage.table import Table
+from stopwise.storage.upsert import upsert
 
 FINAL_CALLS = schema_of(TRIP_UPDATES, first_fetched_at=INSTANT)
 
@@ -22,17 +24,18 @@ def final_calls_table(spark: SparkSession, path: str) -> Table:
 
 
 def merge_final_calls(
-    log: DataFrame, table: Table, days: Sequence[date | str] | None = None
+    files: Sequence[str], table: Table, days: Sequence[date | str] | None = None
 ) -> None:
-    """Merge fetch dates of the prediction ``log``: ``days``, or else its :func:`pending_days`.
+    """Merge the :func:`pending_days` of the prediction log in ``files``, or just those in ``days``.
 
-    Only those days of the log are read, and only the service dates that they touch are rewritten.
+    Only those days of the log are read, and only the parts that hold their calls are rewritten.
     Days may be merged in any order and more than once.
     """
-    rows, marks = pending_days(log, table, days)
+    rows, marks = pending_days(files, table, days)
     if marks:
         incoming = rows.where(IS_DATED_RUN).withColumn("first_fetched_at", F.col("fetched_at"))
-        table.merge(incoming.select(*FINAL_CALLS.names), _last_word, marks)
+        upsert(table, incoming.select(*FINAL_CALLS.names), CALL_KEY, _last_word, marks)
+        tidy(table)
 
 
 def _last_word(rows: DataFrame) -> DataFrame:

@@ -1,47 +1,59 @@
-"""Work out which days of an append-only log a derived table hasn't caught up with."""
+"""Work out which days of the prediction log a derived table hasn't caught up with."""
 
-from collections.abc import Iterable, Sequence
-from datetime import date, timedelta
-from itertools import groupby
+from collections.abc import Sequence
+from datetime import date
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
-from stopwise.functions.times import as_utc
+from stopwise.functions.times import as_utc, utc_date
+from stopwise.schemas import INSTANT, LONG, TEXT, TRIP_UPDATES, schema_of
 from stopwise.storage.table import Table
 
-# How far behind the newest day a day that was taken in is still watched for late cycles.
-GRACE = timedelta(days=3)
+_FILE = schema_of(file_path=TEXT, file_size=LONG, file_modification_time=INSTANT)
+_INVENTORY = schema_of(_FILE, fetch_date=DateType(), count=LONG)
 
 
 def pending_days(
-    log: DataFrame, table: Table, among: Sequence[date | str] | None = None
+    files: Sequence[str], table: Table, among: Sequence[date | str] | None = None
 ) -> tuple[DataFrame, dict[str, int]]:
     """The rows of the fetch dates that are new or have grown, and the marks to commit with them.
 
-    A mark is a day's row count, which a stored log gives from its Parquet footers. Days taken in
-    longer ago than :data:`GRACE` aren't looked at again, unless they are named in ``among``.
+    ``files`` are the URIs of all the log's files, and a mark is a day's row count. Only files that
+    weren't there last time are counted, and only those that hold a pending day are read. So a row
+    is noticed however late it comes, and compacting the log makes no day pending. ``among`` limits
+    the days to take now.
     """
-    reached = {date.fromisoformat(day): count for day, count in table.version().marks.items()}
-    if among is None:
-        newest = max(reached, default=None)
-        log = _select_days(log, [day for day in reached if newest - day > GRACE], keep=False)
-    else:
-        log = _select_days(log, [as_utc(day).date() for day in among])
-    counts = log.groupBy("fetch_date").count().collect()
-    grown = {day: count for day, count in counts if count > reached.get(day, 0)}
-    return _select_days(log, grown), {day.isoformat(): count for day, count in grown.items()}
-
-
-def _select_days(log: DataFrame, days: Iterable[date], keep: bool = True) -> DataFrame:
-    """Keep or drop days, both by date to prune folders and by time to skip row groups."""
-    days = sorted(days)
-    by_date, by_time = F.col("fetch_date").isin(days), F.lit(False)
-    for _, consecutive in groupby(enumerate(days), lambda each: each[1].toordinal() - each[0]):
-        by_time |= _fetched_on([day for _, day in consecutive])
-    return log.where(by_date & by_time if keep else ~by_date & ~by_time)
-
-
-def _fetched_on(consecutive: Sequence[date]) -> Column:
-    end = as_utc(consecutive[-1]) + timedelta(days=1, microseconds=-1)
-    return F.col("fetched_at").between(as_utc(consecutive[0]), end)
+    inventory = _inventory(files, table) if files else table.spark.createDataFrame([], _INVENTORY)
+    if among is not None:
+        inventory = inventory.where(F.col("fetch_date").isin([as_utc(d).date() for d in among]))
+    reached = table.version().marks
+    totals = inventory.groupBy("fetch_date").sum("count").collect()
+    grown = {day: count for day, count in totals if count > reached.get(day.isoformat(), 0)}
+    is_pending = F.col("fetch_date").isin(list(grown))
+    holders = inventory.where(is_pending).select("file_path").distinct().collect()
+    rows = _read(table.spark, [row.file_path for row in holders]).where(is_pending)
+    return rows, {day.isoformat(): count for day, count in grown.items()}
+
+
+def _inventory(files: Sequence[str], table: Table) -> DataFrame:
+    """How many rows of each day each file holds. The counts are kept beside the derived table."""
+    kept = Table(table.spark, f"{table.folder.uri}/inventory", _INVENTORY)
+    identity = [f"_metadata.{name}" for name in _FILE.names]
+    counts, uncounted = kept.read(), files
+    if kept.parts():
+        listed = table.spark.read.load(list(map(unquote, files)), "binaryFile").select(*identity)
+        counts = counts.join(listed, _FILE.names, "left_semi")
+        uncounted = [row.file_path for row in listed.join(counts, _FILE.names, "anti").collect()]
+    if not uncounted:
+        return counts
+    new = _read(table.spark, uncounted).select(*identity, "fetch_date")
+    kept.replace(counts.union(new.groupBy(*new.columns).count()))
+    return kept.read()
+
+
+def _read(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    rows = spark.read.schema(TRIP_UPDATES).parquet(*map(unquote, files))
+    return rows.withColumn("fetch_date", utc_date("fetched_at"))

@@ -1,6 +1,7 @@
 """Replace each publisher's stored timetable by one agency's part of its newest usable archive."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +10,15 @@ from stopwise.operators.joins import look_up
 from stopwise.operators.picks import greatest_per_key
 from stopwise.operators.subset import DEFAULT_AGENCY, ID_COLUMNS, subset_schedule
 from stopwise.schemas import TIMETABLE_TABLES
-from stopwise.session import concurrently, materialize
-from stopwise.sources.timetable_csv import parse_blocks, unpack_blocks
-from stopwise.storage.schedule import ScheduleStore
+from stopwise.session import materialize, materialize_and_measure, side_by_side, temporary_tables
+from stopwise.sources.timetable_csv import parse_blocks, screen_archives, unpack_blocks
+from stopwise.storage.realtime import RealtimeStore
+from stopwise.storage.schedule import Draft, ScheduleStore
 
 log = logging.getLogger(__name__)
 
 _ARCHIVE = ["archive_id", "publisher", "fetched_at"]
+_MEMBERS = {f"{name}.txt": columns for name, columns in ID_COLUMNS.items()}
 
 
 def refresh_schedule(
@@ -25,40 +28,54 @@ def refresh_schedule(
 
     An archive is usable if it unpacks, has the four members with their id columns, and gives the
     agency at least one stop time. So a broken download or a renamed agency never wipes a timetable.
-    The others are listed with their problems in ``store.rejections``.
+    All new archives are screened, but only a publisher's newest is unpacked, and an older one only
+    if that proves unusable. Rejected archives stay listed with their problems in
+    ``store.rejections``. Any realtime tables that the store lacks are created too.
     """
-    members = {f"{name}.txt": columns for name, columns in ID_COLUMNS.items()}
-    contenders = _not_superseded(archives, store, agency_id)
-    blocks = materialize(unpack_blocks(contenders, members), "timetable-blocks")
+    spark = archives.sparkSession
+    RealtimeStore(spark, store.root).create_tables()
+    with temporary_tables(spark):
+        contenders = _not_superseded(archives, store, agency_id)
+        screened = materialize(screen_archives(contenders, _MEMBERS, agency_id), "screened")
+        earlier = store.rejections.read().join(screened, "archive_id", "left_anti")
+        rejected, editions = [earlier, screened.where("problem IS NOT NULL")], []
+        waiting, failures = screened.where("problem IS NULL"), None
+        while failures != 0:
+            newest = greatest_per_key(waiting, ["publisher"], ["fetched_at", "archive_id"])
+            tried = archives.join(newest, "archive_id", "left_semi")
+            drafted, failed, failures = _draft(tried, Draft(store), agency_id)
+            editions.append(drafted)
+            rejected.append(failed)
+            waiting = waiting.join(failed, "publisher", "semi").join(failed, "archive_id", "anti")
+        side_by_side(
+            spark,
+            lambda: store.rejections.replace(reduce(DataFrame.unionByName, rejected)),
+            lambda: store.publish(reduce(DataFrame.unionByName, editions)),
+        )
+    log.info("schedule refreshed; rejected archives are in %s", store.rejections.folder.uri)
+    return store.sizes()
+
+
+def _draft(archives: DataFrame, draft: Draft, agency_id: str) -> tuple[DataFrame, DataFrame, int]:
+    """Cut one archive per publisher: the usable ones' editions, the others, and their number."""
+    blocks = materialize(unpack_blocks(archives.select(*_ARCHIVE, "content"), _MEMBERS), "blocks")
     timetables = {
         name: parse_blocks(blocks.where(F.col("member") == f"{name}.txt"), schema.names)
         for name, schema in TIMETABLE_TABLES.items()
     }
-    cut = subset_schedule(timetables, agency_id, within=["archive_id"], keep=materialize)
-
-    usable = cut["stop_times"].select(*_ARCHIVE).distinct()
-    newest = greatest_per_key(usable, ["publisher"], ["fetched_at", "archive_id"])
-    chosen = materialize(newest.select("archive_id"), "chosen-archives")
-    editions = (
-        blocks.join(chosen, "archive_id", "left_semi")
-        .select(*_ARCHIVE, F.substring_index("member", ".", 1).alias("table_name"), "header")
-        .distinct()
-        .withColumn("agency_id", F.lit(agency_id))
-    )
-    unused = f"no stop times for agency {agency_id}"
-    rejected = (
-        blocks.select(*_ARCHIVE, F.coalesce("problem", F.lit(unused)).alias("problem"))
-        .distinct()
-        .join(usable, "archive_id", "left_anti")
+    cut = subset_schedule(timetables, agency_id, within=["publisher"], keep=draft.write)
+    served = cut["stop_times"].select("publisher").distinct()
+    problem = F.coalesce("problem", F.lit(f"no stop times for agency {agency_id}")).alias("problem")
+    failed = blocks.select(*_ARCHIVE, problem).join(served, "publisher", "left_anti").distinct()
+    (failed, size), _ = side_by_side(
+        archives.sparkSession,
+        lambda: materialize_and_measure(failed, "failed", archives=F.count("*")),
+        lambda: draft.write(cut["stops"], "stops"),
     )
-    tables = {name: rows.join(chosen, "archive_id", "left_semi") for name, rows in cut.items()}
-    writes = [
-        lambda: store.rejections.replace(rejected),
-        lambda: store.replace_schedule(tables, editions),
-    ]
-    concurrently(archives.sparkSession, lambda write: write(), writes)
-    log.info("schedule refreshed; rejected archives are in %s", store.rejections.folder.uri)
-    return store.sizes()
+    table_name = F.substring_index("member", ".", 1).alias("table_name")
+    editions = blocks.select(*_ARCHIVE, table_name, "header", F.lit(agency_id).alias("agency_id"))
+    usable = editions.join(failed, "publisher", "left_anti").distinct()
+    return draft.with_sizes(usable), failed, size["archives"]
 
 
 def _not_superseded(archives: DataFrame, store: ScheduleStore, agency_id: str) -> DataFrame:

@@ -7,11 +7,11 @@ from stopwise.schemas import FEEDS
 from stopwise.sources.protobuf import decode_feeds
 
 
-def triage_payloads(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split payloads into the accepted ones, unchanged, and the rest.
+def unusable_payloads(snapshots: DataFrame) -> DataFrame:
+    """The payloads to set aside, with their bytes.
 
-    The rest keep their bytes and gain ``n_bytes``, an ``error`` text and the first ``reason`` that
-    applies of ``unknown_feed``, ``empty`` and ``malformed``.
+    They gain ``n_bytes``, an ``error`` text and the first ``reason`` that applies of
+    ``unknown_feed``, ``empty`` and ``malformed``.
     """
     checked = decode_feeds(snapshots, fields=(), keep_content=True)
     unknown = ~F.coalesce(F.col("feed").isin(*FEEDS), F.lit(False))
@@ -28,8 +28,7 @@ def triage_payloads(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
         .otherwise(F.col("error"))
         .alias("error"),
     )
-    accepted = judged.where("reason IS NULL").select(*snapshots.columns)
-    return accepted, judged.where("reason IS NOT NULL")
+    return judged.where("reason IS NOT NULL")
 
 
 def fail_on_malformed(decoded: DataFrame) -> DataFrame:

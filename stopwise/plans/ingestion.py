@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopwise.functions.times import utc_date
-from stopwise.jobs.backfill import store_payloads
+from stopwise.jobs.batches import store_payloads
 from stopwise.operators.alerts import merge_actions
 from stopwise.operators.flatten import flatten_feed
-from stopwise.operators.quarantine import triage_payloads
+from stopwise.operators.quarantine import unusable_payloads
 from stopwise.schemas import FEEDS
-from stopwise.session import concurrently, save, scratch_path
+from stopwise.session import save, scratch_path
 from stopwise.sources import landing
 from stopwise.sources.tables import Tables
 from stopwise.streaming import ingest
@@ -24,16 +24,21 @@ from stopwise.streaming.runner import DEFAULT_INTERVAL_SECONDS
 _FILES_PER_TASK = 500
 
 
-def create_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Create whichever realtime tables the store lacks, and give each one's schema and size."""
-    store = Tables(spark, data_dir).realtime_store(out_dir)
+def create_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Create whichever realtime tables the store lacks, and give each one's schema and size.
+
+    The tables are named in ``database`` of the session's catalog, and described as SQL sees them.
+    """
+    database = Tables(spark, data_dir).realtime_store(out_dir).views.register(database)
     described = [
         rows.agg(
             F.lit(name).alias("table_name"),
             F.lit(rows.schema.toDDL()).alias("columns"),
             F.count("*").alias("row_count"),
         )
-        for name, rows in ((name, store.read(name)) for name in FEEDS)
+        for name, rows in ((name, spark.table(f"{database}.{name}")) for name in FEEDS)
     ]
     return reduce(DataFrame.union, described)
 
@@ -163,12 +168,10 @@ def quarantine_bad_payloads(
     The accepted ones go to ``<out_dir>/feed_snapshots.parquet``, ready for any other job.
     """
     out_dir = out_dir or scratch_path(spark, "triage")
-    accepted, quarantined = triage_payloads(Tables(spark, data_dir)["feed_snapshots"])
-    outputs = {"feed_snapshots": accepted, "quarantine": quarantined}
-    written = concurrently(
-        spark, lambda name: save(outputs[name], f"{out_dir}/{name}.parquet"), outputs
-    )
-    return written["quarantine"].drop("content")
+    snapshots = Tables(spark, data_dir)["feed_snapshots"]
+    quarantined = save(unusable_payloads(snapshots), f"{out_dir}/quarantine.parquet")
+    save(snapshots.join(quarantined, "snapshot_id", "anti"), f"{out_dir}/feed_snapshots.parquet")
+    return quarantined.drop("content")
 
 
 def scan_feed_snapshots(

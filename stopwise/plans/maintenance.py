@@ -12,7 +12,7 @@ from stopwise.jobs.compaction import compact
 from stopwise.plans.fragments import CALLS, moment
 from stopwise.session import concurrently, scratch_path
 from stopwise.sources.tables import Tables
-from stopwise.storage.realtime import LOG_KEYS
+from stopwise.storage.realtime import LOGS
 
 _SEQUENCE = {"trip_updates": "stop_sequence", "vehicle_positions": "current_stop_sequence"}
 
@@ -24,7 +24,7 @@ def audit_ingestion(spark: SparkSession, data_dir: str, store_dir: str | None =
     folder's own. A surplus means that a batch was stored twice.
     """
     store = Tables(spark, store_dir or data_dir)
-    logs = {name: store[name] for name in LOG_KEYS}
+    logs = {name: store[name] for name in LOGS}
     return coverage.audit_ingestion(Tables(spark, data_dir)["feed_snapshots"], logs)
 
 
@@ -34,7 +34,7 @@ def polling_gaps(spark: SparkSession, data_dir: str, longer_than_seconds: int =
     Many rows on both sides of a gap mean an outage of the collector, and few a pause in service.
     """
     tables = Tables(spark, data_dir)
-    return coverage.polling_gaps({name: tables[name] for name in LOG_KEYS}, longer_than_seconds)
+    return coverage.polling_gaps({name: tables[name] for name in LOGS}, longer_than_seconds)
 
 
 POLLING_GAPS_SQL = " UNION ALL ".join(
@@ -42,7 +42,7 @@ POLLING_GAPS_SQL = " UNION ALL ".join(
         fetched_at AS resumed_at, (epoch_us(fetched_at) - epoch_us(stopped_at)) / 1e6 AS seconds,
         lag(count(*)) OVER in_turn AS rows_before, count(*) AS rows_after
     FROM {name} GROUP BY fetched_at WINDOW in_turn AS (ORDER BY fetched_at) QUALIFY seconds > 60"""
-    for name in LOG_KEYS
+    for name in LOGS
 )
 
 
@@ -60,7 +60,7 @@ def compact_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         rows = table.scan(table.parts(), with_day=True).withColumn("table_name", F.lit(name))
         return _control_totals(rows, _SEQUENCE[name])
 
-    return reduce(DataFrame.union, concurrently(spark, rewrite, LOG_KEYS).values())
+    return reduce(DataFrame.union, concurrently(spark, rewrite, LOGS).values())
 
 
 def _control_totals(log: DataFrame, sequence: str) -> DataFrame:
@@ -91,11 +91,11 @@ def merge_final_calls(
     """Merge the log's new days into the table of each stop's last prediction, and read it back.
 
     The table is a small fraction of the log. Run daily on the same ``out_dir``, this merges one day
-    at a time, along with any recent day that has gained rows. Name ``days`` after backfilling older
-    ones.
+    at a time, along with any earlier day that has gained rows. ``days`` limits a run to those dates.
     """
     table = final_calls.final_calls_table(spark, out_dir or scratch_path(spark, "final-calls"))
-    final_calls.merge_final_calls(Tables(spark, data_dir).log("trip_updates"), table, days)
+    log = Tables(spark, data_dir)["trip_updates"]
+    final_calls.merge_final_calls(log.inputFiles(), table, days)
     return table.read()
 
 
@@ -116,7 +116,7 @@ def approx_distinct_activity(
     all days, and comes from the sketches alone.
     """
     table = activity.activity_table(spark, out_dir or scratch_path(spark, "activity"))
-    activity.summarize_days(Tables(spark, data_dir).log("trip_updates"), table)
+    activity.summarize_days(Tables(spark, data_dir)["trip_updates"].inputFiles(), table)
     return activity.distinct_activity(table.read())
 
 

@@ -10,7 +10,7 @@ from stopwise.jobs.exports import export_agency_timetables
 from stopwise.operators import subset
 from stopwise.operators.subset import DEFAULT_AGENCY
 from stopwise.plans.fragments import clock, decimal, number, valid_position
-from stopwise.session import save, scratch_path
+from stopwise.session import materialize, save, scratch_path
 from stopwise.sources.tables import Tables
 from stopwise.storage.schedule import ScheduleStore
 
@@ -49,7 +49,10 @@ def subset_schedule(
         detail = F.col(_DETAIL[name]).alias("detail")
         return rows.select(F.lit(name).alias("table_name"), *ids, detail)
 
-    cut = _cut(spark, data_dir, agency_id)
+    def keep(rows: DataFrame, name: str) -> DataFrame:
+        return materialize(rows, name) if name == "stop_times" else rows
+
+    cut = subset.subset_schedule(Tables(spark, data_dir).timetable(), agency_id, keep=keep)
     return reduce(DataFrame.union, [listing(name, rows) for name, rows in cut.items()])
 
 
@@ -119,10 +122,15 @@ def replace_schedule(
     out_dir: str | None = None,
     agency_id: str = DEFAULT_AGENCY,
     publisher: str = "",
+    allow_empty: bool = False,
 ) -> DataFrame:
-    """Publish one agency's part of the folder's timetable to a store, and report its size."""
+    """Publish one agency's part of the folder's timetable to a store, and report its size.
+
+    If the agency has no stop times, the job fails and the store is left alone, unless that is
+    allowed.
+    """
     store = ScheduleStore(spark, out_dir or scratch_path(spark, "store"))
-    store.replace_publisher(publisher, _cut(spark, data_dir, agency_id))
+    store.replace_publisher(publisher, _cut(spark, data_dir, agency_id), allow_empty)
     return store.sizes().where(F.col("publisher") == publisher).drop("publisher", "archive_id")
 
 

@@ -1,7 +1,7 @@
 """List, check and unpack timetable archives held in a binary ``content`` column.
 
 A compressed member can only be inflated from its start, so that step takes one task for each
-archive. It streams, and never holds a whole member.
+archive. It streams, and never holds a whole member unpacked.
 """
 
 import hashlib
@@ -11,6 +11,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -48,25 +49,34 @@ class RejectedArchive(Exception):
     """An archive can't be used. The message is the reason."""
 
 
-def open_archive(content: bytes, required: Sequence[str] = ()) -> zipfile.ZipFile:
-    """Open a ZIP that has the ``required`` top-level members and unpacks without error.
-
-    Checking everything first means that a damaged archive never yields part of its rows.
-    """
+@contextmanager
+def rejecting_damage() -> Iterator[None]:
+    """Turn whatever reading a damaged ZIP raises into :class:`RejectedArchive`."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        missing = [name for name in required if name not in archive.namelist()]
-        if missing:
-            raise RejectedArchive(f"missing member: {', '.join(missing)}")
-        for entry in archive.infolist():
-            with archive.open(entry) as member:
-                while member.read(CHUNK_BYTES):
-                    pass
+        yield
     except _DAMAGE as error:
         raise RejectedArchive(f"unreadable: {error}") from error
+
+
+def open_archive(content: bytes, required: Iterable[str] = ()) -> zipfile.ZipFile:
+    """Read the directory of a ZIP, which must list the ``required`` top-level members."""
+    with rejecting_damage():
+        archive = zipfile.ZipFile(io.BytesIO(content))
+    if missing := [name for name in required if name not in archive.namelist()]:
+        raise RejectedArchive(f"missing member: {', '.join(missing)}")
     return archive
 
 
+def check_members(archive: zipfile.ZipFile, besides: Iterable[str] = ()) -> None:
+    """Reject an archive unless its members unpack, ``besides`` those that were read already."""
+    read = list(map(archive.getinfo, besides))
+    for entry in archive.infolist():
+        if entry not in read:
+            with rejecting_damage(), archive.open(entry) as member:
+                while member.read(CHUNK_BYTES):
+                    pass
+
+
 def expand_archives(
     archives: DataFrame, added: StructType, expand: Callable[[int, bytes], Iterable[dict]]
 ) -> DataFrame:
@@ -108,16 +118,6 @@ def _bounded_groups(rows: Iterator[tuple[int, dict]]) -> Iterator[list[tuple[int
         yield group
 
 
-def check_archives(archives: DataFrame, members: Sequence[str] = TIMETABLE_MEMBERS) -> DataFrame:
-    """Replace ``content`` by ``problem``: null if the archive unpacks and has all ``members``."""
-
-    def check(_: int, content: bytes) -> list[dict]:
-        open_archive(content, members)
-        return [{"problem": None}]
-
-    return expand_archives(archives, schema_of(), check)
-
-
 def list_archive_members(archives: DataFrame) -> DataFrame:
     """One row per entry in each ZIP's directory, without unpacking anything.
 
@@ -125,10 +125,7 @@ def list_archive_members(archives: DataFrame) -> DataFrame:
     """
 
     def entries(_: int, content: bytes) -> list[dict]:
-        try:
-            directory = zipfile.ZipFile(io.BytesIO(content)).infolist()
-        except _DAMAGE as error:
-            raise RejectedArchive(f"unreadable: {error}") from error
+        directory = open_archive(content).infolist()
         if not directory:
             raise RejectedArchive("no entries")
         return [
@@ -156,6 +153,8 @@ def extract_schedule_archives(
 
     def extract(archive_id: int, content: bytes) -> Iterator[dict]:
         archive = open_archive(content, members)
+        # Checking everything first means that a damaged archive never leaves some of its files.
+        check_members(archive)
         for name in members:
             path, digest, size = f"{staging}/{archive_id}/{name}", hashlib.sha256(), 0
             with archive.open(name) as member, task_output(path) as target:

@@ -1,6 +1,6 @@
 """Find the transit tables in a data folder."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from stopwise.operators.alerts import NullKeys
 from stopwise.schemas import ALL_TABLES, REALTIME_TABLES, TIMETABLE_TABLES
 from stopwise.session import concurrently, scratch_path
 from stopwise.storage.files import Folder
-from stopwise.storage.realtime import LOG_KEYS, RealtimeStore
+from stopwise.storage.realtime import RealtimeStore
 from stopwise.storage.schedule import ScheduleStore
 
 
@@ -29,8 +29,14 @@ class Tables:
         if self._is_stored(name):
             store = RealtimeStore if name in REALTIME_TABLES else ScheduleStore
             return store(self.spark, self.folder.uri).read(name)
+        if not self._is_plain(name):
+            columns = ", ".join(ALL_TABLES[name].names)
+            raise FileNotFoundError(f"this job needs a Parquet table of {columns} at {self.path(name)}")
         return self.spark.read.schema(ALL_TABLES[name]).parquet(self.path(name))
 
+    def __contains__(self, name: str) -> bool:
+        return self._is_plain(name) or self._is_stored(name)
+
     def path(self, name: str) -> str:
         """Where the plain Parquet table ``name`` lies."""
         return f"{self.folder.uri}/{name}.parquet"
@@ -55,9 +61,10 @@ class Tables:
         In a store, the folders of other days aren't even listed.
         """
         since, until = (as_utc(bound) if bound else None for bound in (since, until))
-        if name in LOG_KEYS and self._is_stored(name):
+        if name in REALTIME_TABLES and self._is_stored(name):
             table = RealtimeStore(self.spark, self.folder.uri).tables[name]
-            parts = table.parts(since and since.date(), until and until.date())
+            first, last = since.date() if since else date.min, until.date() if until else date.max
+            parts = [part for part in table.parts() if not part.day or first <= part.day <= last]
             rows = table.scan(parts, with_day=True)
         else:
             rows = self[name].withColumn("fetch_date", utc_date("fetched_at"))
@@ -69,16 +76,19 @@ class Tables:
 
     def recent(self, name: str) -> DataFrame:
         """As little of a realtime table as is sure to include its newest cycle."""
-        if name in LOG_KEYS and self._is_stored(name):
+        if name in REALTIME_TABLES and self._is_stored(name):
             table = RealtimeStore(self.spark, self.folder.uri).tables[name]
             newest = max((part.day for part in table.parts() if part.day), default=None)
-            return table.scan(table.parts(first_day=newest))
+            return table.scan([part for part in table.parts() if part.day in (newest, None)])
         return self[name]
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """A plain Parquet table as a stream that also picks up files added to it later."""
         if not self._is_plain(name):
-            raise FileNotFoundError(f"{self.path(name)} is missing, and a store can't be streamed")
+            raise FileNotFoundError(
+                f"this job streams the files at {self.path(name)}. To keep the same live table in a"
+                " store, run `stopwise watch` on the store's landing folder"
+            )
         reader = self.spark.readStream.schema(ALL_TABLES[name])
         reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
         # As a glob, the path may be a single file. Otherwise the source insists on a folder.

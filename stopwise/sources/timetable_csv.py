@@ -10,6 +10,8 @@ import codecs
 import csv
 import io
 import re
+import zipfile
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import chain
 from typing import BinaryIO
@@ -20,8 +22,15 @@ from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
-from stopwise.schemas import BYTES, EXTRA_COLUMNS, TEXT, TIMETABLE_TABLES, schema_of
-from stopwise.sources.archives import CHUNK_BYTES, RejectedArchive, expand_archives, open_archive
+from stopwise.schemas import BYTES, EXTRA_COLUMNS, LONG, TEXT, TIMETABLE_TABLES, schema_of
+from stopwise.sources.archives import (
+    CHUNK_BYTES,
+    RejectedArchive,
+    check_members,
+    expand_archives,
+    open_archive,
+    rejecting_damage,
+)
 
 # Whole values that stand for a missing one, quoted or not: the defaults of pandas' CSV reader.
 MISSING_VALUES = (
@@ -53,26 +62,50 @@ def read_schedule_table(
     return parse_blocks(blocks.where("problem IS NULL"), columns, missing_values)
 
 
+def screen_archives(
+    archives: DataFrame, members: Mapping[str, Sequence[str]], agency_id: str | None = None
+) -> DataFrame:
+    """Replace ``content`` by any ``problem`` that shows without unpacking the large members.
+
+    That is a broken directory, a missing member or column, or no route of ``agency_id``.
+    """
+
+    def screen(_: int, content: bytes) -> list[dict]:
+        with rejecting_damage():
+            files = _open_members(open_archive(content, members), members, io.DEFAULT_BUFFER_SIZE)
+            if agency_id is not None:
+                header, blocks = files["routes.txt"]
+                agencies = (_records(block, header, MISSING_VALUES)["agency_id"] for block in blocks)
+                if not any(some.index(agency_id).as_py() >= 0 for some in agencies):
+                    raise RejectedArchive(f"no routes for agency {agency_id}")
+        return [{"problem": None}]
+
+    return expand_archives(archives, schema_of(), screen)
+
+
 def unpack_blocks(
     archives: DataFrame, members: Mapping[str, Sequence[str]], block_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Cut CSV members into rows of ``member``, ``header`` and a ``block`` of whole records.
 
-    ``members`` gives the columns that each member must have. Every member yields at least one
-    block, and an archive that lacks a member or a column only a row with its ``problem``.
+    ``members`` gives the columns that each must have. Every member yields at least one block, and an
+    archive that is damaged or lacks a member or a column only a row with its ``problem``. Damage
+    may show only at the very end, so the blocks are held back until then. They are held, and
+    shuffled, in a fast compression of their own, so that no member is inflated twice.
     """
 
-    def unpack(_: int, content: bytes) -> Iterator[dict]:
-        archive = open_archive(content, list(members))
-        files = {name: split_records(archive.open(name), block_bytes) for name in members}
-        for name, (header, _) in files.items():
-            lacking = [column for column in members[name] if column not in header]
-            if lacking:
-                raise RejectedArchive(f"missing column: {', '.join(lacking)} in {name}")
-        for name, (header, blocks) in files.items():
-            yield from ({"member": name, "header": header, "block": block} for block in blocks)
-
-    added = schema_of(member=TEXT, header=ArrayType(TEXT), block=BYTES)
+    def unpack(_: int, content: bytes) -> list[dict]:
+        archive = open_archive(content, members)
+        with rejecting_damage():
+            rows = [
+                {"member": name, "header": header, "block": _packed(block), "n_bytes": len(block)}
+                for name, (header, blocks) in _open_members(archive, members, block_bytes).items()
+                for block in blocks
+            ]
+        check_members(archive, besides=members)
+        return rows
+
+    added = schema_of(member=TEXT, header=ArrayType(TEXT), block=BYTES, n_bytes=LONG)
     return expand_archives(archives, added, unpack).hint("rebalance", "archive_id", "block")
 
 
@@ -81,15 +114,15 @@ def parse_blocks(
 ) -> DataFrame:
     """The records in rows of :func:`unpack_blocks`, as ``columns`` and ``extra_columns``."""
     blocks = blocks.drop("member", "problem")
-    kept = blocks.drop("header", "block").schema
+    kept = blocks.drop("header", "block", "n_bytes").schema
     schema = schema_of(kept, schema_of(**dict.fromkeys(columns, TEXT)), EXTRA_COLUMNS)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            headers = batch["header"].to_pylist()
+        for batch in chain.from_iterable(map(_few_blocks, batches)):
+            found = zip(*batch.select(["block", "n_bytes", "header"]).to_pydict().values())
             parsed = [
-                _arrange(_records(block.as_py(), header, missing_values), columns)
-                for block, header in zip(batch["block"], headers)
+                _arrange(_records(_unpacked(block, size), header, missing_values), columns)
+                for block, size, header in found
             ]
             origins = np.repeat(np.arange(len(batch)), [len(records) for records in parsed])
             values = batch.select(kept.names).take(origins).columns
@@ -109,6 +142,30 @@ def split_records(file: BinaryIO, block_bytes: int) -> tuple[list[str], Iterator
     return _distinct_names(next(_rows(first[:end]), [])), chain([first[end:]], blocks)
 
 
+def _open_members(
+    archive: zipfile.ZipFile, members: Mapping[str, Sequence[str]], block_bytes: int
+) -> dict[str, tuple[list[str], Iterator[bytes]]]:
+    files = {name: split_records(archive.open(name), block_bytes) for name in members}
+    for name, (header, _) in files.items():
+        if lacking := [column for column in members[name] if column not in header]:
+            raise RejectedArchive(f"missing column: {', '.join(lacking)} in {name}")
+    return files
+
+
+def _packed(block: bytes) -> bytes:
+    return pa.compress(block, "lz4", asbytes=True)
+
+
+def _unpacked(block: bytes, size: int) -> bytes:
+    return pa.decompress(block, size, "lz4", asbytes=True)
+
+
+def _few_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch that are small enough to hold unpacked."""
+    step = max(16 * CHUNK_BYTES // int(batch["n_bytes"].to_numpy().max(initial=1)), 1)
+    return (batch.slice(start, step) for start in range(0, len(batch), step))
+
+
 def _blocks(file: BinaryIO, block_bytes: int) -> Iterator[bytes]:
     pending = file.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
     while chunk := file.read(max(block_bytes, len(pending))):
@@ -149,32 +206,37 @@ def _rows(block: bytes) -> Iterator[list[str]]:
 
 
 def _records(block: bytes, header: list[str], missing_values: Sequence[str]) -> pa.Table:
-    try:
+    """A block's records. Short ones end in nulls, and values beyond the header are left out.
+
+    Arrow wants records of one width, so the others are set aside and read again by their widths.
+    """
+    if not header:
+        return pa.table({})
+    ragged = defaultdict(list)
+
+    def set_aside(record: arrow_csv.InvalidRow) -> str:
+        if not record.text.isspace():
+            ragged[record.actual_columns].append(record.text)
+        return "skip"
+
+    def read(text: bytes, width: int) -> pa.Table:
+        names = list(map(str, range(width)))
         # The added blank line keeps Arrow from taking a value's first bytes for a byte-order mark.
         return arrow_csv.read_csv(
-            pa.BufferReader(b"\n" + block),
-            arrow_csv.ReadOptions(
-                column_names=header, use_threads=False, block_size=len(block) + 2
-            ),
-            arrow_csv.ParseOptions(newlines_in_values=True),
+            pa.BufferReader(b"\n" + text),
+            arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(text) + 2),
+            arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
             arrow_csv.ConvertOptions(
-                column_types=dict.fromkeys(header, pa.string()),
+                column_types=dict.fromkeys(names, pa.string()),
+                include_columns=names[: len(header)],
                 null_values=missing_values,
                 strings_can_be_null=True,
             ),
-        )
-    except pa.ArrowInvalid:
-        return _ragged_records(block, header, set(missing_values))
-
-
-def _ragged_records(block: bytes, header: list[str], missing_values: set[str]) -> pa.Table:
-    """Read what Arrow refuses: short records end in nulls, and unnamed values are left out."""
-    rows = [
-        {name: value for name, value in zip(header, row) if value not in missing_values}
-        for row in _rows(block)
-        if row and not (len(row) == 1 and row[0].isspace())
-    ]
-    return pa.Table.from_pylist(rows, pa.schema([(name, pa.string()) for name in header]))
+        ).rename_columns(header[:width])
+
+    regular = read(block.decode(errors="replace").encode(), len(header))
+    others = [read("\n".join(texts).encode(), width) for width, texts in list(ragged.items())]
+    return pa.concat_tables([regular, *others], promote_options="default")
 
 
 def _arrange(records: pa.Table, columns: Sequence[str]) -> pa.RecordBatch:

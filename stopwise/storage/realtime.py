@@ -1,54 +1,50 @@
-"""The store of the three realtime tables and of the payloads that couldn't be used."""
+"""The store of the three realtime tables and of the payloads that went into them."""
 
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stopwise.functions.times import utc_date
-from stopwise.operators.alerts import ALERT_ORIGIN, NullKeys, merge_alerts
-from stopwise.schemas import ALERTS, FEED_SNAPSHOTS, LONG, REALTIME_TABLES, TEXT, schema_of
-from stopwise.storage.table import Table
+from stopwise.operators.alerts import ALERT_KEY, ALERT_ORIGIN, NullKeys, merge_alerts
+from stopwise.schemas import ALERTS, FEED_SNAPSHOTS, REALTIME_TABLES, TEXT, schema_of
+from stopwise.storage.layout import LOOKUP_KEYS
+from stopwise.storage.table import Part, Table
+from stopwise.storage.upsert import stage_upsert
+from stopwise.storage.views import Views, current_rows
 
-# The append-only logs, with the key that each is most often searched by.
-LOG_KEYS = {"trip_updates": "trip_id", "vehicle_positions": "vehicle_id"}
+LOGS = ("trip_updates", "vehicle_positions")
 
-QUARANTINE = schema_of(FEED_SNAPSHOTS, n_bytes=LONG, reason=TEXT, error=TEXT)
+# A payload that was taken in. Only a malformed one has an error and keeps its content.
+RECEIPTS = schema_of(FEED_SNAPSHOTS, error=TEXT)
 
 
 class RealtimeStore:
-    """Trip updates, vehicle positions and alerts in subfolders of ``path``.
+    """Trip updates, vehicle positions and alerts in subfolders of ``path``, filed by fetch date.
 
-    The first two are logs filed by fetch date. Alerts hold one row per alert and route, and
-    ``null_keys`` says whether an alert without a route is stored on every poll or just once.
+    The first two are logs. Alerts hold one row per alert and route, and ``null_keys`` says whether
+    an alert without a route is stored on every poll or just once.
     """
 
     def __init__(self, spark: SparkSession, path: str, null_keys: NullKeys = "distinct"):
         self.spark = spark
         self.path = str(path)
         self.null_keys = null_keys
+        self.views = Views(spark, self.path)
         self._fetch_date = ("fetch_date", utc_date("fetched_at"))
+        stored = {**REALTIME_TABLES, "alerts": schema_of(ALERTS, ALERT_ORIGIN)}
         self.tables = {
             name: Table(
                 spark,
                 f"{path}/{name}",
-                REALTIME_TABLES[name],
+                schema,
                 self._fetch_date,
-                sort_by=(key, "fetched_at"),
+                sort_by=(*LOOKUP_KEYS[name], "fetched_at"),
+                on_commit=partial(self._publish_view, name),
             )
-            for name, key in LOG_KEYS.items()
+            for name, schema in stored.items()
         }
-        # Rows that can never be replaced are filed by day like a log. The others have no day.
-        is_final = F.col("route_id").isNull() & F.lit(null_keys == "distinct")
-        self.tables["alerts"] = Table(
-            spark,
-            f"{path}/alerts",
-            schema_of(ALERTS, ALERT_ORIGIN),
-            ("logged_on", F.when(is_final, utc_date("fetched_at"))),
-            sort_by=("route_id",),
-        )
 
-    def create_tables(self, adopt: Mapping[str, str] | None = None) -> "RealtimeStore":
+    def create_tables(self, adopt: dict[str, str] | None = None) -> "RealtimeStore":
         """Create whichever tables are missing, starting from the Parquet paths in ``adopt``."""
         for name, table in self.tables.items():
             table.create((adopt or {}).get(name))
@@ -58,22 +54,27 @@ class RealtimeStore:
         """The current rows of one of the three tables."""
         return self.tables[name].read().select(*REALTIME_TABLES[name].names)
 
-    def quarantine(self, feed: str) -> Table:
+    def receipts(self, feed: str) -> Table:
+        """One row for each payload of ``feed`` that the store has had."""
+        path = f"{self.path}/receipts/{feed}"
+        return Table(self.spark, path, RECEIPTS, self._fetch_date, sort_by=["fetched_at"])
+
+    def quarantine(self, feed: str) -> DataFrame:
         """The payloads of ``feed`` that were set aside, with their bytes and errors."""
-        return Table(self.spark, f"{self.path}/quarantine/{feed}", QUARANTINE, self._fetch_date)
+        return self.receipts(feed).read().where("error IS NOT NULL")
 
-    def write(self, name: str, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
-        """Store a feed's flattened rows, unless ``marks`` show that they were stored before."""
-        if name in LOG_KEYS:
-            self.tables[name].append(rows, marks)
-        elif not self.tables[name].has_applied(marks):
-            self._upsert_alerts(rows, marks)
+    def stage(self, name: str, rows: DataFrame) -> tuple[list[Part], list[Part], dict]:
+        """Write a feed's flattened rows, and return what committing them adds, drops and marks."""
+        table = self.tables[name]
+        if name in LOGS:
+            return table.stage(rows, "appended"), [], {}
+        merge, current = partial(merge_alerts, null_keys=self.null_keys), table.version()
+        if current.marks.get("null_keys") != self.null_keys:
+            # Adopted rows, and those stored under the other rule, may repeat any key.
+            merged = table.stage(merge(table.scan(current.parts).unionByName(rows)))
+            return merged, current.parts, {"null_keys": self.null_keys}
+        keyed = "true" if self.null_keys == "equal" else "route_id IS NOT NULL"
+        return *stage_upsert(table, rows, ALERT_KEY, merge, keyed, keys_move=True), {}
 
-    def _upsert_alerts(self, incoming: DataFrame, marks: Mapping[str, int] | None) -> None:
-        """Rewrite the rows that have a key, and only add to the history of those without."""
-        table = self.tables["alerts"]
-        staged = table.stage(incoming, "appended")
-        replaced = [part for part in table.parts() if not part.day or self.null_keys == "equal"]
-        rivals = table.scan(replaced + [part for part in staged if not part.day])
-        merged = table.stage(merge_alerts(rivals, self.null_keys))
-        table.commit([part for part in staged if part.day] + merged, replaced, marks)
+    def _publish_view(self, name: str, table: Table) -> None:
+        self.views.publish(name, current_rows(table, REALTIME_TABLES[name]))

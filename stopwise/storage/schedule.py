@@ -14,7 +14,10 @@ from pyspark.sql.types import ArrayType, StructType
 
 from stopwise.schemas import EXTRA_COLUMNS, INSTANT, LONG, TEXT, TIMETABLE_TABLES, schema_of
 from stopwise.session import concurrently, save
+from stopwise.storage.files import Folder
+from stopwise.storage.layout import LOOKUP_KEYS, lookup_options
 from stopwise.storage.table import Table
+from stopwise.storage.views import Views, current_rows, folders, union_of
 
 EDITIONS = schema_of(
     publisher=TEXT,
@@ -37,35 +40,23 @@ class ScheduleStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = f"{path}/{self.FOLDER}"
-        self.editions = Table(spark, f"{self.path}/editions", EDITIONS)
+        self.root = Folder(spark, path).uri
+        self.path = f"{self.root}/{self.FOLDER}"
+        self.editions = Table(spark, f"{self.path}/editions", EDITIONS, on_commit=self._show)
         self.rejections = Table(spark, f"{self.path}/rejections", REJECTIONS)
 
-    def replace_schedule(self, tables: Mapping[str, DataFrame], editions: DataFrame) -> None:
-        """Replace rows and columns of the four tables for each publisher in ``editions``.
-
-        ``editions`` has one row per publisher and table, with all of :data:`EDITIONS` but the last
-        two columns. Other publishers keep their timetable, as does everyone if a write fails.
-        """
-        refresh_id = uuid.uuid4().hex
-
-        def write(name: str) -> DataFrame:
-            rows = tables[name].select(*_stored_schema(name).names)
-            key = TIMETABLE_TABLES[name].names[0]
-            rows = save(rows.sortWithinPartitions("publisher", key), self._folder(refresh_id, name))
-            return rows.select("publisher", F.lit(name).alias("table_name"))
-
-        key = ["publisher", "table_name"]
-        written = concurrently(self.spark, write, TIMETABLE_TABLES).values()
-        counts = reduce(DataFrame.union, written).groupBy(*key).count()
-        fresh = editions.join(counts, key, "left").withColumns(
-            {"row_count": F.zeroifnull("count"), "refresh_id": F.lit(refresh_id)}
-        )
+    def publish(self, editions: DataFrame) -> None:
+        """Switch each publisher in ``editions`` to its drafted tables. Others keep theirs."""
         others = self.editions.read().join(editions, "publisher", "left_anti")
-        self.editions.replace(others.unionByName(fresh.select(*EDITIONS.names)))
+        self.editions.replace(others.unionByName(editions.select(*EDITIONS.names)))
 
-    def replace_publisher(self, publisher: str, timetable: Mapping[str, DataFrame]) -> None:
-        """Replace one publisher's four tables by tables of text with any columns."""
+    def replace_publisher(
+        self, publisher: str, timetable: Mapping[str, DataFrame], allow_empty: bool = False
+    ) -> None:
+        """Replace one publisher's four tables by tables of text with any columns.
+
+        A timetable without stop times, as a mistyped agency gives, is refused unless it is allowed.
+        """
         tables, editions = {}, []
         for name, standard in TIMETABLE_TABLES.items():
             rows = timetable[name]
@@ -79,7 +70,11 @@ class ScheduleStore:
             described = {"publisher": publisher, "table_name": name, "header": rows.columns}
             editions.append(F.struct(*(F.lit(v).alias(column) for column, v in described.items())))
         listed = self.spark.range(1, numPartitions=1).select(F.inline(F.array(*editions)))
-        self.replace_schedule(tables, listed.to(EDITIONS))
+        draft = Draft(self)
+        written = concurrently(self.spark, lambda name: draft.write(tables[name], name), tables)
+        if not allow_empty and written["stop_times"].isEmpty():
+            raise ValueError("the new timetable has no stop times, so the stored one was kept")
+        self.publish(draft.with_sizes(listed.to(EDITIONS)))
 
     def sizes(self) -> DataFrame:
         """Row and column counts of every publisher's tables, and the archive they came from."""
@@ -98,12 +93,12 @@ class ScheduleStore:
     def read_by_publisher(self, name: str) -> DataFrame:
         """One table over all publishers, with ``publisher`` and the map ``extra_columns``."""
         current = self.editions.read().where(F.col("table_name") == name)
-        refreshes = [row.refresh_id for row in current.select("refresh_id").distinct().collect()]
+        refreshes = self._refreshes()
         if not refreshes:
             return self.spark.createDataFrame([], _stored_schema(name))
         reader = self.spark.read.schema(schema_of(_stored_schema(name), refresh_id=TEXT))
         rows = reader.option("basePath", f"{self.path}/{name}").parquet(
-            *(self._folder(refresh_id, name) for refresh_id in refreshes)
+            *(self.folder(refresh_id, name) for refresh_id in refreshes)
         )
         return rows.join(current, ["refresh_id", "publisher"], "left_semi").drop("refresh_id")
 
@@ -113,7 +108,7 @@ class ScheduleStore:
         edition = self.editions.read().where(own & (F.col("table_name") == name)).first()
         if edition is None:
             raise KeyError(f"no timetable is stored for publisher {publisher!r}")
-        rows = self.spark.read.parquet(self._folder(edition.refresh_id, name)).where(own)
+        rows = self.spark.read.parquet(self.folder(edition.refresh_id, name)).where(own)
         standard = TIMETABLE_TABLES[name].names
         return rows.select(
             *(
@@ -122,9 +117,48 @@ class ScheduleStore:
             )
         )
 
-    def _folder(self, refresh_id: str, name: str) -> str:
+    def folder(self, refresh_id: str, name: str) -> str:
+        """Where one refresh keeps one table."""
         return f"{self.path}/{name}/refresh_id={refresh_id}"
 
+    def _refreshes(self) -> list[str]:
+        return [row[0] for row in self.editions.read().select("refresh_id").distinct().collect()]
+
+    def _show(self, editions: Table) -> None:
+        """Point the four views at the published editions."""
+        views, in_use = Views(self.spark, self.root), self._refreshes()
+        published = current_rows(editions, EDITIONS)
+        for name, columns in TIMETABLE_TABLES.items():
+            rows = folders(f"{self.path}/{name}", [f"refresh_id={each}" for each in in_use])
+            current = f"{rows}\nSEMI JOIN ({published}) USING (refresh_id, publisher)"
+            views.publish(name, union_of([current] if in_use else [], columns))
+
+
+class Draft:
+    """Tables written for a store, which nobody reads until their editions are published."""
+
+    def __init__(self, store: ScheduleStore):
+        self._store = store
+        self._refresh_id = f"r{uuid.uuid4().hex}"
+        self._written: dict[str, DataFrame] = {}
+
+    def write(self, rows: DataFrame, name: str) -> DataFrame:
+        """Write one table of some publishers, arranged for its lookups, and read it back."""
+        keys = LOOKUP_KEYS.get(name, TIMETABLE_TABLES[name].names[:1])
+        rows = rows.select(*_stored_schema(name).names).sortWithinPartitions("publisher", *keys)
+        folder = self._store.folder(self._refresh_id, name)
+        self._written[name] = save(rows, folder, **lookup_options(keys))
+        return self._written[name]
+
+    def with_sizes(self, editions: DataFrame) -> DataFrame:
+        """Complete rows of :data:`EDITIONS` with this draft's id and the rows that it holds."""
+        key = ["publisher", "table_name"]
+        named = [rows.withColumn("table_name", F.lit(name)) for name, rows in self._written.items()]
+        counts = reduce(DataFrame.union, [rows.select(*key) for rows in named]).groupBy(*key).count()
+        return editions.join(counts, key, "left").withColumns(
+            {"row_count": F.zeroifnull("count"), "refresh_id": F.lit(self._refresh_id)}
+        )
+
 
 def _stored_schema(name: str) -> StructType:
     return schema_of(schema_of(publisher=TEXT), TIMETABLE_TABLES[name], EXTRA_COLUMNS)

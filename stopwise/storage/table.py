@@ -1,15 +1,14 @@
-"""A Parquet table whose changes become visible all at once.
+"""A Parquet table with one writer, whose changes become visible all at once.
 
 Spark can't overwrite a folder that it is reading, and a plain append is applied twice when a
-failed batch is replayed. So every write goes to a new folder, and a small numbered file then
-lists the folders that make up the table::
+failed batch is replayed. So every write goes to a new folder, and a small pointer file then names
+the folders in use and the last batch that they hold::
 
     data/write=<id>/<day column>=<date>/*.parquet
     versions/<number>.json
 
-Nothing is ever deleted, so a reader is never disturbed. :meth:`Table.superseded` names the
-folders that an expiry policy may remove. A table takes one writer at a time. Compaction may run
-beside it where a rename never overwrites, as on HDFS.
+Pointers are numbered only because most file systems can't replace a file in one step. Nothing is
+ever deleted, so a reader is never disturbed.
 """
 
 import json
@@ -18,7 +17,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
-from typing import Literal, NamedTuple
+from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,46 +25,53 @@ from pyspark.sql.types import DateType, StructType
 
 from stopwise.schemas import schema_of
 from stopwise.storage.files import Folder
+from stopwise.storage.layout import lookup_options
 
-_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
-_COMMIT_ATTEMPTS = 5
+# Rows are appended as they come, merged with those of other batches, and at last sorted for good.
+Kind = Literal["adopted", "appended", "merged", "sorted"]
 
 
 class Part(NamedTuple):
     """One day of one write, or adopted files that lie elsewhere and may hold any day."""
 
     path: str
-    kind: Literal["sorted", "appended", "adopted"]
+    kind: Kind
 
     @property
     def adopted(self) -> bool:
         """Whether the part lies outside the table's own folder."""
         return self.kind == "adopted"
 
+    @property
+    def write(self) -> str:
+        """The folder that holds all parts of the same write."""
+        return self.path.partition("/")[0]
+
     @property
     def day(self) -> date | None:
         """The day of the part's rows; None if they have none or it isn't known."""
         value = self.path.partition("/")[2].partition("=")[2]
-        return None if self.adopted or value in ("", _NULL_DAY) else date.fromisoformat(value)
+        return date.fromisoformat(value) if value[:1].isdigit() and not self.adopted else None
 
 
 class Version(NamedTuple):
-    """A state of a table. ``marks`` record how far each of its inputs has been applied."""
+    """What the pointer says. ``marks`` record how far each input has been applied."""
 
     number: int
     parts: list[Part]
-    marks: dict[str, int]
+    marks: dict[str, Any]
     columns: str
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer changed what this one was about to replace. Nothing was changed."""
+    """A second writer was at work on the table. This one changed nothing."""
 
 
 class Table:
     """A table at ``path``, filed by the date ``day`` and sorted by ``sort_by`` within files.
 
     ``day`` is the name of the folder level and the expression that gives a row's date.
+    ``on_commit`` is called with the table after every change.
     """
 
     def __init__(
@@ -75,32 +81,32 @@ class Table:
         schema: StructType,
         day: tuple[str, Column] | None = None,
         sort_by: Sequence[str] = (),
+        on_commit: Callable[["Table"], None] = lambda table: None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self.data = f"{self.folder.uri}/data"
         self.schema = schema
         self.day = dict([day]) if day else {}
         self.sort_by = sort_by
+        self.on_commit = on_commit
 
     def version(self) -> Version:
-        """The current state; number 0 if the table doesn't exist."""
-        # Numbers have no gaps, so a search finds the last without listing a long history.
+        """The current pointer; number 0 if the table doesn't exist."""
+        # Numbers have no gaps, so a search finds the last without listing them all.
         bound = 1
-        while self.folder.exists(_version_file(bound)):
+        while self.folder.exists(_pointer(bound)):
             bound *= 2
-        number = bisect_left(
-            range(1, bound), True, key=lambda each: not self.folder.exists(_version_file(each))
-        )
+        number = bisect_left(range(1, bound), True, key=lambda n: not self.folder.exists(_pointer(n)))
         if number == 0:
             return Version(0, [], {}, "")
-        state = json.loads(self.folder.read_text(_version_file(number)))
+        state = json.loads(self.folder.read_text(_pointer(number)))
         parts = [Part(*part) for part in state["parts"]]
         return Version(number, parts, state["marks"], state["columns"])
 
-    def parts(self, first_day: date | None = None, last_day: date | None = None) -> list[Part]:
-        """The current parts, leaving out those known to lie outside a range of days."""
-        first, last = first_day or date.min, last_day or date.max
-        return [part for part in self.version().parts if not part.day or first <= part.day <= last]
+    def parts(self) -> list[Part]:
+        """The current parts, the newest last."""
+        return self.version().parts
 
     def has_applied(self, marks: Mapping[str, int] | None) -> bool:
         """Whether a commit has recorded these marks or later ones."""
@@ -115,32 +121,28 @@ class Table:
 
     def scan(self, parts: Sequence[Part], with_day: bool = False) -> DataFrame:
         """The rows of ``parts``, whether or not they are committed."""
-        data = f"{self.folder.uri}/data"
         dated = schema_of(self.schema, **dict.fromkeys(self.day, DateType()))
-        own = [f"{data}/{part.path}" for part in parts if not part.adopted]
+        own = [f"{self.data}/{part.path}" for part in parts if not part.adopted]
         frames = [
             self.spark.read.schema(self.schema).parquet(part.path).withColumns(self.day)
             for part in parts
             if part.adopted
         ]
         if own:
-            reader = self.spark.read.schema(dated).option("basePath", data)
-            frames.append(reader.parquet(*own))
+            frames.append(self.spark.read.schema(dated).option("basePath", self.data).parquet(*own))
         if not frames:
             frames.append(self.spark.createDataFrame([], dated).limit(0))
         columns = dated.names if with_day else self.schema.names
         return reduce(DataFrame.union, [frame.select(*columns) for frame in frames])
 
-    def stage(self, rows: DataFrame, kind: Literal["sorted", "appended"] = "sorted") -> list[Part]:
-        """Write ``rows`` to a new folder, which readers ignore until it is committed.
-
-        Appended rows are left for compaction to sort, since that sees a whole day at once.
-        """
-        write = f"write=w{uuid.uuid4().hex}"
+    def stage(self, rows: DataFrame, kind: Kind = "sorted") -> list[Part]:
+        """Write ``rows`` to a new folder, which readers ignore until it is committed."""
+        write, options = f"write=w{uuid.uuid4().hex}", {}
         rows = rows.select(*self.schema.names).withColumns(self.day)
-        if kind == "sorted" and self.sort_by:
+        if kind != "appended" and self.sort_by:
             rows = rows.sortWithinPartitions(*self.day, *self.sort_by)
-        rows.write.partitionBy(*self.day).parquet(f"{self.folder.uri}/data/{write}")
+            options = lookup_options(self.sort_by)
+        rows.write.options(**options).partitionBy(*self.day).parquet(f"{self.data}/{write}")
         if not self.day:
             return [Part(write, kind)]
         days = [name for name in self.folder.children(f"data/{write}") if "=" in name]
@@ -150,81 +152,48 @@ class Table:
         self,
         add: Sequence[Part] = (),
         drop: Iterable[Part] = (),
-        marks: Mapping[str, int] | None = None,
+        marks: Mapping[str, Any] | None = None,
     ) -> None:
-        """Add and drop parts and record ``marks``, all in one step.
-
-        Losing the race for a version number only matters if the winner dropped the same parts.
-        """
-        drop = set(drop)
-        for _ in range(_COMMIT_ATTEMPTS):
-            current = self.version()
-            if not drop <= set(current.parts):
-                break
-            state = {
-                "parts": [*(part for part in current.parts if part not in drop), *add],
-                "marks": {**current.marks, **(marks or {})},
-                "columns": self.schema.simpleString(),
-            }
-            if self.folder.publish_text(_version_file(current.number + 1), json.dumps(state)):
-                return
-        raise ConcurrentWriteError(self.folder.uri)
+        """Add and drop parts and record ``marks``, all in one step."""
+        current, drop = self.version(), set(drop)
+        state = {
+            "parts": [*(part for part in current.parts if part not in drop), *add],
+            "marks": {**current.marks, **(marks or {})},
+            "columns": self.schema.simpleString(),
+        }
+        pointer = _pointer(current.number + 1), json.dumps(state)
+        if not (drop <= set(current.parts) and self.folder.publish_text(*pointer)):
+            raise ConcurrentWriteError(self.folder.uri)
+        self.on_commit(self)
 
     def create(self, adopt: str | None = None) -> None:
-        """Create the table unless it exists: empty, or holding the Parquet files at ``adopt``.
+        """Create the table unless it exists. If it was never written to, it may ``adopt`` files.
 
-        Adopted files are read where they lie and are never changed.
+        Adopted Parquet files are read where they lie and are never changed.
         """
-        if self.version().number == 0:
-            self.commit([Part(Folder(self.spark, adopt).uri, "adopted")] if adopt else [])
+        current = self.version()
+        if adopt and not current.parts and not current.marks:
+            self.commit([Part(Folder(self.spark, adopt).uri, "adopted")])
+        elif current.number == 0:
+            self.commit()
+        else:
+            self.on_commit(self)
 
     def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
         """Add ``rows``, unless ``marks`` show that they were added before."""
         if not self.has_applied(marks):
             self.commit(self.stage(rows, "appended"), marks=marks)
 
-    def replace(
-        self,
-        rows: DataFrame,
-        parts: Sequence[Part] | None = None,
-        marks: Mapping[str, int] | None = None,
-    ) -> None:
-        """Put ``rows`` in the place of ``parts``, or of the whole table."""
+    def replace(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
+        """Put ``rows`` in the place of all others, unless ``marks`` show that this was done."""
         if not self.has_applied(marks):
-            parts = self.parts() if parts is None else parts
-            self.commit(self.stage(rows), parts, marks)
-
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        marks: Mapping[str, int] | None = None,
-    ) -> None:
-        """Fold ``rows`` into the table, rewriting only the days that they fall on.
-
-        ``combine`` reduces rows to one per key, and all rows of a key must share their day.
-        """
-        if self.has_applied(marks):
-            return
-        stored = self.parts()
-        unfiled = [part for part in stored if part.adopted or not self.day]
-        if unfiled:
-            rows = self.scan(unfiled).unionByName(rows)
-        staged = self.stage(combine(rows))
-        filed = [part for part in stored if part not in unfiled]
-        shared = {part.day for part in staged} & {part.day for part in filed}
-        stale = [part for part in filed if part.day in shared]
-        fresh = [part for part in staged if part.day not in shared]
-        if stale:
-            both = stale + [part for part in staged if part.day in shared]
-            fresh += self.stage(combine(self.scan(both)))
-        self.commit(fresh, unfiled + stale, marks)
+            replaced = self.parts()
+            self.commit(self.stage(rows), replaced, marks)
 
     def superseded(self) -> list[str]:
-        """Folders that the current version doesn't use, including any write still under way."""
-        live = {part.path.partition("/")[0] for part in self.parts() if not part.adopted}
-        unused = [write for write in self.folder.children("data") if write not in live]
-        return [f"{self.folder.uri}/data/{write}" for write in unused]
+        """Folders that an expiry policy may remove, while nothing is being written."""
+        live = {part.write for part in self.parts()}
+        return [f"{self.data}/{name}" for name in self.folder.children("data") if name not in live]
 
 
 def with_part(scanned: DataFrame) -> DataFrame:
@@ -241,5 +210,5 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return Table(spark, path, StructType.fromDDL(version.columns)).scan(version.parts)
 
 
-def _version_file(number: int) -> str:
+def _pointer(number: int) -> str:
     return f"versions/{number:012d}.json"

@@ -1,0 +1,77 @@
+"""The names under which ordinary SQL reads a store's tables, with or without this library.
+
+After every change to a table, ``<store>/sql/<table>.sql`` holds the statement that creates a view
+of its current Parquet folders. Once a database is registered for the store, that view is replaced
+there too, and so is current for every session that shares the catalog.
+"""
+
+import zlib
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from stopwise.storage.files import Folder
+from stopwise.storage.table import Table
+
+_DATABASE_FILE = "database.txt"
+_CREATE = "CREATE OR REPLACE VIEW "
+
+
+class Views:
+    """The views of the store at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.folder = Folder(spark, f"{path}/sql")
+
+    def register(self, database: str | None = None) -> str:
+        """Create the views in a database, keep them there from now on, and return its SQL name.
+
+        By default it is the one registered before, or else one named after the store's path.
+        """
+        if database or not self.folder.exists(_DATABASE_FILE):
+            own = f"stopwise_{zlib.crc32(self.folder.uri.encode()):08x}"
+            self.folder.write_text(_DATABASE_FILE, database or own)
+        for file in self.folder.children():
+            if file.endswith(".sql"):
+                self._run(self.folder.read_text(file))
+        return _quoted(self.folder.read_text(_DATABASE_FILE))
+
+    def publish(self, name: str, query: str) -> None:
+        """Make ``name`` stand for ``query``."""
+        statement = f"{_CREATE}{name} AS\n{query};\n"
+        self.folder.write_text(f"{name}.sql", statement)
+        if self.folder.exists(_DATABASE_FILE):
+            self._run(statement)
+
+    def _run(self, statement: str) -> None:
+        database = _quoted(self.folder.read_text(_DATABASE_FILE))
+        location = f"{self.folder.uri}/catalog"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location!r}")
+        self.spark.sql(f"{_CREATE}{database}.{statement.removeprefix(_CREATE)}")
+
+
+def current_rows(table: Table, columns: StructType) -> str:
+    """A query for ``columns`` of the rows that a table has now."""
+    parts = table.parts()
+    sources = [f"parquet.{_quoted(part.path)}" for part in parts if part.adopted]
+    if own := [part.path for part in parts if not part.adopted]:
+        sources.append(folders(table.data, own))
+    return union_of(sources, columns)
+
+
+def folders(base: str, names: Sequence[str]) -> str:
+    """Some partition folders below ``base`` as one relation."""
+    return f"parquet.{_quoted(f'{base}/{{{','.join(names)}}}')} WITH (basePath = {base!r})"
+
+
+def union_of(sources: Sequence[str], columns: StructType) -> str:
+    """A query for ``columns`` of all the relations, which is empty but typed if there are none."""
+    nulls = ", ".join(f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in columns)
+    queries = [f"SELECT {', '.join(columns.names)} FROM {source}" for source in sources]
+    return "\nUNION ALL\n".join(queries) or f"SELECT {nulls} WHERE false"
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"

@@ -1,7 +1,7 @@
 """Keep a result table exact under a stream whose rows may come in any order, however late.
 
 A watermark would drop late rows, and without one Spark's state store would grow for ever. So the
-state lives in tables filed by day. A batch reads only as far back as its rows reach, and rewrites
+state lives in tables filed by day. A batch reads only the times around its rows, and rewrites
 only the parts of a table in which a row has changed.
 """
 
@@ -13,15 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stopwise.functions.times import nearest_date
-from stopwise.jobs.compaction import compact
+from stopwise.jobs.compaction import tidy
 from stopwise.session import materialize_and_measure
+from stopwise.storage.periods import is_within, periods_of
 from stopwise.storage.table import Part, Table
 from stopwise.streaming.runner import await_all, start_batches
 
-# A day is compacted after this many batches have added to it, since every batch reads from it.
-APPENDS_PER_COMPACTION = 30
-
 
 class Monitor(NamedTuple):
     """A running query and the table that it keeps current."""
@@ -41,10 +38,6 @@ class News(NamedTuple):
     rows: DataFrame
     days: set[date | None]
 
-    def first_second(self, time: str) -> int:
-        """The epoch second in which the earliest value of the column ``time`` lies."""
-        return self.rows.agg(F.min(time).cast("long")).first()[0]
-
 
 class Revision(NamedTuple):
     """The result rows that some news may affect: as ``stored``, with their ``part``, and as due."""
@@ -63,6 +56,7 @@ def maintain(
 
     def apply(rows: DataFrame, batch_id: int) -> None:
         update(rows, {"batch": batch_id})
+        tidy(table)
 
     table.create()
     checkpoint_dir = f"{table.folder.uri}/checkpoint"
@@ -77,37 +71,34 @@ def maintain_with_history(
     revise: Callable[[News], Revision],
     interval_seconds: int | None,
     condense: Callable[[DataFrame], DataFrame] = DataFrame.distinct,
+    remember: Callable[[News, Mapping[str, int]], None] = lambda news, marks: None,
 ) -> Monitor:
     """Keep ``table`` equal to ``derive`` of all ``facts``, which gather in ``history``.
 
     ``condense`` reduces a batch to distinct rows that say all that ``derive`` needs to know.
     Once there is a history, ``revise`` derives again just what a batch's news can affect.
-    History is committed last, so a batch replayed after a failure finds the same rows to be news.
+    ``remember`` may then keep a summary of them, under the same marks. History is committed last,
+    so a batch replayed after a failure finds the same rows to be news.
     """
 
     def update(rows: DataFrame, marks: Mapping[str, int]) -> None:
         if history.has_applied(marks):
             return
-        staged = stage_unseen(history, condense(rows))
-        if staged and not table.has_applied(marks):
+        if staged := stage_unseen(history, condense(rows)):
             news = News(history.scan(staged), {part.day for part in staged})
-            if history.parts():
-                _apply_revision(table, revise(news), marks)
-            else:
+            if not history.parts():
                 table.append(derive(news.rows), marks)
-        commit_and_tidy(history, staged, marks)
+            elif not table.has_applied(marks):
+                _apply_revision(table, revise(news), marks)
+            remember(news, marks)
+        history.commit(staged, marks=marks)
+        tidy(history)
 
     return maintain(facts, table, update, interval_seconds)
 
 
-def rows_since(table: Table, time: str, second: int) -> DataFrame:
-    """The rows of a table filed by the column ``time`` in which that is ``second`` or later."""
-    bound = F.lit(second).cast(table.schema[time].dataType)
-    return table.scan(table.parts(first_day=nearest_date(second))).where(F.col(time) >= bound)
-
-
 def stage_unseen(table: Table, rows: DataFrame) -> list[Part]:
-    """Stage those of the distinct ``rows`` that ``table`` lacks, reading only their days of it."""
+    """Stage those of the distinct ``rows`` that a ``table`` sorted by their time lacks."""
     staged = table.stage(rows, "appended")
     stored = table.parts()
     shared = {part.day for part in staged} & {part.day for part in stored}
@@ -116,20 +107,13 @@ def stage_unseen(table: Table, rows: DataFrame) -> list[Part]:
     offered, known = (
         table.scan([part for part in parts if part.day in shared]) for parts in (staged, stored)
     )
-    # A batch is far smaller than its days, so this keeps most of them out of the shuffle.
-    known = known.join(offered.select(*table.sort_by), list(table.sort_by), "left_semi")
+    (time,) = table.sort_by
+    known = known.where(is_within(table, time, periods_of(offered, time)))
+    known = known.join(offered.select(time), time, "left_semi")
     unseen = table.stage(offered.subtract(known.select(*offered.columns)), "appended")
     return [part for part in staged if part.day not in shared] + unseen
 
 
-def commit_and_tidy(
-    table: Table, staged: Sequence[Part], marks: Mapping[str, int], drop: Sequence[Part] = ()
-) -> None:
-    """Commit a batch's appended parts, and compact any day that has gathered many."""
-    table.commit(staged, drop, marks)
-    compact(table, APPENDS_PER_COMPACTION)
-
-
 def _apply_revision(table: Table, revision: Revision, marks: Mapping[str, int]) -> None:
     """Add the due rows that aren't stored, and rewrite the parts with rows no longer due."""
     differing = (
@@ -144,4 +128,4 @@ def _apply_revision(table: Table, revision: Revision, marks: Mapping[str, int])
     stale = [part for part in table.parts() if part.path in outdated["parts"]]
     kept = table.scan(stale).subtract(changes.where("part IS NOT NULL").drop("part"))
     rows = kept.union(changes.where("part IS NULL").drop("part"))
-    commit_and_tidy(table, table.stage(rows, "appended"), marks, drop=stale)
+    table.commit(table.stage(rows, "appended"), stale, marks)

@@ -3,7 +3,7 @@
 Each feed is a query of its own with its own checkpoint, so the feeds run side by side and one
 that fails doesn't hold up the others. Repeats across polls are data and no payload is too late,
 so there is neither deduplication nor a watermark. Rows are committed together with their batch's
-number, which makes a replayed batch harmless.
+number, which makes a replayed batch harmless. Small files are merged between batches.
 """
 
 import hashlib
@@ -12,15 +12,13 @@ from collections.abc import Callable, Mapping
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stopwise.operators.flatten import FLATTENERS
-from stopwise.operators.quarantine import fail_on_malformed, triage_payloads
+from stopwise.jobs.batches import store_payloads
 from stopwise.schemas import FEEDS
 from stopwise.sources.landing import stream_feed_snapshots
-from stopwise.sources.protobuf import decode_feeds
 from stopwise.sources.tables import Tables
 from stopwise.storage.files import Folder
 from stopwise.storage.realtime import RealtimeStore
@@ -32,7 +30,8 @@ log = logging.getLogger(__name__)
 class Payloads(NamedTuple):
     """Where payloads arrive, and a stream of ``feed_snapshots`` rows for each feed.
 
-    A store remembers its progress per ``location``, so it can be fed from several in turn.
+    A store remembers its progress per ``location``, so it can be fed from several in turn. A
+    payload that arrives at two of them is stored once.
     """
 
     location: str
@@ -80,23 +79,19 @@ def start_ingestion(
     source = hashlib.sha256(payloads.location.encode()).hexdigest()[:16]
 
     def apply(feed: str, batch: DataFrame, batch_id: int) -> None:
-        marks = {source: batch_id}
         try:
-            replayed = store.tables[feed].has_applied(marks)
-            if not replayed:
-                counts = _store_rows(batch, feed, store, marks, strict)
-                report = BatchReport(feed, batch_id, **counts)
-                log.info("%s", report)
-                on_batch(report)
-            if replayed or report.rejected:
-                store.quarantine(feed).append(triage_payloads(batch)[1], marks)
+            counts = store_payloads(batch, feed, store, {source: batch_id}, strict)
         except Exception:
             log.error("batch %d of %s failed; the other feeds carry on", batch_id, feed)
             raise
+        if counts:
+            report = BatchReport(feed, batch_id, *counts)
+            log.info("%s", report)
+            on_batch(report)
 
     return [
         start_batches(
-            stream.where(F.length("content") > 0),
+            stream,
             f"{store.tables[feed].folder.uri}/checkpoints/{source}",
             partial(apply, feed),
             interval_seconds,
@@ -133,19 +128,3 @@ def ingest_stream(
         await_all(start_ingestion(payloads, store, interval_seconds, strict))
     except KeyboardInterrupt:
         log.info("ingestion stopped")
-
-
-def _store_rows(
-    batch: DataFrame, feed: str, store: RealtimeStore, marks: Mapping[str, int], strict: bool
-) -> dict[str, int]:
-    """Decode, flatten and write in one pass, counting payloads and rows on their way through."""
-    fields, flatten = FLATTENERS[feed]
-    decoded = decode_feeds(batch.select("snapshot_id", "fetched_at", "content"), fields)
-    if strict:
-        decoded = fail_on_malformed(decoded)
-    read, written = Observation(), Observation()
-    decoded = decoded.observe(
-        read, F.count("*").alias("snapshots"), F.count("error").alias("rejected")
-    )
-    store.write(feed, flatten(decoded).observe(written, F.count("*").alias("rows_decoded")), marks)
-    return {**read.get, **written.get}

@@ -6,6 +6,7 @@ table doesn't depend on batch boundaries, arrival order or restarts.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,21 +21,22 @@ from stopwise.analytics.vehicles import (
     vehicle_sessions,
 )
 from stopwise.functions.geo import valid_position
-from stopwise.functions.times import epoch_date, utc_date
+from stopwise.functions.times import SECONDS_PER_DAY, epoch_date, utc_date
 from stopwise.functions.timetable import calendar_date
-from stopwise.operators.joins import look_up, with_least
+from stopwise.jobs.compaction import tidy
+from stopwise.operators.joins import with_least
 from stopwise.operators.picks import greatest_per_key
 from stopwise.schemas import DOUBLE, INSTANT, LONG, TEXT, VEHICLE_POSITIONS, schema_of
-from stopwise.session import materialize_and_measure
+from stopwise.session import materialize, materialize_and_measure
+from stopwise.storage.periods import is_within, periods_of, rows_within, widened
 from stopwise.storage.table import Table, with_part
+from stopwise.storage.upsert import upsert
 from stopwise.streaming.incremental import (
     Monitor,
     News,
     Revision,
-    commit_and_tidy,
     maintain,
     maintain_with_history,
-    rows_since,
     stage_unseen,
 )
 
@@ -105,7 +107,7 @@ def watch_route_delays(
         windows = slides.withColumn("slide", first_slide).withColumn(
             "window_start", F.timestamp_seconds(F.col("slide") * _SLIDE_SECONDS)
         )
-        table.merge(windows, combine, marks)
+        upsert(table, windows, ["route_id", "window_start"], combine, marks)
 
     slide = F.floor(F.unix_seconds("fetched_at") / _SLIDE_SECONDS).alias("slide")
     delays = trip_updates.where(IS_ARRIVAL).select("route_id", "arrival_delay", slide)
@@ -125,7 +127,7 @@ def watch_vehicle_state(
     return maintain(
         placed.select(*VEHICLE_POSITIONS.names),
         table,
-        lambda rows, marks: table.merge(rows, newest, marks),
+        lambda rows, marks: table.replace(newest(table.read().union(rows)), marks),
         interval_seconds,
     )
 
@@ -140,7 +142,7 @@ def watch_distinct_reports(
 
     def update(rows: DataFrame, marks: Mapping[str, int]) -> None:
         if not table.has_applied(marks):
-            commit_and_tidy(table, stage_unseen(table, rows.distinct()), marks)
+            table.commit(stage_unseen(table, rows.distinct()), marks=marks)
 
     return maintain(reports, table, update, interval_seconds)
 
@@ -149,27 +151,28 @@ def watch_vehicle_sessions(
     positions: DataFrame, path: str, interval_seconds: int | None = None
 ) -> Monitor:
     """The :func:`vehicle_sessions` so far. A late report may unite two of them."""
-    vehicle = ["vehicle_id"]
     facts = positions.where("timestamp > 0").select("vehicle_id", "timestamp", "trip_id")
     history = _history(facts, path, epoch_date("timestamp"), "timestamp")
-    table = Table(facts.sparkSession, path, SESSIONS, ("end_date", epoch_date("last_timestamp")))
+    # The few sessions that last over a day are filed under none, so the others are easy to find.
+    is_long = F.expr("last_timestamp - first_timestamp") > SECONDS_PER_DAY
+    day = ("end_date", F.when(~is_long, epoch_date("last_timestamp")))
+    table = Table(facts.sparkSession, path, SESSIONS, day)
 
     def revise(news: News) -> Revision:
-        earliest = news.rows.groupBy(vehicle).agg(F.min("timestamp").alias("since"))
-        reach = news.first_second("timestamp") - SESSION_GAP_SECONDS
-        recent = with_part(rows_since(table, "last_timestamp", reach))
-        reopened = look_up(recent, earliest, vehicle, "inner").where(
-            F.expr("since - last_timestamp") < SESSION_GAP_SECONDS
-        )
-        starts = earliest.union(reopened.select("vehicle_id", "first_timestamp"))
-        scope, first = materialize_and_measure(
-            starts.groupBy(vehicle).agg(F.min("since").alias("since")),
-            "reopened-sessions",
-            second=F.min("since"),
-        )
-        known = look_up(rows_since(history, "timestamp", first["second"]), scope, vehicle, "inner")
-        affected = known.where("timestamp >= since").drop("since")
-        return Revision(reopened, vehicle_sessions(affected.union(news.rows)))
+        gap = SESSION_GAP_SECONDS
+        endings = widened(periods_of(news.rows, "timestamp"), gap, gap + SECONDS_PER_DAY)
+        nearby = with_part(rows_within(table, "last_timestamp", endings).where(~is_long))
+        undated = table.scan([part for part in table.parts() if not part.day]).where(is_long)
+        heard = news.rows.groupBy(F.col("vehicle_id").alias("vehicle"), epoch_date("timestamp"))
+        heard = heard.agg(F.min("timestamp").alias("since"), F.max("timestamp").alias("until"))
+        touches = f"since - last_timestamp < {gap} AND first_timestamp - until < {gap}"
+        stored = nearby.union(with_part(undated))
+        reopened = stored.join(heard, F.expr(f"vehicle_id = vehicle AND {touches}"), "left_semi")
+        reopened = materialize(reopened, "reopened-sessions")
+        spans = periods_of(reopened, "first_timestamp", "last_timestamp")
+        known = rows_within(history, "timestamp", spans).join(reopened, "vehicle_id")
+        known = known.where("timestamp BETWEEN first_timestamp AND last_timestamp")
+        return Revision(reopened, vehicle_sessions(known.select(*facts.columns).union(news.rows)))
 
     return maintain_with_history(facts, history, table, vehicle_sessions, revise, interval_seconds)
 
@@ -190,11 +193,13 @@ def watch_trips_with_vehicles(
         return trips_with_vehicles(rows.where("vehicle_id IS NULL"), rows.dropna())
 
     def revise(news: News) -> Revision:
-        reach = news.first_second("fetched_at") - POLL_SECONDS
+        polls = widened(periods_of(news.rows, "fetched_at"), POLL_SECONDS, 0)
         trips = news.rows.select("trip_id")
-        stored = with_part(rows_since(table, "update_fetched_at", reach))
-        known = rows_since(history, "fetched_at", reach).join(trips, "trip_id", "left_semi")
-        return Revision(stored.join(trips, "trip_id", "left_semi"), derive(known.union(news.rows)))
+        stored = with_part(rows_within(table, "update_fetched_at", polls))
+        known = rows_within(history, "fetched_at", widened(polls, 0, POLL_SECONDS))
+        due = derive(known.join(trips, "trip_id", "left_semi").union(news.rows))
+        is_revised = is_within(table, "update_fetched_at", polls)
+        return Revision(stored.join(trips, "trip_id", "left_semi"), due.where(is_revised))
 
     return maintain_with_history(facts, history, table, derive, revise, interval_seconds)
 
@@ -202,7 +207,7 @@ def watch_trips_with_vehicles(
 def watch_delay_incidents(
     trip_updates: DataFrame, path: str, interval_seconds: int | None = None
 ) -> Monitor:
-    """The :func:`delay_incidents` so far. A run with new readings is gone through again."""
+    """The :func:`delay_incidents` so far. A run is gone through again from its new readings on."""
     facts = trip_updates.where(f"{IS_DATED_RUN} AND arrival_time > 0").select(
         *RUN_KEY, "fetched_at", "arrival_delay"
     )
@@ -215,10 +220,16 @@ def watch_delay_incidents(
             each.scan([part for part in each.parts() if part.day in news.days])
             for each in (table, history)
         )
-        runs = news.rows.select(*RUN_KEY)
-        readings = known.join(runs, RUN_KEY, "left_semi").union(news.rows)
-        affected = with_part(stored).join(runs, RUN_KEY, "left_semi")
-        return Revision(affected, delay_incidents(readings))
+        earliest = news.rows.groupBy(*RUN_KEY).agg(F.min("fetched_at").alias("since"))
+        reopened = with_part(stored).join(earliest, RUN_KEY)
+        reopened = reopened.where("closed_at IS NULL OR closed_at >= since")
+        starts = earliest.union(reopened.select(*RUN_KEY, "opened_at")).groupBy(*RUN_KEY)
+        starts, first = materialize_and_measure(
+            starts.agg(F.min("since").alias("since")), "starts", second=F.min("since").cast("long")
+        )
+        recent = known.where(F.col("fetched_at") >= F.timestamp_seconds(F.lit(first["second"])))
+        readings = recent.join(starts, RUN_KEY).where("fetched_at >= since").drop("since")
+        return Revision(reopened, delay_incidents(readings.union(news.rows)))
 
     return maintain_with_history(
         facts, history, table, delay_incidents, revise, interval_seconds, condense=delay_readings
@@ -232,22 +243,42 @@ def watch_alert_changes(
     facts = alert_sightings(snapshots)
     history = _history(facts, path, utc_date("fetched_at"), "fetched_at")
     table = Table(facts.sparkSession, path, ALERT_CHANGES, ("fetch_date", utc_date("fetched_at")))
+    latest_columns = schema_of(facts.schema, first_seen=INSTANT)
+    latest = Table(facts.sparkSession, f"{path}/latest", latest_columns, *table.day.items())
 
-    def revise(news: News) -> Revision:
-        reach = news.first_second("fetched_at")
-        is_recent = F.col("fetched_at") >= F.timestamp_seconds(F.lit(reach))
+    def last_sightings(rows: DataFrame) -> DataFrame:
+        newest = F.max(F.struct(*facts.drop(*ALERT_IDENTITY).columns)).alias("newest")
+        alerts = rows.groupBy(*ALERT_IDENTITY).agg(newest, F.min("first_seen").alias("first_seen"))
+        return alerts.select(*ALERT_IDENTITY, "newest.*", "first_seen")
 
-        def mentioned(rows: DataFrame) -> DataFrame:
-            return rows.join(news.rows.select(*ALERT_IDENTITY), ALERT_IDENTITY, "left_semi")
+    def remember(news: News, marks: Mapping[str, int]) -> None:
+        seen = news.rows.withColumn("first_seen", F.col("fetched_at"))
+        upsert(latest, seen, ALERT_IDENTITY, last_sightings, marks, keys_move=True)
+        tidy(latest)
 
-        # An alert's earlier changes stand in for all of its earlier sightings.
-        earlier = table.read().where(~is_recent).drop("change")
-        known = rows_since(history, "fetched_at", reach)
-        sightings = mentioned(known.unionByName(earlier, allowMissingColumns=True))
-        due = alert_changes(sightings.unionByName(news.rows)).where(is_recent)
-        return Revision(mentioned(with_part(rows_since(table, "fetched_at", reach))), due)
+    def revise(news: News) -> Revision:
+        earliest = news.rows.groupBy(*ALERT_IDENTITY).agg(F.min("fetched_at").alias("since"))
+        before = materialize(latest.read().join(earliest, ALERT_IDENTITY), "last-sightings")
+        # Only an alert with a sighting out of order needs more than its last wording.
+        late, stored = before.where("since <= fetched_at"), "fetched_at >= since"
+
+        def of_late(rows: DataFrame) -> DataFrame:
+            return rows.join(late.select(*ALERT_IDENTITY, "since"), ALERT_IDENTITY)
+
+        lifetimes, rests = (periods_of(late, start, "fetched_at") for start in ("first_seen", "since"))
+        changes = of_late(with_part(rows_within(table, "fetched_at", lifetimes)))
+        sightings = [
+            news.rows,
+            before.where("fetched_at < since"),
+            changes.where("fetched_at < since"),
+            of_late(rows_within(history, "fetched_at", rests)).where(stored),
+        ]
+        due = alert_changes(reduce(DataFrame.union, [rows.to(news.rows.schema) for rows in sightings]))
+        return Revision(changes.where(stored), due.join(earliest, ALERT_IDENTITY).where(stored))
 
-    return maintain_with_history(facts, history, table, alert_changes, revise, interval_seconds)
+    return maintain_with_history(
+        facts, history, table, alert_changes, revise, interval_seconds, remember=remember
+    )
 
 
 def _history(facts: DataFrame, path: str, day: Column, time: str) -> Table:

@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stopwise.session import temporary_tables
+
 # Publishers renew their feeds about every 15 seconds, so a shorter interval finds nothing new.
 DEFAULT_INTERVAL_SECONDS = 30
 MIN_INTERVAL_SECONDS = 15
@@ -27,7 +29,12 @@ def start_batches(
     interval_seconds: int | None,
 ) -> StreamingQuery:
     """Call ``apply(rows, batch_id)`` per micro-batch, and again for one that didn't finish."""
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
+
+    def run(rows: DataFrame, batch_id: int) -> None:
+        with temporary_tables(stream.sparkSession):
+            apply(rows, batch_id)
+
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint_dir)
     return writer.trigger(**trigger_for(interval_seconds)).start()
 
 

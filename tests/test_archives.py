@@ -8,7 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from stopwise.jobs import refresh
 from stopwise.jobs.refresh import refresh_schedule
+from stopwise.plans import schedule
 from stopwise.plans.catalog import all_jobs
 from stopwise.sources import landing
 from stopwise.sources.archives import extract_schedule_archives
@@ -71,10 +73,10 @@ def test_values_stay_text_and_extra_columns_are_delivered(spark):
     # The last record's broken encoding is made up for the test.
     text = b'stop_id,zone,zone,stop_name\n007,NA,"", 12" pipe \n  \n"NULL",a\n1,2,3,caf\xe9,surplus'
     archives = downloads(spark, (1, "p", zipped(("stops.txt", text))))
-    stops = read_schedule_table(archives, "stops.txt")
+    stops = read_schedule_table(archives, "stops.txt").orderBy("stop_id")
     assert [(r["stop_id"], r["stop_name"], dict(r["extra_columns"])) for r in records(stops)] == [
-        ("007", ' 12" pipe ', {"zone": None, "zone.1": None}),
         (None, None, {"zone": "a", "zone.1": None}),
+        ("007", ' 12" pipe ', {"zone": None, "zone.1": None}),
         ("1", "caf\ufffd", {"zone": "2", "zone.1": "3"}),
     ]
 
@@ -137,3 +139,36 @@ def test_a_failed_write_leaves_all_four_previous_tables(spark, awkward_dir, tmp_
     for name, rows in tables.items():
         assert store.read_publisher(name, "p").columns == rows.columns
         assert_same_rows(store.read_publisher(name, "p"), rows)
+
+
+def test_older_editions_are_unpacked_only_in_need_and_stay_reported(spark, tmp_path, monkeypatch):
+    no_calls = zipped(
+        ("routes.txt", "route_id,agency_id\nR1,SMNW\n"),
+        ("trips.txt", "route_id,trip_id\nR1,T1\n"),
+        ("stop_times.txt", "trip_id,stop_id\nT9,S1\n"),
+        ("stops.txt", "stop_id\n"),
+    )
+    editions = {"a": [ERROR_PAGE, timetable(), timetable()], "b": [timetable()] * 2 + [no_calls]}
+    listed = [(name, content) for name, contents in editions.items() for content in contents]
+    archives = downloads(spark, *((number, *each) for number, each in enumerate(listed)))
+    store, unpacked = ScheduleStore(spark, str(tmp_path)), []
+
+    def note_and_unpack(chosen, members):
+        unpacked.extend(row.archive_id for row in chosen.collect())
+        return unpack_blocks(chosen, members)
+
+    monkeypatch.setattr(refresh, "unpack_blocks", note_and_unpack)
+    sizes = records(refresh_schedule(archives, store))
+    assert sorted(unpacked) == [2, 4, 5] and {row["archive_id"] for row in sizes} == {2, 4}
+    assert_same_rows(refresh_schedule(archives, store), sizes)
+    problems = store.rejections.read().selectExpr("archive_id", "left(problem, 10)")
+    assert_same_rows(problems, [(0, "unreadable"), (5, "no stop ti")])
+    assert Tables(spark, str(tmp_path))["trip_updates"].isEmpty()
+
+
+def test_a_mistyped_agency_does_not_wipe_the_timetable(spark, sample_dir, tmp_path):
+    sizes = records(schedule.replace_schedule(spark, sample_dir, str(tmp_path)))
+    with pytest.raises(ValueError, match="no stop times"):
+        schedule.replace_schedule(spark, sample_dir, str(tmp_path), agency_id="SMWN")
+    for size in sizes:
+        assert Tables(spark, str(tmp_path))[size["table_name"]].count() == size["row_count"] > 0

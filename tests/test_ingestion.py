@@ -6,6 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
+from stopwise.jobs.batches import store_payloads
 from stopwise.plans import ingestion
 from stopwise.schemas import FEEDS, REALTIME_TABLES
 from stopwise.sources.landing import land_feed_snapshots, scan_feed_snapshots
@@ -45,7 +46,7 @@ def test_batches_order_and_restarts_do_not_change_the_store(spark, awkward_dir,
         assert_same_rows(store.read(feed), expected)
         malformed = [s for s in plain_feeds.snapshots(awkward_dir, feed) if s["message"] is None]
         assert_same_rows(
-            store.quarantine(feed).read().where("error != ''").select("snapshot_id", "content"),
+            store.quarantine(feed).where("error != ''").select("snapshot_id", "content"),
             [(each["snapshot_id"], each["content"]) for each in malformed],
         )
 
@@ -99,7 +100,7 @@ def test_a_crash_just_after_a_commit_neither_loses_nor_repeats(spark, tmp_path,
         ingest_once(payloads, store)
     ingest_once(payloads, store)
     assert sizes(store) == [1, 1, 1]
-    assert store.quarantine("alerts").read().count() == 1
+    assert store.quarantine("alerts").count() == 1
 
 
 def test_retried_tasks_neither_repeat_rows_nor_count_them_twice(spark, awkward_dir, monkeypatch):
@@ -184,3 +185,54 @@ def test_landed_payloads_are_read_back_as_they_were_captured(spark, awkward_dir,
     assert land_feed_snapshots(snapshots, landing) == snapshots.count()
     scanned = scan_feed_snapshots(spark, landing).select(*snapshots.columns)
     assert_same_rows(scanned, snapshots.where("length(content) > 0"))
+
+
+def test_backfills_and_streams_store_each_payload_once(spark, awkward_dir, tmp_path):
+    path, landing = str(tmp_path / "store"), str(tmp_path / "landing")
+    snapshots = Tables(spark, awkward_dir)["feed_snapshots"]
+    land_feed_snapshots(snapshots.where("snapshot_id % 2 = 0"), landing)
+    ingestion.append_trip_updates(spark, awkward_dir, path)
+    ingestion.ingest_once(spark, awkward_dir, path, landing)
+    ingestion.ingest_once(spark, awkward_dir, path)
+    ingestion.upsert_alerts(spark, awkward_dir, path)
+    for feed, expected in plain_feeds.ingested(awkward_dir).items():
+        assert_same_rows(Tables(spark, path)[feed], expected)
+
+
+def test_a_batch_with_a_malformed_payload_is_parsed_once(spark, tmp_path, monkeypatch):
+    frame_class, parsed = type(spark.range(1)), spark.sparkContext.accumulator(0)
+    map_in_arrow = frame_class.mapInArrow
+
+    def map_and_count(rows, function, schema):
+        def run(batches):
+            for batch in function(batches):
+                parsed.add(len(batch))
+                yield batch
+
+        return map_in_arrow(rows, run, schema)
+
+    monkeypatch.setattr(frame_class, "mapInArrow", map_and_count)
+    rows = [(n, "p", "alerts", at(n), content) for n, content in enumerate([PAYLOAD, ERROR_PAGE])]
+    store = RealtimeStore(spark, str(tmp_path))
+    assert store_payloads(frame(spark, "feed_snapshots", rows), "alerts", store) == (2, 1, 1)
+    assert parsed.value == 2
+
+
+def test_ended_alerts_are_not_rewritten(spark, tmp_path):
+    store = RealtimeStore(spark, str(tmp_path))
+
+    def poll(second: int, *ids: str) -> set[str]:
+        alert = {"informed_entity": [{"route_id": "R1"}]}
+        content = encode({"entity": [{"id": each, "alert": alert} for each in ids]})
+        payloads = frame(spark, "feed_snapshots", [(second, "p", "alerts", at(second), content)])
+        store_payloads(payloads, "alerts", store)
+        ended = store.read("alerts").where("entity_id LIKE 'ended%'")
+        return {row[0] for row in ended.selectExpr("input_file_name()").collect()}
+
+    poll(0, "ended long ago")
+    poll(MIDNIGHT, "ended today", "live")
+    assert poll(MIDNIGHT + 1, "live") == poll(MIDNIGHT + 2, "live", "new")
+    assert_same_rows(
+        store.read("alerts").selectExpr("entity_id", "unix_seconds(fetched_at) % 86400"),
+        [("ended long ago", 0), ("ended today", 0), ("live", 2), ("new", 2)],
+    )

@@ -1,3 +1,4 @@
+import os
 import random
 from datetime import date
 
@@ -64,9 +65,9 @@ def test_compaction_merges_files_once_and_keeps_a_concurrent_append(
     files = len(table.read().inputFiles())
     other_writer = RealtimeStore(spark, str(tmp_path))
 
-    def stage_during_append(rewritten):
-        other_writer.write("trip_updates", frame(spark, "trip_updates", rows[:1]))
-        return Table.stage(table, rewritten)
+    def stage_during_append(rewritten, kind):
+        other_writer.tables["trip_updates"].append(frame(spark, "trip_updates", rows[:1]))
+        return Table.stage(table, rewritten, kind)
 
     with monkeypatch.context() as patch:
         patch.setattr(table, "stage", stage_during_append)
@@ -78,14 +79,14 @@ def test_compaction_merges_files_once_and_keeps_a_concurrent_append(
 
 def test_a_rewrite_that_loses_rows_is_not_published(spark, awkward_dir, tmp_path, monkeypatch):
     table, rows = fragmented_log(spark, awkward_dir, tmp_path)
-    monkeypatch.setattr(table, "stage", lambda rewritten: Table.stage(table, rewritten.distinct()))
+    monkeypatch.setattr(table, "stage", lambda new, kind: Table.stage(table, new.distinct(), kind))
     with pytest.raises(CompactionError):
         compact(table)
     assert_same_rows(table.read(), rows)
 
 
 def test_days_can_be_merged_in_any_order_and_again(spark, awkward_dir, tmp_path):
-    log = Tables(spark, awkward_dir).log("trip_updates")
+    log = Tables(spark, awkward_dir)["trip_updates"].inputFiles()
     days = sorted(grouped(read_table(awkward_dir, "trip_updates"), fetch_date), reverse=True)
     table = final_calls.final_calls_table(spark, str(tmp_path))
     for day in [*days, days[0]]:
@@ -104,16 +105,33 @@ def test_rows_appended_to_an_old_day_are_noticed(spark, awkward_dir, tmp_path):
     assert_same_rows(counted, maintenance.approx_distinct_activity(spark, folder))
 
 
-def test_days_merged_long_ago_are_only_read_again_on_request(spark, tmp_path):
-    def merge(arrived: list[tuple[int, int]], days=None) -> list[int]:
-        rows = [update(stop_sequence=n, fetched_at=at(day * 86_400)) for n, day in arrived]
-        folder = write_tables(tmp_path, {"trip_updates": rows})
-        merged = maintenance.merge_final_calls(spark, folder, str(tmp_path / "calls"), days)
-        return sorted(row["stop_sequence"] for row in records(merged))
+def test_a_row_thirty_days_late_is_taken_in_without_reading_other_days(spark, tmp_path):
+    def arrive(stop: int, day: int) -> tuple[list[int], int]:
+        row = update(stop_sequence=stop, fetched_at=at(day * 86_400))
+        folder = write_tables(tmp_path / "the log", {"trip_updates": [row]})
+        merged = maintenance.merge_final_calls(spark, folder, str(tmp_path / "calls"))
+        counted = maintenance.approx_distinct_activity(spark, folder, str(tmp_path / "activity"))
+        stops = sorted(row["stop_sequence"] for row in records(merged))
+        return stops, max(row["row_count"] for row in records(counted))
+
+    arrive(1, 0)
+    arrive(2, 30)
+    # The file of the day that stays unchanged is corrupted for the test, so reading it would fail.
+    unchanged = tmp_path / "the log" / "trip_updates.parquet" / "1.parquet"
+    status = unchanged.stat()
+    unchanged.write_bytes(bytes(status.st_size))
+    os.utime(unchanged, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert arrive(3, 0) == ([1, 2, 3], 3)
+
 
-    assert merge([(1, 0), (2, 2), (3, 9)]) == [1, 2, 3]
-    assert merge([(4, 0), (5, 1), (6, 9)]) == [1, 2, 3, 5, 6]
-    assert merge([], days=["1970-01-01"]) == [1, 2, 3, 4, 5, 6]
+def test_compacting_the_log_makes_no_day_pending(spark, awkward_dir, tmp_path):
+    log, rows = fragmented_log(spark, awkward_dir, tmp_path)
+    table = activity.activity_table(spark, str(tmp_path / "activity"))
+    activity.summarize_days(log.read().inputFiles(), table)
+    summarized = table.version()
+    compact(log)
+    activity.summarize_days(log.read().inputFiles(), table)
+    assert table.version() == summarized and sum(summarized.marks.values()) == len(rows)
 
 
 def test_activity_estimates_are_close(spark, data_dir):
@@ -130,7 +148,7 @@ def test_activity_estimates_are_close(spark, data_dir):
         assert estimate["approx_stops"] == pytest.approx(len(stops), rel=0.05, abs=2)
 
 
-def test_large_sketches_are_close_and_ignore_repeats_and_order(spark, tmp_path):
+def test_large_sketches_are_close_and_ignore_repeats_and_order(spark):
     log = spark.range(300_000).select(
         F.col("id").cast("string").alias("trip_id"),
         F.lit("20250310").alias("start_date"),
@@ -139,10 +157,9 @@ def test_large_sketches_are_close_and_ignore_repeats_and_order(spark, tmp_path):
         F.date_from_unix_date((F.col("id") % 3).cast("int")).alias("fetch_date"),
     )
     results = []
-    for name, rows in {"once": log.coalesce(1), "twice": log.union(log).repartition(5)}.items():
-        table = activity.activity_table(spark, str(tmp_path / name))
-        activity.summarize_days(rows, table)
-        estimates = activity.distinct_activity(table.read(), first_day=date(1970, 1, 2))
+    for rows in (log.coalesce(1), log.union(log).repartition(5)):
+        summaries = activity.daily_summaries(rows)
+        estimates = activity.distinct_activity(summaries, first_day=date(1970, 1, 2))
         results.append(records(estimates.drop("row_count")))
     assert_same_rows(*results)
     (overall,) = (row for row in results[0] if row["fetch_date"] is None)

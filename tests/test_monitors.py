@@ -1,15 +1,21 @@
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stopwise.jobs import compaction
 from stopwise.plans import monitors
 from stopwise.plans.catalog import sql_of
 from stopwise.storage.table import Table
-from stopwise.streaming import incremental
+from stopwise.streaming.incremental import Monitor
+from stopwise.streaming.runner import await_all
 from tests import plain_feeds
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import MIDNIGHT, at, position, read_table, update, write_tables
+from tests.wire import encode
+
+DAY = 86_400
 
 STREAMED = {
     monitors.stream_route_delay_windows: ["trip_updates"],
@@ -22,6 +28,11 @@ STREAMED = {
 }
 
 
+def expected_of(job, data_dir: str):
+    sql = sql_of(job)
+    return run_sql(sql, data_dir) if sql else getattr(plain_feeds, job.__name__)(data_dir)
+
+
 def deliveries(rows: list[dict]) -> list[list[dict]]:
     """An earlier half, a later half, and then stragglers from both."""
     rows = random.Random(0).sample(rows, len(rows))
@@ -50,13 +61,43 @@ def test_late_rows_restarts_and_a_crash_do_not_change_the_result(
         job(spark, inbox, out_dir)
     write_tables(tmp_path, {name: rows[2] for name, rows in pieces.items()})
 
-    sql = sql_of(job)
-    expected = run_sql(sql, awkward_dir) if sql else getattr(plain_feeds, job.__name__)(awkward_dir)
-    assert_same_rows(job(spark, inbox, out_dir), expected)
+    assert_same_rows(job(spark, inbox, out_dir), expected_of(job, awkward_dir))
+
+
+@pytest.mark.parametrize("job", STREAMED, ids=lambda job: job.__name__)
+def test_a_batch_with_a_bad_clock_leaves_unrelated_days_alone(spark, tmp_path, monkeypatch, job):
+    def arrive(*seconds: int):
+        alerts = [encode({"entity": [{"id": str(s // DAY), "alert": {}}]}) for s in seconds]
+        tables = {
+            "routes": [],
+            "feed_snapshots": [(s, "p", "alerts", at(s), a) for s, a in zip(seconds, alerts)],
+            "vehicle_positions": [position(timestamp=s, fetched_at=at(s)) for s in seconds],
+            "trip_updates": [
+                update(start_date=f"{at(s):%Y%m%d}", arrival_delay=400, fetched_at=at(s))
+                for s in seconds
+            ],
+        }
+        return job(spark, write_tables(tmp_path, tables), str(tmp_path / "out"))
+
+    def scan_and_note(table, parts, **options):
+        if not table.folder.uri.endswith("/latest"):
+            days_read.update(part.day for part in parts)
+        return scan(table, parts, **options)
+
+    noon, days_read, scan = MIDNIGHT + DAY // 2, set(), Table.scan
+    arrive(*range(noon - 10 * DAY, noon + 1, DAY))
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "scan", scan_and_note)
+        patch.setattr(Monitor, "result", lambda it: await_all([it.query]) or spark.range(0))
+        arrive(noon + 30)
+        arrive(noon + 60, noon - 10 * DAY - 30)
+    assert not days_read & {at(noon - back * DAY).date() for back in range(1, 9)}
+    assert_same_rows(arrive(), expected_of(job, str(tmp_path)))
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/temporary-*"))
 
 
 def test_a_late_report_unites_two_sessions_across_midnight(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(incremental, "APPENDS_PER_COMPACTION", 1)
+    monkeypatch.setattr(compaction, "WRITES_PER_MERGE", 1)
 
     def arrive(*offsets: int):
         rows = [position(timestamp=MIDNIGHT + each, trip_id=f"T{each > 0}") for each in offsets]
