@@ -1,11 +1,13 @@
 """Where a traveller can get to by the timetable, changing trips at stops but never walking."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.analytics.timetable import planned_calls, running_trips
 from stopwise.operators.joins import look_up
-from stopwise.session import materialize, materialize_and_measure
+from stopwise.session import materialize, save_and_measure, scratch_path
 
 
 def search(calls: DataFrame, starts: DataFrame) -> DataFrame:
@@ -15,21 +17,25 @@ def search(calls: DataFrame, starts: DataFrame) -> DataFrame:
     ``rides`` is the fewest rides that achieve the time. Each pass takes one more ride from the
     stops that the last pass improved, along whole trips, so the passes number the rides of the
     longest journey and stops are never paired up within trips. This follows RAPTOR (Delling,
-    Pajor and Werneck, 2012).
+    Pajor and Werneck, 2012). A pass writes only the arrivals that it improves.
     """
     # Kept partitioned by trip, the calls needn't be shuffled again in every pass. Cached partitions
     # aren't coalesced, so their number follows the size of the table.
     tasks = max(len(calls.inputFiles()), calls.sparkSession.sparkContext.defaultParallelism)
     calls = _with_sections(calls.repartition(tasks, "trip_id")).persist()
-    best = starts.withColumns({"rides": F.lit(0).cast("long"), "improved": F.lit(True)})
+    spark, folder = calls.sparkSession, scratch_path(calls.sparkSession, "arrivals")
+    improved = starts.selectExpr("traveller", "stop_id", "bigint(time) AS time", "0L AS rides")
     try:
-        while True:
-            further = _one_more_ride(calls, best)
-            best, gains = materialize_and_measure(further, "arrivals", stops=F.count_if("improved"))
+        for rides in count():
+            improved, gains = save_and_measure(improved, f"{folder}/{rides}", stops=F.count("*"))
+            known = spark.read.schema(improved.schema).parquet(f"{folder}/*")
             if not gains["stops"]:
-                return best.drop("improved")
+                break
+            improved = _one_more_ride(calls, improved, known)
     finally:
         calls.unpersist()
+    best = [F.min("time").alias("time"), F.max("rides").alias("rides")]
+    return known.groupBy("traveller", "stop_id").agg(*best)
 
 
 def _with_sections(calls: DataFrame) -> DataFrame:
@@ -45,9 +51,10 @@ def _with_sections(calls: DataFrame) -> DataFrame:
     return marked.withColumn("section", F.count_if("section").over(along_trip))
 
 
-def _one_more_ride(calls: DataFrame, best: DataFrame) -> DataFrame:
+def _one_more_ride(calls: DataFrame, improved: DataFrame, known: DataFrame) -> DataFrame:
+    """The arrivals one ride on from the ``improved`` ones that beat all ``known`` ones."""
     aboard = (
-        calls.join(best.where("improved"), "stop_id")
+        calls.join(improved, "stop_id")
         .where("time <= departure")
         .groupBy("trip_id", "section", "traveller", "rides")
         .agg(F.expr("min(number) AS boarded"), F.expr("min(departure) AS departed"))
@@ -58,15 +65,12 @@ def _one_more_ride(calls: DataFrame, best: DataFrame) -> DataFrame:
         .where("boarded < number AND departed <= arrival")
         .selectExpr("traveller", "stop_id", "arrival time", "rides + 1 rides", "NULL known")
     )
-    improved = "min(time) IS DISTINCT FROM min(known)"
     return (
-        arrivals.union(best.select("traveller", "stop_id", "time", "rides", "time"))
+        arrivals.union(known.select("traveller", "stop_id", "time", "rides", "time"))
         .groupBy("traveller", "stop_id")
-        .agg(
-            F.expr("min(time) AS time"),
-            F.expr(f"if({improved}, max(rides), min(rides)) AS rides"),
-            F.expr(f"{improved} AS improved"),
-        )
+        .agg(*map(F.expr, ["min(time) AS time", "max(rides) AS rides", "min(known) AS known"]))
+        .where("time IS DISTINCT FROM known")
+        .drop("known")
     )
 
 
@@ -151,6 +155,7 @@ def _totals_via_hubs(calls: DataFrame, origins: DataFrame, hubs: DataFrame) -> D
         "departure", F.when(F.isnull("departures"), F.col("departure"))
     )
     nearby = search(materialize(hubs_closed.drop("departures"), "calls"), origins)
+    nearby = materialize(nearby, "nearby")
 
     # A hub has at most one entry in this list for each second of the time allowed.
     boards = (

@@ -3,8 +3,6 @@
 Windows over a run come after :func:`observed_calls`, so they hold one row per stop of one trip.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from stopwise.analytics.timetable import active_services
 from stopwise.functions.times import midnight_epoch
 from stopwise.functions.timetable import calendar_date, clock_seconds, whole_number
 from stopwise.operators.joins import look_up, with_least
-from stopwise.operators.ordered import Series, with_recent, with_stretches
+from stopwise.operators.ordered import Series, with_previous, with_recent, with_stretches
 from stopwise.operators.picks import top_per_key
 from stopwise.operators.quantiles import count_where, mean_of, quantile, ranked_values
 from stopwise.session import materialize
@@ -106,17 +104,14 @@ def trip_delivery(
     )
 
 
-def with_headways(
-    calls: DataFrame, break_seconds: int = 3600, apart: Sequence[str] = ()
-) -> DataFrame:
+def with_headways(calls: DataFrame, break_seconds: int = 3600) -> DataFrame:
     """Add ``gap``, the seconds since the route's previous call at the stop on that service day.
 
     It is null for the first call, and after a break in service of more than ``break_seconds``.
-    Calls that differ in a column of ``apart`` don't follow each other.
     """
     linked = with_recent(
         calls.where("route_id != '' AND stop_id != ''"),
-        keys=["route_id", "stop_id", "start_date", *apart],
+        keys=["route_id", "stop_id", "start_date"],
         order=["arrival_time"],
         reach=break_seconds,
         value=F.col("arrival_time"),
@@ -153,23 +148,32 @@ def excess_wait_times(trip_updates: DataFrame, stop_times: DataFrame) -> DataFra
     """The expected wait on each route and day, as it was and as it would have been on time.
 
     Both are over the same calls, those with a timetabled arrival, and pool the gaps of all stops.
+    Only the timetable makes a break in service: a planned gap of over an hour that is also over
+    three times the geometric mean of the route's that day. Between breaks, every real gap counts.
     """
-    place = ["route_id", "stop_id", "start_date"]
-    arrivals = (
-        with_scheduled_times(observed_calls(trip_updates), stop_times)
-        .where("scheduled_time IS NOT NULL")
-        .selectExpr(*place, "stack(2, false, arrival_time, true, scheduled_time)")
-        .toDF(*place, "on_time", "arrival_time")
-        .distinct()
+    route_day, place = ["route_id", "start_date"], ["route_id", "start_date", "stop_id"]
+    calls = with_scheduled_times(observed_calls(trip_updates), stop_times)
+    calls = calls.where("scheduled_time IS NOT NULL AND route_id != '' AND stop_id != ''")
+    calls = materialize(calls.select(*place, "scheduled_time", "arrival_time").distinct(), "calls")
+    as_planned = Series.by_number(place, "scheduled_time", "arrival_time")
+    longest = "greatest(3600, round(3 * exp(avg(ln(scheduled_time - previous.scheduled_time)))))"
+    breaks = with_previous(calls, as_planned).groupBy(*route_day).agg(F.expr(f"{longest} longest"))
+    periods = with_stretches(
+        look_up(calls, materialize(breaks, "breaks"), route_day),
+        as_planned,
+        lambda before, call: call["scheduled_time"] - before["scheduled_time"] <= call["longest"],
     )
+    both_ways = "stack(2, false, arrival_time, true, scheduled_time) AS (on_time, second)"
+    arrivals = materialize(periods.selectExpr(*place, "stretch_no", both_ways).distinct(), "times")
+    in_turn = Series.by_number([*place, "stretch_no", "on_time"], "second")
 
     def wait(condition: str) -> Column:
-        gap = F.when(F.expr(condition), F.col("gap"))
+        gap = F.when(F.expr(condition), F.expr("double(second - previous.second)"))
         return F.try_divide(F.sum(gap * gap), F.sum(gap) * 2)
 
     return (
-        with_headways(arrivals, apart=["on_time"])
-        .groupBy("route_id", "start_date")
+        with_previous(arrivals, in_turn)
+        .groupBy(*route_day)
         .agg(wait("on_time").alias("scheduled_wait"), wait("NOT on_time").alias("actual_wait"))
         .withColumn("excess_wait", F.expr("actual_wait - scheduled_wait"))
         .dropna()

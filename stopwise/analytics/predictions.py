@@ -46,15 +46,11 @@ def departure_boards(
 
 
 def prediction_revisions(trip_updates: DataFrame) -> DataFrame:
-    """One row for each stretch of polls in which the prediction for a stop stayed the same.
-
-    Repeated and conflicting rows are settled before the shuffle, so however hot a trip is, the
-    series of one of its stops has no more rows than there were polls.
-    """
+    """One row for each stretch of polls in which the prediction for a stop stayed the same."""
     polls = greatest_per_key(trip_updates.where("trip_id != ''"), [*CALL_KEY, "fetched_at"], [])
     revisions = with_stretches(
         polls.select(*CALL_KEY, "fetched_at", F.struct(*_PREDICTED).alias("says")),
-        Series(CALL_KEY, ["fetched_at"]),
+        Series.by_time(CALL_KEY, "fetched_at"),
         lambda before, poll: before["says"] == poll["says"],
     )
     return (
@@ -109,7 +105,9 @@ def delay_incidents(
     """
     readings = delay_readings(delays).withColumnRenamed("arrival_delay", "delay")
     stretches = with_stretches(
-        readings, Series(RUN_KEY, ["fetched_at"]), lambda before, _: before["delay"] > closes_at
+        readings,
+        Series.by_time(RUN_KEY, "fetched_at"),
+        lambda before, _: before["delay"] > closes_at,
     )
     bad, recovered = F.col("delay") > opens_above, F.col("delay") <= closes_at
     row_no, fetched_at = F.col("row_no"), F.col("fetched_at")

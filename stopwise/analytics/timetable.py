@@ -37,6 +37,40 @@ def planned_calls(stop_times: DataFrame) -> DataFrame:
     )
 
 
+def interpolate_stop_times(stop_times: DataFrame) -> DataFrame:
+    """The :func:`planned_calls` with both their times in seconds, and their ``time_source``.
+
+    Times are ``given``, ``copied`` from the call's one usable clock, ``interpolated`` in equal
+    steps between the timed calls on either side, rounding down, or else ``unknown``.
+    """
+    trip = Window.partitionBy("trip_id")
+    times = F.struct(
+        F.row_number().over(trip.orderBy("number")).alias("place"),
+        F.coalesce("arrival", "departure").alias("arrival"),
+        F.coalesce("departure", "arrival").alias("departure"),
+    )
+    last_timed = F.last(F.when(F.isnotnull("own.arrival"), F.col("own")), ignorenulls=True)
+    covered = "(after.arrival - before.departure) * (own.place - before.place)"
+    estimate = f"before.departure + floor(try_divide({covered}, after.place - before.place))"
+    return (
+        planned_calls(stop_times)
+        .withColumn("own", times)
+        .withColumn("before", last_timed.over(trip.orderBy("number")))
+        .withColumn("after", last_timed.over(trip.orderBy(F.desc("number"))))
+        .withColumn("estimate", F.expr(estimate))
+        .selectExpr(
+            "trip_id",
+            "number AS sequence_number",
+            "stop_id",
+            "coalesce(own.arrival, estimate) AS arrival_seconds",
+            "coalesce(own.departure, estimate) AS departure_seconds",
+            """CASE WHEN arrival + departure IS NOT NULL THEN 'given'
+                WHEN own.arrival IS NOT NULL THEN 'copied'
+                WHEN estimate IS NOT NULL THEN 'interpolated' ELSE 'unknown' END AS time_source""",
+        )
+    )
+
+
 def platforms(stops: DataFrame) -> DataFrame:
     """Each boarding place with a valid position, as ``stop_id``, ``lat`` and ``lon``."""
     placed = stops.where("stop_id IS NOT NULL AND coalesce(location_type, '0') = '0'").select(

@@ -5,12 +5,8 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.timetable import sequence_number
 from stopwise.operators.joins import look_up
-from stopwise.operators.ordered import Series, with_running_totals
 from stopwise.session import materialize_and_measure
 
-# Sorts after every sequence number, which has at most nine digits.
-_UNNUMBERED = 10**9
-
 # What a key and its timestamp take in a hash table, besides the key's own bytes.
 _ROW_OVERHEAD_BYTES = 96
 
@@ -57,13 +53,12 @@ def latest_cycle_per_key(rows: DataFrame, key: str, broadcast_bytes: int = 32 <<
 def calls_in_travel_order(stop_times: DataFrame) -> DataFrame:
     """Add ``sequence_number``, and ``call_order`` to number each trip's rows by it from 1.
 
-    Rows without a number come last, and ties are ordered by their text, nulls last.
+    Rows without a number come last, and ties are ordered by their text, nulls last. Repeated rows
+    are counted before the shuffle, so a trip's window holds only its distinct calls.
     """
     numbered = stop_times.withColumn("sequence_number", sequence_number("stop_sequence"))
-    series = Series(
-        ["trip_id"],
-        [F.asc_nulls_last(name) for name in stop_times.columns],
-        F.coalesce("sequence_number", F.lit(_UNNUMBERED)),
-    )
-    counted = with_running_totals(numbered.withColumn("calls", F.lit(1)), series, ["calls"])
-    return counted.select(*numbered.columns, F.col("calls_so_far").alias("call_order"))
+    order = map(F.asc_nulls_last, ["sequence_number", *stop_times.columns])
+    so_far = F.sum("count").over(Window.partitionBy("trip_id").orderBy(*order))
+    counted = numbered.groupBy(*numbered.columns).count().withColumn("last", so_far)
+    call_order = F.expr("explode(sequence(last - count + 1, last)) AS call_order")
+    return counted.select(*numbered.columns, call_order)

@@ -26,13 +26,12 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 class Series:
     """The rows of each of the non-null ``keys``, in ``order``, which must leave no ties.
 
-    ``slice`` is a value that never decreases along the order. :func:`with_stretches` can do without
-    it where no key has many rows, as when each has at most one per poll of a single run.
+    ``slice`` is a value that never decreases along the order.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    slice: Column | None = None
+    slice: Column
 
     @classmethod
     def by_number(cls, keys: Sequence[str], number: str, *ties: str) -> "Series":
@@ -47,7 +46,7 @@ class Series:
     @property
     def slice_keys(self) -> list[str]:
         """The columns that identify a slice."""
-        return [*self.keys] if self.slice is None else [*self.keys, "_slice"]
+        return [*self.keys, "_slice"]
 
     @property
     def within_slice(self) -> WindowSpec:
@@ -90,9 +89,6 @@ def with_stretches(
             series.within_slice.rowsBetween(*_SO_FAR)
         ),
     )
-    if series.slice is None:
-        numbered = linked.withColumnsRenamed({"_place": "row_no", "_piece": "stretch_no"})
-        return _unpacked(numbered, rows, series, "row_no", "stretch_no")
     summaries = (
         linked.where("_place = 1 OR _is_last")
         .withColumn("_head", F.coalesce(F.lag("_row").over(series.within_slice), "_row"))
@@ -186,7 +182,7 @@ def _slice_of(number: ColumnOrName, bits: int) -> Column:
 
 
 def _sliced(rows: DataFrame, series: Series) -> DataFrame:
-    return rows.withColumn("_slice", F.lit(0) if series.slice is None else series.slice)
+    return rows.withColumn("_slice", series.slice)
 
 
 def _linked(rows: DataFrame, series: Series) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.analytics import performance
+from stopwise.analytics import connections, performance
 from stopwise.plans.fragments import (
     AGENCIES,
     CALLS,
@@ -140,17 +140,26 @@ WITH {CALLS},
 timed AS (
     SELECT calls.*, scheduled_time
     FROM calls JOIN ({SCHEDULE_DEVIATION_SQL}) USING (trip_id, start_date, stop_sequence)),
+planned AS (
+    SELECT route_id, stop_id, start_date, arrival_time, scheduled_time,
+        scheduled_time - lag(scheduled_time)
+            OVER (PARTITION BY route_id, stop_id, start_date ORDER BY scheduled_time) AS gap
+    FROM timed WHERE route_id <> '' AND stop_id <> '' AND scheduled_time IS NOT NULL),
+marked AS (
+    SELECT *, gap > greatest(3600,
+        round(3 * geomean(nullif(gap, 0)) OVER (PARTITION BY route_id, start_date))) AS is_break
+    FROM planned),
+periods AS (
+    SELECT *, count(*) FILTER (is_break)
+        OVER (PARTITION BY route_id, stop_id, start_date ORDER BY scheduled_time) AS period
+    FROM marked),
 spaced AS (
-    SELECT route_id, start_date,
-        arrival_time - lag(arrival_time) OVER (place ORDER BY arrival_time) AS ran,
-        scheduled_time - lag(scheduled_time) OVER (place ORDER BY scheduled_time) AS due
-    FROM timed WHERE route_id <> '' AND stop_id <> '' AND scheduled_time IS NOT NULL
-    WINDOW place AS (PARTITION BY route_id, stop_id, start_date))
-SELECT route_id, start_date,
-    sum(pow(due, 2)) FILTER (due <= 3600) / nullif(2 * sum(due) FILTER (due <= 3600), 0)
-        AS scheduled_wait,
-    sum(pow(ran, 2)) FILTER (ran <= 3600) / nullif(2 * sum(ran) FILTER (ran <= 3600), 0)
-        AS actual_wait,
+    SELECT route_id, start_date, CASE WHEN NOT is_break THEN gap END AS due,
+        arrival_time - lag(arrival_time)
+            OVER (PARTITION BY route_id, stop_id, start_date, period ORDER BY arrival_time) AS ran
+    FROM periods)
+SELECT route_id, start_date, sum(pow(due, 2)) / nullif(2 * sum(due), 0) AS scheduled_wait,
+    sum(pow(ran, 2)) / nullif(2 * sum(ran), 0) AS actual_wait,
     actual_wait - scheduled_wait AS excess_wait
 FROM spaced GROUP BY route_id, start_date HAVING excess_wait IS NOT NULL
 """
@@ -233,3 +242,40 @@ SELECT trip_id, start_date, block_id, start_delay, end_delay,
     place - max(CASE WHEN NOT inherited THEN place END) OVER duty AS depth
 FROM chained WINDOW duty AS (PARTITION BY block_id, start_date ORDER BY place) QUALIFY inherited
 """
+
+
+def missed_connections(
+    spark: SparkSession, data_dir: str, change_seconds: int = 60, max_wait: int = 900
+) -> DataFrame:
+    """How often a change from one route to another that the timetable offers at a stop fell through.
+
+    A pair that is often missed needs more time between the two, or a rule that the second waits.
+    """
+    tables = Tables(spark, data_dir)
+    log, stop_times = tables["trip_updates"], tables["stop_times"]
+    return connections.missed_connections(log, stop_times, change_seconds, max_wait)
+
+
+MISSED_CONNECTIONS_SQL = f"""
+WITH {CALLS},
+clocks AS (
+    SELECT trip_id, {number("stop_sequence")} AS number, min({clock("arrival_time")}) AS clock_in,
+        min({clock("departure_time")}) AS clock_out
+    FROM stop_times GROUP BY ALL),
+visits AS (
+    SELECT p.*, epoch({real_date("start_date")})::BIGINT AS midnight,
+        midnight + clock_in AS due_in, midnight + clock_out AS due_out
+    FROM last_predictions p JOIN clocks k ON p.trip_id = k.trip_id AND stop_sequence = number
+    WHERE route_id <> '' AND stop_id <> '' AND {SERVED}),
+changes AS (
+    SELECT a.stop_id, a.route_id AS from_route_id, d.route_id AS to_route_id,
+        d.departure_time - a.arrival_time AS wait
+    FROM visits a JOIN visits d ON a.stop_id = d.stop_id AND a.route_id <> d.route_id
+        AND d.due_out - a.due_in BETWEEN 60 AND 900
+    WHERE a.arrival_time > 0 AND d.departure_time > 0
+    QUALIFY row_number() OVER (PARTITION BY a.trip_id, a.start_date, a.stop_sequence, d.route_id
+        ORDER BY d.due_out, d.departure_time) = 1)
+SELECT stop_id, from_route_id, to_route_id, count(*) AS connections,
+    count(*) FILTER (wait < 60) AS missed, avg(wait) AS mean_wait
+FROM changes GROUP BY ALL
+"""

@@ -21,6 +21,36 @@ def services_between(tables: Tables, first_day: date | str, last_day: date | str
     return timetable.active_services(calendars, exceptions, days)
 
 
+def interpolate_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every call with its times in seconds from midnight, estimated where the timetable has none.
+
+    Many publishers only time their main stops. ``time_source`` says where each time comes from.
+    """
+    return timetable.interpolate_stop_times(Tables(spark, data_dir)["stop_times"])
+
+
+INTERPOLATE_STOP_TIMES_SQL = f"""
+WITH {PLANNED_CALLS},
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY number) AS place,
+        coalesce(arrival, departure) AS comes, coalesce(departure, arrival) AS goes
+    FROM planned),
+timed AS (SELECT * FROM placed WHERE comes IS NOT NULL),
+estimated AS (
+    SELECT c.*, b.goes + floor((a.comes - b.goes) * (c.place - b.place) / (a.place - b.place))::BIGINT
+        AS estimate
+    FROM placed c
+    ASOF LEFT JOIN timed b ON c.trip_id = b.trip_id AND c.place > b.place
+    ASOF LEFT JOIN timed a ON c.trip_id = a.trip_id AND c.place < a.place)
+SELECT trip_id, number AS sequence_number, stop_id, coalesce(comes, estimate) AS arrival_seconds,
+    coalesce(goes, estimate) AS departure_seconds,
+    CASE WHEN arrival IS NOT NULL AND departure IS NOT NULL THEN 'given'
+        WHEN comes IS NOT NULL THEN 'copied'
+        WHEN estimate IS NOT NULL THEN 'interpolated' ELSE 'unknown' END AS time_source
+FROM estimated
+"""
+
+
 def route_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each different sequence of stops that a route's trips follow, the commonest ranked first.
 

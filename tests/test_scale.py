@@ -1,5 +1,7 @@
 """Properties of the physical plans that the jobs' behaviour on large, skewed data rests on."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +35,8 @@ def test_the_log_is_reduced_before_it_is_shuffled(spark, sample_dir):
     "name, tables",
     [
         ("route_update_history", 1),
+        ("trip_stop_times", 1),
+        ("prediction_revisions", 1),
         ("position_jumps", 1),
         ("feed_health", 1),
         ("profile_arrival_times", 1),
@@ -45,6 +49,10 @@ def test_two_pass_operators_scan_their_input_once(spark, sample_dir, name, table
     assert final_plan(JOBS[name](spark, sample_dir)).count("FileScan") == tables
 
 
+def test_the_cut_reads_the_large_stop_times_only_for_its_own_copy(spark, sample_dir):
+    assert "stop_times.parquet" not in final_plan(JOBS["subset_schedule"](spark, sample_dir))
+
+
 def test_a_hot_key_is_split_when_its_lookup_table_is_too_large_to_broadcast(spark, settings):
     settings(
         {
@@ -82,6 +90,11 @@ def test_a_lookup_in_a_store_reads_only_its_days(spark, sample_dir, tmp_path):
         "compact_logs",
         "network_components",
         "cluster_stop_delays",
+        "merge_final_calls",
+        "schedule_changes",
+        "index_store",
+        "detect_unannounced_disruptions",
+        "infer_route_shapes",
     ],
 )
 def test_jobs_with_several_steps_accept_empty_tables(spark, tmp_path, name):
@@ -94,6 +107,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_only_the_tables_of_a_block_are_removed_with_it(spark):
+    before = session.materialize(spark.range(3), "numbers")
+    with session.temporary_tables(spark):
+        (inside,) = session.concurrently(spark, lambda n: session.materialize(before, n), "a").values()
+    assert before.count() == 3
+    assert not any(Path(path.removeprefix("file:")).exists() for path in inside.inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
