@@ -116,7 +116,7 @@ def _templates(lines: DataFrame, similarity: float) -> DataFrame:
     shapes = lines.groupBy("shape", "leaf", "fields").agg(
         F.count_distinct(F.xxhash64("doc_id", "text_hash")).alias("documents")
     )
-    fields = shapes.select("shape", "leaf", "documents", F.posexplode("fields").alias("at", "value"))
+    fields = shapes.select("*", F.posexplode("fields").alias("at", "value"))
     fields = fields.select("shape", "documents", F.xxhash64("leaf", "at", "value").alias("field"))
     support = fields.groupBy("field").agg(F.sum("documents").alias("support"))
     votes = F.sort_array(F.collect_list(F.struct("support", "field")), asc=False)

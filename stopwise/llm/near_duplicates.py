@@ -101,7 +101,7 @@ def _sketches(docs: DataFrame, shingle_words: int, minhash: CirculantMinHash) ->
         sets = shingle_sets(chunk["text"], shingle_words)
         return {"n_shingles": list(map(len, sets)), "buckets": list(minhash.buckets(sets))}
 
-    sketched = annotate(docs.select("doc_id", "text"), sketch, "n_shingles long, buckets array<long>")
+    sketched = annotate(docs, sketch, "n_shingles long, buckets array<long>")
     row = F.monotonically_increasing_id().alias("row")
     return sketched.select("doc_id", row, _digest(), "n_shingles", "buckets")
 

@@ -44,7 +44,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, salts: int = 1024) -> D
     within = Window.partitionBy("length", "salt").orderBy("row.doc_id", "row.piece")
     ranked = salted.join(parts, ["length", "salt"])
     ranked = ranked.withColumn("rank", F.col("before") + F.row_number().over(within) - 1)
-    dealt = ranked.join(F.broadcast(slots), "length").where("first_rank <= rank AND rank < end_rank")
+    dealt = ranked.join(F.broadcast(slots), "length")
+    dealt = dealt.where("first_rank <= rank AND rank < end_rank")
     return dealt.selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) div per_sequence AS sequence_id",

@@ -84,7 +84,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality, learning from the labelled ones outside a fifth."""
     docs, labels = read_table(spark, data_dir), read_table(spark, data_dir, "labels")
-    forest = fit_quality(docs, labels.where(~_label_fold()).selectExpr("doc_id", "quality AS label"))
+    known = labels.where(~_label_fold()).selectExpr("doc_id", "quality AS label")
+    forest = fit_quality(docs, known)
     return _predictions(score_quality(docs, forest), GOOD_FROM)
 
 

@@ -92,7 +92,7 @@ def find_secrets(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES
 
     def ranked(match: Column) -> Column:
         rule = F.array_position(current, match["rule_version"]).cast("int")
-        return F.struct(match["start"].alias("start"), rule.alias("rule"), match["end"].alias("end"))
+        return F.struct(match.start.alias("start"), rule.alias("rule"), match.end.alias("end"))
 
     def named(match: Column) -> Column:
         return F.struct(F.element_at(kinds, match["rule"]), match["start"], match["end"])

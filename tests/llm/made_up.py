@@ -15,7 +15,7 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "12345 !?",
-    "no break or\u0085next line\x1cfile",
+    "no\u00a0break\u2028or\u0085next\u2003line\x1cfile",
     "nul\x00inside 😀😀 İstanbul STRASSE ÉCOLE 中文 字",
     "a\r\na\n\n a\na\n",
     "ha " * 3000,
@@ -40,7 +40,8 @@ def prose(rng: random.Random, count: int, letters: str = "abcdefghiklmnoprstu")
 def table(name: str, rows) -> pa.Table:
     """Rows as tuples, which may leave out the last columns."""
     columns = SCHEMAS[name]
-    return pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], pa.schema(columns.items()))
+    named = [dict(zip(columns, row)) for row in rows]
+    return pa.Table.from_pylist(named, pa.schema(columns.items()))
 
 
 def documents(spark, texts):

@@ -36,7 +36,8 @@ def quality_counts(text: str | None) -> dict:
     words = SPACED.findall(text)
     lines = [line for line in text.split("\n") if SPACED.search(line)]
     seen = Counter(windows(words, 5))
-    repeats = {at + k for at, run in enumerate(windows(words, 5)) if seen[run] > 1 for k in range(5)}
+    starts = [at for at, run in enumerate(windows(words, 5)) if seen[run] > 1]
+    repeats = {at + k for at in starts for k in range(5)}
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
@@ -109,7 +110,8 @@ def line_templates(texts: dict[int, str]) -> dict[tuple[int, int], tuple]:
             size, width = len(tokens), min(len(tokens), 16)
             if size >= 3:
                 runs = [tokens[size * k // width : size * (k + 1) // width] for k in range(width)]
-                lines[key, number] = tuple((size, *tokens[:2], k, *run) for k, run in enumerate(runs))
+                leaf = size, *tokens[:2]
+                lines[key, number] = tuple((leaf, k, *run) for k, run in enumerate(runs))
     distinct = {(key, fields) for (key, _), fields in lines.items()}
     support = Counter(field for _, fields in distinct for field in fields)
 

@@ -28,7 +28,7 @@ def test_the_index_locates_what_a_scan_finds(symbols, data):
 
 
 def test_the_sample_matches_plain_python_without_a_shuffle(spark, larger_sample_dir):
-    owners = plain.item_windows([row.values() for row in read_table(larger_sample_dir, "benchmark")])
+    owners = plain.item_windows(map(dict.values, read_table(larger_sample_dir, "benchmark")))
     expected = []
     for key, text in texts_of(larger_sample_dir).items():
         count, hit, items = plain.contamination(text, owners)
@@ -44,15 +44,18 @@ def test_spans_cover_exactly_the_hit_words_in_any_shards_and_blocks(spark, sizes
     passage = prose(random.Random(0), 30, "abcé中")
     items = [(9, " ".join(passage)), (10, " ".join(passage[5:15])), (10, "Ha, ha!"), (None, "one")]
     items += [(3, None), (4, "?!"), (5, "split here"), (6, "école")]
-    texts = [" ".join(passage[:9]), "😀 " + "_".join(passage[3:16]) + " é, ha HA", "a split", "here b"]
+    texts = [" ".join(passage[:9]), f"😀 {'_'.join(passage[3:16])} é, ha HA", "a split", "here b"]
     texts += [" ".join([*passage[:10], "gap", *passage[20:]]), *ODD_TEXTS]
-    benchmark, owners = spark.createDataFrame(table("benchmark", items * 2)), plain.item_windows(items)
+    benchmark = spark.createDataFrame(table("benchmark", items * 2))
+    owners = plain.item_windows(items)
     found = by_id(find_contamination(documents(spark, texts), benchmark, **sizes))
     for key, text in enumerate(texts):
         (count, hit, ids), row = plain.contamination(text, owners), found[key]
         assert (row["n_words"], row["n_hit"], row["item_ids"]) == (count, len(hit), ids)
-        before, after = (plain.ALPHANUMERIC.findall(plain.lowered(t)) for t in (text, row["clean_text"]))
+        before = plain.ALPHANUMERIC.findall(plain.lowered(text))
+        after = plain.ALPHANUMERIC.findall(plain.lowered(row["clean_text"]))
         assert after == [word for place, word in enumerate(before) if place not in hit]
         assert hit or row["clean_text"] == text
     assert found[1]["clean_text"] == "😀  é, " and found[1]["item_ids"] == ["10", "9"]
-    assert [(span["first_word"], span["n_words"]) for span in found[1]["spans"]] == [(1, 13), (15, 2)]
+    runs = [(span["first_word"], span["n_words"]) for span in found[1]["spans"]]
+    assert runs == [(1, 13), (15, 2)]

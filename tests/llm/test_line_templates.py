@@ -16,14 +16,16 @@ def test_templates_with_variable_fields_go_and_prose_that_begins_alike_stays(spa
     rng, texts, expected = random.Random(0), [], []
     for number, name in enumerate(["ann", "ann", "bo", "cy", "di", "ed"]):
         own = [" ".join(["It", "was", *prose(rng, 6)]), "", "The end"]
-        boilerplate = [f"Page {number} of 9", f"Posted by {name}  in the forum\r", f"{'word ' * 40}{name}"]
+        boilerplate = [f"Page {number} of 9", f"Posted by {name}  in the forum\r"]
+        boilerplate.append("word " * 40 + name)
         texts.append("\n".join([boilerplate[0], *own, *boilerplate]))
         expected.append("\n".join(own))
     assert cleaned(documents(spark, texts)) == expected
 
 
 def test_a_template_must_recur_in_enough_different_documents(spark):
-    texts = ["all rights reserved\n" * 9, *(f"all rights reserved\n{n} {n + 1} {n + 2}" for n in (1, 2))]
+    notice = "all rights reserved\n"
+    texts = [notice * 9, f"{notice}1 2 3", f"{notice}2 3 4"]
     docs = documents(spark, texts)
     assert cleaned(docs.union(docs), min_documents=4) == texts
     assert cleaned(docs, min_documents=3) == ["", "1 2 3", "2 3 4"]
@@ -37,7 +39,7 @@ def test_the_sample_matches_plain_python_without_running_python(spark, larger_sa
     expected = []
     for key, text in texts.items():
         lines = text.split("\n")
-        kept = [line for number, line in enumerate(lines) if spread[templates.get((key, number))] < 5]
+        kept = [line for at, line in enumerate(lines) if spread[templates.get((key, at))] < 5]
         expected.append((key, "\n".join(kept), len(lines), len(lines) - len(kept)))
     assert_same_rows(result, expected)
     assert any(row[-1] for row in expected) and "Python" not in plan_text(result)

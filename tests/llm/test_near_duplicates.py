@@ -44,7 +44,8 @@ def test_a_bucket_that_holds_every_text_loses_no_link(spark):
     passage, texts = prose(rng, 60), [prose(rng, 30)]
     texts += [passage + prose(rng, rng.randint(1, 40)) for _ in range(60)]
     for original in (prose(rng, 90) for _ in range(3)):
-        texts += [[rng.choice("xy") if rng.random() < 0.02 else w for w in original] for _ in range(40)]
+        for _ in range(40):
+            texts.append([rng.choice("xy") if rng.random() < 0.02 else w for w in original])
     docs = documents(spark, texts)
     found = find_near_duplicates(docs, minhash=OneBucket(), block_shingles=2000)
     assert_like_all_pairs(found, texts_in(docs))

@@ -29,10 +29,14 @@ CLASHING = """row fields Score kept n_words spans item_ids clean_text findings b
 OPERATORS = {
     "quality_rules": apply_rules,
     "near_duplicates": find_near_duplicates,
-    "pseudo_likelihood": lambda docs: score_pseudo_likelihood(docs, fit_masked_model(docs, merges=1)),
+    "pseudo_likelihood": lambda docs: score_pseudo_likelihood(docs, fit_masked_model(docs)),
     "packing": lambda docs: pack_pieces(cut_pieces(docs)).where("piece = 0"),
-    "decontamination": lambda docs: find_contamination(docs, docs.selectExpr("doc_id item_id", "text")),
-    "toxicity": lambda docs: score_toxicity(docs, fit_toxicity(docs, docs.where("doc_id < 5"), 0.3)),
+    "decontamination": lambda docs: find_contamination(
+        docs, docs.selectExpr("doc_id AS item_id", "text")
+    ),
+    "toxicity": lambda docs: score_toxicity(
+        docs, fit_toxicity(docs, docs.where("doc_id < 5"), prior=0.3)
+    ),
     "quality_classifier": lambda docs: score_quality(
         docs, fit_quality(docs, docs.selectExpr("doc_id", "nullif(doc_id % 3, 2) AS label"))
     ),
@@ -44,7 +48,7 @@ OPERATORS = {
 
 @pytest.fixture(scope="module")
 def odd_dir(tmp_path_factory) -> str:
-    labels = [(None, 1, 1), (4, None, None), (5, 1, 0), (5, 1, 0), (8, 0, 0), (10, 0, 1), (99, 0, 0)]
+    labels = [(None, 1, 1), (4, None, None), *[(5, 1, 0)] * 2, (8, 0, 0), (10, 0, 1), (99, 0, 0)]
     items = [(None, "ha ha"), (1, None), (1, "strasse")]
     folder = tmp_path_factory.mktemp("odd")
     return write_corpus(folder, documents=ROWS, labels=labels, benchmark=items)
@@ -64,7 +68,8 @@ def test_an_operator_gives_one_result_for_every_odd_row(odd_docs, name):
     rows = records(result.drop("text", "clean_text"))
     assert_same_rows([[row["doc_id"]] for row in rows], [row[:1] for row in ROWS])
     assert len({column.lower() for column in result.columns}) == len(result.columns)
-    assert all(0 <= row.get("score", 0) <= 1 and row.get("a.b", "theirs") == "theirs" for row in rows)
+    assert all(0 <= row.get("score", 0) <= 1 for row in rows)
+    assert all(row.get("a.b", "theirs") == "theirs" for row in rows)
 
 
 @pytest.mark.parametrize("name", OPERATORS)
@@ -74,7 +79,7 @@ def test_an_operator_accepts_an_empty_table(spark, tmp_path, name):
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_a_stage_keeps_null_texts_and_leaves_other_columns_alone(spark, odd_dir, odd_docs, name, stage):
+def test_a_stage_keeps_null_texts_and_other_columns(spark, odd_dir, odd_docs, name, stage):
     result = stage(spark, odd_docs, odd_dir)
     rows = records(result.drop("text"))
     assert {0, 1, 2} <= {row["doc_id"] for row in rows}

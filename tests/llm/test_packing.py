@@ -18,7 +18,8 @@ from tests.llm import plain
 from tests.llm.made_up import ODD_TEXTS, documents, texts_of
 from tests.plain_feeds import grouped
 
-FRAGMENTS = [*" \n\t.,'s1aé中😀 \u0085 　\x1c<", " the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t.,'s1aé中😀\u00a0\u0085\u2003\u3000\x1c<", " the", "'ll", "<|endoftext|>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)
 
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER) -> str:
@@ -42,7 +43,7 @@ def assert_gapless(pieces: list[dict], capacity: int) -> None:
 
 
 @settings(max_examples=1500, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_encoding_by_fragments_equals_encoding_whole_texts(encoders, texts):
     whole, pieced = (encoder.encode(pa.array(texts)) for encoder in encoders)
     assert all(map(np.array_equal, whole, pieced))
@@ -65,13 +66,15 @@ def test_exact_complements_save_a_sequence_over_best_fit_alone():
 
 
 def test_the_sample_is_packed_whole_into_the_fewest_sequences(spark, larger_sample_dir):
-    pieces, tokenizer = records(queries.packing(spark, larger_sample_dir)), Tokenizer.from_file(tokenizer_file())
+    pieces = records(queries.packing(spark, larger_sample_dir))
+    tokenizer = Tokenizer.from_file(tokenizer_file())
     by_document = grouped(sorted(pieces, key=lambda row: row["piece"]), lambda row: row["doc_id"])
     for key, text in texts_of(larger_sample_dir).items():
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
         starts = [0, *range(len(ids) % 2048 or 2048, len(ids), 2048)]
-        expected = [(start, len(part), zlib.crc32(part)) for start, part in zip(starts, np.split(ids, starts[1:]))]
-        assert [(row["start"], row["length"], row["ids_crc32"]) for row in by_document[key]] == expected
+        parts = zip(starts, np.split(ids, starts[1:]))
+        found = [(row["start"], row["length"], row["ids_crc32"]) for row in by_document[key]]
+        assert found == [(start, len(part), zlib.crc32(part)) for start, part in parts]
     assert_gapless(pieces, 2048)
     fewest = -(-sum(row["length"] for row in pieces) // 2048)
     assert {row["sequence_id"] for row in pieces} == set(range(fewest))
@@ -81,16 +84,20 @@ def test_the_sample_is_packed_whole_into_the_fewest_sequences(spark, larger_samp
 def test_documents_can_be_read_back_from_their_sequences(spark, name):
     path = tokenizer_file(name)
     packed = pack_pieces(cut_pieces(documents(spark, ODD_TEXTS), path, 64, separator=7), 64)
-    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4") for row in records(assemble_sequences(packed))}
+    assembled = records(assemble_sequences(packed))
+    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4") for row in assembled}
     restored = [[] for _ in ODD_TEXTS]
     for piece in records(packed.orderBy("piece")):
-        restored[piece["doc_id"]] += list(sequences[piece["sequence_id"]][piece["offset"] :][: piece["length"]])
+        onward = sequences[piece["sequence_id"]][piece["offset"] :]
+        restored[piece["doc_id"]] += list(onward[: piece["length"]])
     encode = Tokenizer.from_file(path).encode
-    assert restored == [[*encode(text or "", add_special_tokens=False).ids, 7] for text in ODD_TEXTS]
+    expected = [encode(text or "", add_special_tokens=False).ids + [7] for text in ODD_TEXTS]
+    assert restored == expected
 
 
 def test_a_hot_length_is_packed_alike_however_it_is_partitioned(spark):
-    pieces = spark.range(6000).selectExpr("id doc_id", "0 piece", "if(id % 2 = 0, 7, id % 50) length")
+    length = "if(id % 2 = 0, 7, id % 50) AS length"
+    pieces = spark.range(6000).selectExpr("id AS doc_id", "0 AS piece", length)
     packed = records(pack_pieces(pieces, 50))
     assert_gapless(packed, 50)
     assert_same_rows(pack_pieces(pieces.repartition(5), 50), packed)

@@ -32,7 +32,7 @@ def test_text_in_the_usual_order_scores_best_and_every_token_counts(spark):
     text = usual(20_000)
     texts = [text, rng.sample(text, len(text)), [*text[:-1], "unheard"], None]
     ordered, shuffled, marred, empty = (
-        row for _, row in sorted(by_id(score_pseudo_likelihood(documents(spark, texts), model)).items())
+        score_pseudo_likelihood(documents(spark, texts), model).orderBy("doc_id").collect()
     )
     assert ordered["n_tokens"] == len(text)
     assert ordered["pseudo_perplexity"] < 1.5 and shuffled["pseudo_perplexity"] > 11
@@ -44,7 +44,7 @@ def test_training_beats_word_frequencies_on_held_out_documents(spark, larger_sam
     docs = read_table(spark, larger_sample_dir)
     seen, unseen = docs.where("doc_id % 5 != 0"), docs.where("doc_id % 5 = 0")
     untrained, trained = (fit_masked_model(seen, epochs=epochs) for epochs in (0, 1))
-    before, after = (by_id(score_pseudo_likelihood(unseen, model)) for model in (untrained, trained))
+    before, after = (by_id(score_pseudo_likelihood(unseen, it)) for it in (untrained, trained))
     better = [after[key]["log_likelihood"] > before[key]["log_likelihood"] for key in after]
     assert sum(better) > 0.8 * len(better)
     for key, row in by_id(score_pseudo_likelihood(unseen.repartition(7), trained)).items():
