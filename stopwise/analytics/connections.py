@@ -64,7 +64,8 @@ def _planned_visits(trip_updates: DataFrame, stop_times: DataFrame) -> DataFrame
         F.min(clock_seconds("arrival_time")).alias("due_in"),
         F.min(clock_seconds("departure_time")).alias("due_out"),
     )
-    served = last_predictions(trip_updates).where(f"route_id != '' AND stop_id != '' AND {IS_SERVED}")
+    served = last_predictions(trip_updates).where(IS_SERVED)
+    served = served.where("route_id != '' AND stop_id != ''")
     midnight = midnight_epoch(calendar_date("start_date"))
     return look_up(served, clocks, ["trip_id", "stop_sequence"], "inner").select(
         *("stop_id", "route_id", "arrival_time", "departure_time"),

@@ -16,7 +16,7 @@ class CompactionError(RuntimeError):
 
 
 def compact(table: Table) -> int:
-    """Leave every day in one sorted part, and return the number of days that had to be rewritten."""
+    """Leave every day in one sorted part, and return the number of days that were rewritten."""
     parts = table.parts()
     per_day = Counter(part.day for part in parts)
     chosen = [part for part in parts if part.kind != "sorted" or per_day[part.day] > 1]

@@ -107,7 +107,7 @@ def _with_progress(moving: DataFrame, places: DataFrame) -> DataFrame:
         north = (F.col(f"{end}lat") - F.col("from_lat")) * _METRES_PER_DEGREE
         placed = placed.withColumns({f"{end}x": east, f"{end}y": north})
     passages = with_stretches(
-        placed.select(*_LEG, *_APPROACH, "timestamp", "from_lat", "from_lon", *"xy", "to_x", "to_y"),
+        placed.drop("lat", "lon", "to_lat", "to_lon", "is_standing"),
         Series.by_number(_APPROACH, "timestamp"),
         lambda before, fix: fix["timestamp"] - before["timestamp"] < SESSION_GAP_SECONDS,
     )

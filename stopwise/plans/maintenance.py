@@ -91,7 +91,7 @@ def merge_final_calls(
     """Merge the log's new days into the table of each stop's last prediction, and read it back.
 
     The table is a small fraction of the log. Run daily on the same ``out_dir``, this merges one day
-    at a time, along with any earlier day that has gained rows. ``days`` limits a run to those dates.
+    at a time, along with any earlier day that has gained rows. ``days`` limits it to those dates.
     """
     table = final_calls.final_calls_table(spark, out_dir or scratch_path(spark, "final-calls"))
     log = Tables(spark, data_dir)["trip_updates"]

@@ -247,7 +247,7 @@ FROM chained WINDOW duty AS (PARTITION BY block_id, start_date ORDER BY place) Q
 def missed_connections(
     spark: SparkSession, data_dir: str, change_seconds: int = 60, max_wait: int = 900
 ) -> DataFrame:
-    """How often a change from one route to another that the timetable offers at a stop fell through.
+    """How often a change between two routes that the timetable offers at a stop fell through.
 
     A pair that is often missed needs more time between the two, or a rule that the second waits.
     """

@@ -37,7 +37,8 @@ placed AS (
     FROM planned),
 timed AS (SELECT * FROM placed WHERE comes IS NOT NULL),
 estimated AS (
-    SELECT c.*, b.goes + floor((a.comes - b.goes) * (c.place - b.place) / (a.place - b.place))::BIGINT
+    SELECT c.*,
+        b.goes + floor((a.comes - b.goes) * (c.place - b.place) / (a.place - b.place))::BIGINT
         AS estimate
     FROM placed c
     ASOF LEFT JOIN timed b ON c.trip_id = b.trip_id AND c.place > b.place

@@ -31,7 +31,7 @@ class Tables:
             return store(self.spark, self.folder.uri).read(name)
         if not self._is_plain(name):
             columns = ", ".join(ALL_TABLES[name].names)
-            raise FileNotFoundError(f"this job needs a Parquet table of {columns} at {self.path(name)}")
+            raise FileNotFoundError(f"this job needs a table of {columns} at {self.path(name)}")
         return self.spark.read.schema(ALL_TABLES[name]).parquet(self.path(name))
 
     def __contains__(self, name: str) -> bool:

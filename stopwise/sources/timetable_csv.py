@@ -75,7 +75,7 @@ def screen_archives(
             files = _open_members(open_archive(content, members), members, io.DEFAULT_BUFFER_SIZE)
             if agency_id is not None:
                 header, blocks = files["routes.txt"]
-                agencies = (_records(block, header, MISSING_VALUES)["agency_id"] for block in blocks)
+                agencies = (_records(part, header, MISSING_VALUES)["agency_id"] for part in blocks)
                 if not any(some.index(agency_id).as_py() >= 0 for some in agencies):
                     raise RejectedArchive(f"no routes for agency {agency_id}")
         return [{"problem": None}]
@@ -88,7 +88,7 @@ def unpack_blocks(
 ) -> DataFrame:
     """Cut CSV members into rows of ``member``, ``header`` and a ``block`` of whole records.
 
-    ``members`` gives the columns that each must have. Every member yields at least one block, and an
+    ``members`` gives the columns that each must have. Every member yields a block or more, and an
     archive that is damaged or lacks a member or a column only a row with its ``problem``. Damage
     may show only at the very end, so the blocks are held back until then. They are held, and
     shuffled, in a fast compression of their own, so that no member is inflated twice.

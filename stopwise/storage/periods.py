@@ -21,7 +21,8 @@ _LAST_SECOND = 2**63 - 1
 def periods_of(rows: DataFrame, start: str, end: str | None = None) -> list[Period]:
     """For each day of the column ``start``: its least value, and the greatest of ``end``."""
     first, last = F.col(start).cast("long"), F.col(end or start).cast("long")
-    return [row[1:] for row in rows.groupBy(epoch_date(first)).agg(F.min(first), F.max(last)).collect()]
+    days = rows.groupBy(epoch_date(first)).agg(F.min(first), F.max(last))
+    return [row[1:] for row in days.collect()]
 
 
 def widened(periods: Sequence[Period], before: int, after: int) -> list[Period]:

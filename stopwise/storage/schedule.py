@@ -154,7 +154,8 @@ class Draft:
         """Complete rows of :data:`EDITIONS` with this draft's id and the rows that it holds."""
         key = ["publisher", "table_name"]
         named = [rows.withColumn("table_name", F.lit(name)) for name, rows in self._written.items()]
-        counts = reduce(DataFrame.union, [rows.select(*key) for rows in named]).groupBy(*key).count()
+        held = reduce(DataFrame.union, [rows.select(*key) for rows in named])
+        counts = held.groupBy(*key).count()
         return editions.join(counts, key, "left").withColumns(
             {"row_count": F.zeroifnull("count"), "refresh_id": F.lit(self._refresh_id)}
         )

@@ -97,7 +97,8 @@ class Table:
         bound = 1
         while self.folder.exists(_pointer(bound)):
             bound *= 2
-        number = bisect_left(range(1, bound), True, key=lambda n: not self.folder.exists(_pointer(n)))
+        numbers = range(1, bound)
+        number = bisect_left(numbers, True, key=lambda n: not self.folder.exists(_pointer(n)))
         if number == 0:
             return Version(0, [], {}, "")
         state = json.loads(self.folder.read_text(_pointer(number)))

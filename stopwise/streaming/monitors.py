@@ -265,7 +265,8 @@ def watch_alert_changes(
         def of_late(rows: DataFrame) -> DataFrame:
             return rows.join(late.select(*ALERT_IDENTITY, "since"), ALERT_IDENTITY)
 
-        lifetimes, rests = (periods_of(late, start, "fetched_at") for start in ("first_seen", "since"))
+        lifetimes = periods_of(late, "first_seen", "fetched_at")
+        rests = periods_of(late, "since", "fetched_at")
         changes = of_late(with_part(rows_within(table, "fetched_at", lifetimes)))
         sightings = [
             news.rows,
@@ -273,7 +274,8 @@ def watch_alert_changes(
             changes.where("fetched_at < since"),
             of_late(rows_within(history, "fetched_at", rests)).where(stored),
         ]
-        due = alert_changes(reduce(DataFrame.union, [rows.to(news.rows.schema) for rows in sightings]))
+        alike = [rows.to(news.rows.schema) for rows in sightings]
+        due = alert_changes(reduce(DataFrame.union, alike))
         return Revision(changes.where(stored), due.join(earliest, ALERT_IDENTITY).where(stored))
 
     return maintain_with_history(

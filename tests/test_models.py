@@ -258,7 +258,8 @@ def test_a_horseshoe_a_loop_and_a_very_long_leg_keep_their_lengths(spark):
             second, metres = MIDNIGHT + day * 86_400, rng.uniform(0, 200)
             while metres < marks[-1]:
                 x, y = (np.interp(metres, marks, axis) + rng.gauss(0, 8) for axis in zip(*corners))
-                place = {"lat": (y + 5000 * (rng.random() < 0.01)) / 111_195, "lon": 1 + x / 111_195}
+                y += 5000 * (rng.random() < 0.01)
+                place = {"lat": y / 111_195, "lon": 1 + x / 111_195}
                 fixes.append(position(trip_id=name, vehicle_id=name, timestamp=second, **place))
                 second, metres = second + 20, metres + rng.uniform(50, 300)
     shapes = infer_route_shapes(

@@ -110,7 +110,7 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
 def test_only_the_tables_of_a_block_are_removed_with_it(spark):
     before = session.materialize(spark.range(3), "numbers")
     with session.temporary_tables(spark):
-        (inside,) = session.concurrently(spark, lambda n: session.materialize(before, n), "a").values()
+        (inside,) = session.side_by_side(spark, lambda: session.materialize(before, "copy"))
     assert before.count() == 3
     assert not any(Path(path.removeprefix("file:")).exists() for path in inside.inputFiles())
 

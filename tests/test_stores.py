@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopwise.plans import ingestion, lookups, monitors, stores, timetable
-from stopwise.schemas import ALL_TABLES, REALTIME_TABLES, TIMETABLE_TABLES
+from stopwise.schemas import ALL_TABLES, CAPTURE_TABLES, REALTIME_TABLES, TIMETABLE_TABLES
 from stopwise.sources.tables import Tables
 from stopwise.storage import layout
 from tests import plain_archives, plain_feeds
@@ -20,7 +20,7 @@ def rows_scanned(rows) -> int:
 
 
 def test_plain_sql_reads_the_store_at_every_stage(spark, awkward_dir, tmp_path):
-    captured = {name: read_table(awkward_dir, name) for name in ("feed_snapshots", "schedule_archives")}
+    captured = {name: read_table(awkward_dir, name) for name in CAPTURE_TABLES}
     folder = write_tables(tmp_path, captured | dict.fromkeys(REALTIME_TABLES, []))
     cuts = [plain_archives.cut(each) for each in plain_archives.newest_usable(folder).values()]
     figures = {}
@@ -41,7 +41,7 @@ def test_plain_sql_reads_the_store_at_every_stage(spark, awkward_dir, tmp_path):
     other.sql("USE from_scripts")
     for name, (row_count, *_) in figures.items():
         other.sql(Path(tmp_path, "the store", "sql", f"{name}.sql").read_text())
-        assert other.table(name).dtypes == [(c.name, c.dataType.simpleString()) for c in ALL_TABLES[name]]
+        assert other.table(name).schema.simpleString() == ALL_TABLES[name].simpleString()
         assert other.table(name).count() == other.table(f"transit.{name}").count() == row_count
 
 
@@ -56,7 +56,8 @@ def test_every_lookup_skips_most_rows(spark, tmp_path, monkeypatch, settings):
         "stop_times": [(t, None, None, f"S{k}{r}") for t, r, k in calls],
     }
     monkeypatch.setattr(layout, "ROWS_PER_GROUP", 200)
-    folder, store = write_tables(tmp_path, tables | {"routes": [], "stops": []}), f"{tmp_path}/store"
+    folder = write_tables(tmp_path, tables | {"routes": [], "stops": []})
+    store = str(tmp_path / "store")
     stores.index_store(spark, folder, store)
     settings({"spark.sql.adaptive.enabled": "false"})
     values = {"route_id": "R57", "trip_id": "T1234", "vehicle_id": "T1234", "stop_id": "S4R57"}

@@ -71,7 +71,8 @@ def test_the_later_a_vehicle_the_more_excess_wait_and_a_planned_break_adds_none(
         for route, late in {"a": 25, "b": 32}.items()
         for due in minutes
     ]
-    clocks = [(f"{r}{m}", f"{m // 60}:{m % 60:02}:00", None, "S1", "1") for r in "ab" for m in minutes]
+    planned = {minute: f"{minute // 60}:{minute % 60:02}:00" for minute in minutes}
+    clocks = [(f"{route}{due}", planned[due], None, "S1", "1") for route in "ab" for due in minutes]
     waits = {"a": 30 * (4 * 30**2 + 55**2) / 175, "b": 30 * (4 * 30**2 + 62**2) / 182}
     assert_same_rows(
         run("excess_wait_times", trip_updates=rows, stop_times=clocks),
@@ -127,7 +128,8 @@ def test_a_board_starts_at_the_current_second_and_shows_a_run_once(run):
     leaving = [("gone", -1), ("b", 0), ("b", 5), ("d", 9), ("c", 9), ("a", 10)]
     polled = at(MIDNIGHT + 0.9)
     rows = [update(trip_id=t, departure_time=MIDNIGHT + s, fetched_at=polled) for t, s in leaving]
-    boards = run("departure_boards", trip_updates=[*rows, update()], trips=[], stops=[("S1", "Mill")])
+    rows.append(update())
+    boards = run("departure_boards", trip_updates=rows, trips=[], stops=[("S1", "Mill")])
     assert_same_rows(
         boards.select("slot", "stop_name", "trip_id", "seconds_to_go"),
         [(1, "Mill", "b", 0), (2, "Mill", "c", 9), (3, "Mill", "d", 9)],
@@ -177,7 +179,7 @@ def test_distance_leaves_out_long_silences_and_jumps(run):
 
 
 def test_a_visit_ends_with_moving_on_or_five_minutes_of_silence(run):
-    rows = [position(timestamp=second, current_status="STOPPED_AT") for second in (1, 301, 602, 604)]
+    rows = [position(timestamp=s, current_status="STOPPED_AT") for s in (1, 301, 602, 604)]
     visits = run(
         "vehicle_stop_visits",
         vehicle_positions=[*rows, position(timestamp=603)],
@@ -208,7 +210,7 @@ def test_an_unreported_occupancy_is_not_an_empty_vehicle(run):
 
 def test_patterns_follow_numbers_and_tie_by_their_first_trip(run):
     stops = {"a": "BA", "b": "ABA", "c": "AB", "d": "AB"}
-    calls = [(t, None, None, s, str(9 + n)) for t, route in stops.items() for n, s in enumerate(route)]
+    calls = [(t, None, None, s, str(9 + n)) for t in stops for n, s in enumerate(stops[t])]
     assert_same_rows(
         run("route_patterns", trips=[(trip, "R1") for trip in "aabcde"], stop_times=calls),
         [("R1", 1, [*"AB"], 2, "c"), ("R1", 2, [*"BA"], 1, "a"), ("R1", 3, [*"ABA"], 1, "b")],
@@ -233,7 +235,7 @@ def test_an_alert_counts_in_each_of_its_groups_and_once_in_a_total(run):
         run("alert_rollup", alerts=rows).drop("last_seen"),
         [
             (cause, effect, *counts)
-            for cause, counts in {"STRIKE": (2, 1, 1), "WEATHER": (1, 1, 0), None: (2, 2, 1)}.items()
+            for cause, *counts in [("STRIKE", 2, 1, 1), ("WEATHER", 1, 1, 0), (None, 2, 2, 1)]
             for effect in ("DETOUR", None)
         ],
     )
@@ -253,7 +255,10 @@ def test_only_current_alerts_with_a_route_affect_stops(run):
 
 def test_the_hour_before_an_alert_includes_its_end_but_not_its_start(run):
     calls = {-3600: 10, -3599: 100, -5: 3601, 0: 200, 1: 20}
-    rows = [update(trip_id=str(s), arrival_time=MIDNIGHT + s, arrival_delay=calls[s]) for s in calls]
+    rows = [
+        update(trip_id=str(second), arrival_time=MIDNIGHT + second, arrival_delay=delay)
+        for second, delay in calls.items()
+    ]
     alerts = [alert("a", "R1", second=MIDNIGHT + 0.5), alert("a", "R2")]
     assert_same_rows(
         run("alert_delay_impact", alerts=alerts, trip_updates=rows).drop("last_seen"),
@@ -295,11 +300,16 @@ def test_calls_are_numbered_with_nine_before_ten_and_the_unnumbered_last(run):
 
 
 def test_a_window_includes_its_start_but_not_its_end(run):
-    rows = [update(fetched_at=at(899.9), arrival_delay=300), update(fetched_at=at(900), arrival_delay=301)]
+    rows = [update(fetched_at=at(s), arrival_delay=d) for s, d in [(899.9, 300), (900, 301)]]
     windows = run("stream_route_delay_windows", trip_updates=rows, routes=[])
     assert_same_rows(
         windows.select("window_start", "predictions", "late", "mean_delay"),
-        [(at(0), 1, 0, 300.0), (at(300), 2, 1, 300.5), (at(600), 2, 1, 300.5), (at(900), 1, 1, 301.0)],
+        [
+            (at(0), 1, 0, 300.0),
+            (at(300), 2, 1, 300.5),
+            (at(600), 2, 1, 300.5),
+            (at(900), 1, 1, 301.0),
+        ],
     )
 
 
