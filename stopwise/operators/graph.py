@@ -1,5 +1,6 @@
 """Connected components and PageRank as loops of joins over tables in the shared folder."""
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -22,9 +23,13 @@ def component_leaders(edges: DataFrame, batches_at_once: int = 100) -> DataFrame
     constant share of the nodes (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020), so even a long chain takes at most logarithmically many passes.
     """
-    levels = []
+    batch = edges.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    per_task = batches_at_once * max(int(batch), 1)
+    levels, left = [], {"edges": edges.count()}
     while True:
-        leaders = materialize(_merged_into(edges, len(levels), batches_at_once), "leaders")
+        # The fuller its tasks are, the more a pass merges.
+        full = edges.coalesce(max(math.ceil(left["edges"] / per_task), 1))
+        leaders = materialize(_merged_into(full, len(levels), batches_at_once), "leaders")
         levels.append(leaders)
         for end in ("a", "b"):
             edges = edges.join(leaders.withColumnRenamed("node", end), end)
