@@ -90,10 +90,9 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def _rewritten(wrapped: DataFrame, text: str) -> DataFrame:
-    """Unwrap the documents with a new text, and bring ``n_chars`` up to date where that differs."""
-    row = F.col("row").withField("text", F.col(text))
-    fields = wrapped.schema["row"].dataType
+    """Unwrap the documents with their new texts, and correct ``n_chars`` where one changed."""
+    row, fields = F.col("row").withField("text", F.col(text)), wrapped.schema["row"].dataType
     if "n_chars" in fields.names:
-        length = F.length(text).cast(fields["n_chars"].dataType)
-        row = row.withField("n_chars", length)
-    return wrapped.select(row.alias("row")).select("row.*")
+        row = row.withField("n_chars", F.length(text).cast(fields["n_chars"].dataType))
+    unchanged = F.col(text).eqNullSafe(F.col("row.text"))
+    return wrapped.withColumn("row", F.when(unchanged, F.col("row")).otherwise(row)).select("row.*")

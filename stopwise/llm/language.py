@@ -41,7 +41,7 @@ def fit_languages(
     and is broadcast, so more than ``max_languages`` are refused. A repeated row counts again, a
     null text counts only towards the priors, and an empty table gives a model without languages.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select("lang", whole_text())
+    labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text()).dropna()
     sizes = dict(sorted(labelled.groupBy("lang").count().limit(max_languages + 1).collect()))
     if len(sizes) > max_languages:
         raise ValueError(f"lang has more than {max_languages} values")

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stopwise.llm.batches import chunks
-from stopwise.llm.columns import whole_text
+from stopwise.llm.columns import let, whole_text
 from stopwise.operators.joins import look_up
 from stopwise.storage.files import Folder
 
@@ -97,12 +97,14 @@ def find_secrets(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES
     def named(match: Column) -> Column:
         return F.struct(F.element_at(kinds, match["rule"]), match["start"], match["end"])
 
+    def each_once(ordered: Column) -> Column:
+        return F.filter(ordered, lambda match, i: ~match.eqNullSafe(F.get(ordered, i - 1)))
+
     matches = F.transform(F.flatten(F.collect_list("matches")), ranked)
-    matches = F.sort_array(F.filter(matches, lambda match: match["rule"] > 0)).alias("matches")
+    matches = let(F.sort_array(F.filter(matches, lambda match: match["rule"] > 0)), each_once)
+    findings = F.transform(matches, named).cast(_FINDINGS).alias("findings")
     matched = read_ledger(versions.sparkSession, ledger).where(F.size("matches") > 0)
-    once = F.filter("matches", lambda match, i: ~match.eqNullSafe(F.get("matches", i - 1)))
-    findings = F.transform(once, named).cast(_FINDINGS).alias("findings")
-    by_blob = matched.groupBy("blob_id").agg(matches).select("blob_id", findings)
+    by_blob = matched.groupBy("blob_id").agg(findings)
     addressed = versions.drop("blob_id", "findings").withColumn("blob_id", _blob_id())
     found = look_up(addressed, by_blob, ["blob_id"])
     return found.withColumn("findings", F.coalesce("findings", F.array().cast(_FINDINGS)))

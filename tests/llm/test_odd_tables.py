@@ -1,9 +1,11 @@
 """Every operator and stage on null ids and texts, repeated rows, clashing names and no rows."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from stopwise.llm import queries
 from stopwise.llm.decontamination import find_contamination
 from stopwise.llm.language import fit_languages, identify_languages
 from stopwise.llm.line_templates import drop_template_lines
@@ -17,7 +19,7 @@ from stopwise.llm.tokens import cut_pieces
 from stopwise.llm.toxicity import fit_toxicity, score_toxicity
 from stopwise.session import scratch_path
 from tests.compare import assert_same_rows, records
-from tests.llm.made_up import ODD_TEXTS, write_corpus
+from tests.llm.made_up import ODD_TEXTS, by_id, write_corpus
 
 ROWS = [(key, text, "xx" if key % 3 else None) for key, text in enumerate(ODD_TEXTS)]
 ROWS += [ROWS[4], (4, "same id other text", "yy"), (None, "one", "yy"), (None, None, None)]
@@ -78,6 +80,40 @@ def test_an_operator_accepts_an_empty_table(spark, tmp_path, name):
     assert records(OPERATORS[name](docs)) == []
 
 
+def test_a_very_long_text_is_read_to_its_end(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = "".join(f"the token=madeup{line:06} of line {line}\n" for line in range(100_000))
+    rows = [(1, f"{text}at last", "xx"), (2, text, "xx")]
+    folder = write_corpus(tmp_path, documents=rows, benchmark=[(1, "At last!"), (2, "of line")])
+    expected = {
+        queries.quality_rules: {"n_words": 500_002, "n_repeat_words": 0},
+        queries.near_duplicates: {"n_shingles": 499_998, "component_id": 1},
+        queries.decontamination: {"n_hit": 200_002, "n_items": 2},
+        queries.line_dedup: {"n_lines": 100_001, "n_dropped": 0},
+        queries.secret_scan: {"n_assign": 100_000},
+        queries.language_id: {"lang_pred": "xx"},
+    }
+    for job, values in expected.items():
+        assert values.items() <= by_id(job(spark, folder))[1].items()
+
+
+@pytest.mark.parametrize("job", [queries.packing, queries.secret_scan, queries.pseudo_likelihood])
+def test_tasks_that_run_twice_change_nothing(spark, sample_dir, monkeypatch, job):
+    frame_class, expected = type(spark.range(1)), records(job(spark, sample_dir))
+    map_in_arrow = frame_class.mapInArrow
+
+    def map_and_fail_once(rows, function, schema):
+        def run(batches):
+            yield from function(batches)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("worker lost")
+
+        return map_in_arrow(rows, run, schema)
+
+    monkeypatch.setattr(frame_class, "mapInArrow", map_and_fail_once)
+    assert_same_rows(job(spark, sample_dir), expected)
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_keeps_null_texts_and_other_columns(spark, odd_dir, odd_docs, name, stage):
     result = stage(spark, odd_docs, odd_dir)
