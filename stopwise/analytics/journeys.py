@@ -168,16 +168,17 @@ def _totals_via_hubs(calls: DataFrame, origins: DataFrame, hubs: DataFrame) -> D
         look_up(nearby, boards, ["stop_id"], "inner")
         .select("traveller", "stop_id", first_catchable.alias("time"))
         .dropna()
-        .groupBy("traveller")
-        .agg(F.sort_array(F.collect_list(F.struct("stop_id", "time"))).alias("caught"))
+        .transform(materialize, "caught")
     )
-    parties = materialize(caught.withColumn("party", F.sha2(F.to_json("caught"), 256)), "parties")
-    starts = parties.selectExpr("party AS traveller", "inline(caught)").distinct()
-    onward = search(calls, starts).withColumnRenamed("traveller", "party")
+    # A party is named by a 128-bit hash of its set of departures.
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "stop_id", "time")) for half in (0, 1)]
+    parties = caught.groupBy("traveller").agg(F.concat_ws(" ", *halves).alias("party"))
+    starts = caught.join(parties, "traveller").selectExpr("party traveller", "stop_id", "time")
+    onward = search(calls, starts.distinct()).withColumnRenamed("traveller", "party")
 
     via_hub = onward.selectExpr("party", "stop_id", "time AS via_hub")
     corrections = (
-        nearby.join(parties.drop("caught"), "traveller", "left")
+        nearby.join(parties, "traveller", "left")
         .join(via_hub, ["party", "stop_id"], "left")
         .groupBy("traveller", "party")
         .agg(

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.feed import affected_routes, field_or_default
 from stopwise.functions.times import MICROS_PER_SECOND, epoch_to_timestamp
+from stopwise.operators.joins import look_up
 from stopwise.operators.ordered import Series, with_previous
 from stopwise.schemas import FEEDS, REALTIME_TABLES
+from stopwise.session import materialize
 from stopwise.sources.protobuf import decode_feeds
 
 _SNAPSHOT = ["snapshot_id", "publisher", "feed", "fetched_at"]
@@ -42,10 +44,33 @@ def summarize_feeds(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def readable_payloads(snapshots: DataFrame) -> DataFrame:
+    """Each payload's ``header`` and ``entity`` list as JSON, or its ``error``.
+
+    ``first_snapshot_id`` is the earliest capture of that publisher's feed with the same entities.
+    Where it isn't the payload's own id, the poll brought nothing new. It is null if malformed.
+    """
+    readable = decode_feeds(snapshots).withColumns({n: F.to_json(n) for n in ("header", "entity")})
+    readable = materialize(readable.withColumn("digest", F.sha2("entity", 256)), "payloads")
+    content, age = ["publisher", "feed", "digest"], F.struct("fetched_at", "snapshot_id")
+    firsts = readable.where("error IS NULL").groupBy(*content)
+    firsts = firsts.agg(F.min(age)["snapshot_id"].alias("first_snapshot_id"))
+    return look_up(readable, firsts, content).drop("digest")
+
+
 def first_entity(snapshots: DataFrame) -> DataFrame:
-    """The first entity of each payload as JSON, null if it has none or is malformed."""
-    first = F.to_json(F.get("entity", 0))
-    return decode_feeds(snapshots, ["entity"]).select(*_SNAPSHOT, first.alias("entity"))
+    """The first ``entity`` of each payload as JSON, null if it has none or is malformed.
+
+    ``fields`` names the fields that it has, and ``alike`` counts the specimens of that publisher's
+    feed that have just those. So a payload of an unusual make stands out.
+    """
+    first = F.to_json(F.get("entity", 0)).alias("entity")
+    names = F.regexp_extract_all("entity", F.lit(r'[{,]"(\w+)":'))
+    specimens = decode_feeds(snapshots, ["entity"]).select(*_SNAPSHOT, first)
+    fields = F.array_join(F.sort_array(F.array_distinct(names)), ",")
+    specimens = materialize(specimens.withColumn("fields", fields), "specimens")
+    make = ["publisher", "feed", "fields"]
+    return look_up(specimens, specimens.groupBy(*make).agg(F.count("*").alias("alike")), make)
 
 
 def inspect_feeds(snapshots: DataFrame) -> DataFrame:

@@ -58,11 +58,10 @@ def store_payloads(
     read, rows = Observation(), flatten(decoded)
     taken = decoded.observe(read, *map(F.expr, ["count(*) snapshots", "count(error) rejected"]))
     try:
-        (add, drop, marks), staged, rows_decoded = side_by_side(
-            store.spark,
-            lambda: store.stage(feed, rows),
-            lambda: receipts.stage(taken, "appended"),
-            rows.count,
+        # Counting fills the cache, so that the two writes don't both decode a payload.
+        rows_decoded = rows.count()
+        (add, drop, marks), staged = side_by_side(
+            store.spark, lambda: store.stage(feed, rows), lambda: receipts.stage(taken, "appended")
         )
     finally:
         decoded.unpersist()

@@ -16,6 +16,9 @@ _SLOTS_PER_DAY = SECONDS_PER_DAY // SLOT_SECONDS
 # Each measure, and by how many seconds it must exceed the usual for a passenger to mind.
 _NOTICEABLE = {"delay": 180, "headway": 600}
 
+# A gap is only abnormal if it is this many times the usual one, and calls as many times fewer.
+_THINNING = 1.5
+
 # How far the lower quartile of a normal distribution lies below its median, in deviations.
 _QUARTILE = 0.674
 
@@ -66,7 +69,8 @@ def with_norms(slots: DataFrame, deviations: float = 3.0, min_slots: int = 6) ->
     observations, for the whole day. The spread is measured below the median, where disruptions
     can't widen it. The usual value is raised to the mean of the same quarter hour on other days,
     weekdays and weekends apart where possible. So a gap that recurs, such as a nightly break, is
-    taken to be in the timetable.
+    taken to be in the timetable. ``usual_calls`` is that mean for the calls, or the route's overall
+    mean if it was seen for just one day.
     """
 
     def quartiles(name: str) -> Column:
@@ -76,26 +80,32 @@ def with_norms(slots: DataFrame, deviations: float = 3.0, min_slots: int = 6) ->
     def totals(name: str) -> Column:
         return F.struct(F.sum(name).alias("sum"), F.count(name).alias("n"))
 
-    judged = slots
+    def on_other_days(name: str) -> Column:
+        means = [
+            F.expr(f"try_divide({name}_{days}.sum - {name}, {name}_{days}.n - 1)")
+            for days in ("like_day", "any_day")
+        ]
+        return F.coalesce(*means)
+
+    only_day = F.expr(f"if(max(slot) - min(slot) < {_SLOTS_PER_DAY}, avg(calls), 0) AS only_day")
+    judged = look_up(slots, slots.groupBy("route_id").agg(only_day), ["route_id"])
     for suffix, keys, summary in [
         ("daily", ["route_id"], quartiles),
         ("hourly", ["route_id", "hour"], quartiles),
         ("any_day", ["route_id", "slot_of_day"], totals),
         ("like_day", ["route_id", "slot_of_day", "is_weekend"], totals),
     ]:
-        summaries = [summary(name).alias(f"{name}_{suffix}") for name in _NOTICEABLE]
+        summaries = [summary(name).alias(f"{name}_{suffix}") for name in (*_NOTICEABLE, "calls")]
         judged = look_up(judged, slots.groupBy(keys).agg(*summaries), keys)
 
-    verdicts = []
+    verdicts = [F.coalesce(on_other_days("calls"), "only_day").alias("usual_calls")]
     for name, noticeable in _NOTICEABLE.items():
         norm = F.expr(f"if({name}_hourly.n >= {min_slots}, {name}_hourly, {name}_daily)")
-        other_days = [
-            F.expr(f"try_divide({name}_{days}.sum - {name}, {name}_{days}.n - 1)")
-            for days in ("like_day", "any_day")
-        ]
-        usual = F.greatest(norm["median"], F.coalesce(*other_days))
+        usual = F.greatest(norm["median"], on_other_days(name))
         spread = (norm["median"] - norm["low"]) / _QUARTILE
         is_high = F.col(name) > usual + F.greatest(deviations * spread, F.lit(noticeable))
+        if name == "headway":
+            is_high &= F.col(name) > _THINNING * usual
         verdicts += [usual.alias(f"usual_{name}"), is_high.eqNullSafe(True).alias(f"high_{name}")]
     return judged.select(*slots.columns, *verdicts)
 
@@ -123,7 +133,11 @@ def detect_unannounced_disruptions(
         Series.by_number(["route_id"], "slot"),
         lambda before, slot: slot["slot"] == before["slot"] + 1,
     )
-    symptoms = [F.when(F.bool_or(f"high_{name}"), name) for name in _NOTICEABLE]
+    lacks_calls = _THINNING * F.sum("calls") < F.sum("usual_calls")
+    symptoms = [
+        F.when(F.bool_or("high_delay"), "delay"),
+        F.when(F.bool_or("high_headway") & lacks_calls, "headway"),
+    ]
     return (
         spells.groupBy("route_id", "stretch_no")
         .agg(
@@ -131,6 +145,7 @@ def detect_unannounced_disruptions(
             epoch_to_timestamp((F.max("slot") + 1) * SLOT_SECONDS).alias("ended_at"),
             F.concat_ws(" and ", *symptoms).alias("symptom"),
             F.sum("calls").alias("calls"),
+            F.sum("usual_calls").alias("usual_calls"),
             F.expr("try_divide(sum(delay * calls), sum(calls))").alias("mean_delay"),
             F.avg("usual_delay").alias("usual_delay"),
             F.avg("headway").alias("mean_headway"),
@@ -138,7 +153,7 @@ def detect_unannounced_disruptions(
             (F.count("general_alert") > 0).alias("general_alert"),
             F.count("announced").alias("announced_slots"),
         )
-        .where("announced_slots = 0")
+        .where("announced_slots = 0 AND symptom != ''")
         .drop("stretch_no", "announced_slots")
     )
 

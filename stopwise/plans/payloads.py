@@ -1,21 +1,18 @@
 """Jobs that look inside captured realtime payloads without storing anything."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stopwise.analytics import payloads
-from stopwise.sources import protobuf
 from stopwise.sources.tables import Tables
 
 
 def decode_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payload's header and entities as JSON, or else why it doesn't parse."""
-    decoded = protobuf.decode_feeds(Tables(spark, data_dir)["feed_snapshots"])
-    return decoded.withColumns({name: F.to_json(name) for name in ("header", "entity")})
+    """Every payload as JSON or why it doesn't parse, and the first capture that said the same."""
+    return payloads.readable_payloads(Tables(spark, data_dir)["feed_snapshots"])
 
 
 def first_entity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A specimen of what each payload holds: its first entity as JSON."""
+    """A specimen of each payload, its first entity as JSON, and how usual its set of fields is."""
     return payloads.first_entity(Tables(spark, data_dir)["feed_snapshots"])
 
 

@@ -203,10 +203,11 @@ def test_the_worst_disruptions_are_flagged_at_their_true_times(spark):
         "announced": (300, 1800, 0),
         "announced too late": (300, 1800, 0),
         "daily break": (300, 5400, 0),
+        "shifted break": (300, 5700, 0),
     }
     for route, (headway, hole, lateness) in routes.items():
         for day in range(4):
-            start, is_hit = trouble - day * 86_400, day == 0 or route == "daily break"
+            start, pause = trouble - day * 86_400, 5400 * ("break" in route) if day else hole
             rows += [
                 update(
                     trip_id=f"{route}{due}",
@@ -216,7 +217,7 @@ def test_the_worst_disruptions_are_flagged_at_their_true_times(spark):
                     arrival_delay=lateness * (trouble <= due < trouble + 1800),
                 )
                 for due in range(start - 7200, start + 10_800, headway)
-                if not (is_hit and start <= due < start + hole)
+                if not start <= due < start + pause
             ]
     spans = [
         ("a", "announced", at(trouble + 60), at(trouble + 1500)),

@@ -4,7 +4,7 @@ from itertools import cycle
 
 import pytest
 
-from stopwise.analytics.payloads import first_entity, inspect_feeds
+from stopwise.analytics.payloads import first_entity, inspect_feeds, readable_payloads
 from stopwise.operators.flatten import flatten_feed, stamp_fetched_at
 from stopwise.plans.catalog import all_jobs
 from stopwise.plans.ingestion import quarantine_bad_payloads
@@ -131,3 +131,13 @@ def test_rows_without_a_capture_time_share_one_stamp(spark):
     assert stamp_fetched_at(spark.range(50)).select("fetched_at").distinct().count() == 1
     rows = spark.createDataFrame([(at(5),), (None,)], "fetched_at timestamp")
     assert_same_rows(stamp_fetched_at(rows, "2025-03-10"), [(at(5),), (at(MIDNIGHT),)])
+
+
+def test_repeated_contents_and_unusual_specimens_are_pointed_out(spark):
+    entities = [{"id": "a"}, {"id": 'b,"x":'}, {"id": "a"}, {"id": "a", "alert": {"cause": 4}}]
+    contents = [encode({"header": {"timestamp": n}, "entity": [e]}) for n, e in enumerate(entities)]
+    snapshots = captured(spark, "alerts", *contents, ERROR_PAGE)
+    firsts = readable_payloads(snapshots).select("snapshot_id", "first_snapshot_id")
+    assert_same_rows(firsts, enumerate([0, 1, 0, 3, None]))
+    makes = first_entity(snapshots).select("fields", "alike")
+    assert_same_rows(makes, [("id", 3)] * 3 + [("alert,cause,id", 1), (None, 1)])
