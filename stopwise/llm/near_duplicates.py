@@ -66,8 +66,10 @@ def find_near_duplicates(
     )
     grouped = _with_group(nodes, groups)
     if found["members"]:
-        hopeful = materialize(_contested(_with_enough_shared(contested, sets, least)), "hopeful")
-        merges = _groups(_links_in_tiles(hopeful, sets, least, block_shingles))
+        rivals = contested.select("node", "group").distinct()
+        rivals = materialize(rivals.join(sets, "node"), "rivals")
+        hopeful = materialize(_contested(_with_enough_shared(contested, rivals, least)), "hopeful")
+        merges = _groups(_links_in_tiles(hopeful, rivals.drop("group"), least, block_shingles))
         grouped = _with_group(grouped.drop("node").withColumnRenamed("group", "node"), merges)
 
     least_ids = grouped.groupBy("group").agg(F.min("least_id").alias("component_id"))
@@ -130,12 +132,12 @@ def _is_link(shared, sizes, least: Fraction):
 
 
 def _links_to_pivots(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    pivots = sets.selectExpr("node AS pivot", "size AS pivot_size", "shingles AS pivot_shingles")
-    pairs = members.where("node != pivot").select("node", "pivot").distinct()
-    compared = pairs.join(sets, "node").join(pivots, "pivot")
-    shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
-    linked = compared.where(_is_link(shared, F.col("size") + F.col("pivot_size"), least))
-    return linked.selectExpr("node AS a", "pivot AS b")
+    pairs = members.where("node != pivot").selectExpr("node AS a", "pivot AS b").distinct()
+    # Under aliases rather than new column names, both joins read one shuffle of the sets.
+    compared = pairs.join(sets.alias("own"), F.expr("a = own.node"))
+    compared = compared.join(sets.alias("other"), F.expr("b = other.node"))
+    shared = F.size(F.array_intersect("own.shingles", "other.shingles")).cast("long")
+    return compared.where(_is_link(shared, F.expr("own.size + other.size"), least)).select("a", "b")
 
 
 def _groups(links: DataFrame) -> DataFrame:
@@ -156,10 +158,9 @@ def _contested(members: DataFrame) -> DataFrame:
     return look_up(members, mixed.drop("last_group"), ["bucket"], "inner")
 
 
-def _with_enough_shared(contested: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+def _with_enough_shared(contested: DataFrame, rivals: DataFrame, least: Fraction) -> DataFrame:
     """Keep the nodes that have at least the threshold's share of their set in other groups."""
-    nodes = contested.select("node", "group").distinct().join(sets, "node")
-    shingles = nodes.select("node", "group", "size", F.explode("shingles").alias("shingle"))
+    shingles = rivals.select("node", "group", "size", F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_shared"))
     shared = look_up(shingles, spread.where("is_shared"), ["shingle"], "semi")
     enough = F.col("count") * least.denominator >= F.col("size") * least.numerator
