@@ -65,7 +65,7 @@ def first_entity(snapshots: DataFrame) -> DataFrame:
     feed that have just those. So a payload of an unusual make stands out.
     """
     first = F.to_json(F.get("entity", 0)).alias("entity")
-    names = F.regexp_extract_all("entity", F.lit(r'[{,]"(\w+)":'))
+    names = F.regexp_extract_all("entity", F.lit(r'[{,]"(\w+)":(?!\[\])'))
     specimens = decode_feeds(snapshots, ["entity"]).select(*_SNAPSHOT, first)
     fields = F.array_join(F.sort_array(F.array_distinct(names)), ",")
     specimens = materialize(specimens.withColumn("fields", fields), "specimens")
