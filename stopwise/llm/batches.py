@@ -24,6 +24,8 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
         _, firsts = np.unique((np.cumsum(lengths) - lengths) // size, return_index=True)
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
+            # Workers are reused, and Arrow's pool would hold on to what numpy can't borrow.
+            pa.default_memory_pool().release_unused()
 
 
 def annotate(
