@@ -1,6 +1,6 @@
 """Jobs that set up a whole store, and describe it as its readers see it."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from stopwise.jobs import refresh
 from stopwise.jobs.compaction import compact
 from stopwise.operators.subset import DEFAULT_AGENCY
 from stopwise.schemas import REALTIME_TABLES, TIMETABLE_TABLES
-from stopwise.session import concurrently, scratch_path
+from stopwise.session import concurrently, scratch_path, side_by_side
 from stopwise.sources.tables import Tables
 from stopwise.storage.layout import LOOKUP_KEYS
 from stopwise.storage.realtime import RealtimeStore
@@ -72,16 +72,18 @@ def index_store(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     store = tables.realtime_store(out_dir)
     stored = Tables(spark, store.path)
 
-    def arrange(name: str) -> None:
-        if name in store.tables:
-            compact(store.tables[name])
-        elif stored.folder.uri != tables.folder.uri:
-            timetable = tables.timetable(all_columns=True)
-            for searched in timetable.keys() & LOOKUP_KEYS:
-                timetable[searched] = timetable[searched].repartitionByRange(*LOOKUP_KEYS[searched])
+    def ranged(name: str) -> DataFrame:
+        if name not in tables:
+            return spark.createDataFrame([], TIMETABLE_TABLES[name])
+        rows = spark.read.parquet(tables.path(name))
+        return rows.repartitionByRange(*LOOKUP_KEYS[name]) if name in LOOKUP_KEYS else rows
+
+    def publish_timetable() -> None:
+        if stored.folder.uri != tables.folder.uri:
+            timetable = concurrently(spark, ranged, TIMETABLE_TABLES)
             ScheduleStore(spark, store.path).replace_publisher("", timetable, allow_empty=True)
 
-    concurrently(spark, arrange, [*store.tables, "timetable"])
+    side_by_side(spark, publish_timetable, *(partial(compact, t) for t in store.tables.values()))
     found = [
         stored[name]
         .selectExpr(*keys, f"timestamp({_fetch_time(name)}) AS time", f"'{name}' AS table_name")

@@ -56,7 +56,7 @@ def test_every_lookup_skips_most_rows(spark, tmp_path, monkeypatch, settings):
         "stop_times": [(t, None, None, f"S{k}{r}") for t, r, k in calls],
     }
     monkeypatch.setattr(layout, "ROWS_PER_GROUP", 200)
-    folder = write_tables(tmp_path, tables | {"routes": [], "stops": []})
+    folder = write_tables(tmp_path, tables)
     store = str(tmp_path / "store")
     stores.index_store(spark, folder, store)
     settings({"spark.sql.adaptive.enabled": "false"})
