@@ -4,10 +4,10 @@ Only the groups are wanted, so two texts that are already connected needn't be c
 pairs of a bucket are never listed. After equal texts are collapsed into one node, there are three
 steps, which together lose no link between texts that share a bucket:
 
-1. Each node is compared with the first node of each of its buckets. That is linear work, and joins
-   nearly all copies however many there are.
-2. A bucket may still hold several groups. A node there can only link to another group if enough of
-   its shingles occur in other groups, which rules out texts that merely share a passage.
+1. Each node is compared with the most central node of each of its buckets. That is linear work, and
+   joins nearly all copies however many there are.
+2. A bucket may still hold several groups. Shingles that no other group has count against any link
+   between them, which rules out texts that share a passage or a template but add too much to it.
 3. What remains is compared exactly, in tiles of bounded size that return a spanning forest.
 """
 
@@ -16,7 +16,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.llm.batches import annotate
@@ -109,10 +109,10 @@ def _sketches(docs: DataFrame, shingle_words: int, minhash: CirculantMinHash) ->
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """The ``bucket`` and ``node`` of buckets with several nodes, whose least is the ``pivot``."""
+    """Each ``node`` in each ``bucket`` that has a ``crowd`` of several."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    return look_up(members, sizes.where("size > 1").drop("size"), ["bucket"], "inner")
+    crowds = members.groupBy("bucket").agg(F.count("node").alias("crowd")).where("crowd > 1")
+    return look_up(members, crowds, ["bucket"], "inner")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
@@ -132,7 +132,15 @@ def _is_link(shared, sizes, least: Fraction):
 
 
 def _links_to_pivots(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    pairs = members.where("node != pivot").selectExpr("node AS a", "pivot AS b").distinct()
+    """Links to each bucket's pivot: the node with the most company in all its buckets.
+
+    Among many edited copies that is the least edited one, to which the others come closest.
+    """
+    company = F.sum("crowd").over(Window.partitionBy("node")).alias("company")
+    pivots = members.join(sets.drop("shingles"), "node").select("*", company).groupBy("bucket")
+    pivots = pivots.agg(F.expr("min((-company, size, node)).node AS b"))
+    pairs = look_up(members, pivots, ["bucket"], "inner").selectExpr("node AS a", "b")
+    pairs = pairs.where("a != b").distinct()
     # Under aliases rather than new column names, both joins read one shuffle of the sets.
     compared = pairs.join(sets.alias("own"), F.expr("a = own.node"))
     compared = compared.join(sets.alias("other"), F.expr("b = other.node"))
@@ -152,19 +160,25 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _contested(members: DataFrame) -> DataFrame:
     """The members of buckets that hold several groups, with the ``first_group`` of each bucket."""
-    members = members.select("bucket", "node", "group")
+    members = members.drop("crowd", "first_group")
     ends = [F.min("group").alias("first_group"), F.max("group").alias("last_group")]
     mixed = members.groupBy("bucket").agg(*ends).where("first_group < last_group")
     return look_up(members, mixed.drop("last_group"), ["bucket"], "inner")
 
 
 def _with_enough_shared(contested: DataFrame, rivals: DataFrame, least: Fraction) -> DataFrame:
-    """Keep the nodes that have at least the threshold's share of their set in other groups."""
+    """Keep the members that could link to the most favourable partner that their bucket holds.
+
+    At best, a node shares all its shingles that other groups have, and the partner adds no more of
+    its own than the fewest in the bucket.
+    """
     shingles = rivals.select("node", "group", "size", F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("shingle").agg((F.min("group") < F.max("group")).alias("is_shared"))
     shared = look_up(shingles, spread.where("is_shared"), ["shingle"], "semi")
-    enough = F.col("count") * least.denominator >= F.col("size") * least.numerator
-    return contested.join(shared.groupBy("node", "size").count().where(enough), "node", "semi")
+    counted = contested.join(materialize(shared.groupBy("node", "size").count(), "shared"), "node")
+    fewest = counted.groupBy("bucket").agg(F.expr("min(size - count) AS fewest"))
+    could_link = _is_link(F.col("count"), F.expr("size + count + fewest"), least)
+    return look_up(counted, fewest, ["bucket"], "inner").where(could_link).drop("count", "fewest")
 
 
 def _links_in_tiles(
@@ -178,11 +192,9 @@ def _links_in_tiles(
     """
     ties = contested.where("group != first_group").selectExpr("group AS a", "first_group AS b")
     clusters = _groups(ties.distinct()).selectExpr("node AS group", "leader AS cluster")
-    nodes = contested.select("node", "group").distinct().join(clusters, "group")
+    nodes = contested.select("node", "size", "group").distinct().join(clusters, "group")
     load = F.greatest(F.col("size") / block_shingles, F.lit(1 / _TEXTS_PER_BLOCK))
-    nodes = materialize(nodes.join(sets.select("node", load.alias("load")), "node"), "clustered")
-
-    loads = nodes.groupBy("cluster", "group").agg(F.sum("load").alias("load"))
+    loads = nodes.groupBy("cluster", "group").agg(F.sum(load).alias("load"))
     layouts = loads.groupBy("cluster").agg(
         F.expr("max((load, group)).group AS core"),
         F.expr("ceil(max(load)) AS core_blocks"),

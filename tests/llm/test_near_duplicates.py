@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from stopwise.llm import queries
+from stopwise.llm import near_duplicates, queries
 from stopwise.llm.minhash import CirculantMinHash
 from stopwise.llm.near_duplicates import find_near_duplicates
 from tests.compare import assert_same_rows
@@ -51,6 +51,26 @@ def test_a_bucket_that_holds_every_text_loses_no_link(spark):
     assert_like_all_pairs(found, texts_in(docs))
 
 
+def test_most_edited_copies_and_filled_templates_need_no_tiles(spark, monkeypatch):
+    def edited(words: list[str], edits: int) -> list[str]:
+        places = rng.sample(range(len(words)), edits)
+        return [str(rng.random()) if at in places else word for at, word in enumerate(words)]
+
+    def count_and_compare(contested, *arguments):
+        tiled.append(contested.select("node").distinct().count())
+        return compare(contested, *arguments)
+
+    rng, tiled, compare = random.Random(2), [], near_duplicates._links_in_tiles
+    original, form, passage = (prose(rng, 100) for _ in range(3))
+    texts = [edited(original, rng.randint(1, 4)) for _ in range(200)] + [original]
+    texts += [form + edited(form[:20], 20) for _ in range(200)]
+    texts += [passage + edited(form[:count], count) for count in list(range(1, 51)) * 4]
+    monkeypatch.setattr(near_duplicates, "_links_in_tiles", count_and_compare)
+    docs = documents(spark, texts)
+    assert_like_all_pairs(find_near_duplicates(docs), texts_in(docs))
+    assert sum(tiled) < 250
+
+
 def test_coordinates_are_shifts_of_one_permutation_and_estimate_similarity():
     minhash = CirculantMinHash(bands=128)
     shingles = np.random.default_rng(0).integers(-(2**63), 2**63, 4000)
