@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stopwise.analytics.timetable import planned_calls, running_trips
 from stopwise.operators.joins import look_up
-from stopwise.session import materialize, save_and_measure, scratch_path
+from stopwise.session import keeping_only_result, materialize, save_and_measure, scratch_path
 
 
 def search(calls: DataFrame, starts: DataFrame) -> DataFrame:
@@ -74,6 +74,7 @@ def _one_more_ride(calls: DataFrame, improved: DataFrame, known: DataFrame) -> D
     )
 
 
+@keeping_only_result
 def fewest_rides(stop_times: DataFrame, origin: str) -> DataFrame:
     """The fewest rides from ``origin`` to each served stop, ignoring clocks and service days.
 
@@ -86,6 +87,7 @@ def fewest_rides(stop_times: DataFrame, origin: str) -> DataFrame:
     return served.join(reached, "stop_id", "left").select("stop_id", "rides")
 
 
+@keeping_only_result
 def earliest_arrival(
     trips: DataFrame, stop_times: DataFrame, services: DataFrame, origin: str, start_seconds: int
 ) -> DataFrame:
@@ -95,6 +97,7 @@ def earliest_arrival(
     return reached.selectExpr("stop_id", "time AS arrival_seconds")
 
 
+@keeping_only_result
 def stop_accessibility(
     trips: DataFrame,
     stop_times: DataFrame,

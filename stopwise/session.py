@@ -113,10 +113,12 @@ def keeping_only_result(operator: Callable[..., DataFrame]) -> Callable[..., Dat
     """Make an operator write its result to the shared folder, and remove its other tables there."""
 
     @wraps(operator)
-    def run(rows: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
-        path = scratch_path(rows.sparkSession, operator.__name__)
-        with temporary_tables(rows.sparkSession):
-            return save(operator(rows, *arguments, **options), path)
+    def run(*arguments: Any, **options: Any) -> DataFrame:
+        given = (*arguments, *options.values())
+        spark = next(each.sparkSession for each in given if isinstance(each, DataFrame))
+        path = scratch_path(spark, operator.__name__.lstrip("_"))
+        with temporary_tables(spark):
+            return save(operator(*arguments, **options), path)
 
     return run
 
