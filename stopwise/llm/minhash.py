@@ -16,6 +16,7 @@ from stopwise.llm.words import hashes_of, split_words
 
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _UNIVERSE_BITS = 20
+_TAG_BITS = 32 - _UNIVERSE_BITS
 _SHINGLES_AT_ONCE = 1024
 
 
@@ -40,16 +41,22 @@ class CirculantMinHash:
         return tuple(random.permutation(universe).astype(np.uint32) for _ in range(2))
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
-        """One row for each set of 64-bit shingles."""
+        """One row for each set of 64-bit shingles.
+
+        Many shingles share a place in the universe, so each value is followed by a tag of other
+        bits of its shingle. Without it, a large corpus's long texts would meet by chance.
+        """
         (scatter, values), width = self.permutations, self.bands * self.rows
         # All the shifts of one place lie side by side, so a shingle costs one contiguous read.
-        shifts = sliding_window_view(np.concatenate([values, values[: width - 1]]), width)
-        signatures = np.full((len(sets), width), len(values), np.uint32)
+        shifts = sliding_window_view(np.append(values, values[: width - 1]) << _TAG_BITS, width)
+        signatures = np.full((len(sets), width), 2**32 - 1, np.uint32)
         for signature, shingles in zip(signatures, sets):
             places = scatter[shingles & (len(values) - 1)]
+            tags = shingles.astype(np.uint32)[:, None] >> _UNIVERSE_BITS
             for first in range(0, len(places), _SHINGLES_AT_ONCE):
-                least = shifts[places[first : first + _SHINGLES_AT_ONCE]].min(axis=0)
-                np.minimum(signature, least, out=signature)
+                tagged = shifts[places[first : first + _SHINGLES_AT_ONCE]]
+                tagged |= tags[first : first + _SHINGLES_AT_ONCE]
+                np.minimum(signature, tagged.min(axis=0), out=signature)
         return signatures
 
     def buckets(self, sets: list[np.ndarray]) -> np.ndarray:

@@ -76,8 +76,10 @@ def test_coordinates_are_shifts_of_one_permutation_and_estimate_similarity():
     shingles = np.random.default_rng(0).integers(-(2**63), 2**63, 4000)
     left, right = minhash.signatures([shingles[:3500], shingles[500:]])
     scatter, values = minhash.permutations
+    tags, places = np.divmod(shingles[:3500] % 2**32, len(values))
     for shift in (0, 1, 511):
-        assert left[shift] == np.roll(values, -shift)[scatter[shingles[:3500] % len(values)]].min()
+        least = min(zip(np.roll(values, -shift)[scatter[places]], tags))
+        assert divmod(left[shift], 2**32 // len(values)) == least
     assert (left == right).mean() == pytest.approx(0.75, abs=0.06)
 
 
@@ -85,3 +87,9 @@ def test_pairs_right_on_the_threshold_share_a_bucket():
     sets = np.random.default_rng(0).integers(-(2**63), 2**63, (3000, 40))
     minhash = CirculantMinHash()
     assert (minhash.buckets(list(sets)) == minhash.buckets(list(sets[:, :30]))).any(axis=1).all()
+
+
+def test_long_texts_with_nothing_in_common_share_no_bucket():
+    sets = np.random.default_rng(0).integers(-(2**63), 2**63, (12, 400_000))
+    buckets = CirculantMinHash().buckets(list(sets))
+    assert len(np.unique(buckets)) == buckets.size
