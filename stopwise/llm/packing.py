@@ -18,12 +18,13 @@ from stopwise.session import materialize
 _SLOT = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, salts: int = 1024) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 2048, salts: int | None = None) -> DataFrame:
     """Add to each piece a ``sequence_id``, from 0, and its ``offset`` there, leaving no gaps.
 
     ``pieces`` has ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``, or is refused. The
-    pieces of one length are numbered in ``salts`` parts, so a common length isn't a hot key. Ties
-    go by a hash of ``doc_id`` and ``piece``, so the result doesn't depend on partitioning.
+    pieces of one length are numbered in ``salts`` parts, by default as many as :func:`salts_for`
+    gives it, so a common length isn't a hot key. Ties go by a hash of ``doc_id`` and ``piece``, so
+    the result doesn't depend on partitioning.
 
     Repeated rows and null ids are packed like any others, and an empty table gives no rows. Other
     columns are kept, unless a new one has their name.
@@ -37,7 +38,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, salts: int = 1024) -> D
     slots = np.array(list(_slots(plan_sequences(counts))), np.int64).reshape(-1, len(_SLOT))
     slots = pieces.sparkSession.createDataFrame(pa.table(list(slots.T), names=_SLOT))
 
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), salts).alias("salt")
+    by_length = F.expr(f"array({', '.join(map(str, salts_for(counts)))})[length]")
+    salt = F.pmod(F.xxhash64("doc_id", "piece"), salts or by_length).alias("salt")
     salted = stored.select("length", salt, F.struct("*").alias("row"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     parts = salted.groupBy("length", "salt").count().withColumn("before", before)
@@ -53,6 +55,15 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, salts: int = 1024) -> D
     )
 
 
+def salts_for(counts: np.ndarray) -> np.ndarray:
+    """Into how many parts so many pieces of one length are dealt.
+
+    One task orders a part's pieces, and one adds up a length's parts, so both grow as the root of
+    the count: four billion pieces give 250,000 parts of 16,000.
+    """
+    return (4 * np.sqrt(counts)).astype(np.int64) + 1
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id``: its ``ids`` end to end, and its pieces' ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from stopwise.llm import queries
-from stopwise.llm.packing import assemble_sequences, pack_pieces, plan_sequences
+from stopwise.llm.packing import assemble_sequences, pack_pieces, plan_sequences, salts_for
 from stopwise.llm.tokens import DEFAULT_TOKENIZER, Encoder, FragmentEncoder, cut_pieces
 from tests.compare import assert_same_rows, records
 from tests.llm import plain
@@ -103,3 +103,9 @@ def test_a_hot_length_is_packed_alike_however_it_is_partitioned(spark):
     assert_same_rows(pack_pieces(pieces.repartition(5), 50), packed)
     with pytest.raises(ValueError, match="can't go into 40"):
         pack_pieces(pieces, 40)
+
+
+def test_neither_a_part_nor_the_number_of_parts_is_large_for_billions_of_pieces():
+    counts = np.array([0, 1, 10**4, 10**10])
+    salts = salts_for(counts)
+    assert (1 <= salts).all() and (salts < 500_000).all() and (counts / salts <= 25_000).all()
