@@ -13,6 +13,11 @@ def whole_text() -> Column:
     return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
+def text_digest() -> Column:
+    """The 32 bytes of the SHA-256 of :func:`whole_text`."""
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
 def words_of(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

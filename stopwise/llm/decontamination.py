@@ -1,6 +1,7 @@
 """Find benchmark passages in training documents with an FM-index per shard, and cut them out."""
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,14 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.llm.batches import CHUNK_BYTES, annotate, lists, ranges, tally
-from stopwise.llm.columns import whole_text
+from stopwise.llm.columns import text_digest, unused_name, whole_text
 from stopwise.llm.fm_index import FMIndex
 from stopwise.llm.words import ALPHANUMERIC, Words, end_to_end, split_words
-from stopwise.session import materialize
+from stopwise.operators.joins import look_up
+from stopwise.session import scratch_path
 
 _SPANS = "array<struct<start long, end long, first_word long, n_words long>>"
 _FOUND = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}, clean_text string"
 
+# The lists that one block of the benchmark hands on to another.
+_HITS = {"item_ids": "array<string>", "spans": _SPANS}
+
 # A shard's symbols are this separator after each document, and word ids counted from the next.
 _SEPARATOR = 1
 
@@ -42,9 +47,9 @@ def find_contamination(
       ``first_word`` and ``n_words``;
     - ``clean_text``, the text without the spans.
 
-    Documents aren't shuffled. Each task indexes them whole, in shards of about ``shard_bytes``.
-    The benchmark is sent to the tasks in blocks of about ``block_bytes``, and each block after the
-    first takes another pass over a written table.
+    Each task indexes its documents whole and where they lie, in shards of about ``shard_bytes``.
+    The benchmark is sent to the tasks in blocks of about ``block_bytes``. Each block after the
+    first reads the documents again and writes only its hits, which are joined back once.
 
     A null text has no words, and its ``clean_text`` is null. An item with a null id marks words but
     isn't listed, and a window that several items share lists them all. Every row is searched on its
@@ -54,18 +59,31 @@ def find_contamination(
     items = benchmark.select(F.col("item_id").cast("string"), whole_text()).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
     blocks = max(math.ceil((size or 0) / block_bytes), 1)
-    found = docs.withColumns(
-        {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)}
-    )
-    for block in range(blocks):
-        if block:
-            found = materialize(found.drop("clean_text"), "contamination")
+
+    def searched(rows: DataFrame, block: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
         search = partial(_search_shard, windows=_Windows.of(chosen, window))
-        found = annotate(found, search, _FOUND, ["item_ids", "spans"], shard_bytes)
+        return annotate(rows, search, _FOUND, list(_HITS), shard_bytes)
+
+    unmarked = docs.withColumns({name: F.array().cast(kind) for name, kind in _HITS.items()})
+    others = (searched(unmarked, block) for block in range(1, blocks))
+    found = searched(_with_hits(docs, others) if blocks > 1 else unmarked, 0)
     return found.withColumn("clean_text", F.coalesce("clean_text", "text"))
 
 
+def _with_hits(docs: DataFrame, searches: Iterable[DataFrame]) -> DataFrame:
+    """Give each document all that the searches found in its text. Copies are written once."""
+    spark, key = docs.sparkSession, unused_name(docs, "digest")
+    path = scratch_path(spark, "hits")
+    for found in searches:
+        hits = found.where("n_hit > 0").select(text_digest().alias(key), *_HITS)
+        hits.dropDuplicates([key]).write.mode("append").parquet(path)
+    gathered = [F.flatten(F.collect_list(name)).alias(name) for name in _HITS]
+    by_text = spark.read.parquet(path).groupBy(key).agg(*gathered)
+    joined = look_up(docs.drop(*_HITS).withColumn(key, text_digest()), by_text, [key])
+    return joined.drop(key).withColumns({name: F.coalesce(name, F.array()) for name in _HITS})
+
+
 @dataclass(frozen=True)
 class _Windows:
     """The distinct windows of some items, and for each the list of ``item_ids`` that have it.

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.llm.batches import annotate
-from stopwise.llm.columns import unused_name, whole_text
+from stopwise.llm.columns import text_digest, unused_name, whole_text
 from stopwise.llm.minhash import CirculantMinHash, shingle_sets
 from stopwise.operators.graph import component_leaders, least_connected
 from stopwise.operators.joins import look_up
@@ -93,7 +93,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
 
 def _digest() -> Column:
-    return F.substring(F.unhex(F.sha2(whole_text(), 256)), 1, 16).alias("digest")
+    return F.substring(text_digest(), 1, 16).alias("digest")
 
 
 def _sketches(docs: DataFrame, shingle_words: int, minhash: CirculantMinHash) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stopwise.llm.batches import chunks
-from stopwise.llm.columns import let, whole_text
+from stopwise.llm.columns import let, text_digest, whole_text
 from stopwise.operators.joins import look_up
 from stopwise.storage.files import Folder
 
@@ -105,7 +105,7 @@ def find_secrets(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES
     findings = F.transform(matches, named).cast(_FINDINGS).alias("findings")
     matched = read_ledger(versions.sparkSession, ledger).where(F.size("matches") > 0)
     by_blob = matched.groupBy("blob_id").agg(findings)
-    addressed = versions.drop("blob_id", "findings").withColumn("blob_id", _blob_id())
+    addressed = versions.drop("blob_id", "findings").withColumn("blob_id", text_digest())
     found = look_up(addressed, by_blob, ["blob_id"])
     return found.withColumn("findings", F.coalesce("findings", F.array().cast(_FINDINGS)))
 
@@ -129,7 +129,8 @@ def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
                 ]
             yield pa.RecordBatch.from_pylist(blobs, arrow_schema)
 
-    blobs = versions.select(_blob_id().alias("blob_id"), whole_text()).dropDuplicates(["blob_id"])
+    addressed = versions.select(text_digest().alias("blob_id"), whole_text())
+    blobs = addressed.dropDuplicates(["blob_id"])
     entries = read_ledger(versions.sparkSession, ledger).groupBy("blob_id")
     seen = entries.agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
     unseen = F.array_except(_strings(rules, "version"), F.coalesce("seen", F.array()))
@@ -144,10 +145,6 @@ def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     return spark.read.schema(_LEDGER).parquet(ledger)
 
 
-def _blob_id() -> Column:
-    return F.unhex(F.sha2(whole_text(), 256))
-
-
 def _strings(rules: Sequence[Rule], name: str) -> Column:
     return F.lit([getattr(rule, name) for rule in rules]).cast("array<string>")
 

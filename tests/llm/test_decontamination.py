@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from stopwise.llm import queries
 from stopwise.llm.decontamination import find_contamination
 from stopwise.llm.fm_index import FMIndex, suffix_array
-from tests.compare import assert_same_rows, plan_text
+from tests.compare import assert_same_rows, plan_text, records
 from tests.llm import plain
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, prose, table, texts_of
 from tests.made_up import read_table
@@ -59,3 +59,16 @@ def test_spans_cover_exactly_the_hit_words_in_any_shards_and_blocks(spark, sizes
     assert found[1]["clean_text"] == "😀  é, " and found[1]["item_ids"] == ["10", "9"]
     runs = [(span["first_word"], span["n_words"]) for span in found[1]["spans"]]
     assert runs == [(1, 13), (15, 2)]
+
+
+def test_a_benchmark_in_many_blocks_writes_only_hits_and_those_of_copies_once(spark):
+    rng = random.Random(1)
+    items = [(key, " ".join(prose(rng, 12))) for key in range(8)]
+    leak = " and ".join(text for _, text in items)
+    docs = documents(spark, [*[leak] * 50, *(prose(rng, 30) for _ in range(50))])
+    benchmark = spark.createDataFrame(table("benchmark", items))
+    in_blocks = find_contamination(docs, benchmark, block_bytes=150)
+    assert by_id(in_blocks) == by_id(find_contamination(docs, benchmark))
+    written = spark.read.parquet(*in_blocks.inputFiles())
+    assert "text" not in written.columns and 0 < written.count() <= len(items)
+    assert records(find_contamination(docs.limit(0), benchmark, block_bytes=300)) == []
