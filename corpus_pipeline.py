@@ -14,9 +14,9 @@ from stopwise.llm.line_templates import drop_template_lines
 from stopwise.llm.near_duplicates import drop_near_duplicates
 from stopwise.llm.packing import pack_pieces
 from stopwise.llm.queries import TOXIC_FROM, learn_toxicity, read_table
+from stopwise.llm.stages import run_stages
 from stopwise.llm.tokens import cut_pieces
 from stopwise.llm.toxicity import score_toxicity
-from stopwise.session import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,12 +76,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read again."""
-    docs = read_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet and read again.
+
+    Given the ``work_dir`` of a run that was stopped, the stages that it finished aren't repeated.
+    """
+    return run_stages(spark, STAGES, sf_dir, work_dir)
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
