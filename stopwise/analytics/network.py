@@ -1,11 +1,12 @@
 """The shape of the network that the timetable's trips form between stops."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.analytics.timetable import planned_calls
+from stopwise.analytics.timetable import along_trip, planned_calls
 from stopwise.operators.graph import component_leaders, page_rank
 from stopwise.operators.joins import look_up
+from stopwise.operators.ordered import with_previous
 from stopwise.session import materialize
 
 
@@ -26,9 +27,10 @@ def network_components(stop_times: DataFrame) -> DataFrame:
 
 def stop_importance(stop_times: DataFrame, iterations: int = 20) -> DataFrame:
     """Each stop's PageRank over scheduled movements, weighted by the trips that make them."""
-    next_stop = F.lead("stop_id").over(Window.partitionBy("trip_id").orderBy("number"))
-    movements = planned_calls(stop_times).select(
-        F.col("stop_id").alias("source"), F.coalesce(next_stop, "stop_id").alias("target")
+    # Read backwards, every call is the source of a movement, and a trip's last one goes nowhere.
+    backwards = planned_calls(stop_times).selectExpr("trip_id", "-number AS number", "stop_id")
+    movements = with_previous(backwards, along_trip()).selectExpr(
+        "stop_id AS source", "coalesce(previous.stop_id, stop_id) AS target"
     )
     edges = movements.groupBy("source", "target").agg(
         F.expr("count_if(source != target)").alias("weight")

@@ -8,6 +8,7 @@ on the order of the input nor on rows being repeated.
 from pyspark.sql import DataFrame
 
 from stopwise.functions.geo import valid_position
+from stopwise.operators.ordered import Series
 from stopwise.operators.picks import greatest_per_key, least_per_key
 from stopwise.schemas import TRIP_UPDATES, VEHICLE_POSITIONS
 
@@ -26,6 +27,11 @@ IS_ARRIVAL = f"arrival_time > 0 AND {IS_SERVED}"
 HAS_PLAUSIBLE_DELAY = "arrival_delay BETWEEN -3600 AND 3600"
 
 
+def along_run() -> Series:
+    """Each run's calls in turn."""
+    return Series.by_number(RUN_KEY, "stop_sequence")
+
+
 def last_predictions(trip_updates: DataFrame) -> DataFrame:
     """The last row fetched for each stop of each run, even if it says the stop was skipped."""
     runs = trip_updates.select(*TRIP_UPDATES.names).where(IS_DATED_RUN)

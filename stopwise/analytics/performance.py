@@ -1,9 +1,6 @@
-"""How well the service ran, judged by the feed's final word on each call.
+"""How well the service ran, judged by the feed's final word on each call."""
 
-Windows over a run come after :func:`observed_calls`, so they hold one row per stop of one trip.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.analytics.observations import (
@@ -12,6 +9,7 @@ from stopwise.analytics.observations import (
     IS_SERVED,
     LATE_SECONDS,
     RUN_KEY,
+    along_run,
     last_predictions,
     observed_calls,
 )
@@ -182,11 +180,10 @@ def excess_wait_times(trip_updates: DataFrame, stop_times: DataFrame) -> DataFra
 
 def segment_run_times(trip_updates: DataFrame) -> DataFrame:
     """Running times between consecutive stops of each route, and the delay gained on the way."""
-    along_run = Window.partitionBy(*RUN_KEY).orderBy("stop_sequence")
-    before = F.lag(F.struct("stop_id", "departure_time", "arrival_delay")).over(along_run)
+    calls = observed_calls(trip_updates).drop("entity_id", "schedule_relationship", "fetched_at")
     passages = (
-        observed_calls(trip_updates)
-        .withColumn("before", before)
+        with_previous(calls, along_run())
+        .withColumnRenamed("previous", "before")
         .where("before.departure_time BETWEEN 1 AND arrival_time")
         .where("before.stop_id != '' AND stop_id != ''")
         .selectExpr(

@@ -14,12 +14,17 @@ from stopwise.functions.timetable import (
     sequence_number,
 )
 from stopwise.operators.joins import look_up
-from stopwise.operators.ordered import with_row_numbers
+from stopwise.operators.ordered import Series, with_nearest, with_row_numbers
 from stopwise.operators.picks import first_per_key, least_per_key
 from stopwise.operators.spatial import pairs_within
 from stopwise.schemas import WEEKDAYS
 
 
+def along_trip() -> Series:
+    """Each trip's :func:`planned_calls` in turn."""
+    return Series.by_number(["trip_id"], "number")
+
+
 def planned_calls(stop_times: DataFrame) -> DataFrame:
     """One call per trip and sequence ``number``, with its ``arrival`` and ``departure`` seconds.
 
@@ -43,31 +48,24 @@ def interpolate_stop_times(stop_times: DataFrame) -> DataFrame:
     Times are ``given``, ``copied`` from the call's one usable clock, ``interpolated`` in equal
     steps between the timed calls on either side, rounding down, or else ``unknown``.
     """
-    trip = Window.partitionBy("trip_id")
-    times = F.struct(
-        F.row_number().over(trip.orderBy("number")).alias("place"),
-        F.coalesce("arrival", "departure").alias("arrival"),
-        F.coalesce("departure", "arrival").alias("departure"),
+    calls = with_nearest(
+        planned_calls(stop_times),
+        along_trip(),
+        lambda call: F.coalesce(call["arrival"], call["departure"]).isNotNull(),
     )
-    last_timed = F.last(F.when(F.isnotnull("own.arrival"), F.col("own")), ignorenulls=True)
-    covered = "(after.arrival - before.departure) * (own.place - before.place)"
-    estimate = f"before.departure + floor(try_divide({covered}, after.place - before.place))"
-    return (
-        planned_calls(stop_times)
-        .withColumn("own", times)
-        .withColumn("before", last_timed.over(trip.orderBy("number")))
-        .withColumn("after", last_timed.over(trip.orderBy(F.desc("number"))))
-        .withColumn("estimate", F.expr(estimate))
-        .selectExpr(
-            "trip_id",
-            "number AS sequence_number",
-            "stop_id",
-            "coalesce(own.arrival, estimate) AS arrival_seconds",
-            "coalesce(own.departure, estimate) AS departure_seconds",
-            """CASE WHEN arrival + departure IS NOT NULL THEN 'given'
-                WHEN own.arrival IS NOT NULL THEN 'copied'
-                WHEN estimate IS NOT NULL THEN 'interpolated' ELSE 'unknown' END AS time_source""",
-        )
+    left = F.coalesce("before.row.departure", "before.row.arrival")
+    reached = F.coalesce("after.row.arrival", "after.row.departure")
+    made, steps = F.expr("row_no - before.row_no"), F.expr("after.row_no - before.row_no")
+    estimate = left + F.floor(F.try_divide((reached - left) * made, steps))
+    return calls.withColumn("estimate", estimate).selectExpr(
+        "trip_id",
+        "number AS sequence_number",
+        "stop_id",
+        "coalesce(arrival, departure, estimate) AS arrival_seconds",
+        "coalesce(departure, arrival, estimate) AS departure_seconds",
+        """CASE WHEN arrival + departure IS NOT NULL THEN 'given'
+            WHEN coalesce(arrival, departure) IS NOT NULL THEN 'copied'
+            WHEN estimate IS NOT NULL THEN 'interpolated' ELSE 'unknown' END AS time_source""",
     )
 
 

@@ -2,14 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.analytics.observations import (
     CALL_KEY,
     HAS_PLAUSIBLE_DELAY,
     REPORT_KEY,
-    RUN_KEY,
+    along_run,
     observed_calls,
     vehicle_reports,
 )
@@ -17,6 +17,7 @@ from stopwise.analytics.vehicles import CROWDED, SEATED
 from stopwise.functions.times import as_utc, epoch_hour, is_weekend
 from stopwise.models.effects import fit_group_effects
 from stopwise.models.scoring import Scored
+from stopwise.operators.ordered import with_previous
 from stopwise.session import materialize
 
 LEVELS = (*SEATED, *CROWDED)
@@ -30,16 +31,14 @@ def forecast_arrival_delay(
     The model is the delay typically gained on the way, by time of day, route, stop and how late
     the run already is. The baseline assumes that the known delay stays as it is.
     """
-    plausible = F.when(F.expr(HAS_PLAUSIBLE_DELAY), F.col("arrival_delay"))
-    along_run = Window.partitionBy(*RUN_KEY).orderBy("stop_sequence")
-    known_at = F.lag("arrival_time", stops_ahead).over(along_run)
-    paired = observed_calls(trip_updates).select(
-        *CALL_KEY,
-        "route_id",
-        "stop_id",
-        F.lag(plausible, stops_ahead).over(along_run).alias("known_delay"),
-        plausible.alias("actual_delay"),
-        known_at.alias("known_at"),
+    plausible = F.when(F.expr(HAS_PLAUSIBLE_DELAY), F.col("arrival_delay")).alias("delay")
+    place = [*CALL_KEY, "route_id", "stop_id"]
+    calls = observed_calls(trip_updates).select(*place, "arrival_time", plausible)
+    paired = with_previous(calls, along_run(), stops_ahead).select(
+        *place,
+        F.col("previous.delay").alias("known_delay"),
+        F.col("delay").alias("actual_delay"),
+        F.col("previous.arrival_time").alias("known_at"),
         (F.col("arrival_time") < as_utc(cutoff).timestamp()).alias("is_training"),
     )
     features = {**_time_of_week("known_at"), "lateness": F.floor(F.col("known_delay") / 120)}

@@ -15,11 +15,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.analytics.observations import vehicle_fixes
-from stopwise.analytics.timetable import planned_calls, platforms, route_patterns, trip_patterns
+from stopwise.analytics.timetable import (
+    along_trip,
+    planned_calls,
+    platforms,
+    route_patterns,
+    trip_patterns,
+)
 from stopwise.analytics.vehicles import SESSION_GAP_SECONDS
 from stopwise.functions.geo import EARTH_RADIUS_METRES, metres_between
 from stopwise.operators.joins import look_up
-from stopwise.operators.ordered import Series, with_stretches
+from stopwise.operators.ordered import Series, with_previous, with_stretches
 from stopwise.session import materialize
 
 _LEG = ["from_stop_id", "stop_id"]
@@ -46,12 +52,9 @@ def infer_route_shapes(
     A point is a stop, with its ``stop_id``, or the median of as many ``fixes``. ``metres`` is the
     distance along the path so far.
     """
-    along_trip = Window.partitionBy("trip_id").orderBy("number")
-    approaches = planned_calls(stop_times).select(
-        "trip_id",
-        F.col("number").alias("current_stop_sequence"),
-        F.lag("stop_id").over(along_trip).alias("from_stop_id"),
-        "stop_id",
+    planned = planned_calls(stop_times).drop("arrival", "departure")
+    approaches = with_previous(planned, along_trip()).selectExpr(
+        "trip_id", "number AS current_stop_sequence", "previous.stop_id AS from_stop_id", "stop_id"
     )
     fixes = look_up(vehicle_fixes(positions), approaches, _APPROACH[1:], "inner").selectExpr(
         *_LEG, *_APPROACH, "timestamp", "lat", "lon", "current_status = 'STOPPED_AT' AS is_standing"

@@ -59,16 +59,55 @@ class Series:
         return Window.partitionBy(*self.keys).orderBy("_slice")
 
 
-def with_previous(rows: DataFrame, series: Series) -> DataFrame:
-    """Add ``previous``: the row just before as a struct without the keys, null for the first."""
-    linked = _linked(rows, series)
+def with_previous(rows: DataFrame, series: Series, back: int = 1) -> DataFrame:
+    """Add ``previous``: the row ``back`` places before as a struct without the keys, or null."""
+    linked, is_first = _linked(rows, series, back), F.col("_place") <= back
     along_key = Window.partitionBy(*series.keys).orderBy(*series.order)
     firsts = (
-        linked.where("_place = 1 OR _is_last")
-        .withColumn("previous", F.lag("_row").over(along_key))
-        .where("_place = 1")
+        linked.where(is_first | F.col("_is_last"))
+        .withColumn("previous", F.lag("_row", back).over(along_key))
+        .where(is_first)
+    )
+    return _unpacked(linked.where(~is_first).union(firsts), rows, series, "previous")
+
+
+def with_nearest(rows: DataFrame, series: Series, wanted: Callable[[Column], Column]) -> DataFrame:
+    """Number each key's rows as ``row_no``, and add the nearest ``wanted`` row on either side.
+
+    ``wanted`` is given a row as a struct. ``before`` and ``after`` hold such a ``row`` and its
+    ``row_no``, however far away it is, or else are null. A wanted row is its own nearest.
+    """
+
+    def found(row_no: Column, row: Column) -> Column:
+        return F.when(row.isNotNull(), F.struct(row_no.alias("row_no"), row.alias("row")))
+
+    def renumbered(name: str) -> Column:
+        return found(F.col("_rows_before") + F.col(name)["row_no"], F.col(name)["row"])
+
+    own = found(F.col("_place"), F.when(wanted(F.col("_row")), F.col("_row")))
+    linked = _linked(rows, series).withColumn("_own", own)
+    earlier = series.across_slices.rowsBetween(Window.unboundedPreceding, -1)
+    beyond = (
+        linked.groupBy(*series.slice_keys)
+        .agg(*map(F.expr, ["count(*) AS _size", "min(_own) AS _first", "max(_own) AS _last"]))
+        .withColumn("_rows_before", F.zeroifnull(F.sum("_size").over(earlier)))
+        .select(
+            *series.slice_keys,
+            "_rows_before",
+            F.max(renumbered("_last")).over(earlier).alias("_earlier"),
+            F.min(renumbered("_first")).over(earlier.orderBy(F.desc("_slice"))).alias("_later"),
+        )
+    )
+    so_far = series.within_slice.rowsBetween(*_SO_FAR)
+    nearest = (
+        linked.withColumn("before", F.max("_own").over(so_far))
+        .withColumn("after", F.min("_own").over(so_far.orderBy(F.desc("_place"))))
+        .join(beyond, series.slice_keys)
+        .withColumn("row_no", F.expr("_rows_before + _place"))
+        .withColumn("before", F.coalesce(renumbered("before"), "_earlier"))
+        .withColumn("after", F.coalesce(renumbered("after"), "_later"))
     )
-    return _unpacked(linked.where("_place > 1").union(firsts), rows, series, "previous")
+    return _unpacked(nearest, rows, series, "row_no", "before", "after")
 
 
 def with_stretches(
@@ -185,11 +224,11 @@ def _sliced(rows: DataFrame, series: Series) -> DataFrame:
     return rows.withColumn("_slice", series.slice)
 
 
-def _linked(rows: DataFrame, series: Series) -> DataFrame:
-    """Rows with their place in their slice and the row before them in it.
+def _linked(rows: DataFrame, series: Series, back: int = 1) -> DataFrame:
+    """Rows with their place in their slice and the row ``back`` places before them in it.
 
-    Packing the columns into one struct makes every consumer read the same shuffle, which Spark
-    then runs only once.
+    ``_is_last`` marks the last ``back`` rows of a slice. Packing the columns into one struct makes
+    every consumer read the same shuffle, which Spark then runs only once.
     """
     values = [name for name in rows.columns if name not in series.keys]
     packed = _sliced(rows, series).select(
@@ -198,9 +237,9 @@ def _linked(rows: DataFrame, series: Series) -> DataFrame:
     window = series.within_slice
     return packed.withColumns(
         {
-            "previous": F.lag("_row").over(window),
+            "previous": F.lag("_row", back).over(window),
             "_place": F.row_number().over(window).cast("long"),
-            "_is_last": F.lead("_slice").over(window).isNull(),
+            "_is_last": F.lead("_slice", back).over(window).isNull(),
         }
     )
 

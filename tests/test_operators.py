@@ -38,17 +38,33 @@ def by_time() -> ordered.Series:
     return ordered.Series.by_number(["key"], "time")
 
 
-def test_the_previous_row_is_found_across_slices(rows, series):
-    linked = ordered.with_previous(rows, by_time())
+@pytest.mark.parametrize("back", [1, 3, 100])
+def test_the_previous_row_is_found_across_slices(rows, series, back):
+    linked = ordered.with_previous(rows, by_time(), back)
     actual = linked.selectExpr("key", "time", "previous.time AS before")
     expected = [
         (key, step[0], before[0])
         for key, steps in series.items()
-        for before, step in zip([(None,), *steps], steps)
+        for before, step in zip([(None,)] * back + steps, steps)
     ]
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize("one_in", [2, 200])
+def test_the_nearest_wanted_rows_are_found_across_slices(rows, series, one_in):
+    nearest = ordered.with_nearest(rows, by_time(), lambda row: row["time"] % one_in == 0)
+    sides = [f"{side}.{name}" for side in ("before", "after") for name in ("row_no", "row.time")]
+    expected = []
+    for key, steps in series.items():
+        numbered = [(row_no, time) for row_no, (time, _) in enumerate(steps, 1)]
+        wanted = [row for row in numbered if row[1] % one_in == 0]
+        for row in numbered:
+            before = max((other for other in wanted if other <= row), default=(None, None))
+            after = min((other for other in wanted if other >= row), default=(None, None))
+            expected.append((key, *row, *before, *after))
+    assert_same_rows(nearest.select("key", "row_no", "time", *sides).collect(), expected)
+
+
 def test_stretches_are_numbered_across_slices(rows, series):
     actual = ordered.with_stretches(rows, by_time(), lambda a, b: a["value"] == b["value"])
     expected = []

@@ -1,5 +1,6 @@
 """Properties of the physical plans that the jobs' behaviour on large, skewed data rests on."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -41,6 +42,7 @@ def test_the_log_is_reduced_before_it_is_shuffled(spark, sample_dir):
         ("feed_health", 1),
         ("profile_arrival_times", 1),
         ("segment_run_times", 1),
+        ("interpolate_stop_times", 1),
         ("vehicle_stop_visits", 2),
         ("route_punctuality", 2),
     ],
@@ -49,6 +51,12 @@ def test_two_pass_operators_scan_their_input_once(spark, sample_dir, name, table
     assert final_plan(JOBS[name](spark, sample_dir)).count("FileScan") == tables
 
 
+@pytest.mark.parametrize("name", ["interpolate_stop_times", "segment_run_times"])
+def test_the_calls_of_one_trip_are_shuffled_in_slices(spark, sample_dir, name):
+    plan = final_plan(JOBS[name](spark, sample_dir))
+    assert re.search(r"Exchange hashpartitioning\(trip_id[^)]*_slice", plan)
+
+
 def test_the_cut_reads_the_large_stop_times_only_for_its_own_copy(spark, sample_dir):
     assert "stop_times.parquet" not in final_plan(JOBS["subset_schedule"](spark, sample_dir))
 
