@@ -6,8 +6,8 @@ steps, which together lose no link between texts that share a bucket:
 
 1. Each node is compared with the most central node of each of its buckets. That is linear work, and
    joins nearly all copies however many there are.
-2. A bucket may still hold several groups. Shingles that no other group has count against any link
-   between them, which rules out texts that share a passage or a template but add too much to it.
+2. A bucket's other nodes may be in several groups. Shingles that no other group has count against
+   any link between them, which rules out texts that share a passage but add too much to it.
 3. What remains is compared exactly, in tiles of bounded size that return a spanning forest.
 """
 
@@ -29,6 +29,9 @@ from stopwise.session import keeping_only_result, materialize, materialize_and_m
 _TEXTS_PER_BLOCK = 512
 _COLUMNS_AT_ONCE = 4096
 
+# Texts are compared within a pool: a whole cluster of buckets, or else just one of its buckets.
+_POOL = ["cluster", "by_bucket", "pool"]
+
 
 @keeping_only_result
 def find_near_duplicates(
@@ -60,6 +63,7 @@ def find_near_duplicates(
 
     wanted = nodes.join(members, "node", "semi").select("digest", "node")
     sets = materialize(_sets(docs, wanted, shingle_words), "sets")
+    members = materialize(_with_pivots(members, sets), "members")
     groups = _groups(_links_to_pivots(members, sets, least))
     contested, found = materialize_and_measure(
         _contested(_with_group(members, groups)), "contested", members=F.count("*")
@@ -131,16 +135,19 @@ def _is_link(shared, sizes, least: Fraction):
     return shared * least.denominator >= (sizes - shared) * least.numerator
 
 
-def _links_to_pivots(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """Links to each bucket's pivot: the node with the most company in all its buckets.
+def _with_pivots(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Take a ``pivot`` out of each bucket: the node with the most company in all its buckets.
 
     Among many edited copies that is the least edited one, to which the others come closest.
     """
     company = F.sum("crowd").over(Window.partitionBy("node")).alias("company")
     pivots = members.join(sets.drop("shingles"), "node").select("*", company).groupBy("bucket")
-    pivots = pivots.agg(F.expr("min((-company, size, node)).node AS b"))
-    pairs = look_up(members, pivots, ["bucket"], "inner").selectExpr("node AS a", "b")
-    pairs = pairs.where("a != b").distinct()
+    pivots = pivots.agg(F.expr("min((-company, size, node)).node AS pivot"))
+    return look_up(members, pivots, ["bucket"], "inner").where("node != pivot").drop("crowd")
+
+
+def _links_to_pivots(members: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    pairs = members.selectExpr("node AS a", "pivot AS b").distinct()
     # Under aliases rather than new column names, both joins read one shuffle of the sets.
     compared = pairs.join(sets.alias("own"), F.expr("a = own.node"))
     compared = compared.join(sets.alias("other"), F.expr("b = other.node"))
@@ -160,7 +167,7 @@ def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _contested(members: DataFrame) -> DataFrame:
     """The members of buckets that hold several groups, with the ``first_group`` of each bucket."""
-    members = members.drop("crowd", "first_group")
+    members = members.drop("first_group")
     ends = [F.min("group").alias("first_group"), F.max("group").alias("last_group")]
     mixed = members.groupBy("bucket").agg(*ends).where("first_group < last_group")
     return look_up(members, mixed.drop("last_group"), ["bucket"], "inner")
@@ -181,33 +188,53 @@ def _with_enough_shared(contested: DataFrame, rivals: DataFrame, least: Fraction
     return look_up(counted, fewest, ["bucket"], "inner").where(could_link).drop("count", "fewest")
 
 
-def _links_in_tiles(
-    contested: DataFrame, sets: DataFrame, least: Fraction, block_shingles: int
-) -> DataFrame:
-    """Links between groups that connect whatever comparing all their nodes would connect.
-
-    Groups that buckets tie together form a cluster. Its largest group, the core, is dealt into
-    blocks, and so is the rest. Each block of the rest meets every block in one tile. Blocks of the
-    core never meet each other, so a huge group with a few stragglers costs linear work.
-    """
+def _pools(contested: DataFrame) -> DataFrame:
+    """Each node in each pool that it could be compared in. Buckets of the same nodes are one."""
     ties = contested.where("group != first_group").selectExpr("group AS a", "first_group AS b")
     clusters = _groups(ties.distinct()).selectExpr("node AS group", "leader AS cluster")
-    nodes = contested.select("node", "size", "group").distinct().join(clusters, "group")
+    rosters = contested.groupBy("bucket").agg(F.bit_xor(F.xxhash64("node")).alias("roster"))
+    members = look_up(contested, rosters, ["bucket"], "inner").join(clusters, "group")
+    both_ways = "stack(2, false, cluster, true, roster) AS (by_bucket, pool)"
+    return members.selectExpr("cluster", "node", "size", "group", both_ways).distinct()
+
+
+def _blocks(pools: DataFrame, block_shingles: int) -> DataFrame:
+    """Each node's ``block`` in its pools, and the number of ``partners`` that the block meets.
+
+    In a pool of several blocks the largest group, the core, is dealt apart from the rest. Blocks of
+    the core never meet each other, so a huge group with a few stragglers costs linear work.
+
+    Each cluster is pooled in the way that sends less. As one pool, it sends a text once for all its
+    buckets. But buckets can chain without end, as overlapping parts of a long text do, and pooling
+    them one by one keeps that linear.
+    """
     load = F.greatest(F.col("size") / block_shingles, F.lit(1 / _TEXTS_PER_BLOCK))
-    loads = nodes.groupBy("cluster", "group").agg(F.sum(load).alias("load"))
-    layouts = loads.groupBy("cluster").agg(
-        F.expr("max((load, group)).group AS core"),
-        F.expr("ceil(max(load)) AS core_blocks"),
+    loads = pools.groupBy(*_POOL, "group").agg(F.sum(load).alias("load"))
+    layouts = loads.groupBy(*_POOL).agg(
+        F.expr("if(sum(load) > 1, max((load, group)).group, NULL) AS core"),
+        F.expr("if(sum(load) > 1, ceil(max(load)), 0) AS core_blocks"),
         F.expr("ceil(sum(load) - max(load)) AS rest_blocks"),
+        F.expr("sum(load) AS load"),
     )
-    dealt = nodes.join(materialize(layouts, "layouts"), "cluster").selectExpr(
-        "cluster",
-        "node",
-        "group",
+    layouts, way = materialize(layouts, "layouts"), ["cluster", "by_bucket"]
+    costs = layouts.groupBy(*way).agg(F.expr("sum(load * rest_blocks) AS sent"))
+    cheaper = costs.groupBy("cluster").agg(F.expr("min((sent, by_bucket)).by_bucket AS by_bucket"))
+    return pools.join(layouts.join(materialize(cheaper, "ways"), way), _POOL).selectExpr(
+        *(*_POOL, "node", "group"),
         """if(group = core, rest_blocks + pmod(xxhash64(node), core_blocks),
               pmod(xxhash64(node), rest_blocks)) AS block""",
         "rest_blocks + if(group = core, 0, core_blocks) AS partners",
     )
+
+
+def _links_in_tiles(
+    contested: DataFrame, sets: DataFrame, least: Fraction, block_shingles: int
+) -> DataFrame:
+    """Links between groups that connect whatever comparing each bucket's nodes would connect.
+
+    Two :func:`_blocks` meet in a tile, which returns a spanning forest of the groups in it.
+    """
+    dealt = _blocks(materialize(_pools(contested), "pools"), block_shingles)
     tiles = dealt.join(sets, "node").selectExpr("*", "explode(sequence(0, partners - 1)) AS other")
     tiles = tiles.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high")
 
@@ -221,7 +248,7 @@ def _links_in_tiles(
         roots = groups[least_connected(np.searchsorted(groups, ends), len(groups))]
         return pa.table({"a": groups[groups != roots], "b": roots[groups != roots]})
 
-    return tiles.groupBy("cluster", "low", "high").applyInArrow(spanning_links, "a long, b long")
+    return tiles.groupBy(*_POOL, "low", "high").applyInArrow(spanning_links, "a long, b long")
 
 
 def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:

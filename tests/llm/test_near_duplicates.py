@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -71,6 +72,19 @@ def test_most_edited_copies_and_filled_templates_need_no_tiles(spark, monkeypatc
     assert sum(tiled) < 250
 
 
+def test_a_chain_of_buckets_takes_linear_work_and_loses_no_link(spark):
+    nodes = spark.range(600).selectExpr("id AS node", "id AS group", "10L AS size")
+    two_buckets = "explode(array(node div 4 * 2, (node + 2) div 4 * 2 - 1)) AS bucket"
+    contested = near_duplicates._contested(nodes.selectExpr("*", two_buckets))
+    blocks = near_duplicates._blocks(near_duplicates._pools(contested), block_shingles=100)
+    assert blocks.selectExpr("sum(partners)").first()[0] == 2 * 600
+
+    equal_in_twos = "transform(sequence(0, 9), n -> (node + 1) div 2 * 10 + n) AS shingles"
+    sets = nodes.selectExpr("node", "size", equal_in_twos)
+    links = near_duplicates._links_in_tiles(contested, sets, Fraction(3, 4), block_shingles=100)
+    assert_same_rows(links.distinct(), [(node, node - 1) for node in range(2, 600, 2)])
+
+
 def test_coordinates_are_shifts_of_one_permutation_and_estimate_similarity():
     minhash = CirculantMinHash(bands=128)
     shingles = np.random.default_rng(0).integers(-(2**63), 2**63, 4000)
