@@ -20,6 +20,9 @@ from stopwise.llm.words import end_to_end, slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
+# A worker also holds the tokenizer and what it remembers, so chunks are smaller than elsewhere.
+_CHUNK_BYTES = 512 << 10
+
 # Bytes that can't begin white space: beyond ASCII, that begins with C2, E1, E2 or E3.
 _OPENS_WORD = bytes(bytes([b]).isalnum() or 0xC3 <= b <= 0xE0 or b >= 0xE4 for b in range(256))
 _LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
@@ -46,7 +49,7 @@ def cut_pieces(
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_class(definition.value)
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, _CHUNK_BYTES):
             ids, bounds = encoder.encode(chunk["text"])
             closed = np.insert(ids, bounds[1:], separator).astype("<u4")
             yield _pieces(chunk["doc_id"], closed, np.diff(bounds) + 1, capacity)
