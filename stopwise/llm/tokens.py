@@ -14,15 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stopwise.llm.batches import bounds_of, chunks, ranges
+from stopwise.llm.batches import CHUNK_BYTES, bounds_of, chunks, ranges
 from stopwise.llm.columns import whole_text
 from stopwise.llm.words import end_to_end, slices
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A worker also holds the tokenizer and what it remembers, so chunks are smaller than elsewhere.
-_CHUNK_BYTES = 512 << 10
-
 # Bytes that can't begin white space: beyond ASCII, that begins with C2, E1, E2 or E3.
 _OPENS_WORD = bytes(bytes([b]).isalnum() or 0xC3 <= b <= 0xE0 or b >= 0xE4 for b in range(256))
 _LETTER = bytes(bytes([byte]).isalpha() for byte in range(256))
@@ -30,12 +27,17 @@ _CLOSES_WORD = bytes(byte in b".,;:!?*#$%&\n" for byte in range(256))
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer: str | None = None, capacity: int = 2048, separator: int = 0
+    docs: DataFrame,
+    tokenizer: str | None = None,
+    capacity: int = 2048,
+    separator: int = 0,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Each whole text's token ids and a closing ``separator``, in pieces of at most ``capacity``.
 
     ``tokenizer`` is a file of the ``tokenizers`` library, by default ``DEFAULT_TOKENIZER`` in the
-    folder that ``TOKENIZER_DIR`` names. It is read here and broadcast.
+    folder that ``TOKENIZER_DIR`` names. It is read here and broadcast. Workers encode about
+    ``chunk_bytes`` of texts at a time. Less saves memory, costs time, and gives the same ids.
 
     A row has ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
     and ``ids``, as little-endian 32-bit integers. Only longer documents are cut, and all their
@@ -49,7 +51,7 @@ def cut_pieces(
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_class(definition.value)
-        for chunk in chunks(batches, _CHUNK_BYTES):
+        for chunk in chunks(batches, chunk_bytes):
             ids, bounds = encoder.encode(chunk["text"])
             closed = np.insert(ids, bounds[1:], separator).astype("<u4")
             yield _pieces(chunk["doc_id"], closed, np.diff(bounds) + 1, capacity)
