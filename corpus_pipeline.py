@@ -62,7 +62,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null text is empty and gives one token. Repeated rows are each packed, and columns other than
     ``doc_id`` and ``text`` are left behind.
     """
-    pieces = cut_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
+    # The executors still hold memory from the stages before, so this one takes small chunks.
+    pieces = cut_pieces(docs, chunk_bytes=512 << 10).withColumn("ids_crc32", F.crc32("ids"))
     columns = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
     return pack_pieces(pieces).select(*columns)
 
