@@ -1,0 +1,75 @@
+"""Exact counts by key, in a table that grows with the corpus and stays on the cluster."""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stopwise.llm.batches import chunks
+from stopwise.llm.columns import whole_text
+from stopwise.operators.joins import look_up
+
+# A token has several keys, so chunks are smaller here than elsewhere.
+KEYED_CHUNK_BYTES = 512 << 10
+
+
+@dataclass(frozen=True)
+class Counts:
+    """Some rows of a table of counts, held in memory in the order of their ``key``."""
+
+    columns: dict[str, np.ndarray]
+
+    @classmethod
+    def of(cls, rows: pa.Table) -> "Counts":
+        order = np.argsort(rows["key"].to_numpy())
+        return cls({name: rows[name].to_numpy()[order] for name in rows.column_names})
+
+    def get(self, keys: np.ndarray, *names: str) -> np.ndarray:
+        """A row for each of the named columns, with its value for each key, or else 0."""
+        held, values = self.columns["key"], np.zeros((len(names), len(keys)), np.int64)
+        if len(held):
+            order = np.argsort(keys)
+            places = np.searchsorted(held, keys[order]).clip(max=len(held) - 1)
+            found = held[places] == keys[order]
+            values[:, order[found]] = [self.columns[name][places[found]] for name in names]
+        return values
+
+
+def split_head(counts: DataFrame, size: int) -> tuple[Counts, DataFrame]:
+    """At most ``size`` rows with the highest ``n``, and a table of all the others."""
+    # With T tokens there are at most sqrt(2T) distinct counts, and only the highest can matter.
+    levels = counts.groupBy("n").count().orderBy(F.desc("n")).limit(size + 1).toArrow()
+    beyond = levels["n"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > size]
+    in_head = F.col("n") > int(beyond.max(initial=0))
+    return Counts.of(counts.where(in_head).toArrow()), counts.where(~in_head)
+
+
+def with_tail(
+    docs: DataFrame,
+    head: Counts,
+    tail: DataFrame,
+    keys_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
+) -> DataFrame:
+    """Each document as a ``row``, with its ``text`` and the rows of ``tail`` that it needs.
+
+    Given some texts, ``keys_of`` tells which of them needs each key, and the keys. Texts with the
+    same hash only get each other's rows as well.
+    """
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, KEYED_CHUNK_BYTES):
+            owners, keys = keys_of(chunk["text"])
+            rare = head.get(keys, "n")[0] == 0
+            rows = pa.table({"text_hash": chunk["text_hash"].take(owners[rare]), "key": keys[rare]})
+            distinct = rows.group_by(rows.column_names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    text_hash = F.xxhash64("text").alias("text_hash")
+    keys = docs.select(text_hash, whole_text()).mapInArrow(wanted, "text_hash long, key long")
+    found = look_up(keys, tail, ["key"], "inner").groupBy("text_hash")
+    found = found.agg(F.collect_set(F.struct(*tail.columns)).alias("tail"))
+    keyed = docs.select(text_hash, F.struct("*").alias("row"))
+    return look_up(keyed, found, ["text_hash"]).select("row", "row.text", "tail")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stopwise.llm.batches import CHUNK_BYTES, annotate, chunks
 from stopwise.llm.columns import whole_text
+from stopwise.llm.counts import KEYED_CHUNK_BYTES, Counts, split_head, with_tail
 from stopwise.llm.window_network import WindowNetwork
 from stopwise.llm.words import Words, hashes_of, split_words
 from stopwise.session import materialize
@@ -31,40 +32,45 @@ _OUTSIDE_TEXT = _OWN_INPUTS + _ENDINGS
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ``keys`` of the known words by falling count, followed by an entry for each ending.
+    """The ``keys`` of the commonest words by falling count, followed by an entry for each ending.
 
-    An ending's entry stands for each unknown word that has it. The other arrays give every entry's
-    input id, its class, and the logarithm of its share of that class.
+    To the network, an ending's entry stands for each other word that has it. ``inputs`` and
+    ``classes`` give every entry's input id and class, and ``totals`` the tokens of each class.
     """
 
     keys: np.ndarray
     inputs: np.ndarray
     classes: np.ndarray
-    log_shares: np.ndarray
-    class_shares: np.ndarray
+    totals: np.ndarray
 
-    def examples(self, words: Words, reach: int) -> tuple[np.ndarray, np.ndarray]:
-        """The context of every token, without the token itself, and the token's entry."""
+    def examples(self, words: Words, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The context of every token, without the token itself, and the token's class and key."""
         keys = _word_keys(words)
         known = pc.index_in(keys, pa.array(self.keys)).fill_null(-1).to_numpy()
         entries = np.where(known >= 0, known, len(self.keys) + keys % _ENDINGS)[words.ids]
         padded = np.insert(self.inputs[entries], np.repeat(words.bounds, reach), _OUTSIDE_TEXT)
         places = np.arange(len(entries)) + reach * (words.owners() + 1)
-        return np.array([padded[places + k] for k in range(-reach, reach + 1) if k]), entries
+        contexts = np.array([padded[places + k] for k in range(-reach, reach + 1) if k])
+        return contexts, self.classes[entries], keys[words.ids]
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary, and a network with its parameters. It takes a few megabytes."""
+    """A vocabulary, a network with its parameters, and all the counts of the corpus.
+
+    The highest counts are the ``head``. The ``tail`` has the others, in the shared folder.
+    """
 
     vocabulary: Vocabulary
     network: WindowNetwork
     parameters: np.ndarray
+    head: Counts
+    tail: DataFrame
 
 
 def fit_masked_model(
     docs: DataFrame,
-    vocabulary_size: int = 100_000,
+    head_size: int = 100_000,
     reach: int = 2,
     hidden: int = 16,
     epochs: int = 1,
@@ -73,7 +79,7 @@ def fit_masked_model(
 ) -> MaskedModel:
     """Count the words of all texts, and train the network on every token of them.
 
-    Words beyond the ``vocabulary_size`` commonest count as the mean of those with their ending. In
+    Up to ``head_size`` counts are broadcast and the others joined, which changes no score. In
     each epoch the texts are dealt into ``merges`` parts. Every task trains a copy of the network on
     its rows of a part, and Spark averages the copies by their tokens before the next part. So the
     parameters depend a little on the partitioning, but no text leaves its task.
@@ -82,9 +88,11 @@ def fit_masked_model(
     stays untrained and all words are about equally likely. Only ``text`` is read.
     """
     texts = docs.select(whole_text())
-    vocabulary = _fit_vocabulary(texts, vocabulary_size)
+    counts = _word_counts(texts)
+    vocabulary = _fit_vocabulary(counts)
     network = WindowNetwork(_OUTSIDE_TEXT + 1, _OWN_CLASSES + _ENDING_CLASSES, reach, hidden)
-    model = MaskedModel(vocabulary, network, network.initial(vocabulary.class_shares))
+    parameters = network.initial(vocabulary.totals / vocabulary.totals.sum())
+    model = MaskedModel(vocabulary, network, parameters, *split_head(counts, head_size))
     for step in range(epochs * merges):
         part = docs.where(F.pmod(F.xxhash64("text"), merges) == step % merges)
         model = _trained_further(model, part.select(whole_text()), rate / (1 + step) ** 0.5)
@@ -100,17 +108,31 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     columns are kept, unless a new one has their name.
     """
     vocabulary, network = model.vocabulary, model.network
+    parameters, head = model.parameters, model.head
+
+    def keys_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = split_words(texts)
+        return words.owners(), _word_keys(words)[words.ids]
 
     def score(chunk: pa.RecordBatch) -> dict:
         words = split_words(chunk["text"])
-        contexts, entries = vocabulary.examples(words, network.reach)
-        logs = network.log_probabilities(model.parameters, contexts, vocabulary.classes[entries])
-        sums = np.bincount(words.owners(), logs + vocabulary.log_shares[entries], len(chunk))
+        tail = Counts.of(pa.Table.from_struct_array(chunk["tail"].flatten()))
+
+        def counted(keys: np.ndarray, *names: str) -> np.ndarray:
+            return (head.get(keys, *names) + tail.get(keys, *names)).clip(1)
+
+        contexts, classes, keys = vocabulary.examples(words, network.reach)
+        shares = counted(keys, "n")[0] / vocabulary.totals[classes]
+        logs = network.log_probabilities(parameters, contexts, classes) + np.log(shares)
+        sums = np.bincount(words.owners(), logs, len(chunk))
         return {"n_tokens": words.counts, "log_likelihood": sums}
 
-    scored = annotate(docs, score, "n_tokens long, log_likelihood double")
-    per_token = F.try_divide("log_likelihood", "n_tokens")
-    return scored.withColumn("pseudo_perplexity", F.exp(-per_token))
+    rows = docs.drop("n_tokens", "log_likelihood", "pseudo_perplexity")
+    rows = with_tail(rows, head, model.tail, keys_of)
+    schema = "n_tokens long, log_likelihood double"
+    scored = annotate(rows, score, schema, ["tail"], KEYED_CHUNK_BYTES)
+    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens")).alias("pseudo_perplexity")
+    return scored.select("row.*", "n_tokens", "log_likelihood", perplexity)
 
 
 def _word_keys(words: Words) -> np.ndarray:
@@ -119,47 +141,43 @@ def _word_keys(words: Words) -> np.ndarray:
     return (hashes_of(words.vocabulary) // _ENDINGS * _ENDINGS + low).view(np.int64)
 
 
-def _fit_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
+def _word_counts(texts: DataFrame) -> DataFrame:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, 2 * CHUNK_BYTES):
             words = split_words(chunk["text"])
             yield pa.record_batch({"key": _word_keys(words), "n": np.bincount(words.ids)})
 
     partial = texts.mapInArrow(count_words, "key long, n long")
-    counts = materialize(partial.groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
-    # With T tokens there are at most sqrt(2T) distinct counts, and only the highest can matter.
-    levels = counts.groupBy("n").count().orderBy(F.desc("n")).limit(size + 1).toArrow()
-    beyond = levels["n"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > size]
-    is_known = F.col("n") > int(beyond.max(initial=0))
-    known = counts.where(is_known).toArrow().sort_by([("n", "descending"), ("key", "ascending")])
-    by_ending = counts.where(~is_known).groupBy(F.pmod("key", _ENDINGS))
+    return materialize(partial.groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
 
-    # Each ending is given one more word, seen once, to stand for those that the corpus lacks.
-    tokens, kinds = np.ones((2, _ENDINGS))
-    for ending, seen, distinct in by_ending.agg(F.sum("n"), F.count("*")).collect():
-        tokens[ending] += seen
-        kinds[ending] += distinct
+
+def _fit_vocabulary(counts: DataFrame) -> Vocabulary:
+    known = counts.orderBy(F.desc("n"), "key").limit(_OWN_INPUTS).toArrow()
     keys, seen = known["key"].to_numpy(), known["n"].to_numpy()
+
+    # Each ending is given one more word, seen once, to stand for those that the corpus lacks.
+    tokens = 1.0 - np.bincount(keys % _ENDINGS, seen, _ENDINGS)
+    for ending, total in counts.groupBy(F.pmod("key", _ENDINGS)).agg(F.sum("n")).collect():
+        tokens[ending] += total
     ranks = np.append(np.arange(len(keys)), np.full(_ENDINGS, _OWN_INPUTS))
     endings = np.append(keys % _ENDINGS, np.arange(_ENDINGS))
     inputs = np.where(ranks < _OWN_INPUTS, ranks, _OWN_INPUTS + endings).astype(np.int16)
     classes = np.where(ranks < _OWN_CLASSES, ranks, _OWN_CLASSES + endings % _ENDING_CLASSES)
     totals = np.bincount(classes, np.append(seen, tokens)).clip(1e-9)
-    log_shares = np.log(np.append(seen, tokens / kinds) / totals[classes])
-    return Vocabulary(keys, inputs, classes.astype(np.int8), log_shares, totals / totals.sum())
+    return Vocabulary(keys, inputs, classes.astype(np.int8), totals)
 
 
 def _trained_further(model: MaskedModel, texts: DataFrame, rate: float) -> MaskedModel:
-    vocabulary, network = model.vocabulary, model.network
+    vocabulary, network, start = model.vocabulary, model.network, model.parameters
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parameters, squares, tokens = model.parameters.copy(), np.ones_like(model.parameters), 0
+        parameters, squares, tokens = start.copy(), np.ones_like(start), 0
         for chunk in chunks(batches):
-            contexts, entries = vocabulary.examples(split_words(chunk["text"]), network.reach)
-            network.train(parameters, squares, contexts, vocabulary.classes[entries], rate)
-            tokens += len(entries)
+            contexts, classes, _ = vocabulary.examples(split_words(chunk["text"]), network.reach)
+            network.train(parameters, squares, contexts, classes, rate)
+            tokens += len(classes)
         # The last cell carries the weight itself, so that one sum gives all that the mean needs.
-        weighted = np.append(parameters - model.parameters, 1.0) * tokens
+        weighted = np.append(parameters - start, 1.0) * tokens
         cells = np.flatnonzero(weighted)
         yield pa.record_batch({"cell": cells, "change": weighted[cells]})
 

@@ -49,3 +49,10 @@ def test_training_beats_word_frequencies_on_held_out_documents(spark, larger_sam
     assert sum(better) > 0.8 * len(better)
     for key, row in by_id(score_pseudo_likelihood(unseen.repartition(7), trained)).items():
         assert row["log_likelihood"] == pytest.approx(after[key]["log_likelihood"], rel=1e-5)
+
+
+def test_a_word_of_a_large_vocabulary_is_scored_by_its_own_count(spark):
+    common = [f"w{number}" for number in range(100_001)]
+    model = fit_masked_model(documents(spark, [common] * 4 + ["thrice"] * 3 + ["once"]), epochs=0)
+    scores = by_id(score_pseudo_likelihood(documents(spark, ["thrice", "once"]), model))
+    assert scores[0]["log_likelihood"] - scores[1]["log_likelihood"] == pytest.approx(math.log(3))
