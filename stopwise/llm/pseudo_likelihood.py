@@ -2,9 +2,15 @@
 
 See Salazar et al., "Masked language model scoring" (2020). Tokens are the runs between ASCII white
 space, with A to Z lowered. As in Goodman, "Classes for fast maximum entropy training" (2001), a
-token's probability is that of its class, which the network predicts from both sides, times its
-share of the class in the corpus. The commonest words are classes of their own, and the others are
-classed by their endings.
+token's probability is that of its class, which the network predicts from both sides, times that of
+the word within the class. The commonest words are classes of their own, and the others are classed
+by their endings.
+
+Within its class a word is predicted from the word before it and from the word after it, and the two
+probabilities are averaged. They come from the counts of all adjacent pairs, by the absolute
+discounting of Ney et al., "On structuring probabilistic dependences in stochastic language
+modelling" (1994). Each pair gives up one occurrence, so that a masked token can't vouch for itself,
+and what is given up is dealt out by the words' own counts.
 """
 
 from collections.abc import Iterator
@@ -21,13 +27,15 @@ from stopwise.llm.columns import whole_text
 from stopwise.llm.counts import KEYED_CHUNK_BYTES, Counts, split_head, with_tail
 from stopwise.llm.window_network import WindowNetwork
 from stopwise.llm.words import Words, hashes_of, split_words
-from stopwise.session import materialize
+from stopwise.session import keeping_only_result, materialize
 
 # A word's key is its hash, with a hash of its last two characters in place of the lowest bits.
 _ENDINGS = 1024
 _OWN_CLASSES, _ENDING_CLASSES = 16, 32
 _OWN_INPUTS = 3072
 _OUTSIDE_TEXT = _OWN_INPUTS + _ENDINGS
+# The key of the neighbour beyond either end of a text. It differs from every class.
+_EDGE = -1
 
 
 @dataclass(frozen=True)
@@ -77,7 +85,7 @@ def fit_masked_model(
     merges: int = 3,
     rate: float = 0.05,
 ) -> MaskedModel:
-    """Count the words of all texts, and train the network on every token of them.
+    """Count the words and adjacent pairs of all texts, and train the network on every token.
 
     Up to ``head_size`` counts are broadcast and the others joined, which changes no score. In
     each epoch the texts are dealt into ``merges`` parts. Every task trains a copy of the network on
@@ -90,6 +98,7 @@ def fit_masked_model(
     texts = docs.select(whole_text())
     counts = _word_counts(texts)
     vocabulary = _fit_vocabulary(counts)
+    counts = counts.withColumn("kinds", F.lit(1)).union(_pair_counts(texts, vocabulary))
     network = WindowNetwork(_OUTSIDE_TEXT + 1, _OWN_CLASSES + _ENDING_CLASSES, reach, hidden)
     parameters = network.initial(vocabulary.totals / vocabulary.totals.sum())
     model = MaskedModel(vocabulary, network, parameters, *split_head(counts, head_size))
@@ -112,7 +121,10 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     def keys_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        return words.owners(), _word_keys(words)[words.ids]
+        _, classes, keys = vocabulary.examples(words, 0)
+        left, right = _sides(words, keys, classes)
+        needed = [keys, *left, *right]
+        return np.tile(words.owners(), len(needed)), np.concatenate(needed)
 
     def score(chunk: pa.RecordBatch) -> dict:
         words = split_words(chunk["text"])
@@ -123,7 +135,11 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
         contexts, classes, keys = vocabulary.examples(words, network.reach)
         shares = counted(keys, "n")[0] / vocabulary.totals[classes]
-        logs = network.log_probabilities(parameters, contexts, classes) + np.log(shares)
+        within = np.zeros(len(keys))
+        for pairs, slots in _sides(words, keys, classes):
+            tokens, kinds = counted(slots, "n", "kinds")
+            within += (counted(pairs, "n")[0] - 1 + kinds * shares) / tokens / 2
+        logs = network.log_probabilities(parameters, contexts, classes) + np.log(within)
         sums = np.bincount(words.owners(), logs, len(chunk))
         return {"n_tokens": words.counts, "log_likelihood": sums}
 
@@ -141,6 +157,55 @@ def _word_keys(words: Words) -> np.ndarray:
     return (hashes_of(words.vocabulary) // _ENDINGS * _ENDINGS + low).view(np.int64)
 
 
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    mixed = first.astype(np.uint64) + 0x9E3779B97F4A7C15
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        mixed = (mixed ^ mixed >> 30) * factor
+    return mixed.view(np.int64) ^ second
+
+
+def _sides(
+    words: Words, keys: np.ndarray, classes: np.ndarray
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """To the left and to the right, the keys of each token's pair and of its slot.
+
+    A pair is the neighbour with the token's word, and a slot the neighbour with the token's class.
+    """
+    padded = np.insert(keys, words.bounds, _EDGE)
+    places = np.arange(len(keys)) + words.owners() + 1
+    before, after = padded[places - 1], padded[places + 1]
+    return [
+        (_pair_keys(before, keys), _pair_keys(before, classes)),
+        (_pair_keys(keys, after), _pair_keys(classes, after)),
+    ]
+
+
+@keeping_only_result
+def _pair_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The tokens ``n`` of each pair and slot, and how many ``kinds`` of pair they make up.
+
+    Where no pair repeats, discounting leaves the same as for an unseen key, so that needs no row.
+    """
+
+    def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, KEYED_CHUNK_BYTES):
+            words = split_words(chunk["text"])
+            _, classes, keys = vocabulary.examples(words, 0)
+            (pairs, left), (following, right) = _sides(words, keys, classes)
+            bounds = np.unique(words.bounds)
+            opens, last = np.isin(np.arange(len(keys)), bounds), bounds[1:] - 1
+            names = ["key", "left", "right"]
+            yield pa.record_batch([pairs, left, pa.array(np.roll(right, 1), mask=opens)], names)
+            closing = following[last], pa.nulls(len(last), pa.int64()), right[last]
+            yield pa.record_batch(list(closing), names)
+
+    pairs = texts.mapInArrow(list_pairs, "key long, left long, right long")
+    pairs = materialize(pairs.groupBy(*pairs.columns).agg(F.count("*").alias("n")), "pairs")
+    slots = pairs.select(F.explode(F.array("left", "right")).alias("key"), "n").dropna()
+    slots = slots.groupBy("key").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
+    return slots.union(pairs.select("key", "n", F.lit(1))).where("n > kinds")
+
+
 def _word_counts(texts: DataFrame) -> DataFrame:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, 2 * CHUNK_BYTES):

@@ -2,11 +2,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stopwise.llm.pseudo_likelihood import fit_masked_model, score_pseudo_likelihood
 from stopwise.llm.queries import read_table
 from stopwise.llm.window_network import WindowNetwork
+from stopwise.llm.words import split_words
 from tests.llm.made_up import by_id, documents
 
 
@@ -54,5 +56,32 @@ def test_training_beats_word_frequencies_on_held_out_documents(spark, larger_sam
 def test_a_word_of_a_large_vocabulary_is_scored_by_its_own_count(spark):
     common = [f"w{number}" for number in range(100_001)]
     model = fit_masked_model(documents(spark, [common] * 4 + ["thrice"] * 3 + ["once"]), epochs=0)
-    scores = by_id(score_pseudo_likelihood(documents(spark, ["thrice", "once"]), model))
+    # Between unseen neighbours, only the words' own counts tell them apart.
+    texts = documents(spark, ["x thrice x", "x once x"])
+    scores = by_id(score_pseudo_likelihood(texts, model))
     assert scores[0]["log_likelihood"] - scores[1]["log_likelihood"] == pytest.approx(math.log(3))
+
+
+def test_exchanging_rare_words_that_end_alike_is_noticed(spark):
+    common = [f"w{number}" for number in range(4000)]
+    usual = ["boiling water", "ticking meter"]
+    model = fit_masked_model(documents(spark, [common] * 9 + usual * 5))
+    texts = ["w1 boiling water w1 ticking meter w1", "w1 ticking water w1 boiling meter w1"]
+    scores = by_id(score_pseudo_likelihood(documents(spark, texts), model))
+    assert scores[0]["log_likelihood"] > scores[1]["log_likelihood"] + 10
+
+
+def test_the_words_of_a_class_add_up_whatever_part_of_the_counts_is_broadcast(spark):
+    rng, rare = random.Random(0), [f"{letter}ing" for letter in "abcdefgh"]
+    texts = [[f"w{number}" for number in range(16)]] * 200 + [None, "", "aing"]
+    docs = documents(spark, texts + [rng.choices(rare, range(1, 9), k=3) for _ in range(30)])
+    scores = []
+    for head_size in (0, 100_000):
+        model = fit_masked_model(docs, head_size, epochs=0)
+        scored = by_id(score_pseudo_likelihood(documents(spark, [*rare, "unseen-ing"]), model))
+        scores.append([math.exp(scored[key]["log_likelihood"]) for key in sorted(scored)])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-5)
+    contexts, classes, _ = model.vocabulary.examples(split_words(pa.array(["aing"])), 2)
+    (of_class,) = np.exp(model.network.log_probabilities(model.parameters, contexts, classes))
+    # A class has 32 endings, each with one word that stands for the unseen ones.
+    assert sum(scores[0][:-1]) + 32 * scores[0][-1] == pytest.approx(of_class, rel=1e-5)
