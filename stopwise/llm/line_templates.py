@@ -26,6 +26,7 @@ def drop_template_lines(
     similarity: float = 0.7,
     min_tokens: int = 3,
     max_fields: int = 16,
+    short_documents: int = 20,
 ) -> DataFrame:
     """Remove from ``text`` the lines whose template occurs in ``min_documents`` or more documents.
 
@@ -40,35 +41,40 @@ def drop_template_lines(
        is variable. So prose that merely begins alike has no variable fields.
 
     With ``keep_first``, the document with the least id keeps its lines of a template, so that the
-    corpus doesn't lose a much-copied text altogether. Lines of under ``min_tokens`` tokens recur by
-    chance, and always stay. ``n_lines`` and ``n_dropped`` count the lines before and those removed.
+    corpus doesn't lose a much-copied text altogether. ``n_lines`` and ``n_dropped`` count the lines
+    before and those removed.
+
+    Lines of under ``min_tokens`` tokens also recur by chance, so theirs must be in at least
+    ``short_documents`` documents too. Blank lines have no template, and stay.
 
     A text that loses nothing is unchanged, one that loses everything is empty, and a null text
     stays null with no lines. Rows with the same id and text count as one document, and all get the
     same result. Null ids sort first. An empty table gives no rows. Other columns are kept, unless a
     new one has their name.
     """
-    lines = _parsed_lines(docs, depth, max(min_tokens, 1), max_fields)
-    dropped = _recurring(lines, min_documents, keep_first, similarity)
+    tokens = F.col("tokens")
+    needed = F.when(tokens < min_tokens, max(short_documents, min_documents))
+    lines = _parsed_lines(docs, depth, max_fields)
+    lines = lines.withColumn("needed", needed.otherwise(min_documents))
+    dropped = _recurring(lines.drop("tokens"), keep_first, similarity)
     return _without_lines(docs.drop("n_lines", "n_dropped"), dropped)
 
 
 @keeping_only_result
-def _recurring(
-    lines: DataFrame, min_documents: int, keep_first: bool, similarity: float
-) -> DataFrame:
+def _recurring(lines: DataFrame, keep_first: bool, similarity: float) -> DataFrame:
     """The numbers of the lines to be ``dropped``, for each document that has any."""
     lines = materialize(lines, "lines")
-    busy = lines.groupBy("leaf").count().where(F.col("count") >= min_documents)
+    busy = lines.groupBy("leaf", "needed").count().where("count >= needed").select("leaf")
     lines = materialize(look_up(lines, busy, ["leaf"], "semi"), "lines")
     lines = lines.withColumn("shape", F.xxhash64("leaf", "fields"))
 
     templated = look_up(lines, _templates(lines, similarity), ["shape"], "inner")
-    places = templated.groupBy("template", "doc_id", "text_hash")
+    places = templated.groupBy("template", "needed", "doc_id", "text_hash")
     places = materialize(places.agg(F.collect_set("line").alias("lines")), "places")
     document = F.struct("doc_id", "text_hash")
-    spread = places.groupBy("template").agg(F.count("*").alias("n"), F.min(document).alias("first"))
-    dropped = look_up(places, spread.where(F.col("n") >= min_documents), ["template"], "inner")
+    spread = places.groupBy("template", "needed")
+    spread = spread.agg(F.count("*").alias("n"), F.min(document).alias("first"))
+    dropped = look_up(places, spread.where("n >= needed").drop("needed"), ["template"], "inner")
     if keep_first:
         dropped = dropped.where(document != F.col("first"))
     return dropped.groupBy("doc_id", "text_hash").agg(
@@ -76,8 +82,8 @@ def _recurring(
     )
 
 
-def _parsed_lines(docs: DataFrame, depth: int, min_tokens: int, max_fields: int) -> DataFrame:
-    """Each line's document and number, its ``leaf``, and a hash of each of its ``fields``."""
+def _parsed_lines(docs: DataFrame, depth: int, max_fields: int) -> DataFrame:
+    """Each line's document, number, count of ``tokens``, ``leaf`` and hashed ``fields``."""
     lines = docs.select(
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
@@ -98,10 +104,11 @@ def _parsed_lines(docs: DataFrame, depth: int, min_tokens: int, max_fields: int)
             return F.hash(F.slice(tokens, first + 1, end - first))
 
         line = F.struct(
+            count.alias("tokens"),
             F.xxhash64(count, F.slice(tokens, 1, depth)).alias("leaf"),
             F.transform(F.sequence(F.lit(0), width - 1), field).alias("fields"),
         )
-        return F.when(count >= min_tokens, F.array(line))
+        return F.when(count > 0, F.array(line))
 
     parse = F.inline(let(let(words_of(F.col("content")), masked), parsed))
     return lines.select("doc_id", "text_hash", "line", parse)

@@ -101,14 +101,14 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
 
 
 def line_templates(texts: dict[int, str]) -> dict[tuple[int, int], tuple]:
-    """The template of each document's numbered lines, for those of three or more tokens."""
+    """The template of each document's numbered lines, for those that aren't blank."""
     lines = {}
     for key, text in texts.items():
         for number, tokens in enumerate(map(SPACED.findall, text.split("\n"))):
             masked = ["<*>" if re.search("[0-9@/]", token) else token for token in tokens]
             tokens = masked if 2 * masked.count("<*>") <= len(tokens) else tokens
             size, width = len(tokens), min(len(tokens), 16)
-            if size >= 3:
+            if size:
                 runs = [tokens[size * k // width : size * (k + 1) // width] for k in range(width)]
                 leaf = size, *tokens[:2]
                 lines[key, number] = tuple((leaf, k, *run) for k, run in enumerate(runs))

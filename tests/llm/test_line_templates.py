@@ -12,6 +12,11 @@ def cleaned(docs, **options) -> list[str]:
     return [row["text"] for _, row in sorted(by_id(drop_template_lines(docs, **options)).items())]
 
 
+def needed(line: str) -> int:
+    size = len(plain.SPACED.findall(line))
+    return 20 if size < 3 else 5
+
+
 def test_templates_with_variable_fields_go_and_prose_that_begins_alike_stays(spark):
     rng, texts, expected = random.Random(0), [], []
     for number, name in enumerate(["ann", "ann", "bo", "cy", "di", "ed"]):
@@ -39,7 +44,15 @@ def test_the_sample_matches_plain_python_without_running_python(spark, larger_sa
     expected = []
     for key, text in texts.items():
         lines = text.split("\n")
-        kept = [line for at, line in enumerate(lines) if spread[templates.get((key, at))] < 5]
+        found = [spread[templates.get((key, at))] for at in range(len(lines))]
+        kept = [line for line, count in zip(lines, found) if count < needed(line)]
         expected.append((key, "\n".join(kept), len(lines), len(lines) - len(kept)))
     assert_same_rows(result, expected)
     assert any(row[-1] for row in expected) and "Python" not in plan_text(result)
+
+
+def test_short_lines_go_once_they_are_too_widespread_for_chance(spark):
+    own = ["Yes.\n\n"] * 19 + ["No.\n\n"]
+    texts = [f"Advertisement\nPage {at}\n版权所有\n{text}" for at, text in enumerate(own)]
+    assert cleaned(documents(spark, texts)) == own
+    assert cleaned(documents(spark, texts), keep_first=True) == [texts[0], *own[1:]]
