@@ -5,6 +5,8 @@ it finds ``labels`` and ``benchmark``. All but the last return the columns that
 whatever their names, and an empty table passes through every stage as an empty table.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,18 +35,20 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A template stays in the document with the least id, or a much-copied text would vanish
     altogether. Null and empty texts pass unchanged, and repeated rows count as one document.
+    Long lines in only a few documents wait for the next stage, which tells near copies by them.
     """
-    cleaned = drop_template_lines(_wrapped(docs), keep_first=True)
-    return _rewritten(cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD)), "text")
+    return _without_repeated_lines(docs, long_tokens=math.inf)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies.
 
+    Then a long line that the remaining documents still share is left in only the first of them.
+
     Texts without words, null ones too, are copies of nothing and stay. A repeated id stays once,
     and a row without an id goes.
     """
-    return drop_near_duplicates(docs)
+    return _without_repeated_lines(drop_near_duplicates(docs))
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,6 +89,11 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     return run_stages(spark, STAGES, sf_dir, work_dir)
 
 
+def _without_repeated_lines(docs: DataFrame, **options: float) -> DataFrame:
+    cleaned = drop_template_lines(_wrapped(docs), keep_first=True, **options)
+    return _rewritten(cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD)), "text")
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Put each document into ``row``, where an operator's own columns can't replace any of it."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))

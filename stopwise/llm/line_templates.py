@@ -27,6 +27,7 @@ def drop_template_lines(
     min_tokens: int = 3,
     max_fields: int = 16,
     short_documents: int = 20,
+    long_tokens: float = 50,
 ) -> DataFrame:
     """Remove from ``text`` the lines whose template occurs in ``min_documents`` or more documents.
 
@@ -45,7 +46,8 @@ def drop_template_lines(
     before and those removed.
 
     Lines of under ``min_tokens`` tokens also recur by chance, so theirs must be in at least
-    ``short_documents`` documents too. Blank lines have no template, and stay.
+    ``short_documents`` documents too. Blank lines have no template, and stay. Lines of over
+    ``long_tokens`` tokens never recur by chance, so two documents are enough.
 
     A text that loses nothing is unchanged, one that loses everything is empty, and a null text
     stays null with no lines. Rows with the same id and text count as one document, and all get the
@@ -54,8 +56,9 @@ def drop_template_lines(
     """
     tokens = F.col("tokens")
     needed = F.when(tokens < min_tokens, max(short_documents, min_documents))
+    needed = needed.when(tokens > long_tokens, min(min_documents, 2)).otherwise(min_documents)
     lines = _parsed_lines(docs, depth, max_fields)
-    lines = lines.withColumn("needed", needed.otherwise(min_documents))
+    lines = lines.withColumn("needed", needed)
     dropped = _recurring(lines.drop("tokens"), keep_first, similarity)
     return _without_lines(docs.drop("n_lines", "n_dropped"), dropped)
 

@@ -14,7 +14,7 @@ def cleaned(docs, **options) -> list[str]:
 
 def needed(line: str) -> int:
     size = len(plain.SPACED.findall(line))
-    return 20 if size < 3 else 5
+    return 20 if size < 3 else 2 if size > 50 else 5
 
 
 def test_templates_with_variable_fields_go_and_prose_that_begins_alike_stays(spark):
@@ -56,3 +56,11 @@ def test_short_lines_go_once_they_are_too_widespread_for_chance(spark):
     texts = [f"Advertisement\nPage {at}\n版权所有\n{text}" for at, text in enumerate(own)]
     assert cleaned(documents(spark, texts)) == own
     assert cleaned(documents(spark, texts), keep_first=True) == [texts[0], *own[1:]]
+
+
+def test_a_long_line_goes_from_two_documents_on(spark):
+    rng = random.Random(0)
+    long, shorter, own = (" ".join(prose(rng, size)) for size in (51, 50, 9))
+    texts = [f"{long}\n{shorter}", f"{own}\n{long}", shorter]
+    assert cleaned(documents(spark, texts)) == [shorter, own, shorter]
+    assert cleaned(documents(spark, texts), keep_first=True) == [texts[0], own, shorter]

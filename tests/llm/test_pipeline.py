@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from stopwise.llm.tokens import DEFAULT_TOKENIZER
-from tests.llm.made_up import by_id, prose, write_corpus
+from tests.llm.made_up import by_id, documents, prose, write_corpus
 
 
 def test_planted_faults_are_removed_and_clean_documents_come_out_whole(spark, tmp_path):
@@ -35,3 +35,13 @@ def test_a_stage_that_cuts_a_text_corrects_its_length(spark, tmp_path):
     folder = write_corpus(tmp_path, documents=[(1, "é cut me", "xx", 8)], benchmark=[(1, "cut me")])
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.cut_benchmarks(spark, docs, folder).collect() == [(1, "é ", "xx", 2)]
+
+
+def test_a_shared_passage_stays_once_and_a_near_copy_leaves_no_stub(spark):
+    rng = random.Random(0)
+    passage, body, ending, own = (" ".join(prose(rng, size)) for size in (60, 200, 10, 90))
+    first = f"{passage}\n{body}\n{ending}"
+    docs = documents(spark, [first, f"{first} more", f"{own}\n{passage}", first])
+    for stage in (corpus_pipeline.drop_boilerplate, corpus_pipeline.drop_copies):
+        docs = stage(spark, docs, "")
+    assert dict(docs.collect()) == {0: first, 2: own}
