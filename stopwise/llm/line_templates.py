@@ -25,7 +25,6 @@ def drop_template_lines(
     depth: int = 2,
     similarity: float = 0.7,
     min_tokens: int = 3,
-    max_fields: int = 16,
     short_documents: int = 20,
     long_tokens: float = 50,
 ) -> DataFrame:
@@ -36,7 +35,7 @@ def drop_template_lines(
 
     1. Numbers, addresses and paths become wildcards, unless they are most of the line.
     2. The line goes to the leaf for its number of tokens and its first ``depth`` tokens. Each token
-       is a field. A line of over ``max_fields`` tokens is divided into that many equal fields.
+       is a field, however long the line.
     3. A field's support is how often its value stands at that place in the leaf. The line's level
        is the support that ``similarity`` of its fields reach, and a field with at most half of that
        is variable. So prose that merely begins alike has no variable fields.
@@ -57,7 +56,7 @@ def drop_template_lines(
     tokens = F.col("tokens")
     needed = F.when(tokens < min_tokens, max(short_documents, min_documents))
     needed = needed.when(tokens > long_tokens, min(min_documents, 2)).otherwise(min_documents)
-    lines = _parsed_lines(docs, depth, max_fields)
+    lines = _parsed_lines(docs, depth)
     lines = lines.withColumn("needed", needed)
     dropped = _recurring(lines.drop("tokens"), keep_first, similarity)
     return _without_lines(docs.drop("n_lines", "n_dropped"), dropped)
@@ -71,7 +70,8 @@ def _recurring(lines: DataFrame, keep_first: bool, similarity: float) -> DataFra
     lines = materialize(look_up(lines, busy, ["leaf"], "semi"), "lines")
     lines = lines.withColumn("shape", F.xxhash64("leaf", "fields"))
 
-    templated = look_up(lines, _templates(lines, similarity), ["shape"], "inner")
+    templated = look_up(lines, _templates(lines, similarity), ["shape"])
+    templated = templated.withColumn("template", F.coalesce("template", "shape"))
     places = templated.groupBy("template", "needed", "doc_id", "text_hash")
     places = materialize(places.agg(F.collect_set("line").alias("lines")), "places")
     document = F.struct("doc_id", "text_hash")
@@ -85,7 +85,7 @@ def _recurring(lines: DataFrame, keep_first: bool, similarity: float) -> DataFra
     )
 
 
-def _parsed_lines(docs: DataFrame, depth: int, max_fields: int) -> DataFrame:
+def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
     """Each line's document, number, count of ``tokens``, ``leaf`` and hashed ``fields``."""
     lines = docs.select(
         "doc_id",
@@ -100,16 +100,10 @@ def _parsed_lines(docs: DataFrame, depth: int, max_fields: int) -> DataFrame:
 
     def parsed(tokens: Column) -> Column:
         count = F.size(tokens).cast("long")
-        width = F.least(count, F.lit(max_fields))
-
-        def field(number: Column) -> Column:
-            first, end = ((count * edge / width).cast("int") for edge in (number, number + 1))
-            return F.hash(F.slice(tokens, first + 1, end - first))
-
         line = F.struct(
             count.alias("tokens"),
             F.xxhash64(count, F.slice(tokens, 1, depth)).alias("leaf"),
-            F.transform(F.sequence(F.lit(0), width - 1), field).alias("fields"),
+            F.transform(tokens, lambda token: F.hash(token)).alias("fields"),
         )
         return F.when(count > 0, F.array(line))
 
@@ -122,18 +116,26 @@ def _masked(token: Column) -> Column:
 
 
 def _templates(lines: DataFrame, similarity: float) -> DataFrame:
-    """The ``template`` of each ``shape``: a hash of its leaf and its constant fields."""
+    """The ``template`` of each ``shape`` with variable fields: a hash of its constant ones.
+
+    A field with a support of 1 needn't vote. If the level is higher it is variable, and otherwise
+    no field is.
+    """
     shapes = lines.groupBy("shape", "leaf", "fields").agg(
         F.count_distinct(F.xxhash64("doc_id", "text_hash")).alias("documents")
     )
+    shapes = shapes.withColumn("width", F.size("fields"))
     fields = shapes.select("*", F.posexplode("fields").alias("at", "value"))
-    fields = fields.select("shape", "documents", F.xxhash64("leaf", "at", "value").alias("field"))
-    support = fields.groupBy("field").agg(F.sum("documents").alias("support"))
-    votes = F.sort_array(F.collect_list(F.struct("support", "field")), asc=False)
-    voted = look_up(fields, support, ["field"], "inner").groupBy("shape").agg(votes.alias("votes"))
-    level = F.element_at("votes", F.ceil(F.size("votes") * similarity).cast("int"))["support"]
+    field = F.xxhash64("leaf", "at", "value").alias("field")
+    fields = fields.select("shape", "width", "documents", field)
+    support = fields.groupBy("field").agg(F.sum("documents").alias("support")).where("support > 1")
+    votes = F.sort_array(F.collect_list(F.struct("support", "field")), asc=False).alias("votes")
+    voted = look_up(fields, support, ["field"], "inner").groupBy("shape", "width").agg(votes)
+    quorum = F.ceil(F.col("width") * similarity).cast("int")
+    level = F.try_element_at("votes", quorum)["support"]
     constant = F.filter("votes", lambda vote: 2 * vote["support"] > level)["field"]
-    return voted.select("shape", F.xxhash64(F.sort_array(constant)).alias("template"))
+    varying = voted.where(level.isNotNull() & (F.size(constant) < F.col("width")))
+    return varying.select("shape", F.xxhash64(F.sort_array(constant)).alias("template"))
 
 
 def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:

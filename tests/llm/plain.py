@@ -107,11 +107,9 @@ def line_templates(texts: dict[int, str]) -> dict[tuple[int, int], tuple]:
         for number, tokens in enumerate(map(SPACED.findall, text.split("\n"))):
             masked = ["<*>" if re.search("[0-9@/]", token) else token for token in tokens]
             tokens = masked if 2 * masked.count("<*>") <= len(tokens) else tokens
-            size, width = len(tokens), min(len(tokens), 16)
-            if size:
-                runs = [tokens[size * k // width : size * (k + 1) // width] for k in range(width)]
-                leaf = size, *tokens[:2]
-                lines[key, number] = tuple((leaf, k, *run) for k, run in enumerate(runs))
+            if tokens:
+                leaf = len(tokens), *tokens[:2]
+                lines[key, number] = tuple((leaf, *field) for field in enumerate(tokens))
     distinct = {(key, fields) for (key, _), fields in lines.items()}
     support = Counter(field for _, fields in distinct for field in fields)
 

@@ -64,3 +64,12 @@ def test_a_long_line_goes_from_two_documents_on(spark):
     texts = [f"{long}\n{shorter}", f"{own}\n{long}", shorter]
     assert cleaned(documents(spark, texts)) == [shorter, own, shorter]
     assert cleaned(documents(spark, texts), keep_first=True) == [texts[0], own, shorter]
+
+
+def test_a_long_notice_with_scattered_variable_words_goes(spark):
+    rng = random.Random(0)
+    notice = prose(rng, 80)
+    texts = [notice.copy() for _ in range(5)]
+    for text in texts:
+        text[7::16] = (prose(rng, 1)[0] for _ in range(5))
+    assert cleaned(documents(spark, texts)) == [""] * 5
