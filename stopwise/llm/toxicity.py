@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.llm.batches import annotate, chunks, lists, tally
+from stopwise.llm.batches import annotate, bounds_of, chunks, lists, ranges, tally
 from stopwise.llm.boosting import sigmoid
 from stopwise.llm.samples import sample_ids, with_texts
 from stopwise.llm.words import ALPHANUMERIC, Words, split_words
@@ -25,6 +25,7 @@ from stopwise.session import materialize_and_measure
 # Beginnings of these lengths let the model recognise inflections that it has never seen.
 STEM_LENGTHS = range(3, 9)
 
+_WINDOW_WORDS = 200
 _MIN_EVIDENCE = 3.0
 _VOTES_PER_TEXT = 3
 _STEPS = 200
@@ -87,7 +88,7 @@ def fit_toxicity(
     terms = list(evidence)
 
     def described(chunk: pa.RecordBatch) -> dict:
-        rows, columns, values = _features(chunk["text"], terms)
+        rows, columns, values = _features(*_numbered(chunk["text"], terms))
         return {"terms": lists(rows, columns, len(chunk)), "sizes": lists(rows, values, len(chunk))}
 
     table = annotate(sample, described, "terms array<int>, sizes array<double>").drop("text")
@@ -102,13 +103,17 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, which is one half or more for texts that the model finds toxic.
 
-    A term counts the same wherever in the text it stands. A null text is empty and gets the model's
-    base score. Every row is scored on its text alone, repeated rows and null ids too, so equal
-    texts tie and an empty table gives no rows. Other columns are kept, unless one is ``score``.
+    It is the highest score of the whole text and of half-overlapping windows that cover it, so no
+    amount of clean text dilutes a toxic passage. A null text is empty and gets the model's base
+    score. Every row is scored on its text alone, repeated rows and null ids too, so equal texts tie
+    and an empty table gives no rows. Other columns are kept, unless one is ``score``.
     """
 
     def predict(chunk: pa.RecordBatch) -> dict:
-        sums = _features(chunk["text"], model.terms).times(model.weights, len(chunk))
+        words, numbers = _numbered(chunk["text"], model.terms)
+        sums = _features(words, numbers).times(model.weights, len(chunk))
+        windows, owners = _windows(words)
+        np.maximum.at(sums, owners, _features(windows, numbers).times(model.weights, len(owners)))
         return {"score": sigmoid(model.bias + sums)}
 
     return annotate(docs, predict, "score double")
@@ -173,9 +178,25 @@ def _terms(words: Words) -> pa.Array:
     return pa.concat_arrays([whole, *(pc.if_else(*pair, None) for pair in zip(fits, stems))])
 
 
-def _features(texts: pa.Array, terms: list[str]) -> Features:
+def _numbered(texts: pa.Array, terms: list[str]) -> tuple[Words, pa.Array]:
+    """The texts' words, and the place in ``terms``, or null, of each of their :func:`_terms`."""
     words = split_words(texts, ALPHANUMERIC)
-    counts, distinct = _term_counts(words, pc.index_in(_terms(words), pa.array(terms, pa.string())))
+    return words, pc.index_in(_terms(words), pa.array(terms, pa.string()))
+
+
+def _windows(words: Words) -> tuple[Words, np.ndarray]:
+    """The windows of the texts that are longer than one, and the text of each. All are full."""
+    stride, spare = _WINDOW_WORDS // 2, words.counts - _WINDOW_WORDS
+    counts = np.where(spare > 0, -(-spare // stride) + 1, 0)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    starts = np.minimum(stride * ranges(np.zeros_like(counts), counts), spare[owners])
+    sizes = np.full(len(owners), _WINDOW_WORDS)
+    places = ranges(words.bounds[owners] + starts, sizes)
+    return Words(words.ids[places], words.vocabulary, bounds_of(sizes), words.edges[places]), owners
+
+
+def _features(words: Words, numbers: pa.Array) -> Features:
+    counts, distinct = _term_counts(words, numbers)
     # In a text of ordinary length a word counts about 1, and in the shortest about 3.
     return counts._replace(values=counts.values * np.sqrt(200 / (20 + distinct[counts.rows])))
 
