@@ -19,6 +19,20 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def sifted(rows: DataFrame, keys: DataFrame, key: str, bits: int = 1 << 24) -> DataFrame:
+    """All ``rows`` whose ``key`` is among ``keys``, and few others, without shuffling them.
+
+    The keys are hashed into a bitmap of so many ``bits``, which bounds the broadcast however many
+    keys there are. The fuller it gets the more other rows pass, so these must do no harm.
+    """
+    slot = F.pmod(F.xxhash64(key), bits)
+    word, bit = F.shiftright(slot, 6), (slot % 64).cast("int")
+    ones = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+    bitmap = keys.groupBy(word.alias("_word")).agg(ones.alias("_ones"))
+    is_set = (word == F.col("_word")) & (F.getbit("_ones", bit) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def with_least(rows: DataFrame, table: DataFrame, key: str, column: str) -> DataFrame:
     """Add the least non-null ``column`` that ``table`` gives each row's ``key``, or else null.
 

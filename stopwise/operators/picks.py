@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from stopwise.functions import ColumnOrName
 
+_LOTS = 256
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
@@ -20,6 +22,18 @@ def top_per_key(
     return ranked.where(F.col(rank) <= count).withColumn(rank, F.col(rank).cast("long"))
 
 
+def top_of_many(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, rank: str
+) -> DataFrame:
+    """Like :func:`top_per_key`, for a large ``count`` or for keys that every map task holds.
+
+    The best of each of some lots are found first, so a key's last task reads a bounded number.
+    """
+    dealt = rows.withColumn("_lot", F.pmod(F.xxhash64(*rows.columns), _LOTS))
+    finalists = top_per_key(dealt, [*keys, "_lot"], order, count, rank).drop("_lot", rank)
+    return top_per_key(finalists, keys, order, count, rank)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The first whole row of each key in ``order``."""
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopwise.operators import ordered
+from stopwise.operators.joins import sifted
 from stopwise.operators.profiling import profile_epochs, sample_groups
 from stopwise.operators.quantiles import quantile, ranked_values
 from stopwise.operators.spatial import nearest_within, pairs_within
@@ -224,3 +225,11 @@ def test_histories_come_in_fetch_order_within_their_bounds(spark, awkward_dir):
 def test_the_latest_cycle_of_any_realtime_table(spark, awkward_dir, table):
     cycles = grouped(read_table(awkward_dir, table), lambda row: row["fetched_at"])
     assert_same_rows(lookups.latest_cycle(spark, awkward_dir, table), cycles[max(cycles)])
+
+
+@pytest.mark.parametrize("bits, most", [(64, 1000), (1 << 24, 105)])
+def test_sifting_loses_no_wanted_row_however_full_the_bitmap_is(spark, bits, most):
+    rows = spark.range(1000).selectExpr("nullif(id, 0) AS key")
+    wanted = rows.where("key IS NULL OR key % 10 = 0")
+    passed = sifted(rows, wanted, "key", bits)
+    assert wanted.subtract(passed).isEmpty() and passed.count() <= most
