@@ -10,7 +10,7 @@ from stopwise.functions.geo import valid_position
 from stopwise.functions.timetable import clock_seconds, decimal_number, sequence_number
 from stopwise.operators.joins import look_up
 from stopwise.operators.subset import Timetable
-from stopwise.session import materialize, materialize_and_measure
+from stopwise.session import materialize
 from stopwise.sources.timetable_csv import parse_blocks, screen_archives, unpack_blocks
 
 # The timetable table that defines each kind of id.
@@ -177,9 +177,8 @@ def _first_and_last_stop_times(archives: DataFrame) -> DataFrame:
             .selectExpr("stack(2, oldest, false, newest, true) AS (archive_id, is_newest)")
         )
         blocks = unpack_blocks(unopened.join(ends, "archive_id", "left_semi"), member)
-        blocks, found = materialize_and_measure(blocks, "blocks", damaged=F.count("problem"))
-        unpacked.append(blocks)
-        if not found["damaged"]:
+        unpacked.append(blocks.where("problem IS NULL"))
+        if blocks.where("problem IS NOT NULL").isEmpty():
             return reduce(DataFrame.union, unpacked).join(ends, "archive_id")
         unopened = unopened.join(blocks, "archive_id", "left_anti")
         listed = listed.join(blocks.where("problem IS NOT NULL"), "archive_id", "left_anti")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.jobs.compaction import compact
 from stopwise.jobs.refresh import refresh_schedule
+from stopwise.jobs.upkeep import LIVE_FOLDER, free_store, register_store
 from stopwise.operators.flatten import flatten_feed
 from stopwise.operators.subset import DEFAULT_AGENCY
 from stopwise.plans.catalog import Job, all_jobs
@@ -18,7 +19,6 @@ from stopwise.sources.landing import scan_schedule_archives, stream_feed_snapsho
 from stopwise.sources.tables import Tables
 from stopwise.storage.realtime import RealtimeStore
 from stopwise.storage.schedule import ScheduleStore
-from stopwise.storage.views import Views
 from stopwise.streaming import monitors
 from stopwise.streaming.ingest import Payloads, ingest_once, ingest_stream
 from stopwise.streaming.runner import (
@@ -75,7 +75,7 @@ def _describe(name: str) -> str:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
     """Store the realtime payloads that are waiting in a landing folder."""
-    payloads = Payloads.from_landing(spark, options.landing)
+    payloads = Payloads.from_landing(spark, options.landing, options.archive)
     store = RealtimeStore(spark, options.store, options.null_routes)
     if options.follow is None:
         return ingest_once(payloads, store, options.strict)
@@ -92,15 +92,23 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Sort a store that nothing is writing to, and print the folders that it no longer uses."""
-    for name, table in RealtimeStore(spark, options.store).tables.items():
-        log.info("%s: rewrote %d days", name, compact(table))
-        for folder in table.superseded():
-            print(folder)
+    store = RealtimeStore(spark, options.store)
+    for name, table in store.tables.items():
+        log.info("%s: rewrote %d partitions", name, compact(table))
+    store.settle()
+    _leftovers(spark, options)
+
+
+def _leftovers(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print the bytes and path of each folder that a store no longer uses, for you to delete."""
+    for leftover in free_store(spark, options.store):
+        if leftover.bytes_left:
+            print(leftover.bytes_left, leftover.path, sep="\t")
 
 
 def _register(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Name a store's tables in a database of the catalog, and keep them current from now on."""
-    return spark.sql(f"SHOW VIEWS IN {Views(spark, options.store).register(options.database)}")
+    return spark.sql(f"SHOW TABLES IN {register_store(spark, options.store, options.database)}")
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -114,7 +122,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         return flatten_feed(stream_feed_snapshots(spark, options.landing, name), name)
 
     watch, *inputs = _MONITORS[options.monitor]
-    path = f"{options.store}/live/{options.monitor}"
+    path = f"{options.store}/{LIVE_FOLDER}/{options.monitor}"
     return watch(*map(source, inputs), path, options.follow).result()
 
 
@@ -170,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = add(_ingest, "landing", "store", follows=True)
     ingest.add_argument("--strict", action="store_true", help="fail on a malformed payload")
+    ingest.add_argument("--archive", metavar="FOLDER", help="move ingested payloads there")
     ingest.add_argument(
         "--null-routes",
         choices=["distinct", "equal"],
@@ -178,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     add(_refresh, "landing", "store").add_argument("--agency", default=DEFAULT_AGENCY)
     add(_compact, "store")
+    add(_leftovers, "store")
     add(_register, "store").add_argument("database")
     add(_watch, "landing", "store", follows=True).add_argument("monitor", choices=_MONITORS)
     run = add(_run, "data")

@@ -13,7 +13,6 @@ from stopwise.session import side_by_side
 from stopwise.sources.protobuf import decode_feeds
 from stopwise.storage.periods import periods_of, rows_within
 from stopwise.storage.realtime import RealtimeStore
-from stopwise.storage.table import Part, Table
 
 _IDENTITY = ["snapshot_id", "publisher", "fetched_at"]
 _BACKFILL = "backfill"
@@ -31,49 +30,44 @@ def store_payloads(
     snapshots: DataFrame,
     feed: str,
     store: RealtimeStore,
-    batch: Mapping[str, int] | None = None,
+    progress: Mapping[str, int] | None = None,
     strict: bool = False,
+    may_repeat: bool = False,
 ) -> Counts | None:
     """Flatten the payloads of ``feed`` that the store hasn't had, and append or merge them.
 
-    A stream gives its name and the number of its ``batch``. A replayed batch is skipped, and has no
-    counts. Empty payloads are passed over. Malformed ones are set aside or, if ``strict``, fail the
-    batch before anything is stored.
+    A stream gives its name and the number of its batch as ``progress``, and says whether it
+    ``may_repeat`` payloads of its earlier batches. A replayed batch is skipped, and has no counts.
+    Empty payloads are passed over. Malformed ones are set aside or, if ``strict``, fail the batch
+    before anything is stored.
     """
     table, receipts = store.tables[feed], store.receipts(feed)
-    _commit_receipts(table, receipts)
-    if table.has_applied(batch):
+    if table.has_applied(progress):
         return None
+    fields, flatten = FLATTENERS[feed]
     payloads = snapshots.where((F.col("feed") == feed) & (F.length("content") > 0))
-    sources = {*table.version().marks.get("sources", []), *(batch or [_BACKFILL])}
-    # A stream's checkpoint already keeps it from repeating itself.
-    if receipts.parts() and (not batch or len(sources) > 1):
-        received = rows_within(receipts, "fetched_at", periods_of(payloads, "fetched_at"))
-        payloads = payloads.join(received, _IDENTITY, "left_anti")
+    with table.batch(progress) as batch:
+        sources = sorted({*batch.progress.get("sources", []), *(progress or [_BACKFILL])})
+        batch.progress["sources"] = sources
+        # A stream's checkpoint already keeps it from repeating itself.
+        if (may_repeat or not progress or len(sources) > 1) and receipts.partitions():
+            received = rows_within(receipts, "fetched_at", periods_of(payloads, "fetched_at"))
+            payloads = payloads.join(received, _IDENTITY, "left_anti")
 
-    fields, flatten = FLATTENERS[feed]
-    decoded = decode_feeds(payloads, fields, keep_content=True)
-    decoded = decoded.withColumn("content", F.when(F.isnotnull("error"), F.col("content")))
-    decoded = (fail_on_malformed(decoded) if strict else decoded).persist()
-    read, rows = Observation(), flatten(decoded)
-    taken = decoded.observe(read, *map(F.expr, ["count(*) snapshots", "count(error) rejected"]))
-    try:
-        # Counting fills the cache, so that the two writes don't both decode a payload.
-        rows_decoded = rows.count()
-        (add, drop, marks), staged = side_by_side(
-            store.spark, lambda: store.stage(feed, rows), lambda: receipts.stage(taken, "appended")
-        )
-    finally:
-        decoded.unpersist()
-    table.commit(add, drop, {**marks, **(batch or {}), "sources": [*sources], "receipts": staged})
-    _commit_receipts(table, receipts)
-    tidy(table)
-    tidy(receipts)
+        decoded = decode_feeds(payloads, fields, keep_content=True)
+        decoded = decoded.withColumn("content", F.when(F.isnotnull("error"), F.col("content")))
+        decoded = (fail_on_malformed(decoded) if strict else decoded).persist()
+        read, rows = Observation(), flatten(decoded)
+        taken = decoded.observe(read, *map(F.expr, ["count(*) snapshots", "count(error) rejected"]))
+        try:
+            # Counting fills the cache, so that the two writes don't both decode a payload.
+            rows_decoded = rows.count()
+            side_by_side(
+                store.spark,
+                lambda: store.write(batch, feed, rows),
+                lambda: batch.write(receipts, taken),
+            )
+        finally:
+            decoded.unpersist()
+    tidy(batch)
     return Counts(**read.get, rows_decoded=rows_decoded)
-
-
-def _commit_receipts(table: Table, receipts: Table) -> None:
-    """The commit of a batch's rows names its receipts, so a crash can't part the two for long."""
-    named = table.version().marks.get("receipts", [])
-    if receipts.version().marks.get("receipts", []) != named:
-        receipts.commit([Part(*part) for part in named], marks={"receipts": named})

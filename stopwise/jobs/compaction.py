@@ -1,14 +1,20 @@
-"""Rewrite the many small files of a polled table into a few sorted ones per day."""
+"""Rewrite the many small files of a polled table into a few sorted ones per partition."""
 
 import math
 from collections import Counter
+from collections.abc import Sequence
+from contextlib import suppress
 
-from stopwise.storage.table import Kind, Part, Table
+from pyspark.sql import DataFrame
+
+from stopwise.storage.files import is_own
+from stopwise.storage.table import Batch, ConcurrentWriteError, Table, batch_number, is_arranged
 
 ROWS_PER_FILE = 10_000_000
 WRITES_PER_MERGE = 30
 
 _FEW_FILES = 4
+_FEW_ROWS = 50_000
 
 
 class CompactionError(RuntimeError):
@@ -16,50 +22,85 @@ class CompactionError(RuntimeError):
 
 
 def compact(table: Table) -> int:
-    """Leave every day in one sorted part, and return the number of days that were rewritten."""
-    parts = table.parts()
-    per_day = Counter(part.day for part in parts)
-    chosen = [part for part in parts if part.kind != "sorted" or per_day[part.day] > 1]
-    expected = _rows_per_day(table, chosen)
-    # A day that adopted files also hold would otherwise end up in two parts again.
-    alongside = [part for part in parts if part not in chosen and part.day in expected]
-    expected += _rows_per_day(table, alongside)
-    if chosen:
-        _rewrite(table, chosen + alongside, expected, "sorted")
-    return len(expected)
-
-
-def tidy(table: Table) -> None:
-    """Merge small writes once there are many. A table's writer calls this between its batches.
-
-    Appended writes are merged with each other, and merged ones likewise. So a row is rewritten
-    twice, and a day of polls leaves a handful of parts. The newest write is left alone, as the next
-    batch may replace its rows.
+    """Leave every partition in a few sorted files, and return how many had to be rewritten.
+
+    If a batch is committed meanwhile, the work is done once more so as to include it.
+    """
+
+    def attempt() -> int:
+        untidy = [
+            partition
+            for partition, files in _files(table).items()
+            if len(set(map(batch_number, files))) > 1 or not all(map(is_arranged, files))
+        ]
+        if untidy:
+            _rewrite(table, untidy)
+        return len(untidy)
+
+    with suppress(ConcurrentWriteError):
+        return attempt()
+    return attempt()
+
+
+def tidy(batch: Batch) -> None:
+    """Compact the partitions that a committed batch appended to, once they have many small files.
+
+    A partition is rewritten when it has grown by half, so the work stays in proportion to the rows
+    that arrive. One with files of an earlier run is left alone: those couldn't be freed, and it
+    would take up its space twice.
     """
-    for kind, result in (("appended", "merged"), ("merged", "sorted")):
-        parts = [part for part in table.parts() if part.kind == kind]
-        older = [part for part in parts if part.write != parts[-1].write]
-        if len({part.write for part in older}) >= WRITES_PER_MERGE:
-            _rewrite(table, older, _rows_per_day(table, older), result)
+    for write in batch.writes:
+        if not write.arranged:
+            table = write.table
+            listed = _files(table, write.partitions - write.replacing)
+            if crowded := [each for each, files in listed.items() if _is_crowded(table, files)]:
+                _rewrite(table, crowded)
+
+
+def load_arranged(table: Table, rows: DataFrame) -> None:
+    """Add ``rows`` to a new table, in the form that compaction would give them."""
+    with table.batch() as batch:
+        _write_sorted(batch, table, rows.withColumn(*table.partitioning[:2]))
+
 
+def _rewrite(table: Table, partitions: Sequence[str]) -> None:
+    with table.batch() as batch:
+        _write_sorted(batch, table, table.read(partitions, with_partition=True), partitions)
 
-def _rewrite(table: Table, parts: list[Part], expected: Counter, kind: Kind) -> None:
-    """Replace ``parts`` in one step, after comparing the new row counts day by day.
 
-    Rows are range-partitioned by day and the table's sort columns. A key then lies in few files,
-    and a busy day or key is still split over as many tasks as it needs.
+def _write_sorted(
+    batch: Batch, table: Table, rows: DataFrame, replacing: Sequence[str] = ()
+) -> None:
+    """Write ``rows``, and fail the batch unless each partition has got as many as it should.
+
+    Rows are range-partitioned by partition and the table's sort columns. A key then lies in few
+    files, and a busy day or key is still split over as many tasks as it needs.
     """
+    name = table.partitioning.name
+
+    def counts(counted: DataFrame) -> Counter:
+        return Counter(dict(counted.groupBy(counted[name].cast("string")).count().collect()))
+
+    expected = counts(rows)
     # Smaller files are accepted where cores would otherwise stand idle.
     busy_cores = min(table.spark.sparkContext.defaultParallelism, _FEW_FILES * len(expected))
-    files = max(math.ceil(expected.total() / ROWS_PER_FILE), busy_cores, 1)
-    rows = table.scan(parts, with_day=True)
-    staged = table.stage(rows.repartitionByRange(files, *table.day, *table.sort_by), kind)
-    if _rows_per_day(table, staged) != expected:
-        raise CompactionError(table.folder.uri)
-    table.commit(staged, parts)
-
-
-def _rows_per_day(table: Table, parts: list[Part]) -> Counter:
-    if not parts:
-        return Counter()
-    return Counter(dict(table.scan(parts, with_day=True).groupBy(*table.day).count().collect()))
+    total = expected.total()
+    files = max(math.ceil(total / ROWS_PER_FILE), min(busy_cores, total // _FEW_ROWS), 1)
+    ranged = rows.repartitionByRange(files, name, *table.sort_by)
+    if counts(batch.write(table, ranged, replacing, arranged=True).rows()) != expected:
+        raise CompactionError(table.location)
+
+
+def _files(table: Table, partitions: set[str] | None = None) -> dict[str, list[str]]:
+    return {
+        partition: [f"{folder}/{name}" for name in table.folder.children(folder)]
+        for partition, folder in table.folders(partitions).items()
+    }
+
+
+def _is_crowded(table: Table, files: Sequence[str]) -> bool:
+    writes = {batch_number(file) for file in files if not is_arranged(file)}
+    if len(writes) < WRITES_PER_MERGE or not all(map(is_own, files)):
+        return False
+    settled = sum(table.folder.size(file) for file in files if is_arranged(file))
+    return 2 * table.folder.size(files[0].rpartition("/")[0]) >= 3 * settled

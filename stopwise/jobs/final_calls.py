@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from stopwise.analytics.observations import CALL_KEY, IS_DATED_RUN
 from stopwise.functions.timetable import calendar_date
-from stopwise.jobs.compaction import tidy
 from stopwise.jobs.progress import pending_days
 from stopwise.schemas import INSTANT, TRIP_UPDATES, schema_of
-from stopwise.storage.table import Table
+from stopwise.storage.table import Partitioning, Table
 from stopwise.storage.upsert import upsert
 
 FINAL_CALLS = schema_of(TRIP_UPDATES, first_fetched_at=INSTANT)
@@ -19,7 +18,7 @@ FINAL_CALLS = schema_of(TRIP_UPDATES, first_fetched_at=INSTANT)
 
 def final_calls_table(spark: SparkSession, path: str) -> Table:
     """The table at ``path``. Filed by service date, a day of the log touches few of its days."""
-    service_date = ("service_date", calendar_date(F.translate("start_date", "-", "")))
+    service_date = Partitioning("service_date", calendar_date(F.translate("start_date", "-", "")))
     return Table(spark, path, FINAL_CALLS, service_date, sort_by=CALL_KEY)
 
 
@@ -28,14 +27,14 @@ def merge_final_calls(
 ) -> None:
     """Merge the :func:`pending_days` of the prediction log in ``files``, or just those in ``days``.
 
-    Only those days of the log are read, and only the parts that hold their calls are rewritten.
+    Only those days of the log are read, and only the service dates of their calls are rewritten.
     Days may be merged in any order and more than once.
     """
     rows, marks = pending_days(files, table, days)
     if marks:
         incoming = rows.where(IS_DATED_RUN).withColumn("first_fetched_at", F.col("fetched_at"))
-        upsert(table, incoming.select(*FINAL_CALLS.names), CALL_KEY, _last_word, marks)
-        tidy(table)
+        with table.batch(marks) as batch:
+            upsert(batch, table, incoming.select(*FINAL_CALLS.names), _last_word)
 
 
 def _last_word(rows: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def pending_days(
     inventory = _inventory(files, table) if files else table.spark.createDataFrame([], _INVENTORY)
     if among is not None:
         inventory = inventory.where(F.col("fetch_date").isin([as_utc(d).date() for d in among]))
-    reached = table.version().marks
+    reached = table.progress()
     totals = inventory.groupBy("fetch_date").sum("count").collect()
     grown = {day: count for day, count in totals if count > reached.get(day.isoformat(), 0)}
     is_pending = F.col("fetch_date").isin(list(grown))
@@ -43,7 +43,7 @@ def _inventory(files: Sequence[str], table: Table) -> DataFrame:
     kept = Table(table.spark, f"{table.folder.uri}/inventory", _INVENTORY)
     identity = [f"_metadata.{name}" for name in _FILE.names]
     counts, uncounted = kept.read(), files
-    if kept.parts():
+    if kept.partitions():
         listed = table.spark.read.load(list(map(unquote, files)), "binaryFile").select(*identity)
         counts = counts.join(listed, _FILE.names, "left_semi")
         uncounted = [row.file_path for row in listed.join(counts, _FILE.names, "anti").collect()]

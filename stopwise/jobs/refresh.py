@@ -1,7 +1,7 @@
 """Replace each publisher's stored timetable by one agency's part of its newest usable archive."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from stopwise.operators.picks import greatest_per_key
 from stopwise.operators.subset import DEFAULT_AGENCY, ID_COLUMNS, subset_schedule
 from stopwise.schemas import TIMETABLE_TABLES
 from stopwise.session import materialize, materialize_and_measure, side_by_side, temporary_tables
+from stopwise.sources.archives import as_files
 from stopwise.sources.timetable_csv import parse_blocks, screen_archives, unpack_blocks
 from stopwise.storage.realtime import RealtimeStore
 from stopwise.storage.schedule import Draft, ScheduleStore
@@ -29,12 +30,13 @@ def refresh_schedule(
     An archive is usable if it unpacks, has the four members with their id columns, and gives the
     agency at least one stop time. So a broken download or a renamed agency never wipes a timetable.
     All new archives are screened, but only a publisher's newest is unpacked, and an older one only
-    if that proves unusable. Rejected archives stay listed with their problems in
-    ``store.rejections``. Any realtime tables that the store lacks are created too.
+    if that proves unusable. Each of its members is inflated by a task of its own. Rejected archives
+    stay listed with their problems in ``store.rejections``. Any realtime tables that the store
+    lacks are created too.
     """
     spark = archives.sparkSession
-    RealtimeStore(spark, store.root).create_tables()
-    with temporary_tables(spark):
+    RealtimeStore(spark, store.root).create_tables().write_scripts()
+    with temporary_tables(spark), store.drafting() as draft:
         contenders = _not_superseded(archives, store, agency_id)
         screened = materialize(screen_archives(contenders, _MEMBERS, agency_id), "screened")
         earlier = store.rejections.read().join(screened, "archive_id", "left_anti")
@@ -43,39 +45,45 @@ def refresh_schedule(
         while failures != 0:
             newest = greatest_per_key(waiting, ["publisher"], ["fetched_at", "archive_id"])
             tried = archives.join(newest, "archive_id", "left_semi")
-            drafted, failed, failures = _draft(tried, Draft(store), agency_id)
+            drafted, failed, failures = _draft(tried, draft, agency_id)
             editions.append(drafted)
             rejected.append(failed)
             waiting = waiting.join(failed, "publisher", "semi").join(failed, "archive_id", "anti")
+        problems = reduce(DataFrame.union, [rows.select(*_ARCHIVE, "problem") for rows in rejected])
         side_by_side(
             spark,
-            lambda: store.rejections.replace(reduce(DataFrame.unionByName, rejected)),
-            lambda: store.publish(reduce(DataFrame.unionByName, editions)),
+            lambda: draft.batch.write(store.rejections, problems, store.rejections.partitions()),
+            lambda: draft.supersede(reduce(DataFrame.unionByName, editions)),
         )
-    log.info("schedule refreshed; rejected archives are in %s", store.rejections.folder.uri)
+    log.info("schedule refreshed; rejected archives are in %s", store.rejections.location)
     return store.sizes()
 
 
 def _draft(archives: DataFrame, draft: Draft, agency_id: str) -> tuple[DataFrame, DataFrame, int]:
     """Cut one archive per publisher: the usable ones' editions, the others, and their number."""
-    blocks = materialize(unpack_blocks(archives.select(*_ARCHIVE, "content"), _MEMBERS), "blocks")
+    blocks = unpack_blocks(as_files(archives), _MEMBERS)
     timetables = {
         name: parse_blocks(blocks.where(F.col("member") == f"{name}.txt"), schema.names)
         for name, schema in TIMETABLE_TABLES.items()
     }
-    cut = subset_schedule(timetables, agency_id, within=["publisher"], keep=draft.write)
-    served = cut["stop_times"].select("publisher").distinct()
+
+    def keep(rows: DataFrame, name: str) -> DataFrame:
+        return draft.write(rows, name) if name == "stop_times" else rows
+
+    # The stop times go first, as they tell which publishers' other tables are wanted.
+    cut = subset_schedule(timetables, agency_id, within=["publisher"], keep=keep)
+    served = cut.pop("stop_times").select("publisher").distinct()
     problem = F.coalesce("problem", F.lit(f"no stop times for agency {agency_id}")).alias("problem")
     failed = blocks.select(*_ARCHIVE, problem).join(served, "publisher", "left_anti").distinct()
-    (failed, size), _ = side_by_side(
+    others = {name: look_up(rows, served, ["publisher"], "left_semi") for name, rows in cut.items()}
+    (failed, size), *_ = side_by_side(
         archives.sparkSession,
         lambda: materialize_and_measure(failed, "failed", archives=F.count("*")),
-        lambda: draft.write(cut["stops"], "stops"),
+        *(partial(draft.write, rows, name) for name, rows in others.items()),
     )
     table_name = F.substring_index("member", ".", 1).alias("table_name")
     editions = blocks.select(*_ARCHIVE, table_name, "header", F.lit(agency_id).alias("agency_id"))
-    usable = editions.join(failed, "publisher", "left_anti").distinct()
-    return draft.with_sizes(usable), failed, size["archives"]
+    return editions.join(failed, "publisher", "left_anti").distinct(), failed, size["archives"]
 
 
 def _not_superseded(archives: DataFrame, store: ScheduleStore, agency_id: str) -> DataFrame:
@@ -83,5 +91,5 @@ def _not_superseded(archives: DataFrame, store: ScheduleStore, agency_id: str) -
     age = F.struct("fetched_at", "archive_id")
     editions = store.editions.read().where(F.col("agency_id") == agency_id)
     published = editions.groupBy("publisher").agg(F.max(age).alias("published"))
-    dated = look_up(archives.select(*_ARCHIVE, "content"), published, ["publisher"])
+    dated = look_up(archives, published, ["publisher"])
     return dated.where(F.col("published").isNull() | (age > F.col("published"))).drop("published")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stopwise.functions.times import utc_date
 from stopwise.functions.timetable import sequence_number
 from stopwise.operators.joins import look_up
 from stopwise.session import materialize_and_measure
@@ -29,6 +30,9 @@ def latest_cycle(rows: DataFrame) -> DataFrame:
 def latest_cycle_per_key(rows: DataFrame, key: str, broadcast_bytes: int = 32 << 20) -> DataFrame:
     """For each value of ``key``, all rows of the newest cycle that holds it.
 
+    A first scan reads two columns to find those cycles. The second reads only the days that hold
+    one, if ``rows`` are partitioned by ``fetch_date``, and skips all that is older in any case.
+
     The log is never shuffled whole. If the keys measure at most ``broadcast_bytes`` they go to it.
     Otherwise each input split passes on only its own newest rows of each key. Those are joined on
     key and cycle together, so a hot key is spread over its cycles.
@@ -37,7 +41,12 @@ def latest_cycle_per_key(rows: DataFrame, key: str, broadcast_bytes: int = 32 <<
         rows.groupBy(key).agg(F.max("fetched_at").alias("fetched_at")),
         "newest-cycles",
         bytes=F.zeroifnull(F.sum(F.octet_length(key) + _ROW_OVERHEAD_BYTES)),
+        days=F.collect_set(F.unix_date(utc_date("fetched_at"))),
+        micros=F.zeroifnull(F.min(F.unix_micros("fetched_at"))),
     )
+    if "fetch_date" in rows.columns:
+        rows = rows.where(F.unix_date("fetch_date").isin(size["days"])).drop("fetch_date")
+    rows = rows.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(size["micros"])))
     if size["bytes"] <= broadcast_bytes:
         return look_up(rows, F.broadcast(newest), [key, "fetched_at"], "left_semi")
     in_split = Window.partitionBy("_split", key).orderBy(F.desc("fetched_at"))

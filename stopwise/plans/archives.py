@@ -1,4 +1,7 @@
-"""Jobs over downloaded timetable archives."""
+"""Jobs over downloaded timetable archives.
+
+Archives are the files in ``landing_dir``, of any size, or else the table ``schedule_archives``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,64 +23,77 @@ def refresh_schedule(
 ) -> DataFrame:
     """Store one agency's part of each publisher's newest usable archive, and report its size.
 
-    Timetables change rarely, so this is run apart from ingestion, about daily. Archives come from
-    ``landing_dir``, or else from the table ``schedule_archives``. If a publisher's newest is broken
-    or has lost the agency, the one before it is used.
+    Timetables change rarely, so this is run apart from ingestion, about daily. If a publisher's
+    newest archive is broken or has lost the agency, the one before it is used.
     """
-    if landing_dir:
-        downloads = landing.scan_schedule_archives(spark, landing_dir)
-    else:
-        downloads = Tables(spark, data_dir)["schedule_archives"]
     store = ScheduleStore(spark, out_dir or scratch_path(spark, "store"))
-    return refresh.refresh_schedule(downloads, store, agency_id)
+    sizes = refresh.refresh_schedule(_downloads(spark, data_dir, landing_dir), store, agency_id)
+    store.editions.settle()
+    return sizes
 
 
-def list_archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_archive_members(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None
+) -> DataFrame:
     """The entries of every archive, or a row of nulls for one that doesn't open.
 
     Only the ZIP directories are read, so this is a cheap first look when a refresh rejects a
     download.
     """
-    return archives.list_archive_members(Tables(spark, data_dir)["schedule_archives"])
+    return archives.list_archive_members(_downloads(spark, data_dir, landing_dir))
 
 
 def extract_schedule_archives(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:
     """Unpack the four timetable files of every complete archive, and list them.
 
     The rejected archives are in the table ``<out_dir>/report`` with their problems.
     """
-    downloads = Tables(spark, data_dir)["schedule_archives"]
+    downloads = _downloads(spark, data_dir, landing_dir)
     staging_dir = out_dir or scratch_path(spark, "staging")
     files, _ = archives.extract_schedule_archives(downloads, staging_dir)
     return files
 
 
 def read_schedule_table(
-    spark: SparkSession, data_dir: str, member: str = "routes.txt", extra_columns: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    member: str = "routes.txt",
+    extra_columns: bool = False,
+    landing_dir: str | None = None,
 ) -> DataFrame:
     """The records of one CSV member of every archive as text, with extra columns if asked."""
-    downloads = Tables(spark, data_dir)["schedule_archives"].select("archive_id", "content")
+    downloads = _downloads(spark, data_dir, landing_dir).drop("publisher", "fetched_at")
     records = timetable_csv.read_schedule_table(downloads, member)
     return records if extra_columns else records.drop("extra_columns")
 
 
-def union_stop_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def union_stop_times(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, landing_dir: str | None = None
+) -> DataFrame:
     """Gather every archive's ``stop_times.txt`` into one Parquet table, and read it back.
 
     Rows keep their archive and publisher, so timetables can be studied across editions without
     unpacking again. An archive needs no other member to be included.
     """
-    downloads = Tables(spark, data_dir)["schedule_archives"].drop("fetched_at")
+    downloads = _downloads(spark, data_dir, landing_dir).drop("fetched_at")
     records = timetable_csv.read_schedule_table(downloads, "stop_times.txt")
     return save(records, out_dir or scratch_path(spark, "stop-times")).drop("extra_columns")
 
 
-def schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def schedule_changes(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None
+) -> DataFrame:
     """How each publisher's trips differ between its first readable archive and its last.
 
     Shows what a timetable change really touched. A trip is added, removed or changed, and a call
     with a new time counts as one removed and one added.
     """
-    return integrity.schedule_changes(Tables(spark, data_dir)["schedule_archives"])
+    return integrity.schedule_changes(_downloads(spark, data_dir, landing_dir))
+
+
+def _downloads(spark: SparkSession, data_dir: str, landing_dir: str | None) -> DataFrame:
+    if landing_dir:
+        return landing.scan_schedule_archives(spark, landing_dir)
+    return Tables(spark, data_dir)["schedule_archives"]

@@ -17,3 +17,6 @@ TRAVEL_DAY = "2025-03-10"
 
 # Models learn from what came before this moment, and are scored on the rest.
 CUTOFF = "2025-03-10 00:00:00+00:00"
+
+# A store's first timetable comes from the archives that were fetched before this moment.
+FIRST_REFRESH = "2025-03-09 00:00:00+00:00"

@@ -1,9 +1,10 @@
 """Jobs that take captured realtime payloads into the stored tables.
 
-The store in ``out_dir`` starts as the data folder's realtime tables, which are adopted where they
-lie rather than copied, and are never changed.
+A new store in ``out_dir`` is first loaded with the data folder's realtime tables, which are never
+changed.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.times import utc_date
 from stopwise.jobs.batches import store_payloads
-from stopwise.operators.alerts import merge_actions
+from stopwise.jobs.upkeep import register_store
+from stopwise.operators.alerts import ALERT_KEY, ALERT_ORIGIN, merge_actions
 from stopwise.operators.flatten import flatten_feed
 from stopwise.operators.quarantine import unusable_payloads
 from stopwise.schemas import FEEDS
-from stopwise.session import save, scratch_path
+from stopwise.session import materialize, save, scratch_path
 from stopwise.sources import landing
 from stopwise.sources.tables import Tables
 from stopwise.streaming import ingest
@@ -31,7 +33,7 @@ def create_tables(
 
     The tables are named in ``database`` of the session's catalog, and described as SQL sees them.
     """
-    database = Tables(spark, data_dir).realtime_store(out_dir).views.register(database)
+    database = register_store(spark, Tables(spark, data_dir).realtime_store(out_dir).path, database)
     described = [
         rows.agg(
             F.lit(name).alias("table_name"),
@@ -49,17 +51,18 @@ def ingest_once(
     out_dir: str | None = None,
     landing_dir: str | None = None,
     strict: bool = False,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Store every payload that is still waiting, and count payloads and rows for each table.
 
     This is the job to schedule when minutes of latency are fine. Payloads come from
     ``landing_dir``, or else from the table ``feed_snapshots``. Malformed ones go to the store's
     quarantine unless ``strict`` is set. Run again on the same ``out_dir``, it takes only files
-    added since.
+    added since. Landed files move on to any ``archive_dir``, so that later runs needn't list them.
     """
     tables = Tables(spark, data_dir)
     store = tables.realtime_store(out_dir)
-    return ingest.ingest_once(_payloads(tables, landing_dir), store, strict)
+    return ingest.ingest_once(_payloads(tables, landing_dir, archive_dir), store, strict)
 
 
 def ingest_stream(
@@ -69,16 +72,17 @@ def ingest_stream(
     landing_dir: str | None = None,
     follow: bool = False,
     interval_seconds: int = DEFAULT_INTERVAL_SECONDS,
+    archive_dir: str | None = None,
 ) -> DataFrame:
     """Stream payloads into the store, then summarise it by table, fetch date and route.
 
     With ``follow`` it looks for new payloads every ``interval_seconds``, but at most every 15,
     until it is interrupted. Otherwise it ends once it has caught up. Each batch's row counts are
-    logged.
+    logged. Landed files move on to any ``archive_dir``, so that triggers list only new ones.
     """
     tables = Tables(spark, data_dir)
     store = tables.realtime_store(out_dir)
-    payloads = _payloads(tables, landing_dir)
+    payloads = _payloads(tables, landing_dir, archive_dir)
     ingest.ingest_stream(payloads, store, interval_seconds if follow else None)
     stored = [
         store.read(name).selectExpr(f"'{name}' table_name", "route_id", "entity_id", "fetched_at")
@@ -135,9 +139,11 @@ def upsert_alerts_one_per_key(
     updated where a payload displaced the stored row, and kept otherwise.
     """
     tables = Tables(spark, data_dir)
-    store = tables.realtime_store(out_dir, null_keys="equal")
-    before = store.tables["alerts"].read()
+    store = tables.realtime_store(out_dir, null_keys="equal", names=["alerts"])
+    before = store.tables["alerts"].read().select(*ALERT_KEY, "fetched_at", *ALERT_ORIGIN.names)
+    before = materialize(before, "alerts-before")
     store_payloads(tables["feed_snapshots"], "alerts", store)
+    store.settle()
     return merge_actions(before, store.tables["alerts"].read())
 
 
@@ -175,26 +181,35 @@ def quarantine_bad_payloads(
 
 
 def scan_feed_snapshots(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    feeds: Sequence[str] | None = None,
+    since: str | None = None,
+    until: str | None = None,
 ) -> DataFrame:
-    """Replay the captured payloads into a landing folder, and take stock of the files there."""
+    """Replay the captured payloads into a landing folder, and take stock of the files there.
+
+    Given ``feeds``, or bounds on the capture time, only the folders of those are listed.
+    """
     out_dir = out_dir or scratch_path(spark, "landing")
     files = landing.land_feed_snapshots(Tables(spark, data_dir)["feed_snapshots"], out_dir)
     # Left to itself, Spark would start a task for every 32 of these small files.
     tasks = max(spark.sparkContext.defaultParallelism, files // _FILES_PER_TASK)
-    scanned = landing.scan_feed_snapshots(spark, out_dir).coalesce(tasks)
+    scanned = landing.scan_feed_snapshots(spark, out_dir, feeds, since, until).coalesce(tasks)
     return scanned.selectExpr(
         "snapshot_id", "feed", "fetched_at", "n_bytes", "sha2(content, 256) AS sha256", "path"
     )
 
 
-def _payloads(tables: Tables, landing_dir: str | None) -> ingest.Payloads:
+def _payloads(tables: Tables, landing_dir: str | None, archive_dir: str | None) -> ingest.Payloads:
     if landing_dir:
-        return ingest.Payloads.from_landing(tables.spark, landing_dir)
+        return ingest.Payloads.from_landing(tables.spark, landing_dir, archive_dir)
     return ingest.Payloads.from_table(tables)
 
 
 def _write_feed(tables: Tables, feed: str, out_dir: str | None) -> DataFrame:
-    store = tables.realtime_store(out_dir)
+    store = tables.realtime_store(out_dir, names=[feed])
     store_payloads(tables["feed_snapshots"], feed, store)
+    store.settle()
     return store.read(feed)

@@ -104,7 +104,7 @@ def latest_cycle_per_key(
     spark: SparkSession, data_dir: str, table: str = "vehicle_positions", key: str = "vehicle_id"
 ) -> DataFrame:
     """For every vehicle, trip or route of a log, the rows of the newest cycle that holds it."""
-    return lookups.latest_cycle_per_key(Tables(spark, data_dir)[table], key)
+    return lookups.latest_cycle_per_key(Tables(spark, data_dir).log(table), key)
 
 
 LATEST_CYCLE_PER_KEY_SQL = """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stopwise.analytics import coverage
 from stopwise.jobs import activity, exports, final_calls
-from stopwise.jobs.compaction import compact
+from stopwise.jobs.compaction import compact, load_arranged
 from stopwise.plans.fragments import CALLS, moment
 from stopwise.session import concurrently, scratch_path
 from stopwise.sources.tables import Tables
@@ -52,15 +52,15 @@ def compact_logs(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Polling leaves thousands of small files a day. A store is compacted in place, and plain Parquet
     logs are rewritten into a store at ``out_dir``.
     """
-    store = Tables(spark, data_dir).realtime_store(out_dir)
+    store = Tables(spark, data_dir).realtime_store(out_dir, names=LOGS, load=load_arranged)
 
-    def rewrite(name: str) -> DataFrame:
-        table = store.tables[name]
-        compact(table)
-        rows = table.scan(table.parts(), with_day=True).withColumn("table_name", F.lit(name))
+    def totals(name: str) -> DataFrame:
+        rows = store.tables[name].read(with_partition=True).withColumn("table_name", F.lit(name))
         return _control_totals(rows, _SEQUENCE[name])
 
-    return reduce(DataFrame.union, concurrently(spark, rewrite, LOGS).values())
+    concurrently(spark, compact, [store.tables[name] for name in LOGS])
+    store.settle()
+    return reduce(DataFrame.union, map(totals, LOGS))
 
 
 def _control_totals(log: DataFrame, sequence: str) -> DataFrame:

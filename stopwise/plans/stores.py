@@ -1,18 +1,22 @@
-"""Jobs that set up a whole store, and describe it as its readers see it."""
+"""Jobs that set up or look after a whole store, and describe it as its readers see it."""
 
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.jobs import refresh
-from stopwise.jobs.compaction import compact
+from stopwise.functions.times import as_utc
+from stopwise.jobs import refresh, upkeep
+from stopwise.jobs.batches import store_payloads
+from stopwise.jobs.compaction import compact, load_arranged
 from stopwise.operators.subset import DEFAULT_AGENCY
-from stopwise.schemas import REALTIME_TABLES, TIMETABLE_TABLES
-from stopwise.session import concurrently, scratch_path, side_by_side
+from stopwise.plans.defaults import FIRST_REFRESH
+from stopwise.schemas import FEEDS, REALTIME_TABLES, TIMETABLE_TABLES
+from stopwise.session import concurrently, materialize, scratch_path, side_by_side
 from stopwise.sources.tables import Tables
 from stopwise.storage.layout import LOOKUP_KEYS
-from stopwise.storage.realtime import RealtimeStore
+from stopwise.storage.realtime import LOGS, RealtimeStore
 from stopwise.storage.schedule import ScheduleStore
 from stopwise.streaming import ingest
 
@@ -31,7 +35,7 @@ def build_sql_store(
     """
     tables, path = Tables(spark, data_dir), out_dir or scratch_path(spark, "store")
     realtime, schedule = RealtimeStore(spark, path), ScheduleStore(spark, path)
-    database = realtime.views.register(database)
+    database = upkeep.register_store(spark, path, database)
 
     def load_timetable() -> None:
         refresh.refresh_schedule(tables["schedule_archives"], schedule, agency_id)
@@ -48,8 +52,7 @@ def build_sql_store(
     for stage, loads in stages.items():
         for load in loads:
             load()
-        # A query keeps the folders that its view named when it was made.
-        figures += [
+        described = [
             spark.sql(
                 f"""SELECT '{stage}' AS stage, '{name}' AS table_name, count(*) AS row_count,
                     count(DISTINCT {columns.names[0]}) AS ids,
@@ -58,6 +61,7 @@ def build_sql_store(
             )
             for name, columns in (TIMETABLE_TABLES | REALTIME_TABLES).items()
         ]
+        figures.append(materialize(reduce(DataFrame.union, described), stage))
     return reduce(DataFrame.union, figures)
 
 
@@ -69,7 +73,7 @@ def index_store(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     column and value, with its number of rows and the first and last time that it was fetched.
     """
     tables = Tables(spark, data_dir)
-    store = tables.realtime_store(out_dir)
+    store = tables.realtime_store(out_dir, load=load_arranged)
     stored = Tables(spark, store.path)
 
     def ranged(name: str) -> DataFrame:
@@ -84,6 +88,7 @@ def index_store(spark: SparkSession, data_dir: str, out_dir: str | None = None)
             ScheduleStore(spark, store.path).replace_publisher("", timetable, allow_empty=True)
 
     side_by_side(spark, publish_timetable, *(partial(compact, t) for t in store.tables.values()))
+    store.settle()
     found = [
         stored[name]
         .selectExpr(*keys, f"timestamp({_fetch_time(name)}) AS time", f"'{name}' AS table_name")
@@ -101,6 +106,61 @@ def index_store(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
+def maintain_store(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_refresh: datetime | str = FIRST_REFRESH,
+    batches: int = 3,
+    agency_id: str = DEFAULT_AGENCY,
+) -> DataFrame:
+    """Take a store through refreshes, batches and compaction, and free all that they replaced.
+
+    The timetable is refreshed from the archives fetched before ``first_refresh`` and then from all,
+    and the payloads are stored in so many ``batches``. Each table's row shows how many rows readers
+    see, how many were replaced on the way, and that its files hold no others.
+    """
+    tables = Tables(spark, data_dir)
+    store = tables.realtime_store(out_dir)
+    schedule, archives = ScheduleStore(spark, store.path), tables["schedule_archives"]
+
+    def refresh_twice() -> DataFrame:
+        early = archives.where(F.col("fetched_at") < as_utc(first_refresh))
+        first = materialize(refresh.refresh_schedule(early, schedule, agency_id), "first-refresh")
+        current = refresh.refresh_schedule(archives, schedule, agency_id)
+        replaced = first.join(current, ["publisher", "archive_id"], "left_anti")
+        return replaced.selectExpr("table_name", "row_count AS rows_replaced")
+
+    def ingest_feed(feed: str) -> int:
+        offered, number = store.read(feed).count(), F.pmod(F.xxhash64("snapshot_id"), batches)
+        for batch in range(batches):
+            payloads = tables["feed_snapshots"].where(number == batch)
+            offered += store_payloads(payloads, feed, store).rows_decoded
+        if feed in LOGS:
+            compact(store.tables[feed])
+        return offered
+
+    replaced, offered = side_by_side(
+        spark, refresh_twice, lambda: concurrently(spark, ingest_feed, FEEDS)
+    )
+    store.write_scripts()
+    leftovers = upkeep.free_store(spark, store.path)
+
+    figures = [replaced]
+    for name, table in upkeep.store_tables(spark, store.path).items():
+        named, rows = F.lit(name).alias("table_name"), F.count("*")
+        merged_away = offered[name] - rows if name in offered else F.lit(0)
+        freed = F.lit(sum(each.bytes_freed for each in leftovers if each.table_name == name))
+        on_disk = upkeep.rows_on_disk(table)
+        figures += [
+            table.read().agg(named, rows.alias("row_count"), merged_away.alias("rows_replaced")),
+            on_disk.agg(named, rows.alias("rows_on_disk"), freed.alias("bytes_freed")),
+        ]
+    sums = ("row_count", "rows_replaced", "rows_on_disk", "bytes_freed")
+    gathered = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), figures)
+    return gathered.groupBy("table_name").agg(*(F.sum(each).alias(each) for each in sums))
+
+
 def _fetch_time(table: str) -> str:
     return "fetched_at" if table in REALTIME_TABLES else "NULL"
 

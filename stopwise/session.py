@@ -102,6 +102,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return save(rows, scratch_path(rows.sparkSession, label))
 
 
+def materialize_blobs(rows: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
+    """Like :func:`materialize`, for rows of about a megabyte, of which a task should hold few."""
+    options = {
+        "parquet.block.size": 16 << 20,
+        "parquet.enable.dictionary": False,
+        "parquet.page.size.row.check.min": 1,
+    }
+    return save(rows, scratch_path(rows.sparkSession, label), compression=compression, **options)
+
+
 def materialize_and_measure(
     rows: DataFrame, label: str, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

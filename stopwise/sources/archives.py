@@ -1,17 +1,21 @@
-"""List, check and unpack timetable archives held in a binary ``content`` column.
+"""List, check and unpack timetable archives.
 
-A compressed member can only be inflated from its start, so that step takes one task for each
-archive. It streams, and never holds a whole member unpacked.
+A row holds its archive as the bytes ``content``, or names a file as ``location``. Of a file, only
+the ranges that are needed are read, so it may be of any size, ZIP64 included. A compressed member
+can only be inflated from its start, so each member of a file gets one task, and each archive in a
+row. Inflating streams, and never holds a whole member.
 """
 
 import hashlib
 import io
 import lzma
+import shutil
 import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +24,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from stopwise.schemas import LONG, TEXT, TIMETABLE_TABLES, schema_of
-from stopwise.storage.files import Folder, task_output
+from stopwise.session import materialize, scratch_path, temporary_tables
+from stopwise.storage.files import Folder, task_input, task_output
 from stopwise.storage.table import Table
 
 TIMETABLE_MEMBERS = tuple(f"{name}.txt" for name in TIMETABLE_TABLES)
@@ -28,7 +33,7 @@ TIMETABLE_MEMBERS = tuple(f"{name}.txt" for name in TIMETABLE_TABLES)
 CHUNK_BYTES = 1 << 20
 
 # An output batch is sent to Spark once it holds this many bytes or rows.
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 2 << 20
 _BATCH_ROWS = 10_000
 
 # What a damaged, encrypted or unsupported ZIP raises, depending on where the damage lies.
@@ -49,6 +54,55 @@ class RejectedArchive(Exception):
     """An archive can't be used. The message is the reason."""
 
 
+class StorageError(Exception):
+    """A file couldn't be read. That fails the task, as it says nothing about the archive."""
+
+
+class Download(NamedTuple):
+    """An archive's bytes, and the ``share`` of its members that falls to a task.
+
+    None in a share stands for all the members that weren't asked for.
+    """
+
+    archive_id: int
+    file: BinaryIO
+    share: Sequence[str | None]
+
+
+class _Ranges(io.RawIOBase):
+    """A stored file in which every read fetches just its own range."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size, self._place = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        place = offset + (0, self._place, self._size)[whence]
+        if place < 0:
+            raise OSError("an offset lies before the start of the file")
+        self._place = place
+        return place
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._size - self._place)
+        try:
+            data = self._file.read_at(wanted, self._place) if wanted > 0 else b""
+        except OSError as error:
+            raise StorageError(str(error)) from error
+        buffer[: len(data)] = data
+        self._place += len(data)
+        return len(data)
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
 @contextmanager
 def rejecting_damage() -> Iterator[None]:
     """Turn whatever reading a damaged ZIP raises into :class:`RejectedArchive`."""
@@ -58,40 +112,71 @@ def rejecting_damage() -> Iterator[None]:
         raise RejectedArchive(f"unreadable: {error}") from error
 
 
-def open_archive(content: bytes, required: Iterable[str] = ()) -> zipfile.ZipFile:
+def open_archive(file: BinaryIO, required: Iterable[str] = ()) -> zipfile.ZipFile:
     """Read the directory of a ZIP, which must list the ``required`` top-level members."""
     with rejecting_damage():
-        archive = zipfile.ZipFile(io.BytesIO(content))
+        archive = zipfile.ZipFile(file)
     if missing := [name for name in required if name not in archive.namelist()]:
         raise RejectedArchive(f"missing member: {', '.join(missing)}")
     return archive
 
 
 def check_members(archive: zipfile.ZipFile, besides: Iterable[str] = ()) -> None:
-    """Reject an archive unless its members unpack, ``besides`` those that were read already."""
+    """Reject an archive unless its members unpack, ``besides`` those that are read elsewhere."""
     read = list(map(archive.getinfo, besides))
     for entry in archive.infolist():
         if entry not in read:
-            with rejecting_damage(), archive.open(entry) as member:
-                while member.read(CHUNK_BYTES):
-                    pass
+            _check_member(archive, entry)
+
+
+def _check_member(archive: zipfile.ZipFile, entry: zipfile.ZipInfo | str) -> None:
+    with rejecting_damage(), archive.open(entry) as member:
+        while member.read(CHUNK_BYTES):
+            pass
+
+
+def as_files(archives: DataFrame) -> DataFrame:
+    """Put any ``content`` into files in the shared folder, so that several tasks can open each."""
+    if "content" not in archives.columns:
+        return archives
+    folder = Folder(archives.sparkSession, scratch_path(archives.sparkSession, "archives")).uri
+
+    def put(download: Download) -> list[dict]:
+        location = f"{folder}/{download.archive_id}.zip"
+        with task_output(location) as target:
+            shutil.copyfileobj(download.file, target, CHUNK_BYTES)
+        return [{"location": location}]
+
+    return expand_archives(archives, schema_of(location=TEXT), put).drop("problem")
+
+
+def share_out(archives: DataFrame, members: Iterable[str]) -> DataFrame:
+    """Add the ``share`` of each :class:`Download`. A file is repeated for every member's task."""
+    whole = F.lit([*members, None]).cast("array<string>")
+    if "content" in archives.columns:
+        return archives.withColumn("share", whole)
+    shares = archives.withColumn("share", F.explode(F.transform(whole, lambda it: F.array(it))))
+    # These rows are tiny whatever work they stand for, so their size mustn't decide their tasks.
+    return shares.repartition(archives.sparkSession.sparkContext.defaultParallelism)
 
 
 def expand_archives(
-    archives: DataFrame, added: StructType, expand: Callable[[int, bytes], Iterable[dict]]
+    archives: DataFrame, added: StructType, expand: Callable[[Download], Iterable[dict]]
 ) -> DataFrame:
-    """Replace ``content`` by the rows of ``expand(archive_id, content)``, typed as ``added``.
+    """Replace ``content`` and ``share`` by the rows that ``expand`` gives, typed as ``added``.
 
-    A rejected archive gives a single row, whose ``problem`` column holds the reason.
+    Rows are passed on as they come. If the archive is rejected, a last row's ``problem`` says why.
     """
-    kept = archives.drop("content").schema
+    kept = archives.drop("content", "share").schema
     added = schema_of(added, problem=TEXT)
     row_type = to_arrow_type(added)
 
     def rows_of(batch: pa.RecordBatch) -> Iterator[tuple[int, dict]]:
-        for index, (archive_id, content) in enumerate(zip(batch["archive_id"], batch["content"])):
+        for index in range(len(batch)):
+            download = _download(batch, index)
             try:
-                yield from ((index, row) for row in expand(archive_id.as_py(), content.as_py()))
+                with download.file:
+                    yield from ((index, row) for row in expand(download))
             except RejectedArchive as reason:
                 yield index, {"problem": str(reason)}
 
@@ -106,6 +191,16 @@ def expand_archives(
     return archives.mapInArrow(run, schema_of(kept, added))
 
 
+def _download(batch: pa.RecordBatch, index: int) -> Download:
+    row = {name: batch[name][index] for name in batch.column_names}
+    if "content" in row:
+        stored = pa.BufferReader(row["content"].as_buffer())
+    else:
+        stored = task_input(row["location"].as_py())
+    share = row["share"].as_py() if "share" in row else []
+    return Download(row["archive_id"].as_py(), io.BufferedReader(_Ranges(stored)), share)
+
+
 def _bounded_groups(rows: Iterator[tuple[int, dict]]) -> Iterator[list[tuple[int, dict]]]:
     group, size = [], 0
     for index, row in rows:
@@ -124,20 +219,19 @@ def list_archive_members(archives: DataFrame) -> DataFrame:
     An archive that doesn't open, or has no entries, gives one row with a null ``member``.
     """
 
-    def entries(_: int, content: bytes) -> list[dict]:
-        directory = open_archive(content).infolist()
-        if not directory:
-            raise RejectedArchive("no entries")
+    def entries(download: Download) -> list[dict]:
+        size = {"archive_bytes": download.file.seek(0, io.SEEK_END)}
+        try:
+            directory = open_archive(download.file).infolist()
+        except RejectedArchive:
+            directory = []
         return [
-            {"member_pos": position, "member": entry.orig_filename, "n_bytes": entry.file_size}
-            for position, entry in enumerate(directory)
-        ]
+            {**size, "member_pos": place, "member": entry.orig_filename, "n_bytes": entry.file_size}
+            for place, entry in enumerate(directory)
+        ] or [size]
 
-    sized = archives.select(
-        "archive_id", F.length("content").cast("long").alias("archive_bytes"), "content"
-    )
-    listed = expand_archives(sized, schema_of(member_pos=LONG, member=TEXT, n_bytes=LONG), entries)
-    return listed.drop("problem")
+    added = schema_of(archive_bytes=LONG, member_pos=LONG, member=TEXT, n_bytes=LONG)
+    return expand_archives(_bare(archives), added, entries).select("archive_id", *added.names)
 
 
 def extract_schedule_archives(
@@ -149,29 +243,49 @@ def extract_schedule_archives(
     in the table ``<staging_dir>/report``. A file gets its name only once it is whole, so a
     retried task or a second run just replaces it with the same bytes.
     """
-    staging = Folder(archives.sparkSession, staging_dir).uri
-
-    def extract(archive_id: int, content: bytes) -> Iterator[dict]:
-        archive = open_archive(content, members)
-        # Checking everything first means that a damaged archive never leaves some of its files.
-        check_members(archive)
-        for name in members:
-            path, digest, size = f"{staging}/{archive_id}/{name}", hashlib.sha256(), 0
+    spark, archives = archives.sparkSession, _bare(archives)
+    staging = Folder(spark, staging_dir).uri
+
+    def check(download: Download) -> list[dict]:
+        archive = open_archive(download.file, members)
+        for name in download.share:
+            if name is None:
+                check_members(archive, besides=members)
+            else:
+                _check_member(archive, name)
+        return []
+
+    def extract(download: Download) -> Iterator[dict]:
+        archive = open_archive(download.file, members)
+        for name in filter(None, download.share):
+            path, digest, size = f"{staging}/{download.archive_id}/{name}", hashlib.sha256(), 0
             with archive.open(name) as member, task_output(path) as target:
                 while chunk := member.read(CHUNK_BYTES):
                     digest.update(chunk)
                     size += target.write(chunk)
             yield {"member": name, "n_bytes": size, "sha256": digest.hexdigest(), "path": path}
 
-    outcome = expand_archives(
-        archives.select("archive_id", "content"),
-        schema_of(member=TEXT, n_bytes=LONG, sha256=TEXT, path=TEXT),
-        extract,
-    )
-    table = Table(archives.sparkSession, f"{staging}/report", outcome.schema)
-    table.replace(outcome)
+    added = schema_of(member=TEXT, n_bytes=LONG, sha256=TEXT, path=TEXT)
+    with temporary_tables(spark):
+        # Checking everything first means that a damaged archive never leaves some of its files.
+        verdicts = expand_archives(share_out(archives, members), schema_of(), check)
+        rejected = materialize(problems_of(verdicts, ["archive_id"]), "rejected")
+        sound = archives.join(rejected, "archive_id", "left_anti")
+        files = expand_archives(share_out(sound, members), added, extract).drop("location")
+        table = Table(spark, f"{staging}/report", files.schema)
+        table.replace(files.unionByName(rejected, allowMissingColumns=True))
     report = table.read()
     return (
         report.where("problem IS NULL").drop("problem"),
         report.where("problem IS NOT NULL").select("archive_id", "problem"),
     )
+
+
+def problems_of(verdicts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One ``problem`` for each archive, as told by ``columns``, that any of its tasks rejected."""
+    rejections = verdicts.where("problem IS NOT NULL").groupBy(*columns)
+    return rejections.agg(F.min("problem").alias("problem"))
+
+
+def _bare(archives: DataFrame) -> DataFrame:
+    return archives.select("archive_id", "content" if "content" in archives.columns else "location")

@@ -6,24 +6,27 @@
 Feed and publisher are percent-encoded. A collector writes under a name that starts with a dot
 and renames the file when it is whole. For a file named in another way, such as ``latest.pb``,
 the publisher is empty, the capture time is the file's own and the id is a hash of its path.
+The day is that of the capture, in UTC. Its folder may be left out, but lets a scan skip other days.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Sequence
+from datetime import date, datetime, timedelta
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stopwise.functions.times import utc_date
+from stopwise.functions.times import as_utc, utc_date
 from stopwise.schemas import BYTES, FEED_SNAPSHOTS, INSTANT, LONG, TEXT, schema_of
-from stopwise.storage.files import Folder, task_output
+from stopwise.storage.files import Folder, split_uri, task_output
 
 SCHEDULE_FOLDER = "schedule"
 
 _FILES = schema_of(path=TEXT, modificationTime=INSTANT, length=LONG, content=BYTES)
 _FILE_NAME = r"/([^/@]*)@(-?[0-9]+)@(-?[0-9]+)\.[a-z]+$"
+_DAY = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 # Stands for the empty text, which can't be a folder's name.
 _NO_NAME = "+"
@@ -40,35 +43,89 @@ def land_schedule_archives(archives: DataFrame, landing_dir: str) -> int:
     return _land(filed, landing_dir, "zip")
 
 
-def scan_feed_snapshots(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every non-empty payload file as a ``feed_snapshots`` row, with ``n_bytes`` and ``path``."""
-    files = _load(spark.read, landing_dir, "pb")
-    feed = _decoded(F.split_part("path", F.lit("/"), F.lit(-3)))
-    return _captures(files, "snapshot_id").withColumn("feed", feed).select(
-        *FEED_SNAPSHOTS.names, F.col("length").alias("n_bytes"), "path"
-    )
+def scan_feed_snapshots(
+    spark: SparkSession,
+    landing_dir: str,
+    feeds: Collection[str] | None = None,
+    since: datetime | str | None = None,
+    until: datetime | str | None = None,
+) -> DataFrame:
+    """Every non-empty payload file as a ``feed_snapshots`` row, with ``n_bytes`` and ``path``.
+
+    The scan can be limited to some ``feeds``, and to captures in ``[since, until)``. The folders
+    of other feeds and days aren't even listed.
+    """
+    landing = Folder(spark, landing_dir)
+    since, until = (as_utc(bound) if bound else None for bound in (since, until))
+    roots = [landing.uri]
+    if feeds is not None or since or until:
+        roots = [f"{landing.uri}/{name}" for name in _within(landing, feeds, since, until)]
+    feed = _decoded(F.split_part("path", F.lit("/"), F.lit(landing.uri.count("/") + 2)))
+    captures = _captures(_load(spark.read, roots, "pb"), "snapshot_id").withColumn("feed", feed)
+    if since:
+        captures = captures.where(F.col("fetched_at") >= since)
+    if until:
+        captures = captures.where(F.col("fetched_at") < until)
+    return captures.select(*FEED_SNAPSHOTS.names, F.col("length").alias("n_bytes"), "path")
 
 
 def stream_feed_snapshots(
-    spark: SparkSession, landing_dir: str, feed: str, files_per_batch: int = 100_000
+    spark: SparkSession,
+    landing_dir: str,
+    feed: str,
+    files_per_batch: int = 100_000,
+    archive_dir: str | None = None,
 ) -> DataFrame:
-    """One feed's payload files as a stream of ``feed_snapshots`` rows, however old they are."""
+    """One feed's payload files as a stream of ``feed_snapshots`` rows, however old they are.
+
+    Given an ``archive_dir`` on the same file system, Spark moves a batch's files to the
+    :func:`archived_landing` folder when the next batch starts. A trigger then lists only the files
+    of those two. No other query may follow the same landing folder, and names mustn't be reused.
+    """
     folder = Folder(spark, f"{landing_dir}/{_encoded(feed)}")
     folder.create()
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    if archive_dir is not None:
+        reader.options(cleanSource="archive", sourceArchiveDir=Folder(spark, archive_dir).uri)
     captures = _captures(_load(reader, folder.uri, "pb"), "snapshot_id")
     return captures.withColumn("feed", F.lit(feed)).select(*FEED_SNAPSHOTS.names)
 
 
-def scan_schedule_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every non-empty ``.zip`` file below a folder as a ``schedule_archives`` row."""
-    captures = _captures(_load(spark.read, folder, "zip"), "archive_id")
-    return captures.select("archive_id", "publisher", "fetched_at", "content")
+def archived_landing(spark: SparkSession, landing_dir: str, archive_dir: str) -> str:
+    """Where the archived files of a landing folder lie, in its own layout, ready to be scanned."""
+    return Folder(spark, archive_dir).uri + split_uri(Folder(spark, landing_dir).uri)[2]
+
+
+def scan_schedule_archives(spark: SparkSession, folder: str, by_path: bool = True) -> DataFrame:
+    """Every non-empty ``.zip`` file below a folder as a row with its ``location``.
+
+    Nothing is read here, and an archive may be of any size. Where tasks can't open the folder's
+    file system through Arrow, turn off ``by_path`` to get the ``content``, of up to 2 GiB, instead.
+    In a landing folder, the payloads of the feeds aren't listed.
+    """
+    landing = Folder(spark, folder)
+    root = f"{landing.uri}/{SCHEDULE_FOLDER}" if landing.exists(SCHEDULE_FOLDER) else landing.uri
+    captures = _captures(_load(spark.read, root, "zip"), "archive_id")
+    source = F.col("path").alias("location") if by_path else "content"
+    return captures.select("archive_id", "publisher", "fetched_at", source)
+
+
+def _within(
+    landing: Folder, feeds: Collection[str] | None, since: datetime | None, until: datetime | None
+) -> Iterator[str]:
+    """What lies in the folders of ``feeds``, apart from the days that are out of bounds."""
+    first = str(since.date() if since else date.min)
+    last = str((until - timedelta(microseconds=1)).date() if until else date.max)
+    for feed in landing.children() if feeds is None else sorted(set(map(_encoded, feeds))):
+        for name in landing.children(feed):
+            is_hidden = name[0] in "._" or feed[0] in "._"
+            if not is_hidden and (first <= name <= last or not _DAY.fullmatch(name)):
+                yield f"{feed}/{name}"
 
 
-def _load(reader, folder: str, extension: str) -> DataFrame:
+def _load(reader, folders: str | Sequence[str], extension: str) -> DataFrame:
     files = reader.load(
-        folder, "binaryFile", _FILES, recursiveFileLookup=True, pathGlobFilter=f"*.{extension}"
+        folders, "binaryFile", _FILES, recursiveFileLookup=True, pathGlobFilter=f"*.{extension}"
     )
     return files.where("length > 0")
 

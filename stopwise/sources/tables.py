@@ -1,5 +1,6 @@
 """Find the transit tables in a data folder."""
 
+from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,12 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.times import as_utc, utc_date
 from stopwise.operators.alerts import NullKeys
-from stopwise.schemas import ALL_TABLES, REALTIME_TABLES, TIMETABLE_TABLES
+from stopwise.schemas import ALL_TABLES, FEEDS, REALTIME_TABLES, TIMETABLE_TABLES
 from stopwise.session import concurrently, scratch_path
 from stopwise.storage.files import Folder
-from stopwise.storage.realtime import RealtimeStore
+from stopwise.storage.realtime import LOGS, Load, RealtimeStore
 from stopwise.storage.schedule import ScheduleStore
+from stopwise.storage.table import Table
 
 
 class Tables:
@@ -61,11 +63,11 @@ class Tables:
         In a store, the folders of other days aren't even listed.
         """
         since, until = (as_utc(bound) if bound else None for bound in (since, until))
-        if name in REALTIME_TABLES and self._is_stored(name):
+        if name in LOGS and self._is_stored(name):
             table = RealtimeStore(self.spark, self.folder.uri).tables[name]
             first, last = since.date() if since else date.min, until.date() if until else date.max
-            parts = [part for part in table.parts() if not part.day or first <= part.day <= last]
-            rows = table.scan(parts, with_day=True)
+            days = [day for day in table.partitions() if str(first) <= day <= str(last)]
+            rows = table.read(days, with_partition=True)
         else:
             rows = self[name].withColumn("fetch_date", utc_date("fetched_at"))
         if since:
@@ -76,10 +78,10 @@ class Tables:
 
     def recent(self, name: str) -> DataFrame:
         """As little of a realtime table as is sure to include its newest cycle."""
-        if name in REALTIME_TABLES and self._is_stored(name):
+        if name in LOGS and self._is_stored(name):
             table = RealtimeStore(self.spark, self.folder.uri).tables[name]
-            newest = max((part.day for part in table.parts() if part.day), default=None)
-            return table.scan([part for part in table.parts() if part.day in (newest, None)])
+            committed = (table.folders([day]) for day in reversed(table.partitions()))
+            return table.read(next(filter(None, committed), []))
         return self[name]
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
@@ -95,17 +97,22 @@ class Tables:
         return reader.parquet(f"{self.folder.uri}/{{{name}.parquet}}")
 
     def realtime_store(
-        self, path: str | None = None, null_keys: NullKeys = "distinct"
+        self,
+        path: str | None = None,
+        null_keys: NullKeys = "distinct",
+        names: Collection[str] = FEEDS,
+        load: Load = Table.append,
     ) -> RealtimeStore:
-        """The store at ``path``, whose missing tables are created from this folder's plain ones.
+        """The store at ``path``, whose tables ``names`` start as this folder's plain ones.
 
         Without a path it is the store in this folder if there is one, or else a new scratch store.
+        A table that has been written to before is left as it is.
         """
         if path is None:
             in_place = any(map(self._is_stored, REALTIME_TABLES))
             path = self.folder.uri if in_place else scratch_path(self.spark, "store")
-        plain = {name: self.path(name) for name in REALTIME_TABLES if self._is_plain(name)}
-        return RealtimeStore(self.spark, path, null_keys).create_tables(adopt=plain)
+        plain = {name: self[name] for name in names if self._is_plain(name)}
+        return RealtimeStore(self.spark, path, null_keys).create_tables(plain, load)
 
     def _is_plain(self, name: str) -> bool:
         return self.folder.exists(f"{name}.parquet")

@@ -4,6 +4,9 @@ Spark's CSV source can't look inside a ZIP, can't split a file whose values hold
 applies one file's column order to all. So members are cut into blocks of whole records as they
 are inflated, a shuffle spreads the blocks of a large archive over the cluster, and Arrow parses
 each block by its own file's header.
+
+Damage may show only in a member's last bytes, long after its first blocks have left the worker. So
+each task closes with a verdict, and the blocks of rejected archives are removed by an anti-join.
 """
 
 import codecs
@@ -23,13 +26,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
 from stopwise.schemas import BYTES, EXTRA_COLUMNS, LONG, TEXT, TIMETABLE_TABLES, schema_of
+from stopwise.session import materialize_blobs
 from stopwise.sources.archives import (
     CHUNK_BYTES,
+    Download,
     RejectedArchive,
     check_members,
     expand_archives,
     open_archive,
+    problems_of,
     rejecting_damage,
+    share_out,
 )
 
 # Whole values that stand for a missing one, quoted or not: the defaults of pandas' CSV reader.
@@ -44,6 +51,8 @@ _FIRST_RECORD = re.compile(_RECORD)
 _WHOLE_RECORDS = re.compile(rb"(?:%s)*+" % _RECORD)
 _BLANK_LINES = re.compile(rb"(?:[ \t]*[\r\n])*+")
 
+_BLOCK = schema_of(member=TEXT, header=ArrayType(TEXT), block_no=LONG, block=BYTES, n_bytes=LONG)
+
 
 def read_schedule_table(
     archives: DataFrame,
@@ -65,14 +74,18 @@ def read_schedule_table(
 def screen_archives(
     archives: DataFrame, members: Mapping[str, Sequence[str]], agency_id: str | None = None
 ) -> DataFrame:
-    """Replace ``content`` by any ``problem`` that shows without unpacking the large members.
+    """Add, in place of ``content``, any ``problem`` that shows without unpacking large members.
 
     That is a broken directory, a missing member or column, or no route of ``agency_id``.
     """
 
-    def screen(_: int, content: bytes) -> list[dict]:
+    def screen(download: Download) -> list[dict]:
+        archive = open_archive(download.file, members)
         with rejecting_damage():
-            files = _open_members(open_archive(content, members), members, io.DEFAULT_BUFFER_SIZE)
+            files = {
+                name: _open_member(archive, name, columns, io.DEFAULT_BUFFER_SIZE)
+                for name, columns in members.items()
+            }
             if agency_id is not None:
                 header, blocks = files["routes.txt"]
                 agencies = (_records(part, header, MISSING_VALUES)["agency_id"] for part in blocks)
@@ -86,34 +99,42 @@ def screen_archives(
 def unpack_blocks(
     archives: DataFrame, members: Mapping[str, Sequence[str]], block_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
-    """Cut CSV members into rows of ``member``, ``header`` and a ``block`` of whole records.
+    """Cut CSV members into numbered rows of ``member``, ``header`` and a ``block`` of records.
 
     ``members`` gives the columns that each must have. Every member yields a block or more, and an
-    archive that is damaged or lacks a member or a column only a row with its ``problem``. Damage
-    may show only at the very end, so the blocks are held back until then. They are held, and
-    shuffled, in a fast compression of their own, so that no member is inflated twice.
-    """
+    archive that is damaged or lacks a member or a column only a row with its ``problem``.
 
-    def unpack(_: int, content: bytes) -> list[dict]:
-        archive = open_archive(content, members)
-        with rejecting_damage():
-            rows = [
-                {"member": name, "header": header, "block": _packed(block), "n_bytes": len(block)}
-                for name, (header, blocks) in _open_members(archive, members, block_bytes).items()
-                for block in blocks
-            ]
-        check_members(archive, besides=members)
-        return rows
+    A worker holds only a few blocks at a time. They are written to the shared folder in a fast
+    compression of their own, so no member is inflated twice however often the result is read.
+    """
 
-    added = schema_of(member=TEXT, header=ArrayType(TEXT), block=BYTES, n_bytes=LONG)
-    return expand_archives(archives, added, unpack).hint("rebalance", "archive_id", "block")
+    def unpack(download: Download) -> Iterator[dict]:
+        archive = open_archive(download.file, members)
+        for name in filter(None, download.share):
+            with rejecting_damage():
+                header, blocks = _open_member(archive, name, members[name], block_bytes)
+                for number, block in enumerate(blocks):
+                    values = name, header, number, _packed(block), len(block)
+                    yield dict(zip(_BLOCK.names, values))
+        if None in download.share:
+            check_members(archive, besides=members)
+        yield {"problem": None}
+
+    rows = expand_archives(share_out(archives, members), _BLOCK, unpack).drop("location")
+    rows = materialize_blobs(rows, "blocks", compression="none")
+    rejected = problems_of(rows, rows.drop(*_BLOCK.names, "problem").columns)
+    sound = rows.where("block_no IS NOT NULL").join(rejected, "archive_id", "left_anti")
+    return sound.unionByName(rejected, allowMissingColumns=True)
 
 
 def parse_blocks(
     blocks: DataFrame, columns: Sequence[str], missing_values: Sequence[str] = MISSING_VALUES
 ) -> DataFrame:
-    """The records in rows of :func:`unpack_blocks`, as ``columns`` and ``extra_columns``."""
-    blocks = blocks.drop("member", "problem")
+    """The records in rows of :func:`unpack_blocks`, as ``columns`` and ``extra_columns``.
+
+    Blocks are dealt out by archive and number, so one huge member is parsed all over the cluster.
+    """
+    blocks = blocks.repartition("archive_id", "block_no").drop("member", "block_no", "problem")
     kept = blocks.drop("header", "block", "n_bytes").schema
     schema = schema_of(kept, schema_of(**dict.fromkeys(columns, TEXT)), EXTRA_COLUMNS)
 
@@ -142,14 +163,13 @@ def split_records(file: BinaryIO, block_bytes: int) -> tuple[list[str], Iterator
     return _distinct_names(next(_rows(first[:end]), [])), chain([first[end:]], blocks)
 
 
-def _open_members(
-    archive: zipfile.ZipFile, members: Mapping[str, Sequence[str]], block_bytes: int
-) -> dict[str, tuple[list[str], Iterator[bytes]]]:
-    files = {name: split_records(archive.open(name), block_bytes) for name in members}
-    for name, (header, _) in files.items():
-        if lacking := [column for column in members[name] if column not in header]:
-            raise RejectedArchive(f"missing column: {', '.join(lacking)} in {name}")
-    return files
+def _open_member(
+    archive: zipfile.ZipFile, name: str, columns: Sequence[str], block_bytes: int
+) -> tuple[list[str], Iterator[bytes]]:
+    header, blocks = split_records(archive.open(name), block_bytes)
+    if lacking := [column for column in columns if column not in header]:
+        raise RejectedArchive(f"missing column: {', '.join(lacking)} in {name}")
+    return header, blocks
 
 
 def _packed(block: bytes) -> bytes:

@@ -10,30 +10,50 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
+# This is in the name of whatever this process writes to a table, and nothing else is removed.
+RUN = uuid.uuid4().hex[:16]
+
+
+def is_own(name: str) -> bool:
+    """Whether this run made the file or folder of a table."""
+    return RUN in posixpath.basename(name)
+
 
 class Folder:
     """A folder as the session's Hadoop file system sees it, for listings and small text files."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class, self._file_util, self._arrays = (
+            getattr(spark._jvm, f"org.apache.{name}")
+            for name in ("hadoop.fs.Path", "hadoop.fs.FileUtil", "commons.lang3.ArrayUtils")
+        )
         location = self._path_class(str(path))
         self._files = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(location).toString()
 
-    def create(self) -> None:
-        """Make the folder if it is missing."""
-        self._files.mkdirs(self._path(""))
+    def create(self, name: str = "") -> None:
+        """Make the folder, or its subfolder ``name``, if it is missing."""
+        self._files.mkdirs(self._path(name))
 
     def exists(self, name: str = "") -> bool:
         """Whether the folder holds ``name``."""
         return self._files.exists(self._path(name))
 
     def children(self, name: str = "") -> list[str]:
-        """The names in the subfolder ``name``; none if it doesn't exist."""
-        if not self.exists(name):
+        """The sorted names in the subfolder ``name``; none if there is no such folder."""
+        folder = self._path(name)
+        is_folder = self._files.isDirectory(folder)
+        paths = self._file_util.stat2Paths(self._files.listStatus(folder)) if is_folder else []
+        if not paths:
             return []
-        return sorted(each.getPath().getName() for each in self._files.listStatus(self._path(name)))
+        # As one text, the paths take a single call into the JVM instead of several each.
+        listed, parent = self._arrays.toString(paths), paths[0].getParent().toString().rstrip("/")
+        return sorted(f",{listed[1:-1]}".split(f",{parent}/")[1:])
+
+    def size(self, name: str = "") -> int:
+        """The bytes of the file ``name``, or of all files below it; 0 if it doesn't exist."""
+        path = self._path(name)
+        return self._files.getContentSummary(path).getLength() if self._files.exists(path) else 0
 
     def read_text(self, name: str) -> str:
         """The whole of a small UTF-8 file."""
@@ -57,6 +77,22 @@ class Folder:
         self.write_text(draft, text)
         return not self.exists(name) and self._files.rename(self._path(draft), self._path(name))
 
+    def move(self, source: str, target: str) -> None:
+        """Give a file a new name, in a subfolder that exists."""
+        if not self._files.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target} in {self.uri}")
+
+    def free(self, name: str) -> int:
+        """Remove what :func:`is_own` in a subfolder, and return the bytes that this gave back.
+
+        The subfolder itself goes only if this run made it, and it holds nothing of anyone else's.
+        """
+        children, before = self.children(name), self.size(name)
+        own = [f"{name}/{child}" for child in children if is_own(child)]
+        for each in [name] if is_own(name) and len(own) == len(children) else own:
+            self._files.delete(self._path(each), True)
+        return before - self.size(name)
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a subfolder under a new name, give its URI, and remove just that one afterwards."""
@@ -71,6 +107,12 @@ class Folder:
         return self._path_class(f"{self.uri}/{name}")
 
 
+def task_input(uri: str) -> pa.NativeFile:
+    """Open the file at a :class:`Folder`'s URI from inside a task, to read any ranges of it."""
+    files, path = _from_task(uri)
+    return files.open_input_file(path)
+
+
 @contextmanager
 def task_output(uri: str) -> Iterator[pa.NativeFile]:
     """Write the file at a :class:`Folder`'s URI from inside a task.
@@ -78,12 +120,7 @@ def task_output(uri: str) -> Iterator[pa.NativeFile]:
     Until it is whole the file has a hidden name that is unique to this attempt, so readers never
     see part of it, even if the task is killed or runs twice.
     """
-    scheme, authority, path = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(.*)", uri, re.S).groups()
-    if scheme == "file":
-        files = arrow_fs.LocalFileSystem()
-    else:
-        files, root = arrow_fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}/")
-        path = root.rstrip("/") + path
+    files, path = _from_task(uri)
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
     files.create_dir(folder)
@@ -95,3 +132,16 @@ def task_output(uri: str) -> Iterator[pa.NativeFile]:
         files.delete_file(draft)
         raise
     files.move(draft, path)
+
+
+def split_uri(uri: str) -> tuple[str, str | None, str]:
+    """The scheme, authority and path of a :class:`Folder`'s URI, in which nothing is escaped."""
+    return re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(.*)", uri, re.S).groups()
+
+
+def _from_task(uri: str) -> tuple[arrow_fs.FileSystem, str]:
+    scheme, authority, path = split_uri(uri)
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), path
+    files, root = arrow_fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}/")
+    return files, root.rstrip("/") + path

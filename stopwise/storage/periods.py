@@ -1,16 +1,24 @@
-"""Read just the stretches of time around a batch's rows from a table that is filed by day.
+"""Read just the stretches of time around a batch's rows from a table partitioned by time.
 
 A batch has a period for each day that it touches. One very late row, or one bad clock, then costs
 a look at its own day, and not at all the days since.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.functions.times import epoch_date, nearest_date
-from stopwise.storage.table import Table
+from stopwise.functions.times import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    epoch_date,
+    epoch_hour,
+    nearest_date,
+)
+from stopwise.schemas import TEXT
+from stopwise.storage.table import NO_VALUE, Partitioning, Table
 
 # The first and the last epoch second.
 Period = tuple[int, int]
@@ -18,6 +26,12 @@ Period = tuple[int, int]
 _LAST_SECOND = 2**63 - 1
 
 
+def by_hour(name: str, seconds: Column) -> Partitioning:
+    """Partitions such as ``2025-03-10T07``, for a table whose recent rows change in every batch."""
+    hour = F.lpad(epoch_hour(seconds).cast("string"), 2, "0")
+    return Partitioning(name, F.concat(epoch_date(seconds).cast("string"), F.lit("T"), hour), TEXT)
+
+
 def periods_of(rows: DataFrame, start: str, end: str | None = None) -> list[Period]:
     """For each day of the column ``start``: its least value, and the greatest of ``end``."""
     first, last = F.col(start).cast("long"), F.col(end or start).cast("long")
@@ -39,11 +53,16 @@ def is_within(table: Table, time: str, periods: Sequence[Period]) -> Column:
 
 
 def rows_within(table: Table, time: str, periods: Sequence[Period]) -> DataFrame:
-    """The rows in which ``time``, the column that the table is filed by, lies in a period."""
-    days = [(nearest_date(first), nearest_date(last)) for first, last in periods]
-    parts = [
-        part
-        for part in table.parts()
-        if not part.day or any(first <= part.day <= last for first, last in days)
+    """The rows in which ``time``, by whose day or hour the table is partitioned, is in a period."""
+    spans = [(_hour_text(first, "00"), _hour_text(last, "23")) for first, last in periods]
+    partitions = [
+        each
+        for each in table.partitions()
+        if each == NO_VALUE or any(first[: len(each)] <= each <= last for first, last in spans)
     ]
-    return table.scan(parts).where(is_within(table, time, periods))
+    return table.read(partitions).where(is_within(table, time, periods))
+
+
+def _hour_text(second: int, at_calendar_end: str) -> str:
+    day, hour = nearest_date(second), f"{second % SECONDS_PER_DAY // SECONDS_PER_HOUR:02d}"
+    return f"{day}T{at_calendar_end if day in (date.min, date.max) else hour}"

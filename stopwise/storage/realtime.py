@@ -1,53 +1,52 @@
 """The store of the three realtime tables and of the payloads that went into them."""
 
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stopwise.functions.times import utc_date
 from stopwise.operators.alerts import ALERT_KEY, ALERT_ORIGIN, NullKeys, merge_alerts
 from stopwise.schemas import ALERTS, FEED_SNAPSHOTS, REALTIME_TABLES, TEXT, schema_of
+from stopwise.session import concurrently
+from stopwise.storage.catalog import Catalog
 from stopwise.storage.layout import LOOKUP_KEYS
-from stopwise.storage.table import Part, Table
-from stopwise.storage.upsert import stage_upsert
-from stopwise.storage.views import Views, current_rows
+from stopwise.storage.table import Batch, Partitioning, Table
+from stopwise.storage.upsert import KeyedTable
 
 LOGS = ("trip_updates", "vehicle_positions")
 
 # A payload that was taken in. Only a malformed one has an error and keeps its content.
 RECEIPTS = schema_of(FEED_SNAPSHOTS, error=TEXT)
 
+Load = Callable[[Table, DataFrame], object]
+
 
 class RealtimeStore:
-    """Trip updates, vehicle positions and alerts in subfolders of ``path``, filed by fetch date.
+    """Trip updates, vehicle positions and alerts in subfolders of ``path``.
 
-    The first two are logs. Alerts hold one row per alert and route, and ``null_keys`` says whether
-    an alert without a route is stored on every poll or just once.
+    The first two are logs, partitioned by fetch date. Alerts hold one row per alert and route, and
+    are partitioned by a hash of those. ``null_keys`` says whether an alert without a route is
+    stored just once, or on every poll. Then such rows lie apart, in a partition for each day.
     """
 
     def __init__(self, spark: SparkSession, path: str, null_keys: NullKeys = "distinct"):
         self.spark = spark
         self.path = str(path)
         self.null_keys = null_keys
-        self.views = Views(spark, self.path)
-        self._fetch_date = ("fetch_date", utc_date("fetched_at"))
-        stored = {**REALTIME_TABLES, "alerts": schema_of(ALERTS, ALERT_ORIGIN)}
-        self.tables = {
-            name: Table(
-                spark,
-                f"{path}/{name}",
-                schema,
-                self._fetch_date,
-                sort_by=(*LOOKUP_KEYS[name], "fetched_at"),
-                on_commit=partial(self._publish_view, name),
-            )
-            for name, schema in stored.items()
-        }
+        self.catalog = Catalog(spark, self.path)
+        self._by_day = Partitioning("fetch_date", utc_date("fetched_at"))
+        self.tables: dict[str, Table] = {name: self._declared(name) for name in REALTIME_TABLES}
 
-    def create_tables(self, adopt: dict[str, str] | None = None) -> "RealtimeStore":
-        """Create whichever tables are missing, starting from the Parquet paths in ``adopt``."""
-        for name, table in self.tables.items():
-            table.create((adopt or {}).get(name))
+    def create_tables(
+        self, start: Mapping[str, DataFrame] | None = None, load: Load = Table.append
+    ) -> "RealtimeStore":
+        """Create missing tables, and ``load`` those never written to with their ``start`` rows."""
+        for table in self.tables.values():
+            table.create()
+        unused = [name for name in start or {} if not self.tables[name].mark.has_passed(0)]
+        concurrently(self.spark, lambda name: load(self.tables[name], _stored(start[name])), unused)
         return self
 
     def read(self, name: str) -> DataFrame:
@@ -55,26 +54,49 @@ class RealtimeStore:
         return self.tables[name].read().select(*REALTIME_TABLES[name].names)
 
     def receipts(self, feed: str) -> Table:
-        """One row for each payload of ``feed`` that the store has had."""
-        path = f"{self.path}/receipts/{feed}"
-        return Table(self.spark, path, RECEIPTS, self._fetch_date, sort_by=["fetched_at"])
+        """One row for each payload of ``feed`` that the store has had, committed with its rows."""
+        path = f"{self.path}/{feed}"
+        return Table(self.spark, path, RECEIPTS, self._by_day, ["fetched_at"], "receipts")
 
     def quarantine(self, feed: str) -> DataFrame:
         """The payloads of ``feed`` that were set aside, with their bytes and errors."""
         return self.receipts(feed).read().where("error IS NOT NULL")
 
-    def stage(self, name: str, rows: DataFrame) -> tuple[list[Part], list[Part], dict]:
-        """Write a feed's flattened rows, and return what committing them adds, drops and marks."""
-        table = self.tables[name]
+    def write(self, batch: Batch, name: str, rows: DataFrame) -> None:
+        """Append a feed's flattened rows to its log, or merge them into the alerts."""
         if name in LOGS:
-            return table.stage(rows, "appended"), [], {}
-        merge, current = partial(merge_alerts, null_keys=self.null_keys), table.version()
-        if current.marks.get("null_keys") != self.null_keys:
-            # Adopted rows, and those stored under the other rule, may repeat any key.
-            merged = table.stage(merge(table.scan(current.parts).unionByName(rows)))
-            return merged, current.parts, {"null_keys": self.null_keys}
-        keyed = "true" if self.null_keys == "equal" else "route_id IS NOT NULL"
-        return *stage_upsert(table, rows, ALERT_KEY, merge, keyed, keys_move=True), {}
-
-    def _publish_view(self, name: str, table: Table) -> None:
-        self.views.publish(name, current_rows(table, REALTIME_TABLES[name]))
+            batch.write(self.tables[name], rows)
+            return
+        # Loaded rows, and those stored under the other rule, may repeat any key.
+        anew = batch.progress.get("null_keys") != self.null_keys
+        self.tables[name].upsert(batch, rows, partial(merge_alerts, null_keys=self.null_keys), anew)
+        batch.progress["null_keys"] = self.null_keys
+
+    def write_scripts(self) -> None:
+        """Declare the tables as they now are, for sessions that don't share the catalog."""
+        for name, table in self.tables.items():
+            self.catalog.write_script(name, REALTIME_TABLES[name], table)
+
+    def settle(self) -> None:
+        """End a run: renew the scripts, and free what the last batches replaced."""
+        self.write_scripts()
+        for table in self.tables.values():
+            table.settle()
+
+    def _declared(self, name: str) -> Table:
+        path, schema = f"{self.path}/{name}", REALTIME_TABLES[name]
+        options = {
+            "sort_by": (*LOOKUP_KEYS[name], "fetched_at"),
+            "on_change": partial(self.catalog.follow, name, schema),
+        }
+        if name in LOGS:
+            return Table(self.spark, path, schema, self._by_day, **options)
+        has_no_key = F.col("route_id").isNull() & F.lit(self.null_keys == "distinct")
+        apart = F.when(has_no_key, F.concat(F.lit("no-route-"), self._by_day.text))
+        stored = schema_of(ALERTS, ALERT_ORIGIN)
+        return KeyedTable(self.spark, path, stored, ALERT_KEY, apart, **options)
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Rows that come from no payload, with the columns that say so."""
+    return rows.withColumns({each.name: F.lit(None).cast(each.dataType) for each in ALERT_ORIGIN})

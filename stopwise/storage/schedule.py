@@ -1,23 +1,26 @@
 """The store of each publisher's current timetable.
 
-A refresh writes its four tables to a folder of its own. The small ``editions`` table says which
-refresh holds each publisher's timetable, so one commit to it publishes all four together.
+The four tables share a batch mark, so a refresh publishes them together. Each is partitioned into
+shelves, one for the publishers that were last refreshed together. A refresh fills a free shelf, and
+takes its publishers' rows off the shelves that held them. So timetables that change daily come to
+share a shelf that is simply emptied, and the others are neither read nor rewritten.
 """
 
-import uuid
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from stopwise.schemas import EXTRA_COLUMNS, INSTANT, LONG, TEXT, TIMETABLE_TABLES, schema_of
-from stopwise.session import concurrently, save
+from stopwise.session import concurrently
+from stopwise.storage.catalog import Catalog
 from stopwise.storage.files import Folder
-from stopwise.storage.layout import LOOKUP_KEYS, lookup_options
-from stopwise.storage.table import Table
-from stopwise.storage.views import Views, current_rows, folders, union_of
+from stopwise.storage.layout import LOOKUP_KEYS
+from stopwise.storage.table import Batch, Partitioning, Table
 
 EDITIONS = schema_of(
     publisher=TEXT,
@@ -27,14 +30,17 @@ EDITIONS = schema_of(
     agency_id=TEXT,
     header=ArrayType(TEXT),
     row_count=LONG,
-    refresh_id=TEXT,
+    shelf=LONG,
 )
 
 REJECTIONS = schema_of(archive_id=LONG, publisher=TEXT, fetched_at=INSTANT, problem=TEXT)
 
 
 class ScheduleStore:
-    """Routes, trips, stop times and stops of every publisher, below ``path``."""
+    """Routes, trips, stop times and stops of every publisher, below ``path``.
+
+    ``editions`` says where each came from, and ``rejections`` lists the archives of no use.
+    """
 
     FOLDER = "schedule"
 
@@ -42,13 +48,31 @@ class ScheduleStore:
         self.spark = spark
         self.root = Folder(spark, path).uri
         self.path = f"{self.root}/{self.FOLDER}"
-        self.editions = Table(spark, f"{self.path}/editions", EDITIONS, on_commit=self._show)
-        self.rejections = Table(spark, f"{self.path}/rejections", REJECTIONS)
-
-    def publish(self, editions: DataFrame) -> None:
-        """Switch each publisher in ``editions`` to its drafted tables. Others keep theirs."""
-        others = self.editions.read().join(editions, "publisher", "left_anti")
-        self.editions.replace(others.unionByName(editions.select(*EDITIONS.names)))
+        self.catalog = Catalog(spark, self.root)
+        self.editions = Table(spark, self.path, EDITIONS, name="editions")
+        self.rejections = Table(spark, self.path, REJECTIONS, name="rejections")
+        self.tables = {
+            name: Table(
+                spark,
+                self.path,
+                _stored_schema(name),
+                Partitioning("shelf", F.col("shelf"), LONG),
+                sort_by=("publisher", *LOOKUP_KEYS.get(name, columns.names[:1])),
+                name=name,
+                on_change=partial(self.catalog.follow, name, columns),
+            )
+            for name, columns in TIMETABLE_TABLES.items()
+        }
+
+    @contextmanager
+    def drafting(self) -> Iterator["Draft"]:
+        """A draft, whose tables are published together when the block ends."""
+        for table in self.tables.values():
+            table.create()
+        with self.editions.batch() as batch:
+            yield Draft(self, batch)
+        for name, table in self.tables.items():
+            self.catalog.write_script(name, TIMETABLE_TABLES[name], table)
 
     def replace_publisher(
         self, publisher: str, timetable: Mapping[str, DataFrame], allow_empty: bool = False
@@ -70,11 +94,11 @@ class ScheduleStore:
             described = {"publisher": publisher, "table_name": name, "header": rows.columns}
             editions.append(F.struct(*(F.lit(v).alias(column) for column, v in described.items())))
         listed = self.spark.range(1, numPartitions=1).select(F.inline(F.array(*editions)))
-        draft = Draft(self)
-        written = concurrently(self.spark, lambda name: draft.write(tables[name], name), tables)
-        if not allow_empty and written["stop_times"].isEmpty():
-            raise ValueError("the new timetable has no stop times, so the stored one was kept")
-        self.publish(draft.with_sizes(listed.to(EDITIONS)))
+        with self.drafting() as draft:
+            written = concurrently(self.spark, lambda name: draft.write(tables[name], name), tables)
+            if not allow_empty and written["stop_times"].isEmpty():
+                raise ValueError("the new timetable has no stop times, so the stored one was kept")
+            draft.supersede(listed.to(EDITIONS))
 
     def sizes(self) -> DataFrame:
         """Row and column counts of every publisher's tables, and the archive they came from."""
@@ -92,15 +116,7 @@ class ScheduleStore:
 
     def read_by_publisher(self, name: str) -> DataFrame:
         """One table over all publishers, with ``publisher`` and the map ``extra_columns``."""
-        current = self.editions.read().where(F.col("table_name") == name)
-        refreshes = self._refreshes()
-        if not refreshes:
-            return self.spark.createDataFrame([], _stored_schema(name))
-        reader = self.spark.read.schema(schema_of(_stored_schema(name), refresh_id=TEXT))
-        rows = reader.option("basePath", f"{self.path}/{name}").parquet(
-            *(self.folder(refresh_id, name) for refresh_id in refreshes)
-        )
-        return rows.join(current, ["refresh_id", "publisher"], "left_semi").drop("refresh_id")
+        return self.tables[name].read()
 
     def read_publisher(self, name: str, publisher: str) -> DataFrame:
         """One publisher's table with exactly the columns of its CSV file, in their order."""
@@ -108,7 +124,7 @@ class ScheduleStore:
         edition = self.editions.read().where(own & (F.col("table_name") == name)).first()
         if edition is None:
             raise KeyError(f"no timetable is stored for publisher {publisher!r}")
-        rows = self.spark.read.parquet(self.folder(edition.refresh_id, name)).where(own)
+        rows = self.tables[name].read([str(edition.shelf)]).where(own)
         standard = TIMETABLE_TABLES[name].names
         return rows.select(
             *(
@@ -117,49 +133,48 @@ class ScheduleStore:
             )
         )
 
-    def folder(self, refresh_id: str, name: str) -> str:
-        """Where one refresh keeps one table."""
-        return f"{self.path}/{name}/refresh_id={refresh_id}"
-
-    def _refreshes(self) -> list[str]:
-        return [row[0] for row in self.editions.read().select("refresh_id").distinct().collect()]
-
-    def _show(self, editions: Table) -> None:
-        """Point the four views at the published editions."""
-        views, in_use = Views(self.spark, self.root), self._refreshes()
-        published = current_rows(editions, EDITIONS)
-        for name, columns in TIMETABLE_TABLES.items():
-            rows = folders(f"{self.path}/{name}", [f"refresh_id={each}" for each in in_use])
-            current = f"{rows}\nSEMI JOIN ({published}) USING (refresh_id, publisher)"
-            views.publish(name, union_of([current] if in_use else [], columns))
-
 
 class Draft:
-    """Tables written for a store, which nobody reads until their editions are published."""
+    """New timetables on a free shelf, which nobody reads until their ``batch`` is committed."""
 
-    def __init__(self, store: ScheduleStore):
+    def __init__(self, store: ScheduleStore, batch: Batch):
+        self.batch = batch
         self._store = store
-        self._refresh_id = f"r{uuid.uuid4().hex}"
-        self._written: dict[str, DataFrame] = {}
+        self._stored = store.editions.read()
+        self._taken = {shelf for (shelf,) in self._stored.select("shelf").distinct().collect()}
+        self._shelf = F.lit(next(n for n in count() if n not in self._taken)).cast(LONG)
+        self._written: list[DataFrame] = []
 
     def write(self, rows: DataFrame, name: str) -> DataFrame:
-        """Write one table of some publishers, arranged for its lookups, and read it back."""
-        keys = LOOKUP_KEYS.get(name, TIMETABLE_TABLES[name].names[:1])
-        rows = rows.select(*_stored_schema(name).names).sortWithinPartitions("publisher", *keys)
-        folder = self._store.folder(self._refresh_id, name)
-        self._written[name] = save(rows, folder, **lookup_options(keys))
-        return self._written[name]
-
-    def with_sizes(self, editions: DataFrame) -> DataFrame:
-        """Complete rows of :data:`EDITIONS` with this draft's id and the rows that it holds."""
-        key = ["publisher", "table_name"]
-        named = [rows.withColumn("table_name", F.lit(name)) for name, rows in self._written.items()]
-        held = reduce(DataFrame.union, [rows.select(*key) for rows in named])
-        counts = held.groupBy(*key).count()
-        return editions.join(counts, key, "left").withColumns(
-            {"row_count": F.zeroifnull("count"), "refresh_id": F.lit(self._refresh_id)}
+        """Write rows of one table, arranged for its lookups, and read them back."""
+        table, shelved = self._store.tables[name], rows.withColumn("shelf", self._shelf)
+        written = self.batch.write(table, shelved, arranged=True).rows().drop("shelf")
+        self._written.append(written.select("publisher", F.lit(name).alias("table_name")))
+        return written
+
+    def supersede(self, editions: DataFrame) -> None:
+        """Record the ``editions`` of all that was written, and drop those publishers' old rows."""
+        key, store = ["publisher", "table_name"], self._store
+        counts = reduce(DataFrame.union, self._written).groupBy(*key).count()
+        sizes = {"row_count": F.zeroifnull("count"), "shelf": self._shelf}
+        sized = editions.join(counts, key, "left").withColumns(sizes).select(*EDITIONS.names)
+        listed = self._stored.join(editions, "publisher", "left_anti").unionByName(sized)
+        listed = self.batch.write(store.editions, listed, store.editions.partitions()).rows()
+        if not self._taken:
+            return
+        leaving = self._stored.join(listed, ["publisher", "shelf"], "left_anti")
+        stale, in_use = (
+            {str(shelf) for (shelf,) in rows.select("shelf").distinct().collect()}
+            for rows in (leaving, listed)
         )
 
+        def keep_others(table: Table) -> None:
+            rows = table.read(stale & in_use, with_partition=True)
+            self.batch.write(table, rows.join(leaving, "publisher", "anti"), stale, arranged=True)
+
+        if stale:
+            concurrently(store.spark, keep_others, store.tables.values())
+
 
 def _stored_schema(name: str) -> StructType:
     return schema_of(schema_of(publisher=TEXT), TIMETABLE_TABLES[name], EXTRA_COLUMNS)

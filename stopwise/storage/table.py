@@ -1,66 +1,44 @@
-"""A Parquet table with one writer, whose changes become visible all at once.
+"""Partitioned Parquet tables with one writer, which appends to and replaces whole partitions::
 
-Spark can't overwrite a folder that it is reading, and a plain append is applied twice when a
-failed batch is replayed. So every write goes to a new folder, and a small pointer file then names
-the folders in use and the last batch that they hold::
+    <path>/<table>/<column>=<value>/version=<batch>/*.parquet
 
-    data/write=<id>/<day column>=<date>/*.parquet
-    versions/<number>.json
-
-Pointers are numbered only because most file systems can't replace a file in one step. Nothing is
-ever deleted, so a reader is never disturbed.
+A partition is the folder of its newest version, which is also its location in Spark's catalog.
+Nothing lists the partitions, so a batch costs the same however many there are. The tables below
+one path share a batch mark, and so change together.
 """
 
-import json
+import posixpath
 import uuid
-from bisect import bisect_left
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from datetime import date
-from functools import reduce
-from typing import Any, Literal, NamedTuple
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import DataType, DateType, StructType
 
-from stopwise.schemas import schema_of
-from stopwise.storage.files import Folder
+from stopwise.schemas import TEXT, schema_of
+from stopwise.storage import files
 from stopwise.storage.layout import lookup_options
+from stopwise.storage.marks import BatchMark, Mark
 
-# Rows are appended as they come, merged with those of other batches, and at last sorted for good.
-Kind = Literal["adopted", "appended", "merged", "sorted"]
+# The partition of rows whose value is null.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+STAGING = "staging"
 
-class Part(NamedTuple):
-    """One day of one write, or adopted files that lie elsewhere and may hold any day."""
 
-    path: str
-    kind: Kind
+class Partitioning(NamedTuple):
+    """The partition column, and a row's ``value``, which must be fit to name a folder."""
 
-    @property
-    def adopted(self) -> bool:
-        """Whether the part lies outside the table's own folder."""
-        return self.kind == "adopted"
+    name: str
+    value: Column
+    kind: DataType = DateType()
 
     @property
-    def write(self) -> str:
-        """The folder that holds all parts of the same write."""
-        return self.path.partition("/")[0]
-
-    @property
-    def day(self) -> date | None:
-        """The day of the part's rows; None if they have none or it isn't known."""
-        value = self.path.partition("/")[2].partition("=")[2]
-        return date.fromisoformat(value) if value[:1].isdigit() and not self.adopted else None
-
-
-class Version(NamedTuple):
-    """What the pointer says. ``marks`` record how far each input has been applied."""
-
-    number: int
-    parts: list[Part]
-    marks: dict[str, Any]
-    columns: str
+    def text(self) -> Column:
+        """A row's partition as :meth:`Table.partitions` spells it."""
+        return F.coalesce(self.value.cast("string"), F.lit(NO_VALUE))
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -68,10 +46,9 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Table:
-    """A table at ``path``, filed by the date ``day`` and sorted by ``sort_by`` within files.
+    """The table ``name`` below ``path``, whose arranged files are sorted by ``sort_by``.
 
-    ``day`` is the name of the folder level and the expression that gives a row's date.
-    ``on_commit`` is called with the table after every change.
+    ``on_change`` is called after every batch, with the table and the partitions that changed.
     """
 
     def __init__(
@@ -79,137 +56,207 @@ class Table:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        day: tuple[str, Column] | None = None,
+        partitioning: Partitioning | None = None,
         sort_by: Sequence[str] = (),
-        on_commit: Callable[["Table"], None] = lambda table: None,
+        name: str = "data",
+        on_change: Callable[["Table", Collection[str]], None] = lambda table, partitions: None,
     ):
         self.spark = spark
-        self.folder = Folder(spark, path)
-        self.data = f"{self.folder.uri}/data"
+        self.folder = files.Folder(spark, path)
+        self.mark = BatchMark(self.folder)
+        self.name = name
+        self.location = f"{self.folder.uri}/{name}"
         self.schema = schema
-        self.day = dict([day]) if day else {}
+        self.partitioning = partitioning or Partitioning("part", F.lit("all"), TEXT)
         self.sort_by = sort_by
-        self.on_commit = on_commit
-
-    def version(self) -> Version:
-        """The current pointer; number 0 if the table doesn't exist."""
-        # Numbers have no gaps, so a search finds the last without listing them all.
-        bound = 1
-        while self.folder.exists(_pointer(bound)):
-            bound *= 2
-        numbers = range(1, bound)
-        number = bisect_left(numbers, True, key=lambda n: not self.folder.exists(_pointer(n)))
-        if number == 0:
-            return Version(0, [], {}, "")
-        state = json.loads(self.folder.read_text(_pointer(number)))
-        parts = [Part(*part) for part in state["parts"]]
-        return Version(number, parts, state["marks"], state["columns"])
-
-    def parts(self) -> list[Part]:
-        """The current parts, the newest last."""
-        return self.version().parts
-
-    def has_applied(self, marks: Mapping[str, int] | None) -> bool:
-        """Whether a commit has recorded these marks or later ones."""
-        if not marks:
-            return False
-        reached = self.version().marks
-        return all(reached.get(name, -1) >= mark for name, mark in marks.items())
-
-    def read(self) -> DataFrame:
-        """All rows of the current version. Later commits don't affect the returned frame."""
-        return self.scan(self.parts())
-
-    def scan(self, parts: Sequence[Part], with_day: bool = False) -> DataFrame:
-        """The rows of ``parts``, whether or not they are committed."""
-        dated = schema_of(self.schema, **dict.fromkeys(self.day, DateType()))
-        own = [f"{self.data}/{part.path}" for part in parts if not part.adopted]
-        frames = [
-            self.spark.read.schema(self.schema).parquet(part.path).withColumns(self.day)
-            for part in parts
-            if part.adopted
-        ]
-        if own:
-            frames.append(self.spark.read.schema(dated).option("basePath", self.data).parquet(*own))
-        if not frames:
-            frames.append(self.spark.createDataFrame([], dated).limit(0))
-        columns = dated.names if with_day else self.schema.names
-        return reduce(DataFrame.union, [frame.select(*columns) for frame in frames])
-
-    def stage(self, rows: DataFrame, kind: Kind = "sorted") -> list[Part]:
-        """Write ``rows`` to a new folder, which readers ignore until it is committed."""
-        write, options = f"write=w{uuid.uuid4().hex}", {}
-        rows = rows.select(*self.schema.names).withColumns(self.day)
-        if kind != "appended" and self.sort_by:
-            rows = rows.sortWithinPartitions(*self.day, *self.sort_by)
-            options = lookup_options(self.sort_by)
-        rows.write.options(**options).partitionBy(*self.day).parquet(f"{self.data}/{write}")
-        if not self.day:
-            return [Part(write, kind)]
-        days = [name for name in self.folder.children(f"data/{write}") if "=" in name]
-        return [Part(f"{write}/{name}", kind) for name in days]
-
-    def commit(
-        self,
-        add: Sequence[Part] = (),
-        drop: Iterable[Part] = (),
-        marks: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Add and drop parts and record ``marks``, all in one step."""
-        current, drop = self.version(), set(drop)
-        state = {
-            "parts": [*(part for part in current.parts if part not in drop), *add],
-            "marks": {**current.marks, **(marks or {})},
-            "columns": self.schema.simpleString(),
-        }
-        pointer = _pointer(current.number + 1), json.dumps(state)
-        if not (drop <= set(current.parts) and self.folder.publish_text(*pointer)):
-            raise ConcurrentWriteError(self.folder.uri)
-        self.on_commit(self)
+        self.on_change = on_change
 
-    def create(self, adopt: str | None = None) -> None:
-        """Create the table unless it exists. If it was never written to, it may ``adopt`` files.
+    def create(self) -> None:
+        """Create the table if it is missing, and report its last change again, lest it be lost."""
+        self.folder.create(self.name)
+        targets = [target.split("/") for target in self.mark.last().moves.values()]
+        self.on_change(self, {_value(level) for name, level, *_ in targets if name == self.name})
 
-        Adopted Parquet files are read where they lie and are never changed.
+    def partitions(self) -> list[str]:
+        """The values of the partition column in order, as text."""
+        return [_value(level) for level in self.folder.children(self.name) if "=" in level]
+
+    def folders(self, partitions: Iterable[str] | None = None) -> dict[str, str]:
+        """Where each of ``partitions`` that exists lies now, below the path. By default, all."""
+        return self._folders_after(self.mark.last().number, partitions)
+
+    def read(
+        self, partitions: Iterable[str] | None = None, with_partition: bool = False
+    ) -> DataFrame:
+        """The rows of ``partitions``, or of all, as of the last batch. No others are even listed.
+
+        Files that are replaced stay in place for one more batch, or until their writer settles.
         """
-        current = self.version()
-        if adopt and not current.parts and not current.marks:
-            self.commit([Part(Folder(self.spark, adopt).uri, "adopted")])
-        elif current.number == 0:
-            self.commit()
+        column, number = self.partitioning, self.mark.last().number
+        stored = schema_of(self.schema, **{column.name: column.kind})
+        folders = self._folders_after(number, partitions).values()
+        if not folders:
+            rows = self.spark.createDataFrame([], stored).limit(0)
         else:
-            self.on_commit(self)
+            reader = self.spark.read.schema(stored).option("basePath", self.location)
+            rows = reader.parquet(*(f"{self.folder.uri}/{folder}" for folder in folders))
+            if self.mark.has_passed(number):
+                rows = rows.where(~F.col("_metadata.file_name").startswith(_padded(number + 1)))
+        return rows.select(*(stored if with_partition else self.schema).names)
+
+    def progress(self) -> dict[str, Any]:
+        """How far each input has been applied. Only the writer may ask."""
+        return self.mark.resume().progress
+
+    def has_applied(self, progress: Mapping[str, int] | None) -> bool:
+        """Whether a batch has recorded this progress, or more."""
+        reached = self.progress()
+        return bool(progress) and all(reached.get(name, -1) >= n for name, n in progress.items())
+
+    @contextmanager
+    def batch(self, progress: Mapping[str, Any] | None = None) -> Iterator["Batch"]:
+        """Commit all that the block writes together with ``progress``, or none of it."""
+        last = self.mark.resume()
+        batch = Batch(last.number + 1, {**last.progress, **(progress or {})})
+        try:
+            yield batch
+            mark = batch.as_mark()
+            if self.mark.has_passed(last.number):
+                raise ConcurrentWriteError(self.folder.uri)
+        except BaseException:
+            self.folder.free(batch.staging)
+            raise
+        self.mark.commit(mark)
+        for write in batch.writes:
+            write.table.on_change(write.table, write.partitions | write.replacing)
+        for folder in last.replaced:
+            self.folder.free(folder)
+
+    def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
+        """Add ``rows``, unless ``progress`` shows that they were added before."""
+        if not self.has_applied(progress):
+            with self.batch(progress) as batch:
+                batch.write(self, rows)
+
+    def replace(self, rows: DataFrame, progress: Mapping[str, int] | None = None) -> None:
+        """Put ``rows`` in the place of all others, unless ``progress`` shows that this was done."""
+        if not self.has_applied(progress):
+            with self.batch(progress) as batch:
+                batch.write(self, rows, self.partitions(), arranged=True)
+
+    def settle(self) -> None:
+        """Free what the last batch replaced, as a writer does when it has no more batches."""
+        for folder in self.mark.last().replaced:
+            self.folder.free(folder)
+
+    def write_options(self) -> dict[str, object]:
+        """The Parquet options of arranged files."""
+        return lookup_options(self.sort_by) if self.sort_by else {}
+
+    def level(self, partition: str) -> str:
+        """The name of a partition's folder."""
+        return f"{self.partitioning.name}={partition}"
+
+    def _folders_after(self, number: int, partitions: Iterable[str] | None) -> dict[str, str]:
+        found = {
+            each: versions(self.folder, f"{self.name}/{self.level(each)}", number)
+            for each in (self.partitions() if partitions is None else partitions)
+        }
+        return {partition: folders[-1] for partition, folders in found.items() if folders}
+
 
-    def append(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
-        """Add ``rows``, unless ``marks`` show that they were added before."""
-        if not self.has_applied(marks):
-            self.commit(self.stage(rows, "appended"), marks=marks)
+class Write(NamedTuple):
+    """Rows that wait in ``folder`` to join their ``partitions``, of which some are replaced."""
 
-    def replace(self, rows: DataFrame, marks: Mapping[str, int] | None = None) -> None:
-        """Put ``rows`` in the place of all others, unless ``marks`` show that this was done."""
-        if not self.has_applied(marks):
-            replaced = self.parts()
-            self.commit(self.stage(rows), replaced, marks)
+    table: Table
+    folder: str
+    arranged: bool
+    partitions: set[str]
+    replacing: set[str]
 
-    def superseded(self) -> list[str]:
-        """Folders that an expiry policy may remove, while nothing is being written."""
-        live = {part.write for part in self.parts()}
-        return [f"{self.data}/{name}" for name in self.folder.children("data") if name not in live]
+    def rows(self) -> DataFrame:
+        """The written rows with their partition column, readable until the batch ends."""
+        column, uri = self.table.partitioning, f"{self.table.folder.uri}/{self.folder}"
+        stored = schema_of(self.table.schema, **{column.name: column.kind})
+        return self.table.spark.read.schema(stored).parquet(uri)
 
 
-def with_part(scanned: DataFrame) -> DataFrame:
-    """Add to rows straight from :meth:`Table.scan` the path of the ``part`` that each lies in."""
-    path = F.regexp_extract(F.input_file_name(), r".*/data/(write=.*)/", 1)
-    return scanned.withColumn("part", path)
+class Batch:
+    """Writes to the tables below one path, which nobody sees until all are committed."""
 
+    def __init__(self, number: int, progress: dict[str, Any]):
+        self.number = number
+        self.progress = progress
+        self.writes: list[Write] = []
+        self._label = f"{_padded(number)}_{files.RUN}"
+        self.staging = f"{STAGING}/{self._label}_{uuid.uuid4().hex}"
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
+    def write(
+        self, table: Table, rows: DataFrame, replacing: Iterable[str] = (), arranged: bool = False
+    ) -> Write:
+        """Add ``rows`` to their partitions. Those in ``replacing`` lose their earlier rows.
+
+        Rows may bring their own partition column. ``arranged`` files are sorted for lookups.
+        """
+        name, folder = table.partitioning.name, f"{self.staging}/{files.RUN}_{uuid.uuid4().hex}"
+        partition = name if name in rows.columns else table.partitioning.value.alias(name)
+        rows, options = rows.select(*table.schema.names, partition), {}
+        if arranged:
+            rows, options = rows.sortWithinPartitions(name, *table.sort_by), table.write_options()
+        rows.write.options(**options).partitionBy(name).parquet(f"{table.folder.uri}/{folder}")
+        filled = {_value(level) for level in table.folder.children(folder) if "=" in level}
+        write = Write(table, folder, arranged, filled, set(replacing))
+        self.writes.append(write)
+        return write
+
+    def as_mark(self) -> Mark:
+        """Where each written folder belongs: in its partition's version, or in a new one."""
+        renewed = {(each.table.name, value) for each in self.writes for value in each.replacing}
+        moves, replaced = {}, set()
+        for write in self.writes:
+            table, changed = write.table, write.partitions | write.replacing
+            current = table.folders(changed)
+            for partition in changed:
+                level, version = table.level(partition), current.get(partition)
+                if version is None or (table.name, partition) in renewed:
+                    replaced.add(version)
+                    version = f"{table.name}/{level}/version={self._label}"
+                kind = "arranged" if write.arranged else "loose"
+                moves[f"{write.folder}/{level}"] = f"{version}/{self._label}_{kind}_"
+        return Mark(self.number, self.progress, self.staging, moves, sorted(replaced - {None}))
+
+
+def versions(folder: files.Folder, partition: str, number: int) -> list[str]:
+    """The versions that batches up to ``number`` left in a partition's folder, oldest first."""
+    names = [name for name in folder.children(partition) if name.startswith("version=")]
+    return [f"{partition}/{name}" for name in names if batch_number(name) <= number]
+
+
+def batch_number(name: str) -> int:
+    """The batch that made a version, a file or a staging folder; 0 for anything else."""
+    digits = posixpath.basename(name).removeprefix("version=").partition("_")[0]
+    return int(digits) if digits.isdecimal() else 0
+
+
+def is_arranged(file: str) -> bool:
+    """Whether a table's file was sorted for lookups when it was written."""
+    return "_arranged_" in file
+
+
+def read_table(spark: SparkSession, path: str, name: str = "data") -> DataFrame:
     """The current rows of any :class:`Table`, for readers that don't know how it was declared."""
-    version = Table(spark, path, StructType()).version()
-    if version.number == 0:
-        raise FileNotFoundError(f"there is no table at {path}")
-    return Table(spark, path, StructType.fromDDL(version.columns)).scan(version.parts)
+    folder = files.Folder(spark, path)
+    number = BatchMark(folder).last().number
+    found = (versions(folder, f"{name}/{level}", number) for level in folder.children(name))
+    current = [f"{folder.uri}/{each[-1]}" for each in found if each]
+    if not current:
+        raise FileNotFoundError(f"no rows were ever written to a table at {path}")
+    return spark.read.parquet(*current)
+
+
+def _padded(number: int) -> str:
+    return f"{number:010d}"
 
 
-def _pointer(number: int) -> str:
-    return f"versions/{number:012d}.json"
+def _value(level: str) -> str:
+    return level.partition("=")[2]

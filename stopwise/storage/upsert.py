@@ -1,61 +1,107 @@
-"""Fold new rows into a table by key, rewriting only the parts that hold one of their keys."""
+"""Fold new rows into a table by key, reading and rewriting only the partitions of their keys."""
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Callable, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stopwise.operators.joins import look_up
-from stopwise.session import side_by_side
-from stopwise.storage.table import Part, Table, with_part
+from stopwise.schemas import TEXT
+from stopwise.session import materialize_and_measure, temporary_tables
+from stopwise.storage import layout
+from stopwise.storage.table import Batch, Partitioning, Table
 
+# Reduces rows to one for each key.
 Combine = Callable[[DataFrame], DataFrame]
 
+FIRST_BUCKETS = 8
+ROWS_PER_BUCKET = 20_000
 
-def upsert(
-    table: Table,
-    rows: DataFrame,
-    key: Sequence[str],
-    combine: Combine,
-    marks: Mapping[str, int] | None = None,
-    keys_move: bool = False,
-) -> None:
-    """Commit :func:`stage_upsert`, unless ``marks`` show that these rows were folded in before."""
-    if not table.has_applied(marks):
-        table.commit(*stage_upsert(table, rows, key, combine, keys_move=keys_move), marks)
-
-
-def stage_upsert(
-    table: Table,
-    rows: DataFrame,
-    key: Sequence[str],
-    combine: Combine,
-    keyed: str = "true",
-    keys_move: bool = False,
-) -> tuple[list[Part], list[Part]]:
-    """Write the changed rows, and return the parts to add and to drop.
-
-    ``combine`` reduces the rows that meet the condition ``keyed`` to one per key. Only the days of
-    the new rows are searched for their keys, unless ``keys_move`` from day to day.
-
-    The rows that change and their unchanged neighbours are written apart. Keys that come again in
-    the next batch are then found in a small part, and the others aren't copied again.
+
+def upsert(batch: Batch, table: Table, rows: DataFrame, combine: Combine) -> None:
+    """Merge ``rows`` into a table in which a row's key decides its partition, such as its day."""
+    if not table.partitions():
+        batch.write(table, combine(rows), arranged=True)
+        return
+    with temporary_tables(table.spark):
+        news, found = materialize_and_measure(
+            combine(rows), "news", partitions=F.collect_set(table.partitioning.text)
+        )
+        rivals = table.read(found["partitions"]).union(news.select(*table.schema.names))
+        batch.write(table, combine(rivals), found["partitions"], arranged=True)
+
+
+class KeyedTable(Table):
+    """A table that is partitioned by a hash of its ``key``, for rows whose times keep changing.
+
+    The buckets multiply as the table grows, so each holds at most about :data:`ROWS_PER_BUCKET`
+    rows. A batch reads and writes one bucket for each of its keys at most, whatever the table's
+    size. Over a table's life, growing rewrites each row about twice.
+
+    Rows that have no key are only ever appended. ``apart`` names a partition for each of those,
+    which mustn't be a number, and is null for the others.
     """
-    staged = table.stage(combine(rows), "appended")
-    days = {part.day for part in staged}
-    searched = [part for part in table.parts() if keys_move or part.day in days]
-    if not staged or not searched:
-        return staged, []
-    news = table.scan(staged)
-    keys = news.where(keyed).select(*key)
-    found = look_up(with_part(table.scan(searched).select(*key)), keys, key, "left_semi")
-    paths = {row.part for row in found.select("part").distinct().collect()}
-    stale = [part for part in searched if part.path in paths]
-    if not stale:
-        return staged, []
-    others, rivals = (look_up(table.scan(stale), keys, key, how) for how in ("anti", "semi"))
-    unchanged, changed = side_by_side(
-        table.spark,
-        lambda: table.stage(others, "appended"),
-        lambda: table.stage(combine(rivals.union(news)), "appended"),
-    )
-    return unchanged + changed, stale
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        apart: Column | None = None,
+        **options: Any,
+    ):
+        self.key = key
+        self._apart = F.lit(None).cast("string") if apart is None else apart
+        unsized = Partitioning("bucket", self._bucket(FIRST_BUCKETS), TEXT)
+        super().__init__(spark, path, schema, unsized, **options)
+        self._count_name = f"{self.name}_buckets"
+
+    def bucket_count(self) -> int:
+        """Over how many buckets the keys are spread."""
+        return self.mark.last().progress.get(self._count_name, FIRST_BUCKETS)
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The rows of the buckets in which ``keys`` lie, to be joined with them."""
+        buckets = keys.select(self._hashed(self.bucket_count())).distinct().collect()
+        return self.read([bucket for (bucket,) in buckets])
+
+    def upsert(self, batch: Batch, rows: DataFrame, combine: Combine, anew: bool = False) -> None:
+        """Merge ``rows`` into their buckets, and append those without a key.
+
+        With ``anew``, all stored rows are merged and filed again too. That is needed once if they
+        were loaded unmerged, or if what counts as a key has changed.
+        """
+        count, is_keyed = self.bucket_count(), self._apart.isNull()
+        rows = rows.select(*self.schema.names)
+        with temporary_tables(self.spark):
+            news, found = materialize_and_measure(
+                combine(rows.union(self.read()) if anew else rows).select(*self.schema.names),
+                "news",
+                buckets=F.collect_set(F.when(is_keyed, self._hashed(count))),
+                keys=F.count_if(is_keyed),
+            )
+            stale = [] if anew else list(self.folders(found["buckets"]))
+            rivals = self.read(stale)
+            load = found["keys"] / count + (rivals.count() / len(stale) if stale else 0)
+            if load > ROWS_PER_BUCKET:
+                count <<= math.ceil(math.log2(2 * load / ROWS_PER_BUCKET))
+                stale = [] if anew else [each for each in self.partitions() if each.isdecimal()]
+                rivals = self.read(stale)
+            merged = combine(rivals.union(news)) if stale else news
+            filed = merged.withColumn("bucket", self._bucket(count)).hint("rebalance", "bucket")
+            batch.write(self, filed, self.partitions() if anew else stale, arranged=True)
+        batch.progress[self._count_name] = count
+
+    def write_options(self) -> dict[str, object]:
+        """A bucket is a single row group, so a lookup needs small pages to skip most of it."""
+        page_rows = layout.ROWS_PER_GROUP // 100
+        return {**super().write_options(), "parquet.page.row.count.limit": page_rows}
+
+    def _hashed(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), count).cast("string")
+
+    def _bucket(self, count: int) -> Column:
+        return F.coalesce(self._apart, self._hashed(count))

@@ -1,12 +1,11 @@
 """Keep a result table exact under a stream whose rows may come in any order, however late.
 
 A watermark would drop late rows, and without one Spark's state store would grow for ever. So the
-state lives in tables filed by day. A batch reads only the times around its rows, and rewrites
-only the parts of a table in which a row has changed.
+state lives in tables partitioned by time. A batch reads only the times around its rows, and
+rewrites only the partitions in which a row has changed.
 """
 
-from collections.abc import Callable, Mapping
-from datetime import date
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stopwise.jobs.compaction import tidy
 from stopwise.session import materialize_and_measure
 from stopwise.storage.periods import is_within, periods_of
-from stopwise.storage.table import Part, Table
+from stopwise.storage.table import Batch, Table, Write
 from stopwise.streaming.runner import await_all, start_batches
 
 
@@ -29,18 +28,19 @@ class Monitor(NamedTuple):
     def result(self) -> DataFrame:
         """Wait for the query to end, and read the table."""
         await_all([self.query])
+        self.table.settle()
         return self.table.read()
 
 
 class News(NamedTuple):
-    """The rows of a batch that weren't known before, and the days they are filed under."""
+    """The rows of a batch that weren't known before, and their partitions in the history."""
 
     rows: DataFrame
-    days: set[date | None]
+    days: set[str]
 
 
 class Revision(NamedTuple):
-    """The result rows that some news may affect: as ``stored``, with their ``part``, and as due."""
+    """The result rows that some news may affect, as ``stored`` and as now ``due``."""
 
     stored: DataFrame
     due: DataFrame
@@ -49,14 +49,16 @@ class Revision(NamedTuple):
 def maintain(
     stream: DataFrame,
     table: Table,
-    update: Callable[[DataFrame, Mapping[str, int]], None],
+    update: Callable[[Batch, DataFrame], object],
     interval_seconds: int | None,
 ) -> Monitor:
-    """Call ``update(rows, marks)`` for each batch. It must commit the marks with its changes."""
+    """Call ``update(batch, rows)`` once for each micro-batch, and commit all that it writes."""
 
     def apply(rows: DataFrame, batch_id: int) -> None:
-        update(rows, {"batch": batch_id})
-        tidy(table)
+        if not table.has_applied({"batch": batch_id}):
+            with table.batch({"batch": batch_id}) as batch:
+                update(batch, rows)
+            tidy(batch)
 
     table.create()
     checkpoint_dir = f"{table.folder.uri}/checkpoint"
@@ -71,61 +73,55 @@ def maintain_with_history(
     revise: Callable[[News], Revision],
     interval_seconds: int | None,
     condense: Callable[[DataFrame], DataFrame] = DataFrame.distinct,
-    remember: Callable[[News, Mapping[str, int]], None] = lambda news, marks: None,
+    remember: Callable[[Batch, News], None] = lambda batch, news: None,
 ) -> Monitor:
-    """Keep ``table`` equal to ``derive`` of all ``facts``, which gather in ``history``.
+    """Keep ``table`` equal to ``derive`` of all ``facts``, which gather in ``history`` beside it.
 
     ``condense`` reduces a batch to distinct rows that say all that ``derive`` needs to know.
     Once there is a history, ``revise`` derives again just what a batch's news can affect.
-    ``remember`` may then keep a summary of them, under the same marks. History is committed last,
-    so a batch replayed after a failure finds the same rows to be news.
+    ``remember`` may keep a summary of them in a third table. All three change together.
     """
 
-    def update(rows: DataFrame, marks: Mapping[str, int]) -> None:
-        if history.has_applied(marks):
-            return
-        if staged := stage_unseen(history, condense(rows)):
-            news = News(history.scan(staged), {part.day for part in staged})
-            if not history.parts():
-                table.append(derive(news.rows), marks)
-            elif not table.has_applied(marks):
-                _apply_revision(table, revise(news), marks)
-            remember(news, marks)
-        history.commit(staged, marks=marks)
-        tidy(history)
+    def update(batch: Batch, rows: DataFrame) -> None:
+        unseen = write_unseen(batch, history, condense(rows))
+        if unseen.partitions:
+            news = News(unseen.rows().select(*history.schema.names), unseen.partitions)
+            if history.partitions():
+                _write_revision(batch, table, revise(news))
+            else:
+                batch.write(table, derive(news.rows))
+            remember(batch, news)
 
     return maintain(facts, table, update, interval_seconds)
 
 
-def stage_unseen(table: Table, rows: DataFrame) -> list[Part]:
-    """Stage those of the distinct ``rows`` that a ``table`` sorted by their time lacks."""
-    staged = table.stage(rows, "appended")
-    stored = table.parts()
-    shared = {part.day for part in staged} & {part.day for part in stored}
-    if not shared:
-        return staged
-    offered, known = (
-        table.scan([part for part in parts if part.day in shared]) for parts in (staged, stored)
+def write_unseen(batch: Batch, table: Table, rows: DataFrame) -> Write:
+    """Write those of the distinct ``rows`` that a ``table`` sorted by their time lacks."""
+    if not table.partitions():
+        return batch.write(table, rows)
+    offered, found = materialize_and_measure(
+        rows.select(*table.schema.names), "offered", days=F.collect_set(table.partitioning.text)
     )
     (time,) = table.sort_by
-    known = known.where(is_within(table, time, periods_of(offered, time)))
+    known = table.read(found["days"]).where(is_within(table, time, periods_of(offered, time)))
     known = known.join(offered.select(time), time, "left_semi")
-    unseen = table.stage(offered.subtract(known.select(*offered.columns)), "appended")
-    return [part for part in staged if part.day not in shared] + unseen
+    return batch.write(table, offered.subtract(known.select(*offered.columns)))
 
 
-def _apply_revision(table: Table, revision: Revision, marks: Mapping[str, int]) -> None:
-    """Add the due rows that aren't stored, and rewrite the parts with rows no longer due."""
+def _write_revision(batch: Batch, table: Table, revision: Revision) -> None:
+    """Add the due rows that aren't stored, and rewrite the partitions with rows no longer due."""
+    sides = [
+        rows.select(*table.schema.names, F.lit(is_due).alias("is_due"))
+        for rows, is_due in ((revision.stored, False), (revision.due, True))
+    ]
     differing = (
-        revision.stored.select(*table.schema.names, "part")
-        .unionByName(revision.due, allowMissingColumns=True)
+        DataFrame.union(*sides)
         .groupBy(*table.schema.names)
-        .agg(F.max("part").alias("part"), F.count("*").alias("sides"))
+        .agg(F.max("is_due").alias("is_due"), F.count("*").alias("sides"))
         .where("sides = 1")
         .drop("sides")
     )
-    changes, outdated = materialize_and_measure(differing, "changes", parts=F.collect_set("part"))
-    stale = [part for part in table.parts() if part.path in outdated["parts"]]
-    kept = table.scan(stale).subtract(changes.where("part IS NOT NULL").drop("part"))
-    rows = kept.union(changes.where("part IS NULL").drop("part"))
-    table.commit(table.stage(rows, "appended"), stale, marks)
+    stale = F.collect_set(F.when(~F.col("is_due"), table.partitioning.text))
+    changes, found = materialize_and_measure(differing, "changes", stale=stale)
+    kept = table.read(found["stale"]).subtract(changes.where("NOT is_due").drop("is_due"))
+    batch.write(table, kept.union(changes.where("is_due").drop("is_due")), found["stale"])

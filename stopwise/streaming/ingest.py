@@ -4,6 +4,10 @@ Each feed is a query of its own with its own checkpoint, so the feeds run side b
 that fails doesn't hold up the others. Repeats across polls are data and no payload is too late,
 so there is neither deduplication nor a watermark. Rows are committed together with their batch's
 number, which makes a replayed batch harmless. Small files are merged between batches.
+
+Spark's file source lists its whole folder at every trigger, and its checkpoint remembers every
+file. With an archive folder neither grows with history: ingested files are moved there, and the
+checkpoint is then started afresh now and again, since the store's receipts know what it has had.
 """
 
 import hashlib
@@ -26,24 +30,33 @@ from stopwise.streaming.runner import DEFAULT_INTERVAL_SECONDS, await_all, start
 
 log = logging.getLogger(__name__)
 
+# About a day of polls.
+BATCHES_PER_CHECKPOINT = 2880
+
+# A source's progress counts this much for each earlier checkpoint, plus the number of the batch.
+_GENERATION = 1 << 40
+
 
 class Payloads(NamedTuple):
     """Where payloads arrive, and a stream of ``feed_snapshots`` rows for each feed.
 
     A store remembers its progress per ``location``, so it can be fed from several in turn. A
-    payload that arrives at two of them is stored once.
+    payload that arrives at two of them is stored once. ``archived`` says that ingested payloads
+    leave the location.
     """
 
     location: str
     streams: Mapping[str, DataFrame]
+    archived: bool = False
 
     @classmethod
-    def from_landing(cls, spark: SparkSession, landing_dir: str, **options) -> "Payloads":
-        """The ``.pb`` files of a landing folder."""
-        streams = {
-            feed: stream_feed_snapshots(spark, landing_dir, feed, **options) for feed in FEEDS
-        }
-        return cls(Folder(spark, landing_dir).uri, streams)
+    def from_landing(
+        cls, spark: SparkSession, landing_dir: str, archive_dir: str | None = None, **options
+    ) -> "Payloads":
+        """The ``.pb`` files of a landing folder, which move on to any ``archive_dir``."""
+        stream = partial(stream_feed_snapshots, spark, landing_dir, archive_dir=archive_dir)
+        streams = {feed: stream(feed, **options) for feed in FEEDS}
+        return cls(Folder(spark, landing_dir).uri, streams, archive_dir is not None)
 
     @classmethod
     def from_table(cls, tables: Tables, **options) -> "Payloads":
@@ -63,6 +76,60 @@ class BatchReport(NamedTuple):
     rows_decoded: int
 
 
+class _Feed:
+    """The query of one feed, and which of its source's checkpoints it is on."""
+
+    def __init__(
+        self,
+        name: str,
+        payloads: Payloads,
+        store: RealtimeStore,
+        interval_seconds: int | None,
+        strict: bool,
+        on_batch: Callable[[BatchReport], None],
+    ):
+        self._name, self._payloads, self._store = name, payloads, store
+        self._interval_seconds, self._strict, self._on_batch = interval_seconds, strict, on_batch
+        self._source = hashlib.sha256(payloads.location.encode()).hexdigest()[:16]
+        reached = store.tables[name].progress().get(self._source, 0)
+        self._generation, self._batch_id = divmod(reached, _GENERATION)
+        self.query = self._start()
+
+    def renewed(self) -> StreamingQuery:
+        """The query or, between two batches on a worn checkpoint, a new one in its place."""
+        may_stop = self._interval_seconds is not None and not self.query.status["isTriggerActive"]
+        if self._is_worn() and may_stop:
+            self.query.stop()
+            self.query = self._start()
+        return self.query
+
+    def _is_worn(self) -> bool:
+        return self._payloads.archived and self._batch_id >= BATCHES_PER_CHECKPOINT
+
+    def _start(self) -> StreamingQuery:
+        if self._is_worn():
+            self._generation, self._batch_id = self._generation + 1, 0
+        folder = self._store.tables[self._name].folder.uri
+        checkpoint_dir = f"{folder}/checkpoints/{self._source}-{self._generation}"
+        stream = self._payloads.streams[self._name]
+        return start_batches(stream, checkpoint_dir, self._apply, self._interval_seconds)
+
+    def _apply(self, rows: DataFrame, batch_id: int) -> None:
+        progress = {self._source: self._generation * _GENERATION + batch_id}
+        try:
+            counts = store_payloads(
+                rows, self._name, self._store, progress, self._strict, self._generation > 0
+            )
+        except Exception:
+            log.error("batch %d of %s failed; the other feeds carry on", batch_id, self._name)
+            raise
+        self._batch_id = batch_id
+        if counts:
+            report = BatchReport(self._name, batch_id, *counts)
+            log.info("%s", report)
+            self._on_batch(report)
+
+
 def start_ingestion(
     payloads: Payloads,
     store: RealtimeStore,
@@ -75,35 +142,13 @@ def start_ingestion(
     Empty payloads are passed over. Malformed ones are set aside in the store's quarantine or, if
     ``strict``, fail their feed before anything of their batch is stored.
     """
-    store.create_tables()
-    source = hashlib.sha256(payloads.location.encode()).hexdigest()[:16]
-
-    def apply(feed: str, batch: DataFrame, batch_id: int) -> None:
-        try:
-            counts = store_payloads(batch, feed, store, {source: batch_id}, strict)
-        except Exception:
-            log.error("batch %d of %s failed; the other feeds carry on", batch_id, feed)
-            raise
-        if counts:
-            report = BatchReport(feed, batch_id, *counts)
-            log.info("%s", report)
-            on_batch(report)
-
-    return [
-        start_batches(
-            stream,
-            f"{store.tables[feed].folder.uri}/checkpoints/{source}",
-            partial(apply, feed),
-            interval_seconds,
-        )
-        for feed, stream in payloads.streams.items()
-    ]
+    return [feed.query for feed in _start(payloads, store, interval_seconds, strict, on_batch)]
 
 
 def ingest_once(payloads: Payloads, store: RealtimeStore, strict: bool = False) -> DataFrame:
     """Ingest every payload that the store hasn't had yet, and report counts for each table."""
     reports: list[BatchReport] = []
-    await_all(start_ingestion(payloads, store, None, strict, reports.append))
+    _await(_start(payloads, store, None, strict, reports.append), store)
 
     def summary(feed: str) -> DataFrame:
         batches = [report._asdict() for report in reports if report.table_name == feed]
@@ -122,9 +167,25 @@ def ingest_stream(
     store: RealtimeStore,
     interval_seconds: int | None = DEFAULT_INTERVAL_SECONDS,
     strict: bool = False,
+    on_batch: Callable[[BatchReport], None] = lambda report: None,
 ) -> None:
     """Keep the store current until interrupted or, without an interval, until it has caught up."""
     try:
-        await_all(start_ingestion(payloads, store, interval_seconds, strict))
+        _await(_start(payloads, store, interval_seconds, strict, on_batch), store)
     except KeyboardInterrupt:
         log.info("ingestion stopped")
+
+
+def _start(payloads: Payloads, store: RealtimeStore, *options) -> list[_Feed]:
+    store.create_tables()
+    return [_Feed(name, payloads, store, *options) for name in payloads.streams]
+
+
+def _await(feeds: list[_Feed], store: RealtimeStore) -> None:
+    def renew(query: StreamingQuery) -> StreamingQuery:
+        return next(feed for feed in feeds if feed.query is query).renewed()
+
+    try:
+        await_all([feed.query for feed in feeds], renew)
+    finally:
+        store.settle()

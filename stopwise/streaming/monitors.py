@@ -5,7 +5,6 @@ without an interval, until it has caught up. Starting it again on the same path
 table doesn't depend on batch boundaries, arrival order or restarts.
 """
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,21 +22,20 @@ from stopwise.analytics.vehicles import (
 from stopwise.functions.geo import valid_position
 from stopwise.functions.times import SECONDS_PER_DAY, epoch_date, utc_date
 from stopwise.functions.timetable import calendar_date
-from stopwise.jobs.compaction import tidy
 from stopwise.operators.joins import with_least
 from stopwise.operators.picks import greatest_per_key
 from stopwise.schemas import DOUBLE, INSTANT, LONG, TEXT, VEHICLE_POSITIONS, schema_of
 from stopwise.session import materialize, materialize_and_measure
-from stopwise.storage.periods import is_within, periods_of, rows_within, widened
-from stopwise.storage.table import Table, with_part
-from stopwise.storage.upsert import upsert
+from stopwise.storage.periods import by_hour, is_within, periods_of, rows_within, widened
+from stopwise.storage.table import NO_VALUE, Batch, Partitioning, Table
+from stopwise.storage.upsert import KeyedTable, upsert
 from stopwise.streaming.incremental import (
     Monitor,
     News,
     Revision,
     maintain,
     maintain_with_history,
-    stage_unseen,
+    write_unseen,
 )
 
 DELAY_WINDOWS = schema_of(
@@ -84,8 +82,8 @@ def watch_route_delays(
     trip_updates: DataFrame, routes: DataFrame, path: str, interval_seconds: int | None = None
 ) -> Monitor:
     """Each route's predicted delays over quarter hours that start every five minutes."""
-    day = ("window_date", utc_date("window_start"))
-    table = Table(routes.sparkSession, path, DELAY_WINDOWS, day)
+    hour = by_hour("window_hour", F.unix_seconds("window_start"))
+    table = Table(routes.sparkSession, path, DELAY_WINDOWS, hour)
 
     def combine(windows: DataFrame) -> DataFrame:
         totals = windows.groupBy("route_id", "window_start").agg(
@@ -95,7 +93,7 @@ def watch_route_delays(
         totals = totals.withColumn("mean_delay", F.expr("total_delay / predictions"))
         return with_least(totals, routes, "route_id", "agency_id")
 
-    def update(rows: DataFrame, marks: Mapping[str, int]) -> None:
+    def update(batch: Batch, rows: DataFrame) -> None:
         # Rows are summed per slide first, so that only the sums are copied to three windows.
         slides = rows.groupBy("route_id", "slide").agg(
             F.count("*").alias("predictions"),
@@ -107,7 +105,7 @@ def watch_route_delays(
         windows = slides.withColumn("slide", first_slide).withColumn(
             "window_start", F.timestamp_seconds(F.col("slide") * _SLIDE_SECONDS)
         )
-        upsert(table, windows, ["route_id", "window_start"], combine, marks)
+        upsert(batch, table, windows, combine)
 
     slide = F.floor(F.unix_seconds("fetched_at") / _SLIDE_SECONDS).alias("slide")
     delays = trip_updates.where(IS_ARRIVAL).select("route_id", "arrival_delay", slide)
@@ -117,8 +115,11 @@ def watch_route_delays(
 def watch_vehicle_state(
     positions: DataFrame, path: str, interval_seconds: int | None = None
 ) -> Monitor:
-    """Each vehicle's newest valid position, by its own clock rather than by when it was fetched."""
-    table = Table(positions.sparkSession, path, VEHICLE_POSITIONS)
+    """Each vehicle's newest valid position, by its own clock rather than by when it was fetched.
+
+    A batch reads and rewrites only the buckets of the vehicles that it has heard from.
+    """
+    table = KeyedTable(positions.sparkSession, path, VEHICLE_POSITIONS, ["vehicle_id"])
 
     def newest(rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, ["vehicle_id"], ["timestamp", "fetched_at"])
@@ -127,7 +128,7 @@ def watch_vehicle_state(
     return maintain(
         placed.select(*VEHICLE_POSITIONS.names),
         table,
-        lambda rows, marks: table.replace(newest(table.read().union(rows)), marks),
+        lambda batch, rows: table.upsert(batch, rows, newest),
         interval_seconds,
     )
 
@@ -137,12 +138,11 @@ def watch_distinct_reports(
 ) -> Monitor:
     """Each vehicle report once, however often and however far apart the feed serves it."""
     reports = positions.select(*VEHICLE_POSITIONS.names).drop("fetched_at").where("timestamp > 0")
-    day = ("report_date", epoch_date("timestamp"))
+    day = Partitioning("report_date", epoch_date("timestamp"))
     table = Table(positions.sparkSession, path, reports.schema, day, sort_by=["timestamp"])
 
-    def update(rows: DataFrame, marks: Mapping[str, int]) -> None:
-        if not table.has_applied(marks):
-            table.commit(stage_unseen(table, rows.distinct()), marks=marks)
+    def update(batch: Batch, rows: DataFrame) -> None:
+        write_unseen(batch, table, rows.distinct())
 
     return maintain(reports, table, update, interval_seconds)
 
@@ -153,20 +153,19 @@ def watch_vehicle_sessions(
     """The :func:`vehicle_sessions` so far. A late report may unite two of them."""
     facts = positions.where("timestamp > 0").select("vehicle_id", "timestamp", "trip_id")
     history = _history(facts, path, epoch_date("timestamp"), "timestamp")
-    # The few sessions that last over a day are filed under none, so the others are easy to find.
+    # The few sessions that last over a day lie under no hour, so the others are easy to find.
     is_long = F.expr("last_timestamp - first_timestamp") > SECONDS_PER_DAY
-    day = ("end_date", F.when(~is_long, epoch_date("last_timestamp")))
-    table = Table(facts.sparkSession, path, SESSIONS, day)
+    hour = by_hour("end_hour", F.when(~is_long, F.col("last_timestamp")))
+    table = Table(facts.sparkSession, path, SESSIONS, hour)
 
     def revise(news: News) -> Revision:
         gap = SESSION_GAP_SECONDS
         endings = widened(periods_of(news.rows, "timestamp"), gap, gap + SECONDS_PER_DAY)
-        nearby = with_part(rows_within(table, "last_timestamp", endings).where(~is_long))
-        undated = table.scan([part for part in table.parts() if not part.day]).where(is_long)
+        nearby = rows_within(table, "last_timestamp", endings).where(~is_long)
         heard = news.rows.groupBy(F.col("vehicle_id").alias("vehicle"), epoch_date("timestamp"))
         heard = heard.agg(F.min("timestamp").alias("since"), F.max("timestamp").alias("until"))
         touches = f"since - last_timestamp < {gap} AND first_timestamp - until < {gap}"
-        stored = nearby.union(with_part(undated))
+        stored = nearby.union(table.read([NO_VALUE]).where(is_long))
         reopened = stored.join(heard, F.expr(f"vehicle_id = vehicle AND {touches}"), "left_semi")
         reopened = materialize(reopened, "reopened-sessions")
         spans = periods_of(reopened, "first_timestamp", "last_timestamp")
@@ -187,7 +186,8 @@ def watch_trips_with_vehicles(
         .where("trip_id != ''")
     )
     history = _history(facts, path, utc_date("fetched_at"), "fetched_at")
-    table = Table(facts.sparkSession, path, MATCHES, ("fetch_date", utc_date("update_fetched_at")))
+    hour = by_hour("fetch_hour", F.unix_seconds("update_fetched_at"))
+    table = Table(facts.sparkSession, path, MATCHES, hour)
 
     def derive(rows: DataFrame) -> DataFrame:
         return trips_with_vehicles(rows.where("vehicle_id IS NULL"), rows.dropna())
@@ -195,7 +195,7 @@ def watch_trips_with_vehicles(
     def revise(news: News) -> Revision:
         polls = widened(periods_of(news.rows, "fetched_at"), POLL_SECONDS, 0)
         trips = news.rows.select("trip_id")
-        stored = with_part(rows_within(table, "update_fetched_at", polls))
+        stored = rows_within(table, "update_fetched_at", polls)
         known = rows_within(history, "fetched_at", widened(polls, 0, POLL_SECONDS))
         due = derive(known.join(trips, "trip_id", "left_semi").union(news.rows))
         is_revised = is_within(table, "update_fetched_at", polls)
@@ -212,16 +212,13 @@ def watch_delay_incidents(
         *RUN_KEY, "fetched_at", "arrival_delay"
     )
     history = _history(facts, path, calendar_date("start_date"), "fetched_at")
-    day = ("service_date", calendar_date("start_date"))
+    day = Partitioning("service_date", calendar_date("start_date"))
     table = Table(facts.sparkSession, path, INCIDENTS, day)
 
     def revise(news: News) -> Revision:
-        stored, known = (
-            each.scan([part for part in each.parts() if part.day in news.days])
-            for each in (table, history)
-        )
+        stored, known = table.read(news.days), history.read(news.days)
         earliest = news.rows.groupBy(*RUN_KEY).agg(F.min("fetched_at").alias("since"))
-        reopened = with_part(stored).join(earliest, RUN_KEY)
+        reopened = stored.join(earliest, RUN_KEY)
         reopened = reopened.where("closed_at IS NULL OR closed_at >= since")
         starts = earliest.union(reopened.select(*RUN_KEY, "opened_at")).groupBy(*RUN_KEY)
         starts, first = materialize_and_measure(
@@ -242,23 +239,24 @@ def watch_alert_changes(
     """The :func:`alert_changes` so far. A late payload may move a change to an earlier poll."""
     facts = alert_sightings(snapshots)
     history = _history(facts, path, utc_date("fetched_at"), "fetched_at")
-    table = Table(facts.sparkSession, path, ALERT_CHANGES, ("fetch_date", utc_date("fetched_at")))
+    day = Partitioning("fetch_date", utc_date("fetched_at"))
+    table = Table(facts.sparkSession, path, ALERT_CHANGES, day)
     latest_columns = schema_of(facts.schema, first_seen=INSTANT)
-    latest = Table(facts.sparkSession, f"{path}/latest", latest_columns, *table.day.items())
+    latest = KeyedTable(facts.sparkSession, path, latest_columns, ALERT_IDENTITY, name="latest")
 
     def last_sightings(rows: DataFrame) -> DataFrame:
         newest = F.max(F.struct(*facts.drop(*ALERT_IDENTITY).columns)).alias("newest")
         alerts = rows.groupBy(*ALERT_IDENTITY).agg(newest, F.min("first_seen").alias("first_seen"))
         return alerts.select(*ALERT_IDENTITY, "newest.*", "first_seen")
 
-    def remember(news: News, marks: Mapping[str, int]) -> None:
+    def remember(batch: Batch, news: News) -> None:
         seen = news.rows.withColumn("first_seen", F.col("fetched_at"))
-        upsert(latest, seen, ALERT_IDENTITY, last_sightings, marks, keys_move=True)
-        tidy(latest)
+        latest.upsert(batch, seen, last_sightings)
 
     def revise(news: News) -> Revision:
         earliest = news.rows.groupBy(*ALERT_IDENTITY).agg(F.min("fetched_at").alias("since"))
-        before = materialize(latest.read().join(earliest, ALERT_IDENTITY), "last-sightings")
+        before = latest.read_near(news.rows).join(earliest, ALERT_IDENTITY)
+        before = materialize(before, "last-sightings")
         # Only an alert with a sighting out of order needs more than its last wording.
         late, stored = before.where("since <= fetched_at"), "fetched_at >= since"
 
@@ -267,7 +265,7 @@ def watch_alert_changes(
 
         lifetimes = periods_of(late, "first_seen", "fetched_at")
         rests = periods_of(late, "since", "fetched_at")
-        changes = of_late(with_part(rows_within(table, "fetched_at", lifetimes)))
+        changes = of_late(rows_within(table, "fetched_at", lifetimes))
         sightings = [
             news.rows,
             before.where("fetched_at < since"),
@@ -284,4 +282,5 @@ def watch_alert_changes(
 
 
 def _history(facts: DataFrame, path: str, day: Column, time: str) -> Table:
-    return Table(facts.sparkSession, f"{path}/history", facts.schema, ("day", day), sort_by=[time])
+    by_day = Partitioning("day", day)
+    return Table(facts.sparkSession, path, facts.schema, by_day, sort_by=[time], name="history")

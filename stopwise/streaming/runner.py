@@ -1,6 +1,7 @@
 """Start, wait for and stop streaming queries that apply each micro-batch to tables."""
 
 import signal
+from collections import deque
 from collections.abc import Callable, Iterable
 from threading import Thread
 
@@ -38,23 +39,31 @@ def start_batches(
     return writer.trigger(**trigger_for(interval_seconds)).start()
 
 
-def await_all(queries: Iterable[StreamingQuery]) -> None:
+def await_all(
+    queries: Iterable[StreamingQuery],
+    renew: Callable[[StreamingQuery], StreamingQuery] = lambda query: query,
+) -> None:
     """Wait until every query has ended, then raise the first failure, if any.
 
+    Every few seconds ``renew`` is shown each running query, and may put another in its place.
     If the wait is interrupted, the queries are stopped. A batch cut short that way has committed
-    either all or nothing to each table, and is finished by the next run.
+    either all or nothing, and is finished by the next run.
     """
-    queries, failures = list(queries), []
+    running, failures = deque(queries), []
     try:
-        for query in queries:
+        while running:
             try:
-                query.awaitTermination()
+                if running[0].awaitTermination(1):
+                    running.popleft()
+                else:
+                    running[0] = renew(running[0])
+                    running.rotate(-1)
             except StreamingQueryException as failure:
                 failures.append(failure)
+                running.popleft()
     finally:
-        for query in queries:
-            if query.isActive:
-                query.stop()
+        for query in running:
+            query.stop()
     if failures:
         raise failures[0]
 

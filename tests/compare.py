@@ -2,15 +2,18 @@
 
 import io
 import math
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from stopwise.storage.table import Table
+
 
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """Rows as dictionaries. Going through Arrow keeps the machine's time zone out of it."""
@@ -47,6 +50,20 @@ def final_plan(rows: DataFrame) -> str:
     return plan_text(rows)
 
 
+@contextmanager
+def noting_reads() -> Iterator[set[tuple[str, str]]]:
+    """Gather the name of each stored table that the block reads, with each partition read."""
+    reads, read = set(), Table.read
+
+    def read_and_note(table, partitions=None, **options):
+        reads.update((table.name, partition) for partition in table.folders(partitions))
+        return read(table, partitions, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "read", read_and_note)
+        yield reads
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement over the Parquet tables of a folder."""
     with duckdb.connect() as database:

@@ -1,19 +1,28 @@
 import csv
 import hashlib
 import io
+import zipfile
 from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stopwise.jobs import refresh
 from stopwise.jobs.refresh import refresh_schedule
 from stopwise.plans import schedule
 from stopwise.plans.catalog import all_jobs
+from stopwise.schemas import BYTES, LONG, schema_of
 from stopwise.sources import landing
-from stopwise.sources.archives import extract_schedule_archives
+from stopwise.sources.archives import (
+    CHUNK_BYTES,
+    as_files,
+    expand_archives,
+    extract_schedule_archives,
+    share_out,
+)
 from stopwise.sources.tables import Tables
 from stopwise.sources.timetable_csv import (
     parse_blocks,
@@ -24,7 +33,7 @@ from stopwise.sources.timetable_csv import (
 from stopwise.storage.schedule import ScheduleStore
 from tests import plain_archives
 from tests.compare import assert_same_rows, records
-from tests.made_up import ERROR_PAGE, at, frame, zipped
+from tests.made_up import ERROR_PAGE, at, frame, read_table, write_tables, zipped
 
 JOBS = {name: job for name, job in all_jobs().items() if hasattr(plain_archives, name)}
 
@@ -172,3 +181,86 @@ def test_a_mistyped_agency_does_not_wipe_the_timetable(spark, sample_dir, tmp_pa
         schedule.replace_schedule(spark, sample_dir, str(tmp_path), agency_id="SMWN")
     for size in sizes:
         assert Tables(spark, str(tmp_path))[size["table_name"]].count() == size["row_count"] > 0
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - {"refresh_schedule"}))
+def test_landed_files_give_what_the_captured_table_gives(spark, awkward_dir, tmp_path, name):
+    landed = [row for row in read_table(awkward_dir, "schedule_archives") if row["content"]]
+    folder = write_tables(tmp_path, {"schedule_archives": landed})
+    landing.land_schedule_archives(Tables(spark, folder)["schedule_archives"], f"{folder}/in box")
+    actual = JOBS[name](spark, "unused", landing_dir=f"{folder}/in box").drop("path")
+    assert_same_rows(actual, getattr(plain_archives, name)(folder))
+
+
+@pytest.mark.parametrize("form", [as_files, lambda rows: rows], ids=["files", "rows"])
+def test_damage_at_the_very_end_of_any_member_gives_no_rows(spark, form):
+    text = "trip_id\n" + "".join(f"T{number}\n" for number in range(20_000))
+    members = ("stop_times.txt", f"{text}last\n"), ("other.txt", "the end")
+    sound = zipped(*members, method=zipfile.ZIP_STORED)
+    # The last bytes of a member are corrupted for the test.
+    damaged = sound.replace(b"last", b"lost"), sound.replace(b"the end", b"the and")
+    archives = downloads(spark, (1, "p", sound), (2, "p", damaged[0]), (3, "p", damaged[1]))
+    blocks = unpack_blocks(form(archives), {"stop_times.txt": ()}, block_bytes=4000)
+    problems = blocks.where("archive_id > 1").selectExpr("archive_id", "left(problem, 19)", "block")
+    assert_same_rows(problems, [(number, "unreadable: Bad CRC", None) for number in (2, 3)])
+    assert parse_blocks(blocks.where("problem IS NULL"), ["trip_id"]).count() == 20_001
+
+
+def test_a_worker_passes_blocks_on_before_it_makes_more(spark, monkeypatch):
+    archives, made, held = downloads(spark, (1, "p", b"")), [], []
+
+    def blocks(_):
+        for number in range(40):
+            made.append(number)
+            yield {"block": bytes(CHUNK_BYTES)}
+
+    def run_here(rows, function, schema):
+        for batch in function(rows.toArrow().to_batches()):
+            held.append(len(made))
+            del made[: len(batch)]
+
+    monkeypatch.setattr(type(archives), "mapInArrow", run_here)
+    expand_archives(archives, schema_of(block=BYTES), blocks)
+    assert held == [2] * 20
+
+
+def test_each_member_of_a_file_gets_a_task_of_its_own(spark):
+    def task(_):
+        return [{"task": TaskContext.get().partitionId()}]
+
+    files = as_files(downloads(spark, (1, "p", timetable())))
+    tasks = expand_archives(share_out(files, plain_archives.MEMBERS), schema_of(task=LONG), task)
+    assert tasks.select("task").distinct().count() == min(5, spark.sparkContext.defaultParallelism)
+
+
+def test_an_archive_too_large_for_a_row_is_unpacked(spark, tmp_path):
+    small = zipfile.ZipFile(io.BytesIO(timetable()))
+    with open(tmp_path / "large.zip", "wb") as file:
+        # The members lie beyond a hole of 5 GiB, which takes no space but needs ZIP64 offsets.
+        file.seek(5 << 30)
+        with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as large:
+            for name in small.namelist():
+                large.writestr(name, small.read(name))
+    archives = landing.scan_schedule_archives(spark, str(tmp_path))
+    files, rejected = extract_schedule_archives(archives, str(tmp_path / "staging"))
+    assert (files.count(), rejected.count()) == (4, 0)
+    sizes = refresh_schedule(archives, ScheduleStore(spark, str(tmp_path / "store")))
+    assert [row["row_count"] for row in records(sizes)] == [1] * 4
+
+
+def test_a_file_that_cannot_be_read_fails_the_job_instead_of_counting_as_damaged(spark, tmp_path):
+    gone = spark.createDataFrame([(1, f"file:{tmp_path}/a")], "archive_id long, location string")
+    with pytest.raises(Exception, match="FileNotFoundError"):
+        read_schedule_table(gone, "routes.txt")
+
+
+def test_a_refresh_leaves_stable_timetables_in_place_and_reuses_its_shelves(spark, tmp_path):
+    store = ScheduleStore(spark, str(tmp_path))
+    refresh_schedule(downloads(spark, (1, "stable", timetable()), (2, "daily", timetable())), store)
+    places = []
+    for number in (3, 4, 5):
+        refresh_schedule(downloads(spark, (number, "daily", timetable())), store)
+        places.append(store.read_publisher("stops", "stable").inputFiles())
+    assert places[0] == places[1] == places[2]
+    assert store.tables["stops"].partitions() == ["0", "1", "2"]
+    assert_same_rows(store.read_by_publisher("stops").select("publisher"), [["daily"], ["stable"]])

@@ -1,22 +1,27 @@
 import os
 import random
 import threading
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
+from stopwise.jobs import compaction
 from stopwise.jobs.batches import store_payloads
+from stopwise.jobs.upkeep import rows_on_disk
 from stopwise.plans import ingestion
 from stopwise.schemas import FEEDS, REALTIME_TABLES
-from stopwise.sources.landing import land_feed_snapshots, scan_feed_snapshots
+from stopwise.sources.landing import archived_landing, land_feed_snapshots, scan_feed_snapshots
 from stopwise.sources.tables import Tables
+from stopwise.storage import upsert
+from stopwise.storage.marks import BatchMark
 from stopwise.storage.realtime import RealtimeStore
-from stopwise.storage.table import Table
+from stopwise.streaming import ingest, runner
 from stopwise.streaming.ingest import Payloads, ingest_once, start_ingestion
 from stopwise.streaming.runner import trigger_for
 from tests import plain_feeds
-from tests.compare import assert_same_rows, records
+from tests.compare import assert_same_rows, noting_reads, records
 from tests.made_up import ERROR_PAGE, MIDNIGHT, at, frame, read_table, write_tables
 from tests.wire import encode
 
@@ -89,14 +94,14 @@ def test_a_crash_just_after_a_commit_neither_loses_nor_repeats(spark, tmp_path,
     store = RealtimeStore(spark, str(tmp_path / "store")).create_tables()
     captures = [(number, feed, PAYLOAD) for number, feed in enumerate(FEEDS)]
     payloads = land(spark, tmp_path / "landing", *captures, (9, "alerts", ERROR_PAGE))
-    commit = Table.commit
+    commit = BatchMark.commit
 
     def commit_and_crash(*arguments, **options):
         commit(*arguments, **options)
         raise OSError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(Table, "commit", commit_and_crash)
+        patch.setattr(BatchMark, "commit", commit_and_crash)
         ingest_once(payloads, store)
     ingest_once(payloads, store)
     assert sizes(store) == [1, 1, 1]
@@ -218,21 +223,107 @@ def test_a_batch_with_a_malformed_payload_is_parsed_once(spark, tmp_path, monkey
     assert parsed.value == 2
 
 
-def test_ended_alerts_are_not_rewritten(spark, tmp_path):
-    store = RealtimeStore(spark, str(tmp_path))
-
-    def poll(second: int, *ids: str) -> set[str]:
-        alert = {"informed_entity": [{"route_id": "R1"}]}
-        content = encode({"entity": [{"id": each, "alert": alert} for each in ids]})
-        payloads = frame(spark, "feed_snapshots", [(second, "p", "alerts", at(second), content)])
-        store_payloads(payloads, "alerts", store)
-        ended = store.read("alerts").where("entity_id LIKE 'ended%'")
-        return {row[0] for row in ended.selectExpr("input_file_name()").collect()}
-
-    poll(0, "ended long ago")
-    poll(MIDNIGHT, "ended today", "live")
-    assert poll(MIDNIGHT + 1, "live") == poll(MIDNIGHT + 2, "live", "new")
+def poll_alerts(store: RealtimeStore, second: int, *ids: str) -> None:
+    """Store these alerts for one route, and one more that has no route."""
+    alert = {"informed_entity": [{"route_id": "R1"}]}
+    content = encode({"entity": [{"id": "general"}, *({"id": it, "alert": alert} for it in ids)]})
+    payloads = frame(store.spark, "feed_snapshots", [(second, "p", "alerts", at(second), content)])
+    store_payloads(payloads, "alerts", store)
+
+
+@pytest.mark.parametrize("null_keys, general_rows, keys", [("distinct", 5, 1), ("equal", 1, 2)])
+def test_a_batch_touches_only_the_buckets_of_its_alerts(
+    spark, tmp_path, monkeypatch, null_keys, general_rows, keys
+):
+    monkeypatch.setattr(upsert, "ROWS_PER_BUCKET", 100)
+    store = RealtimeStore(spark, str(tmp_path), null_keys)
+    table = store.tables["alerts"]
+    poll_alerts(store, 0, *map(str, range(1000)))
+    assert table.bucket_count() == 32
+    for second in range(1, 5):
+        before = set(table.read().inputFiles())
+        with noting_reads() as reads:
+            poll_alerts(store, second, str(second))
+        buckets = {partition for name, partition in reads if name == "data"}
+        assert 1 <= len(buckets) <= keys and all(map(str.isdecimal, buckets))
+        assert len(before - set(table.read().inputFiles())) == len(buckets)
+    routed = store.read("alerts").where("route_id IS NOT NULL")
     assert_same_rows(
-        store.read("alerts").selectExpr("entity_id", "unix_seconds(fetched_at) % 86400"),
-        [("ended long ago", 0), ("ended today", 0), ("live", 2), ("new", 2)],
+        routed.selectExpr("entity_id", "unix_seconds(fetched_at)"),
+        [(str(number), number * (number < 5)) for number in range(1000)],
+    )
+    assert store.read("alerts").count() == 1000 + general_rows
+
+
+def test_many_batches_leave_one_copy_of_each_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "WRITES_PER_MERGE", 3)
+    store = RealtimeStore(spark, str(tmp_path / "store"))
+    alert = encode({"entity": [{"id": "a", "alert": {"informed_entity": [{"route_id": "R1"}]}}]})
+    captures = [(n, "trip_updates", PAYLOAD) for n in range(7)]
+    land(spark, tmp_path / "landing", *captures, *((n, "alerts", alert) for n in range(10, 17)))
+    ingest_once(Payloads.from_landing(spark, f"{tmp_path}/landing", files_per_batch=1), store)
+    assert sizes(store) == [rows_on_disk(store.tables[feed]).count() for feed in FEEDS] == [7, 0, 1]
+    assert len(store.read("trip_updates").inputFiles()) < 7
+    assert rows_on_disk(store.receipts("alerts")).count() == 7
+    assert not list(tmp_path.glob("store/*/staging/*"))
+
+
+def test_with_an_archive_only_new_files_are_listed_and_none_is_stored_twice(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(ingest, "BATCHES_PER_CHECKPOINT", 2)
+    store = RealtimeStore(spark, str(tmp_path / "store"))
+    landing, archive = str(tmp_path / "landing"), str(tmp_path / "archive")
+    month = 30 * 86_400
+    # The fourth run starts a new checkpoint. It gets a very late payload, and the first one again.
+    for numbers in ([1, 2], [3], [4], [-month, 1], [5]):
+        land(spark, landing, *((number, "trip_updates", PAYLOAD) for number in numbers))
+        for late in Path(landing).rglob(f"*@{-month}.pb"):
+            os.utime(late, (1000, 1000))
+        ingest_once(Payloads.from_landing(spark, landing, archive), store)
+    assert sizes(store) == [6, 0, 0]
+    assert len(list(tmp_path.glob("store/trip_updates/checkpoints/*"))) == 2
+    waiting, archived = (
+        {row.snapshot_id for row in scan_feed_snapshots(spark, folder).collect()}
+        for folder in (landing, archived_landing(spark, landing, archive))
     )
+    # The repeated file stays behind, rather than overwrite its archived namesake.
+    assert (waiting, archived) == ({1, 5}, {-month, 1, 2, 3, 4})
+
+
+def test_a_following_stream_renews_its_checkpoint_by_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "BATCHES_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(runner, "MIN_INTERVAL_SECONDS", 1)
+    store, inbox = RealtimeStore(spark, str(tmp_path / "store")), tmp_path / "landing"
+    payloads = Payloads.from_landing(spark, str(inbox), str(tmp_path / "archive"))
+    payloads = payloads._replace(streams={"trip_updates": payloads.streams["trip_updates"]})
+    reports = []
+
+    def deliver(number: int) -> None:
+        draft = inbox / "trip_updates" / ".draft"
+        draft.write_bytes(PAYLOAD)
+        draft.rename(draft.with_name(f"p@{number}@{number}.pb"))
+
+    def on_batch(report):
+        reports.append((report.batch_id, report.snapshots))
+        if len(reports) == 1:
+            deliver(2)
+        if len(reports) == 3:
+            threading.Timer(0.5, spark.streams.active[0].stop).start()
+
+    deliver(1)
+    ingest.ingest_stream(payloads, store, 1, on_batch=on_batch)
+    assert reports == [(0, 1), (1, 1), (0, 0)] and sizes(store) == [2, 0, 0]
+
+
+def test_a_scan_lists_only_the_folders_of_its_feeds_and_days(spark, tmp_path):
+    days = [day * 86_400 + second for day in range(3) for second in (0, 60)]
+    land(spark, tmp_path, *((n + k, feed, PAYLOAD) for n in days for k, feed in enumerate(FEEDS)))
+    (tmp_path / "alerts" / f"p@{(MIDNIGHT + 90_000) * 10**6}@7.pb").write_bytes(PAYLOAD)
+    bounds = "2025-03-11T00:00:30", "2025-03-12"
+    scanned = scan_feed_snapshots(spark, str(tmp_path), ["alerts", "unknown"], *bounds)
+    assert_same_rows(scanned.select("snapshot_id", "feed"), [(7, "alerts"), (86_462, "alerts")])
+    assert {Path(file).parent.name for file in scanned.inputFiles()} == {"2025-03-11", "alerts"}
+    assert len(scanned.inputFiles()) == 3
+    assert scan_feed_snapshots(spark, str(tmp_path), since="2025-03-12").count() == 6
+    assert scan_feed_snapshots(spark, str(tmp_path), feeds=[]).isEmpty()

@@ -11,7 +11,7 @@ from stopwise.operators.subset import subset_schedule
 from stopwise.plans import maintenance, schedule
 from stopwise.sources.tables import Tables
 from stopwise.storage.realtime import RealtimeStore
-from stopwise.storage.table import Table
+from stopwise.storage.table import Batch, Table
 from tests.compare import assert_same_rows, records, run_sql
 from tests.made_up import at, frame, position, read_table, update, write_tables
 from tests.plain_feeds import grouped
@@ -63,23 +63,29 @@ def test_compaction_merges_files_once_and_keeps_a_concurrent_append(
 ):
     table, rows = fragmented_log(spark, awkward_dir, tmp_path)
     files = len(table.read().inputFiles())
-    other_writer = RealtimeStore(spark, str(tmp_path))
+    other_writer = RealtimeStore(spark, str(tmp_path)).tables["trip_updates"]
 
-    def stage_during_append(rewritten, kind):
-        other_writer.tables["trip_updates"].append(frame(spark, "trip_updates", rows[:1]))
-        return Table.stage(table, rewritten, kind)
+    def write_during_append(batch, *arguments, **options):
+        monkeypatch.undo()
+        other_writer.append(frame(spark, "trip_updates", rows[:1]))
+        return batch.write(*arguments, **options)
 
-    with monkeypatch.context() as patch:
-        patch.setattr(table, "stage", stage_during_append)
-        assert compact(table) == len(grouped(rows, fetch_date))
+    monkeypatch.setattr(Batch, "write", write_during_append)
+    assert compact(table) == len(grouped(rows, fetch_date))
     assert_same_rows(table.read(), rows + rows[:1])
     assert len(table.read().inputFiles()) < files
+    other_writer.append(frame(spark, "trip_updates", rows[:1]))
     assert (compact(table), compact(table)) == (1, 0)
 
 
 def test_a_rewrite_that_loses_rows_is_not_published(spark, awkward_dir, tmp_path, monkeypatch):
     table, rows = fragmented_log(spark, awkward_dir, tmp_path)
-    monkeypatch.setattr(table, "stage", lambda new, kind: Table.stage(table, new.distinct(), kind))
+    write = Batch.write
+
+    def write_and_lose_repeats(batch, table, new, *arguments, **options):
+        return write(batch, table, new.distinct(), *arguments, **options)
+
+    monkeypatch.setattr(Batch, "write", write_and_lose_repeats)
     with pytest.raises(CompactionError):
         compact(table)
     assert_same_rows(table.read(), rows)
@@ -128,10 +134,10 @@ def test_compacting_the_log_makes_no_day_pending(spark, awkward_dir, tmp_path):
     log, rows = fragmented_log(spark, awkward_dir, tmp_path)
     table = activity.activity_table(spark, str(tmp_path / "activity"))
     activity.summarize_days(log.read().inputFiles(), table)
-    summarized = table.version()
+    summarized = table.mark.last()
     compact(log)
     activity.summarize_days(log.read().inputFiles(), table)
-    assert table.version() == summarized and sum(summarized.marks.values()) == len(rows)
+    assert table.mark.last() == summarized and sum(summarized.progress.values()) == len(rows)
 
 
 def test_activity_estimates_are_close(spark, data_dir):

@@ -7,11 +7,11 @@ from pyspark.errors import StreamingQueryException
 from stopwise.jobs import compaction
 from stopwise.plans import monitors
 from stopwise.plans.catalog import sql_of
-from stopwise.storage.table import Table
+from stopwise.storage.marks import BatchMark
 from stopwise.streaming.incremental import Monitor
 from stopwise.streaming.runner import await_all
 from tests import plain_feeds
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, noting_reads, run_sql
 from tests.made_up import MIDNIGHT, at, position, read_table, update, write_tables
 from tests.wire import encode
 
@@ -47,7 +47,7 @@ def test_late_rows_restarts_and_a_crash_do_not_change_the_result(
 ):
     pieces = {name: deliveries(read_table(awkward_dir, name)) for name in STREAMED[job]}
     inbox = write_tables(tmp_path, {"routes": read_table(awkward_dir, "routes")})
-    out_dir, commit = str(tmp_path / "out"), Table.commit
+    out_dir, commit = str(tmp_path / "out"), BatchMark.commit
 
     def commit_and_crash(*arguments, **options):
         commit(*arguments, **options)
@@ -57,7 +57,7 @@ def test_late_rows_restarts_and_a_crash_do_not_change_the_result(
     job(spark, inbox, out_dir)
     write_tables(tmp_path, {name: rows[1] for name, rows in pieces.items()})
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(Table, "commit", commit_and_crash)
+        patch.setattr(BatchMark, "commit", commit_and_crash)
         job(spark, inbox, out_dir)
     write_tables(tmp_path, {name: rows[2] for name, rows in pieces.items()})
 
@@ -79,19 +79,15 @@ def test_a_batch_with_a_bad_clock_leaves_unrelated_days_alone(spark, tmp_path, m
         }
         return job(spark, write_tables(tmp_path, tables), str(tmp_path / "out"))
 
-    def scan_and_note(table, parts, **options):
-        if not table.folder.uri.endswith("/latest"):
-            days_read.update(part.day for part in parts)
-        return scan(table, parts, **options)
-
-    noon, days_read, scan = MIDNIGHT + DAY // 2, set(), Table.scan
+    noon = MIDNIGHT + DAY // 2
     arrive(*range(noon - 10 * DAY, noon + 1, DAY))
-    with monkeypatch.context() as patch:
-        patch.setattr(Table, "scan", scan_and_note)
+    with monkeypatch.context() as patch, noting_reads() as reads:
         patch.setattr(Monitor, "result", lambda it: await_all([it.query]) or spark.range(0))
         arrive(noon + 30)
         arrive(noon + 60, noon - 10 * DAY - 30)
-    assert not days_read & {at(noon - back * DAY).date() for back in range(1, 9)}
+    days_read = {partition[:10] for _, partition in reads}
+    assert not days_read & {f"{at(noon - back * DAY):%F}" for back in range(1, 9)}
+    assert sum(partition.isdecimal() for _, partition in reads) <= 2
     assert_same_rows(arrive(), expected_of(job, str(tmp_path)))
     assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/temporary-*"))
 

@@ -14,7 +14,7 @@ from stopwise.plans.catalog import all_jobs
 from stopwise.schemas import ALL_TABLES, FEEDS
 from stopwise.sources.tables import Tables
 from tests.compare import assert_same_rows, final_plan, run_sql
-from tests.made_up import write_tables
+from tests.made_up import at, update, write_tables
 
 JOBS = all_jobs()
 
@@ -86,10 +86,24 @@ def test_a_lookup_in_a_store_reads_only_its_days(spark, sample_dir, tmp_path):
     maintenance.compact_logs(spark, sample_dir, str(tmp_path))
     morning = {"since": "2025-03-08", "until": "2025-03-08T12:00"}
     track = lookups.vehicle_track(spark, str(tmp_path), **morning)
-    assert {path.split("/")[-2] for path in track.inputFiles()} == {"fetch_date=2025-03-08"}
+    assert {path.split("/")[-3] for path in track.inputFiles()} == {"fetch_date=2025-03-08"}
     assert "EqualTo(vehicle_id," in final_plan(track)
 
 
+def test_the_newest_cycles_are_fetched_from_their_own_days_only(spark, tmp_path):
+    log = [update(trip_id="daily", fetched_at=at(day * 86_400)) for day in range(4)]
+    log.append(update(trip_id="once", fetched_at=at(86_400)))
+    store = tmp_path / "store"
+    Tables(spark, write_tables(tmp_path, {"trip_updates": log})).realtime_store(str(store))
+    newest = lookups.latest_cycle_per_trip(spark, str(store))
+    # The other days' files are corrupted for the test, so reading them again would fail.
+    needless = list(store.glob("trip_updates/data/fetch_date=1970-01-0[13]/*/*.parquet"))
+    for file in needless:
+        file.write_bytes(bytes(file.stat().st_size))
+    assert_same_rows(newest, log[3:])
+    assert len(needless) == 2
+
+
 @pytest.mark.parametrize(
     "name",
     [

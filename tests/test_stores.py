@@ -3,13 +3,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from stopwise.jobs.compaction import compact
+from stopwise.jobs.upkeep import free_store, register_store, rows_on_disk, store_tables
 from stopwise.plans import ingestion, lookups, monitors, stores, timetable
 from stopwise.schemas import ALL_TABLES, CAPTURE_TABLES, REALTIME_TABLES, TIMETABLE_TABLES
 from stopwise.sources.tables import Tables
-from stopwise.storage import layout
+from stopwise.storage import files, layout
+from stopwise.storage.realtime import RealtimeStore
 from tests import plain_archives, plain_feeds
-from tests.compare import assert_same_rows
-from tests.made_up import at, position, read_table, update, write_tables
+from tests.compare import assert_same_rows, records
+from tests.made_up import at, frame, position, read_table, update, write_tables
 
 
 def rows_scanned(rows) -> int:
@@ -40,8 +43,14 @@ def test_plain_sql_reads_the_store_at_every_stage(spark, awkward_dir, tmp_path):
     other.sql(f"CREATE DATABASE from_scripts LOCATION '{tmp_path}/catalog'")
     other.sql("USE from_scripts")
     for name, (row_count, *_) in figures.items():
-        other.sql(Path(tmp_path, "the store", "sql", f"{name}.sql").read_text())
-        assert other.table(name).schema.simpleString() == ALL_TABLES[name].simpleString()
+        script = Path(tmp_path, "the store", "sql", f"{name}.sql").read_text()
+        for statement in script.split(";\n")[:-1]:
+            other.sql(statement)
+        *columns, partition = other.catalog.listColumns(name)
+        assert [(each.name, each.dataType) for each in columns] == [
+            (field.name, field.dataType.simpleString()) for field in ALL_TABLES[name]
+        ]
+        assert partition.isPartition and other.catalog.getTable(name).tableType == "EXTERNAL"
         assert other.table(name).count() == other.table(f"transit.{name}").count() == row_count
 
 
@@ -81,3 +90,60 @@ def test_jobs_that_need_more_than_a_store_holds_say_what(spark, sample_dir, tmp_
         timetable.stop_frequency(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="stopwise watch"):
         monitors.stream_vehicle_sessions(spark, str(tmp_path))
+
+
+def test_the_catalog_follows_appends_and_compaction(spark, tmp_path):
+    path = str(tmp_path / "it's a store")
+    table = RealtimeStore(spark, path).create_tables().tables["trip_updates"]
+    name = f"{register_store(spark, path)}.trip_updates"
+    for count, second in enumerate([0, 1, 86_400], 1):
+        table.append(frame(spark, "trip_updates", [update(fetched_at=at(second))]))
+        assert spark.table(name).count() == count
+    compact(table)
+    table.settle()
+    assert spark.sql(f"SELECT * FROM {name} WHERE fetch_date = '1970-01-01'").count() == 2
+
+
+def test_a_maintained_store_holds_just_its_current_rows(spark, data_dir, tmp_path):
+    downloads = read_table(data_dir, "schedule_archives")
+    cutoff = sorted(row["fetched_at"] for row in downloads)[len(downloads) // 2]
+    early = {"schedule_archives": [row for row in downloads if row["fetched_at"] < cutoff]}
+    first, last = (
+        set(plain_archives.refresh_schedule(folder))
+        for folder in (write_tables(tmp_path, early), data_dir)
+    )
+    expected = []
+    for name in TIMETABLE_TABLES:
+        kept, replaced = (sum(r[3] for r in rows if r[1] == name) for rows in (last, first - last))
+        expected.append((name, kept, replaced, kept))
+    for name, rows in plain_feeds.ingested(data_dir).items():
+        offered = [*read_table(data_dir, name), *getattr(plain_feeds, f"flatten_{name}")(data_dir)]
+        expected.append((name, len(rows), len(offered) - len(rows), len(rows)))
+
+    path = str(tmp_path / "store")
+    report = stores.maintain_store(spark, data_dir, path, cutoff)
+    assert_same_rows(report.drop("bytes_freed"), expected)
+    assert all(row["bytes_freed"] > 0 for row in records(report) if row["rows_replaced"])
+    assert first - last and free_store(spark, path) == []
+
+    assert_same_rows(ingestion.ingest_once(spark, data_dir, path).select("snapshots"), [[0]] * 3)
+    on_route = [row for row in plain_feeds.ingested(data_dir)["trip_updates"] if row[2] == "MX1"]
+    assert_same_rows(lookups.route_update_history(spark, path, since=None, until=None), on_route)
+
+
+def test_freeing_spares_the_files_of_others_and_a_write_in_progress(spark, tmp_path, monkeypatch):
+    table, row = store_tables(spark, str(tmp_path))["trip_updates"], [update()]
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "RUN", "earlier")
+        table.append(frame(spark, "trip_updates", row))
+    (earlier,) = tmp_path.glob("trip_updates/data/*/*/*.parquet")
+    table.append(frame(spark, "trip_updates", row))
+    compact(table)
+    stranger = earlier.with_name("_notes.txt")
+    stranger.write_text("not the library's")
+    with table.batch() as batch:
+        batch.write(table, frame(spark, "trip_updates", row))
+        (leftover,) = free_store(spark, str(tmp_path))
+    assert leftover[:2] == ("trip_updates", f"file:{earlier.parent}") and leftover.bytes_freed > 0
+    assert leftover.bytes_left == earlier.stat().st_size + stranger.stat().st_size
+    assert (table.read().count(), rows_on_disk(table).count()) == (3, 4)
