@@ -17,10 +17,12 @@ from stopwise.llm.columns import whole_text, with_fields
 CHUNK_BYTES = 2 << 20
 
 
-def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows, into at most ``size`` bytes of ``text`` plus one whole text."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches between rows, into at most ``size`` bytes of ``column`` plus one whole value."""
     for batch in filter(len, batches):
-        lengths = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
+        lengths = pc.binary_length(batch[column]).to_numpy().astype(np.int64)
         _, firsts = np.unique((np.cumsum(lengths) - lengths) // size, return_index=True)
         for first, end in pairwise([*firsts, len(batch)]):
             yield batch.slice(first, end - first)
@@ -80,3 +82,16 @@ def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def lists(owners: np.ndarray, values: pa.Array | np.ndarray, count: int) -> pa.ListArray:
     """One list for each of ``count`` rows, from values that are in the order of their rows."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)), values)
+
+
+def to_blobs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of the values between consecutive ``bounds``. Spark moves these without parsing."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def from_blobs(blobs: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds that :func:`to_blobs` was given."""
+    sizes = pc.binary_length(blobs).to_numpy() // kind.itemsize
+    return np.frombuffer(b"".join(blobs.to_numpy(zero_copy_only=False)), kind), bounds_of(sizes)

@@ -19,13 +19,33 @@ class Forest:
     leaves: np.ndarray
 
     def predict(self, rows: np.ndarray) -> np.ndarray:
-        """The probability of label 1. All rows descend all trees together, a level at a time."""
+        """The probability of label 1."""
+        return sigmoid(self.margins(rows))
+
+    def margins(self, rows: np.ndarray) -> np.ndarray:
+        """The log-odds of label 1. All rows descend all trees together, a level at a time."""
         count, inner = self.features.shape
         trees, nodes = np.arange(count), np.zeros((len(rows), count), np.intp)
         for _ in range(inner.bit_length()):
             values = np.take_along_axis(rows, self.features[trees, nodes], axis=1)
             nodes = 2 * nodes + 1 + (values > self.thresholds[trees, nodes])
-        return sigmoid(self.bias + self.leaves[trees, nodes - inner].sum(axis=1))
+        return self.bias + self.leaves[trees, nodes - inner].sum(axis=1)
+
+    def as_sql(self, row: str) -> str:
+        """The :meth:`margins` as a Spark SQL expression of the array ``row``."""
+        count, inner = self.features.shape
+
+        def below(tree: int, node: int) -> str:
+            if node >= inner:
+                return f"{float(self.leaves[tree, node - inner])!r}D"
+            threshold, low = float(self.thresholds[tree, node]), below(tree, 2 * node + 1)
+            if threshold == np.inf:
+                return low
+            test = f"{row}[{self.features[tree, node]}] > {threshold!r}D"
+            return f"if({test}, {below(tree, 2 * node + 2)}, {low})"
+
+        leaves = ", ".join(below(tree, 0) for tree in range(count))
+        return f"aggregate(array({leaves}), {self.bias!r}D, (total, leaf) -> total + leaf)"
 
 
 @dataclass(frozen=True)

@@ -8,15 +8,20 @@ the model can be judged on it. A row with a null id is neither learnt from nor h
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopwise.llm.collocations import mine_collocations, top_collocations
 from stopwise.llm.decontamination import find_contamination
 from stopwise.llm.language import fit_languages, identify_languages
+from stopwise.llm.lexical_search import search_documents
 from stopwise.llm.line_templates import drop_template_lines
 from stopwise.llm.near_duplicates import find_near_duplicates
 from stopwise.llm.packing import pack_pieces
+from stopwise.llm.personal_data import find_personal_data, fit_span_model
 from stopwise.llm.pseudo_likelihood import fit_masked_model, score_pseudo_likelihood
 from stopwise.llm.quality_classifier import fit_quality, score_quality
 from stopwise.llm.quality_rules import apply_rules
 from stopwise.llm.secret_scan import BASE_RULES, find_secrets
+from stopwise.llm.span_candidates import BASE_KINDS
+from stopwise.llm.span_examples import annotated_examples
 from stopwise.llm.tokens import cut_pieces
 from stopwise.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from stopwise.session import scratch_path
@@ -103,17 +108,13 @@ def secret_scan(spark: SparkSession, data_dir: str, ledger: str | None = None) -
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
-    def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
-        return F.array_join(spans, ",")
-
     base = [rule.kind for rule in BASE_RULES]
     found = find_secrets(read_table(spark, data_dir), ledger or scratch_path(spark, "ledger"))
     return found.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
-        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
-        listed(F.col("findings")).alias("spans"),
+        F.sha2(_listed(of_kinds(*base)), 256).alias("base_sha256"),
+        _listed(F.col("findings")).alias("spans"),
     )
 
 
@@ -124,6 +125,39 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", _flag(held_out, "held_out"), "lang_pred", "score")
 
 
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each benchmark item's 20 best documents by BM25."""
+    return search_documents(read_table(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 tightest phrases of 2 to 5 words that occur 100 times or more."""
+    best = top_collocations(mine_collocations(read_table(spark, data_dir)))
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where each document holds personal data, with counts and a digest of the base spans."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    found = find_personal_data(docs, fit_span_model(annotated_examples(docs)))
+    base = F.filter("spans", lambda span: span["base"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(_listed(base), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def _listed(spans: Column) -> Column:
+    named = F.transform(spans, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
+    return F.array_join(named, ",")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
 
@@ -139,3 +173,60 @@ def _flag(condition: Column, name: str) -> Column:
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", _flag(_label_fold(), "held_out"), "score", predicted)
+
+
+_TERMS = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"""
+
+LEXICAL_SEARCH_SQL = f"""
+WITH terms AS (SELECT doc_id, {_TERMS} AS term FROM documents),
+sizes AS (SELECT doc_id, count(*) AS size FROM terms GROUP BY doc_id),
+stretches AS (
+    SELECT doc_id, count(*) OVER () AS documents,
+        75 + 25 * size * documents // sum(size) OVER () AS stretch
+    FROM sizes),
+counts AS (
+    SELECT doc_id, term, count(*) AS tf, count(*) OVER (PARTITION BY term) AS holders
+    FROM terms GROUP BY doc_id, term),
+scores AS (
+    SELECT item_id, doc_id,
+        sum(floor(1000 * ln((2 * documents + 2) / (2 * holders + 1)))::BIGINT
+            * (1000000000 * tf // (1000 * tf + 12 * stretch)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS} AS term FROM benchmark)
+    JOIN counts USING (term) JOIN stretches USING (doc_id) GROUP BY item_id, doc_id)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
+
+COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+    FROM documents),
+rests AS (
+    SELECT lang, words[place : place + 4] AS words
+    FROM (SELECT *, unnest(range(1, len(words) + 1)) AS place FROM pieces)),
+counts AS (
+    SELECT lang, words[:size] AS gram, count(*) AS f
+    FROM (SELECT *, unnest(range(1, len(words) + 1)) AS size FROM rests)
+    GROUP BY ALL HAVING f >= 100),
+cuts AS (
+    SELECT whole.lang, array_to_string(whole.gram, ' ') AS phrase, whole.f AS a, head.f AS l,
+        rest.f AS r, n, (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(gram))) AS k FROM counts) whole
+    JOIN (SELECT lang, count(*) AS n FROM rests GROUP BY lang) USING (lang)
+    JOIN counts head ON head.lang = whole.lang AND head.gram = whole.gram[:k]
+    JOIN counts rest ON rest.lang = whole.lang AND rest.gram = whole.gram[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM cuts shorter
+WHERE NOT EXISTS (
+    FROM cuts longer
+    WHERE longer.lang = shorter.lang AND longer.a >= shorter.a AND longer.phrase <> shorter.phrase
+        AND contains(' ' || longer.phrase || ' ', ' ' || shorter.phrase || ' '))
+QUALIFY rank <= 2000
+"""

@@ -118,3 +118,69 @@ def line_templates(texts: dict[int, str]) -> dict[tuple[int, int], tuple]:
         return tuple(field for field in fields if 2 * support[field] > level)
 
     return {place: template(fields) for place, fields in lines.items()}
+
+
+def rankings(docs: list[tuple], items: list[tuple], count: int = 20) -> list[tuple]:
+    """Each item's best documents, by scoring every pair."""
+    bags = [(key, Counter(ALPHANUMERIC.findall(lowered(text)))) for key, text in docs]
+    bags = [(key, bag) for key, bag in bags if bag]
+    documents, terms = len(bags), sum(bag.total() for _, bag in bags)
+    holders, ranked = Counter(term for _, bag in bags for term in bag), []
+
+    def earned(term: str, bag: Counter) -> int:
+        weight = math.floor(1000 * math.log((2 * documents + 2) / (2 * holders[term] + 1)))
+        stretch = 75 + 25 * bag.total() * documents // terms
+        return weight * (10**9 * bag[term] // (1000 * bag[term] + 12 * stretch))
+
+    for item, text in set(items):
+        asked = ALPHANUMERIC.findall(lowered(text))
+        scores = [(key, sum(earned(term, bag) for term in asked)) for key, bag in bags]
+        scores.sort(key=lambda pair: (-pair[1], pair[0] is None, pair[0] or 0))
+        ranked += [(item, rank, *pair) for rank, pair in enumerate(scores[:count], 1) if pair[1]]
+    return ranked
+
+
+def collocations(docs: list[tuple], min_count: int, absorbed_percent: int = 100) -> list[tuple]:
+    """Every frequent phrase of ``(text, lang)`` rows, by counting all runs of up to five words."""
+    counts, found = defaultdict(Counter), []
+    for text, lang in docs:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lowered(text)):
+            for size in range(1, 6):
+                runs = windows(re.findall(r"[^\x20\x09]+", piece), size)
+                counts["und" if lang is None else lang].update(runs)
+    for lang, f in counts.items():
+        n = sum(count for run, count in f.items() if len(run) == 1)
+        frequent = {run: a for run, a in f.items() if len(run) > 1 and a >= min_count}
+        for run, a in frequent.items():
+            around = [f[it] for it in frequent if it != run and run in windows(it, len(run))]
+            cuts = [(1000 * a * n // (f[run[:k]] * f[run[k:]]), k) for k in range(1, len(run))]
+            score, k = min(cuts)
+            if all(100 * longer < absorbed_percent * a for longer in around):
+                found.append((lang, " ".join(run), a, f[run[:k]], f[run[k:]], n, score))
+    return found
+
+
+def base_personal_data(text: str | None) -> list[tuple[str, int, int]]:
+    def digits(value: str) -> list[int]:
+        return [int(each) for each in re.findall("[0-9]", value)]
+
+    def luhn(value: str) -> int:
+        products = (digit * (1 + at % 2) for at, digit in enumerate(reversed(digits(value))))
+        return sum(sum(divmod(product, 10)) for product in products) % 10
+
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        "ip": (
+            r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+            lambda it: max(map(int, it.split("."))) <= 255,
+        ),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda it: 12 <= len(digits(it)) <= 19 and not luhn(it)),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda it: 9 <= len(digits(it)) <= 15),
+    }
+    found = [
+        (kind, *match.span())
+        for kind, (pattern, holds) in rules.items()
+        for match in re.finditer(pattern, text or "")
+        if holds(match[0])
+    ]
+    return sorted(found, key=lambda span: span[1])
