@@ -1,5 +1,7 @@
 """Positions and distances on a spherical Earth."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +28,28 @@ def metres_between(
     return F.atan2(F.sqrt(haversine), F.sqrt(F.abs(1 - haversine))) * (2 * EARTH_RADIUS_METRES)
 
 
+class Nearest(NamedTuple):
+    """A segment's nearest point: how far away, what ``share`` along, and the segment's bearing."""
+
+    metres: Column
+    share: Column
+    bearing: Column
+
+
+def nearest_on_segment(point: Column, start: Column, end: Column) -> Nearest:
+    """For structs of ``lat`` and ``lon``. The Earth is taken to be flat around the point."""
+
+    def offset(origin: Column, place: Column) -> tuple[Column, Column]:
+        east = F.pmod(place["lon"] - origin["lon"] + 180, 360) - 180
+        return east * F.cos(F.radians(point["lat"])), place["lat"] - origin["lat"]
+
+    (x, y), (east, north) = offset(start, point), offset(start, end)
+    along = F.try_divide(x * east + y * north, F.pow(east, 2) + F.pow(north, 2))
+    share = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
+    metres = F.radians(F.hypot(x - share * east, y - share * north)) * EARTH_RADIUS_METRES
+    return Nearest(metres, share, F.degrees(F.atan2(east, north)))
+
+
 def earth_centred(lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> dict[str, Column]:
     """A position as ``x``, ``y`` and ``z`` metres from the Earth's centre.
 

@@ -1,171 +1,181 @@
-"""Find spells in which a route ran far worse than usual although no alert said so."""
+"""Find spells in which a route ran far worse than usual although no alert said so.
 
-from pyspark.sql import Column, DataFrame
+Every route gets a row for every hour in which the log was polled, whether or not it ran. So an
+early stop, a late start or a missing day shows as hours without calls. Each hour is compared with
+the same hour of the route's other days of that type, which makes nightly breaks and usual days off
+normal. An outage of the collector has no rows at all.
+"""
+
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.analytics.observations import observed_calls
-from stopwise.functions.times import SECONDS_PER_DAY, epoch_hour, epoch_to_timestamp, is_weekend
-from stopwise.operators.joins import look_up
-from stopwise.operators.ordered import Series, with_previous, with_stretches
-from stopwise.session import materialize
-
-SLOT_SECONDS = 900
+from stopwise.functions.times import SECONDS_PER_HOUR, epoch_date
+from stopwise.models.scoring import Scored
+from stopwise.operators.ordered import Series, with_stretches
+from stopwise.operators.quantiles import quantile, ranked_values
+from stopwise.session import materialize, materialize_and_measure
 
-_SLOTS_PER_DAY = SECONDS_PER_DAY // SLOT_SECONDS
+_ROUTE = ["table_name", "route_id"]
+_ROUTE_HOUR = [*_ROUTE, "hour"]
+_LIKE_HOURS = [*_ROUTE, "day_type", "hour_of_day"]
 
-# Each measure, and by how many seconds it must exceed the usual for a passenger to mind.
-_NOTICEABLE = {"delay": 180, "headway": 600}
+# Hours that are beyond doubt, by which the flags are judged.
+_CLEAR_CASES = {
+    "late": "NOT covered AND usual_calls >= 8 AND median_delay > usual_delay + 600",
+    "sparse": "NOT covered AND usual_calls >= 8 AND calls < usual_calls / 4 AND fully_polled",
+    "normal": """abs(calls - usual_calls) <= usual_calls / 4
+        AND (median_delay IS NULL OR abs(median_delay - usual_delay) <= 120)""",
+}
 
-# A gap is only abnormal if it is this many times the usual one, and calls as many times fewer.
-_THINNING = 1.5
 
-# How far the lower quartile of a normal distribution lies below its median, in deviations.
-_QUARTILE = 0.674
+class Disruptions(NamedTuple):
+    """The judged ``hours`` of all routes, their learned ``norms``, and the flagged ``spells``."""
 
+    hours: Scored
+    norms: DataFrame
+    spells: DataFrame
 
-def route_slots(trip_updates: DataFrame) -> DataFrame:
-    """The ``calls``, mean ``delay`` and ``headway`` of each quarter hour of a route's service days.
 
-    The headway is the gap that a passenger is in at the middle of the slot, as the upper quartile
-    over the stops. So a hole in the service counts in every slot that it spans, however long it is,
-    and those slots have no calls. Whole days in a delay, or a gap of a day, mean a wrong date.
+def detect_unannounced_disruptions(
+    logs: dict[str, DataFrame],
+    alerts: DataFrame,
+    alert_spans: DataFrame | None = None,
+    late_seconds: int = 600,
+    thinning: float = 3.0,
+) -> Disruptions:
+    """Judge each route's hours in each of the prediction ``logs``, which are kept apart by name.
+
+    An hour is ``delayed`` if its median delay, of any size, is over ``late_seconds`` above the
+    usual, unless the route has just a call or two then. It is ``thinned`` if the log was polled
+    throughout, and the route had ``thinning`` times fewer calls than usual, by more than chance
+    would explain. It is ``flagged`` if it is either and isn't ``covered``, which means that a span
+    of the route's alerts touches it or one was last seen in it. Alerts without a route don't count.
     """
-    half_day, place = SECONDS_PER_DAY // 2, ["route_id", "stop_id", "start_date"]
-    delay = F.pmod(F.col("arrival_delay") % SECONDS_PER_DAY + half_day, SECONDS_PER_DAY) - half_day
-    calls = observed_calls(trip_updates).where(epoch_hour("arrival_time").isNotNull())
-    arrivals = calls.where("route_id != ''").groupBy(*place, "arrival_time")
-    arrivals = arrivals.agg(F.count("*").alias("calls"), F.sum(delay).alias("total_delay"))
-    arrivals = materialize(arrivals, "arrivals")
-
-    def next_middle(second: str) -> Column:
-        return F.ceil((F.col(second) - SLOT_SECONDS / 2) / SLOT_SECONDS)
-
-    first, end = next_middle("previous.arrival_time"), next_middle("arrival_time")
-    gaps = (
-        with_previous(arrivals.where("stop_id != ''"), Series.by_number(place, "arrival_time"))
-        .withColumn("gap", F.expr("arrival_time - previous.arrival_time"))
-        .where((first < end) & (F.col("gap") < SECONDS_PER_DAY))
-        .select("route_id", F.explode(F.sequence(first, end - 1)).alias("slot"), "gap")
+    measured = [_route_hours(name, log) for name, log in logs.items()]
+    hours, known = materialize_and_measure(
+        reduce(DataFrame.union, measured), "route-hours", first=F.min("hour"), last=F.max("hour")
     )
-    start = F.col("slot") * SLOT_SECONDS
+    hours = hours.join(_alerted_hours(alerts, alert_spans, **known), ["route_id", "hour"], "left")
+    hours = _with_usual(_with_usual(hours, "calls", "usual_calls"), "median_delay", "usual_delay")
+
+    calls, usual = F.col("calls"), F.col("usual_calls")
+    is_late = F.col("median_delay") > F.col("usual_delay") + late_seconds
+    # The spread of a count is about its root.
+    is_scarce = (thinning * calls < usual) & (usual - calls > 2 * F.sqrt(usual))
+    findings = {
+        "covered": F.col("covered"),
+        "delayed": is_late & (F.greatest(calls, usual) > 2),
+        "thinned": is_scarce & F.col("fully_polled"),
+    }
+    judged = hours.withColumns({name: it.eqNullSafe(True) for name, it in findings.items()})
+    judged = judged.withColumn("flagged", F.expr("(delayed OR thinned) AND NOT covered"))
+    judged = materialize(judged.withColumn("hour_start", _start_of(F.col("hour"))), "judged-hours")
+    shares = {
+        f"{name}_flagged": F.avg(F.when(F.expr(rule), F.col("flagged").cast("int")))
+        for name, rule in _CLEAR_CASES.items()
+    }
+    return Disruptions(Scored(judged, shares), _norms(judged), _spells(judged.where("flagged")))
+
+
+def _route_hours(name: str, log: DataFrame) -> DataFrame:
+    """Each route's ``calls``, ``median_delay`` and mean ``headway`` in every polled hour."""
+    quarter = F.floor(F.unix_seconds("fetched_at") / (SECONDS_PER_HOUR // 4)).alias("quarter")
+    seen, days = log.select("route_id", quarter).distinct(), "collect_set(floor(quarter / 96))"
+    seen, found = materialize_and_measure(seen, "polled-quarters", days=F.expr(days))
+    polled = seen.groupBy(F.floor(F.col("quarter") / 4).alias("hour"))
+    polled = polled.agg((F.count_distinct("quarter") == 4).alias("fully_polled"))
+    routes = seen.where("route_id != ''").select("route_id").distinct()
+    route_days = routes.withColumn("day", F.explode(F.lit(found["days"]).cast("array<long>")))
+    expected = route_days.join(polled.withColumn("day", F.floor(F.col("hour") / 24)), "day")
+
+    hour, key = F.floor(F.col("arrival_time") / SECONDS_PER_HOUR).alias("hour"), _ROUTE_HOUR[1:]
+    calls = observed_calls(log).select("route_id", hour, "stop_id", "arrival_delay")
+    calls = materialize(calls, "calls")
+    median = quantile("arrival_delay", 0.5).alias("median_delay")
+    delays = ranked_values(calls, key, "arrival_delay").groupBy(key).agg(median)
+    headway = SECONDS_PER_HOUR * F.count_distinct("stop_id") / F.count("*")
+    counts = calls.groupBy(key).agg(F.count("*").alias("calls"), headway.alias("headway"))
+    weekday = F.weekday(epoch_date(F.col("hour") * SECONDS_PER_HOUR))
     return (
-        arrivals.withColumn("slot", F.floor(F.col("arrival_time") / SLOT_SECONDS))
-        .unionByName(gaps, allowMissingColumns=True)
-        .groupBy("route_id", "slot")
-        .agg(
-            F.zeroifnull(F.sum("calls")).alias("calls"),
-            (F.sum("total_delay") / F.sum("calls")).alias("delay"),
-            F.percentile_approx("gap", 0.75, 100).cast("double").alias("headway"),
+        expected.join(counts, key, "left")
+        .join(delays, key, "left")
+        .select(
+            F.lit(name).alias("table_name"),
+            *key,
+            F.lit(["weekday"] * 5 + ["saturday", "sunday"])[weekday].alias("day_type"),
+            F.pmod("hour", 24).alias("hour_of_day"),
+            "fully_polled",
+            F.zeroifnull("calls").alias("calls"),
+            "median_delay",
+            "headway",
         )
-        .withColumns({"hour": epoch_hour(start), "is_weekend": is_weekend(start)})
-        .withColumn("slot_of_day", F.pmod("slot", _SLOTS_PER_DAY))
     )
 
 
-def with_norms(slots: DataFrame, deviations: float = 3.0, min_slots: int = 6) -> DataFrame:
-    """Add ``usual_<measure>`` and ``high_<measure>``, whether the slot lies far above that.
+def _with_usual(hours: DataFrame, measure: str, name: str) -> DataFrame:
+    """Add the median of ``measure`` over the other like hours, if there are two or more.
 
-    The usual value is the route's median for that hour of day or, with fewer than ``min_slots``
-    observations, for the whole day. The spread is measured below the median, where disruptions
-    can't widen it. The usual value is raised to the mean of the same quarter hour on other days,
-    weekdays and weekends apart where possible. So a gap that recurs, such as a nightly break, is
-    taken to be in the timetable. ``usual_calls`` is that mean for the calls, or the route's overall
-    mean if it was seen for just one day.
+    Leaving one value out moves the median by one place at most, so three middle values do for all.
     """
+    alike = Window.partitionBy(_LIKE_HOURS)
+    place, known = F.col("_place"), F.col("_known")
+    ranked = hours.withColumns(
+        {
+            "_place": F.row_number().over(alike.orderBy(F.asc_nulls_last(measure))),
+            "_known": F.count(measure).over(alike),
+        }
+    )
+    half, others = F.floor(known / 2), known - F.isnotnull(measure).cast("int")
+    middle = [F.max(F.when(place == half + k, F.col(measure))).over(alike) for k in range(3)]
 
-    def quartiles(name: str) -> Column:
-        lower = F.percentile_approx(name, [0.25, 0.5], 1000)
-        return F.struct(lower[0].alias("low"), lower[1].alias("median"), F.count(name).alias("n"))
-
-    def totals(name: str) -> Column:
-        return F.struct(F.sum(name).alias("sum"), F.count(name).alias("n"))
-
-    def on_other_days(name: str) -> Column:
-        means = [
-            F.expr(f"try_divide({name}_{days}.sum - {name}, {name}_{days}.n - 1)")
-            for days in ("like_day", "any_day")
-        ]
-        return F.coalesce(*means)
-
-    only_day = F.expr(f"if(max(slot) - min(slot) < {_SLOTS_PER_DAY}, avg(calls), 0) AS only_day")
-    judged = look_up(slots, slots.groupBy("route_id").agg(only_day), ["route_id"])
-    for suffix, keys, summary in [
-        ("daily", ["route_id"], quartiles),
-        ("hourly", ["route_id", "hour"], quartiles),
-        ("any_day", ["route_id", "slot_of_day"], totals),
-        ("like_day", ["route_id", "slot_of_day", "is_weekend"], totals),
-    ]:
-        summaries = [summary(name).alias(f"{name}_{suffix}") for name in (*_NOTICEABLE, "calls")]
-        judged = look_up(judged, slots.groupBy(keys).agg(*summaries), keys)
-
-    verdicts = [F.coalesce(on_other_days("calls"), "only_day").alias("usual_calls")]
-    for name, noticeable in _NOTICEABLE.items():
-        norm = F.expr(f"if({name}_hourly.n >= {min_slots}, {name}_hourly, {name}_daily)")
-        usual = F.greatest(norm["median"], on_other_days(name))
-        spread = (norm["median"] - norm["low"]) / _QUARTILE
-        is_high = F.col(name) > usual + F.greatest(deviations * spread, F.lit(noticeable))
-        if name == "headway":
-            is_high &= F.col(name) > _THINNING * usual
-        verdicts += [usual.alias(f"usual_{name}"), is_high.eqNullSafe(True).alias(f"high_{name}")]
-    return judged.select(*slots.columns, *verdicts)
+    def among_others(rank: Column) -> Column:
+        return F.get(F.array(*middle), (rank + (place <= rank).cast("int") - half).cast("int"))
 
+    median = (among_others(F.floor((others + 1) / 2)) + among_others(F.floor(others / 2) + 1)) / 2
+    usual = F.when(F.count("*").over(alike) > 2, F.when(others > 0, median))
+    return ranked.withColumn(name, usual).drop("_place", "_known")
 
-def detect_unannounced_disruptions(
-    trip_updates: DataFrame,
-    alerts: DataFrame,
-    alert_spans: DataFrame | None = None,
-    alert_lifetime_seconds: int = 7200,
+
+def _alerted_hours(
+    alerts: DataFrame, spans: DataFrame | None, first: int | None, last: int | None
 ) -> DataFrame:
-    """One row per run of consecutive abnormal quarter hours that no alert of the route touches.
+    """Each ``route_id`` and ``hour`` from ``first`` to ``last`` in which it had an alert up."""
+    shown = alerts.selectExpr("route_id", "fetched_at AS first_seen", "fetched_at AS last_seen")
+    if spans is not None:
+        shown = shown.union(spans.select(*shown.columns).where("first_seen <= last_seen"))
+    since, until = (F.floor(F.unix_seconds(end) / SECONDS_PER_HOUR) for end in shown.columns[1:])
+    since, until = F.greatest(since, F.lit(first)), F.least(until, F.lit(last))
+    touched = F.explode(F.when(since <= until, F.sequence(since, until))).alias("hour")
+    return shown.select("route_id", touched).distinct().withColumn("covered", F.lit(True))
 
-    ``symptom`` is ``delay``, ``headway`` or both. ``alert_spans`` say when alerts were shown. An
-    alert that they lack is taken to have been up for ``alert_lifetime_seconds`` when last seen.
 
-    An alert without a route doesn't tell a route's passengers that they are affected, so it hides
-    no spell. ``general_alert`` says whether one was up, for those who want to count it.
-    """
-    slots = materialize(route_slots(trip_updates), "route-slots")
-    abnormal = materialize(with_norms(slots).where("high_delay OR high_headway"), "abnormal-slots")
-    shown = _alerted_slots(alerts, alert_spans, alert_lifetime_seconds)
-    general = shown.where("route_id IS NULL").selectExpr("slot", "announced AS general_alert")
-    spells = with_stretches(
-        abnormal.join(shown, ["route_id", "slot"], "left").join(general, "slot", "left"),
-        Series.by_number(["route_id"], "slot"),
-        lambda before, slot: slot["slot"] == before["slot"] + 1,
+def _norms(hours: DataFrame) -> DataFrame:
+    """Each route's median calls, delay and headway in seconds, by day type and hour of day."""
+    measures = {"calls": "calls", "delay": "median_delay", "headway": "headway"}
+    medians = [F.median(column).alias(f"usual_{name}") for name, column in measures.items()]
+    return hours.groupBy(_LIKE_HOURS).agg(F.count("*").alias("days"), *medians)
+
+
+def _spells(flagged: DataFrame) -> DataFrame:
+    """Each run of consecutive flagged hours, with its ``symptom`` and its figures."""
+    runs = with_stretches(
+        flagged, Series.by_number(_ROUTE, "hour"), lambda last, it: it["hour"] == last["hour"] + 1
     )
-    lacks_calls = _THINNING * F.sum("calls") < F.sum("usual_calls")
-    symptoms = [
-        F.when(F.bool_or("high_delay"), "delay"),
-        F.when(F.bool_or("high_headway") & lacks_calls, "headway"),
-    ]
-    return (
-        spells.groupBy("route_id", "stretch_no")
-        .agg(
-            epoch_to_timestamp(F.min("slot") * SLOT_SECONDS).alias("started_at"),
-            epoch_to_timestamp((F.max("slot") + 1) * SLOT_SECONDS).alias("ended_at"),
-            F.concat_ws(" and ", *symptoms).alias("symptom"),
-            F.sum("calls").alias("calls"),
-            F.sum("usual_calls").alias("usual_calls"),
-            F.expr("try_divide(sum(delay * calls), sum(calls))").alias("mean_delay"),
-            F.avg("usual_delay").alias("usual_delay"),
-            F.avg("headway").alias("mean_headway"),
-            F.avg("usual_headway").alias("usual_headway"),
-            (F.count("general_alert") > 0).alias("general_alert"),
-            F.count("announced").alias("announced_slots"),
-        )
-        .where("announced_slots = 0 AND symptom != ''")
-        .drop("stretch_no", "announced_slots")
+    symptoms = F.when(F.bool_or("delayed"), "delay"), F.when(F.bool_or("thinned"), "headway")
+    spells = runs.groupBy(*_ROUTE, "stretch_no").agg(
+        _start_of(F.min("hour")).alias("started_at"),
+        _start_of(F.max("hour") + 1).alias("ended_at"),
+        F.concat_ws(" and ", *symptoms).alias("symptom"),
+        F.sum("calls").alias("calls"),
+        F.sum("usual_calls").alias("usual_calls"),
+        F.max(F.col("median_delay") - F.col("usual_delay")).alias("worst_excess_delay"),
     )
+    return spells.drop("stretch_no")
 
 
-def _alerted_slots(alerts: DataFrame, spans: DataFrame | None, lifetime: int) -> DataFrame:
-    """Each ``route_id``, null included, and ``slot`` in which it had an alert up."""
-    assumed = F.timestamp_add("SECOND", F.lit(-lifetime), "fetched_at").alias("first_seen")
-    shown = alerts.select("entity_id", "route_id", assumed, F.col("fetched_at").alias("last_seen"))
-    if spans is not None:
-        key = ["entity_id", "route_id"]
-        shown = look_up(shown, spans.select(*key).distinct(), key, "left_anti").unionByName(spans)
-    ends = [F.floor(F.unix_seconds(end) / SLOT_SECONDS) for end in ("first_seen", "last_seen")]
-    slot = F.explode(F.sequence(*ends)).alias("slot")
-    slots = shown.where("first_seen <= last_seen").select("route_id", slot).distinct()
-    return slots.withColumn("announced", F.lit(True))
+def _start_of(hour: Column) -> Column:
+    return F.timestamp_seconds(hour * SECONDS_PER_HOUR)

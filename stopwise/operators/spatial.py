@@ -104,6 +104,28 @@ def nearest_within(
     )
 
 
+def near_segments(
+    points: DataFrame, segments: DataFrame, radius: float, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Join each point once to every segment within ``radius`` metres, and to some further off.
+
+    Points have ``lat`` and ``lon``, and segments a ``start`` and an ``end`` that are structs of
+    those. Both must also agree in ``keys``. A segment is entered in the cells along its line, so
+    its cost follows its length, and not the area of a box around it.
+    """
+    size, reach = 3 * radius, 1.5 * radius + _SLACK_METRES
+    ends = [earth_centred(f"{end}.lat", f"{end}.lon") for end in ("start", "end")]
+    steps = F.floor(metres_between("start.lat", "start.lon", "end.lat", "end.lon") / radius) + 1
+    marks = segments.withColumn("_steps", steps)
+    marks = marks.withColumn("_step", F.explode(F.sequence(F.lit(0), "_steps")))
+    for axis, cell in zip(_AXES, _CELL):
+        centre = ends[0][axis] + (ends[1][axis] - ends[0][axis]) * F.expr("_step / _steps")
+        span = F.sequence(F.floor((centre - reach) / size), F.floor((centre + reach) / size))
+        marks = marks.withColumn(cell, F.explode(span))
+    placed = points.withColumns(earth_centred()).withColumns(_cell(size)).drop(*_AXES)
+    return placed.join(marks.drop("_step", "_steps").distinct(), [*_CELL, *keys]).drop(*_CELL)
+
+
 def _cell(size: float, prefix: str = "cell") -> dict[str, Column]:
     return {f"{prefix}_{axis}": F.floor(F.col(axis) / size) for axis in _AXES}
 

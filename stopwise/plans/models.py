@@ -3,13 +3,14 @@
 Those that predict write their predictions to ``out_dir``, with their scores in ``scores.json``.
 """
 
-from datetime import datetime
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopwise.models import causes, clusters, disruptions, forecasts, shapes
-from stopwise.plans.defaults import CUTOFF
-from stopwise.session import scratch_path
+from stopwise.models import causes, clusters, disruptions, forecasts, matching, paths, shapes
+from stopwise.plans.defaults import CUTOFF, TRAVEL_DAY
+from stopwise.session import save, scratch_path, side_by_side
 from stopwise.sources.tables import Tables
 
 
@@ -56,27 +57,73 @@ def cluster_stop_delays(spark: SparkSession, data_dir: str, kinds: int = 4) -> D
     return clusters.cluster_stop_delays(Tables(spark, data_dir)["trip_updates"], kinds)
 
 
-def detect_unannounced_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spells in which a route's delays or gaps were far above its usual, with no alert up.
+def detect_unannounced_disruptions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Each route's polled hours, flagged where it ran far later or less than usual with no alert.
 
-    Each is a time when passengers should have been told something. Rows give the spell's figures
-    beside the usual ones. The table ``alert_spans``, if there is one, says when alerts were up. An
-    outage of the collector looks like a gap on every route, so compare with ``polling_gaps``.
+    Those are times when passengers should have been told something. ``<out_dir>/spells`` has the
+    runs of flagged hours, and ``<out_dir>/norms`` each route's usual delay and headway by time of
+    day. The scores are the flagged shares of the plainly late, sparse and normal hours. A log
+    ``daylong_updates`` is judged too, and tables of alert spans are used, where there are any.
     """
-    tables = Tables(spark, data_dir)
-    spans = tables["alert_spans"] if "alert_spans" in tables else None
-    log = tables["trip_updates"]
-    return disruptions.detect_unannounced_disruptions(log, tables["alerts"], spans)
+    tables, path = Tables(spark, data_dir), out_dir or scratch_path(spark, "disruptions")
+    logs = {"trip_updates": tables["trip_updates"], **tables.present("daylong_updates")}
+    spans = tables.present("alert_spans", "daylong_alert_spans").values()
+    spans = reduce(DataFrame.union, spans) if spans else None
+    found = disruptions.detect_unannounced_disruptions(logs, tables["alerts"], spans)
+    hours, *_ = side_by_side(
+        spark,
+        lambda: found.hours.publish(path),
+        lambda: save(found.norms, f"{path}/norms"),
+        lambda: save(found.spells, f"{path}/spells"),
+    )
+    return hours.select(
+        "table_name", "route_id", "hour_start", "calls", "median_delay", "covered", "flagged"
+    )
+
+
+def infer_route_shapes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: datetime | str | None = CUTOFF,
+) -> DataFrame:
+    """A line on the map for each route pattern, traced from where its vehicles were seen.
 
+    Fixes from ``cutoff`` on are held out, or none without one. The scores are the shares of those
+    within 25 metres of their path, and of straight lines between the platforms. The table
+    ``street_positions`` is used too, if there is one.
+    """
+    scored = paths.route_paths(*_shape_inputs(Tables(spark, data_dir)), cutoff)
+    published = scored.publish(out_dir or scratch_path(spark, "route-paths"))
+    return published.drop("near_path", "near_straight")
 
-def infer_route_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A line on the map for each route pattern, traced from where its vehicles were seen.
 
-    Rows are the points of each line in order, with the metres so far, like a GTFS ``shapes.txt``.
-    The table ``street_positions`` is used too, if there is one.
+def route_shape_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pattern's line point by point with the metres so far, as in a GTFS shapes file."""
+    return shapes.infer_route_shapes(*_shape_inputs(Tables(spark, data_dir)))
+
+
+def match_vehicles_to_trips(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_day: date | str = TRAVEL_DAY,
+) -> DataFrame:
+    """The timetabled trip that each fix from ``first_day`` on fits best, beside its stored one.
+
+    This fills in reports that were sent without a trip, and exposes vehicles logged on to the wrong
+    one. The scores give the accuracy where the stored trip is plainly right, and the number filled.
     """
     tables = Tables(spark, data_dir)
-    fixes = tables["vehicle_positions"]
-    if "street_positions" in tables:
-        fixes = fixes.union(tables["street_positions"])
-    return shapes.infer_route_shapes(fixes, tables["trips"], tables["stop_times"], tables["stops"])
+    days = tables["service_calendars"], tables["service_exceptions"]
+    positions = tables["vehicle_positions"]
+    scored = matching.match_vehicles_to_trips(positions, tables.timetable(), *days, first_day)
+    return scored.publish(out_dir or scratch_path(spark, "trip-matches")).drop("is_scored")
+
+
+def _shape_inputs(tables: Tables) -> tuple[DataFrame, ...]:
+    others = tables.present("street_positions").values()
+    positions = reduce(DataFrame.union, others, tables["vehicle_positions"])
+    return positions, tables["trips"], tables["stop_times"], tables["stops"]

@@ -106,10 +106,14 @@ SERVICE_TABLES = {
     "service_exceptions": _text_columns("service_id service_date exception_type"),
 }
 
-# Jobs use these where a data folder has them: when alerts were shown, and a second vehicle log.
+ALERT_SPANS = schema_of(entity_id=TEXT, route_id=TEXT, first_seen=INSTANT, last_seen=INSTANT)
+
+# Jobs use these where a data folder has them: when alerts were shown, and logs of further routes.
 OPTIONAL_TABLES = {
-    "alert_spans": schema_of(entity_id=TEXT, route_id=TEXT, first_seen=INSTANT, last_seen=INSTANT),
+    "alert_spans": ALERT_SPANS,
     "street_positions": VEHICLE_POSITIONS,
+    "daylong_updates": TRIP_UPDATES,
+    "daylong_alert_spans": ALERT_SPANS,
 }
 
 ALL_TABLES = CAPTURE_TABLES | REALTIME_TABLES | TIMETABLE_TABLES | SERVICE_TABLES | OPTIONAL_TABLES

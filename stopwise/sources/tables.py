@@ -43,6 +43,10 @@ class Tables:
         """Where the plain Parquet table ``name`` lies."""
         return f"{self.folder.uri}/{name}.parquet"
 
+    def present(self, *names: str) -> dict[str, DataFrame]:
+        """Those of some optional tables that the folder has, by name."""
+        return {name: self[name] for name in names if name in self}
+
     def timetable(self, all_columns: bool = False) -> dict[str, DataFrame]:
         """Routes, trips, stop times and stops by name, if asked with non-standard columns too."""
         if all_columns and not self._is_stored("routes"):

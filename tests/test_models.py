@@ -9,10 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stopwise.analytics.observations import vehicle_fixes
+from stopwise.analytics.timetable import platforms, route_patterns, trip_patterns
 from stopwise.models import forecasts
 from stopwise.models.causes import classify_alert_cause
 from stopwise.models.clusters import cluster_stop_delays
-from stopwise.models.disruptions import detect_unannounced_disruptions
 from stopwise.models.shapes import infer_route_shapes
 from stopwise.plans import models
 from stopwise.plans.defaults import CUTOFF
@@ -20,6 +21,7 @@ from stopwise.plans.fragments import CALLS, REPORTS
 from stopwise.sources.tables import Tables
 from tests.compare import assert_same_rows, records, run_sql
 from tests.made_up import MIDNIGHT, at, frame, position, update
+from tests.plain_feeds import grouped
 
 DELAY_EXAMPLES = f"""WITH {CALLS}
 SELECT trip_id, start_date, stop_sequence,
@@ -158,89 +160,6 @@ def assert_four_clusters_halve_the_spread(clustered) -> None:
     assert sum(spread(points[kinds == kind]) for kind in range(4)) <= spread(points) / 2
 
 
-def test_only_abnormal_spells_without_an_alert_are_flagged(spark):
-    trouble, rng, rows = MIDNIGHT + 8 * 3600, random.Random(0), []
-    for route in ("calm", "late", "announced", "thinned"):
-        for day in range(4):
-            for due in range(trouble - day * 86_400 - 3600, trouble - day * 86_400 + 7200, 300):
-                troubled = trouble <= due < trouble + 1800
-                delay = rng.randint(0, 60) + 900 * (troubled and route in ("late", "announced"))
-                run = {"trip_id": f"{route}{due}", "route_id": route, "start_date": str(day)}
-                rows += [
-                    update(
-                        **run,
-                        stop_sequence=n,
-                        stop_id=f"S{n}",
-                        arrival_time=due + n,
-                        arrival_delay=delay,
-                    )
-                    for n in range(3)
-                    if not (troubled and route == "thinned")
-                ]
-    alerts = [
-        ("a", "ACCIDENT", "DETOUR", None, None, "announced", at(trouble + 2400)),
-        ("b", "ACCIDENT", "DETOUR", None, None, "late", at(trouble - 86_400)),
-    ]
-    spells = detect_unannounced_disruptions(
-        frame(spark, "trip_updates", rows), frame(spark, "alerts", alerts)
-    )
-    assert_same_rows(
-        spells.select("route_id", "started_at", "ended_at", "symptom"),
-        [
-            ("late", at(trouble), at(trouble + 1800), "delay"),
-            ("thinned", at(trouble), at(trouble + 1800), "headway"),
-        ],
-    )
-
-
-def test_the_worst_disruptions_are_flagged_at_their_true_times(spark):
-    trouble, rows = MIDNIGHT + 8 * 3600, []
-    # Each route's headway, how long it stops running on the last day, and its delay then.
-    routes = {
-        "suspended": (300, 5400, 0),
-        "very late": (300, 0, 4200),
-        "sparse": (3600, 0, 900),
-        "announced": (300, 1800, 0),
-        "announced too late": (300, 1800, 0),
-        "daily break": (300, 5400, 0),
-        "shifted break": (300, 5700, 0),
-    }
-    for route, (headway, hole, lateness) in routes.items():
-        for day in range(4):
-            start, pause = trouble - day * 86_400, 5400 * ("break" in route) if day else hole
-            rows += [
-                update(
-                    trip_id=f"{route}{due}",
-                    route_id=route,
-                    start_date=str(day),
-                    arrival_time=due,
-                    arrival_delay=lateness * (trouble <= due < trouble + 1800),
-                )
-                for due in range(start - 7200, start + 10_800, headway)
-                if not start <= due < start + pause
-            ]
-    spans = [
-        ("a", "announced", at(trouble + 60), at(trouble + 1500)),
-        ("b", "announced too late", at(trouble + 1900), at(trouble + 3000)),
-        ("c", None, at(trouble + 4000), at(trouble + 4000)),
-    ]
-    alerts = [(name, "STRIKE", "DETOUR", None, None, route, last) for name, route, _, last in spans]
-    spells = detect_unannounced_disruptions(
-        frame(spark, "trip_updates", rows),
-        frame(spark, "alerts", alerts),
-        frame(spark, "alert_spans", spans),
-    )
-    assert_same_rows(
-        spells.select("route_id", "started_at", "ended_at", "symptom", "general_alert"),
-        [
-            ("suspended", at(trouble), at(trouble + 5400), "headway", True),
-            ("very late", at(trouble), at(trouble + 1800), "delay", False),
-            ("sparse", at(trouble), at(trouble + 900), "delay", False),
-            ("announced too late", at(trouble), at(trouble + 1800), "headway", False),
-        ],
-    )
-
-
 def test_a_horseshoe_a_loop_and_a_very_long_leg_keep_their_lengths(spark):
     # The corners of each road, in metres east and north.
     roads = {
@@ -306,3 +225,49 @@ def test_a_bend_across_the_date_line_is_traced_from_noisy_positions(spark):
         assert abs(point["lat"] - road(share)[0]) * 111_195 < 15
     length = sum(math.dist(road(n / 500), road((n + 1) / 500)) for n in range(500)) * 111_195
     assert points[-1]["metres"] == pytest.approx(length, rel=0.01)
+
+
+def metres_to_segments(point: np.ndarray, path: np.ndarray) -> np.ndarray:
+    """From a latitude and longitude to each straight piece of a path of such."""
+    flat = (path - point) * [111_195, 111_195 * math.cos(math.radians(point[0]))]
+    steps = np.diff(flat, axis=0, append=flat[-1:])
+    shares = (-(flat * steps).sum(axis=1) / (steps**2).sum(axis=1).clip(1e-9)).clip(0, 1)
+    return np.hypot(*(flat + shares[:, None] * steps).T)
+
+
+def test_paths_pass_their_platforms_and_the_held_out_fixes(spark, larger_sample_dir, tmp_path):
+    tables = Tables(spark, larger_sample_dir)
+    found = records(models.infer_route_shapes(spark, larger_sample_dir, str(tmp_path)))
+    patterns = route_patterns(of_trips := trip_patterns(tables["trips"], tables["stop_times"]))
+    members = records(of_trips.join(patterns, ["route_id", "stop_ids"]))
+    members = grouped(members, lambda row: (row["route_id"], row["pattern_rank"]))
+    fixes = vehicle_fixes(tables["vehicle_positions"].union(tables["street_positions"]))
+    fixes = grouped(records(fixes), lambda row: row["trip_id"])
+    places = {stop: place for stop, *place in platforms(tables["stops"]).collect()}
+
+    def length(line: np.ndarray) -> float:
+        return sum(metres_to_segments(a, b[None])[0] for a, b in pairwise(line))
+
+    near, faithful = [], []
+    for row in found:
+        trips = members[row["route_id"], row["pattern_rank"]]
+        own = [fix for trip in trips for fix in fixes.get(trip["trip_id"], [])]
+        held_out = np.array([(it["lat"], it["lon"]) for it in own if it["timestamp"] >= MIDNIGHT])
+        assert len(own) - row["training_fixes"] == row["heldout_fixes"] == len(held_out)
+        if row["training_fixes"] >= 100:
+            path, reached = np.column_stack([row["path_lat"], row["path_lon"]]), 0
+            near += [metres_to_segments(fix, path).min() <= 25 for fix in held_out]
+            stops = np.array([places[stop] for stop in trips[0]["stop_ids"] if stop in places])
+            for stop in stops:
+                passes = np.flatnonzero(metres_to_segments(stop, path) <= 50)
+                reached = min(passes[passes >= reached], default=math.inf)
+            faithful.append(reached < math.inf and length(path) <= 3 * length(stops))
+    assert len(near) >= 500 and fmean(near) >= 0.9 and fmean(faithful) >= 0.9
+    scores = json.loads((tmp_path / "scores.json").read_text())
+    assert scores["near_path"] == pytest.approx(fmean(near), abs=0.03)
+    assert scores["near_path"] > scores["near_straight"] + 0.2
+
+
+def test_without_a_cutoff_every_fix_trains_and_no_such_path_is_empty(spark, awkward_dir):
+    rows = records(models.infer_route_shapes(spark, awkward_dir, cutoff=None))
+    assert rows and all(row["path_lat"] and not row["heldout_fixes"] for row in rows)

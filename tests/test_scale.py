@@ -117,11 +117,13 @@ def test_the_newest_cycles_are_fetched_from_their_own_days_only(spark, tmp_path)
         "index_store",
         "detect_unannounced_disruptions",
         "infer_route_shapes",
+        "match_vehicles_to_trips",
+        "maintain_store",
     ],
 )
 def test_jobs_with_several_steps_accept_empty_tables(spark, tmp_path, name):
     result = JOBS[name](spark, write_tables(tmp_path, dict.fromkeys(ALL_TABLES, [])))
-    assert result.count() == (3 if name == "ingest_once" else 0)
+    assert result.count() == {"ingest_once": 3, "maintain_store": 7}.get(name, 0)
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):
