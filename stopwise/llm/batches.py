@@ -7,7 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -42,16 +42,28 @@ def annotate(
     A chunk holds ``text``, never null, and the ``inputs``. No other column leaves the JVM, and
     nothing is shuffled. Columns that have the name of a new one are replaced.
     """
+    return annotate_blobs(docs, compute, schema, [whole_text(), *inputs], chunk_bytes)
+
+
+def annotate_blobs(
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Mapping[str, Any]],
+    schema: str,
+    inputs: Sequence[Column | str],
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
+    """Like :func:`annotate`, for chunks of just the ``inputs``, cut by the bytes of the first."""
+    first = rows.select(*inputs).columns[0]
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     @F.arrow_udf(fields)
     def annotations(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in chunks(map(pa.RecordBatch.from_struct_array, batches), chunk_bytes):
+        for chunk in chunks(map(pa.RecordBatch.from_struct_array, batches), chunk_bytes, first):
             yield pa.RecordBatch.from_pydict(compute(chunk), arrow_schema).to_struct_array()
 
     # Behind a generator, the function isn't run a second time for a later filter on its result.
-    return with_fields(docs, F.explode_outer(F.array(annotations(F.struct(whole_text(), *inputs)))))
+    return with_fields(rows, F.explode_outer(F.array(annotations(F.struct(*inputs)))))
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

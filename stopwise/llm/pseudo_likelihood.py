@@ -1,111 +1,79 @@
-"""Score documents by masked pseudo-likelihood, under a model trained on the whole corpus.
+"""Score documents by masked pseudo-likelihood, under a network trained on the whole corpus.
 
 See Salazar et al., "Masked language model scoring" (2020). Tokens are the runs between ASCII white
-space, with A to Z lowered. As in Goodman, "Classes for fast maximum entropy training" (2001), a
-token's probability is that of its class, which the network predicts from both sides, times that of
-the word within the class. The commonest words are classes of their own, and the others are classed
-by their endings.
-
-Within its class a word is predicted from the word before it and from the word after it, and the two
-probabilities are averaged. They come from the counts of all adjacent pairs, by the absolute
-discounting of Ney et al., "On structuring probabilistic dependences in stochastic language
-modelling" (1994). Each pair gives up one occurrence, so that a masked token can't vouch for itself,
-and what is given up is dealt out by the words' own counts.
+space, with A to Z lowered. Every word of the corpus is counted and ranked, in a table that grows
+with it, and its rank is its code in the network's hierarchical softmax. Words of about the same
+count form a class. The counts only shape that tree: all probabilities come from the network.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.llm.batches import CHUNK_BYTES, annotate, chunks
+from stopwise.llm.batches import (
+    CHUNK_BYTES,
+    annotate,
+    annotate_blobs,
+    bounds_of,
+    chunks,
+    from_blobs,
+    to_blobs,
+)
 from stopwise.llm.columns import whole_text
-from stopwise.llm.counts import KEYED_CHUNK_BYTES, Counts, split_head, with_tail
+from stopwise.llm.ranks import HEAD_SIZE, Ranking, rank_by_count
 from stopwise.llm.window_network import WindowNetwork
-from stopwise.llm.words import Words, hashes_of, split_words
-from stopwise.session import keeping_only_result, materialize
+from stopwise.llm.words import hashes_of, split_words
+from stopwise.session import keeping_only_result, materialize_blobs
 
-# A word's key is its hash, with a hash of its last two characters in place of the lowest bits.
-_ENDINGS = 1024
-_OWN_CLASSES, _ENDING_CLASSES = 16, 32
-_OWN_INPUTS = 3072
-_OUTSIDE_TEXT = _OWN_INPUTS + _ENDINGS
-# The key of the neighbour beyond either end of a text. It differs from every class.
-_EDGE = -1
+_KEY = np.dtype("<i8")
+_SCORES = ("n_tokens", "log_likelihood", "pseudo_perplexity")
+
+# A task's copy of the network is only worth its shuffle if it has seen about this many tokens.
+_TOKENS_PER_COPY = 16_000_000
+_ROWS_PER_BLOCK = 4096
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The ``keys`` of the commonest words by falling count, followed by an entry for each ending.
+class Training:
+    """The size of the network, and how it is trained.
 
-    To the network, an ending's entry stands for each other word that has it. ``inputs`` and
-    ``classes`` give every entry's input id and class, and ``totals`` the tokens of each class.
+    In each of the ``epochs`` the texts are dealt into ``merges`` parts. Every task trains a copy of
+    the network on its rows of a part, and Spark averages the copies by their tokens before the next
+    part. So the parameters depend a little on the partitioning. Up to ``head_size`` ranks are
+    broadcast and the others joined, which changes no word's code.
     """
 
-    keys: np.ndarray
-    inputs: np.ndarray
-    classes: np.ndarray
-    totals: np.ndarray
-
-    def examples(self, words: Words, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The context of every token, without the token itself, and the token's class and key."""
-        keys = _word_keys(words)
-        known = pc.index_in(keys, pa.array(self.keys)).fill_null(-1).to_numpy()
-        entries = np.where(known >= 0, known, len(self.keys) + keys % _ENDINGS)[words.ids]
-        padded = np.insert(self.inputs[entries], np.repeat(words.bounds, reach), _OUTSIDE_TEXT)
-        places = np.arange(len(entries)) + reach * (words.owners() + 1)
-        contexts = np.array([padded[places + k] for k in range(-reach, reach + 1) if k])
-        return contexts, self.classes[entries], keys[words.ids]
+    reach: int = 2
+    hidden: int = 8
+    own_rows: int = 32_749
+    epochs: int = 1
+    merges: int = 3
+    rate: float = 0.2
+    head_size: int = HEAD_SIZE
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary, a network with its parameters, and all the counts of the corpus.
-
-    The highest counts are the ``head``. The ``tail`` has the others, in the shared folder.
-    """
+    """The ranks of all words of a corpus, in the shared folder, and a network over those."""
 
-    vocabulary: Vocabulary
+    vocabulary: Ranking
     network: WindowNetwork
     parameters: np.ndarray
-    head: Counts
-    tail: DataFrame
-
-
-def fit_masked_model(
-    docs: DataFrame,
-    head_size: int = 100_000,
-    reach: int = 2,
-    hidden: int = 16,
-    epochs: int = 1,
-    merges: int = 3,
-    rate: float = 0.05,
-) -> MaskedModel:
-    """Count the words and adjacent pairs of all texts, and train the network on every token.
-
-    Up to ``head_size`` counts are broadcast and the others joined, which changes no score. In
-    each epoch the texts are dealt into ``merges`` parts. Every task trains a copy of the network on
-    its rows of a part, and Spark averages the copies by their tokens before the next part. So the
-    parameters depend a little on the partitioning, but no text leaves its task.
+
+
+def fit_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
+    """Rank the words of all texts, and train the network on every token, to the end of any text.
 
     A null text has no tokens, and a repeated row counts again. Without any tokens, the network
-    stays untrained and all words are about equally likely. Only ``text`` is read.
+    stays untrained and all words are equally likely. Only ``text`` is read.
     """
-    texts = docs.select(whole_text())
-    counts = _word_counts(texts)
-    vocabulary = _fit_vocabulary(counts)
-    counts = counts.withColumn("kinds", F.lit(1)).union(_pair_counts(texts, vocabulary))
-    network = WindowNetwork(_OUTSIDE_TEXT + 1, _OWN_CLASSES + _ENDING_CLASSES, reach, hidden)
-    parameters = network.initial(vocabulary.totals / vocabulary.totals.sum())
-    model = MaskedModel(vocabulary, network, parameters, *split_head(counts, head_size))
-    for step in range(epochs * merges):
-        part = docs.where(F.pmod(F.xxhash64("text"), merges) == step % merges)
-        model = _trained_further(model, part.select(whole_text()), rate / (1 + step) ** 0.5)
-    return model
+    vocabulary = _vocabulary(docs, training.head_size)
+    return _fitted(_encoded(docs.select("text"), vocabulary, []), vocabulary, training)
 
 
 def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -113,142 +81,135 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     That gives ``log_likelihood``, beside ``n_tokens`` and ``pseudo_perplexity``, which is higher
     for stranger texts. A text that is null or has no tokens has 0, 0 and null. Every row is scored
-    on its text alone, repeated rows and null ids too, so an empty table gives no rows. Other
-    columns are kept, unless a new one has their name.
-    """
-    vocabulary, network = model.vocabulary, model.network
-    parameters, head = model.parameters, model.head
-
-    def keys_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts)
-        _, classes, keys = vocabulary.examples(words, 0)
-        left, right = _sides(words, keys, classes)
-        needed = [keys, *left, *right]
-        return np.tile(words.owners(), len(needed)), np.concatenate(needed)
-
-    def score(chunk: pa.RecordBatch) -> dict:
-        words = split_words(chunk["text"])
-        tail = Counts.of(pa.Table.from_struct_array(chunk["tail"].flatten()))
-
-        def counted(keys: np.ndarray, *names: str) -> np.ndarray:
-            return (head.get(keys, *names) + tail.get(keys, *names)).clip(1)
-
-        contexts, classes, keys = vocabulary.examples(words, network.reach)
-        shares = counted(keys, "n")[0] / vocabulary.totals[classes]
-        within = np.zeros(len(keys))
-        for pairs, slots in _sides(words, keys, classes):
-            tokens, kinds = counted(slots, "n", "kinds")
-            within += (counted(pairs, "n")[0] - 1 + kinds * shares) / tokens / 2
-        logs = network.log_probabilities(parameters, contexts, classes) + np.log(within)
-        sums = np.bincount(words.owners(), logs, len(chunk))
-        return {"n_tokens": words.counts, "log_likelihood": sums}
-
-    rows = docs.drop("n_tokens", "log_likelihood", "pseudo_perplexity")
-    rows = with_tail(rows, head, model.tail, keys_of)
-    schema = "n_tokens long, log_likelihood double"
-    scored = annotate(rows, score, schema, ["tail"], KEYED_CHUNK_BYTES)
-    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens")).alias("pseudo_perplexity")
-    return scored.select("row.*", "n_tokens", "log_likelihood", perplexity)
-
-
-def _word_keys(words: Words) -> np.ndarray:
-    endings = pc.utf8_slice_codeunits(words.vocabulary, -2).dictionary_encode()
-    low = (hashes_of(endings.dictionary) % _ENDINGS)[endings.indices.to_numpy()]
-    return (hashes_of(words.vocabulary) // _ENDINGS * _ENDINGS + low).view(np.int64)
-
-
-def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    mixed = first.astype(np.uint64) + 0x9E3779B97F4A7C15
-    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
-        mixed = (mixed ^ mixed >> 30) * factor
-    return mixed.view(np.int64) ^ second
-
-
-def _sides(
-    words: Words, keys: np.ndarray, classes: np.ndarray
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """To the left and to the right, the keys of each token's pair and of its slot.
-
-    A pair is the neighbour with the token's word, and a slot the neighbour with the token's class.
+    on its text alone, repeated rows and null ids too, so equal texts tie and an empty table gives
+    no rows. Other columns are kept, unless a new one has their name.
     """
-    padded = np.insert(keys, words.bounds, _EDGE)
-    places = np.arange(len(keys)) + words.owners() + 1
-    before, after = padded[places - 1], padded[places + 1]
-    return [
-        (_pair_keys(before, keys), _pair_keys(before, classes)),
-        (_pair_keys(keys, after), _pair_keys(classes, after)),
-    ]
+    rows = docs.drop(*_SCORES)
+    return _scored(_encoded(rows, model.vocabulary, ["*"]), model)
 
 
 @keeping_only_result
-def _pair_counts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The tokens ``n`` of each pair and slot, and how many ``kinds`` of pair they make up.
+def score_own_corpus(docs: DataFrame, training: Training = Training()) -> DataFrame:
+    """Fit a model to ``docs`` and give each ``doc_id`` its scores, encoding the texts only once."""
+    vocabulary = _vocabulary(docs, training.head_size)
+    encoded = _encoded(docs, vocabulary, ["doc_id"])
+    return _scored(encoded, _fitted(encoded, vocabulary, training))
 
-    Where no pair repeats, discounting leaves the same as for an unseen key, so that needs no row.
-    """
 
-    def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, KEYED_CHUNK_BYTES):
-            words = split_words(chunk["text"])
-            _, classes, keys = vocabulary.examples(words, 0)
-            (pairs, left), (following, right) = _sides(words, keys, classes)
-            bounds = np.unique(words.bounds)
-            opens, last = np.isin(np.arange(len(keys)), bounds), bounds[1:] - 1
-            names = ["key", "left", "right"]
-            yield pa.record_batch([pairs, left, pa.array(np.roll(right, 1), mask=opens)], names)
-            closing = following[last], pa.nulls(len(last), pa.int64()), right[last]
-            yield pa.record_batch(list(closing), names)
-
-    pairs = texts.mapInArrow(list_pairs, "key long, left long, right long")
-    pairs = materialize(pairs.groupBy(*pairs.columns).agg(F.count("*").alias("n")), "pairs")
-    slots = pairs.select(F.explode(F.array("left", "right")).alias("key"), "n").dropna()
-    slots = slots.groupBy("key").agg(F.sum("n").alias("n"), F.count("*").alias("kinds"))
-    return slots.union(pairs.select("key", "n", F.lit(1))).where("n > kinds")
-
-
-def _word_counts(texts: DataFrame) -> DataFrame:
+def _vocabulary(docs: DataFrame, head_size: int) -> Ranking:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, 2 * CHUNK_BYTES):
             words = split_words(chunk["text"])
-            yield pa.record_batch({"key": _word_keys(words), "n": np.bincount(words.ids)})
+            keys = hashes_of(words.vocabulary).view(_KEY)
+            yield pa.record_batch({"key": keys, "n": np.bincount(words.ids)})
 
-    partial = texts.mapInArrow(count_words, "key long, n long")
-    return materialize(partial.groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
+    partial = docs.select(whole_text()).mapInArrow(count_words, "key long, n long")
+    return rank_by_count(partial.groupBy("key").agg(F.sum("n").alias("n")), head_size)
 
 
-def _fit_vocabulary(counts: DataFrame) -> Vocabulary:
-    known = counts.orderBy(F.desc("n"), "key").limit(_OWN_INPUTS).toArrow()
-    keys, seen = known["key"].to_numpy(), known["n"].to_numpy()
+def _spare_ranks(vocabulary: Ranking) -> int:
+    """Over how many further ranks the words that the corpus lacks are spread, by their hashes."""
+    return max(vocabulary.size, 1024)
 
-    # Each ending is given one more word, seen once, to stand for those that the corpus lacks.
-    tokens = 1.0 - np.bincount(keys % _ENDINGS, seen, _ENDINGS)
-    for ending, total in counts.groupBy(F.pmod("key", _ENDINGS)).agg(F.sum("n")).collect():
-        tokens[ending] += total
-    ranks = np.append(np.arange(len(keys)), np.full(_ENDINGS, _OWN_INPUTS))
-    endings = np.append(keys % _ENDINGS, np.arange(_ENDINGS))
-    inputs = np.where(ranks < _OWN_INPUTS, ranks, _OWN_INPUTS + endings).astype(np.int16)
-    classes = np.where(ranks < _OWN_CLASSES, ranks, _OWN_CLASSES + endings % _ENDING_CLASSES)
-    totals = np.bincount(classes, np.append(seen, tokens)).clip(1e-9)
-    return Vocabulary(keys, inputs, classes.astype(np.int8), totals)
 
+def _rank_type(vocabulary: Ranking) -> np.dtype:
+    return np.dtype("<i4" if vocabulary.size < 1 << 30 else "<i8")
 
-def _trained_further(model: MaskedModel, texts: DataFrame, rate: float) -> MaskedModel:
-    vocabulary, network, start = model.vocabulary, model.network, model.parameters
+
+def _encoded(docs: DataFrame, vocabulary: Ranking, kept: list[str]) -> DataFrame:
+    """The ``ranks`` of each text's words, with the columns ``kept`` as a struct ``row``."""
+    head, known, spare = vocabulary.head, vocabulary.size, _spare_ranks(vocabulary)
+    kind = _rank_type(vocabulary)
+
+    def common_ranks(chunk: pa.RecordBatch) -> dict:
+        words = split_words(chunk["text"])
+        keys = hashes_of(words.vocabulary).view(_KEY)
+        ranks = head.ranks(pa.array(keys)).astype(kind)[words.ids]
+        places = np.flatnonzero(ranks < 0)
+        rare = to_blobs(keys[words.ids[places]], np.searchsorted(places, words.bounds))
+        return {"ranks": to_blobs(ranks, words.bounds), "rare": rare}
+
+    def rare_keys(chunk: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        keys, bounds = from_blobs(chunk["rare"], _KEY)
+        users = np.repeat(np.arange(len(chunk)), np.diff(bounds))
+        return pa.array(keys), users, np.arange(len(keys))
+
+    def all_ranks(chunk: pa.RecordBatch) -> dict:
+        ranks, bounds = from_blobs(chunk["ranks"], kind)
+        keys, _ = from_blobs(chunk["rare"], _KEY)
+        ranks, found = ranks.copy(), head.ranks(pa.array(keys), chunk["tail"])
+        ranks[ranks < 0] = np.where(found < 0, known + keys % spare, found)
+        return {"ranks": to_blobs(ranks, bounds)}
+
+    rows = docs.select("text", *([F.struct(*kept).alias("row")] if kept else []))
+    rows = annotate(rows, common_ranks, "ranks binary, rare binary").drop("text")
+    rows = vocabulary.with_tails(materialize_blobs(rows, "common-ranks"), ["rare"], rare_keys)
+    rows = annotate_blobs(rows, all_ranks, "ranks binary", ["ranks", "rare", "tail"])
+    return materialize_blobs(rows.drop("rare", "tail"), "ranks")
+
+
+def _fitted(encoded: DataFrame, vocabulary: Ranking, training: Training) -> MaskedModel:
+    # A class spans half an octave of counts, so there are fewer than 128.
+    classes = vocabulary.table.groupBy(F.floor(2 * F.log2("n"))).agg(F.count("*"), F.sum("n"))
+    found = [row[1:] for row in sorted(classes.collect(), reverse=True)]
+    sizes, tokens = np.array([*found, (_spare_ranks(vocabulary), 1)]).T
+    own_rows = min(training.own_rows, int(sizes.sum()))
+    network = WindowNetwork(bounds_of(sizes), own_rows, training.reach, training.hidden)
+    parameters = network.initial(tokens / tokens.sum())
+
+    cores = encoded.sparkSession.sparkContext.defaultParallelism
+    copies = max(cores, vocabulary.total // training.merges // _TOKENS_PER_COPY)
+    for step in range(training.epochs * training.merges):
+        part = encoded.where(F.pmod(F.xxhash64("ranks"), training.merges) == step % training.merges)
+        model = MaskedModel(vocabulary, network, parameters)
+        rate = training.rate / (1 + step) ** 0.5
+        parameters = parameters + _mean_change(part.select("ranks").coalesce(copies), model, rate)
+    return MaskedModel(vocabulary, network, parameters)
+
+
+def _mean_change(encoded: DataFrame, model: MaskedModel, rate: float) -> np.ndarray:
+    """Train a copy in each task, and average what they changed, block by block of parameters."""
+    network, kind = model.network, _rank_type(model.vocabulary)
+    start = encoded.sparkSession.sparkContext.broadcast(model.parameters)
+    schema = "block long, tokens long, change binary"
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parameters, squares, tokens = start.copy(), np.ones_like(start), 0
-        for chunk in chunks(batches):
-            contexts, classes, _ = vocabulary.examples(split_words(chunk["text"]), network.reach)
-            network.train(parameters, squares, contexts, classes, rate)
-            tokens += len(classes)
-        # The last cell carries the weight itself, so that one sum gives all that the mean needs.
-        weighted = np.append(parameters - start, 1.0) * tokens
-        cells = np.flatnonzero(weighted)
-        yield pa.record_batch({"cell": cells, "change": weighted[cells]})
-
-    copies = texts.mapInArrow(train_copy, "cell long, change double")
-    sums = copies.groupBy("cell").agg(F.sum("change").alias("change")).toArrow()
-    weighted = np.zeros(len(model.parameters) + 1)
-    weighted[sums["cell"].to_numpy()] = sums["change"].to_numpy()
-    mean_change = (weighted[:-1] / max(weighted[-1], 1)).astype(np.float32)
-    return replace(model, parameters=model.parameters + mean_change)
+        parameters, squares, tokens = start.value.copy(), np.ones(len(start.value), np.float32), 0
+        for chunk in chunks(batches, column="ranks"):
+            ranks, bounds = from_blobs(chunk["ranks"], kind)
+            network.train(parameters, squares, ranks, bounds, rate)
+            tokens += len(ranks)
+        firsts = np.arange(0, len(parameters) if tokens else 0, _ROWS_PER_BLOCK)
+        bounds = np.append(firsts, len(parameters)) * network.hidden
+        changes = to_blobs((parameters - start.value).ravel(), bounds)
+        weights = np.full(len(firsts), tokens)
+        yield pa.record_batch({"block": firsts, "tokens": weights, "change": changes})
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, weights = defaultdict(float), defaultdict(int)
+        for copy in (row for it in chunks(batches, column="change") for row in it.to_pylist()):
+            change = np.frombuffer(copy["change"], np.float32).astype(float)
+            sums[copy["block"]] += change * copy["tokens"]
+            weights[copy["block"]] += copy["tokens"]
+        for block, tokens in weights.items():
+            mean = (sums[block] / tokens).astype(np.float32).tobytes()
+            yield pa.record_batch({"block": [block], "tokens": [tokens], "change": [mean]})
+
+    means = encoded.mapInArrow(train_copy, schema).repartition("block").mapInArrow(average, schema)
+    change = b"".join(it.change for it in sorted(means.collect())) or bytes(model.parameters.nbytes)
+    return np.frombuffer(change, np.float32).reshape(model.parameters.shape)
+
+
+def _scored(encoded: DataFrame, model: MaskedModel) -> DataFrame:
+    network, kind = model.network, _rank_type(model.vocabulary)
+    parameters = encoded.sparkSession.sparkContext.broadcast(model.parameters)
+
+    def score(chunk: pa.RecordBatch) -> dict:
+        ranks, bounds = from_blobs(chunk["ranks"], kind)
+        logs, sizes = network.log_probabilities(parameters.value, ranks, bounds), np.diff(bounds)
+        owners = np.repeat(np.arange(len(chunk)), sizes)
+        return {"n_tokens": sizes, "log_likelihood": np.bincount(owners, logs, len(chunk))}
+
+    scored = annotate_blobs(encoded, score, "n_tokens long, log_likelihood double", ["ranks"])
+    perplexity = F.exp(-F.try_divide("log_likelihood", "n_tokens"))
+    return scored.withColumn("pseudo_perplexity", perplexity).select("row.*", *_SCORES)

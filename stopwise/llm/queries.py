@@ -16,7 +16,7 @@ from stopwise.llm.line_templates import drop_template_lines
 from stopwise.llm.near_duplicates import find_near_duplicates
 from stopwise.llm.packing import pack_pieces
 from stopwise.llm.personal_data import find_personal_data, fit_span_model
-from stopwise.llm.pseudo_likelihood import fit_masked_model, score_pseudo_likelihood
+from stopwise.llm.pseudo_likelihood import score_own_corpus
 from stopwise.llm.quality_classifier import fit_quality, score_quality
 from stopwise.llm.quality_rules import apply_rules
 from stopwise.llm.secret_scan import BASE_RULES, find_secrets
@@ -51,8 +51,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudo_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a masked language model on the corpus, and score how ordinary each document is."""
-    docs = read_table(spark, data_dir).select("doc_id", "text")
-    return score_pseudo_likelihood(docs, fit_masked_model(docs)).drop("text")
+    return score_own_corpus(read_table(spark, data_dir))
 
 
 def packing(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -96,7 +95,8 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's text without the lines whose templates recur across documents."""
-    return drop_template_lines(read_table(spark, data_dir).select("doc_id", "text"))
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    return drop_template_lines(docs).drop("mostly_copied")
 
 
 def secret_scan(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:

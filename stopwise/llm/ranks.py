@@ -48,10 +48,11 @@ class Head:
 
 @dataclass(frozen=True)
 class Ranking:
-    """A ``table`` of ``size`` rows with a ``key``, its count ``n`` and its ``rank`` from 0."""
+    """A ``table`` of ``size`` keys, each with its ``rank`` from 0 and ``n`` of ``total`` uses."""
 
     table: DataFrame
     size: int
+    total: int
     head: Head
     tail: DataFrame | None
 
@@ -96,7 +97,8 @@ def rank_by_count(counts: DataFrame, head_size: int = HEAD_SIZE) -> Ranking:
     # These ids count a sorted partition's rows in their low 33 bits, and its number in the others.
     placed = materialize(ordered.withColumn("id", F.monotonically_increasing_id()), "ranks")
     part = F.shiftright("id", 33).cast("int")
-    sizes = dict(placed.groupBy(part).count().collect())
+    parts = placed.groupBy(part).agg(F.count("*"), F.sum("n")).collect()
+    sizes, total = {number: size for number, size, _ in parts}, sum(n for *_, n in parts)
     starts = bounds_of([sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)])
     rank = F.lit(starts.tolist())[part] + F.col("id") % (1 << 33)
     table = placed.select("key", "n", rank.alias("rank"))
@@ -106,7 +108,8 @@ def rank_by_count(counts: DataFrame, head_size: int = HEAD_SIZE) -> Ranking:
         in_head &= F.octet_length("key") <= _HEAD_KEY_BYTES
     head, size = table.where(in_head).drop("n").toArrow(), int(starts[-1])
     tail = table.where(~in_head).drop("n") if len(head) < size else None
-    return Ranking(table, size, Head(counts.sparkSession.sparkContext.broadcast(head)), tail)
+    shipped = Head(counts.sparkSession.sparkContext.broadcast(head))
+    return Ranking(table, size, total, shipped, tail)
 
 
 def _hashable(keys: pa.Array) -> np.ndarray:

@@ -1,88 +1,186 @@
-"""A small network that predicts the class of a masked token from the tokens on both sides."""
+"""A network that predicts a masked word, out of any number of words, from those on both sides.
 
+Its output is the hierarchical softmax of Morin and Bengio, "Hierarchical probabilistic neural
+network language model" (2005). A softmax picks the word's class, and a path of binary choices then
+picks the word within it. Every word has a path of its own, and every choice sees the context.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-_BATCH = 1024
+from stopwise.llm.batches import ranges
+
+_BATCH = 2048
+
+
+class Layers(NamedTuple):
+    """Views of the parameters, which are one matrix so that they are easy to average."""
+
+    embeddings: np.ndarray
+    branches: np.ndarray
+    mixing: np.ndarray
+    classes: np.ndarray
+
+
+class _Pass(NamedTuple):
+    """A batch's way through the network. The last fields have an entry for each binary choice."""
+
+    inputs: np.ndarray
+    places: np.ndarray
+    context: np.ndarray
+    hidden: np.ndarray
+    targets: np.ndarray
+    chances: np.ndarray
+    tokens: np.ndarray
+    branches: np.ndarray
+    seen: np.ndarray
+    weights: np.ndarray
+    signs: np.ndarray
+    odds_against: np.ndarray
 
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """The network's shape. Its parameters are one flat vector, which makes them easy to average.
+    """The network's shape. Words are ranks, and class ``c`` has those from ``starts[c]`` on.
 
-    Each of the ``reach`` places on either side has its own embedding of the ``inputs``. Their sum
-    is a rectified hidden layer, and a softmax over the ``classes`` follows. A context is a column
-    of input ids with one row for each place.
+    The embeddings of ``reach`` words on either side are mixed into a hidden layer, whose first unit
+    is always 1. The first ``own_rows`` ranks have embeddings and branches of their own. All later
+    ones share as many rows again, by their remainders, so the parameters are bounded.
     """
 
-    inputs: int
-    classes: int
+    starts: np.ndarray
+    own_rows: int
     reach: int = 2
-    hidden: int = 16
+    hidden: int = 8
 
     def initial(self, class_shares: np.ndarray, seed: int = 0) -> np.ndarray:
-        """Random parameters that predict about ``class_shares``, whatever the context."""
-        size = (2 * self.reach * self.inputs + self.classes) * self.hidden
-        weights = np.random.default_rng(seed).normal(0.02, 0.05, size)
-        return np.append(weights, np.log(class_shares)).astype(np.float32)
+        """Parameters that always predict ``class_shares``, and each class's words alike."""
+        size = 4 * self.own_rows + 1 + 2 * self.reach * self.hidden + len(class_shares)
+        parameters, rng = np.zeros((size, self.hidden), np.float32), np.random.default_rng(seed)
+        layers = self.layers(parameters)
+        layers.embeddings[:] = rng.normal(0, 0.1, layers.embeddings.shape)
+        layers.mixing[:] = rng.normal(0, self.hidden**-0.5, layers.mixing.shape)
+        layers.classes[:, 0] = np.log(class_shares)
+        return parameters
+
+    def layers(self, parameters: np.ndarray) -> Layers:
+        """The parts of ``parameters``. The last embedding stands for what lies beyond a text."""
+        sizes = [2 * self.own_rows + 1, 2 * self.own_rows, 2 * self.reach * self.hidden]
+        return Layers(*np.split(parameters, np.cumsum(sizes)))
+
+    def row_of(self, ranks: np.ndarray) -> np.ndarray:
+        """The embedding of each word, or the branch that parts it from the word before."""
+        return ranks - self.own_rows * np.maximum(ranks // self.own_rows - 1, 0)
 
     def log_probabilities(
-        self, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray
+        self, parameters: np.ndarray, ranks: np.ndarray, bounds: np.ndarray
     ) -> np.ndarray:
-        """The log-probability of each target class in its context."""
-        result = np.empty(len(targets))
-        for first in range(0, len(targets), _BATCH):
-            batch = slice(first, first + _BATCH)
-            _, odds = self._forward(parameters, self._rows(contexts[:, batch]))
-            result[batch] = odds[targets[batch], np.arange(odds.shape[1])] / odds.sum(axis=0)
-        return np.log(result)
+        """The log-probability of every word of the texts between ``bounds``, given the others."""
+        layers, logs = self.layers(parameters), [np.zeros(0)]
+        for batch in self._batches(ranks, bounds):
+            run = self._forward(layers, *batch)
+            of_class = np.log(run.chances[run.targets, np.arange(len(run.targets))])
+            within = np.bincount(run.tokens, np.log(1 + run.odds_against), len(run.targets))
+            logs.append(of_class - within)
+        return np.concatenate(logs)
 
     def train(
         self,
         parameters: np.ndarray,
         squares: np.ndarray,
-        contexts: np.ndarray,
-        targets: np.ndarray,
+        ranks: np.ndarray,
+        bounds: np.ndarray,
         rate: float,
     ) -> None:
-        """One pass of Adagrad, updating the parameters and their summed squared gradients in place.
-
-        Batches take tokens at a stride, so that each mixes many documents. An embedding's entries
-        share one sum, kept at the first.
-        """
-        embeddings, *output = self._layers(parameters)
-        embedding_squares, *output_squares = self._layers(squares)
-        stride = -(-len(targets) // _BATCH)
-        for first in range(stride):
-            rows = self._rows(contexts[:, first::stride])
-            hidden, errors = self._forward(parameters, rows)
-            errors *= 1 / errors.sum(axis=0)
-            errors[targets[first::stride], np.arange(len(hidden))] -= 1
-            back = (errors.T @ output[0]) * (hidden > 0)
-            gradients = errors @ hidden, errors.sum(axis=1)
-            for layer, sums, gradient in zip(output, output_squares, gradients):
-                sums += gradient**2
-                layer -= rate * gradient / np.sqrt(sums)
-            energy = np.einsum("ij,ij->i", back, back) / self.hidden
-            for place in rows:
-                np.add.at(embedding_squares[:, 0], place, energy)
-                steps = back * (-rate / np.sqrt(embedding_squares[place, :1]))
-                cells = place[:, None] * self.hidden + np.arange(self.hidden)
-                np.add.at(embeddings.ravel(), cells.ravel(), steps.ravel())
-
-    def _rows(self, contexts: np.ndarray) -> np.ndarray:
-        return contexts + self.inputs * np.arange(2 * self.reach)[:, None]
-
-    def _layers(self, flat: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Views of the embeddings, the output weights and the output biases."""
-        matrix = flat[: -self.classes].reshape(-1, self.hidden)
-        return matrix[: -self.classes], matrix[-self.classes :], flat[-self.classes :]
-
-    def _forward(self, parameters: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden layer, and the classes' unnormalised odds with a column for each token."""
-        embeddings, weights, biases = self._layers(parameters)
-        hidden = np.maximum(embeddings.take(rows, axis=0).sum(axis=0), 0)
-        logits = weights @ hidden.T
-        logits += biases[:, None]
-        return hidden, np.exp(logits.clip(-40, 40, out=logits), out=logits)
+        """One pass of Adagrad, updating ``parameters`` and each row's ``squares`` in place."""
+        layers, sums = self.layers(parameters), self.layers(squares)
+        for batch in self._batches(ranks, bounds):
+            run = self._forward(layers, *batch)
+            errors = run.chances
+            errors[run.targets, np.arange(len(run.targets))] -= 1
+            slopes = -run.signs * run.odds_against / (1 + run.odds_against)
+            back = errors.T @ layers.classes
+            _add_rows(back, run.tokens, _scaled(run.weights, slopes))
+            back *= 1 - run.hidden**2
+
+            spread, pulls = np.zeros((2, len(run.inputs), self.hidden), np.float32)
+            spread[run.places] = back
+            spread = spread[self.reach : -self.reach]
+            for offset, mixing in zip(self._offsets(), np.split(layers.mixing, 2 * self.reach)):
+                pulls[self.reach + offset :][: len(spread)] += spread @ mixing.T
+            sizes = _step_sizes(sums.embeddings, run.inputs, _energies(pulls), rate)
+            _add_rows(layers.embeddings, run.inputs, _scaled(pulls, sizes))
+
+            energies = _energies(run.hidden)[run.tokens] * slopes**2
+            sizes = _step_sizes(sums.branches, run.branches, energies, rate / 4)
+            _add_rows(layers.branches, run.branches, _scaled(run.seen, sizes * slopes))
+            for layer, total, gradient in [
+                (layers.mixing, sums.mixing, run.context.T @ back),
+                (layers.classes, sums.classes, errors @ run.hidden),
+            ]:
+                total += _energies(gradient)
+                layer -= _scaled(gradient, rate / np.sqrt(total))
+
+    def _offsets(self) -> list[int]:
+        return [offset for offset in range(-self.reach, self.reach + 1) if offset]
+
+    def _batches(self, ranks: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Runs of words, each with the inputs that it spans and its words' places among them."""
+        edges = np.repeat(np.unique(bounds), self.reach)
+        inputs = np.insert(self.row_of(ranks), edges, 2 * self.own_rows)
+        places = np.flatnonzero(inputs < 2 * self.own_rows)
+        for first in range(0, len(ranks), _BATCH):
+            held = places[first : first + _BATCH]
+            start, end = held[0] - self.reach, held[-1] + self.reach + 1
+            yield ranks[first : first + _BATCH], inputs[start:end], held - start
+
+    def _forward(
+        self, layers: Layers, ranks: np.ndarray, inputs: np.ndarray, places: np.ndarray
+    ) -> _Pass:
+        around = np.column_stack([inputs[places + offset] for offset in self._offsets()])
+        context = layers.embeddings.take(around, axis=0).reshape(len(ranks), -1)
+        hidden = np.tanh(context @ layers.mixing)
+        hidden[:, 0] = 1
+        chances = np.exp((layers.classes @ hidden.T).clip(-40, 40))
+        chances /= chances.sum(axis=0)
+
+        # Each bit of a word's place in its class is one choice, between a full and a last half.
+        targets = np.searchsorted(self.starts, ranks, side="right") - 1
+        first, size = self.starts[targets], np.diff(self.starts)[targets]
+        depths = np.frexp(size - 1.0)[1]
+        tokens = np.repeat(np.arange(len(ranks)), depths)
+        half, place = 1 << ranges(np.zeros_like(depths), depths), (ranks - first)[tokens]
+        fork = place & -half | half
+        branches = self.row_of(first[tokens] + fork)
+        seen, weights = hidden.take(tokens, axis=0), layers.branches.take(branches, axis=0)
+        # The halves' sizes are the prior odds, so no probability goes to places beyond the class.
+        priors = np.divide(size[tokens] - fork, half, dtype=np.float32).clip(1e-20, 1)
+        logits = np.einsum("ij,ij->i", seen, weights).clip(-20, 20) + np.log(priors)
+        signs = 2 * (place & half > 0).astype(np.float32) - 1
+        odds = np.exp(-signs * logits)
+        choices = tokens, branches, seen, weights, signs, odds
+        return _Pass(inputs, places, context, hidden, targets, chances, *choices)
+
+
+def _energies(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows) / rows.shape[1]
+
+
+def _scaled(rows: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,i->ij", rows, factors)
+
+
+def _step_sizes(
+    squares: np.ndarray, rows: np.ndarray, energies: np.ndarray, rate: float
+) -> np.ndarray:
+    np.add.at(squares, rows, energies)
+    return -rate / np.sqrt(squares[rows])
+
+
+def _add_rows(matrix: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+    """Add to rows that may repeat. As complex numbers, two columns go in each step."""
+    for columns, added in zip(matrix.view(np.complex64).T, amounts.view(np.complex64).T):
+        np.add.at(columns, rows, added)

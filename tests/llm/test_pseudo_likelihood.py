@@ -2,24 +2,56 @@ import math
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
-
-from stopwise.llm.pseudo_likelihood import fit_masked_model, score_pseudo_likelihood
+import xxhash
+
+from stopwise.llm.pseudo_likelihood import (
+    MaskedModel,
+    Training,
+    fit_masked_model,
+    score_own_corpus,
+    score_pseudo_likelihood,
+)
 from stopwise.llm.queries import read_table
 from stopwise.llm.window_network import WindowNetwork
-from stopwise.llm.words import split_words
-from tests.llm.made_up import by_id, documents
+from tests.llm import plain
+from tests.llm.made_up import by_id, documents, prose, texts_of
+
+
+def token_by_token(text: str | None, model: MaskedModel, known: dict[int, int]) -> float:
+    """Mask each word in turn, and follow its code from the root of the tree."""
+    network, total, ranks = model.network, 0.0, []
+    layers = network.layers(model.parameters.astype(float))
+    for word in plain.SPACED.findall(plain.lowered(text)):
+        key = int.from_bytes(xxhash.xxh3_64_digest(word.encode()), signed=True)
+        ranks.append(known.get(key, len(known) + key % max(len(known), 1024)))
+    inputs = [-1, -1, *map(network.row_of, ranks), -1, -1]
+    for at, rank in enumerate(ranks):
+        context = layers.embeddings[inputs[at : at + 2] + inputs[at + 3 : at + 5]].ravel()
+        hidden = np.append(1, np.tanh(context @ layers.mixing)[1:])
+        odds, own = np.exp(layers.classes @ hidden), sum(network.starts <= rank) - 1
+        total += math.log(odds[own] / odds.sum())
+        first, end = map(int, network.starts[own : own + 2])
+        while end - first > 1:
+            fork = first + 2 ** ((end - first - 1).bit_length() - 1)
+            later = (end - fork) * math.exp(layers.branches[network.row_of(fork)] @ hidden)
+            total += math.log((later if rank >= fork else fork - first) / (fork - first + later))
+            first, end = (fork, end) if rank >= fork else (first, fork)
+    return total
 
 
 def test_the_network_uses_both_sides_and_its_probabilities_add_up():
-    network = WindowNetwork(inputs=4, classes=16)
-    contexts = np.random.default_rng(0).integers(0, 4, (4, 100_000))
-    targets = 4 * contexts[1] + contexts[2]
-    parameters = network.initial(np.full(16, 1 / 16))
-    network.train(parameters, np.ones_like(parameters), contexts, targets, 0.2)
-    assert network.log_probabilities(parameters, contexts, targets).mean() > math.log(0.9)
-    each = network.log_probabilities(parameters, contexts[:, :1].repeat(16, axis=1), np.arange(16))
+    # The middle word of each text is one of 16 in a class of 21, as its two neighbours say.
+    network = WindowNetwork(np.array([0, 1, 4, 25]), own_rows=25, hidden=16)
+    before, after = np.random.default_rng(0).integers(0, 4, (2, 100_000))
+    ranks = np.column_stack([before, 4 + 4 * before + after, after]).ravel()
+    bounds, parameters = np.arange(0, len(ranks) + 1, 3), network.initial(np.full(3, 1 / 3))
+    squares = np.ones(len(parameters), np.float32)
+    for _ in range(3):
+        network.train(parameters, squares, ranks, bounds, 0.2)
+    assert network.log_probabilities(parameters, ranks, bounds)[1::3].mean() > math.log(0.9)
+    every = np.array([(1, word, 2) for word in range(25)]).ravel()
+    each = network.log_probabilities(parameters, every, bounds[:26])[1::3]
     assert np.exp(each).sum() == pytest.approx(1, abs=1e-5)
 
 
@@ -45,7 +77,7 @@ def test_text_in_the_usual_order_scores_best_and_every_token_counts(spark):
 def test_training_beats_word_frequencies_on_held_out_documents(spark, larger_sample_dir):
     docs = read_table(spark, larger_sample_dir)
     seen, unseen = docs.where("doc_id % 5 != 0"), docs.where("doc_id % 5 = 0")
-    untrained, trained = (fit_masked_model(seen, epochs=epochs) for epochs in (0, 1))
+    untrained, trained = (fit_masked_model(seen, Training(epochs=it)) for it in (0, 1))
     before, after = (by_id(score_pseudo_likelihood(unseen, it)) for it in (untrained, trained))
     better = [after[key]["log_likelihood"] > before[key]["log_likelihood"] for key in after]
     assert sum(better) > 0.8 * len(better)
@@ -55,33 +87,38 @@ def test_training_beats_word_frequencies_on_held_out_documents(spark, larger_sam
 
 def test_a_word_of_a_large_vocabulary_is_scored_by_its_own_count(spark):
     common = [f"w{number}" for number in range(100_001)]
-    model = fit_masked_model(documents(spark, [common] * 4 + ["thrice"] * 3 + ["once"]), epochs=0)
+    docs = documents(spark, [common] * 4 + ["thrice"] * 3 + ["once"])
+    model = fit_masked_model(docs, Training(epochs=0, head_size=1000))
     # Between unseen neighbours, only the words' own counts tell them apart.
     texts = documents(spark, ["x thrice x", "x once x"])
     scores = by_id(score_pseudo_likelihood(texts, model))
-    assert scores[0]["log_likelihood"] - scores[1]["log_likelihood"] == pytest.approx(math.log(3))
+    gain = scores[0]["log_likelihood"] - scores[1]["log_likelihood"]
+    assert gain == pytest.approx(math.log(3))
 
 
 def test_exchanging_rare_words_that_end_alike_is_noticed(spark):
     common = [f"w{number}" for number in range(4000)]
     usual = ["boiling water", "ticking meter"]
-    model = fit_masked_model(documents(spark, [common] * 9 + usual * 5))
+    docs = documents(spark, [common] * 9 + usual * 5)
+    model = fit_masked_model(docs, Training(epochs=4, merges=1))
     texts = ["w1 boiling water w1 ticking meter w1", "w1 ticking water w1 boiling meter w1"]
     scores = by_id(score_pseudo_likelihood(documents(spark, texts), model))
-    assert scores[0]["log_likelihood"] > scores[1]["log_likelihood"] + 10
-
-
-def test_the_words_of_a_class_add_up_whatever_part_of_the_counts_is_broadcast(spark):
-    rng, rare = random.Random(0), [f"{letter}ing" for letter in "abcdefgh"]
-    texts = [[f"w{number}" for number in range(16)]] * 200 + [None, "", "aing"]
-    docs = documents(spark, texts + [rng.choices(rare, range(1, 9), k=3) for _ in range(30)])
-    scores = []
-    for head_size in (0, 100_000):
-        model = fit_masked_model(docs, head_size, epochs=0)
-        scored = by_id(score_pseudo_likelihood(documents(spark, [*rare, "unseen-ing"]), model))
-        scores.append([math.exp(scored[key]["log_likelihood"]) for key in sorted(scored)])
-    assert scores[0] == pytest.approx(scores[1], rel=1e-5)
-    contexts, classes, _ = model.vocabulary.examples(split_words(pa.array(["aing"])), 2)
-    (of_class,) = np.exp(model.network.log_probabilities(model.parameters, contexts, classes))
-    # A class has 32 endings, each with one word that stands for the unseen ones.
-    assert sum(scores[0][:-1]) + 32 * scores[0][-1] == pytest.approx(of_class, rel=1e-5)
+    assert scores[0]["log_likelihood"] > scores[1]["log_likelihood"]
+
+
+def test_a_copy_does_not_vouch_for_gibberish(spark, sample_dir):
+    gibberish = prose(random.Random(0), 200, "jqvwxyz")
+    texts = [gibberish, gibberish, *texts_of(sample_dir).values()]
+    scores = by_id(score_own_corpus(documents(spark, texts)))
+    first, twin, *others = (scores[key]["pseudo_perplexity"] for key in sorted(scores))
+    assert first == pytest.approx(twin, rel=1e-4) and first > np.quantile(others, 0.9)
+
+
+def test_sums_equal_those_of_a_plain_scorer_when_most_ranks_are_joined(spark, sample_dir):
+    docs = read_table(spark, sample_dir)
+    model = fit_masked_model(docs, Training(own_rows=101, head_size=50, merges=1))
+    known = dict(model.vocabulary.table.select("key", "rank").collect())
+    texts = [*list(texts_of(sample_dir).values())[:8], "THE", "the unheard-of the", "", None]
+    for row in score_pseudo_likelihood(documents(spark, texts), model).collect():
+        assert row.log_likelihood == pytest.approx(token_by_token(row.text, model, known), rel=1e-5)
+    assert sorted(known.values()) == list(range(len(known)))
