@@ -6,17 +6,48 @@ grouping key. Where that parser updates a leaf's templates line by line, this on
 lines vote on each field, which doesn't depend on their order and needs no leaf in one task.
 """
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.llm.columns import let, whole_text, words_of
-from stopwise.operators.joins import look_up
+from stopwise.llm.columns import let, whole_text
+from stopwise.operators.joins import look_up, sifted
 from stopwise.session import keeping_only_result, materialize
 
 # A token with a digit, an at sign or a slash is a number, date, address or path.
-_VARIABLE_MARK = r"[0-9@/]"
+_MARKS = "0-9@/"
+_BLANKS = r"\x20\x09-\x0D"
 _WILDCARD = "<*>"
 
+_DOCUMENT = ["doc_id", "text_hash", "text_bytes"]
+
+
+@dataclass(frozen=True)
+class _Rules:
+    min_documents: int
+    keep_first: bool
+    depth: int
+    similarity: float
+    min_tokens: int
+    short_documents: int
+    long_tokens: float
+    only_long: bool
+
+    def needed(self, width: Column, constants: Column) -> Column:
+        """In how many documents a template with so many constant fields must occur."""
+        return (
+            F.when(constants < self.min_tokens, max(self.short_documents, self.min_documents))
+            .when(width > self.long_tokens, min(self.min_documents, 2))
+            .otherwise(self.min_documents)
+        )
+
+    def quorum(self, width: Column) -> Column:
+        """How many of a line's fields are constant at least."""
+        but_one = F.greatest(width - 1, F.lit(self.depth))
+        return F.least(F.ceil(width * self.similarity), but_one).cast("int")
+
 
 def drop_template_lines(
     docs: DataFrame,
@@ -27,115 +58,153 @@ def drop_template_lines(
     min_tokens: int = 3,
     short_documents: int = 20,
     long_tokens: float = 50,
+    only_long: bool = False,
 ) -> DataFrame:
-    """Remove from ``text`` the lines whose template occurs in ``min_documents`` or more documents.
+    """Remove from ``text`` the lines that, or whose templates, occur in ``min_documents`` or more.
 
     Lines end at newlines, and tokens are the runs between ASCII white space. A line's template is
     found in three steps:
 
-    1. Numbers, addresses and paths become wildcards, unless they are most of the line.
+    1. Numbers, addresses and paths become wildcards, unless the line has nothing else.
     2. The line goes to the leaf for its number of tokens and its first ``depth`` tokens. Each token
-       is a field, however long the line.
+       is a field, however long the line or its text.
     3. A field's support is how often its value stands at that place in the leaf. The line's level
-       is the support that ``similarity`` of its fields reach, and a field with at most half of that
-       is variable. So prose that merely begins alike has no variable fields.
+       is the support that ``similarity`` of its fields reach, or all but one after the leading ones
+       if that is fewer. A field with at most half of the level is variable. So prose that merely
+       begins alike has no variable fields.
 
-    With ``keep_first``, the document with the least id keeps its lines of a template, so that the
-    corpus doesn't lose a much-copied text altogether. ``n_lines`` and ``n_dropped`` count the lines
-    before and those removed.
+    Templates of under ``min_tokens`` constant fields also recur by chance, so they must be in at
+    least ``short_documents`` documents too. Blank lines have no template, and stay. Lines of over
+    ``long_tokens`` tokens never recur by chance, so two documents are enough. With ``only_long``,
+    no others are parsed.
 
-    Lines of under ``min_tokens`` tokens also recur by chance, so theirs must be in at least
-    ``short_documents`` documents too. Blank lines have no template, and stay. Lines of over
-    ``long_tokens`` tokens never recur by chance, so two documents are enough.
+    The document with the least id keeps a long line that goes by that rule alone. With
+    ``keep_first`` it keeps any line, so that the corpus doesn't lose a much-copied text altogether.
+    ``n_lines`` and ``n_dropped`` count the lines before and those removed. ``mostly_copied`` says
+    that the removed lines which one other document keeps are over half the bytes of both.
 
     A text that loses nothing is unchanged, one that loses everything is empty, and a null text
     stays null with no lines. Rows with the same id and text count as one document, and all get the
     same result. Null ids sort first. An empty table gives no rows. Other columns are kept, unless a
     new one has their name.
     """
-    tokens = F.col("tokens")
-    needed = F.when(tokens < min_tokens, max(short_documents, min_documents))
-    needed = needed.when(tokens > long_tokens, min(min_documents, 2)).otherwise(min_documents)
-    lines = _parsed_lines(docs, depth)
-    lines = lines.withColumn("needed", needed)
-    dropped = _recurring(lines.drop("tokens"), keep_first, similarity)
-    return _without_lines(docs.drop("n_lines", "n_dropped"), dropped)
-
-
-@keeping_only_result
-def _recurring(lines: DataFrame, keep_first: bool, similarity: float) -> DataFrame:
-    """The numbers of the lines to be ``dropped``, for each document that has any."""
-    lines = materialize(lines, "lines")
-    busy = lines.groupBy("leaf", "needed").count().where("count >= needed").select("leaf")
-    lines = materialize(look_up(lines, busy, ["leaf"], "semi"), "lines")
-    lines = lines.withColumn("shape", F.xxhash64("leaf", "fields"))
-
-    templated = look_up(lines, _templates(lines, similarity), ["shape"])
-    templated = templated.withColumn("template", F.coalesce("template", "shape"))
-    places = templated.groupBy("template", "needed", "doc_id", "text_hash")
-    places = materialize(places.agg(F.collect_set("line").alias("lines")), "places")
-    document = F.struct("doc_id", "text_hash")
-    spread = places.groupBy("template", "needed")
-    spread = spread.agg(F.count("*").alias("n"), F.min(document).alias("first"))
-    dropped = look_up(places, spread.where("n >= needed").drop("needed"), ["template"], "inner")
-    if keep_first:
-        dropped = dropped.where(document != F.col("first"))
-    return dropped.groupBy("doc_id", "text_hash").agg(
-        F.flatten(F.collect_list("lines")).alias("dropped")
+    rules = _Rules(
+        *(min_documents, keep_first, depth, similarity),
+        *(min_tokens, short_documents, long_tokens, only_long),
     )
+    dropped = _recurring(_parsed_lines(docs, rules), rules)
+    return _without_lines(docs.drop("n_lines", "n_dropped", "mostly_copied"), dropped)
 
 
-def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
-    """Each line's document, number, count of ``tokens``, ``leaf`` and hashed ``fields``."""
+def _parsed_lines(docs: DataFrame, rules: _Rules) -> DataFrame:
+    """Each line's ``form``, which is its masked tokens, with their ``width``, ``leaf`` and hash."""
+    fewest = math.floor(rules.long_tokens) + 1 if rules.only_long else 1
     lines = docs.select(
         "doc_id",
         F.xxhash64("text").alias("text_hash"),
+        F.octet_length("text").alias("text_bytes"),
         F.split(whole_text(), "\n").alias("lines"),
-    ).select("doc_id", "text_hash", F.posexplode_outer("lines").alias("line", "content"))
-
-    def masked(tokens: Column) -> Column:
-        variables = F.size(F.filter(tokens, lambda token: token.rlike(_VARIABLE_MARK)))
-        maskable = F.col("content").rlike(_VARIABLE_MARK) & (2 * variables <= F.size(tokens))
-        return F.when(maskable, F.transform(tokens, _masked)).otherwise(tokens)
-
-    def parsed(tokens: Column) -> Column:
-        count = F.size(tokens).cast("long")
-        line = F.struct(
-            count.alias("tokens"),
-            F.xxhash64(count, F.slice(tokens, 1, depth)).alias("leaf"),
-            F.transform(tokens, lambda token: F.hash(token)).alias("fields"),
-        )
-        return F.when(count > 0, F.array(line))
-
-    parse = F.inline(let(let(words_of(F.col("content")), masked), parsed))
-    return lines.select("doc_id", "text_hash", "line", parse)
+    ).select(*_DOCUMENT, F.posexplode_outer("lines").alias("line", "content"))
+
+    content, form = F.col("content"), F.col("form")
+    is_plain = ~content.rlike(rf"[{_MARKS}\x09-\x0D]") & ~content.contains("  ")
+    has_constant = content.rlike(f"(?<![^{_BLANKS}])[^{_BLANKS}{_MARKS}]++(?![^{_BLANKS}])")
+    spaced = F.regexp_replace(content, f"[{_BLANKS}]+", " ")
+    masked = F.regexp_replace(spaced, f"(?<![^ ])[^ {_MARKS}]*+[{_MARKS}][^ ]*+", _WILDCARD)
+    tokens = F.trim(F.when(is_plain, content).when(has_constant, masked).otherwise(spaced))
+    width = F.octet_length(form) - F.octet_length(F.replace(form, F.lit(" "))) + 1
+    leaf = F.xxhash64("width", F.substring_index(form, " ", rules.depth))
+    # Behind generators, form and width aren't computed again for each filter on them.
+    return (
+        lines.withColumn("line_bytes", F.octet_length(content))
+        .where(F.col("line_bytes") >= 2 * fewest - 1)
+        .select(*_DOCUMENT, "line", "line_bytes", F.explode_outer(F.array(tokens)).alias("form"))
+        .withColumn("width", F.explode_outer(F.array(width)))
+        .where((form != "") & (F.col("width") >= fewest))
+        .withColumns({"leaf": leaf, "shape": F.xxhash64(form)})
+    )
 
 
-def _masked(token: Column) -> Column:
-    return F.when(token.rlike(_VARIABLE_MARK), _WILDCARD).otherwise(token)
+@keeping_only_result
+def _recurring(parsed: DataFrame, rules: _Rules) -> DataFrame:
+    """The numbers of the lines to be ``dropped``, for each document that has any."""
+    width, document = F.col("width"), F.struct(*_DOCUMENT)
+    lines = materialize(parsed.drop("form"), "lines")
+    leaves = lines.groupBy("leaf", "width").count()
+    busy = leaves.where(F.col("count") >= rules.needed(width, width))
+    busy = materialize(busy.select("leaf"), "leaves")
+    lines = sifted(lines, busy, "leaf")
+    documents = F.count_distinct(F.xxhash64("doc_id", "text_hash")).alias("documents")
+    shapes = sifted(parsed, busy, "leaf").select("shape", "leaf", "width", "form").distinct()
+    shapes = materialize(shapes.join(lines.groupBy("shape").agg(documents), "shape"), "shapes")
+
+    # A line counts both as it stands and under its template.
+    templates = materialize(_templates(shapes, rules), "templates")
+    both = "stack(2, shape, width, template, constants) AS (pattern, fixed)"
+    places = look_up(lines, templates, ["shape"]).select("*", F.expr(both))
+    places = places.where("pattern IS NOT NULL")
+    spread = places.groupBy("pattern", rules.needed(width, F.col("fixed")).alias("needed"))
+    spread = spread.agg(documents).where("documents >= needed").drop("needed")
+    places = look_up(places, spread, ["pattern"], "inner")
+    places = places.select(*_DOCUMENT, "line", "line_bytes", "pattern", "documents")
+    places = materialize(places, "places")
+
+    is_kept_once = F.lit(rules.keep_first) | (F.col("documents") < rules.min_documents)
+    keepers = places.where(is_kept_once).groupBy("pattern").agg(F.min(document).alias("keeper"))
+    is_most = 2 * F.sum("line_bytes") > F.greatest("text_bytes", "keeper.text_bytes")
+    return (
+        look_up(places, keepers, ["pattern"])
+        .where(~document.eqNullSafe(F.col("keeper")))
+        .repartition("doc_id", "text_hash")
+        .groupBy(*_DOCUMENT, "line", "line_bytes")
+        .agg(F.min("keeper").alias("keeper"))
+        .groupBy(*_DOCUMENT, "keeper")
+        .agg(F.collect_list("line").alias("lines"), (F.isnotnull("keeper") & is_most).alias("most"))
+        .groupBy("doc_id", "text_hash")
+        .agg(F.flatten(F.collect_list("lines")).alias("dropped"), F.bool_or("most").alias("most"))
+    )
 
 
-def _templates(lines: DataFrame, similarity: float) -> DataFrame:
-    """The ``template`` of each ``shape`` with variable fields: a hash of its constant ones.
+def _templates(shapes: DataFrame, rules: _Rules) -> DataFrame:
+    """The ``template`` of each ``shape`` that may share one: a hash of its ``constants``.
 
     A field with a support of 1 needn't vote. If the level is higher it is variable, and otherwise
     no field is.
     """
-    shapes = lines.groupBy("shape", "leaf", "fields").agg(
-        F.count_distinct(F.xxhash64("doc_id", "text_hash")).alias("documents")
-    )
-    shapes = shapes.withColumn("width", F.size("fields"))
-    fields = shapes.select("*", F.posexplode("fields").alias("at", "value"))
-    field = F.xxhash64("leaf", "at", "value").alias("field")
-    fields = fields.select("shape", "width", "documents", field)
-    support = fields.groupBy("field").agg(F.sum("documents").alias("support")).where("support > 1")
+
+    def fields_of(rows: DataFrame) -> DataFrame:
+        tokens = rows.select("*", F.posexplode(F.split("form", " ")).alias("at", "value"))
+        field = F.xxhash64("leaf", "at", "value").alias("field")
+        return tokens.select("shape", "width", "documents", field)
+
+    fields = fields_of(materialize(_with_partners(shapes, rules), "partnered"))
+    support = sifted(fields_of(shapes), fields, "field").groupBy("field")
+    support = support.agg(F.sum("documents").alias("support")).where("support > 1")
     votes = F.sort_array(F.collect_list(F.struct("support", "field")), asc=False).alias("votes")
     voted = look_up(fields, support, ["field"], "inner").groupBy("shape", "width").agg(votes)
-    quorum = F.ceil(F.col("width") * similarity).cast("int")
-    level = F.try_element_at("votes", quorum)["support"]
+    level = F.try_element_at("votes", rules.quorum(F.col("width")))["support"]
     constant = F.filter("votes", lambda vote: 2 * vote["support"] > level)["field"]
     varying = voted.where(level.isNotNull() & (F.size(constant) < F.col("width")))
-    return varying.select("shape", F.xxhash64(F.sort_array(constant)).alias("template"))
+    template = F.xxhash64(F.sort_array(constant)).alias("template")
+    return varying.select("shape", template, F.size(constant).alias("constants"))
+
+
+def _with_partners(shapes: DataFrame, rules: _Rules) -> DataFrame:
+    """Leave out shapes that agree with no other in a quorum of fields, which is most of all prose.
+
+    Each variable field spoils at most one run of tokens. So two shapes with one template have all
+    but that many of their runs in common, and runs are far fewer than tokens and seldom shared.
+    """
+    size = max(math.ceil(1 / max(1 - rules.similarity, 0.01)) - 1, 1)
+    cut = F.posexplode(F.regexp_extract_all("form", F.lit(f"(?:[^ ]++ ?){{1,{size}}}+"), 0))
+    runs = shapes.select("shape", "leaf", cut)
+    runs = runs.select("shape", F.xxhash64("leaf", "pos", "col").alias("run"))
+    shared = runs.groupBy("run").count().where("count > 1")
+    counts = sifted(runs, shared, "run").groupBy("shape").count()
+    width = F.col("width")
+    least = F.ceil(width / size) - (width - rules.quorum(width))
+    enough = shapes.join(counts, "shape", "left").where(F.zeroifnull("count") >= least)
+    return sifted(shapes, enough, "shape")
 
 
 def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -151,5 +220,6 @@ def _without_lines(docs: DataFrame, dropped: DataFrame) -> DataFrame:
         F.col("row").withField("text", cleaned).alias("row"),
         F.coalesce(F.regexp_count(text, F.lit("\n")) + 1, F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.array_size(numbers), F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce("most", F.lit(False)).alias("mostly_copied"),
     )
-    return result.select("row.*", "n_lines", "n_dropped")
+    return result.select("row.*", "n_lines", "n_dropped", "mostly_copied")

@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import chain, combinations
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 ALPHANUMERIC = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -100,24 +100,29 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
     return len(gaps)
 
 
-def line_templates(texts: dict[int, str]) -> dict[tuple[int, int], tuple]:
-    """The template of each document's numbered lines, for those that aren't blank."""
+def dropped_lines(texts: dict[int, str]) -> set[tuple[int, int]]:
+    """The id and number of each line that goes, by letting every line vote on every field."""
     lines = {}
     for key, text in texts.items():
         for number, tokens in enumerate(map(SPACED.findall, text.split("\n"))):
             masked = ["<*>" if re.search("[0-9@/]", token) else token for token in tokens]
-            tokens = masked if 2 * masked.count("<*>") <= len(tokens) else tokens
+            tokens = masked if set(masked) & set(tokens) else tokens
             if tokens:
                 leaf = len(tokens), *tokens[:2]
                 lines[key, number] = tuple((leaf, *field) for field in enumerate(tokens))
     distinct = {(key, fields) for (key, _), fields in lines.items()}
-    support = Counter(field for _, fields in distinct for field in fields)
-
-    def template(fields: tuple) -> tuple:
-        level = sorted(map(support.get, fields), reverse=True)[math.ceil(len(fields) * 0.7) - 1]
-        return tuple(field for field in fields if 2 * support[field] > level)
-
-    return {place: template(fields) for place, fields in lines.items()}
+    support, places = Counter(field for _, it in distinct for field in it), defaultdict(set)
+    for place, fields in lines.items():
+        quorum = min(math.ceil(len(fields) * 0.7), max(len(fields) - 1, 2))
+        level = sorted(map(support.get, fields), reverse=True)[quorum - 1]
+        for constants in (fields, tuple(field for field in fields if 2 * support[field] > level)):
+            places[len(fields), constants].add(place)
+    dropped = set()
+    for (width, constants), found in places.items():
+        holders = {key for key, _ in found}
+        if len(holders) >= (20 if len(constants) < 3 else 2 if width > 50 else 5):
+            dropped |= {it for it in found if len(holders) >= 5 or it[0] != min(holders)}
+    return dropped
 
 
 def rankings(docs: list[tuple], items: list[tuple], count: int = 20) -> list[tuple]:
@@ -184,3 +189,91 @@ def base_personal_data(text: str | None) -> list[tuple[str, int, int]]:
         if holds(match[0])
     ]
     return sorted(found, key=lambda span: span[1])
+
+
+def toxicity(text: str, model) -> float:
+    """The highest score of the text and its windows, word by word."""
+    weights = dict(zip(model.terms, model.weights))
+
+    def margin(words: set[str]) -> float:
+        stems = [f"{word[:n]}*" for word in words for n in range(3, 9) if len(word) >= n]
+        return sum(weights.get(it, 0) for it in [*words, *stems]) * (200 / (20 + len(words))) ** 0.5
+
+    words = ALPHANUMERIC.findall(lowered(text))
+    parts = [words, words[-200:], *windows(words, 200)[::100]]
+    return 1 / (1 + math.exp(-model.bias - max(margin(set(part)) for part in parts)))
+
+
+def likeliest_language(text: str, taught: list[tuple[str, str]]) -> tuple[str, float]:
+    """The best language of ``(text, lang)`` examples and its posterior, n-gram by n-gram."""
+
+    def buckets(text: str) -> list[int]:
+        found = []
+        for word in re.findall(r"[^\W\d_]+", text.lower()):
+            grams = (windows(f"\0{word}\0", size) for size in (2, 3, 4))
+            for gram in chain(word, *grams):
+                hashed = 0x10FFFF
+                for character in gram:
+                    hashed = (hashed + ord(character)) * 0x9E3779B1 % 2**32
+                    hashed ^= hashed >> 15
+                found.append(hashed >> 16)
+        return found
+
+    joint = {}
+    for lang in sorted({lang for _, lang in taught}):
+        own = [example for example, other in taught if other == lang]
+        counts = Counter(buckets(" ".join(own)))
+        chances = ((counts[it] + 0.1) / (counts.total() + 0.1 * 2**16) for it in buckets(text))
+        joint[lang] = math.log(len(own)) + sum(map(math.log, chances))
+    best = max(joint, key=joint.get)
+    return best, 1 / sum(math.exp(each - joint[best]) for each in joint.values())
+
+
+def is_kept(text: str | None, stop_words: list[str]) -> bool:
+    """The verdict of the default threshold table, spelled out rule by rule."""
+    counts, words = quality_counts(text), SPACED.findall(text or "")
+    if counts["base_failed"]:
+        return False
+    lines = [line.strip(" \t\r\x0b\x0c") for line in text.split("\n") if SPACED.search(line)]
+    stops = sum(word[0].lower() + word[1:] in stop_words for word in words)
+    reads_as_prose = (
+        stops / len(words) >= 0.03
+        and sum(bool(re.match(r"[-*•]\s", line)) for line in lines) / len(lines) <= 0.9
+        and sum(line.endswith(("...", "…")) for line in lines) / len(lines) <= 0.3
+    )
+    return (
+        len(words) <= 100_000
+        and 2.5 <= counts["word_chars"] / len(words) <= 12
+        and counts["n_symbols"] / len(words) <= 0.1
+        and counts["n_dup_lines"] / len(lines) <= 0.5
+        and (reads_as_prose or len(words) < 50)
+    )
+
+
+def quality_score(text: str | None, forest, stop_words: list[str]) -> float:
+    """A text's statistics by counting, taken down each tree node by node."""
+    text = text or ""
+    words, lines = SPACED.findall(lowered(text)), re.findall("[^\n]+", lowered(text))
+    pairs = list(zip(words, [*words[1:], None]))
+    per_word = [
+        sum(map(len, words)),
+        sum(word in stop_words for word in words),
+        len(set(words)),
+        max(Counter(words).values(), default=0),
+        len(set(pairs)),
+        sum(word == following for word, following in pairs),
+    ]
+    classes = ["[A-Z]", "[0-9]", "[#*$%&|<>]", "[.]", "[,;:]", "[!?]"]
+    row = [
+        len(words),
+        *(count / max(len(words), 1) for count in per_word),
+        *(count / max(len(lines), 1) for count in (len(words), len(set(lines)))),
+        *(len(re.findall(each, text)) / max(len(text.encode()), 1) for each in classes),
+    ]
+    margin = forest.bias
+    for features, thresholds, leaves in zip(forest.features, forest.thresholds, forest.leaves):
+        node = 0
+        while node < len(features):
+            node = 2 * node + 1 + (row[features[node]] > thresholds[node])
+        margin += leaves[node - len(features)]
+    return 1 / (1 + math.exp(-margin))

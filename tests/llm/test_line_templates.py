@@ -1,5 +1,4 @@
 import random
-from collections import Counter
 
 from stopwise.llm import queries
 from stopwise.llm.line_templates import drop_template_lines
@@ -12,11 +11,6 @@ def cleaned(docs, **options) -> list[str]:
     return [row["text"] for _, row in sorted(by_id(drop_template_lines(docs, **options)).items())]
 
 
-def needed(line: str) -> int:
-    size = len(plain.SPACED.findall(line))
-    return 20 if size < 3 else 2 if size > 50 else 5
-
-
 def test_templates_with_variable_fields_go_and_prose_that_begins_alike_stays(spark):
     rng, texts, expected = random.Random(0), [], []
     for number, name in enumerate(["ann", "ann", "bo", "cy", "di", "ed"]):
@@ -39,13 +33,10 @@ def test_a_template_must_recur_in_enough_different_documents(spark):
 
 def test_the_sample_matches_plain_python_without_running_python(spark, larger_sample_dir):
     texts, result = texts_of(larger_sample_dir), queries.line_dedup(spark, larger_sample_dir)
-    templates = plain.line_templates(texts)
-    spread = Counter(template for template, _ in {(t, key) for (key, _), t in templates.items()})
-    expected = []
+    dropped, expected = plain.dropped_lines(texts), []
     for key, text in texts.items():
         lines = text.split("\n")
-        found = [spread[templates.get((key, at))] for at in range(len(lines))]
-        kept = [line for line, count in zip(lines, found) if count < needed(line)]
+        kept = [line for number, line in enumerate(lines) if (key, number) not in dropped]
         expected.append((key, "\n".join(kept), len(lines), len(lines) - len(kept)))
     assert_same_rows(result, expected)
     assert any(row[-1] for row in expected) and "Python" not in plan_text(result)
@@ -58,12 +49,23 @@ def test_short_lines_go_once_they_are_too_widespread_for_chance(spark):
     assert cleaned(documents(spark, texts), keep_first=True) == [texts[0], *own[1:]]
 
 
-def test_a_long_line_goes_from_two_documents_on(spark):
+def test_a_long_line_in_two_documents_stays_in_the_first(spark):
     rng = random.Random(0)
     long, shorter, own = (" ".join(prose(rng, size)) for size in (51, 50, 9))
     texts = [f"{long}\n{shorter}", f"{own}\n{long}", shorter]
-    assert cleaned(documents(spark, texts)) == [shorter, own, shorter]
-    assert cleaned(documents(spark, texts), keep_first=True) == [texts[0], own, shorter]
+    assert cleaned(documents(spark, texts)) == [texts[0], own, shorter]
+    only_long = cleaned(documents(spark, texts), min_documents=2, only_long=True)
+    assert only_long == [shorter, own, shorter]
+
+
+def test_a_byline_and_a_line_of_mostly_numbers_go(spark):
+    rng = random.Random(0)
+    own = [" ".join(prose(rng, 12)) for _ in range(30)]
+    texts = [
+        f"Posted by {prose(rng, 1)[0]}\n2024-01-{day:02} 12:{day:02} INFO\n{text}"
+        for day, text in enumerate(own, 1)
+    ]
+    assert cleaned(documents(spark, texts)) == own
 
 
 def test_a_long_notice_with_scattered_variable_words_goes(spark):
