@@ -1,6 +1,8 @@
 """Identify languages by multinomial naive Bayes over hashed character n-grams."""
 
+import math
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -11,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.llm.batches import annotate, chunks, run_starts, tally
-from stopwise.llm.columns import whole_text
+from stopwise.llm.columns import unused_name, whole_text
 from stopwise.llm.words import end_to_end
+from stopwise.session import materialize, materialize_and_measure
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
@@ -25,43 +28,54 @@ _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The sorted ``languages``, their log priors, and their log-probabilities of each bucket."""
+    """Tables in the shared folder, so that any number of languages can be learnt.
 
-    languages: list[str]
-    log_priors: np.ndarray
-    log_probabilities: np.ndarray
+    ``languages`` gives each ``lang`` its number of ``documents`` and the one of ``blocks`` that it
+    is broadcast in. ``counts`` has the ``grams`` of each ``lang`` and ``bucket``.
+    """
+
+    languages: DataFrame
+    counts: DataFrame
+    blocks: int
+    smoothing: float
 
 
-def fit_languages(
-    docs: DataFrame, smoothing: float = 0.1, max_languages: int = 256
-) -> LanguageModel:
+def fit_languages(docs: DataFrame, smoothing: float = 0.1, block_size: int = 64) -> LanguageModel:
     """Count the n-grams of every whole ``text`` whose ``lang`` isn't null.
 
-    Each task sums its counts before they are shuffled. The model takes 256 kB for each language
-    and is broadcast, so more than ``max_languages`` are refused. A repeated row counts again, a
-    null text counts only towards the priors, and an empty table gives a model without languages.
+    Each task sums its counts, for ``block_size`` languages at a time, before they are shuffled.
+    Languages take 256 kB each, and are later broadcast in blocks of about that many. A repeated row
+    counts again, a null text counts only towards the priors, and an empty table gives a model
+    without languages.
     """
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), whole_text()).dropna()
-    sizes = dict(sorted(labelled.groupBy("lang").count().limit(max_languages + 1).collect()))
-    if len(sizes) > max_languages:
-        raise ValueError(f"lang has more than {max_languages} values")
-    languages, shape = list(sizes), (len(sizes), 1 << BUCKET_BITS)
+
+    def flushed(held: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        while held:
+            lang, counts = held.popitem()
+            buckets = np.flatnonzero(counts)
+            columns = [pa.repeat(lang, len(buckets)), buckets, counts[buckets]]
+            yield pa.record_batch(columns, ["lang", "bucket", "grams"])
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape, np.int64).ravel()
-        for chunk in chunks(batches, _CHUNK_BYTES):
-            rows = pc.index_in(chunk["lang"], pa.array(languages)).to_numpy()
-            np.add.at(counts, _gram_cells(chunk["text"], rows), 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "grams": counts[cells]})
-
-    partial = labelled.mapInArrow(count_grams, "cell long, grams long")
-    totals = partial.groupBy("cell").agg(F.sum("grams").alias("grams")).toArrow()
-    counts = np.full(shape, smoothing, np.float64)
-    counts.ravel()[totals["cell"].to_numpy()] += totals["grams"].to_numpy()
-    documents = np.array(list(sizes.values()), np.float64)
-    log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-    return LanguageModel(languages, np.log(documents / documents.sum()), log_probabilities)
+        held = defaultdict(int)
+        for chunk in chunks(batches, 4 * _CHUNK_BYTES):
+            for lang in chunk["lang"].unique():
+                texts = chunk["text"].filter(pc.equal(chunk["lang"], lang))
+                buckets = _gram_cells(texts, np.zeros(len(texts), int))
+                held[lang.as_py()] += np.bincount(buckets, minlength=1 << BUCKET_BITS)
+                if len(held) > block_size:
+                    yield from flushed(held)
+        yield from flushed(held)
+
+    partial = labelled.mapInArrow(count_grams, "lang string, bucket long, grams long")
+    counts = partial.groupBy("lang", "bucket").agg(F.sum("grams").alias("grams"))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("documents"))
+    sizes, found = materialize_and_measure(sizes, "languages", languages=F.count("*"))
+    blocks = max(math.ceil(found["languages"] / block_size), 1)
+    block = {"block": F.pmod(F.xxhash64("lang"), blocks)}
+    counts = materialize(counts, "gram-counts").withColumns(block)
+    return LanguageModel(sizes.withColumns(block), counts, blocks, smoothing)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -70,24 +84,46 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model has
     no languages. A tie goes to the language that sorts first. Every row is scored on its text
     alone, repeated rows and null ids too, so an empty table gives no rows. Other columns are kept,
-    unless a new one has their name.
+    unless a new one has their name. Between two blocks of languages, the rows are written down.
     """
-    matrix = docs.sparkSession.sparkContext.broadcast(model.log_probabilities)
-    names, log_priors = [*model.languages, UNDETERMINED], model.log_priors
+    top = unused_name(docs, "log_joint")
+    nothing_yet = {"lang_pred": UNDETERMINED, "score": 0.0, top: -math.inf}
+    rows = docs.drop(*nothing_yet).withColumns({k: F.lit(v) for k, v in nothing_yet.items()})
+    for block in range(model.blocks):
+        rows = _challenged(materialize(rows, "languages") if block else rows, model, block, top)
+    return rows.drop(top)
+
+
+def _challenged(rows: DataFrame, model: LanguageModel, block: int, top: str) -> DataFrame:
+    """Let a block's languages compete with each row's best so far, whose log joint is ``top``."""
+    in_block = F.col("block") == block
+    sizes = dict(sorted(model.languages.where(in_block).select("lang", "documents").collect()))
+    names, log_priors = np.array(list(sizes), object), np.log(list(sizes.values()))
+    grams = model.counts.where(in_block).toArrow()
+    counts = np.full((len(names), 1 << BUCKET_BITS), float(model.smoothing))
+    speakers = pc.index_in(grams["lang"], pa.array(names, pa.string())).to_numpy()
+    counts[speakers, grams["bucket"].to_numpy()] += grams["grams"].to_numpy()
+    log_probabilities = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
+    matrix = rows.sparkSession.sparkContext.broadcast(log_probabilities)
+    standing = ["lang_pred", "score", top]
 
     def predict(chunk: pa.RecordBatch) -> dict:
-        best, score = np.full(len(chunk), len(names) - 1), np.zeros(len(chunk))
-        cells, counts = tally(_gram_cells(chunk["text"], np.arange(len(chunk))))
-        if len(cells) and len(log_priors):
-            rows, buckets = cells >> BUCKET_BITS, (cells & (2**BUCKET_BITS - 1)).astype(np.intp)
-            firsts = run_starts(rows)
-            sums = [np.add.reduceat(logs[buckets] * counts, firsts) for logs in matrix.value]
-            joint = np.column_stack(sums) + log_priors
-            best[rows[firsts]] = joint.argmax(axis=1)
-            score[rows[firsts]] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        return {"lang_pred": pa.array(names).take(best), "score": score}
-
-    return annotate(docs, predict, "lang_pred string, score double", chunk_bytes=_CHUNK_BYTES)
+        best, score, highest = (np.array(chunk[name]) for name in standing)
+        cells, repeats = tally(_gram_cells(chunk["text"], np.arange(len(chunk))))
+        if len(cells) and len(names):
+            owners, buckets = cells >> BUCKET_BITS, (cells & (2**BUCKET_BITS - 1)).astype(np.intp)
+            firsts = run_starts(owners)
+            sums = [np.add.reduceat(logs[buckets] * repeats, firsts) for logs in matrix.value]
+            joint, at = np.column_stack(sums) + log_priors, owners[firsts]
+            rival, reached, before = names[joint.argmax(axis=1)], joint.max(axis=1), highest[at]
+            wins = (reached > before) | (reached == before) & (rival < best[at])
+            best[at], highest[at] = np.where(wins, rival, best[at]), np.maximum(reached, before)
+            earlier = np.exp(before - highest[at]) / np.where(score[at] > 0, score[at], 1)
+            score[at] = 1 / (earlier + np.exp(joint - highest[at, None]).sum(axis=1))
+        return dict(zip(standing, (best, score, highest)))
+
+    schema = f"lang_pred string, score double, {top} double"
+    return annotate(rows, predict, schema, standing, _CHUNK_BYTES)
 
 
 def _gram_cells(texts: pa.Array, rows: np.ndarray) -> np.ndarray:

@@ -59,13 +59,12 @@ def fit_toxicity(
     prior: float,
     max_confirmed: int = 4_000,
     max_unlabelled: int = 12_000,
-    max_terms: int = 1_024,
 ) -> ToxicityModel:
     """Fit a model to repeatable samples of the ``confirmed`` toxic ids and of all of ``docs``.
 
     ``prior`` is the share of all documents that is toxic, confirmed or not. The samples hold at
     most ``max_confirmed`` and ``max_unlabelled`` documents. Their texts stay on the cluster: only
-    their values of the ``max_terms`` most telling terms are collected.
+    their values of the telling terms are collected, and every such term gets a weight.
 
     Repeated ids count once, and ids that are null or name no document are ignored. If no document
     is confirmed, or the prior is 0 or 1, the model scores every text as the prior.
@@ -84,7 +83,7 @@ def fit_toxicity(
         return ToxicityModel([], np.zeros(0), _log_odds(prior))
 
     odds = sizes["confirmed"] / (sizes["all"] - sizes["confirmed"])
-    evidence = _telling_terms(sample, odds, prior, max_terms)
+    evidence = _telling_terms(sample, odds, prior)
     terms = list(evidence)
 
     def described(chunk: pa.RecordBatch) -> dict:
@@ -145,8 +144,8 @@ def minimise_risk(
     return weights, float(parameters[-1])
 
 
-def _telling_terms(sample: DataFrame, odds: float, prior: float, count: int) -> dict[str, float]:
-    """The terms that are most surely commoner in confirmed texts, with the evidence for that.
+def _telling_terms(sample: DataFrame, odds: float, prior: float) -> dict[str, float]:
+    """All terms that are surely commoner in confirmed texts, with the evidence for that.
 
     A term found in toxic texts alone is ``1 / prior`` times as common among the confirmed, and a
     term must come a good part of that way. The evidence is a Poisson log-likelihood ratio.
@@ -167,7 +166,7 @@ def _telling_terms(sample: DataFrame, odds: float, prior: float, count: int) ->
     evidence = (found * F.log(found / expected) - found + expected).alias("evidence")
     terms = partial.groupBy("term").agg(evidence, (found / expected).alias("lift"))
     telling = terms.where((F.col("lift") >= prior**-0.4) & (F.col("evidence") >= _MIN_EVIDENCE))
-    return dict(telling.orderBy(F.desc("evidence"), "term").drop("lift").take(count))
+    return dict(sorted(telling.drop("lift").collect()))
 
 
 def _terms(words: Words) -> pa.Array:

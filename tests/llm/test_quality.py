@@ -7,8 +7,8 @@ import pytest
 
 from stopwise.llm import queries
 from stopwise.llm.boosting import Boosting, sigmoid
-from stopwise.llm.quality_classifier import text_statistics
-from stopwise.llm.quality_rules import Rule, apply_rules
+from stopwise.llm.quality_classifier import fit_quality, score_quality, text_statistics
+from stopwise.llm.quality_rules import STOP_WORDS, Rule, apply_rules
 from stopwise.llm.samples import sample_ids
 from tests.compare import assert_same_rows, plan_text
 from tests.llm import plain
@@ -23,6 +23,18 @@ def test_counts_match_plain_python(spark, sample_dir):
     judged = by_id(apply_rules(documents(spark, texts)))
     for number, text in enumerate(texts):
         assert plain.quality_counts(text).items() <= judged[number].items()
+        assert judged[number]["kept"] == plain.is_kept(text, STOP_WORDS)
+
+
+def test_scores_match_plain_python_to_the_end_of_a_very_long_text(spark, sample_dir):
+    labels = queries.read_table(spark, sample_dir, "labels").withColumnRenamed("quality", "label")
+    forest = fit_quality(queries.read_table(spark, sample_dir), labels)
+    samples = list(texts_of(sample_dir).values())
+    texts = [*ODD_TEXTS, *samples, "\n".join(samples), "\n".join(samples) + " ###!!" * 200_000]
+    scored = by_id(score_quality(documents(spark, texts), forest))
+    for number, text in enumerate(texts):
+        expected = plain.quality_score(text, forest, STOP_WORDS)
+        assert scored[number]["score"] == pytest.approx(expected)
 
 
 def test_a_value_on_its_bound_passes(spark):
