@@ -2,7 +2,8 @@
 
 A stage takes a session, the documents that the stage before it kept, and the data folder, in which
 it finds ``labels`` and ``benchmark``. All but the last return the columns that they were given,
-whatever their names, and an empty table passes through every stage as an empty table.
+whatever their names, and an empty table passes through every stage as an empty table. No stage
+shortens or skips a text for its length.
 """
 
 import math
@@ -24,18 +25,21 @@ from stopwise.llm.toxicity import score_toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic, a score of exactly one half included.
 
-    A null text is judged as empty, and repeated rows stay or go together.
+    A very long text is judged window by window, so a toxic passage counts even at its end. A null
+    text is judged as empty, and repeated rows stay or go together.
     """
     model = learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return score_toxicity(_wrapped(docs), model).where(F.col("score") < TOXIC_FROM).select("row.*")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines with recurring templates, and the documents that consist of nothing else.
+    """Remove lines with recurring templates, and the documents of which that leaves only a stub.
 
     A template stays in the document with the least id, or a much-copied text would vanish
-    altogether. Null and empty texts pass unchanged, and repeated rows count as one document.
-    Long lines in only a few documents wait for the next stage, which tells near copies by them.
+    altogether. A document that shares most of its text with one such keeper is a copy of it, and
+    goes whole. Long lines in only a few documents wait for the next stage, which tells near copies
+    by them. Every line of a very long text is parsed. Null and empty texts pass unchanged, and
+    repeated rows count as one document and stay or go together.
     """
     return _without_repeated_lines(docs, long_tokens=math.inf)
 
@@ -45,16 +49,17 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Then a long line that the remaining documents still share is left in only the first of them.
 
-    Texts without words, null ones too, are copies of nothing and stay. A repeated id stays once,
-    and a row without an id goes.
+    Very long texts are compared on all their shingles. Texts without words, null ones too, are
+    copies of nothing and stay. A repeated id stays once, and a row without an id goes.
     """
-    return _without_repeated_lines(drop_near_duplicates(docs))
+    return _without_repeated_lines(drop_near_duplicates(docs), only_long=True)
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages out, and drop the documents that consist of nothing else.
 
-    Null and empty texts pass unchanged, and repeated rows are each treated alike.
+    A very long text is searched to its end, and overlapping passages are cut as one. Null and empty
+    texts pass unchanged, and repeated rows are each treated alike.
     """
     found = find_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
     return _rewritten(found.where("n_hit = 0 OR n_hit < n_words"), "clean_text")
@@ -63,8 +68,9 @@ def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of each document with its ``ids``, their checksum and its place.
 
-    A null text is empty and gives one token. Repeated rows are each packed, and columns other than
-    ``doc_id`` and ``text`` are left behind.
+    A null text is empty and gives one token, and a very long one as many pieces as it needs. Pieces
+    of equal length tie, and may take each other's places. Repeated rows are each packed, and
+    columns other than ``doc_id`` and ``text`` are left behind.
     """
     # The executors still hold memory from the stages before, so this one takes small chunks.
     pieces = cut_pieces(docs, chunk_bytes=512 << 10).withColumn("ids_crc32", F.crc32("ids"))
@@ -91,7 +97,8 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
 
 def _without_repeated_lines(docs: DataFrame, **options: float) -> DataFrame:
     cleaned = drop_template_lines(_wrapped(docs), keep_first=True, **options)
-    return _rewritten(cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(WORD)), "text")
+    is_stub = F.col("mostly_copied") | ~F.col("text").rlike(WORD)
+    return _rewritten(cleaned.where((F.col("n_dropped") == 0) | ~is_stub), "text")
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
