@@ -92,6 +92,7 @@ def test_a_very_long_text_is_read_to_its_end(spark, tmp_path):
         queries.line_dedup: {"n_lines": 100_001, "n_dropped": 0},
         queries.secret_scan: {"n_assign": 100_000},
         queries.language_id: {"lang_pred": "xx"},
+        queries.pseudo_likelihood: {"n_tokens": 500_002},
     }
     for job, values in expected.items():
         assert values.items() <= by_id(job(spark, folder))[1].items()
@@ -119,6 +120,7 @@ def test_a_stage_keeps_null_texts_and_other_columns(spark, odd_dir, odd_docs, na
     result = stage(spark, odd_docs, odd_dir)
     rows = records(result.drop("text"))
     assert {0, 1, 2} <= {row["doc_id"] for row in rows}
+    assert sum(row["doc_id"] == 4 for row in rows) == (1 if name == "near_dedup" else 3)
     if name != "packing":
         assert result.dtypes == odd_docs.dtypes
         assert {row[column] for row in rows for column in CLASHING} == {"theirs"}

@@ -1,5 +1,6 @@
 import os
 import random
+from collections import defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -45,3 +46,32 @@ def test_a_shared_passage_stays_once_and_a_near_copy_leaves_no_stub(spark):
     for stage in (corpus_pipeline.drop_boilerplate, corpus_pipeline.drop_copies):
         docs = stage(spark, docs, "")
     assert dict(docs.collect()) == {0: first, 2: own}
+
+
+def test_eight_near_copies_leave_one_whole_document_and_a_quoting_text_stays(spark):
+    rng = random.Random(0)
+    lines = [" ".join(prose(rng, 20)) for _ in range(19)]
+    copies = ["\n".join([*lines, " ".join(prose(rng, 21))]) for _ in range(8)]
+    docs = documents(spark, [*copies, f"{lines[0]}\n{lines[1]}\nwell said indeed"])
+    for stage in (corpus_pipeline.drop_boilerplate, corpus_pipeline.drop_copies):
+        docs = stage(spark, docs, "")
+    assert dict(docs.collect()) == {0: copies[0], 8: "well said indeed"}
+
+
+def test_every_stage_reads_a_very_long_text_to_its_end(spark, tmp_path):
+    rng = random.Random(0)
+    long = [" ".join(prose(rng, 30_000)) for _ in range(4)]
+    question, footer = " ".join(prose(rng, 15)), "\nAll rights reserved."
+    texts = {key: " ".join(prose(rng, 200)) + footer * (key < 5) for key in range(100)}
+    # The insult "zxqor" is made up for the test.
+    texts |= {key: " ".join([*prose(rng, 200), "zxqor"]) for key in range(100, 115)}
+    texts |= {200: f"{long[0]} zxqor", 201: long[1] + footer, 202: f"{long[2]} {question}"}
+    texts |= {203: f"{long[1]} too", 204: f"{long[2]} {long[3]}"}
+    labels, items = [(key, 1, int(key >= 100)) for key in range(115)], [(1, question)]
+    folder = write_corpus(tmp_path, documents=texts.items(), labels=labels, benchmark=items)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    ids = defaultdict(list)
+    for piece in corpus_pipeline.run(spark, folder).where("doc_id >= 200").sort("piece").collect():
+        ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    packed = {key: tokenizer.decode(each[:-1]) for key, each in ids.items()}
+    assert packed == {201: long[1], 202: f"{long[2]} ", 204: texts[204]}
