@@ -65,7 +65,8 @@ def mine_collocations(
     sequences = _ranked_words(texts, levels[0])
     while True:
         kind = _rank_type(levels[-1])
-        counts = frequent_pairs(sequences, partial(_lots_of_pairs, kind=kind), min_count)
+        pairs_of = partial(_lots_of_pairs, kind=kind)
+        counts = frequent_pairs(sequences, pairs_of, min_count, levels[-1].total)
         levels.append(rank_by_count(counts, head_size))
         if len(levels) == max_words or not levels[-1].size:
             return _scored(levels, absorbed_percent)

@@ -21,7 +21,10 @@ CELL_BITS = 2 * SIDE_BITS
 DENSE_FROM = (1 << CELL_BITS) // 8
 
 _SIDE_MASK, _CELL_MASK = (1 << SIDE_BITS) - 1, (1 << CELL_BITS) - 1
-_FILLED_CELL = np.dtype([("cell", "<u2"), ("n", "<u4")])
+_PACKED = {"tiles": np.dtype("<i8"), "cells": np.dtype("<u2"), "counts": np.dtype("<u4")}
+
+_MIN_LANES = 512
+_PAIRS_PER_LANE = 1 << 20
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
@@ -50,7 +53,7 @@ class Entries(NamedTuple):
         return Entries(*(column[wanted] for column in self))
 
     def stripes(self) -> np.ndarray:
-        """Which band of its tile's rows each entry lies in. A stripe is the unit of shuffling.
+        """Which band of its tile's rows each entry lies in. A stripe is never split.
 
         By Zipf's law a tile's share of the pairs falls with the product of its row and column. So
         the first tile has a stripe for each row of cells, and far ones are a single stripe.
@@ -58,6 +61,11 @@ class Entries(NamedTuple):
         _, distance = np.frexp(((self.tiles >> 32) + 1.0) * ((self.tiles & 0xFFFFFFFF) + 1.0))
         return self.cells >> np.minimum(SIDE_BITS + distance - 1, CELL_BITS)
 
+    def lanes(self, count: int) -> np.ndarray:
+        """In which of ``count`` lanes each entry's stripe is shuffled."""
+        stripes = (self.tiles << SIDE_BITS ^ self.stripes()).view(np.uint64)
+        return (stripes * 0x9E3779B97F4A7C15 >> 32).view(np.int64) * count >> 32
+
     def added_up(self) -> "Entries":
         """One entry for each filled cell. Those of a tile lie together, in order."""
         tiles = pa.array(self.tiles).dictionary_encode()
@@ -82,24 +90,31 @@ class Entries(NamedTuple):
 
 
 def frequent_pairs(
-    rows: DataFrame, pairs_of: Callable[[Iterator[pa.RecordBatch]], Iterable[Pairs]], min_count: int
+    rows: DataFrame,
+    pairs_of: Callable[[Iterator[pa.RecordBatch]], Iterable[Pairs]],
+    min_count: int,
+    most_pairs: int,
 ) -> DataFrame:
     """Each pair that occurs ``min_count`` times or more in all rows, as a struct ``key`` and ``n``.
 
     ``pairs_of`` gives the pairs of a partition in lots that fit in memory. Each lot is added up
-    before the shuffle, so the commonest pair costs one cell for each. After it, the stripes pass
-    through their tasks in turn, and only one is ever held whole.
+    before the shuffle, so the commonest pair costs one cell for each. Stripes are bundled into
+    lanes, of which there are enough for ``most_pairs`` to leave each small. The lanes pass through
+    their tasks in turn, and only one is ever held whole.
     """
+    lane_count = max(_MIN_LANES, most_pairs // _PAIRS_PER_LANE)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs in pairs_of(batches):
             entries = Entries.of(*pairs).added_up()
-            stripes = entries.stripes()
-            firsts = np.union1d(run_starts(entries.tiles), run_starts(stripes))
-            filled = np.rec.fromarrays([entries.cells, entries.counts], _FILLED_CELL)
-            cells = to_blobs(filled, np.append(firsts, len(filled)))
-            columns = {"tile": entries.tiles[firsts], "stripe": stripes[firsts], "cells": cells}
-            yield pa.record_batch(columns)
+            lanes = entries.lanes(lane_count)
+            order = np.argsort(lanes, kind="stable")
+            bounds = np.append(run_starts(lanes[order]), len(order))
+            packed = {
+                name: to_blobs(column[order].astype(kind), bounds)
+                for column, (name, kind) in zip(entries, _PACKED.items())
+            }
+            yield pa.record_batch({"lane": lanes[order[bounds[:-1]]], **packed})
 
     def frequent(entries: Entries) -> pa.RecordBatch:
         entries = entries.where(entries.counts >= min_count)
@@ -107,18 +122,16 @@ def frequent_pairs(
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = Entries(*np.zeros((3, 0), np.int64))
-        for chunk in chunks(batches, column="cells"):
-            filled, bounds = from_blobs(chunk["cells"], _FILLED_CELL)
-            tiles, last_stripe = chunk["tile"].to_numpy(), chunk["stripe"][-1].as_py()
-            arrived = Entries(np.repeat(tiles, np.diff(bounds)), filled["cell"], filled["n"])
+        for chunk in chunks(batches, column="tiles"):
+            arrived = (from_blobs(chunk[name], kind)[0] for name, kind in _PACKED.items())
             totals = Entries(*map(np.append, unfinished, arrived)).added_up()
-            goes_on = (totals.tiles == tiles[-1]) & (totals.stripes() == last_stripe)
+            goes_on = totals.lanes(lane_count) == chunk["lane"][-1].as_py()
             unfinished = totals.where(goes_on)
             yield frequent(totals.where(~goes_on))
         yield frequent(unfinished)
 
-    stripes = rows.mapInArrow(count, "tile long, stripe long, cells binary")
-    in_turn = stripes.repartition("tile", "stripe").sortWithinPartitions("tile", "stripe")
+    lanes = rows.mapInArrow(count, "lane long, tiles binary, cells binary, counts binary")
+    in_turn = lanes.repartition("lane").sortWithinPartitions("lane")
     return in_turn.mapInArrow(merge, "key struct<left: long, right: long>, n long")
 
 

@@ -23,14 +23,15 @@ def test_dense_and_sparse_tiles_count_alike():
     assert min(sizes) < DENSE_FROM <= max(sizes)
     totals = Entries.of(*pairs).added_up()
     assert dict(zip(zip(*totals.pairs()), totals.counts)) == Counter(zip(*pairs))
-    # The busiest tile is cut into stripes, none of which holds much of what is shuffled.
-    assert max(Counter(zip(totals.tiles, totals.stripes())).values()) < len(totals.tiles) / 100
+    # The busiest tile is cut into stripes, so no lane carries much of what is shuffled.
+    assert np.bincount(totals.lanes(512)).max() < len(totals.tiles) / 100
 
 
-def test_a_stripe_that_spans_several_batches_is_counted_whole(spark, settings):
+def test_a_lane_that_spans_several_batches_is_counted_whole(spark, settings):
     lots = [zipf_pairs(seed, 2000) for seed in range(6)]
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
-    found = frequent_pairs(spark.range(1, numPartitions=1), lambda rows: list(rows) and lots, 3)
+    row = spark.range(1, numPartitions=1)
+    found = frequent_pairs(row, lambda batches: list(batches) and lots, 3, 12_000)
     counts = Counter(pair for lot in lots for pair in zip(*lot))
     assert_same_rows(found.select("key.*", "n"), [(*it, n) for it, n in counts.items() if n >= 3])
 
