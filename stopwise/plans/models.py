@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopwise.models import causes, clusters, disruptions, forecasts, matching, paths, shapes
 from stopwise.plans.defaults import CUTOFF, TRAVEL_DAY
+from stopwise.plans.fragments import CALLS
 from stopwise.session import save, scratch_path, side_by_side
 from stopwise.sources.tables import Tables
 
@@ -83,6 +84,40 @@ def detect_unannounced_disruptions(
     )
 
 
+# One log's hours without the model's flag, and which are plainly late, sparse or normal.
+CLEAR_HOURS_SQL = f"""WITH {CALLS},
+polled AS (
+    SELECT epoch(fetched_at)::DECIMAL(18, 6) AS second, floor(second / 3600)::BIGINT AS hour
+    FROM trip_updates),
+shown AS (
+    FROM alert_spans UNION ALL FROM daylong_alert_spans
+    UNION ALL SELECT entity_id, route_id, fetched_at, fetched_at FROM alerts),
+hours AS (
+    SELECT routes.route_id, hour, quarters, count(arrival_time) AS calls,
+        median(arrival_delay) AS delay, greatest((hour // 24 + 3) % 7, 4) AS day_type
+    FROM (SELECT DISTINCT route_id FROM trip_updates WHERE route_id <> '') routes
+    CROSS JOIN (SELECT hour, count(DISTINCT floor(second / 900)) AS quarters FROM polled GROUP BY 1)
+    LEFT JOIN calls ON calls.route_id = routes.route_id AND arrival_time // 3600 = hour
+    GROUP BY ALL),
+norms AS (
+    SELECT own.route_id, own.hour, median(other.calls) AS usual, median(other.delay) AS usual_delay
+    FROM hours own JOIN hours other USING (route_id, day_type)
+    WHERE own.hour % 24 = other.hour % 24 AND own.hour <> other.hour
+    GROUP BY ALL HAVING count(*) >= 2),
+marked AS (
+    SELECT *, EXISTS (
+        FROM shown WHERE shown.route_id = hours.route_id AND first_seen <= last_seen
+            AND epoch(first_seen) < (hour + 1) * 3600 AND epoch(last_seen) >= hour * 3600
+    ) AS covered
+    FROM hours)
+SELECT 'trip_updates' AS name, route_id, to_timestamp(hour * 3600) AS start, calls, delay, covered,
+    NOT covered AND usual >= 8 AND delay > usual_delay + 600 AS late,
+    NOT covered AND usual >= 8 AND calls < usual / 4 AND quarters = 4 AS sparse,
+    abs(calls - usual) <= usual / 4 AND (delay IS NULL OR abs(delay - usual_delay) <= 120) AS normal
+FROM marked LEFT JOIN norms USING (route_id, hour)
+"""
+
+
 def infer_route_shapes(
     spark: SparkSession,
     data_dir: str,

@@ -27,7 +27,7 @@ class Catalog:
         self.folder = Folder(spark, f"{path}/sql")
 
     def choose_database(self, database: str | None = None) -> str:
-        """Have the store's writers keep its tables in a database, and return that's SQL name.
+        """Have the store's writers keep its tables in a database, and return its SQL name.
 
         By default it is the one chosen before, or else one named after the store's path.
         """
@@ -46,6 +46,8 @@ class Catalog:
         name, home = f"{database}.{name}", _literal(f"{self.folder.uri}/catalog")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home}")
         is_new = not self.spark.catalog.tableExists(name)
+        if not is_new and self.spark.catalog.getTable(name).description != _comment(table):
+            raise ValueError(f"{name} is another table already, so choose another database")
         places = _places(table, None if is_new else partitions)
         statements = _declaration(name, columns, table, places)
         if not is_new:
@@ -75,12 +77,17 @@ def _declaration(
     ddl = schema_of(columns, **{column.name: column.kind}).toDDL()
     create = (
         f"CREATE TABLE IF NOT EXISTS {name} ({ddl})\n"
-        f"USING parquet PARTITIONED BY ({column.name}) LOCATION {_literal(table.location)}"
+        f"USING parquet PARTITIONED BY ({column.name}) LOCATION {_literal(table.location)}\n"
+        f"COMMENT {_literal(_comment(table))}"
     )
     added = "".join(f"\n{spec} {location}" for spec, location in places.items())
     return [create, f"ALTER TABLE {name} ADD IF NOT EXISTS{added}"] if added else [create]
 
 
+def _comment(table: Table) -> str:
+    return f"Kept by stopwise at {table.location}"
+
+
 def _quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 

@@ -67,9 +67,9 @@ class ScheduleStore:
     @contextmanager
     def drafting(self) -> Iterator["Draft"]:
         """A draft, whose tables are published together when the block ends."""
-        for table in self.tables.values():
-            table.create()
         with self.editions.batch() as batch:
+            for table in self.tables.values():
+                table.create()
             yield Draft(self, batch)
         for name, table in self.tables.items():
             self.catalog.write_script(name, TIMETABLE_TABLES[name], table)

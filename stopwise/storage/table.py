@@ -106,7 +106,7 @@ class Table:
 
     def progress(self) -> dict[str, Any]:
         """How far each input has been applied. Only the writer may ask."""
-        return self.mark.resume().progress
+        return self._resume().progress
 
     def has_applied(self, progress: Mapping[str, int] | None) -> bool:
         """Whether a batch has recorded this progress, or more."""
@@ -116,7 +116,7 @@ class Table:
     @contextmanager
     def batch(self, progress: Mapping[str, Any] | None = None) -> Iterator["Batch"]:
         """Commit all that the block writes together with ``progress``, or none of it."""
-        last = self.mark.resume()
+        last = self._resume()
         batch = Batch(last.number + 1, {**last.progress, **(progress or {})})
         try:
             yield batch
@@ -157,6 +157,12 @@ class Table:
         """The name of a partition's folder."""
         return f"{self.partitioning.name}={partition}"
 
+    def _resume(self) -> Mark:
+        seen, last = self.mark.last(), self.mark.resume()
+        if last != seen:
+            self.create()
+        return last
+
     def _folders_after(self, number: int, partitions: Iterable[str] | None) -> dict[str, str]:
         found = {
             each: versions(self.folder, f"{self.name}/{self.level(each)}", number)

@@ -92,17 +92,31 @@ def test_jobs_that_need_more_than_a_store_holds_say_what(spark, sample_dir, tmp_
         monitors.stream_vehicle_sessions(spark, str(tmp_path))
 
 
-def test_the_catalog_follows_appends_and_compaction(spark, tmp_path):
+def test_the_catalog_follows_appends_and_a_compaction_that_was_cut_short(
+    spark, tmp_path, monkeypatch
+):
     path = str(tmp_path / "it's a store")
     table = RealtimeStore(spark, path).create_tables().tables["trip_updates"]
-    name = f"{register_store(spark, path)}.trip_updates"
+    name = f"{register_store(spark, path, 'followed')}.trip_updates"
     for count, second in enumerate([0, 1, 86_400], 1):
         table.append(frame(spark, "trip_updates", [update(fetched_at=at(second))]))
         assert spark.table(name).count() == count
-    compact(table)
-    table.settle()
+
+    def fail(*arguments):
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(files.Folder, "move", fail)
+        compact(table)
+    assert spark.table(name).count() == table.read().count() == 3
+    table.append(frame(spark, "trip_updates", [update()]))
+    assert spark.table(name).count() == rows_on_disk(table).count() == 4
     assert spark.sql(f"SELECT * FROM {name} WHERE fetch_date = '1970-01-01'").count() == 2
 
+    other = RealtimeStore(spark, str(tmp_path / "other")).create_tables()
+    with pytest.raises(ValueError, match="is another table"):
+        register_store(spark, other.path, "followed")
+
 
 def test_a_maintained_store_holds_just_its_current_rows(spark, data_dir, tmp_path):
     downloads = read_table(data_dir, "schedule_archives")
