@@ -23,7 +23,7 @@ from stopwise.llm.batches import annotate
 from stopwise.llm.columns import text_digest, unused_name, whole_text
 from stopwise.llm.minhash import CirculantMinHash, shingle_sets
 from stopwise.operators.graph import component_leaders, least_connected
-from stopwise.operators.joins import look_up
+from stopwise.operators.joins import look_up, sifted
 from stopwise.session import keeping_only_result, materialize, materialize_and_measure
 
 _TEXTS_PER_BLOCK = 512
@@ -61,7 +61,7 @@ def find_near_duplicates(
     firsts = texts.agg(F.min("row").alias("node"), F.first("buckets").alias("buckets"))
     members = materialize(_shared_buckets(firsts), "members")
 
-    wanted = nodes.join(members, "node", "semi").select("digest", "node")
+    wanted = materialize(nodes.join(members, "node", "semi").select("digest", "node"), "wanted")
     sets = materialize(_sets(docs, wanted, shingle_words), "sets")
     members = materialize(_with_pivots(members, sets), "members")
     groups = _groups(_links_to_pivots(members, sets, least))
@@ -126,7 +126,8 @@ def _sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
         sets = shingle_sets(chunk["text"], shingle_words)
         return {"size": list(map(len, sets)), "shingles": sets}
 
-    texts = docs.select(_digest(), "text").dropDuplicates(["digest"]).join(wanted, "digest")
+    texts = sifted(docs.select(_digest(), "text"), wanted, "digest")
+    texts = texts.dropDuplicates(["digest"]).join(wanted, "digest")
     return annotate(texts, shingle, "size long, shingles array<long>").drop("digest", "text")
 
 
