@@ -1,9 +1,10 @@
 """Find benchmark passages in training documents with an FM-index per shard, and cut them out."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,18 +12,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.llm.batches import CHUNK_BYTES, annotate, lists, ranges, tally
-from stopwise.llm.columns import text_digest, unused_name, whole_text
+from stopwise.llm.batches import CHUNK_BYTES, annotate, bounds_of, chunks, lists, ranges, tally
+from stopwise.llm.columns import whole_text
 from stopwise.llm.fm_index import FMIndex
 from stopwise.llm.words import ALPHANUMERIC, Words, end_to_end, split_words
-from stopwise.operators.joins import look_up
 from stopwise.session import scratch_path
+from stopwise.storage.files import Folder, task_input, task_output
 
 _SPANS = "array<struct<start long, end long, first_word long, n_words long>>"
 _FOUND = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}, clean_text string"
 
-# The lists that one block of the benchmark hands on to another.
-_HITS = {"item_ids": "array<string>", "spans": _SPANS}
+# Where blocks come from storage, each read of them serves this many indexes.
+_SHARDS_AT_ONCE = 8
 
 # A shard's symbols are this separator after each document, and word ids counted from the next.
 _SEPARATOR = 1
@@ -48,8 +49,10 @@ def find_contamination(
     - ``clean_text``, the text without the spans.
 
     Each task indexes its documents whole and where they lie, in shards of about ``shard_bytes``.
-    The benchmark is sent to the tasks in blocks of about ``block_bytes``. Each block after the
-    first reads the documents again and writes only its hits, which are joined back once.
+    The documents are read once and never shuffled, and each index is built once, however large the
+    benchmark. One of up to ``block_bytes`` travels with the tasks. A larger one is prepared in
+    blocks of about that size in the shared folder, which tasks must be able to open through Arrow,
+    and they pass one block after another through their indexes.
 
     A null text has no words, and its ``clean_text`` is null. An item with a null id marks words but
     isn't listed, and a window that several items share lists them all. Every row is searched on its
@@ -58,95 +61,139 @@ def find_contamination(
     """
     items = benchmark.select(F.col("item_id").cast("string"), whole_text()).distinct()
     size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
-    blocks = max(math.ceil((size or 0) / block_bytes), 1)
-
-    def searched(rows: DataFrame, block: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).toArrow()
-        search = partial(_search_shard, windows=_Windows.of(chosen, window))
-        return annotate(rows, search, _FOUND, list(_HITS), shard_bytes)
-
-    unmarked = docs.withColumns({name: F.array().cast(kind) for name, kind in _HITS.items()})
-    others = (searched(unmarked, block) for block in range(1, blocks))
-    found = searched(_with_hits(docs, others) if blocks > 1 else unmarked, 0)
+    count = math.ceil((size or 0) / block_bytes)
+    if count > 1:
+        blocks, chunk_bytes = _store_blocks(items, window, count), shard_bytes * _SHARDS_AT_ONCE
+    else:
+        blocks, chunk_bytes = [_Windows.of(items.toArrow(), window)], shard_bytes
+    search = partial(_search_shards, blocks=blocks, shard_bytes=shard_bytes)
+    found = annotate(docs, search, _FOUND, chunk_bytes=chunk_bytes)
     return found.withColumn("clean_text", F.coalesce("clean_text", "text"))
 
 
-def _with_hits(docs: DataFrame, searches: Iterable[DataFrame]) -> DataFrame:
-    """Give each document all that the searches found in its text. Copies are written once."""
-    spark, key = docs.sparkSession, unused_name(docs, "digest")
-    path = scratch_path(spark, "hits")
-    for found in searches:
-        hits = found.where("n_hit > 0").select(text_digest().alias(key), *_HITS)
-        hits.dropDuplicates([key]).write.mode("append").parquet(path)
-    gathered = [F.flatten(F.collect_list(name)).alias(name) for name in _HITS]
-    by_text = spark.read.parquet(path).groupBy(key).agg(*gathered)
-    joined = look_up(docs.drop(*_HITS).withColumn(key, text_digest()), by_text, [key])
-    return joined.drop(key).withColumns({name: F.coalesce(name, F.array()) for name in _HITS})
-
-
-@dataclass(frozen=True)
-class _Windows:
-    """The distinct windows of some items, and for each the list of ``item_ids`` that have it.
+class _Windows(NamedTuple):
+    """The distinct windows of some items, and for each its ``holders`` among the ``item_ids``.
 
-    ``phrases`` has a window on each row, as indexes into ``vocabulary`` padded with -1.
+    ``ids`` are the items' words end to end, as indexes into ``vocabulary``. A window is the run of
+    them at one of the ``starts`` with one of the ``sizes``.
     """
 
     vocabulary: pa.Array
-    phrases: np.ndarray
-    item_ids: pa.ListArray
+    ids: pa.Array
+    starts: pa.Array
+    sizes: pa.Array
+    holders: pa.ListArray
+    item_ids: pa.Array
 
     @classmethod
     def of(cls, items: pa.Table, window: int) -> "_Windows":
         words = split_words(items["text"].combine_chunks(), ALPHANUMERIC)
         per_item = np.maximum(words.counts - window + 1, words.counts > 0)
-        owners = np.repeat(np.arange(len(items)), per_item)
-        starts, ends = ranges(words.bounds[:-1], per_item), words.bounds[owners + 1]
-        ids = np.append(words.ids, np.int32(-1))
-        columns = [ids[np.where(starts + k < ends, starts + k, -1)] for k in range(window)]
-        phrases, numbers = np.unique(np.column_stack(columns), axis=0, return_inverse=True)
+        owners = np.repeat(np.arange(len(items), dtype=np.int32), per_item)
+        starts, sizes = ranges(words.bounds[:-1], per_item), words.counts.clip(max=window)[owners]
+        phrases = _phrases(words.ids + 1, starts, sizes)
+        _, firsts, numbers = np.unique(phrases, axis=0, return_index=True, return_inverse=True)
         order = np.argsort(numbers)
-        item_ids = items["item_id"].combine_chunks().cast(pa.string()).take(owners[order])
-        return cls(words.vocabulary, phrases, lists(numbers[order], item_ids, len(phrases)))
-
-    def occurrences(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The window and the first word of every occurrence within a shard."""
-        ids = pc.index_in(self.vocabulary, words.vocabulary)
-        symbols = np.append(pc.add(ids, _SEPARATOR + 1).fill_null(-1), 0).astype(np.int32)
-        possible = np.flatnonzero((symbols >= 0)[self.phrases].all(axis=1))
-        index = FMIndex(np.insert(words.ids + _SEPARATOR + 1, words.bounds[1:], _SEPARATOR))
-        rows, counts = index.search(symbols[self.phrases[possible]])
-        places = index.locate(ranges(rows, counts))
-        separators = words.bounds[1:] + np.arange(len(words.counts))
-        return np.repeat(possible, counts), places - np.searchsorted(separators, places)
-
-
-def _search_shard(shard: pa.RecordBatch, windows: _Windows) -> dict:
-    """Add what ``windows`` find to the spans and item ids that the shard's rows already have."""
-    texts, words = shard["text"], split_words(shard["text"], ALPHANUMERIC)
-    found, firsts = windows.occurrences(words)
-    hit = np.zeros(len(words.ids), bool)
-    hit[ranges(firsts, (windows.phrases[found] >= 0).sum(axis=1))] = True
-    earlier, rows = shard["spans"].flatten(), pc.list_parent_indices(shard["spans"]).to_numpy()
-    first_words, sizes = (earlier.field(name).to_numpy() for name in ("first_word", "n_words"))
-    hit[ranges(words.bounds[rows] + first_words, sizes)] = True
-
-    owners = words.owners()
-    item_ids = list(map(set, shard["item_ids"].to_pylist()))
-    pairs, _ = tally(owners[firsts] << 32 | found)
-    for row, ids in zip(pairs >> 32, windows.item_ids.take(pairs.astype(np.int32)).to_pylist()):
-        item_ids[row].update(ids)
-
-    spans = _merged_spans(texts, words, hit)
-    return {
-        "n_words": words.counts,
-        "n_hit": np.bincount(owners[hit], minlength=len(shard)),
-        "item_ids": [sorted(ids - {None}) for ids in item_ids],
-        "spans": spans,
-        "clean_text": [
+        return cls(
+            words.vocabulary,
+            *(pa.array(each, pa.int32()) for each in (words.ids, starts[firsts], sizes[firsts])),
+            lists(numbers[order], owners[order], len(firsts)),
+            items["item_id"].combine_chunks().cast(pa.string()),
+        )
+
+
+@dataclass(frozen=True)
+class _StoredBlocks:
+    """The :class:`_Windows` of each block of a benchmark, in Arrow files that are read in turn."""
+
+    files: list[str]
+
+    def __iter__(self) -> Iterator[_Windows]:
+        for uri in self.files:
+            with task_input(uri) as file:
+                row = pa.ipc.open_file(file).get_batch(0)
+            yield _Windows(*(column.flatten() for column in row.columns))
+
+
+def _store_blocks(items: DataFrame, window: int, count: int) -> _StoredBlocks:
+    """Deal the items into so many blocks, each of which one task prepares and writes."""
+    folder = Folder(items.sparkSession, scratch_path(items.sparkSession, "benchmark")).uri
+
+    def store(block: pa.Table) -> pa.Table:
+        fields = _Windows.of(block, window)
+        columns = [pa.ListArray.from_arrays([0, len(field)], field) for field in fields]
+        row, uri = pa.record_batch(columns, fields._fields), f"{folder}/{block['block'][0]}.arrow"
+        with task_output(uri) as file, pa.ipc.new_file(file, row.schema) as writer:
+            writer.write(row)
+        return pa.table({"uri": [uri]})
+
+    dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), count))
+    stored = dealt.groupBy("block").applyInArrow(store, "uri string")
+    return _StoredBlocks([uri for (uri,) in stored.collect()])
+
+
+class _Shard:
+    """The index of some texts, and what the windows so far have found in them."""
+
+    def __init__(self, texts: pa.Array):
+        words = split_words(texts, ALPHANUMERIC)
+        self._texts, self._words = texts, words
+        self._index = FMIndex(np.insert(words.ids + _SEPARATOR + 1, words.bounds[1:], _SEPARATOR))
+        self._separators = words.bounds[1:] + np.arange(len(texts))
+        self._hit = np.zeros(len(words.ids), bool)
+        self._item_ids = [set() for _ in range(len(texts))]
+
+    def search(self, windows: _Windows) -> None:
+        """Mark the words of every occurrence of a window, and note its items for that text."""
+        starts, sizes = windows.starts.to_numpy(), windows.sizes.to_numpy()
+        known = pc.add(pc.index_in(windows.vocabulary, self._words.vocabulary), _SEPARATOR + 1)
+        symbols = known.fill_null(0).to_numpy().astype(np.int32)[windows.ids.to_numpy()]
+        absent = bounds_of(symbols == 0)
+        possible = np.flatnonzero(absent[starts] == absent[starts + sizes])
+        suffixes, counts = self._index.search(_phrases(symbols, starts[possible], sizes[possible]))
+        places, found = self._index.locate(ranges(suffixes, counts)), np.repeat(possible, counts)
+        rows = np.searchsorted(self._separators, places)
+        self._hit[ranges(places - rows, sizes[found])] = True
+
+        pairs, _ = tally(rows << 32 | found)
+        holders = windows.holders.take(pairs.astype(np.int32))
+        rows = pairs[pc.list_parent_indices(holders).to_numpy()] >> 32
+        pairs, _ = tally(rows << 32 | holders.flatten().to_numpy())
+        item_ids = windows.item_ids.take(pairs.astype(np.int32)).to_pylist()
+        for row, item_id in zip(pairs >> 32, item_ids):
+            self._item_ids[row].add(item_id)
+
+    def findings(self) -> dict[str, pa.Array]:
+        """The added columns, in which ``clean_text`` is null for a text that needs no cut."""
+        texts, words = self._texts, self._words
+        spans = _merged_spans(texts, words, self._hit)
+        item_ids = [sorted(ids - {None}) for ids in self._item_ids]
+        cleaned = [
             _without(texts[row].as_py(), cuts) if cuts else None
             for row, cuts in enumerate(spans.to_pylist())
-        ],
-    }
+        ]
+        return {
+            "n_words": pa.array(words.counts),
+            "n_hit": pa.array(np.diff(bounds_of(self._hit)[words.bounds])),
+            "item_ids": pa.array(item_ids, pa.list_(pa.string())),
+            "spans": spans,
+            "clean_text": pa.array(cleaned, pa.string()),
+        }
+
+
+def _search_shards(chunk: pa.RecordBatch, blocks: Iterable[_Windows], shard_bytes: int) -> dict:
+    shards = [_Shard(rows["text"]) for rows in chunks([chunk], shard_bytes)]
+    for windows in blocks:
+        for shard in shards:
+            shard.search(windows)
+    found = [shard.findings() for shard in shards]
+    return {name: pa.concat_arrays([each[name] for each in found]) for name in found[0]}
+
+
+def _phrases(symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A row for each run of ``symbols``, padded with 0."""
+    padded, places = np.append(symbols, np.int32(0)), range(sizes.max(initial=1))
+    return np.column_stack([padded[np.where(k < sizes, starts + k, -1)] for k in places])
 
 
 def _merged_spans(texts: pa.Array, words: Words, hit: np.ndarray) -> pa.ListArray:

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stopwise.llm import queries
+from stopwise.llm import decontamination, queries
 from stopwise.llm.decontamination import find_contamination
 from stopwise.llm.fm_index import FMIndex, suffix_array
 from tests.compare import assert_same_rows, plan_text, records
@@ -61,14 +61,22 @@ def test_spans_cover_exactly_the_hit_words_in_any_shards_and_blocks(spark, sizes
     assert runs == [(1, 13), (15, 2)]
 
 
-def test_a_benchmark_in_many_blocks_writes_only_hits_and_those_of_copies_once(spark):
-    rng = random.Random(1)
+def test_a_benchmark_in_many_blocks_builds_each_index_once_without_a_shuffle(spark, monkeypatch):
+    rng, built = random.Random(1), spark.sparkContext.accumulator(0)
     items = [(key, " ".join(prose(rng, 12))) for key in range(8)]
     leak = " and ".join(text for _, text in items)
     docs = documents(spark, [*[leak] * 50, *(prose(rng, 30) for _ in range(50))])
     benchmark = spark.createDataFrame(table("benchmark", items))
+
+    def counted_index(symbols):
+        built.add(1)
+        return FMIndex(symbols)
+
+    monkeypatch.setattr(decontamination, "FMIndex", counted_index)
+    whole = by_id(find_contamination(docs, benchmark))
+    shards = built.value
     in_blocks = find_contamination(docs, benchmark, block_bytes=150)
-    assert by_id(in_blocks) == by_id(find_contamination(docs, benchmark))
-    written = spark.read.parquet(*in_blocks.inputFiles())
-    assert "text" not in written.columns and 0 < written.count() <= len(items)
+    assert by_id(in_blocks) == whole and len(whole[0]["item_ids"]) == len(items)
+    assert built.value == 2 * shards > 0
+    assert plan_text(in_blocks).count("Exchange") == plan_text(docs).count("Exchange")
     assert records(find_contamination(docs.limit(0), benchmark, block_bytes=300)) == []
