@@ -21,7 +21,8 @@ from pyspark.sql.types import StructType
 
 from stopwise.llm.batches import chunks
 from stopwise.llm.columns import let, text_digest, whole_text
-from stopwise.operators.joins import look_up
+from stopwise.operators.joins import look_up, sifted
+from stopwise.session import materialize_and_measure, temporary_tables
 from stopwise.storage.files import Folder
 
 _LEDGER = """blob_id binary, rule_versions array<string>,
@@ -111,10 +112,7 @@ def find_secrets(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES
 
 
 def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES) -> None:
-    """Scan the pairs of a blob and a rule version that the ledger lacks, and append them.
-
-    Each task keeps one copy of a blob before the shuffle, so a much-copied text isn't a hot key.
-    """
+    """Scan the pairs of a blob and a rule version that the ledger lacks, and append them."""
     by_version = {rule.version: rule for rule in rules}
     arrow_schema = to_arrow_schema(StructType.fromDDL(_LEDGER))
 
@@ -129,14 +127,35 @@ def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
                 ]
             yield pa.RecordBatch.from_pylist(blobs, arrow_schema)
 
+    with temporary_tables(versions.sparkSession):
+        pending = pending_blobs(versions, ledger, rules)
+        if pending is not None:
+            pending.mapInArrow(scan, _LEDGER).write.mode("append").parquet(ledger)
+
+
+def pending_blobs(
+    versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES
+) -> DataFrame | None:
+    """Each blob that some ``rule_versions`` have yet to see, once and with its ``text``.
+
+    Only digests are compared with the ledger, and the pending texts are then picked out in the
+    scan. If the ledger has seen everything the result is None, and no text has been shuffled. Each
+    task keeps one copy of a blob before the shuffle, so a much-copied text isn't a hot key.
+    """
     addressed = versions.select(text_digest().alias("blob_id"), whole_text())
-    blobs = addressed.dropDuplicates(["blob_id"])
-    entries = read_ledger(versions.sparkSession, ledger).groupBy("blob_id")
-    seen = entries.agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
-    unseen = F.array_except(_strings(rules, "version"), F.coalesce("seen", F.array()))
-    pending = blobs.join(seen, "blob_id", "left").withColumn("rule_versions", unseen).drop("seen")
-    scanned = pending.where(F.size("rule_versions") > 0).mapInArrow(scan, _LEDGER)
-    scanned.write.mode("append").parquet(ledger)
+    entries = read_ledger(versions.sparkSession, ledger)
+    current = F.array_distinct(_strings(rules, "version"))
+    if not entries.inputFiles():
+        return addressed.dropDuplicates(["blob_id"]).withColumn("rule_versions", current)
+    seen = entries.groupBy("blob_id").agg(F.flatten(F.collect_set("rule_versions")).alias("seen"))
+    unseen = F.array_except(current, F.coalesce("seen", F.array())).alias("rule_versions")
+    blobs = addressed.select("blob_id").distinct().join(seen, "blob_id", "left")
+    pending = blobs.select("blob_id", unseen).where(F.size("rule_versions") > 0)
+    pending, found = materialize_and_measure(pending, "pending", blobs=F.count("*"))
+    if not found["blobs"]:
+        return None
+    texts = sifted(addressed, pending, "blob_id").dropDuplicates(["blob_id"])
+    return texts.join(pending, "blob_id")
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
