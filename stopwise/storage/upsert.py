@@ -19,18 +19,26 @@ Combine = Callable[[DataFrame], DataFrame]
 FIRST_BUCKETS = 8
 ROWS_PER_BUCKET = 20_000
 
+# A write of up to so many rows spends longer on opening its files than on filling them.
+FEW_ROWS = 500_000
+
 
 def upsert(batch: Batch, table: Table, rows: DataFrame, combine: Combine) -> None:
     """Merge ``rows`` into a table in which a row's key decides its partition, such as its day."""
-    if not table.partitions():
-        batch.write(table, combine(rows), arranged=True)
-        return
     with temporary_tables(table.spark):
-        news, found = materialize_and_measure(
-            combine(rows), "news", partitions=F.collect_set(table.partitioning.text)
+        merged, found = materialize_and_measure(
+            combine(rows).select(*table.schema.names),
+            "news",
+            partitions=F.collect_set(table.partitioning.text),
+            size=F.count("*"),
         )
-        rivals = table.read(found["partitions"]).union(news.select(*table.schema.names))
-        batch.write(table, combine(rivals), found["partitions"], arranged=True)
+        size, stale = found["size"], list(table.folders(found["partitions"]))
+        if stale:
+            rivals = table.read(stale)
+            merged, size = combine(rivals.union(merged)), size + rivals.count()
+        if size <= FEW_ROWS:
+            merged = _dealt(merged, table.partitioning.value, len(found["partitions"]))
+        batch.write(table, merged, stale, arranged=True)
 
 
 class KeyedTable(Table):
@@ -82,6 +90,7 @@ class KeyedTable(Table):
                 "news",
                 buckets=F.collect_set(F.when(is_keyed, self._hashed(count))),
                 keys=F.count_if(is_keyed),
+                size=F.count("*"),
             )
             stale = [] if anew else list(self.folders(found["buckets"]))
             rivals = self.read(stale)
@@ -91,7 +100,11 @@ class KeyedTable(Table):
                 stale = [] if anew else [each for each in self.partitions() if each.isdecimal()]
                 rivals = self.read(stale)
             merged = combine(rivals.union(news)) if stale else news
-            filed = merged.withColumn("bucket", self._bucket(count)).hint("rebalance", "bucket")
+            filed = merged.withColumn("bucket", self._bucket(count))
+            if found["size"] + len(stale) * load <= FEW_ROWS:
+                filed = _dealt(filed, F.col("bucket"), len(found["buckets"]))
+            else:
+                filed = filed.hint("rebalance", "bucket")
             batch.write(self, filed, self.partitions() if anew else stale, arranged=True)
         batch.progress[self._count_name] = count
 
@@ -105,3 +118,12 @@ class KeyedTable(Table):
 
     def _bucket(self, count: int) -> Column:
         return F.coalesce(self._apart, self._hashed(count))
+
+
+def _dealt(rows: DataFrame, partition: Column, partitions: int) -> DataFrame:
+    """Share the partitions of a small write out among the cores, each of them whole.
+
+    Going by bytes, adaptive execution would leave one task to open all their files in turn.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(min(cores, partitions), 1), partition)
