@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.analytics.timetable import planned_calls, running_trips
-from stopwise.operators.joins import look_up
+from stopwise.operators.joins import look_up, sifted
 from stopwise.session import keeping_only_result, materialize, save_and_measure, scratch_path
 
 
@@ -17,7 +17,8 @@ def search(calls: DataFrame, starts: DataFrame) -> DataFrame:
     ``rides`` is the fewest rides that achieve the time. Each pass takes one more ride from the
     stops that the last pass improved, along whole trips, so the passes number the rides of the
     longest journey and stops are never paired up within trips. This follows RAPTOR (Delling,
-    Pajor and Werneck, 2012). A pass writes only the arrivals that it improves.
+    Pajor and Werneck, 2012). A pass writes only the arrivals that it improves, and once half of
+    the travellers have finished, their arrivals are no longer shuffled.
     """
     # Kept partitioned by trip, the calls needn't be shuffled again in every pass. Cached partitions
     # aren't coalesced, so their number follows the size of the table.
@@ -25,13 +26,18 @@ def search(calls: DataFrame, starts: DataFrame) -> DataFrame:
     calls = _with_sections(calls.repartition(tasks, "trip_id")).persist()
     spark, folder = calls.sparkSession, scratch_path(calls.sparkSession, "arrivals")
     improved = starts.selectExpr("traveller", "stop_id", "bigint(time) AS time", "0L AS rides")
+    measures = {"stops": F.count("*"), "travellers": F.approx_count_distinct("traveller")}
+    everyone = 0
     try:
         for rides in count():
-            improved, gains = save_and_measure(improved, f"{folder}/{rides}", stops=F.count("*"))
+            improved, gains = save_and_measure(improved, f"{folder}/{rides}", **measures)
             known = spark.read.schema(improved.schema).parquet(f"{folder}/*")
             if not gains["stops"]:
                 break
-            improved = _one_more_ride(calls, improved, known)
+            everyone = max(everyone, gains["travellers"])
+            few_left = 2 * gains["travellers"] <= everyone
+            rivals = sifted(known, improved, "traveller") if few_left else known
+            improved = _one_more_ride(calls, improved, rivals)
     finally:
         calls.unpersist()
     best = [F.min("time").alias("time"), F.max("rides").alias("rides")]

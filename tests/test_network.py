@@ -126,3 +126,25 @@ def test_sharing_searches_at_hubs_changes_nothing(spark, awkward_dir, hub_depart
         tables["trips"], tables["stop_times"], services, 62_100, 2700, hub_departures
     )
     assert_same_rows(actual, accessibility(awkward_dir))
+
+
+def test_travellers_who_have_finished_are_left_out_of_later_passes(spark, monkeypatch):
+    # One traveller needs four rides along a chain of stops, and twenty others can take only one.
+    hops = [(f"c{n}", f"c{n + 1}") for n in range(4)] + [(f"a{n}", f"b{n}") for n in range(20)]
+    calls = spark.createDataFrame(
+        [(hop[0], stop, number, 0, 0) for hop in hops for number, stop in enumerate(hop)],
+        "trip_id string, stop_id string, number long, arrival long, departure long",
+    )
+    origins = [(stop, stop, 0) for stop, _ in [hops[0], *hops[4:]]]
+    starts = spark.createDataFrame(origins, "traveller string, stop_id string, time long")
+    compared, ride = [], journeys._one_more_ride
+
+    def ride_and_note(calls, improved, known):
+        compared.append(known.count())
+        return ride(calls, improved, known)
+
+    monkeypatch.setattr(journeys, "_one_more_ride", ride_and_note)
+    expected = [("c0", f"c{n}", 0, n) for n in range(5)]
+    expected += [(hop[0], stop, 0, n) for hop in hops[4:] for n, stop in enumerate(hop)]
+    assert_same_rows(journeys.search(calls, starts), expected)
+    assert compared == [21, 42, 3, 4, 5]
