@@ -13,8 +13,11 @@ from stopwise.session import side_by_side
 from stopwise.sources.protobuf import decode_feeds
 from stopwise.storage.periods import periods_of, rows_within
 from stopwise.storage.realtime import RealtimeStore
+from stopwise.storage.table import Batch
+
+# What a payload is known by.
+IDENTITY = ["snapshot_id", "publisher", "fetched_at"]
 
-_IDENTITY = ["snapshot_id", "publisher", "fetched_at"]
 _BACKFILL = "backfill"
 
 
@@ -44,20 +47,17 @@ def store_payloads(
     table, receipts = store.tables[feed], store.receipts(feed)
     if table.has_applied(progress):
         return None
-    fields, flatten = FLATTENERS[feed]
-    payloads = snapshots.where((F.col("feed") == feed) & (F.length("content") > 0))
+    payloads = payloads_of(snapshots, feed)
     with table.batch(progress) as batch:
-        sources = sorted({*batch.progress.get("sources", []), *(progress or [_BACKFILL])})
-        batch.progress["sources"] = sources
+        sources = note_sources(batch, progress)
         # A stream's checkpoint already keeps it from repeating itself.
         if (may_repeat or not progress or len(sources) > 1) and receipts.partitions():
             received = rows_within(receipts, "fetched_at", periods_of(payloads, "fetched_at"))
-            payloads = payloads.join(received, _IDENTITY, "left_anti")
+            payloads = payloads.join(received, IDENTITY, "left_anti")
 
-        decoded = decode_feeds(payloads, fields, keep_content=True)
-        decoded = decoded.withColumn("content", F.when(F.isnotnull("error"), F.col("content")))
+        decoded = decode_for_storing(payloads, feed)
         decoded = (fail_on_malformed(decoded) if strict else decoded).persist()
-        read, rows = Observation(), flatten(decoded)
+        read, rows = Observation(), FLATTENERS[feed].rows(decoded)
         taken = decoded.observe(read, *map(F.expr, ["count(*) snapshots", "count(error) rejected"]))
         try:
             # Counting fills the cache, so that the two writes don't both decode a payload.
@@ -71,3 +71,21 @@ def store_payloads(
             decoded.unpersist()
     tidy(batch)
     return Counts(**read.get, rows_decoded=rows_decoded)
+
+
+def payloads_of(snapshots: DataFrame, feed: str) -> DataFrame:
+    """The snapshots of ``feed`` that aren't empty."""
+    return snapshots.where((F.col("feed") == feed) & (F.length("content") > 0))
+
+
+def decode_for_storing(payloads: DataFrame, feed: str) -> DataFrame:
+    """Decode what the table of ``feed`` needs. Only a malformed payload keeps its content."""
+    decoded = decode_feeds(payloads, FLATTENERS[feed].fields, keep_content=True)
+    return decoded.withColumn("content", F.when(F.isnotnull("error"), F.col("content")))
+
+
+def note_sources(batch: Batch, progress: Mapping[str, int] | None = None) -> list[str]:
+    """Record that a stream, or else a backfill, feeds a table, and give all that ever have."""
+    sources = sorted({*batch.progress.get("sources", []), *(progress or [_BACKFILL])})
+    batch.progress["sources"] = sources
+    return sources

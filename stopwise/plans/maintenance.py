@@ -1,6 +1,7 @@
 """Jobs that check or rewrite the logs, or keep tables derived from them."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,9 +9,12 @@ from pyspark.sql import functions as F
 
 from stopwise.analytics import coverage
 from stopwise.jobs import activity, exports, final_calls
+from stopwise.jobs.batches import IDENTITY
 from stopwise.jobs.compaction import compact, load_arranged
+from stopwise.jobs.replay import replay_payloads
 from stopwise.plans.fragments import CALLS, moment
 from stopwise.session import concurrently, scratch_path
+from stopwise.sources import landing
 from stopwise.sources.tables import Tables
 from stopwise.storage.realtime import LOGS
 
@@ -28,6 +32,47 @@ def audit_ingestion(spark: SparkSession, data_dir: str, store_dir: str | None =
     return coverage.audit_ingestion(Tables(spark, data_dir)["feed_snapshots"], logs)
 
 
+def replay_archived_payloads(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    landing_dir: str | None = None,
+    archive_dir: str | None = None,
+    since: datetime | str | None = None,
+    until: datetime | str | None = None,
+) -> DataFrame:
+    """Mend both logs from the payloads captured in a period, and say what became of each cycle.
+
+    Run this after a change to the decoder, or when an audit finds cycles missing or stored twice,
+    while nothing else writes to the store. Payloads of ``[since, until)`` come from ``landing_dir``
+    and its ``archive_dir``, of which only those days are listed, or else from ``feed_snapshots``.
+    A cycle is unchanged, added, replaced or, if the payloads can't account for its rows, skipped.
+    Tables derived from a replaced cycle aren't corrected, so build those anew.
+    """
+    if archive_dir and not landing_dir:
+        raise ValueError("an archive_dir needs the landing_dir whose files were moved there")
+    tables = Tables(spark, data_dir)
+    store = tables.realtime_store(out_dir, names=LOGS)
+
+    def captures(feed: str) -> DataFrame:
+        if landing_dir is None:
+            return tables.log("feed_snapshots", since, until).drop("fetch_date")
+        found = landing.scan_feed_snapshots(spark, landing_dir, [feed], since, until)
+        if archive_dir:
+            folder = landing.archived_landing(spark, landing_dir, archive_dir)
+            archived = landing.scan_feed_snapshots(spark, folder, [feed], since, until)
+            found = archived.unionByName(found.join(archived, IDENTITY, "left_anti"))
+        return found.drop("n_bytes", "path")
+
+    def replay(feed: str) -> DataFrame:
+        cycles = replay_payloads(captures(feed), feed, store)
+        return cycles.select(F.lit(feed).alias("table_name"), "*")
+
+    reports = concurrently(spark, replay, LOGS)
+    store.settle()
+    return reduce(DataFrame.union, reports.values())
+
+
 def polling_gaps(spark: SparkSession, data_dir: str, longer_than_seconds: int = 60) -> DataFrame:
     """The periods for which a log has no cycle at all, and in which every report is blind.
 

@@ -87,6 +87,18 @@ def ingest_stream(data_dir):
             yield feed, *key, len(rows), len({row[0] for row in rows}), max(row[-1] for row in rows)
 
 
+def replay_archived_payloads(data_dir):
+    for feed in ("trip_updates", "vehicle_positions"):
+        stored = grouped(_stored(data_dir, feed), lambda row: row[-1])
+        read = [each for each in snapshots(data_dir, feed) if each["content"]]
+        for moment, cycle in grouped(read, lambda each: each["fetched_at"]).items():
+            before, rows = stored[moment], [row for each in cycle for row in _flat_rows(each)]
+            same = sorted(map(repr, before)) == sorted(map(repr, rows))
+            action = "unchanged" if same else "skipped" if before else "added"
+            rejected = sum(each["message"] is None for each in cycle)
+            yield feed, moment, len(cycle), rejected, len(before), len(before or rows), action
+
+
 def quarantine_bad_payloads(data_dir):
     for each in snapshots(data_dir):
         faults = {
