@@ -7,7 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,17 @@ from pyspark.sql.types import StructType
 from stopwise.llm.columns import whole_text, with_fields
 
 CHUNK_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession, size: int = 1 << 20) -> None:
+    """Have a session send Python about ``size`` bytes at a time, unless its user has set a size.
+
+    Spark's own limit is 64 MB. Each task holds several copies of its batch outside the heap, and
+    the executor keeps much of that memory afterwards. A longer text is still sent whole.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, size)
 
 
 def chunks(
