@@ -4,6 +4,8 @@ A stage takes a session, the documents that the stage before it kept, and the da
 it finds ``labels`` and ``benchmark``. All but the last return the columns that they were given,
 whatever their names, and an empty table passes through every stage as an empty table. No stage
 shortens or skips a text for its length.
+
+The stages share their executors, so those that use Python ask the session for small Arrow batches.
 """
 
 import math
@@ -11,6 +13,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopwise.llm.batches import use_small_batches
 from stopwise.llm.columns import WORD
 from stopwise.llm.decontamination import find_contamination
 from stopwise.llm.line_templates import drop_template_lines
@@ -28,6 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A very long text is judged window by window, so a toxic passage counts even at its end. A null
     text is judged as empty, and repeated rows stay or go together.
     """
+    use_small_batches(spark)
     model = learn_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return score_toxicity(_wrapped(docs), model).where(F.col("score") < TOXIC_FROM).select("row.*")
 
@@ -52,6 +56,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Very long texts are compared on all their shingles. Texts without words, null ones too, are
     copies of nothing and stay. A repeated id stays once, and a row without an id goes.
     """
+    use_small_batches(spark)
     return _without_repeated_lines(drop_near_duplicates(docs), only_long=True)
 
 
@@ -61,6 +66,7 @@ def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A very long text is searched to its end, and overlapping passages are cut as one. Null and empty
     texts pass unchanged, and repeated rows are each treated alike.
     """
+    use_small_batches(spark)
     found = find_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"))
     return _rewritten(found.where("n_hit = 0 OR n_hit < n_words"), "clean_text")
 
@@ -72,6 +78,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     of equal length tie, and may take each other's places. Repeated rows are each packed, and
     columns other than ``doc_id`` and ``text`` are left behind.
     """
+    use_small_batches(spark)
     # The executors still hold memory from the stages before, so this one takes small chunks.
     pieces = cut_pieces(docs, chunk_bytes=512 << 10).withColumn("ids_crc32", F.crc32("ids"))
     columns = ("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
