@@ -85,7 +85,8 @@ class Tables:
         if name in LOGS and self._is_stored(name):
             table = RealtimeStore(self.spark, self.folder.uri).tables[name]
             committed = (table.folders([day]) for day in reversed(table.partitions()))
-            return table.read(next(filter(None, committed), []))
+            filled = (day for day in committed if any(map(table.folder.children, day.values())))
+            return table.read(next(filled, []))
         return self[name]
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:

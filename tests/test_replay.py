@@ -6,6 +6,7 @@ from stopwise.jobs.replay import replay_payloads
 from stopwise.jobs.upkeep import register_store
 from stopwise.plans.maintenance import replay_archived_payloads
 from stopwise.sources.landing import land_feed_snapshots
+from stopwise.sources.tables import Tables
 from stopwise.storage.marks import BatchMark
 from stopwise.storage.realtime import RealtimeStore
 from stopwise.streaming.ingest import Payloads, ingest_once
@@ -99,6 +100,8 @@ def test_a_stopped_replay_changes_nothing_and_the_next_empties_the_quarantine(
     assert (entities(store.read(FEED)), store.quarantine(FEED).count()) == ("x", 1)
     assert actions(replay_payloads(snapshots, FEED, store)) == ["added", "replaced"]
     assert (entities(store.read(FEED)), store.quarantine(FEED).count()) == ("a", 0)
+    # The newest day has no rows left, so the newest cycle is in the day before.
+    assert entities(Tables(spark, store.path).recent(FEED)) == "a"
 
 
 def test_a_value_in_the_place_of_a_neighbouring_null_is_a_difference(spark, store):
