@@ -1,16 +1,17 @@
 """Work out from its movements which timetabled trip a vehicle is running.
 
-A fix meets the legs of trips that pass near it at about that time of day, in an equi-join on cells
-of space and slots of time. Its place along a leg says how late that run would have to be. A run
-gains evidence from a fix that lies on its line, heads its way and implies a likely delay, and more
-if the vehicle has worked the trip or its route before. Each fix then takes the run with the most
-evidence over the minutes around it, since only the right one keeps implying the same delay.
+A fix meets the ways between stops that pass near it, in an equi-join on cells of space, and then
+the legs of trips that take those ways at about that time of day, in one on slots of time. Its place
+along a leg says how late that run would have to be. A run gains evidence from a fix that lies on
+its line, heads its way and implies a likely delay, and more if the vehicle has worked the trip or
+its route before. Each fix then takes the run with the most evidence over the minutes around it,
+since only the right one keeps implying the same delay.
 """
 
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopwise.analytics.observations import REPORT_KEY, vehicle_fixes
@@ -19,15 +20,16 @@ from stopwise.functions.geo import metres_between, nearest_on_segment
 from stopwise.functions.times import SECONDS_PER_DAY, as_utc, epoch_date
 from stopwise.functions.timetable import clock_seconds
 from stopwise.models.scoring import Scored
-from stopwise.operators.joins import look_up
 from stopwise.operators.ordered import Series, with_previous
 from stopwise.operators.picks import first_per_key
 from stopwise.operators.spatial import near_segments
 from stopwise.session import materialize
 
 _RUN = ["trip_id", "service_date"]
+_WAY = ["from_stop_id", "stop_id"]
 
-_SLOT_SECONDS = 900
+# A day's slots must fit into the bits of a long.
+_SLOT_SECONDS = 3600
 _CONTEXT_SECONDS = 240
 
 # No vehicle moves this many metres in a second.
@@ -72,11 +74,15 @@ def match_vehicles_to_trips(
     trips = timetable["trips"].select("trip_id", "route_id", "service_id").distinct()
     services = materialize(active_services(calendars, exceptions, _dates_around(moves)), "services")
 
-    options = _fits(moves, _legs(timetable["stop_times"], places), reach_metres, delay_range)
-    options = options.join(trips, "trip_id").join(services, ["service_id", "service_date"], "semi")
-    for known in ("trip_id", "route_id"):
+    legs = materialize(_legs(timetable["stop_times"], places).join(trips, "trip_id"), "legs")
+    options = _fits(moves, legs, reach_metres, delay_range)
+    options = options.join(services, ["service_id", "service_date"], "semi")
+    # No habit can make up for more doubt than this.
+    options = options.where(F.col("evidence") + _HABIT + _HABIT > 0)
+    # With the trip last, its partitions also serve the windows over each vehicle's runs.
+    for known in ("route_id", "trip_id"):
         habits = fixes.where(~is_wanted).select("vehicle_id", known, F.lit(_HABIT).alias("habit"))
-        options = look_up(options, habits.distinct(), ["vehicle_id", known])
+        options = options.join(habits.distinct(), ["vehicle_id", known], "left")
         options = options.withColumn("evidence", F.expr("evidence + nvl(habit, 0)")).drop("habit")
     matches = _best_runs(options).select(*REPORT_KEY, F.col("trip_id").alias("matched_trip_id"))
 
@@ -114,12 +120,14 @@ def _legs(stop_times: DataFrame, places: DataFrame) -> DataFrame:
     A way that nothing could cover even ten minutes late comes from a misplaced stop, and is no leg.
     """
     timed = interpolate_stop_times(stop_times).where("arrival_seconds IS NOT NULL")
-    calls = materialize(timed.join(places, "stop_id").drop("stop_id", "time_source"), "calls")
+    calls = materialize(timed.join(places, "stop_id").drop("time_source"), "calls")
     linked = with_previous(calls, Series.by_number(["trip_id"], "sequence_number"))
     seconds = F.expr("arrival_seconds - previous.departure_seconds")
     metres = metres_between("previous.lat", "previous.lon", "lat", "lon")
     return linked.where((seconds >= 0) & (metres <= _TOP_SPEED * (seconds + 600))).selectExpr(
         "trip_id",
+        "previous.stop_id AS from_stop_id",
+        "stop_id",
         "struct(previous.lat, previous.lon) AS start",
         "struct(lat, lon) AS end",
         "previous.departure_seconds AS leaves",
@@ -130,35 +138,49 @@ def _legs(stop_times: DataFrame, places: DataFrame) -> DataFrame:
 def _fits(
     moves: DataFrame, legs: DataFrame, reach: float, delay_range: tuple[int, int]
 ) -> DataFrame:
-    """Each fix with each leg that it may be on, the ``delay`` implied, and the ``evidence``."""
+    """Each fix with each leg that it may be on, the ``delay`` implied, and the ``evidence``.
+
+    A way is laid on the map once, however many trips take it, with a bit for each slot of use.
+    """
     slots = SECONDS_PER_DAY // _SLOT_SECONDS
     ends = zip(("leaves", "arrives"), delay_range)
     first, last = (F.floor((F.col(clock) + delay) / _SLOT_SECONDS) for clock, delay in ends)
-    covered = F.transform(F.sequence(first, last), lambda slot: F.pmod(slot, slots))
-    pairs = near_segments(
-        moves.withColumn("slot", F.floor(F.col("timestamp") % SECONDS_PER_DAY / _SLOT_SECONDS)),
-        legs.withColumn("slot", F.explode(F.array_distinct(covered))),
-        reach,
-        ["slot"],
-    )
+    covered = F.explode(F.sequence(first, F.least(last, first + slots - 1)))
+    legs = legs.withColumn("slot", covered).withColumn("slot", F.pmod("slot", slots).cast("int"))
+    ways = legs.groupBy(*_WAY, "start", "end").agg(F.expr("bit_or(shiftleft(1L, slot)) AS in_use"))
+
+    slot = F.floor(F.col("timestamp") % SECONDS_PER_DAY / _SLOT_SECONDS).cast("int")
     nearest = nearest_on_segment(F.struct("lat", "lon"), F.col("start"), F.col("end"))
-    behind = F.expr("timestamp - leaves") - nearest.share * F.expr("arrives - leaves")
+    measures = F.struct(*map(Column.alias, nearest, ("metres", "share", "course")))
+    turned = (1 - F.cos(F.radians(F.nanvl("bearing", "course") - F.col("course")))) / 2
+    wrong_way = F.when(F.col("speed") > 1, _WRONG_WAY * F.nanvl(turned, F.lit(0.0)))
+    beside = (
+        near_segments(moves.withColumn("slot", slot), ways, reach)
+        .where(F.getbit("in_use", "slot") == 1)
+        .withColumn("measures", measures)
+        # A generator keeps the distance out of the join, which would work out its terms many times.
+        .select("*", F.inline(F.array("measures")))
+        .where(F.col("metres") <= reach)
+        .select(
+            *(*REPORT_KEY, *_WAY, "slot", "share"),
+            (F.col("metres") / _OFF_LINE_METRES).alias("off_line"),
+            F.zeroifnull(wrong_way).alias("wrong_way"),
+        )
+    )
+
+    behind = F.expr("timestamp - leaves") - F.expr("share * (arrives - leaves)")
     delay, least = F.col("delay"), delay_range[0]
-    turned = (1 - F.cos(F.radians(F.nanvl("bearing", nearest.bearing) - nearest.bearing))) / 2
-    doubts = [
-        nearest.metres / _OFF_LINE_METRES,
-        F.greatest(-delay / _EARLY_SECONDS, delay / _LATE_SECONDS),
-        F.zeroifnull(F.when(F.col("speed") > 1, _WRONG_WAY * F.nanvl(turned, F.lit(0.0)))),
-    ]
+    off_time = F.greatest(-delay / _EARLY_SECONDS, delay / _LATE_SECONDS)
+    doubt = F.col("off_line") + off_time + F.col("wrong_way")
     return (
-        pairs.withColumn("delay", F.pmod(behind - least, SECONDS_PER_DAY) + least)
-        .where((delay <= delay_range[1]) & (nearest.metres <= reach))
+        beside.join(legs, [*_WAY, "slot"])
+        .withColumn("delay", F.pmod(behind - least, SECONDS_PER_DAY) + least)
+        .where(delay <= delay_range[1])
         .select(
-            *REPORT_KEY,
-            "trip_id",
+            *(*REPORT_KEY, "trip_id", "route_id", "service_id"),
             epoch_date(behind - least).alias("service_date"),
             "delay",
-            (_FULL_EVIDENCE - sum(doubts)).alias("evidence"),
+            (_FULL_EVIDENCE - doubt).alias("evidence"),
         )
     )
 

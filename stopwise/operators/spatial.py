@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopwise.functions.geo import earth_centred, metres_between
-from stopwise.operators.joins import look_up
+from stopwise.operators.joins import look_up, sifted
 from stopwise.operators.picks import first_per_key
 from stopwise.session import materialize
 
@@ -111,19 +111,36 @@ def near_segments(
 
     Points have ``lat`` and ``lon``, and segments a ``start`` and an ``end`` that are structs of
     those. Both must also agree in ``keys``. A segment is entered in the cells along its line, so
-    its cost follows its length, and not the area of a box around it.
+    its cost follows its length, and not the area of a box around it. Each entry is made once, and
+    few of those in cells without a point are shuffled.
     """
     size, reach = 3 * radius, 1.5 * radius + _SLACK_METRES
-    ends = [earth_centred(f"{end}.lat", f"{end}.lon") for end in ("start", "end")]
+    ends = {
+        f"_{end}_{axis}": metres
+        for end in ("start", "end")
+        for axis, metres in earth_centred(f"{end}.lat", f"{end}.lon").items()
+    }
+
+    def span(axis: str, step: Column) -> tuple[Column, Column]:
+        start, end = F.col(f"_start_{axis}"), F.col(f"_end_{axis}")
+        centre = start + (end - start) * (step / F.col("_steps"))
+        return F.floor((centre - reach) / size), F.floor((centre + reach) / size)
+
     steps = F.floor(metres_between("start.lat", "start.lon", "end.lat", "end.lon") / radius) + 1
-    marks = segments.withColumn("_steps", steps)
+    marks = segments.distinct().withColumns({"_steps": steps, **ends})
     marks = marks.withColumn("_step", F.explode(F.sequence(F.lit(0), "_steps")))
+    step = F.col("_step")
+    # A straight line never returns to a cell, so a cell is new unless the step before reached it.
+    is_new = step == 0
     for axis, cell in zip(_AXES, _CELL):
-        centre = ends[0][axis] + (ends[1][axis] - ends[0][axis]) * F.expr("_step / _steps")
-        span = F.sequence(F.floor((centre - reach) / size), F.floor((centre + reach) / size))
-        marks = marks.withColumn(cell, F.explode(span))
+        marks = marks.withColumn(cell, F.explode(F.sequence(*span(axis, step))))
+        is_new |= ~F.col(cell).between(*span(axis, step - 1))
+    hashed = {"_cell": F.xxhash64(*_CELL)}
+    marks = marks.where(is_new).select(*segments.columns, *_CELL).withColumns(hashed)
     placed = points.withColumns(earth_centred()).withColumns(_cell(size)).drop(*_AXES)
-    return placed.join(marks.drop("_step", "_steps").distinct(), [*_CELL, *keys]).drop(*_CELL)
+    marks = sifted(marks, placed.withColumns(hashed), "_cell").drop("_cell")
+    # The planner takes the entries to be as few as the segments, and would broadcast them.
+    return placed.join(marks.hint("merge"), [*_CELL, *keys]).drop(*_CELL)
 
 
 def _cell(size: float, prefix: str = "cell") -> dict[str, Column]:

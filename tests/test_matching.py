@@ -3,6 +3,8 @@ from statistics import fmean
 
 import pytest
 
+from stopwise.models import matching
+from stopwise.operators.spatial import near_segments
 from stopwise.plans import models
 from tests.compare import assert_same_rows, records
 from tests.made_up import MIDNIGHT, position, read_table, write_tables
@@ -78,3 +80,28 @@ def test_direction_service_days_and_midnight_decide_without_any_history(spark, t
 def test_awkward_rows_give_each_key_once(spark, awkward_dir, job):
     keys = [tuple(row.values())[:3] for row in records(job(spark, awkward_dir))]
     assert len(set(keys)) == len(keys) > 0
+
+
+def test_a_way_is_laid_on_the_map_once_however_many_trips_take_it(spark, tmp_path, monkeypatch):
+    laid = []
+
+    def noting(points, segments, *arguments):
+        laid.append(segments.count())
+        return near_segments(points, segments, *arguments)
+
+    monkeypatch.setattr(matching, "near_segments", noting)
+    seen = MIDNIGHT + 8 * 3600 + 300
+    tables = dict.fromkeys(INPUTS, []) | {
+        "vehicle_positions": [position(timestamp=seen, lon=1.01)],
+        "trips": [(f"T{hour}", "R1", "daily") for hour in range(24)],
+        "stop_times": [
+            (f"T{hour}", f"{hour}:{number}0:00", None, stop, str(number))
+            for hour in range(24)
+            for number, stop in enumerate("WE")
+        ],
+        "stops": [("W", None, "1.0", "1.0"), ("E", None, "1.0", "1.02")],
+        "service_calendars": [("daily", *"1111111", "20250101", "20251231")],
+    }
+    matched = models.match_vehicles_to_trips(spark, write_tables(tmp_path, tables))
+    assert_same_rows(matched, [("V1", seen, "T1", "T8")])
+    assert laid == [1]
