@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.times import utc_date
 from stopwise.functions.timetable import sequence_number
-from stopwise.operators.joins import look_up
+from stopwise.operators.joins import look_up, sifted
 from stopwise.session import materialize_and_measure
 
 # What a key and its timestamp take in a hash table, besides the key's own bytes.
 _ROW_OVERHEAD_BYTES = 96
 
+# With a million keys, a bitmap of this size lets one older row in about seventy through.
+_CYCLE_BITS = 1 << 26
+
 
 def history(log: DataFrame, key: str, value: str, *then_by: str) -> DataFrame:
     """The rows of a log whose ``key`` is exactly ``value``, in the order they were fetched."""
@@ -34,8 +37,9 @@ def latest_cycle_per_key(rows: DataFrame, key: str, broadcast_bytes: int = 32 <<
     one, if ``rows`` are partitioned by ``fetch_date``, and skips all that is older in any case.
 
     The log is never shuffled whole. If the keys measure at most ``broadcast_bytes`` they go to it.
-    Otherwise each input split passes on only its own newest rows of each key. Those are joined on
-    key and cycle together, so a hot key is spread over its cycles.
+    Otherwise a bitmap of their newest cycles does, and of the rows that it lets through each input
+    split passes on only its own newest of each key. Those are joined on key and cycle together, so
+    a hot key is spread over its cycles.
     """
     newest, size = materialize_and_measure(
         rows.groupBy(key).agg(F.max("fetched_at").alias("fetched_at")),
@@ -49,9 +53,11 @@ def latest_cycle_per_key(rows: DataFrame, key: str, broadcast_bytes: int = 32 <<
     rows = rows.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(size["micros"])))
     if size["bytes"] <= broadcast_bytes:
         return look_up(rows, F.broadcast(newest), [key, "fetched_at"], "left_semi")
+    cycle = {"_cycle": F.struct(key, "fetched_at")}
+    likely = sifted(rows.withColumns(cycle), newest.withColumns(cycle), "_cycle", _CYCLE_BITS)
     in_split = Window.partitionBy("_split", key).orderBy(F.desc("fetched_at"))
     contenders = (
-        rows.withColumn("_split", F.spark_partition_id())
+        likely.withColumn("_split", F.spark_partition_id())
         .withColumn("_rank", F.rank().over(in_split))
         .where("_rank = 1")
         .select(*rows.columns)

@@ -145,3 +145,9 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.shared_folder(spark)
+
+
+def test_older_cycles_are_dropped_before_a_split_is_sorted(spark, awkward_dir):
+    log = Tables(spark, awkward_dir)["trip_updates"]
+    plan = final_plan(latest_cycle_per_key(log, "trip_id", broadcast_bytes=0))
+    assert re.search(r"(?s)1, Partial.*?Sort.*?LeftSemi[^\n]*getbit.*?trip_updates.parquet", plan)
