@@ -1,21 +1,24 @@
 """Give each route pattern its inferred path as one row, and test it on held-out fixes."""
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopwise.analytics.observations import vehicle_fixes
 from stopwise.analytics.timetable import platforms, route_patterns, trip_patterns
-from stopwise.functions.geo import nearest_on_segment, valid_position
+from stopwise.functions.geo import EARTH_RADIUS_METRES, nearest_on_segment, valid_position
 from stopwise.functions.times import as_utc
 from stopwise.models.scoring import Scored
-from stopwise.models.shapes import infer_route_shapes
+from stopwise.models.shapes import fixes_on_trips, infer_route_shapes
 from stopwise.operators.joins import look_up
 from stopwise.session import materialize
 
 NEAR_METRES = 25
 
+# The same in degrees of latitude, with a millimetre to cover floating-point error.
+_NEAR_DEGREES = math.degrees((NEAR_METRES + 0.001) / EARTH_RADIUS_METRES)
+
 _PATTERN = ["route_id", "pattern_rank"]
 
 
@@ -34,9 +37,13 @@ def route_paths(
     between its platforms. A pattern that nothing else places has one of its fixes as its path.
     """
     trains = F.lit(True) if cutoff is None else F.col("timestamp") < as_utc(cutoff).timestamp()
-    points = infer_route_shapes(positions.where(trains), trips, stop_times, stops, spacing_metres)
+    fixes = fixes_on_trips(positions)
     of_trips = materialize(trip_patterns(trips, stop_times), "trip-patterns")
     patterns = materialize(route_patterns(of_trips), "patterns")
+    known = {"fixes": fixes.where(trains), "patterns": patterns}
+    points = infer_route_shapes(
+        positions.where(trains), trips, stop_times, stops, spacing_metres, **known
+    )
     calls = patterns.select(*_PATTERN, F.posexplode("stop_ids").alias("point_no", "stop_id"))
     lines = _as_line(points.where(valid_position()), "path").join(
         _as_line(calls.join(platforms(stops), "stop_id"), "straight"), _PATTERN, "left"
@@ -44,14 +51,24 @@ def route_paths(
     lines = materialize(lines, "paths")
 
     members = look_up(of_trips, patterns, ["route_id", "stop_ids"]).select("trip_id", *_PATTERN)
-    fixes = vehicle_fixes(positions).select("trip_id", "lat", "lon", trains.alias("trains"))
-    held_out = ~F.col("trains")
-    counted = look_up(fixes.join(members, "trip_id"), lines, _PATTERN).groupBy(_PATTERN).agg(
-        F.count_if("trains").alias("training_fixes"),
-        F.count_if(held_out).alias("heldout_fixes"),
-        F.count_if(held_out & _is_near("path")).alias("near_path"),
-        F.count_if(held_out & _is_near("straight")).alias("near_straight"),
-        F.min(F.when(~held_out, F.struct("lat", "lon"))).alias("some_fix"),
+    training = fixes.where(trains).groupBy("trip_id").agg(
+        F.count("*").alias("training_fixes"), F.min(F.struct("lat", "lon")).alias("some_fix")
+    )
+    held_out = fixes.where(~trains).join(members, "trip_id")
+    boxed = lines.withColumns({name: _boxed_segments(name) for name in ("path", "straight")})
+    tested = look_up(held_out, boxed, _PATTERN).select(
+        *_PATTERN,
+        F.lit(True).alias("held_out"),
+        _is_near("path").alias("near_path"),
+        _is_near("straight").alias("near_straight"),
+    )
+    seen = training.join(members, "trip_id").unionByName(tested, allowMissingColumns=True)
+    counted = seen.groupBy(_PATTERN).agg(
+        F.zeroifnull(F.sum("training_fixes")).alias("training_fixes"),
+        F.count("held_out").alias("heldout_fixes"),
+        F.count_if("near_path").alias("near_path"),
+        F.count_if("near_straight").alias("near_straight"),
+        F.min("some_fix").alias("some_fix"),
     )
     path = F.coalesce("path", F.array_compact(F.array("some_fix")))
     paths = counted.join(lines, _PATTERN, "left").select(
@@ -69,11 +86,36 @@ def _as_line(points: DataFrame, name: str) -> DataFrame:
     return points.groupBy(_PATTERN).agg(line.alias(name))
 
 
+def _boxed_segments(name: str) -> Column:
+    """A line's segments, each with its ``width`` in degrees and the latitudes that are near it."""
+    line = F.col(name)
+
+    def boxed(end: Column, at: Column) -> Column:
+        start = line[F.greatest(at - 1, F.lit(0))]
+        return F.struct(
+            (F.least(start["lat"], end["lat"]) - _NEAR_DEGREES).alias("south"),
+            (F.greatest(start["lat"], end["lat"]) + _NEAR_DEGREES).alias("north"),
+            _degrees_apart(start["lon"], end["lon"]).alias("width"),
+            start.alias("start"),
+            end.alias("end"),
+        )
+
+    return F.transform(line, boxed)
+
+
 def _is_near(name: str) -> Column:
-    line, fix = F.col(name), F.struct("lat", "lon")
+    """Whether a fix is near any of some :func:`_boxed_segments`. Distant ones aren't measured."""
+    lat, fix = F.col("lat"), F.struct("lat", "lon")
+
+    def reaches(segment: Column) -> Column:
+        beyond = _degrees_apart(segment["start"]["lon"], F.col("lon")) - segment["width"]
+        is_level = (lat >= segment["south"]) & (lat <= segment["north"])
+        is_beside = beyond * F.cos(F.radians(lat)) <= _NEAR_DEGREES
+        metres = nearest_on_segment(fix, segment["start"], segment["end"]).metres
+        return is_level & is_beside & (metres <= NEAR_METRES)
+
+    return F.exists(name, reaches)
 
-    def reaches(at: Column) -> Column:
-        before = line[F.greatest(at - 1, F.lit(0))]
-        return nearest_on_segment(fix, before, line[at]).metres <= NEAR_METRES
 
-    return F.exists(F.sequence(F.lit(0), F.array_size(line) - 1), reaches)
+def _degrees_apart(lon: Column, other_lon: Column) -> Column:
+    return F.abs(F.pmod(other_lon - lon + 180, 360) - 180)

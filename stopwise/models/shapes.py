@@ -11,7 +11,7 @@ Each leg takes whichever of the two gives it tighter bins.
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stopwise.analytics.observations import vehicle_fixes
@@ -24,12 +24,16 @@ from stopwise.analytics.timetable import (
 )
 from stopwise.analytics.vehicles import SESSION_GAP_SECONDS
 from stopwise.functions.geo import EARTH_RADIUS_METRES, metres_between
-from stopwise.operators.joins import look_up
-from stopwise.operators.ordered import Series, with_previous, with_stretches
+from stopwise.operators.joins import look_up, sifted
+from stopwise.operators.ordered import with_previous
 from stopwise.session import materialize
 
 _LEG = ["from_stop_id", "stop_id"]
-_APPROACH = ["vehicle_id", "trip_id", "current_stop_sequence"]
+_CALL = ["trip_id", "current_stop_sequence"]
+_APPROACH = ["vehicle_id", *_CALL]
+
+# A task sorts its fixes several times over, so it gets fewer than their shuffled bytes suggest.
+_FIXES_PER_TASK = 500_000
 
 # A median of fewer fixes than this can't outvote a wild one.
 _FIXES_PER_POINT = 3
@@ -40,33 +44,51 @@ _TOP_SPEED = 60
 _METRES_PER_DEGREE = math.radians(EARTH_RADIUS_METRES)
 
 
+def fixes_on_trips(positions: DataFrame) -> DataFrame:
+    """The fixes of ``positions``, worked out once, with the few columns that shapes need."""
+    fixes = vehicle_fixes(positions).selectExpr(
+        *_APPROACH, "timestamp", "lat", "lon", "current_status = 'STOPPED_AT' AS is_standing"
+    )
+    return materialize(fixes, "fixes-on-trips")
+
+
 def infer_route_shapes(
     positions: DataFrame,
     trips: DataFrame,
     stop_times: DataFrame,
     stops: DataFrame,
     spacing_metres: float = 100,
+    *,
+    fixes: DataFrame | None = None,
+    patterns: DataFrame | None = None,
 ) -> DataFrame:
     """The points of each route pattern in order, about ``spacing_metres`` apart where observed.
 
     A point is a stop, with its ``stop_id``, or the median of as many ``fixes``. ``metres`` is the
-    distance along the path so far.
+    distance along the path so far. A caller that already has the :func:`fixes_on_trips` or the
+    :func:`route_patterns` of these tables can pass them as ``fixes`` and ``patterns``.
     """
-    planned = planned_calls(stop_times).drop("arrival", "departure")
+    fixes = fixes_on_trips(positions) if fixes is None else fixes
+    patterns = route_patterns(trip_patterns(trips, stop_times)) if patterns is None else patterns
+    planned = planned_calls(sifted(stop_times, fixes, "trip_id")).drop("arrival", "departure")
     approaches = with_previous(planned, along_trip()).selectExpr(
-        "trip_id", "number AS current_stop_sequence", "previous.stop_id AS from_stop_id", "stop_id"
-    )
-    fixes = look_up(vehicle_fixes(positions), approaches, _APPROACH[1:], "inner").selectExpr(
-        *_LEG, *_APPROACH, "timestamp", "lat", "lon", "current_status = 'STOPPED_AT' AS is_standing"
+        "trip_id",
+        "bigint(number) AS current_stop_sequence",
+        "previous.stop_id AS from_stop_id",
+        "stop_id",
     )
-    fixes = materialize(fixes, "fixes-on-legs")
-    places = materialize(_stop_places(stops, fixes.where("is_standing")), "stop-places")
-    traces = _leg_traces(_with_progress(fixes.where("NOT is_standing"), places), spacing_metres)
+    approaches = materialize(approaches, "approaches")
+    places = materialize(_stop_places(stops, approaches, fixes.where("is_standing")), "stop-places")
+    cores = fixes.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(fixes.count() / _FIXES_PER_TASK), cores)
+    # Fixes without a trip have no leg, and would all meet in one task.
+    moving = sifted(fixes.where("NOT is_standing"), approaches, "trip_id")
+    on_legs = moving.repartition(tasks, *_CALL).join(_with_ends(approaches, places), _CALL)
+    traces = _leg_traces(_with_progress(on_legs).repartition(tasks, *_LEG), spacing_metres)
 
     pattern = ["route_id", "pattern_rank"]
     calls = (
-        route_patterns(trip_patterns(trips, stop_times))
-        .select(*pattern, "stop_ids", F.posexplode("stop_ids").alias("leg_no", "stop_id"))
+        patterns.select(*pattern, "stop_ids", F.posexplode("stop_ids").alias("leg_no", "stop_id"))
         .withColumn("from_stop_id", F.get("stop_ids", F.col("leg_no") - 1))
         .drop("stop_ids")
     )
@@ -87,32 +109,38 @@ def infer_route_shapes(
     )
 
 
-def _stop_places(stops: DataFrame, standing: DataFrame) -> DataFrame:
+def _stop_places(stops: DataFrame, approaches: DataFrame, standing: DataFrame) -> DataFrame:
     """Where each stop is by the timetable or, failing that, by where vehicles stand at it."""
     listed = platforms(stops)
-    unlisted = look_up(standing, listed.select("stop_id"), ["stop_id"], "left_anti")
+    calls = materialize(approaches.join(listed, "stop_id", "left_anti"), "unlisted-calls")
+    unlisted = sifted(standing, calls, "trip_id").join(calls, _CALL)
     medians = [_quantile(axis, 0.5).alias(axis) for axis in ("lat", "lon")]
     return listed.unionByName(unlisted.groupBy("stop_id").agg(*medians))
 
 
-def _with_progress(moving: DataFrame, places: DataFrame) -> DataFrame:
-    """Each fix as ``x`` and ``y`` metres from its leg's start, once for each ``way`` of ordering.
+def _with_ends(approaches: DataFrame, places: DataFrame) -> DataFrame:
+    """The approaches whose legs have a place at both ends, with those places."""
+    origins = places.selectExpr("stop_id AS from_stop_id", "lat AS from_lat", "lon AS from_lon")
+    ends = places.selectExpr("stop_id", "lat AS to_lat", "lon AS to_lon")
+    return approaches.join(origins, "from_stop_id").join(ends, "stop_id")
 
-    ``share`` is how far along it is by that way, of a whole ``length``. A passage is one vehicle's
+
+def _with_progress(placed: DataFrame) -> DataFrame:
+    """Each fix as ``x`` and ``y`` metres from its leg's start, and the end as ``to_x``, ``to_y``.
+
+    It has ``covered`` so much of its passage's ``total`` metres. A passage is one vehicle's
     unbroken approach to a stop. A fix that it can't have reached and left again counts as lying
     between its neighbours there, so that a wild position doesn't distort the whole passage.
     """
-    origins = places.selectExpr("stop_id AS from_stop_id", "lat AS from_lat", "lon AS from_lon")
-    ends = places.selectExpr("stop_id", "lat AS to_lat", "lon AS to_lon")
-    placed = moving.join(origins, "from_stop_id").join(ends, "stop_id")
     for end in ("", "to_"):
         east = _wrapped(F.col(f"{end}lon") - F.col("from_lon")) * _metres_per_degree_east()
         north = (F.col(f"{end}lat") - F.col("from_lat")) * _METRES_PER_DEGREE
         placed = placed.withColumns({f"{end}x": east, f"{end}y": north})
-    passages = with_stretches(
-        placed.drop("lat", "lon", "to_lat", "to_lon", "is_standing"),
-        Series.by_number(_APPROACH, "timestamp"),
-        lambda before, fix: fix["timestamp"] - before["timestamp"] < SESSION_GAP_SECONDS,
+    # A window holds one vehicle's fixes on its way to one call of one trip, at most one a second.
+    approaching = Window.partitionBy(*_APPROACH).orderBy("timestamp")
+    silence = F.col("timestamp") - F.lag("timestamp").over(approaching)
+    passages = placed.withColumn("resumes", silence >= SESSION_GAP_SECONDS).withColumn(
+        "stretch_no", F.count_if("resumes").over(approaching)
     )
     in_turn = Window.partitionBy(*_APPROACH, "stretch_no").orderBy("timestamp")
     whole = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -134,26 +162,32 @@ def _with_progress(moving: DataFrame, places: DataFrame) -> DataFrame:
         .withColumn("step", step)
         .withColumn("covered", F.sum("step").over(in_turn))
         .withColumn("total", F.expr("covered + hypot(to_x - calm_x, to_y - calm_y)"))
-        .withColumns({"total": F.last("total").over(whole), "chord": F.hypot("to_x", "to_y")})
-        .selectExpr(
-            *(*_LEG, "from_lat", "from_lon", "x", "y"),
-            """stack(2, 'passage', try_divide(covered, total), total,
-                'line', try_divide(x * to_x + y * to_y, chord * chord), chord
-            ) AS (way, share, length)""",
-        )
-        .where("share IS NOT NULL")
+        .withColumn("total", F.last("total").over(whole))
+        .select(*_LEG, "from_lat", "from_lon", "to_x", "to_y", "x", "y", "covered", "total")
     )
 
 
 def _leg_traces(fixes: DataFrame, spacing: float) -> DataFrame:
-    """A point, as ``lat`` and ``lon``, for each ``bin`` along each leg that has enough fixes."""
-    fixes, ordering = materialize(fixes, "ordered-fixes"), [*_LEG, "way"]
-    fillable = F.ceil(F.count("*") / (2 * _FIXES_PER_POINT))
-    wanted = F.greatest(F.ceil(_quantile("length", 0.5) / spacing), F.lit(1))
-    sizes = fixes.groupBy(*ordering).agg(F.least(wanted, fillable).alias("bins"))
+    """A point, as ``lat`` and ``lon``, for each ``bin`` along each leg that has enough fixes.
+
+    A fix counts once for each ``way`` of ordering, by which it is a ``share`` along a ``length``.
+    Fixes that come partitioned by leg aren't shuffled again.
+    """
+    ordered = fixes.withColumn("chord", F.hypot("to_x", "to_y")).selectExpr(
+        *(*_LEG, "from_lat", "from_lon", "x", "y"),
+        """stack(2, 'passage', try_divide(covered, total), total,
+            'line', try_divide(x * to_x + y * to_y, chord * chord), chord
+        ) AS (way, share, length)""",
+    )
+    ordering = [*_LEG, "way"]
+    # A window holds the fixes between one pair of neighbouring stops.
+    on_leg = Window.partitionBy(*ordering)
+    fillable = F.ceil(F.count("*").over(on_leg) / (2 * _FIXES_PER_POINT))
+    wanted = F.greatest(F.ceil(_quantile("length", 0.5, on_leg) / spacing), F.lit(1))
+    sized = ordered.where("share IS NOT NULL").withColumn("bins", F.least(wanted, fillable))
     number = F.expr("least(greatest(floor(share * bins), 0), bins - 1) AS bin")
     scatter = F.hypot(*(_quantile(axis, 0.75) - _quantile(axis, 0.25) for axis in "xy"))
-    bins = look_up(fixes, sizes, ordering).groupBy(*ordering, "from_lat", "from_lon", number)
+    bins = sized.groupBy(*ordering, "from_lat", "from_lon", number)
     bins = bins.agg(
         (F.col("from_lat") + _quantile("y", 0.5) / _METRES_PER_DEGREE).alias("lat"),
         _wrapped(F.col("from_lon") + _quantile("x", 0.5) / _metres_per_degree_east()).alias("lon"),
@@ -170,9 +204,10 @@ def _metres_per_degree_east() -> Column:
     return F.cos(F.radians("from_lat")) * _METRES_PER_DEGREE
 
 
-def _quantile(values: str, fraction: float) -> Column:
+def _quantile(values: str, fraction: float, window: WindowSpec | None = None) -> Column:
     """A quartile. All three come from one sketch."""
-    return F.percentile_approx(values, [0.25, 0.5, 0.75], 1000)[int(4 * fraction) - 1]
+    quartiles = F.percentile_approx(values, [0.25, 0.5, 0.75], 1000)
+    return (quartiles.over(window) if window else quartiles)[int(4 * fraction) - 1]
 
 
 def _wrapped(degrees: Column) -> Column:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from stopwise.analytics.observations import vehicle_fixes
 from stopwise.analytics.timetable import platforms, route_patterns, trip_patterns
-from stopwise.models import forecasts
+from stopwise.functions.geo import nearest_on_segment
+from stopwise.models import forecasts, paths
 from stopwise.models.causes import classify_alert_cause
 from stopwise.models.clusters import cluster_stop_delays
 from stopwise.models.shapes import infer_route_shapes
@@ -19,7 +20,7 @@ from stopwise.plans import models
 from stopwise.plans.defaults import CUTOFF
 from stopwise.plans.fragments import CALLS, REPORTS
 from stopwise.sources.tables import Tables
-from tests.compare import assert_same_rows, records, run_sql
+from tests.compare import assert_same_rows, plan_text, records, run_sql
 from tests.made_up import MIDNIGHT, at, frame, position, update
 from tests.plain_feeds import grouped
 
@@ -271,3 +272,27 @@ def test_paths_pass_their_platforms_and_the_held_out_fixes(spark, larger_sample_
 def test_without_a_cutoff_every_fix_trains_and_no_such_path_is_empty(spark, awkward_dir):
     rows = records(models.infer_route_shapes(spark, awkward_dir, cutoff=None))
     assert rows and all(row["path_lat"] and not row["heldout_fixes"] for row in rows)
+
+
+def test_paths_are_scored_without_going_back_to_the_log(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    inputs = [tables[name] for name in ("vehicle_positions", "trips", "stop_times", "stops")]
+    plan = plan_text(paths.route_paths(*inputs, CUTOFF).predictions)
+    assert "vehicle_positions.parquet" not in plan
+
+
+def test_boxes_hide_no_segment_that_a_fix_is_near(spark):
+    rng = random.Random(5)
+
+    def around(lat: float, lon: float) -> tuple[float, float]:
+        east = rng.uniform(-0.0006, 0.0006) / math.cos(math.radians(lat))
+        return lat + rng.uniform(-0.0004, 0.0004), (lon + east + 180) % 360 - 180
+
+    places = 300 * [(-33.5, 151.25), (0.0, 180.0), (89.9995, 10.0)]
+    rows = spark.createDataFrame(
+        [(*around(*place), [around(*place), around(*place)]) for place in places],
+        "lat double, lon double, line array<struct<lat: double, lon: double>>",
+    ).withColumn("boxed", paths._boxed_segments("line"))
+    nearest = nearest_on_segment(F.struct("lat", "lon"), F.col("line")[0], F.col("line")[1])
+    verdicts = rows.select(paths._is_near("boxed"), nearest.metres <= paths.NEAR_METRES)
+    assert set(map(tuple, verdicts.collect())) == {(True, True), (False, False)}
