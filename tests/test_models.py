@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stopwise.analytics.observations import vehicle_fixes
 from stopwise.analytics.timetable import platforms, route_patterns, trip_patterns
 from stopwise.functions.geo import nearest_on_segment
-from stopwise.models import forecasts, paths
+from stopwise.models import forecasts, paths, shapes
 from stopwise.models.causes import classify_alert_cause
 from stopwise.models.clusters import cluster_stop_delays
 from stopwise.models.shapes import infer_route_shapes
@@ -296,3 +296,22 @@ def test_boxes_hide_no_segment_that_a_fix_is_near(spark):
     nearest = nearest_on_segment(F.struct("lat", "lon"), F.col("line")[0], F.col("line")[1])
     verdicts = rows.select(paths._is_near("boxed"), nearest.metres <= paths.NEAR_METRES)
     assert set(map(tuple, verdicts.collect())) == {(True, True), (False, False)}
+
+
+def test_tracing_a_shape_writes_each_fix_once(spark, monkeypatch):
+    written, materialize = [], shapes.materialize
+
+    def noting(rows, label):
+        written.append(materialize(rows, label))
+        return written[-1]
+
+    monkeypatch.setattr(shapes, "materialize", noting)
+    fixes = [position(timestamp=MIDNIGHT + 5 * step, lon=1 + step / 10_000) for step in range(100)]
+    points = infer_route_shapes(
+        frame(spark, "vehicle_positions", fixes),
+        frame(spark, "trips", [("T1", "R1")]),
+        frame(spark, "stop_times", [("T1", None, None, "W", "0"), ("T1", None, None, "E", "1")]),
+        frame(spark, "stops", [("W", None, "1.0", "1.0"), ("E", None, "1.0", "1.01")]),
+    )
+    assert sum(point["fixes"] for point in records(points)) == len(fixes)
+    assert sum(table.count() for table in written) < 2 * len(fixes)
