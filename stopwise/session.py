@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch folder, and running jobs side by side."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -32,6 +33,12 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# An eighth of Spark's defaults, so that a task still takes as many tiny files as before.
+SMALL_SPLITS = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.files.openCostInBytes": 512 << 10,
+}
+
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
@@ -43,6 +50,19 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def use_small_splits(spark: SparkSession) -> None:
+    """From now on, have the session cut files into splits no larger than :data:`SMALL_SPLITS`.
+
+    Spark sizes a split by its bytes on disk, and a polled log takes about twenty times as many in
+    a sort. A split of the usual 128 MB would need gigabytes in one task. Files are only cut when a
+    query runs, so the settings have to stay.
+    """
+    for name, most in SMALL_SPLITS.items():
+        number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+        if int(number) * 1024 ** "bkmgtp".index(unit) > most:
+            spark.conf.set(name, most)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

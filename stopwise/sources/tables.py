@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stopwise.functions.times import as_utc, utc_date
 from stopwise.operators.alerts import NullKeys
 from stopwise.schemas import ALL_TABLES, FEEDS, REALTIME_TABLES, TIMETABLE_TABLES
-from stopwise.session import concurrently, scratch_path
+from stopwise.session import concurrently, scratch_path, use_small_splits
 from stopwise.storage.files import Folder
 from stopwise.storage.realtime import LOGS, Load, RealtimeStore
 from stopwise.storage.schedule import ScheduleStore
@@ -20,7 +20,8 @@ class Tables:
     """The tables in a folder.
 
     A table is the Parquet file or folder ``<name>.parquet``. Where there is none, it is looked up
-    in the store that ingestion and schedule refreshes keep in the same folder.
+    in the store that ingestion and schedule refreshes keep in the same folder. Reading a log makes
+    the session :func:`use_small_splits`.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -28,6 +29,8 @@ class Tables:
         self.folder = Folder(spark, data_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if any(ALL_TABLES[name] == ALL_TABLES[log] for log in LOGS):
+            use_small_splits(self.spark)
         if self._is_stored(name):
             store = RealtimeStore if name in REALTIME_TABLES else ScheduleStore
             return store(self.spark, self.folder.uri).read(name)
@@ -68,6 +71,7 @@ class Tables:
         """
         since, until = (as_utc(bound) if bound else None for bound in (since, until))
         if name in LOGS and self._is_stored(name):
+            use_small_splits(self.spark)
             table = RealtimeStore(self.spark, self.folder.uri).tables[name]
             first, last = since.date() if since else date.min, until.date() if until else date.max
             days = [day for day in table.partitions() if str(first) <= day <= str(last)]
