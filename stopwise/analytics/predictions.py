@@ -14,7 +14,7 @@ from stopwise.analytics.observations import (
 )
 from stopwise.operators.joins import look_up, with_least
 from stopwise.operators.lookups import latest_cycle
-from stopwise.operators.ordered import Series, with_stretches
+from stopwise.operators.ordered import SLICE_WIDTH, Series, equal_stretches, with_stretches
 from stopwise.operators.picks import first_per_key, greatest_per_key, top_per_key
 
 _PREDICTED = ["stop_id", "arrival_time", "arrival_delay", "departure_time", "schedule_relationship"]
@@ -46,21 +46,31 @@ def departure_boards(
 
 
 def prediction_revisions(trip_updates: DataFrame) -> DataFrame:
-    """One row for each stretch of polls in which the prediction for a stop stayed the same."""
-    polls = greatest_per_key(trip_updates.where("trip_id != ''"), [*CALL_KEY, "fetched_at"], [])
-    revisions = with_stretches(
-        polls.select(*CALL_KEY, "fetched_at", F.struct(*_PREDICTED).alias("says")),
-        Series.by_time(CALL_KEY, "fetched_at"),
-        lambda before, poll: before["says"] == poll["says"],
+    """One row for each stretch of polls in which the prediction for a stop stayed the same.
+
+    The log is shuffled once, by stop and slice of time. Picking each poll's row and comparing it
+    with the poll before both work on those partitions, in one sort.
+    """
+    period = F.coalesce(F.floor(F.unix_seconds("fetched_at") / SLICE_WIDTH), F.lit(0))
+    sliced = (
+        trip_updates.where("trip_id != '' AND start_date IS NOT NULL AND stop_sequence IS NOT NULL")
+        .withColumn("period", period)
+        .repartition(*CALL_KEY, "period")
     )
-    return (
-        revisions.select(*CALL_KEY, F.col("stretch_no").alias("revision"), "says.*", "fetched_at")
-        .groupBy(*CALL_KEY, "revision", *_PREDICTED)
-        .agg(
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-            F.count("*").alias("polls"),
-        )
+    poll_key = [*CALL_KEY, "period", "fetched_at"]
+    polls = greatest_per_key(sliced, poll_key, [])
+    revisions = equal_stretches(
+        polls.select(*poll_key, F.struct(*_PREDICTED).alias("says")),
+        Series(CALL_KEY, ["fetched_at"], F.col("period")),
+        "says",
+    )
+    return revisions.selectExpr(
+        *CALL_KEY,
+        "stretch_no AS revision",
+        "says.*",
+        "first AS first_seen",
+        "last AS last_seen",
+        "rows AS polls",
     )
 
 

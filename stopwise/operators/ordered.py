@@ -150,6 +150,54 @@ def with_stretches(
     return _unpacked(numbered, rows, series, "row_no", "stretch_no")
 
 
+def equal_stretches(rows: DataFrame, series: Series, value: str) -> DataFrame:
+    """One row for each of a key's stretches of equal ``value``, numbered from 1 as ``stretch_no``.
+
+    It has its number of ``rows``, and the ``first`` and ``last`` of the order's leading column.
+    Only the stretches at either end of a slice, which may carry on beyond it, are shuffled again.
+    """
+    window, at = series.within_slice, F.col(series.order[0])
+    so_far = window.rowsBetween(*_SO_FAR)
+    place, piece, starts = F.col("_place"), F.col("_piece"), F.col("_starts")
+    marked = _sliced(rows, series).withColumns(
+        {
+            "_place": F.row_number().over(window).cast("long"),
+            "_is_last": F.lead("_slice").over(window).isNull(),
+            "_repeats": F.lag(value).over(window).eqNullSafe(F.col(value)),
+            "_is_repeated": F.lead(value).over(window).eqNullSafe(F.col(value)),
+        }
+    )
+    summary = F.struct(
+        value,
+        F.max(F.when(starts, at)).over(so_far).alias("first"),
+        at.alias("last"),
+        (place - F.max(F.when(starts, place)).over(so_far) + 1).alias("rows"),
+    )
+    pieces = (
+        marked.withColumn("_starts", F.expr("_place = 1 OR NOT _repeats"))
+        .withColumns({"_piece": F.count_if(starts).over(so_far), "_summary": summary})
+        .where("_is_last OR NOT _is_repeated")
+    )
+
+    at_edge = (piece == 1) | F.col("_is_last")
+    along_key = Window.partitionBy(*series.keys).orderBy("_slice", "_piece")
+    before = F.lag("_summary").over(along_key)
+    carries_on = before.isNotNull() & before[value].eqNullSafe(F.col("_summary")[value])
+    edges = (
+        pieces.where(at_edge)
+        .withColumn("_new", F.when(piece > 1, piece - 1).when(carries_on, 0).otherwise(1))
+        .withColumn("stretch_no", F.sum("_new").over(along_key.rowsBetween(*_SO_FAR)))
+    )
+    outer = (
+        edges.select(*series.keys, "stretch_no", "_summary.*")
+        .groupBy(*series.keys, "stretch_no", value)
+        .agg(*map(F.expr, ["min(first) AS first", "max(last) AS last", "sum(rows) AS rows"]))
+    )
+    offsets = edges.where(piece == 1).select(*series.slice_keys, "stretch_no")
+    inner = pieces.where(~at_edge).join(offsets, series.slice_keys)
+    return outer.union(inner.select(*series.keys, F.col("stretch_no") + piece - 1, "_summary.*"))
+
+
 def with_running_totals(rows: DataFrame, series: Series, amounts: Sequence[str]) -> DataFrame:
     """Add ``<amount>_so_far``, the sum up to and including each row, and ``<amount>_total``."""
     sliced = _sliced(rows, series).repartition(*series.slice_keys)

@@ -1,5 +1,6 @@
 """Properties of the physical plans that the jobs' behaviour on large, skewed data rests on."""
 
+import random
 import re
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from stopwise import session
 from stopwise.operators.joins import look_up
 from stopwise.operators.lookups import latest_cycle_per_key
-from stopwise.plans import lookups, maintenance
+from stopwise.plans import lookups, maintenance, predictions
 from stopwise.plans.catalog import all_jobs
 from stopwise.schemas import ALL_TABLES, FEEDS
 from stopwise.sources.tables import Tables
@@ -151,3 +152,16 @@ def test_older_cycles_are_dropped_before_a_split_is_sorted(spark, awkward_dir):
     log = Tables(spark, awkward_dir)["trip_updates"]
     plan = final_plan(latest_cycle_per_key(log, "trip_id", broadcast_bytes=0))
     assert re.search(r"(?s)1, Partial.*?Sort.*?LeftSemi[^\n]*getbit.*?trip_updates.parquet", plan)
+
+
+def test_revisions_span_slices_without_polls_being_shuffled_again(spark, tmp_path):
+    rng = random.Random(3)
+    log = [
+        update(stop_sequence=stop, arrival_delay=int(rng.random() < odds), fetched_at=at(second))
+        for stop, odds in enumerate([0, 0.05, 0.5])
+        for second in rng.choices(range(0, 200_000, 1000), k=100)
+    ]
+    folder = write_tables(tmp_path, {"trip_updates": log})
+    revisions = predictions.prediction_revisions(spark, folder)
+    assert_same_rows(revisions, run_sql(predictions.PREDICTION_REVISIONS_SQL, folder))
+    assert not re.search(r"hashpartitioning\([^)]*(fetched_at|revision)", final_plan(revisions))
