@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from stopwise.storage.files import is_own
 from stopwise.storage.table import Batch, ConcurrentWriteError, Table, batch_number, is_arranged
 
-ROWS_PER_FILE = 10_000_000
+# A file's rows are sorted by one task, where each takes about 200 bytes.
+ROWS_PER_FILE = 2_000_000
 WRITES_PER_MERGE = 30
 
 _FEW_FILES = 4
