@@ -98,8 +98,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     links = links.repartition(tasks, "node").sortWithinPartitions("node").persist()
     try:
         for _ in range(iterations):
+            # Broadcast, every node's score would go through the driver in every pass.
             received, by = materialize_and_measure(
-                links.join(scores, "node", "left").groupBy("target").agg(*passed_on),
+                links.join(scores.hint("merge"), "node", "left").groupBy("target").agg(*passed_on),
                 "scores",
                 sinks=F.expr("sum(if(is_sink, received, 0))"),
             )

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopwise import session
+from stopwise.operators import graph
 from stopwise.operators.joins import look_up
 from stopwise.operators.lookups import latest_cycle_per_key
 from stopwise.plans import lookups, maintenance, predictions
@@ -165,3 +166,17 @@ def test_revisions_span_slices_without_polls_being_shuffled_again(spark, tmp_pat
     revisions = predictions.prediction_revisions(spark, folder)
     assert_same_rows(revisions, run_sql(predictions.PREDICTION_REVISIONS_SQL, folder))
     assert not re.search(r"hashpartitioning\([^)]*(fetched_at|revision)", final_plan(revisions))
+
+
+def test_page_rank_never_broadcasts_its_scores(spark, monkeypatch):
+    plans = []
+
+    def noting(rows, label, **aggregates):
+        if label == "scores":
+            plans.append(final_plan(rows).partition("InMemoryRelation")[0])
+        return session.materialize_and_measure(rows, label, **aggregates)
+
+    monkeypatch.setattr(graph, "materialize_and_measure", noting)
+    ring = spark.range(4).selectExpr("id AS source", "(id + 1) % 4 AS target", "1 AS weight")
+    assert_same_rows(graph.page_rank(ring, 2), [(node, 0.25) for node in range(4)])
+    assert len(plans) == 2 and all("SortMergeJoin" in plan for plan in plans)
