@@ -1,5 +1,6 @@
 """What the timetable plans: its calls, platforms and service days, and reports on them."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,6 +19,9 @@ from stopwise.operators.ordered import Series, with_nearest, with_row_numbers
 from stopwise.operators.picks import first_per_key, least_per_key
 from stopwise.operators.spatial import pairs_within
 from stopwise.schemas import WEEKDAYS
+from stopwise.session import materialize_and_measure
+
+_RUNS_PER_TASK = 500_000
 
 
 def along_trip() -> Series:
@@ -117,9 +121,18 @@ def active_services(calendars: DataFrame, exceptions: DataFrame, dates: DataFram
 
 
 def running_trips(trips: DataFrame, services: DataFrame, *columns: str) -> DataFrame:
-    """Each ``trip_id`` once per ``service_date`` on which it runs and value of ``columns``."""
+    """Each ``trip_id`` once per ``service_date`` on which it runs and value of ``columns``.
+
+    Trips are dealt out before they multiply by their dates. Unless it knows how few the services
+    are, the planner would instead broadcast all trips to the one task that holds those.
+    """
+    days = F.approx_count_distinct("service_date")
+    services, size = materialize_and_measure(services, "services", days=days)
     identified = trips.select("service_id", "trip_id", *columns).dropna()
-    return identified.join(services, "service_id").drop("service_id").distinct()
+    cores = trips.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(identified.count() * size["days"] / _RUNS_PER_TASK), cores)
+    dealt = identified.repartition(tasks, "trip_id")
+    return dealt.join(services, "service_id").drop("service_id").distinct()
 
 
 def trip_patterns(trips: DataFrame, stop_times: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stopwise import session
+from stopwise.analytics.timetable import running_trips
 from stopwise.operators import graph
 from stopwise.operators.joins import look_up
 from stopwise.operators.lookups import latest_cycle_per_key
@@ -180,3 +181,13 @@ def test_page_rank_never_broadcasts_its_scores(spark, monkeypatch):
     ring = spark.range(4).selectExpr("id AS source", "(id + 1) % 4 AS target", "1 AS weight")
     assert_same_rows(graph.page_rank(ring, 2), [(node, 0.25) for node in range(4)])
     assert len(plans) == 2 and all("SortMergeJoin" in plan for plan in plans)
+
+
+def test_trips_are_dealt_out_before_they_multiply_by_their_dates(spark):
+    trips = spark.range(0, 1000, 1, 1).selectExpr("string(id) AS trip_id", "'daily' AS service_id")
+    services = spark.range(0, 7, 1, 1).selectExpr(
+        "'daily' AS service_id", "date_from_unix_date(int(id)) AS service_date"
+    )
+    by_task = running_trips(trips, services).groupBy(F.spark_partition_id()).count()
+    sizes = [row["count"] for row in by_task.collect()]
+    assert sum(sizes) == 7000 and len(sizes) == spark.sparkContext.defaultParallelism
