@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stopwise.analytics.observations import vehicle_fixes
+from stopwise.analytics.observations import REPORT_KEY, vehicle_fixes
 from stopwise.analytics.timetable import (
     along_trip,
     planned_calls,
@@ -23,9 +23,10 @@ from stopwise.analytics.timetable import (
     trip_patterns,
 )
 from stopwise.analytics.vehicles import SESSION_GAP_SECONDS
-from stopwise.functions.geo import EARTH_RADIUS_METRES, metres_between
+from stopwise.functions.geo import EARTH_RADIUS_METRES, metres_between, valid_position
 from stopwise.operators.joins import look_up, sifted
 from stopwise.operators.ordered import with_previous
+from stopwise.operators.picks import top_per_key
 from stopwise.session import materialize
 
 _LEG = ["from_stop_id", "stop_id"]
@@ -45,11 +46,24 @@ _METRES_PER_DEGREE = math.radians(EARTH_RADIUS_METRES)
 
 
 def fixes_on_trips(positions: DataFrame) -> DataFrame:
-    """The fixes of ``positions``, worked out once, with the few columns that shapes need."""
-    fixes = vehicle_fixes(positions).selectExpr(
-        *_APPROACH, "timestamp", "lat", "lon", "current_status = 'STOPPED_AT' AS is_standing"
-    )
-    return materialize(fixes, "fixes-on-trips")
+    """The :func:`vehicle_fixes`, worked out once, with the few columns that shapes need.
+
+    Only those columns are shuffled. The others merely settle ties between rows that were fetched
+    at the same instant, so they are read for just the reports that have such a tie.
+    """
+    columns = [*_APPROACH, "timestamp", "lat", "lon", "is_standing"]
+    standing = {"is_standing": F.col("current_status") == "STOPPED_AT"}
+    usable = positions.where(valid_position()).where("timestamp > 0")
+    slim = usable.withColumns(standing).select(*columns, "fetched_at")
+    as_early = F.count("*").over(Window.partitionBy(*REPORT_KEY).orderBy("fetched_at"))
+    earliest = top_per_key(slim, REPORT_KEY, ["fetched_at"], 2, "turn")
+    firsts = earliest.withColumn("is_tied", as_early > 1).where("turn = 1")
+    firsts = materialize(firsts.select(*columns, "is_tied"), "fixes-on-trips")
+    settled, tied = firsts.where("NOT is_tied").select(columns), firsts.where("is_tied")
+    report = {"report": F.xxhash64(*REPORT_KEY)}
+    rivals = sifted(usable.withColumns(report), tied.withColumns(report), "report")
+    winners = look_up(vehicle_fixes(rivals), tied.select(REPORT_KEY), REPORT_KEY, "left_semi")
+    return settled.union(materialize(winners.withColumns(standing).select(columns), "tied-fixes"))
 
 
 def infer_route_shapes(
@@ -87,8 +101,10 @@ def infer_route_shapes(
     traces = _leg_traces(_with_progress(on_legs).repartition(tasks, *_LEG), spacing_metres)
 
     pattern = ["route_id", "pattern_rank"]
+    # Patterns are few enough for one task, but their points aren't.
     calls = (
-        patterns.select(*pattern, "stop_ids", F.posexplode("stop_ids").alias("leg_no", "stop_id"))
+        patterns.repartition(tasks, *pattern)
+        .select(*pattern, "stop_ids", F.posexplode("stop_ids").alias("leg_no", "stop_id"))
         .withColumn("from_stop_id", F.get("stop_ids", F.col("leg_no") - 1))
         .drop("stop_ids")
     )
