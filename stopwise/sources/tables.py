@@ -11,9 +11,8 @@ from stopwise.operators.alerts import NullKeys
 from stopwise.schemas import ALL_TABLES, FEEDS, REALTIME_TABLES, TIMETABLE_TABLES
 from stopwise.session import concurrently, scratch_path, use_small_splits
 from stopwise.storage.files import Folder
-from stopwise.storage.realtime import LOGS, Load, RealtimeStore
+from stopwise.storage.realtime import LOGS, Load, RealtimeStore, load_loose
 from stopwise.storage.schedule import ScheduleStore
-from stopwise.storage.table import Table
 
 
 class Tables:
@@ -110,7 +109,7 @@ class Tables:
         path: str | None = None,
         null_keys: NullKeys = "distinct",
         names: Collection[str] = FEEDS,
-        load: Load = Table.append,
+        load: Load = load_loose,
     ) -> RealtimeStore:
         """The store at ``path``, whose tables ``names`` start as this folder's plain ones.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stopwise.functions.times import utc_date
 from stopwise.operators.alerts import ALERT_KEY, ALERT_ORIGIN, NullKeys, merge_alerts
+from stopwise.operators.splits import in_sortable_splits
 from stopwise.schemas import ALERTS, FEED_SNAPSHOTS, REALTIME_TABLES, TEXT, schema_of
 from stopwise.session import concurrently
 from stopwise.storage.catalog import Catalog
@@ -23,6 +24,11 @@ RECEIPTS = schema_of(FEED_SNAPSHOTS, error=TEXT)
 Load = Callable[[Table, DataFrame], object]
 
 
+def load_loose(table: Table, rows: DataFrame) -> None:
+    """Add ``rows`` to a new table without arranging them. A task sorts its own by partition."""
+    table.append(in_sortable_splits(rows, "fetched_at", "entity_id"))
+
+
 class RealtimeStore:
     """Trip updates, vehicle positions and alerts in subfolders of ``path``.
 
@@ -40,7 +46,7 @@ class RealtimeStore:
         self.tables: dict[str, Table] = {name: self._declared(name) for name in REALTIME_TABLES}
 
     def create_tables(
-        self, start: Mapping[str, DataFrame] | None = None, load: Load = Table.append
+        self, start: Mapping[str, DataFrame] | None = None, load: Load = load_loose
     ) -> "RealtimeStore":
         """Create missing tables, and ``load`` those never written to with their ``start`` rows."""
         for table in self.tables.values():
