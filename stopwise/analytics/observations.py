@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from stopwise.functions.geo import valid_position
 from stopwise.operators.ordered import Series
 from stopwise.operators.picks import greatest_per_key, least_per_key
+from stopwise.operators.splits import in_sortable_splits
 from stopwise.schemas import TRIP_UPDATES, VEHICLE_POSITIONS
 
 RUN_KEY = ["trip_id", "start_date"]
@@ -34,8 +35,8 @@ def along_run() -> Series:
 
 def last_predictions(trip_updates: DataFrame) -> DataFrame:
     """The last row fetched for each stop of each run, even if it says the stop was skipped."""
-    runs = trip_updates.select(*TRIP_UPDATES.names).where(IS_DATED_RUN)
-    return greatest_per_key(runs, CALL_KEY, ["fetched_at"])
+    log = in_sortable_splits(trip_updates.select(*TRIP_UPDATES.names), *CALL_KEY, "fetched_at")
+    return greatest_per_key(log.where(IS_DATED_RUN), CALL_KEY, ["fetched_at"])
 
 
 def observed_calls(trip_updates: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from stopwise.analytics import observations
 from stopwise.plans.catalog import all_jobs
 from stopwise.schemas import ALL_TABLES
-from tests.compare import records
+from tests.compare import assert_same_rows, records
 from tests.made_up import MIDNIGHT, arrow_table, at, update, write_tables
 
 ROWS = 4_100_000
@@ -30,3 +32,37 @@ def test_a_long_row_group_is_loaded_by_several_tasks(spark, long_dir, tmp_path):
     sizes = [pq.read_metadata(file).num_rows for file in files]
     assert sum(sizes) == sum(row["rows_stored"] for row in counts) == ROWS
     assert max(sizes) < ROWS / 3
+
+
+@pytest.fixture
+def sorts(monkeypatch) -> list[list[int]]:
+    """For each log whose last predictions are picked, how many rows each task has to sort."""
+    sizes, pick = [], observations.greatest_per_key
+
+    def noting(rows, *arguments):
+        sizes.append([size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()])
+        return pick(rows, *arguments)
+
+    monkeypatch.setattr(observations, "greatest_per_key", noting)
+    return sizes
+
+
+def test_a_long_row_group_is_sorted_by_several_tasks(spark, long_dir, sorts):
+    last = observations.last_predictions(spark.read.parquet(f"{long_dir}/trip_updates.parquet"))
+    assert_same_rows(last, [update(fetched_at=at(MIDNIGHT + 999))])
+    assert sum(sorts[0]) == ROWS and max(sorts[0]) < ROWS / 3
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "alert_delay_impact",
+    ],
+)
+def test_a_log_that_is_dealt_out_gives_the_same_rows(spark, sample_dir, monkeypatch, sorts, name):
+    expected = records(JOBS[name](spark, sample_dir))
+    logged = sum(sorts[0])
+    sorts.clear()
+    monkeypatch.setattr("stopwise.operators.splits.ROWS_PER_TASK", logged // 10)
+    assert_same_rows(JOBS[name](spark, sample_dir), expected)
+    assert expected and sum(sorts[0]) == logged and max(sorts[0]) < logged / 4
