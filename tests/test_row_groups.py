@@ -60,6 +60,7 @@ def test_a_long_row_group_is_sorted_by_several_tasks(spark, long_dir, sorts):
         "cluster_stop_delays",
         "detect_unannounced_disruptions",
         "forecast_arrival_delay",
+        "knock_on_delays",
     ],
 )
 def test_a_log_that_is_dealt_out_gives_the_same_rows(spark, sample_dir, monkeypatch, sorts, name):
